@@ -1,4 +1,4 @@
-"""Unions, top-k lists and picking one row per key."""
+"""Unions, top-k lists, picking one row per key, and arranging rows for writing."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import ColumnOrName
+from ledgerlens.functions.times import DAY, period_number
 from ledgerlens.sources.tables import ChainTable
 
 ChainFrames = Mapping[ChainTable, DataFrame]
@@ -28,6 +29,11 @@ def across_chains(frames: ChainFrames, *columns: ColumnOrName) -> DataFrame:
     return union_all(on_chain(table, rows, *columns) for table, rows in frames.items())
 
 
+def gathered_by_day(rows: DataFrame, time: str = "timestamp") -> DataFrame:
+    """The rows with each day's together. Spark merges small days into one task and splits a large day over many."""
+    return rows.withColumn("_day", period_number(time, DAY)).hint("rebalance", "_day").drop("_day")
+
+
 def descending(by: str, ties: Iterable[str]) -> list[Column]:
     """A sort order: ``by`` descending, then the other columns ascending, nulls always last."""
     return [F.desc_nulls_last(by), *(F.asc_nulls_last(name) for name in dict.fromkeys(ties) if name != by)]

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.session import BROADCAST_BYTES, HOT_KEY_ROWS
+from ledgerlens.session import HOT_KEY_ROWS
 from ledgerlens.sources.scratch import Snapshot, snapshot
 
 MAX_HOT_KEYS = 10_000
@@ -47,6 +47,6 @@ def lookup_join(rows: DataFrame, lookup: DataFrame | Snapshot, keys: Sequence[st
     The lookup is computed and measured first. It is broadcast if it is small enough; otherwise the join is salted.
     """
     measured = lookup if isinstance(lookup, Snapshot) else snapshot(lookup)
-    if measured.size <= BROADCAST_BYTES.get(rows.sparkSession):
+    if measured.fits_broadcast:
         return rows.join(F.broadcast(measured.rows), list(keys), how)
     return salted_join(rows, measured.rows, keys, how)

@@ -1,0 +1,38 @@
+"""Finding repeated keys without shuffling the rows.
+
+About one stored row in fifty is a copy, yet grouping by a hash or signature would move every row across the cluster.
+Here only an 8-byte fingerprint per row is shuffled. The repeated fingerprints are marked in a bitmap of fixed size,
+which is broadcast and clears most rows where they are. A bit that is set by chance only sends a row the long way, so
+results stay exact; as the bitmap fills up, the cost approaches that of the plain grouping.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerlens.session import BROADCAST_BYTES
+
+_BYTES_PER_WORD = 16
+
+
+class Repeats(NamedTuple):
+    """``alone`` are rows whose key occurs once. ``suspects`` are the others: all that share a key, and a few more."""
+
+    alone: DataFrame
+    suspects: DataFrame
+
+
+def split_repeats(rows: DataFrame, key: Sequence[str]) -> Repeats:
+    """Split rows that give the same result whenever they are read. Nulls in the key are equal to each other."""
+    words = max(BROADCAST_BYTES.get(rows.sparkSession) // _BYTES_PER_WORD, 1)
+    word, bit = f"pmod(_print, {words})", "shiftleft(1L, int(shiftrightunsigned(_print, 58)))"
+    printed = rows.withColumn("_print", F.xxhash64(*key))
+    repeated = printed.groupBy("_print").count().where("count > 1")
+    bitmap = repeated.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    marked = printed.join(F.broadcast(bitmap), F.expr(f"{word} = _word"), "left")
+    is_clear = f"nvl(_bits, 0) & {bit} = 0"
+    return Repeats(*(marked.where(side).drop("_print", "_word", "_bits") for side in (is_clear, f"NOT ({is_clear})")))

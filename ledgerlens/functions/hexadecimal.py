@@ -1,35 +1,29 @@
-"""Checking and decoding Ethereum's hexadecimal quantities."""
+"""SQL for checking and decoding Ethereum's quantities, which are '0x' and one or more hex digits."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Sequence
+
+_BELOW_2_TO_63 = "0x0*[0-7]?[0-9a-fA-F]{1,15}"
+_ANY_WIDTH = "0x[0-9a-fA-F]+"
 
 # Ships with Spark. Its createBigInteger reads 0x numbers of any width, which spares a trip to Python.
 _NUMBER_PARSER = "org.apache.commons.lang3.math.NumberUtils"
 
 
-def _digits(quantity: Column) -> Column:
-    return F.substr(quantity, F.lit(3))
-
-
-def is_quantity(text: Column) -> Column:
-    """Whether the text is '0x' and one or more hex digits. Never null."""
-    return text.startswith("0x") & (text != "0x") & F.isnotnull(F.unhex(_digits(text)))
-
-
-def is_small_quantity(text: Column) -> Column:
-    """Whether the text is a quantity below 2^63. Never null."""
-    fits = (F.octet_length(text) < 18) | text.rlike(r"\A0x0*[0-7].{15}\z")
-    return is_quantity(text) & fits
+def are_quantities(numbers: Sequence[str], amounts: Sequence[str] = ()) -> str:
+    """Whether all ``numbers`` are quantities below 2^63 and all ``amounts`` are quantities. Never null."""
+    joined = ", ".join(f"{text}, ';'" for text in (*numbers, *amounts))
+    pattern = f"{_BELOW_2_TO_63};" * len(numbers) + f"{_ANY_WIDTH};" * len(amounts)
+    return f"nvl(concat({joined}) RLIKE '^{pattern}$', false)"
 
 
-def to_bigint(quantity: Column) -> Column:
-    """The value of text that passes `is_small_quantity`. Other text gives nonsense, but never an error."""
-    return F.conv(F.substr(_digits(quantity), F.lit(-16)), 16, 10).try_cast("bigint")
+def to_bigint(number: str) -> str:
+    """The value of a quantity below 2^63. Other text gives nonsense, but never an error."""
+    return f"try_cast(conv(substr(substr({number}, 3), -16), 16, 10) AS bigint)"
 
 
-def to_decimal_text(quantity: Column) -> Column:
-    """The exact decimal digits of text that passes `is_quantity`, however wide."""
-    beyond_64_bits = F.reflect(F.lit(_NUMBER_PARSER), F.lit("createBigInteger"), quantity)
-    return F.when(F.octet_length(quantity) > 18, beyond_64_bits).otherwise(F.conv(_digits(quantity), 16, 10))
+def to_decimal_text(amount: str) -> str:
+    """The exact decimal digits of a quantity, however wide."""
+    beyond_64_bits = f"reflect('{_NUMBER_PARSER}', 'createBigInteger', {amount})"
+    return f"if(octet_length({amount}) > 18, {beyond_64_bits}, conv(substr({amount}, 3), 16, 10))"

@@ -2,49 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import ColumnOrName, all_of, as_column
+# Declared types for values whose contents do not matter. The parser skips an object's members without keeping them.
+ANY_VALUE = "string"
+ANY_OBJECT = "struct<>"
 
-ANY_JSON = "string"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_corrupt"}
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
+def parse_body(rows: DataFrame, payloads: Mapping[str, str], choice: str, verdict: str) -> DataFrame:
+    """Add a column for each of the ``payloads``, and parse ``body`` into the one that the SQL ``choice`` names.
 
-@dataclass(frozen=True)
-class JsonBody:
-    """A declared payload type, and the column that holds a body parsed as that type.
+    The column ``verdict`` tells whether the body was one JSON value of that payload's type; if not, the payload may be
+    partly filled and must not be used. A name without a type accepts any JSON, and a null choice parses nothing.
 
     `from_json` alone ignores whatever follows the first value, and cannot tell ``null`` from a failure. The body is
-    therefore parsed inside a wrapper: it is valid if it gives exactly one value and the wrapper's end is reached.
+    therefore parsed as a member of a wrapper, whose end the parser has to reach.
     """
+    wrapped = F.expr(f"""concat('{{"', {choice}, '":', body, ',"_ended":true}}')""")
+    members = [*(f"{name} {kind}" for name, kind in payloads.items()), "_ended boolean", "_corrupt string"]
+    # Filters are not pushed through a generator, so each body is parsed once however often it is tested.
+    parsed = rows.select("*", F.inline(F.array(F.from_json(wrapped, ", ".join(members), _STRICT))))
+    return parsed.withColumn(verdict, F.expr("_ended IS NOT NULL AND _corrupt IS NULL")).drop("_ended", "_corrupt")
 
-    column: str
-    schema: str
 
-    def parse(self, rows: DataFrame, text: Column) -> DataFrame:
-        wrapped = F.concat(F.lit('{"found":['), text, F.lit('],"ended":true}'))
-        parsed = F.from_json(wrapped, f"found array<{self.schema}>, ended boolean, corrupt string", _STRICT)
-        # Filters are not pushed through a generator, so each body is parsed once however often it is tested.
-        return rows.withColumn(self.column, F.explode(F.array(parsed)))
-
-    @property
-    def valid(self) -> Column:
-        """Whether the text was one JSON value of the declared type, or JSON's null. Never null."""
-        name = self.column
-        return F.expr(f"({name}.ended AND {name}.corrupt IS NULL AND size({name}.found) = 1) <=> true")
-
-    @property
-    def value(self) -> Column:
-        """The payload, or null if the text was not valid."""
-        return F.when(self.valid, F.get(f"{self.column}.found", 0))
-
-
-def has_fields(struct: ColumnOrName, fields: Iterable[str]) -> Column:
-    """Whether the struct is present and none of these fields is null or missing. Never null."""
-    payload = as_column(struct)
-    return all_of(F.isnotnull(payload[name]) for name in fields)
+def has_fields(struct: str, fields: Iterable[str]) -> str:
+    """SQL for whether the struct is present and none of these fields is null or missing. Never null."""
+    return "({})".format(" AND ".join(f"{struct}.`{name}` IS NOT NULL" for name in fields))

@@ -27,13 +27,14 @@ def instant(moment: datetime | Column) -> Column:
     return moment if isinstance(moment, Column) else F.lit(as_utc(moment))
 
 
-def from_epoch(seconds: Column) -> Column:
-    """The timestamp of an epoch second, or null if no timestamp can hold it."""
-    return F.timestamp_seconds(F.when(seconds.between(-_LARGEST_EPOCH_SECOND, _LARGEST_EPOCH_SECOND), seconds))
+def is_epoch_second(number: str) -> str:
+    """SQL for whether a timestamp can hold this many seconds since the epoch."""
+    return f"(abs(double({number})) <= {_LARGEST_EPOCH_SECOND})"
 
 
-def whole_second(time: ColumnOrName) -> Column:
-    return F.timestamp_seconds(F.unix_seconds(time))
+def whole_second(time: str) -> str:
+    """SQL for a time without its fraction of a second."""
+    return f"timestamp_seconds(unix_seconds({time}))"
 
 
 def period_start(time: ColumnOrName, length: int | Column) -> Column:

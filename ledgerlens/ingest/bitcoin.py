@@ -2,108 +2,111 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import first_match
-from ledgerlens.functions.json_bodies import ANY_JSON, JsonBody, has_fields
-from ledgerlens.functions.times import from_epoch, whole_second
-from ledgerlens.ingest.chain import Chain, body_of, leading, with_verdict
+from ledgerlens.functions.json_bodies import has_fields, parse_body
+from ledgerlens.functions.times import is_epoch_second, whole_second
+from ledgerlens.ingest.chain import Chain, leading
 from ledgerlens.sources.tables import BITCOIN_BLOCKS, BITCOIN_RESPONSES, BITCOIN_TRANSACTIONS
 
+# The payload of each kind of response that answers in JSON. Inputs and outputs are only counted.
 PAYLOADS = {
-    "block": JsonBody(
-        "_header",
-        "struct<id:string, timestamp:bigint, previousblockhash:string, merkle_root:string, "
-        "difficulty:decimal(38,18), nonce:bigint, size:bigint, weight:bigint, tx_count:bigint>",
-    ),
-    "txids": JsonBody("_txids", "array<string>"),
-    # Inputs and outputs are only counted, so the parser may skip their contents.
-    "tx": JsonBody(
-        "_tx", "struct<txid:string, size:bigint, weight:bigint, fee:bigint, vin:array<struct<>>, vout:array<struct<>>>"
-    ),
+    "block": "struct<id:string, timestamp:bigint, previousblockhash:string, merkle_root:string, "
+    "difficulty:decimal(38,18), nonce:bigint, size:bigint, weight:bigint, tx_count:bigint>",
+    "txids": "array<string>",
+    "tx": "struct<txid:string, size:bigint, weight:bigint, fee:bigint, vin:array<struct<>>, vout:array<struct<>>>",
 }
-_OTHER_JSON = JsonBody("_other", ANY_JSON)
-
-HEADER_FIELDS = "id timestamp previousblockhash merkle_root difficulty nonce size weight tx_count".split()
-TRANSACTION_FIELDS = "txid size weight vin vout".split()
+REQUIRED_IN_BLOCK = "id timestamp previousblockhash merkle_root difficulty nonce size weight tx_count".split()
+REQUIRED_IN_TRANSACTION = "txid size weight vin vout".split()
+
+_HOLDS_JSON = "error IS NULL AND http_status < 400 AND kind IN ('block', 'txids', 'tx')"
+_FAILURE = f"""CASE
+    WHEN error IS NOT NULL THEN 'transport_error'
+    WHEN http_status = 404 THEN NULL
+    WHEN http_status IS NULL OR http_status >= 400 THEN 'http_error'
+    WHEN body IS NULL THEN 'missing_body'
+    WHEN {_HOLDS_JSON} AND NOT (fits OR is_other_json) THEN 'invalid_json'
+END"""
+
+_COMPLETE_BLOCK = f"(fits AND {has_fields('block', REQUIRED_IN_BLOCK)})"
+_BLOCK_IN_RANGE = f"({is_epoch_second('block.timestamp')} AND try_cast(block.difficulty AS bigint) IS NOT NULL)"
+_BLOCK = f"""struct(
+    position AS block_height,
+    block.id AS block_hash,
+    timestamp_seconds(block.timestamp) AS timestamp,
+    block.previousblockhash AS previous_block_hash,
+    block.merkle_root,
+    try_cast(block.difficulty AS bigint) AS difficulty,
+    block.nonce,
+    block.size,
+    block.weight,
+    block.tx_count AS transaction_count,
+    {whole_second("fetched_at")} AS collected_at,
+    cycle_id
+)"""
+
+_COMPLETE_LIST = "(fits AND txids IS NOT NULL)"
+_COMPLETE_TRANSACTION = f"(fits AND {has_fields('tx', REQUIRED_IN_TRANSACTION)})"
+_TRANSACTION = """struct(
+    tx.txid AS tx_hash,
+    tx.size,
+    tx.weight,
+    nvl(tx.fee, 0) AS fee,
+    bigint(size(tx.vin)) AS input_count,
+    bigint(size(tx.vout)) AS output_count
+)"""
 
 
 class Bitcoin(Chain):
     responses = BITCOIN_RESPONSES
     blocks = BITCOIN_BLOCKS
     transactions = BITCOIN_TRANSACTIONS
+    contents = ("block", "listing", "tx")
 
-    def decode(self, responses: DataFrame) -> DataFrame:
+    def parse(self, responses: DataFrame, skim: bool = False) -> DataFrame:
         """Status 404 means not there yet. Any other status from 400, or a body that is not JSON, is a failure."""
-        parsed = responses
-        for kind, payload in PAYLOADS.items():
-            parsed = payload.parse(parsed, body_of(kind))
-        header, txids, tx = PAYLOADS.values()
-        unexpected = F.col("kind").isin(*PAYLOADS) & ~(header.valid | txids.valid | tx.valid)
-        parsed = _OTHER_JSON.parse(parsed, F.when(unexpected, F.col("body")))
-        parsed = parsed.withColumns({"header": header.value, "txids": txids.value, "tx": tx.value})
-
-        failure = first_match(
-            (F.isnotnull("error"), "transport_error"),
-            (F.expr("http_status = 404"), None),
-            (F.expr("http_status IS NULL OR http_status >= 400"), "http_error"),
-            (F.isnull("body"), "missing_body"),
-            (unexpected & ~_OTHER_JSON.valid, "invalid_json"),
-        )
-        unusable = first_match(
-            (F.expr("kind = 'txids' AND txids IS NULL"), "wrong_shape"),
-            (F.expr("kind = 'tx'") & ~has_fields("tx", TRANSACTION_FIELDS), "missing_fields"),
-        )
-        judged = with_verdict(parsed, failure, F.expr("http_status <=> 404"), _header_flaw(), unusable)
-        counted = F.expr(
-            "struct(tx.txid AS tx_hash, tx.size AS size, tx.weight AS weight, coalesce(tx.fee, 0) AS fee, "
-            "bigint(size(tx.vin)) AS input_count, bigint(size(tx.vout)) AS output_count)"
+        typed = parse_body(responses, {} if skim else PAYLOADS, f"if({_HOLDS_JSON}, kind, NULL)", "fits")
+        parsed = parse_body(typed, {}, f"if({_HOLDS_JSON} AND NOT fits, kind, NULL)", "is_other_json")
+        return parsed.selectExpr("*", f"{_FAILURE} AS failure", "http_status <=> 404 AS absent")
+
+    def extract(self, parsed: DataFrame) -> DataFrame:
+        """The height is the one that was asked for. A missing fee is 0; any other missing field voids its payload."""
+        return parsed.selectExpr(
+            "* EXCEPT (block, txids, tx)",
+            f"if(position IS NOT NULL AND {_COMPLETE_BLOCK} AND {_BLOCK_IN_RANGE}, {_BLOCK}, NULL) AS block",
+            "if(fits, txids, NULL) AS listing",
+            f"if({_COMPLETE_TRANSACTION}, {_TRANSACTION}, NULL) AS tx",
+            f"""CASE
+                WHEN kind != 'block' THEN NULL
+                WHEN NOT {_COMPLETE_BLOCK} THEN 'missing_fields'
+                WHEN NOT {_BLOCK_IN_RANGE} THEN 'bad_quantity'
+            END AS fatal_flaw""",
+            f"""CASE
+                WHEN kind = 'txids' AND NOT {_COMPLETE_LIST} THEN 'wrong_shape'
+                WHEN kind = 'tx' AND NOT {_COMPLETE_TRANSACTION} THEN 'missing_fields'
+            END AS minor_flaw""",
         )
-        return judged.withColumn("tx", counted).drop(header.column, txids.column, tx.column, _OTHER_JSON.column)
 
     def offers(self, decoded: DataFrame) -> DataFrame:
         """A header is held back unless its id list landed in the same cycle."""
-        block = F.struct(
-            F.col("position").alias("block_height"),
-            F.col("header.id").alias("block_hash"),
-            from_epoch(F.col("header.timestamp")).alias("timestamp"),
-            F.col("header.previousblockhash").alias("previous_block_hash"),
-            "header.merkle_root",
-            F.col("header.difficulty").try_cast("bigint").alias("difficulty"),
-            "header.nonce",
-            "header.size",
-            "header.weight",
-            F.col("header.tx_count").alias("transaction_count"),
-            whole_second("fetched_at").alias("collected_at"),
-            "cycle_id",
-        )
-        headers = (
-            _usable(decoded, "block")
-            .where("position IS NOT NULL")
-            .groupBy("cycle_id", "key", "position")
-            .agg(F.min("response_id").alias("response_id"), F.min_by(block, "response_id").alias("block"))
-        )
-        return headers.join(_first_answers(decoded, "txids", "listing"), ["cycle_id", "key"])
+        headers = _first_answers(decoded, "block", "block", "position")
+        return headers.join(_first_answers(decoded, "txids", "listing").drop("response_id"), ["cycle_id", "key"])
 
     def transaction_rows(self, accepted: DataFrame, decoded: DataFrame, limit: int | None = None) -> DataFrame:
         """Each listed id is matched with its body from the same cycle; an id without one is skipped alone."""
         inherited = ["block_height", "block_hash", "timestamp", "collected_at", "cycle_id"]
-        listed = accepted.select(
-            *(f"block.{name}" for name in inherited), F.posexplode(leading("listing", limit)).alias("tx_index", "key")
+        listed = accepted.select("block.*", "listing").selectExpr(
+            *inherited, f"posexplode({leading('listing', limit)}) AS (tx_index, key)"
         )
         matched = listed.join(_first_answers(decoded, "tx", "tx"), ["cycle_id", "key"])
-        once_per_id = matched.groupBy("key", "tx", *inherited).agg(F.min("tx_index").alias("tx_index"))
-        return once_per_id.select(
+        once_per_id = matched.groupBy("key", "tx", *inherited).agg(F.expr("min(tx_index) AS tx_index"))
+        return once_per_id.selectExpr(
             "block_height",
             "tx_index",
             "tx.tx_hash",
             "block_hash",
-            "tx.size",
-            "tx.weight",
-            "tx.fee",
-            "tx.input_count",
-            "tx.output_count",
+            "tx.* EXCEPT (tx_hash)",
             "timestamp",
             "collected_at",
             "cycle_id",
@@ -113,19 +116,10 @@ class Bitcoin(Chain):
         return responses.select(F.regexp_extract("body", r"\A\s*([0-9]+)\s*\z", 1).try_cast("bigint").alias("tip"))
 
 
-def _header_flaw() -> Column:
-    out_of_range = F.isnull(from_epoch(F.col("header.timestamp"))) | F.expr("try_cast(header.difficulty AS bigint) IS NULL")
-    return first_match(
-        (F.expr("kind != 'block'"), None),
-        (~has_fields("header", HEADER_FIELDS), "missing_fields"),
-        (out_of_range, "bad_quantity"),
+def _first_answers(decoded: DataFrame, kind: str, content: str, *further_keys: str) -> DataFrame:
+    """The first usable content of a kind for each cycle and requested key, with its ``response_id``."""
+    return (
+        decoded.where(f"kind = '{kind}' AND {content} IS NOT NULL")
+        .groupBy("cycle_id", "key", *further_keys)
+        .agg(F.expr(f"min_by({content}, response_id) AS {content}"), F.expr("min(response_id) AS response_id"))
     )
-
-
-def _usable(decoded: DataFrame, kind: str) -> DataFrame:
-    return decoded.where(f"kind = '{kind}' AND http_status < 400 AND reason IS NULL")
-
-
-def _first_answers(decoded: DataFrame, kind: str, name: str) -> DataFrame:
-    """The first usable payload of a kind for each cycle and requested key."""
-    return _usable(decoded, kind).groupBy("cycle_id", "key").agg(F.min_by(kind, "response_id").alias(name))

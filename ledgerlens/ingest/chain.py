@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import first_match
 from ledgerlens.sources.tables import ChainTable, Table
 
 
@@ -21,6 +20,8 @@ class Chain(ABC):
     responses: Table
     blocks: ChainTable
     transactions: ChainTable
+    # The columns of `extract` that the later steps need.
+    contents: tuple[str, ...] = ("block", "listing")
     # Whether a block can be stored now and get its transactions from a later response.
     has_late_transactions = False
 
@@ -29,15 +30,17 @@ class Chain(ABC):
         return self.blocks.source
 
     @abstractmethod
-    def decode(self, responses: DataFrame) -> DataFrame:
-        """The responses with their typed payloads and the verdict columns of `with_verdict`."""
+    def parse(self, responses: DataFrame, skim: bool = False) -> DataFrame:
+        """Add the typed payloads, the cause of a ``failure``, and whether what was asked for is ``absent``.
+
+        With ``skim``, the payloads are checked to be JSON but not read.
+        """
 
     @abstractmethod
-    def offers(self, decoded: DataFrame) -> DataFrame:
-        """A row per usable block response: ``position``, ``response_id``, ``block`` and ``listing``.
+    def extract(self, parsed: DataFrame) -> DataFrame:
+        """Add the `contents`, null where a response cannot supply them, and any ``fatal_flaw`` or ``minor_flaw``.
 
-        ``block`` is a struct of the block's columns and its ``cycle_id``. ``listing`` is what `transaction_rows` needs,
-        or null if the response cannot supply the transactions.
+        ``block`` is a struct of the block table's columns and the ``cycle_id``. ``listing`` leads to its transactions.
         """
 
     @abstractmethod
@@ -48,19 +51,50 @@ class Chain(ABC):
     def tips(self, responses: DataFrame) -> DataFrame:
         """The ``tip`` that each of these responses reports, or null."""
 
+    def outcomes(self, responses: DataFrame) -> DataFrame:
+        """The responses with their ``outcome``: 'error', else 'absent' (not there yet), else 'ok'."""
+        outcome = "CASE WHEN failure IS NOT NULL THEN 'error' WHEN absent THEN 'absent' ELSE 'ok' END AS outcome"
+        return self.parse(responses, skim=True).selectExpr(*self.responses.columns, outcome)
+
+    def decode(self, responses: DataFrame) -> DataFrame:
+        """The responses with their `contents`, a ``reason`` if they belong in quarantine, and ``fails_cycle``.
+
+        Only a body that goes to quarantine is kept. Failures and fatal flaws fail the cycle, unless the response is
+        about a single transaction, which is just skipped.
+        """
+        serious = "coalesce(failure, if(absent, NULL, fatal_flaw))"
+        judged = self.extract(self.parse(responses)).selectExpr(
+            *self.responses.columns,
+            *self.contents,
+            f"coalesce({serious}, if(absent, NULL, minor_flaw)) AS reason",
+            f"kind != 'tx' AND {serious} IS NOT NULL AS fails_cycle",
+        )
+        return judged.withColumn("body", F.expr("if(reason IS NULL, NULL, body)"))
+
+    def offers(self, decoded: DataFrame) -> DataFrame:
+        """A row per usable block response: ``position``, ``response_id``, ``block`` and ``listing``."""
+        usable = decoded.where("kind = 'block' AND block IS NOT NULL")
+        return usable.selectExpr(f"block.{self.blocks.position} AS position", "response_id", "block", "listing")
+
     def accept(self, decoded: DataFrame) -> DataFrame:
-        """For each ``position``, the ``block`` and the ``listing`` that landed first.
+        """For each ``position``, the ``block`` and the ``listing`` that landed first, and whether it ``has_listing``.
 
         Each task keeps one offer per position before the shuffle, so a position that was fetched over and over is
         no slower than the rest.
         """
-        return self.offers(decoded).groupBy("position").agg(
-            F.min_by("block", "response_id").alias("block"),
-            F.min_by("listing", F.expr("if(listing IS NULL, NULL, response_id)")).alias("listing"),
+        return (
+            self.offers(decoded)
+            .groupBy("position")
+            .agg(
+                F.expr("min_by(block, response_id) AS block"),
+                F.expr("min_by(listing, if(listing IS NULL, NULL, response_id)) AS listing"),
+                F.expr("bool_or(listing IS NOT NULL) AS has_listing"),
+            )
         )
 
     def block_rows(self, accepted: DataFrame) -> DataFrame:
-        return accepted.where("block IS NOT NULL").select("block.*")
+        """The accepted blocks with their ``cycle_id``."""
+        return accepted.select("block.*")
 
     def normalize_blocks(self, responses: DataFrame) -> DataFrame:
         """Typed block rows, each position once."""
@@ -72,31 +106,6 @@ class Chain(ABC):
         return self.transaction_rows(self.accept(decoded), decoded, limit).drop("cycle_id")
 
 
-def body_of(kind: str) -> Column:
-    """The body of responses of one kind; null for the others."""
-    return F.expr(f"if(kind = '{kind}', body, NULL)")
-
-
-def leading(items: str, limit: int | None) -> Column:
-    return F.col(items) if limit is None else F.slice(items, 1, limit)
-
-
-def with_verdict(rows: DataFrame, failure: Column, absent: Column, fatal_flaw: Column, minor_flaw: Column) -> DataFrame:
-    """Judge each response, given why it failed and what is wrong inside its payload (null where nothing is).
-
-    ``outcome`` is 'error' for a failure, else 'absent' (not there yet), else 'ok'. ``reason`` is set if the response
-    belongs in quarantine, and only then is its body kept. ``fails_cycle`` is true for failures and fatal flaws, unless
-    the response is about a single transaction, which is just skipped.
-    """
-    judged = rows.withColumns({"_failure": failure, "_absent": absent, "_fatal": fatal_flaw, "_minor": minor_flaw})
-    outcome = first_match((F.isnotnull("_failure"), "error"), (F.col("_absent"), "absent"), otherwise="ok")
-    serious = "coalesce(_failure, if(_absent, NULL, _fatal))"
-    return (
-        judged.withColumns({
-            "outcome": outcome,
-            "reason": F.expr(f"coalesce({serious}, if(_absent, NULL, _minor))"),
-            "fails_cycle": F.expr(f"kind != 'tx' AND {serious} IS NOT NULL"),
-        })
-        .withColumn("body", F.expr("if(reason IS NULL, NULL, body)"))
-        .drop("_failure", "_absent", "_fatal", "_minor")
-    )
+def leading(items: str, limit: int | None) -> str:
+    """SQL for an array's first ``limit`` elements, or for all of them."""
+    return items if limit is None else f"slice({items}, 1, {limit})"

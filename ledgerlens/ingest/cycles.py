@@ -21,14 +21,14 @@ _POSITIONS_PER_RANGE = 100_000
 def response_outcomes(frames: ResponseFrames) -> DataFrame:
     """Each response once, as 'ok', 'absent' or 'error' by its own chain's protocol."""
     return union_all(
-        chain.decode(responses).select(F.lit(chain.name).alias("chain"), "response_id", "kind", "cycle_id", "outcome")
+        chain.outcomes(responses).selectExpr(f"'{chain.name}' AS chain", "response_id", "kind", "cycle_id", "outcome")
         for chain, responses in frames.items()
     ).distinct()
 
 
-def quarantined(decoded: DataFrame) -> DataFrame:
+def quarantined(source: str, decoded: DataFrame) -> DataFrame:
     """Each failed or malformed response once, whole, with the ``reason``."""
-    return decoded.where("reason IS NOT NULL").select(QUARANTINE.columns).distinct()
+    return decoded.where("reason IS NOT NULL").withColumn("source", F.lit(source)).select(QUARANTINE.columns).distinct()
 
 
 def quarantine_summary(frames: ResponseFrames) -> DataFrame:
@@ -58,7 +58,7 @@ def cycle_metrics(source: str, decoded: DataFrame, stored: Iterable[DataFrame])
         union_all([responses, *records])
         .groupBy("cycle_id")
         .agg(
-            whole_second(F.min("fetched_at")).alias("metric_time"),
+            F.expr(f"{whole_second('min(fetched_at)')} AS metric_time"),
             total("records").alias("records_collected"),
             F.sum("duration_ms").alias("collection_duration_ms"),
             F.expr("least(count(message), 1) AS error_count"),

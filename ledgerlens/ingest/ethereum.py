@@ -1,120 +1,107 @@
-"""Ethereum's JSON-RPC API: one response holds a block with all its transactions, and every number is hex text."""
+"""Ethereum's blocks and transactions, in which every number is hex text."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import all_of, first_match
-from ledgerlens.functions.hexadecimal import is_quantity, is_small_quantity, to_bigint, to_decimal_text
+from ledgerlens.functions.hexadecimal import are_quantities, to_bigint, to_decimal_text
 from ledgerlens.functions.json_bodies import has_fields
-from ledgerlens.functions.times import from_epoch, whole_second
-from ledgerlens.ingest import rpc
-from ledgerlens.ingest.chain import Chain, leading, with_verdict
+from ledgerlens.functions.times import is_epoch_second, whole_second
+from ledgerlens.ingest.chain import leading
+from ledgerlens.ingest.rpc import RpcChain, results
 from ledgerlens.sources.tables import ETHEREUM_BLOCKS, ETHEREUM_RESPONSES, ETHEREUM_TRANSACTIONS
 
-BLOCK_TYPE = (
-    "struct<number:string, hash:string, timestamp:string, parentHash:string, miner:string, difficulty:string, "
-    "totalDifficulty:string, size:string, gasLimit:string, gasUsed:string, "
-    "transactions:array<struct<hash:string, blockNumber:string, blockHash:string, `from`:string, `to`:string, "
-    "value:string, gas:string, gasPrice:string, nonce:string, transactionIndex:string>>>"
-)
-
+# The required members: those taken as they are, numbers that must fit 64 bits, and amounts of any width.
 BLOCK_FIELDS = ("hash", "parentHash", "miner", "transactions")
 BLOCK_NUMBERS = ("number", "timestamp", "difficulty", "size", "gasLimit", "gasUsed")
 TRANSACTION_FIELDS = ("hash", "blockHash", "from")
 TRANSACTION_NUMBERS = ("blockNumber", "gas", "nonce", "transactionIndex")
 TRANSACTION_AMOUNTS = ("value", "gasPrice")
 
-_TOTAL_DIFFICULTY = "coalesce(result.totalDifficulty, '0x0')"
-
+_TOTAL_DIFFICULTY = "nvl(result.totalDifficulty, '0x0')"
+_EPOCH_SECOND = to_bigint("result.timestamp")
+_HEADER_FLAW = f"""CASE
+    WHEN NOT (fits AND {has_fields("result", BLOCK_FIELDS + BLOCK_NUMBERS)}) THEN 'missing_fields'
+    WHEN NOT {are_quantities([f"result.{name}" for name in BLOCK_NUMBERS], [_TOTAL_DIFFICULTY])} THEN 'bad_quantity'
+    WHEN NOT {is_epoch_second(_EPOCH_SECOND)} THEN 'bad_quantity'
+END"""
+_ALL_SOUND = f"""forall(result.transactions, tx ->
+    {has_fields("tx", TRANSACTION_FIELDS)}
+    AND {are_quantities([f"tx.{name}" for name in TRANSACTION_NUMBERS], [f"tx.{name}" for name in TRANSACTION_AMOUNTS])}
+)"""
+_BLOCK = f"""struct(
+    {to_bigint("result.number")} AS block_number,
+    result.hash AS block_hash,
+    timestamp_seconds({_EPOCH_SECOND}) AS timestamp,
+    result.parentHash AS parent_hash,
+    result.miner,
+    {to_bigint("result.difficulty")} AS difficulty,
+    {_TOTAL_DIFFICULTY} AS total_difficulty,
+    {to_bigint("result.size")} AS size,
+    {to_bigint("result.gasLimit")} AS gas_limit,
+    {to_bigint("result.gasUsed")} AS gas_used,
+    bigint(size(result.transactions)) AS transaction_count,
+    {whole_second("fetched_at")} AS collected_at,
+    cycle_id
+)"""
+
+
+class Ethereum(RpcChain):
+    """An RPC error is a failure; a null result means that the block is not there yet."""
 
-class Ethereum(Chain):
     responses = ETHEREUM_RESPONSES
     blocks = ETHEREUM_BLOCKS
     transactions = ETHEREUM_TRANSACTIONS
+    block_type = (
+        "struct<number:string, hash:string, timestamp:string, parentHash:string, miner:string, difficulty:string, "
+        "totalDifficulty:string, size:string, gasLimit:string, gasUsed:string, "
+        "transactions:array<struct<hash:string, blockNumber:string, blockHash:string, `from`:string, `to`:string, "
+        "value:string, gas:string, gasPrice:string, nonce:string, transactionIndex:string>>>"
+    )
+    error_member_fails = True
     has_late_transactions = True
 
-    def decode(self, responses: DataFrame) -> DataFrame:
-        """An RPC error is a failure; a null result means that the block is not there yet."""
-        parsed = rpc.with_reply(responses, BLOCK_TYPE).withColumns({
-            "header_flaw": _header_flaw(),
-            "all_sound": F.forall("result.transactions", _is_sound),
-        })
-        flaw = F.expr("if(kind = 'block', coalesce(header_flaw, if(all_sound, NULL, 'unsound_transaction')), NULL)")
-        failure = rpc.reply_failure(error_member_fails=True)
-        return with_verdict(parsed, failure, F.expr(rpc.NO_RESULT), flaw, F.lit(None)).drop("reply")
+    def extract(self, parsed: DataFrame) -> DataFrame:
+        """One unsound transaction voids all those of its response, but not the block.
 
-    def offers(self, decoded: DataFrame) -> DataFrame:
-        """One unsound transaction voids all those of its response, but not the block."""
-        timestamp = from_epoch(_number("result.timestamp")).alias("timestamp")
-        collected_at = whole_second("fetched_at").alias("collected_at")
-        block = F.struct(
-            _number("result.number").alias("block_number"),
-            F.expr("result.hash AS block_hash"),
-            timestamp,
-            F.expr("result.parentHash AS parent_hash"),
-            "result.miner",
-            _number("result.difficulty").alias("difficulty"),
-            F.expr(f"{_TOTAL_DIFFICULTY} AS total_difficulty"),
-            _number("result.size").alias("size"),
-            _number("result.gasLimit").alias("gas_limit"),
-            _number("result.gasUsed").alias("gas_used"),
-            F.expr("bigint(size(result.transactions)) AS transaction_count"),
-            collected_at,
-            "cycle_id",
+        They may then come from a later response, so a listing carries its own copy of the block.
+        """
+        # Behind a generator, the check is made once instead of being copied into every filter that uses it.
+        headers = parsed.selectExpr("*", f"explode(array({_HEADER_FLAW})) AS header_flaw").selectExpr(
+            "*", f"if(failure IS NULL AND header_flaw IS NULL, {_BLOCK}, NULL) AS block", f"{_ALL_SOUND} AS all_sound"
         )
-        listing = F.when(F.col("all_sound"), F.struct("result.transactions", timestamp, collected_at, "cycle_id"))
-        return decoded.where("kind = 'block' AND outcome = 'ok' AND header_flaw IS NULL").select(
-            _number("result.number").alias("position"), "response_id", block.alias("block"), listing.alias("listing")
+        return headers.selectExpr(
+            "*",
+            "if(all_sound, struct(block, result.transactions), NULL) AS listing",
+            "if(kind = 'block', coalesce(header_flaw, if(all_sound, NULL, 'unsound_transaction')), NULL) AS fatal_flaw",
+            "string(NULL) AS minor_flaw",
         )
 
     def block_rows(self, accepted: DataFrame) -> DataFrame:
-        return super().block_rows(accepted).withColumn("total_difficulty", to_decimal_text(F.col("total_difficulty")))
+        return super().block_rows(accepted).withColumn("total_difficulty", F.expr(to_decimal_text("total_difficulty")))
 
     def transaction_rows(self, accepted: DataFrame, decoded: DataFrame, limit: int | None = None) -> DataFrame:
         """Amounts stay exact as decimal text. The recipient of a contract creation is ''."""
-        inherited = ["timestamp", "collected_at", "cycle_id"]
-        listed = accepted.select(
-            *(f"listing.{name}" for name in inherited), F.inline(leading("listing.transactions", limit))
+        # The listing is taken apart in a step of its own, or every transaction's row would carry a copy of all of it.
+        listed = accepted.selectExpr("inline(array(listing))").selectExpr(
+            "block", f"inline({leading('transactions', limit)})"
         )
-        return listed.select(
-            F.expr("hash AS tx_hash"),
-            _number("blockNumber").alias("block_number"),
-            F.expr("blockHash AS block_hash"),
-            F.expr("`from` AS from_address"),
-            F.expr("coalesce(`to`, '') AS to_address"),
-            to_decimal_text(F.col("value")).alias("value"),
-            _number("gas").alias("gas"),
-            to_decimal_text(F.col("gasPrice")).alias("gas_price"),
-            _number("nonce").alias("nonce"),
-            _number("transactionIndex").alias("transaction_index"),
-            *inherited,
+        return listed.selectExpr(
+            "hash AS tx_hash",
+            f"{to_bigint('blockNumber')} AS block_number",
+            "blockHash AS block_hash",
+            "`from` AS from_address",
+            "nvl(`to`, '') AS to_address",
+            f"{to_decimal_text('value')} AS value",
+            f"{to_bigint('gas')} AS gas",
+            f"{to_decimal_text('gasPrice')} AS gas_price",
+            f"{to_bigint('nonce')} AS nonce",
+            f"{to_bigint('transactionIndex')} AS transaction_index",
+            "block.timestamp",
+            "block.collected_at",
+            "block.cycle_id",
         )
 
     def tips(self, responses: DataFrame) -> DataFrame:
-        tip = F.when(is_small_quantity(F.col("result")), _number("result"))
-        return rpc.results(responses, "string").select(tip.alias("tip"))
-
-
-def _number(field: str) -> Column:
-    return to_bigint(F.col(field))
-
-
-def _header_flaw() -> Column:
-    decodable = all_of([
-        *(is_small_quantity(F.col(f"result.{name}")) for name in BLOCK_NUMBERS),
-        is_quantity(F.expr(_TOTAL_DIFFICULTY)),
-        F.isnotnull(from_epoch(_number("result.timestamp"))),
-    ])
-    return first_match(
-        (~has_fields("result", BLOCK_FIELDS + BLOCK_NUMBERS), "missing_fields"), (~decodable, "bad_quantity")
-    )
-
-
-def _is_sound(transaction: Column) -> Column:
-    return all_of([
-        has_fields(transaction, TRANSACTION_FIELDS),
-        *(is_small_quantity(transaction[name]) for name in TRANSACTION_NUMBERS),
-        *(is_quantity(transaction[name]) for name in TRANSACTION_AMOUNTS),
-    ])
+        return results(responses, "string").where(are_quantities(["result"])).selectExpr(f"{to_bigint('result')} AS tip")

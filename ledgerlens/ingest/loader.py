@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.distributed.frames import gathered_by_day
 from ledgerlens.distributed.pruning import within_reach
 from ledgerlens.ingest.chain import Chain
 from ledgerlens.ingest.cycles import cycle_metrics, quarantined
@@ -13,9 +14,6 @@ from ledgerlens.session import cached
 from ledgerlens.sources.store import Store
 from ledgerlens.sources.tables import COLLECTION_METRICS, DATA_QUALITY, QUARANTINE, SAMPLE_SIZES, Table
 
-# The metrics that collection writes also name their cycle, so that a replayed cycle is recognised.
-CYCLE_METRICS = COLLECTION_METRICS.extended("cycle_id bigint")
-
 # Blocks that were stored without their transactions, and whether those have come since.
 INCOMPLETE_BLOCKS = Table(
     name="incomplete_blocks",
@@ -26,9 +24,17 @@ INCOMPLETE_BLOCKS = Table(
 )
 
 
+def with_cycle(table: Table) -> Table:
+    """The table as collection writes it: each row also names the cycle that it came from."""
+    return table.extended("cycle_id bigint")
+
+
+CYCLE_METRICS = with_cycle(COLLECTION_METRICS)
+
+
 def output_tables(chain: Chain) -> list[Table]:
     """The tables that loading this chain writes to."""
-    tables = [chain.blocks, chain.transactions, QUARANTINE, CYCLE_METRICS]
+    tables = [with_cycle(chain.blocks), with_cycle(chain.transactions), QUARANTINE, CYCLE_METRICS]
     if chain.blocks in RULES:
         tables.append(DATA_QUALITY)
     if chain.has_late_transactions:
@@ -47,38 +53,53 @@ def load_responses(chain: Chain, responses: DataFrame, store: Store, batch: str,
         return
     store.create(output_tables(chain))
     limit = SAMPLE_SIZES.get(chain.name) if sample else None
-    with (
-        cached(chain.decode(responses)) as decoded,
-        cached(_still_needed(chain, chain.accept(decoded), store)) as accepted,
-        cached(chain.transaction_rows(accepted, decoded, limit)) as transactions,
-    ):
-        records = {chain.blocks: chain.block_rows(accepted), chain.transactions: transactions}
-        metrics = cycle_metrics(chain.name, decoded, records.values())
-        rejects = quarantined(decoded).withColumn("source", F.lit(chain.name))
+    with cached(chain.decode(responses)) as decoded, store.attempt(batch) as attempt:
+        accepted = _still_needed(chain, decoded, store)
+        same_cycles = F.col("source") == chain.name
         if store.live_attempts(CYCLE_METRICS):
-            nearby = (F.col("source") == chain.name) & within_reach(decoded, "cycle_id")
-            recorded = store.read(CYCLE_METRICS).where(nearby).selectExpr("cycle_id AS recorded")
-            metrics = metrics.join(recorded, F.expr("cycle_id = recorded AND records_collected = 0"), "left_anti")
-            rejects = rejects.join(store.read(QUARANTINE).where(nearby), "response_id", "left_anti")
+            same_cycles &= within_reach(decoded, "cycle_id")
 
-        frames = {**records, CYCLE_METRICS: metrics, QUARANTINE: rejects}
-        if chain.blocks in RULES:
-            frames[DATA_QUALITY] = findings(records, F.col("collected_at"))
+        frames = {
+            with_cycle(chain.blocks): gathered_by_day(chain.block_rows(accepted.where("is_new"))),
+            with_cycle(chain.transactions): gathered_by_day(chain.transaction_rows(accepted, decoded, limit)),
+            QUARANTINE: _unrecorded_rejects(quarantined(chain.name, decoded), store.read(QUARANTINE).where(same_cycles)),
+        }
         if chain.has_late_transactions:
-            frames[INCOMPLETE_BLOCKS] = accepted.where("block IS NULL OR listing IS NULL").selectExpr(
-                f"'{chain.name}' AS source", "position", "listing IS NOT NULL AS completed"
+            frames[INCOMPLETE_BLOCKS] = accepted.where("NOT (is_new AND has_listing)").selectExpr(
+                f"'{chain.name}' AS source", "position", "has_listing AS completed"
             )
-        store.append(batch, frames)
+        attempt.write(frames)
+
+        # Reading a few columns of the new files back costs less than holding all records in memory.
+        records = {table: attempt.read(with_cycle(table)) for table in (chain.blocks, chain.transactions)}
+        metrics = cycle_metrics(chain.name, decoded, records.values())
+        logs = {CYCLE_METRICS: _unrecorded_cycles(metrics, store.read(CYCLE_METRICS).where(same_cycles))}
+        if chain.blocks in RULES:
+            logs[DATA_QUALITY] = gathered_by_day(findings(records, F.col("collected_at")), "detected_at")
+        attempt.write(logs)
 
 
-def _still_needed(chain: Chain, accepted: DataFrame, store: Store) -> DataFrame:
-    """Accepted rows at new positions, and the listings alone of stored blocks that wait for their transactions."""
+def _still_needed(chain: Chain, decoded: DataFrame, store: Store) -> DataFrame:
+    """The accepted rows whose position ``is_new``, and those that bring the transactions a stored block waits for."""
+    accepted = chain.accept(decoded)
     if not store.live_attempts(chain.blocks):
-        return accepted
-    stored = store.read(chain.blocks).select(F.col(chain.blocks.position).alias("position"))
-    new = accepted.join(stored.where(within_reach(accepted, "position")).distinct(), "position", "left_anti")
-    if not chain.has_late_transactions:
-        return new
-    waiting = store.read(INCOMPLETE_BLOCKS).where((F.col("source") == chain.name) & ~F.col("completed"))
-    late = accepted.where("listing IS NOT NULL").join(waiting, "position", "left_semi")
-    return new.unionByName(late.drop("block"), allowMissingColumns=True)
+        return accepted.withColumn("is_new", F.lit(True))
+    position = chain.blocks.position
+    stored = store.read(chain.blocks).selectExpr(f"{position} AS position", "true AS completed")
+    if chain.has_late_transactions:
+        stored = stored.union(store.read(INCOMPLETE_BLOCKS).where(F.col("source") == chain.name).drop("source"))
+    nearby = stored.where(within_reach(decoded.selectExpr(f"block.{position} AS position"), "position"))
+    known = nearby.groupBy("position").agg(F.expr("bool_and(completed) AS completed"))
+    marked = accepted.join(known, "position", "left").withColumn("is_new", F.isnull("completed"))
+    return marked.where("is_new OR (has_listing AND NOT completed)" if chain.has_late_transactions else "is_new")
+
+
+def _unrecorded_rejects(rejects: DataFrame, recorded: DataFrame) -> DataFrame:
+    return rejects.join(recorded, "response_id", "left_anti")
+
+
+def _unrecorded_cycles(metrics: DataFrame, recorded: DataFrame) -> DataFrame:
+    """A cycle that is replayed gets no second row, unless it brought records this time."""
+    replayed = F.expr("cycle_id = recorded AND records_collected = 0")
+    new = metrics.join(recorded.selectExpr("cycle_id AS recorded"), replayed, "left_anti")
+    return gathered_by_day(new, "metric_time")

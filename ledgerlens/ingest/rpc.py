@@ -1,52 +1,44 @@
-"""The JSON-RPC envelope that Solana and Ethereum answer in."""
+"""The JSON-RPC protocol that Solana and Ethereum share: one response holds a block with all its transactions."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from ledgerlens.functions.columns import first_match
-from ledgerlens.functions.json_bodies import ANY_JSON, JsonBody
-from ledgerlens.ingest.chain import body_of
+from ledgerlens.functions.json_bodies import ANY_OBJECT, ANY_VALUE, parse_body
+from ledgerlens.ingest.chain import Chain
 
-NO_RESULT = "reply.has_result <=> false"
 
+class RpcChain(Chain):
+    block_type: str
+    # Whether a reply with an error member is a failure, as opposed to the node's way of saying that there is no block.
+    error_member_fails: bool
 
-def _reply(column: str, result_type: str) -> JsonBody:
-    return JsonBody(column, f"struct<result:{result_type}, error:{ANY_JSON}>")
+    def parse(self, responses: DataFrame, skim: bool = False) -> DataFrame:
+        """Adds a block response's ``result``, which may be used only where it ``fits``. The HTTP status plays no part.
 
+        A block's body is parsed a second time only if it did not fit the declared type.
+        """
+        block_reply = _reply_type(ANY_OBJECT if skim else self.block_type)
+        typed = parse_body(responses, {"reply": block_reply}, "if(kind = 'block', 'reply', NULL)", "fits")
+        parsed = parse_body(typed, {"other": _reply_type(ANY_VALUE)}, "if(fits, NULL, 'other')", "is_other_json")
 
-def with_reply(responses: DataFrame, block_type: str) -> DataFrame:
-    """Add the typed ``result`` of block responses, and ``reply``, which is null unless the body is a JSON object.
+        def has(member: str) -> str:
+            return f"if(fits, reply{member} IS NOT NULL, is_other_json AND other{member} IS NOT NULL)"
 
-    ``reply`` tells whether the object ``has_result`` and whether it ``has_error``. A block's body is parsed a second
-    time only if it did not fit the declared type.
-    """
-    typed, untyped = _reply("_typed", block_type), _reply("_untyped", ANY_JSON)
-    parsed = typed.parse(responses, body_of("block"))
-    parsed = untyped.parse(parsed, F.when(~typed.valid, F.col("body")))
-    members = "if({0} IS NULL, NULL, struct({0}.result IS NOT NULL AS has_result, {0}.error IS NOT NULL AS has_error))"
-    return (
-        parsed.withColumns({body.column: body.value for body in (typed, untyped)})
-        .withColumns({
-            "reply": F.coalesce(*(F.expr(members.format(body.column)) for body in (typed, untyped))),
-            "result": F.col(f"{typed.column}.result"),
-        })
-        .drop(typed.column, untyped.column)
-    )
+        failure = f"""CASE
+            WHEN error IS NOT NULL THEN 'transport_error'
+            WHEN NOT {has("")} THEN 'invalid_json'
+            WHEN {self.error_member_fails} AND {has(".error")} THEN 'rpc_error'
+            WHEN kind = 'tip' AND NOT {has(".result")} THEN 'missing_result'
+        END"""
+        return parsed.selectExpr("*", "reply.result", f"{failure} AS failure", f"NOT {has('.result')} AS absent")
 
 
-def reply_failure(error_member_fails: bool) -> Column:
-    """Why a response from `with_reply` failed, or null. The HTTP status plays no part."""
-    return first_match(
-        (F.isnotnull("error"), "transport_error"),
-        (F.isnull("reply"), "invalid_json"),
-        (F.expr(f"reply.has_error AND {error_member_fails}"), "rpc_error"),
-        (F.expr(f"kind = 'tip' AND {NO_RESULT}"), "missing_result"),
-    )
+def results(responses: DataFrame, result_type: str) -> DataFrame:
+    """The ``result`` of each response that has one of the given type."""
+    parsed = parse_body(responses, {"reply": _reply_type(result_type)}, "'reply'", "fits")
+    return parsed.where("fits").select("reply.result")
 
 
-def results(responses: DataFrame, result_type: str) -> DataFrame:
-    """Each response's ``result``, null unless it has the given type."""
-    reply = _reply("_reply", result_type)
-    return reply.parse(responses, F.col("body")).select(reply.value["result"].alias("result"))
+def _reply_type(result_type: str) -> str:
+    return f"struct<result:{result_type}, error:{ANY_VALUE}>"

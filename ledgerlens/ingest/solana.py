@@ -1,70 +1,68 @@
-"""Solana's JSON-RPC API: one response holds a block with all its transactions."""
+"""Solana's blocks and transactions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import first_match
-from ledgerlens.functions.times import from_epoch, whole_second
-from ledgerlens.ingest import rpc
-from ledgerlens.ingest.chain import Chain, leading, with_verdict
+from ledgerlens.functions.times import is_epoch_second, whole_second
+from ledgerlens.ingest.chain import leading
+from ledgerlens.ingest.rpc import RpcChain, results
 from ledgerlens.sources.tables import SOLANA_BLOCKS, SOLANA_RESPONSES, SOLANA_TRANSACTIONS
 
-BLOCK_TYPE = (
-    "struct<blockHeight:bigint, blockhash:string, blockTime:bigint, parentSlot:bigint, previousBlockhash:string, "
-    "transactions:array<struct<meta:struct<fee:bigint, err:string>, transaction:struct<signatures:array<string>>>>>"
-)
-
 # Any member makes a result a block, declared or not. The body is looked at again only if the usual one is missing.
-_HAS_MEMBERS = (
-    "result IS NOT NULL AND "
-    "(result.blockhash IS NOT NULL OR size(json_object_keys(get_json_object(body, '$.result'))) > 0)"
-)
+_IS_BLOCK = """(
+    fits AND result IS NOT NULL
+    AND (result.blockhash IS NOT NULL OR get_json_object(body, '$.result') != '{}')
+)"""
+_HAS_TIME = f"result.blockTime != 0 AND {is_epoch_second('result.blockTime')}"
+_BLOCK = f"""struct(
+    position AS slot,
+    nvl(result.blockHeight, 0) AS block_height,
+    nvl(result.blockhash, '') AS block_hash,
+    timestamp_seconds(if({_HAS_TIME}, result.blockTime, unix_seconds(fetched_at))) AS timestamp,
+    nvl(result.parentSlot, 0) AS parent_slot,
+    nvl(result.previousBlockhash, '') AS previous_block_hash,
+    nvl(bigint(array_size(result.transactions)), 0) AS transaction_count,
+    {whole_second("fetched_at")} AS collected_at,
+    cycle_id
+)"""
+
 
+class Solana(RpcChain):
+    """A node answers for a skipped slot with an RPC error, so that is an absent block and not a failure."""
 
-class Solana(Chain):
     responses = SOLANA_RESPONSES
     blocks = SOLANA_BLOCKS
     transactions = SOLANA_TRANSACTIONS
+    block_type = (
+        "struct<blockHeight:bigint, blockhash:string, blockTime:bigint, parentSlot:bigint, previousBlockhash:string, "
+        "transactions:array<struct<meta:struct<fee:bigint, err:string>, transaction:struct<signatures:array<string>>>>>"
+    )
+    error_member_fails = False
 
-    def decode(self, responses: DataFrame) -> DataFrame:
-        """A node answers for a skipped slot with an RPC error, so that is an absent block and not a failure."""
-        parsed = rpc.with_reply(responses, BLOCK_TYPE).withColumn("is_block", F.expr(_HAS_MEMBERS))
-        flaw = first_match(
-            (F.expr("kind != 'block'"), None),
-            (F.expr("NOT is_block"), "wrong_shape"),
-            (F.expr("exists(result.transactions, tx -> tx.meta IS NULL)"), "transaction_without_meta"),
-        )
-        failure = rpc.reply_failure(error_member_fails=False)
-        return with_verdict(parsed, failure, F.expr(rpc.NO_RESULT), F.lit(None), flaw).drop("reply")
-
-    def offers(self, decoded: DataFrame) -> DataFrame:
+    def extract(self, parsed: DataFrame) -> DataFrame:
         """Absent numbers become 0 and absent hashes ''. A block without a time is dated when it was fetched."""
-        collected_at = whole_second("fetched_at")
-        block = F.struct(
-            F.expr("position AS slot"),
-            F.expr("coalesce(result.blockHeight, 0) AS block_height"),
-            F.expr("coalesce(result.blockhash, '') AS block_hash"),
-            F.coalesce(from_epoch(F.expr("nullif(result.blockTime, 0)")), collected_at).alias("timestamp"),
-            F.expr("coalesce(result.parentSlot, 0) AS parent_slot"),
-            F.expr("coalesce(result.previousBlockhash, '') AS previous_block_hash"),
-            F.expr("coalesce(bigint(array_size(result.transactions)), 0) AS transaction_count"),
-            collected_at.alias("collected_at"),
-            "cycle_id",
+        return parsed.selectExpr("*", f"{_IS_BLOCK} AS is_block").selectExpr(
+            "*",
+            f"if(position IS NOT NULL AND error IS NULL AND is_block, {_BLOCK}, NULL) AS block",
+            "result.transactions AS listing",
+            "string(NULL) AS fatal_flaw",
+            """CASE
+                WHEN kind != 'block' THEN NULL
+                WHEN NOT is_block THEN 'wrong_shape'
+                WHEN exists(result.transactions, tx -> tx.meta IS NULL) THEN 'transaction_without_meta'
+            END AS minor_flaw""",
         )
-        usable = decoded.where("kind = 'block' AND position IS NOT NULL AND error IS NULL AND is_block")
-        return usable.select("position", "response_id", block.alias("block"), F.expr("result.transactions AS listing"))
 
     def transaction_rows(self, accepted: DataFrame, decoded: DataFrame, limit: int | None = None) -> DataFrame:
         """A transaction without ``meta`` has no known fee or outcome and is skipped."""
-        listed = accepted.select("block", F.posexplode(leading("listing", limit)).alias("tx_index", "tx"))
+        listed = accepted.selectExpr("block", f"posexplode({leading('listing', limit)}) AS (tx_index, tx)")
         return listed.where("tx.meta IS NOT NULL").selectExpr(
             "block.slot",
             "tx_index",
-            "coalesce(get(tx.transaction.signatures, 0), '') AS signature",
+            "nvl(get(tx.transaction.signatures, 0), '') AS signature",
             "block.block_hash",
-            "coalesce(tx.meta.fee, 0) AS fee",
+            "nvl(tx.meta.fee, 0) AS fee",
             "if(tx.meta.err IS NULL, 'success', 'failed') AS status",
             "block.timestamp",
             "block.collected_at",
@@ -72,4 +70,4 @@ class Solana(Chain):
         )
 
     def tips(self, responses: DataFrame) -> DataFrame:
-        return rpc.results(responses, "bigint").toDF("tip")
+        return results(responses, "bigint").toDF("tip")

@@ -8,29 +8,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.distributed.frames import ChainFrames, on_chain, union_all
-from ledgerlens.distributed.joins import salted_join
+from ledgerlens.distributed.joins import lookup_join
+from ledgerlens.distributed.repeats import split_repeats
 from ledgerlens.distributed.sequences import with_previous
+from ledgerlens.functions.numbers import total
 from ledgerlens.sources.tables import SAMPLE_SIZES, ChainTable
 
 
 def duplicate_records(frames: ChainFrames) -> DataFrame:
     """Ids that are stored more than once. ``versions`` is 1 for plain copies and more where the rows disagree."""
-    return union_all(_duplicates(table, rows) for table, rows in frames.items())
-
-
-def _duplicates(table: ChainTable, rows: DataFrame) -> DataFrame:
-    content = [name for name in table.columns if name not in ("collected_at", "source")]
-    versions = rows.groupBy(content).agg(
+    key = ["table_name", "record_id"]
+    records = union_all(
+        rows.selectExpr(f"'{table.name}' AS table_name", f"string({table.record_id}) AS record_id", "* EXCEPT (source)")
+        for table, rows in frames.items()
+    )
+    content = [name for name in records.columns if name != "collected_at"]
+    versions = split_repeats(records, key).suspects.groupBy(content).agg(
         F.expr("count(*) AS copies"), F.expr("min(collected_at) AS first"), F.expr("max(collected_at) AS last")
     )
-    records = versions.groupBy(F.col(table.record_id).alias("record_id")).agg(
+    per_id = versions.groupBy(key).agg(
         F.expr("sum(copies) AS copies"),
         F.expr("count(*) AS versions"),
         F.expr("min(first) AS first_collected_at"),
         F.expr("max(last) AS last_collected_at"),
     )
-    repeated = records.where("copies > 1").withColumn("record_id", F.expr("string(record_id)"))
-    return repeated.select(F.lit(table.name).alias("table_name"), "*")
+    return per_id.where("copies > 1")
 
 
 def reconcile_transaction_counts(
@@ -49,7 +51,9 @@ def reconcile_transaction_counts(
     stored = union_all(
         on_chain(table, rows, block_hash, F.col(table.hash_column).alias("transaction"))
         for table, rows in transactions.items()
-    ).distinct()
+    )
+    # Every row is counted, and the few copies are taken off again.
+    copies = split_repeats(stored, stored.columns).suspects.groupBy(stored.columns).agg(F.expr("1 - count(*) AS tally"))
     sizes = F.create_map(*(F.lit(part) for entry in sample_sizes.items() for part in entry)).cast("map<string,bigint>")
     status = """
         CASE WHEN NOT has_block THEN 'no_block'
@@ -58,12 +62,12 @@ def reconcile_transaction_counts(
              WHEN stored > expected THEN 'excess'
              ELSE 'complete' END AS status"""
     return (
-        union_all([*declared, stored])
+        union_all([*declared, stored.withColumn("tally", F.lit(1)), copies])
         .groupBy("chain", "position", "block_hash")
         .agg(
             F.expr("count(is_block) > 0 AS has_block"),
             F.max("transaction_count").alias("declared"),
-            F.count("transaction").alias("stored"),
+            total("tally").alias("stored"),
         )
         .withColumn("expected", F.when(F.isnotnull("declared"), F.least("declared", F.try_element_at(sizes, "chain"))))
         .selectExpr("chain", "position", "block_hash", "declared", "expected", "stored", status)
@@ -85,21 +89,30 @@ def broken_chain_links(blocks: ChainFrames) -> DataFrame:
         )
         for table, rows in blocks.items()
     )
-    parents = links.selectExpr("chain", "position AS parent_position", "block_hash AS parent_hash")
-    hashes = parents.distinct().withColumn("linked", F.lit(True))
-    positions = parents.drop("parent_hash").distinct().withColumn("occupied", F.lit(True))
+    empty_positions = _unanswered(links, "missing", parent_position="position")
+    unknown_parents = _unanswered(links, "unknown", parent_position="position", parent_hash="block_hash")
     lowest_per_chain = F.broadcast(links.groupBy("chain").agg(F.min("position").alias("position")))
 
-    placed = salted_join(links, positions, ["chain", "parent_position"], "left")
+    checked = lookup_join(links, unknown_parents, ["chain", "parent_position", "parent_hash"], "left")
+    broken = checked.where("unknown OR parent_position IS NULL OR parent_hash IS NULL")
     return (
-        salted_join(placed, hashes, parents.columns, "left")
-        .where("linked IS NULL")
+        lookup_join(broken, empty_positions, ["chain", "parent_position"], "left")
         .join(lowest_per_chain, ["chain", "position"], "left_anti")
-        .selectExpr(*links.columns, "if(occupied, 'hash_mismatch', 'parent_missing') AS problem")
+        .selectExpr(*links.columns, "if(missing OR parent_position IS NULL, 'parent_missing', 'hash_mismatch') problem")
         .distinct()
     )
 
 
+def _unanswered(links: DataFrame, flag: str, **targets: str) -> DataFrame:
+    """The references that no block of their chain answers. ``targets`` maps each referring column to the block's own.
+
+    References and blocks meet in an aggregate, mostly before the shuffle, since a block lies next to its parent.
+    """
+    references, blocks = ", ".join(targets), ", ".join(targets.values())
+    ends = links.selectExpr("chain", f"stack(2, {references}, true, {blocks}, false) AS ({references}, {flag})")
+    return ends.groupBy("chain", *targets).agg(F.bool_and(flag).alias(flag)).where(flag)
+
+
 def stored_positions(blocks: ChainFrames) -> DataFrame:
     """One row per chain and position, with its earliest ``timestamp`` and the nearest ``parent`` position below it."""
     rows = union_all(

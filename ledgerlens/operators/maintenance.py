@@ -1,12 +1,16 @@
-"""Keeping stored tables free of copies while new rows come in."""
+"""Keeping stored tables free of copies while new rows come in.
+
+The results keep their rows roughly in order of time, so they can be written to a store as they are.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.distributed.frames import first_per_key, union_all
+from ledgerlens.distributed.frames import first_per_key, gathered_by_day, union_all
 from ledgerlens.distributed.pruning import within_reach
+from ledgerlens.distributed.repeats import split_repeats
 from ledgerlens.sources.tables import ChainTable
 
 
@@ -17,7 +21,7 @@ def unknown_blocks(table: ChainTable, landed: DataFrame, stored: DataFrame) -> D
     """
     identity = [table.position, "block_hash"]
     nearby = stored.where(within_reach(landed, table.position)).select(identity).distinct()
-    return landed.join(nearby, identity, "left_anti")
+    return gathered_by_day(landed.join(nearby, identity, "left_anti"))
 
 
 def without_copies(transactions: DataFrame) -> DataFrame:
@@ -25,10 +29,11 @@ def without_copies(transactions: DataFrame) -> DataFrame:
 
     The row collected first is kept. Among those the greatest fee wins, because a missing fee is stored as 0.
     """
+    key = ["tx_hash", "block_height", "block_hash"]
     preference = ["collected_at", "_fee_descending", "size", "weight", "input_count", "output_count", "timestamp"]
-    candidates = transactions.withColumn("_fee_descending", F.bitwise_not("fee"))
-    kept = first_per_key(candidates, ["tx_hash", "block_height", "block_hash"], preference, copies=F.count("*"))
-    return kept.drop("_fee_descending")
+    alone, suspects = split_repeats(transactions, key)
+    kept = first_per_key(suspects.selectExpr("*", "~fee AS _fee_descending"), key, preference, copies=F.count("*"))
+    return union_all([alone.selectExpr("*", "1L AS copies"), gathered_by_day(kept.drop("_fee_descending"))])
 
 
 def upsert_solana_transactions(stored: DataFrame, landed: DataFrame) -> DataFrame:
@@ -37,11 +42,13 @@ def upsert_solana_transactions(stored: DataFrame, landed: DataFrame) -> DataFram
     A landed row replaces the stored ones, the first in its block winning. Of stored rows, the one collected last wins.
     Rows without a signature cannot be told apart and are left out.
     """
-    candidates = union_all([stored, landed]).where("signature != ''")
+    key = ["signature", "slot"]
+    alone, suspects = split_repeats(union_all([stored, landed]).where("signature != ''"), key)
     merged = first_per_key(
-        candidates.withColumn("_newest_first", F.bitwise_not(F.unix_micros("collected_at"))),
-        ["signature", "slot"],
+        suspects.selectExpr("*", "~unix_micros(collected_at) AS _newest_first"),
+        key,
         ["tx_index", "_newest_first", "block_hash", "fee", "status", "timestamp"],
         action=F.expr("CASE count(tx_index) WHEN 0 THEN 'kept' WHEN count(*) THEN 'inserted' ELSE 'updated' END"),
     )
-    return merged.select(*stored.columns, "action")
+    untouched = alone.selectExpr("*", "if(tx_index IS NULL, 'kept', 'inserted') AS action")
+    return union_all([untouched, gathered_by_day(merged)]).select(*stored.columns, "action")

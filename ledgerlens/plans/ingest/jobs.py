@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.distributed.frames import on_chain, union_all
 from ledgerlens.ingest import BITCOIN, CHAINS, ETHEREUM, SOLANA, Chain, cycles
-from ledgerlens.session import in_parallel
+from ledgerlens.session import cached, in_parallel
 from ledgerlens.sources.scratch import snapshot
 from ledgerlens.sources.store import Store
 from ledgerlens.sources.tables import BLOCK_TABLES, SAMPLE_SIZES
@@ -76,10 +76,10 @@ def cycle_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each poll of a chain its start, duration, failure and the number of records that it brought."""
 
     def measured(chain: Chain) -> DataFrame:
-        decoded = snapshot(chain.decode(_responses(spark, data_dir, chain)).drop("body")).rows
-        accepted = chain.accept(decoded)
-        stored = [chain.block_rows(accepted), chain.transaction_rows(accepted, decoded)]
-        return cycles.cycle_metrics(chain.name, decoded, stored)
+        with cached(chain.decode(_responses(spark, data_dir, chain)).drop("body")) as decoded:
+            accepted = chain.accept(decoded)
+            stored = [chain.block_rows(accepted), chain.transaction_rows(accepted, decoded)]
+            return snapshot(cycles.cycle_metrics(chain.name, decoded, stored)).rows
 
     return union_all(in_parallel(spark, measured, CHAINS))
 

@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.distributed.frames import on_chain, union_all
+from ledgerlens.distributed.frames import gathered_by_day, on_chain, union_all
 from ledgerlens.functions.times import instant
 from ledgerlens.ingest import BITCOIN, CHAINS, ETHEREUM, SOLANA, Chain
 from ledgerlens.ingest.loader import load_responses
@@ -20,6 +20,7 @@ from ledgerlens.plans.defaults import output_store
 from ledgerlens.session import cached, in_parallel
 from ledgerlens.sources import tables
 from ledgerlens.sources.json_lines import publish
+from ledgerlens.sources.scratch import snapshot
 from ledgerlens.sources.store import Store, unique_batch
 from ledgerlens.sources.tables import ChainTable, Table
 
@@ -120,10 +121,10 @@ def merge_landed_solana_transactions(spark: SparkSession, data_dir: str, out_dir
     """Upsert the landed Solana transactions into the stored ones. Rows without a signature go to a table of their own."""
     source, target = Store(spark, data_dir), output_store(spark, out_dir, "merge_landed_solana_transactions")
     stored = source.read(tables.SOLANA_TRANSACTIONS)
-    with cached(SOLANA.normalize_transactions(source.read(SOLANA.responses))) as landed:
-        unsigned = union_all([stored, landed]).where("signature = ''").withColumn("reason", F.lit("empty_signature"))
-        merged = maintenance.upsert_solana_transactions(stored, landed)
-        target.replace({MERGED_TRANSACTIONS: merged, UNSIGNED_TRANSACTIONS: unsigned})
+    landed = snapshot(gathered_by_day(SOLANA.normalize_transactions(source.read(SOLANA.responses)))).rows
+    unsigned = union_all([stored, landed]).where("signature = ''").withColumn("reason", F.lit("empty_signature"))
+    merged = maintenance.upsert_solana_transactions(stored, landed)
+    target.replace({MERGED_TRANSACTIONS: merged, UNSIGNED_TRANSACTIONS: unsigned.hint("rebalance")})
     return target.read(MERGED_TRANSACTIONS).select(
         "slot", "signature", "block_hash", "fee", "status", "timestamp", "collected_at", "action"
     )

@@ -62,7 +62,7 @@ def quality_log(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     """Audit the stored records and append the findings to a quality log, once for each ``as_of``."""
     target = output_store(spark, out_dir, "quality_log")
     found = validation.findings(Store(spark, data_dir).read_each(*validation.RULES), as_of)
-    target.append(f"audit-{as_utc(as_of):%Y%m%dT%H%M%S}", {DATA_QUALITY: found})
+    target.append(f"audit-{as_utc(as_of):%Y%m%dT%H%M%S}", {DATA_QUALITY: found.hint("rebalance")})
     return target.read(DATA_QUALITY).drop("collected_at")
 
 

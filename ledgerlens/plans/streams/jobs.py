@@ -9,6 +9,7 @@ from ledgerlens.distributed.frames import across_chains, union_all
 from ledgerlens.functions.numbers import total
 from ledgerlens.operators import run_state
 from ledgerlens.plans.defaults import output_store
+from ledgerlens.session import in_parallel
 from ledgerlens.sources.store import Store
 from ledgerlens.sources.tables import BLOCK_TABLES, COLLECTION_METRICS, COLLECTION_STATE, TRANSACTION_TABLES
 from ledgerlens.streaming import views
@@ -16,8 +17,11 @@ from ledgerlens.streaming.collection import CollectionOptions
 from ledgerlens.streaming.replay import replay_responses, replay_view
 
 
-def _replayed(view: views.View, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
-    return replay_view(view, Store(spark, data_dir), output_store(spark, out_dir, view.table.name))
+def _replayed(spark: SparkSession, data_dir: str, out_dir: str | None, *parts: views.View) -> DataFrame:
+    """The result of one or more views that keep the same table."""
+    source, target = Store(spark, data_dir), output_store(spark, out_dir, parts[0].table.name)
+    in_parallel(spark, lambda view: replay_view(view, source, target), parts)
+    return parts[0].result(target)
 
 
 def stream_collect_chains(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -57,34 +61,34 @@ def supervised_collection_run(spark: SparkSession, data_dir: str, out_dir: str |
 
 def latest_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the state versions, batch by batch, into a table with one current row per collector."""
-    return _replayed(views.CurrentState(), spark, data_dir, out_dir)
+    return _replayed(spark, data_dir, out_dir, views.CurrentState())
 
 
 def stream_deduplicate_blocks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append each block of the three chains to a table the first time that it is seen, and never again."""
-    return _replayed(views.DistinctBlocks(), spark, data_dir, out_dir)
+    return _replayed(spark, data_dir, out_dir, views.DistinctBlocks())
 
 
 def stream_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store Bitcoin and Solana rows as they come, saving each chain's records and bytes after every batch."""
-    return _replayed(views.RunningTotals(), spark, data_dir, out_dir)
+    return _replayed(spark, data_dir, out_dir, *views.TOTALS_VIEWS)
 
 
 def stream_hourly_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a table of blocks and transactions per chain and hour, adding late blocks to their own hour."""
-    return _replayed(views.HourlyRollup(), spark, data_dir, out_dir)
+    return _replayed(spark, data_dir, out_dir, views.HourlyRollup())
 
 
 def stream_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a table of each source's health in five-minute periods that slide by a minute."""
-    return _replayed(views.SourceHealth(), spark, data_dir, out_dir)
+    return _replayed(spark, data_dir, out_dir, views.SourceHealth())
 
 
 def stream_quality_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep an alert for each five minutes in which a chain had five or more invalid records."""
-    return _replayed(views.QualityAlerts(), spark, data_dir, out_dir)
+    return _replayed(spark, data_dir, out_dir, views.QualityAlerts())
 
 
 def stream_block_completeness(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a table that tells which Solana slots have their block and all their expected transactions."""
-    return _replayed(views.SlotCompleteness(), spark, data_dir, out_dir)
+    return _replayed(spark, data_dir, out_dir, views.SlotCompleteness())

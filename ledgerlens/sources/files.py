@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
 class Folder:
     """A folder reached through Hadoop's file system API, with the cluster's own settings and credentials.
 
-    All methods take paths relative to the folder. None of them deletes or overwrites data.
+    All methods take paths relative to the folder. None of them deletes or overwrites data that was there before.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -27,8 +29,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._system.exists(self._at(name))
 
-    def is_file(self, name: str) -> bool:
-        return self._system.isFile(self._at(name))
+    def has_content(self, name: str) -> bool:
+        """Whether this is a file, or a folder that is not empty."""
+        return self._system.isFile(self._at(name)) or bool(self.names(f"{name}/*"))
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a path whose last part is a glob pattern."""
@@ -47,6 +50,13 @@ class Folder:
     def make_folder(self, name: str) -> None:
         self._system.mkdirs(self._at(name))
 
+    def make_temporary_folder(self) -> str:
+        """Create a folder with a new name, which is removed when the application ends, and return its path."""
+        name = f"ledgerlens-{uuid.uuid4().hex}"
+        self.make_folder(name)
+        self._system.deleteOnExit(self._at(name))
+        return self.path(name)
+
     def move(self, name: str, new_name: str) -> None:
         if self.exists(new_name) or not self._system.rename(self._at(name), self._at(new_name)):
             raise OSError(f"could not move {self.path(name)} to {self.path(new_name)}")

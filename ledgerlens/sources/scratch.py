@@ -3,35 +3,40 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from dataclasses import dataclass
-from functools import cache
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+from ledgerlens.session import BROADCAST_BYTES
+from ledgerlens.sources.files import Folder
 
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-@cache
-def _process_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="ledgerlens-", ignore_cleanup_errors=True)
+_own_folders: dict[str, str] = {}
+_own_folders_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
-        return configured.rstrip("/")
+        return configured
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    return f"file://{_process_folder().name}"
+    return f"file://{tempfile.gettempdir()}"
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A path below the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path below the shared folder. What is written there lasts until the application ends."""
+    shared = shared_folder(spark)
+    with _own_folders_lock:
+        if shared not in _own_folders:
+            _own_folders[shared] = Folder(spark, shared).make_temporary_folder()
+    return f"{_own_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
 
 
 @dataclass(frozen=True)
@@ -42,24 +47,28 @@ class Snapshot:
     count: int
     size: int
 
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.size <= BROADCAST_BYTES.get(self.rows.sparkSession)
+
 
 def snapshot(rows: DataFrame) -> Snapshot:
     """Write rows to the shared folder, which cuts their lineage and tells how large they are."""
     spark = rows.sparkSession
     path = work_folder(spark, "snapshot")
     measured = Observation()
-    watched = rows.observe(measured, F.count("*").alias("count"), F.sum(_row_bytes(rows.schema)).alias("size"))
-    watched.write.parquet(path)
-    figures = measured.get
-    return Snapshot(spark.read.schema(rows.schema).parquet(path), figures["count"], figures["size"] or 0)
+    size = F.expr(f"nvl(sum({_row_bytes(rows.schema)}), 0) AS size")
+    rows.observe(measured, F.expr("count(*) AS count"), size).write.parquet(path)
+    return Snapshot(spark.read.schema(rows.schema).parquet(path), **measured.get)
 
 
-def _row_bytes(schema: StructType, prefix: str = "") -> Column:
-    size = F.lit(8 * (1 + len(schema))).cast("bigint")
+def _row_bytes(schema: StructType, prefix: str = "") -> str:
+    """SQL for a row's size in memory: a word per field and one more, plus the values of variable length."""
+    parts = [f"{8 * (1 + len(schema))}L"]
     for field in schema:
         name = f"{prefix}`{field.name}`"
         if isinstance(field.dataType, StructType):
-            size += _row_bytes(field.dataType, f"{name}.")
+            parts.append(_row_bytes(field.dataType, f"{name}."))
         elif isinstance(field.dataType, StringType | BinaryType | ArrayType | MapType):
-            size += F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
-    return size
+            parts.append(f"nvl(octet_length(string({name})), 0)")
+    return " + ".join(parts)

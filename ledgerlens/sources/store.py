@@ -1,4 +1,4 @@
-"""A folder of Parquet tables.
+"""A folder of Parquet tables that jobs can append to without ever adding a row twice.
 
 A table is ``<root>/<name>.parquet``. It is either plain Parquet from some other tool, which can only be read, or
 it is made of the batches appended here::
@@ -8,29 +8,36 @@ it is made of the batches appended here::
 
 An attempt at a batch counts only once its marker in ``commits`` exists. One marker covers all tables of the batch, so
 a reader never sees blocks without their transactions, and an attempt that died is simply made again. No data is
-moved, overwritten or deleted, so the layout is as safe on an object store as on HDFS.
+overwritten or deleted, so the layout is as safe on an object store as on HDFS.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.distributed.frames import last_per_key
-from ledgerlens.functions.times import instant, month_number, whole_second
+from ledgerlens.functions.times import as_utc, instant, month_number, whole_second
 from ledgerlens.session import TemporarySetting, in_parallel
 from ledgerlens.sources.files import Folder
-from ledgerlens.sources.tables import STORED_TABLES, Table
+from ledgerlens.sources.tables import STORED_TABLES, UNIQUE_TEXT_COLUMNS, Table
 
 COMMITS = "commits"
 SMALL_BATCH_BYTES = 128 * 1024**2
+PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "3",
+    **{f"parquet.enable.dictionary#{column}": "false" for column in UNIQUE_TEXT_COLUMNS},
+}
 
-_PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "3"}
 # Spark's default timestamp encoding has no minimum and maximum, so a time filter could not skip any part of a file.
 _TIMESTAMPS_WITH_STATISTICS = TemporarySetting("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
@@ -40,14 +47,13 @@ def unique_batch(purpose: str) -> str:
     return f"{purpose}-{uuid.uuid4().hex[:16]}"
 
 
-def batch_of(attempt: str) -> str:
-    return attempt.rpartition(".")[0]
-
-
 class Store:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, str(root))
+        # Nothing changes once it is written, so a long-running job need not look twice.
+        self._folder_size = lru_cache(maxsize=100_000)(self.folder.size)
+        self._file_text = lru_cache(maxsize=100_000)(self.folder.read_text)
 
     def path(self, table: Table) -> str:
         return self.folder.path(_home(table))
@@ -57,24 +63,24 @@ class Store:
 
     def is_managed(self, table: Table) -> bool:
         """Whether the table was created here, as opposed to being plain Parquet."""
-        return self.folder.exists(f"{_home(table)}/_schema")
+        return self.folder.exists(_rewrite_log(table))
 
     def create(self, tables: Iterable[Table]) -> None:
         """Create the tables that are missing, empty. Existing ones are kept as they are."""
         for table in tables:
-            if not self.folder.is_file(_home(table)) and not self.folder.names(f"{_home(table)}/*"):
-                self.folder.write_text(f"{_home(table)}/_schema", table.schema)
+            if not (self.is_managed(table) or self.folder.has_content(_home(table))):
+                self.folder.make_folder(_rewrite_log(table))
 
     def read(self, table: Table, after: datetime | None = None, until: datetime | None = None) -> DataFrame:
         """The table's rows, optionally only those with ``after < time <= until``, which opens only those months."""
         rows = self.scan(table)
-        by_month = "month" in rows.columns
+        by_month = (after or until) and self.is_managed(table)
         if after is not None:
             rows = rows.where(F.col(table.time_column) > instant(after))
-            rows = rows.where(F.col("month") >= month_number(instant(after))) if by_month else rows
+            rows = rows.where(f"month >= {as_utc(after):%Y%m}") if by_month else rows
         if until is not None:
             rows = rows.where(F.col(table.time_column) <= instant(until))
-            rows = rows.where(F.col("month") <= month_number(instant(until))) if by_month else rows
+            rows = rows.where(f"month <= {as_utc(until):%Y%m}") if by_month else rows
         rows = rows.drop("batch", "month")
         return last_per_key(rows, table.key, table.version) if table.key else rows
 
@@ -111,32 +117,51 @@ class Store:
         """
         if self.attempt_of(batch):
             return False
-        self._commit(self._attempt(batch, frames))
+        with self.attempt(batch) as attempt:
+            attempt.write(frames)
         return True
 
+    @contextmanager
+    def attempt(self, batch: str) -> Iterator[Attempt]:
+        """Write a batch in several steps. It is committed if the block ends without an error."""
+        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", batch):
+            raise ValueError(f"a batch is named with letters, digits, '-' and '_', not {batch!r}")
+        name = f"{batch}.{uuid.uuid4().hex[:12]}"
+        yield Attempt(self, name)
+        self.folder.write_text(f"{COMMITS}/_{name}", name)
+        self.folder.move(f"{COMMITS}/_{name}", f"{COMMITS}/{name}")
+
     def replace(self, frames: Mapping[Table, DataFrame]) -> None:
         """Make these rows the tables' whole content, in one step. They may be computed from the tables themselves.
 
         No other job may write to these tables meanwhile; readers can go on.
         """
-        self.create(frames)
         self._rewrite(frames, {table: self.live_attempts(table) for table in frames})
 
-    def compact(self, table: Table, at_least: int = 2) -> None:
-        """Merge the table's small batches into one, if it has ``at_least`` so many.
+    def compact(self, table: Table, at_least: int = 2) -> int:
+        """Merge the table's small batches into one, if it has ``at_least`` so many, and return how many there were.
 
-        Readers and appends may go on meanwhile, but only one job at a time may compact a table.
+        A batch that is far larger than the others together is left alone, so a row is rewritten only a few times.
+        Readers and appends may go on meanwhile, but only one job at a time may compact a table without a key.
         """
         attempts = self.live_attempts(table)
-        if len(attempts) >= at_least:
-            small = [attempt for attempt in attempts if self.size(table, [attempt]) < SMALL_BATCH_BYTES]
-            if len(small) >= at_least:
-                self._rewrite({table: self.scan(table, small)}, {table: small})
+        if len(attempts) < at_least:
+            return 0
+        sizes = {attempt: self.size(table, [attempt]) for attempt in attempts}
+        small = sorted((attempt for attempt in attempts if sizes[attempt] < SMALL_BATCH_BYTES), key=sizes.get)
+        while small and sizes[small[-1]] > 2 * sum(map(sizes.get, small[:-1])):
+            small.pop()
+        if len(small) < at_least:
+            return 0
+        rows = self.scan(table, small)
+        gathered = rows.hint("rebalance", "month") if table.time_column else rows.hint("rebalance")
+        self._rewrite({table: last_per_key(rows, table.key, table.version) if table.key else gathered}, {table: small})
+        return len(small)
 
     def size(self, table: Table, attempts: Collection[str] | None = None) -> int:
         """Bytes on disk of the given attempts (default: all live ones)."""
         attempts = self.live_attempts(table) if attempts is None else attempts
-        return sum(self.folder.size(_batch_folder(table, attempt)) for attempt in attempts)
+        return sum(self._folder_size(_batch_folder(table, attempt)) for attempt in attempts)
 
     def attempt_of(self, batch: str) -> str | None:
         """The attempt by which a batch was committed, if it was."""
@@ -150,7 +175,7 @@ class Store:
         """Committed attempts at the table that no rewrite has replaced."""
         committed = self._committed_attempts(table)
         rewrites = committed.intersection(self._rewrites(table))
-        replaced = (self.folder.read_text(f"{_home(table)}/_replaced/{name}").split() for name in rewrites)
+        replaced = (self._file_text(f"{_rewrite_log(table)}/{name}").split() for name in rewrites)
         return sorted(committed.difference(*replaced))
 
     def unused_paths(self, table: Table) -> list[str]:
@@ -158,53 +183,62 @@ class Store:
         return self._paths(table, sorted(self._all_attempts(table).difference(self.live_attempts(table))))
 
     def _committed_attempts(self, table: Table) -> set[str]:
-        one_per_batch = {batch_of(attempt): attempt for attempt in reversed(self.folder.names(f"{COMMITS}/*"))}
+        markers = self.folder.names(f"{COMMITS}/*")
+        one_per_batch = {attempt.rpartition(".")[0]: attempt for attempt in reversed(markers)}
         return self._all_attempts(table).intersection(one_per_batch.values())
 
     def _all_attempts(self, table: Table) -> set[str]:
         return {name.removeprefix("batch=") for name in self.folder.names(_batch_folder(table, "*"))}
 
     def _rewrites(self, table: Table) -> list[str]:
-        return self.folder.names(f"{_home(table)}/_replaced/*")
+        return self.folder.names(f"{_rewrite_log(table)}/*")
 
     def _paths(self, table: Table, attempts: Iterable[str]) -> list[str]:
         return [self.folder.path(_batch_folder(table, attempt)) for attempt in attempts]
 
-    def _attempt(self, batch: str, frames: Mapping[Table, DataFrame]) -> str:
-        """Write the rows under a new attempt's name, where readers ignore them until it is committed."""
-        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", batch):
-            raise ValueError(f"a batch is named with letters, digits, '-' and '_', not {batch!r}")
-        self.create(frames)
+    def _rewrite(self, frames: Mapping[Table, DataFrame], replaced: Mapping[Table, list[str]]) -> None:
+        with self.attempt(unique_batch("rewrite")) as attempt:
+            attempt.write(frames)
+            for table, attempts in replaced.items():
+                if attempts:
+                    self.folder.write_text(f"{_rewrite_log(table)}/{attempt.name}", "\n".join(attempts))
+
+
+@dataclass(frozen=True)
+class Attempt:
+    """A batch that is being written. Readers of the store do not see it yet."""
+
+    store: Store
+    name: str
+
+    def write(self, frames: Mapping[Table, DataFrame]) -> None:
+        """Write each table's rows by month, sorted and compressed, without a shuffle.
+
+        A task writes one file per month that it holds. That suits rows in order of arrival; rows that a shuffle has
+        scattered should go through `gathered_by_day` first.
+        """
+        self.store.create(frames)
         for table in frames:
-            if not self.is_managed(table):
-                raise ValueError(f"{self.path(table)} was not created by a Store and can only be read")
-        attempt = f"{batch}.{uuid.uuid4().hex[:12]}"
-        in_parallel(self.spark, lambda table: self._write(table, frames[table], attempt), frames)
-        return attempt
+            if not self.store.is_managed(table):
+                raise ValueError(f"{self.store.path(table)} was not created by a Store and can only be read")
+        in_parallel(self.store.spark, lambda table: self._write(table, frames[table]), frames)
 
-    def _rewrite(self, frames: Mapping[Table, DataFrame], replaced: Mapping[Table, list[str]]) -> None:
-        attempt = self._attempt(unique_batch("rewrite"), frames)
-        for table, attempts in replaced.items():
-            if attempts:
-                self.folder.write_text(f"{_home(table)}/_replaced/{attempt}", "\n".join(attempts))
-        self._commit(attempt)
+    def read(self, table: Table) -> DataFrame:
+        """The rows that this attempt wrote to the table."""
+        return self.store.scan(table, [self.name])
 
-    def _commit(self, attempt: str) -> None:
-        self.folder.write_text(f"{COMMITS}/_{attempt}", attempt)
-        self.folder.move(f"{COMMITS}/_{attempt}", f"{COMMITS}/{attempt}")
+    def size(self, table: Table) -> int:
+        return self.store.size(table, [self.name])
 
-    def _write(self, table: Table, rows: DataFrame, attempt: str) -> None:
+    def _write(self, table: Table, rows: DataFrame) -> None:
         rows = _conformed(table, rows)
-        if table.key:
-            rows = last_per_key(rows, table.key, table.version)
         if table.time_column:
-            # Rebalancing merges small months into one task and splits a large month over many.
-            rows = rows.withColumn("month", month_number(table.time_column)).hint("rebalance", "month")
+            rows = rows.withColumn("month", month_number(table.time_column))
             writer = rows.sortWithinPartitions("month", *table.sort_key).write.partitionBy("month")
         else:
             writer = rows.sortWithinPartitions(*table.sort_key).write
         with _TIMESTAMPS_WITH_STATISTICS.applied(rows.sparkSession):
-            writer.options(**_PARQUET_OPTIONS).parquet(self.folder.path(_batch_folder(table, attempt)))
+            writer.options(**PARQUET_OPTIONS).parquet(self.store.folder.path(_batch_folder(table, self.name)))
 
 
 def _home(table: Table) -> str:
@@ -215,13 +249,21 @@ def _batch_folder(table: Table, attempt: str) -> str:
     return f"{_home(table)}/batch={attempt}"
 
 
+def _rewrite_log(table: Table) -> str:
+    """The folder in which each rewrite lists the attempts that it replaces. Every managed table has one."""
+    return f"{_home(table)}/_rewrites"
+
+
 def _conformed(table: Table, rows: DataFrame) -> DataFrame:
     """Exactly the table's columns, with ``collected_at`` and ``source`` filled in where the rows lack them."""
-    defaults = {"collected_at": whole_second(F.current_timestamp())}
+    defaults = {"collected_at": whole_second("current_timestamp()")}
     if table.source:
-        defaults["source"] = F.lit(table.source)
+        defaults["source"] = f"'{table.source}'"
     given = rows.columns
-    filled = rows.withColumns({
-        name: F.coalesce(name, default) if name in given else default for name, default in defaults.items()
-    })
-    return filled.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.types.items()))
+
+    def value(name: str) -> str:
+        if name not in defaults:
+            return f"`{name}`"
+        return f"nvl({name}, {defaults[name]})" if name in given else defaults[name]
+
+    return rows.selectExpr(*(f"CAST({value(name)} AS {kind}) AS `{name}`" for name, kind in table.types.items()))

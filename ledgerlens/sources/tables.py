@@ -165,5 +165,8 @@ BITCOIN_AND_SOLANA_TABLES = (BITCOIN_BLOCKS, BITCOIN_TRANSACTIONS, SOLANA_BLOCKS
 STORED_TABLES = (*CHAIN_TABLES, COLLECTION_METRICS, COLLECTION_STATE, DATA_QUALITY)
 RESPONSE_TABLES = (BITCOIN_RESPONSES, SOLANA_RESPONSES, ETHEREUM_RESPONSES)
 
+# Columns whose values hardly ever repeat, so that a Parquet dictionary for them would be built in vain.
+UNIQUE_TEXT_COLUMNS = ("tx_hash", "signature", "merkle_root", "previous_block_hash", "parent_hash", "body")
+
 # How many leading transactions of a block are kept when a chain is sampled.
 SAMPLE_SIZES = {"bitcoin": 25, "solana": 50}

@@ -60,13 +60,13 @@ def follow(
 
     _create_tables(view, target)
     reader = source.spark.readStream.option("maxFilesPerTrigger", max_files or _MOST_COMMITS_PER_BATCH)
-    return start_stream(view.table.name, reader.text(source.folder.path(f"{{{COMMITS}}}")), target, load, interval)
+    return start_stream(view.name, reader.text(source.folder.path(f"{{{COMMITS}}}")), target, load, interval)
 
 
 def follow_streams(view: View, streams: Frames, target: Store, interval: float | None) -> StreamingQuery:
     """Keep a view current with streams of its source tables, wherever those come from."""
     _create_tables(view, target)
-    return start_stream(view.table.name, view.contributions(streams), target, partial(_update, view, target), interval)
+    return start_stream(view.name, view.contributions(streams), target, partial(_update, view, target), interval)
 
 
 def _create_tables(view: View, target: Store) -> None:

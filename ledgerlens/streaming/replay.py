@@ -11,14 +11,14 @@ import uuid
 from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from ledgerlens.distributed.joins import lookup_join
+from ledgerlens.distributed.sequences import position_band, with_earlier
 from ledgerlens.ingest import Chain
 from ledgerlens.session import in_parallel
 from ledgerlens.sources.landing import stream_landed
-from ledgerlens.sources.store import Store
+from ledgerlens.sources.store import PARQUET_OPTIONS, Store
 from ledgerlens.sources.tables import Table
 from ledgerlens.streaming.collection import CollectionOptions, CollectionRun
 from ledgerlens.streaming.follow import follow, follow_streams
@@ -27,17 +27,17 @@ from ledgerlens.streaming.views import View
 REPLAY_BATCHES = 3
 
 _POLL_SECONDS = 0.05
+# A copy is read once, so speed counts for more than size. Small row groups let many tasks share each of its files.
+_COPY_OPTIONS = {**PARQUET_OPTIONS, "compression": "snappy", "parquet.block.size": 8 * 1024**2}
 
 
-def replay_view(view: View, source: Store, target: Store, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream everything that ``source`` holds through a view, and return the view's result."""
+def replay_view(view: View, source: Store, target: Store, batches: int = REPLAY_BATCHES) -> None:
+    """Stream everything that ``source`` holds through a view. A table with too few files is first cut into more."""
 
     def in_batches(table: Table) -> DataFrame:
-        rows = source.read(table)
-        if len(rows.inputFiles()) >= batches:
-            home = source
-        else:
-            home = Store(target.spark, target.folder.path("replay"))
+        home, rows = source, source.read(table)
+        if len(rows.inputFiles()) < batches:
+            home = Store(target.spark, target.folder.path(f"replay/{view.name}"))
             _write_once(
                 home,
                 f"{table.name}.parquet",
@@ -52,7 +52,6 @@ def replay_view(view: View, source: Store, target: Store, batches: int = REPLAY_
         streams = dict(zip(view.sources, in_parallel(source.spark, in_batches, view.sources), strict=True))
         query = follow_streams(view, streams, target, interval=None)
     query.awaitTermination()
-    return view.result(target)
 
 
 def replay_responses(
@@ -84,24 +83,20 @@ def replay_responses(
 
 
 def _with_slice(responses: DataFrame, slices: int) -> DataFrame:
-    """Number about equal ranges of ``response_id``. A cycle that straddles a cut goes whole with its first response."""
-    cuts = responses.approxQuantile("response_id", [step / slices for step in range(1, slices)], 0.01)
+    """Number consecutive ranges of ``response_id`` with about as many cycles in each.
 
-    def slice_of(response_id: Column) -> Column:
-        return sum(((response_id > cut).cast("int") for cut in cuts), F.lit(0))
-
-    straddling = (
-        responses.groupBy("cycle_id")
-        .agg(slice_of(F.min("response_id")).alias("first"), slice_of(F.max("response_id")).alias("last"))
-        .where("first < last")
-    )
-    placed = lookup_join(responses, straddling, ["cycle_id"], "left")
-    return placed.select(*responses.columns, F.coalesce("first", slice_of(F.col("response_id"))).alias("slice"))
+    A cut is made only where no cycle is under way. So no cycle is split, and no response overtakes an earlier one.
+    """
+    cycles = responses.groupBy("cycle_id").agg(F.expr("min(response_id) AS first"), F.expr("max(response_id) AS last"))
+    placed = with_earlier(cycles, [], "first", position_band("first"), busy_until=(F.max, F.col("last")))
+    shares = [step / slices for step in range(1, slices)]
+    cuts = placed.where("first > busy_until").select(F.percentile_approx("first", shares)).first()[0] if shares else []
+    return responses.withColumn("slice", F.expr(" + ".join(["0", *(f"int(response_id >= {cut})" for cut in cuts or [])])))
 
 
 def _write_once(store: Store, name: str, writer: Callable[[], DataFrameWriter]) -> None:
     """Write a Parquet folder unless it is there. It gets its name only when it is complete."""
     if not store.folder.exists(name):
         unfinished = f"{name}-{uuid.uuid4().hex}"
-        writer().parquet(store.folder.path(unfinished))
+        writer().options(**_COPY_OPTIONS).parquet(store.folder.path(unfinished))
         store.folder.move(unfinished, name)

@@ -12,15 +12,14 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.distributed.frames import across_chains, union_all
+from ledgerlens.distributed.frames import across_chains, last_per_key, union_all
 from ledgerlens.distributed.pruning import within_reach
 from ledgerlens.functions.numbers import rounded_ratio
 from ledgerlens.functions.times import HOUR, MINUTE, elapsed_seconds, period_start
 from ledgerlens.operators.monitoring import HEALTH_WINDOW_SECONDS, is_healthy
-from ledgerlens.session import cached
 from ledgerlens.sources import tables
 from ledgerlens.sources.store import Store
-from ledgerlens.sources.tables import Table
+from ledgerlens.sources.tables import ChainTable, Table
 
 Frames = Mapping[Table, DataFrame]
 
@@ -32,13 +31,18 @@ class View(ABC):
     sources: tuple[Table, ...]
     helper_tables: tuple[Table, ...] = ()
 
+    @property
+    def name(self) -> str:
+        """Names the view's checkpoint and batches, so it must be unique within a store."""
+        return self.table.name
+
     @abstractmethod
     def contributions(self, frames: Frames) -> DataFrame:
         """What the view needs of the arriving rows. The frames may be streams, so this must not aggregate."""
 
+    @abstractmethod
     def update(self, store: Store, batch: str, rows: DataFrame) -> None:
         """Apply one batch of contributions and commit it under the name ``batch``."""
-        store.append(batch, {self.table: rows})
 
     def result(self, store: Store) -> DataFrame:
         return store.read(self.table)
@@ -74,7 +78,8 @@ def nearby(store: Store, table: Table, rows: DataFrame) -> DataFrame:
 
 def _rollup_table(name: str, key: str, figures: str) -> Table:
     columns = tuple(field.split()[0] for field in key.split(","))
-    return Table(name=name, schema=f"{key}, {figures}, version bigint", sort_key=columns, key=columns, version=("version",))
+    schema = f"{key}, {figures}, version bigint"
+    return Table(name=name, schema=schema, sort_key=columns, key=columns, version=("version",))
 
 
 class CurrentState(View):
@@ -86,6 +91,9 @@ class CurrentState(View):
     def contributions(self, frames: Frames) -> DataFrame:
         return frames[tables.COLLECTION_STATE]
 
+    def update(self, store: Store, batch: str, rows: DataFrame) -> None:
+        store.append(batch, {self.table: last_per_key(rows, self.table.key, self.table.version)})
+
 
 class DistinctBlocks(View):
     """Each block once, however long after it a copy comes. Rival blocks at one position are different blocks."""
@@ -111,7 +119,9 @@ class DistinctBlocks(View):
 class HourlyRollup(Rollup):
     """Blocks and their declared transactions per chain and hour."""
 
-    table = _rollup_table("hourly_rollup", "hour timestamp, chain string", "block_count bigint, total_transactions bigint")
+    table = _rollup_table(
+        "hourly_rollup", "hour timestamp, chain string", "block_count bigint, total_transactions bigint"
+    )
     sources = tables.BLOCK_TABLES
     measures = {"block_count": F.sum, "total_transactions": F.sum}
 
@@ -197,77 +207,83 @@ class QualityAlerts(Rollup):
 
 
 class RunningTotals(Rollup):
-    """Stores the arriving Bitcoin and Solana rows, and keeps each chain's count of records and bytes on disk."""
+    """Stores the rows that arrive in one chain table, and keeps their count and their bytes on disk.
+
+    The views of several tables can run side by side. Each has its own row of totals, and `result` adds them up.
+    """
 
     table = _rollup_table(
         "running_totals",
-        "source string",
-        "blocks bigint, transactions bigint, last_collected_at timestamp, total_size_bytes bigint",
+        "source string, record_type string",
+        "records bigint, last_collected_at timestamp, size_bytes bigint",
     )
-    sources = helper_tables = tables.BITCOIN_AND_SOLANA_TABLES
-    measures = {"blocks": F.sum, "transactions": F.sum, "last_collected_at": F.max, "total_size_bytes": F.sum}
+    measures = {"records": F.sum, "last_collected_at": F.max, "size_bytes": F.sum}
+
+    def __init__(self, counted: ChainTable) -> None:
+        self.counted = counted
+        self.sources = self.helper_tables = (counted,)
+
+    @property
+    def name(self) -> str:
+        return f"{self.counted.name}_totals"
 
     def contributions(self, frames: Frames) -> DataFrame:
-        return union_all(
-            rows.selectExpr("*", f"'{table.source}' AS chain", f"'{table.record_type}' AS record_type")
-            for table, rows in frames.items()
-        )
+        return frames[self.counted]
 
     def update(self, store: Store, batch: str, rows: DataFrame) -> None:
-        """The rows are committed before the totals, because their size is known only once they are written."""
-        with cached(rows):
-            own_rows = "chain = '{0.source}' AND record_type = '{0.record_type}'"
-            store.append(f"{batch}-rows", {table: rows.where(own_rows.format(table)) for table in self.sources})
-            written = [store.attempt_of(f"{batch}-rows")]
-            sizes = ", ".join(f"('{table.source}', {store.size(table, written)}L)" for table in self.sources)
-            growth = store.spark.sql(f"VALUES {sizes} AS sizes(source, total_size_bytes)").where("total_size_bytes > 0")
-            counts = rows.selectExpr(
-                "chain AS source",
-                "int(record_type = 'block') AS blocks",
-                "int(record_type = 'transaction') AS transactions",
-                "collected_at AS last_collected_at",
+        with store.attempt(batch) as attempt:
+            attempt.write({self.counted: rows})
+            growth = attempt.read(self.counted).selectExpr(
+                f"'{self.counted.source}' AS source",
+                f"'{self.counted.record_type}' AS record_type",
+                "count(*) AS records",
+                "max(collected_at) AS last_collected_at",
+                f"{attempt.size(self.counted)}L AS size_bytes",
             )
-            super().update(store, batch, union_all([counts, growth]))
+            attempt.write({self.table: self.merged(store, growth.where("records > 0"))})
 
     def result(self, store: Store) -> DataFrame:
-        return store.read(self.table).selectExpr(
-            "source",
-            "blocks",
-            "transactions",
-            "blocks + transactions AS total_records",
-            "last_collected_at",
-            "total_size_bytes",
+        return (
+            store.read(self.table)
+            .groupBy("source")
+            .agg(
+                F.expr("sum(if(record_type = 'block', records, 0)) AS blocks"),
+                F.expr("sum(if(record_type = 'transaction', records, 0)) AS transactions"),
+                F.expr("sum(records) AS total_records"),
+                F.expr("max(last_collected_at) AS last_collected_at"),
+                F.expr("sum(size_bytes) AS total_size_bytes"),
+            )
         )
 
 
 class SlotCompleteness(Rollup):
     """Which Solana slots have their block and as many distinct transactions as it declares, up to the sample size.
 
-    Blocks and transactions may come in any order and any time apart. The signatures seen so far are kept in a second
-    table, which changes in the same commit.
+    Blocks and transactions may come in any order and any time apart. What has arrived so far is kept in a second
+    table, which changes in the same commit; there a block is a row without a signature.
     """
 
     table = _rollup_table("slot_completeness", "slot bigint", "has_block boolean, declared bigint, seen bigint")
-    signatures = Table(name="seen_signatures", schema="slot bigint, signature string", sort_key=("slot",))
+    arrivals = Table(name="slot_arrivals", schema="slot bigint, signature string, declared bigint", sort_key=("slot",))
     sources = (tables.SOLANA_BLOCKS, tables.SOLANA_TRANSACTIONS)
-    helper_tables = (signatures,)
+    helper_tables = (arrivals,)
     measures = {"has_block": F.bool_or, "declared": F.max, "seen": F.sum}
 
     def contributions(self, frames: Frames) -> DataFrame:
         return union_all([
-            frames[tables.SOLANA_BLOCKS].selectExpr("slot", "true AS has_block", "transaction_count AS declared"),
-            frames[tables.SOLANA_TRANSACTIONS].selectExpr("slot", "false AS has_block", "signature"),
+            frames[tables.SOLANA_TRANSACTIONS].select("slot", "signature"),
+            frames[tables.SOLANA_BLOCKS].selectExpr("slot", "transaction_count AS declared"),
         ])
 
     def update(self, store: Store, batch: str, rows: DataFrame) -> None:
-        identity = self.signatures.columns
-        arrived = rows.where("NOT has_block").select(identity)
-        with cached(arrived.distinct().join(nearby(store, self.signatures, arrived), identity, "left_anti")) as new:
-            changes = union_all([
-                rows.where("has_block").selectExpr("slot", "has_block", "declared", "0 AS seen"),
-                new.selectExpr("slot", "false AS has_block", "1 AS seen"),
-            ])
-            store.append(batch, {self.signatures: new, self.table: self.merged(store, changes)})
+        identity = ["slot", "signature"]
+        arrived = rows.groupBy(identity).agg(F.max("declared").alias("declared"))
+        with store.attempt(batch) as attempt:
+            attempt.write({self.arrivals: arrived.join(nearby(store, self.arrivals, rows), identity, "left_anti")})
+            changes = attempt.read(self.arrivals).selectExpr(
+                "slot", "signature IS NULL AS has_block", "declared", "int(signature IS NOT NULL) AS seen"
+            )
+            attempt.write({self.table: self.merged(store, changes)})
 
     def result(self, store: Store) -> DataFrame:
         expected = f"if(declared IS NULL, NULL, least(declared, {tables.SAMPLE_SIZES['solana']}))"
@@ -276,15 +292,16 @@ class SlotCompleteness(Rollup):
         )
 
 
+TOTALS_VIEWS = tuple(map(RunningTotals, tables.BITCOIN_AND_SOLANA_TABLES))
 VIEWS = {
-    view.table.name: view
+    view.name: view
     for view in (
         CurrentState(),
         DistinctBlocks(),
         HourlyRollup(),
         SourceHealth(),
         QualityAlerts(),
-        RunningTotals(),
         SlotCompleteness(),
+        *TOTALS_VIEWS,
     )
 }
