@@ -8,8 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, TimestampType
 
-from ledgerlens.functions.columns import any_of
-
 _BAND_BITS = 12
 _MAX_BANDS = 20_000
 _MAX_RANGES = 16
@@ -25,12 +23,14 @@ def within_reach(arrivals: DataFrame, column: str) -> Column:
     kind = arrivals.schema[column].dataType
     if not isinstance(kind, IntegralType | TimestampType):
         return F.lit(True)
-    value = F.col(column).cast("bigint")
-    bands = arrivals.where(F.isnotnull(column)).groupBy(F.shiftright(value, _BAND_BITS)).agg(F.min(value), F.max(value))
+    values = arrivals.selectExpr(f"bigint({column}) AS value").where("value IS NOT NULL")
+    bands = values.groupBy(F.expr(f"value >> {_BAND_BITS}")).agg(F.min("value"), F.max("value"))
     found = sorted((low, high) for _, low, high in bands.limit(_MAX_BANDS).collect())
     if len(found) == _MAX_BANDS:
         return F.lit(True)
-    return any_of(F.col(column).between(F.lit(low).cast(kind), F.lit(high).cast(kind)) for low, high in _merged(found))
+    cast = kind.simpleString()
+    ranges = (f"({column} >= {cast}({low}) AND {column} <= {cast}({high}))" for low, high in _merged(found))
+    return F.expr(" OR ".join(ranges) or "false")
 
 
 def _merged(ranges: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:

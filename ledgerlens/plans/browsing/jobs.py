@@ -60,18 +60,18 @@ def record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_overview(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Write the headline counts, size and rate to ``overview.json`` as one JSON object."""
+    """Publish the headline counts, size and rate in ``overview`` as one JSON object."""
     store = Store(spark, data_dir)
     figures = dashboard.overview(store.read_each(*BITCOIN_AND_SOLANA_TABLES), store.read(COLLECTION_STATE), as_of)
-    return publish(figures, output_store(spark, out_dir, "dashboard_overview").folder.path("overview.json"))
+    return publish(figures, output_store(spark, out_dir, "dashboard_overview").folder.path("overview"))
 
 
 def dashboard_previews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write each Bitcoin and Solana table's 550 newest rows to ``previews/<table>.json``, and list them together."""
+    """Publish each Bitcoin and Solana table's 550 newest rows in ``previews/<table>``, and list them together."""
     store, folder = Store(spark, data_dir), output_store(spark, out_dir, "dashboard_previews").folder
 
     def published(table: ChainTable) -> DataFrame:
-        rows = publish(dashboard.preview(table, store.read(table)), folder.path(f"previews/{table.name}.json"))
+        rows = publish(dashboard.preview(table, store.read(table)), folder.path(f"previews/{table.name}"))
         return rows.selectExpr(
             f"'{table.name}' AS table_name",
             "row_no",

@@ -29,6 +29,10 @@ def all_jobs() -> dict[str, Job]:
     return {name: job for area in AREAS for name, job in jobs_of(area).items()}
 
 
+def summary_of(job: Job) -> str:
+    return inspect.getdoc(job).splitlines()[0].replace("``", "`")
+
+
 @cache
 def _sql_files() -> dict[str, str]:
     files = (file for area in AREAS for file in resources.files(f"{__package__}.{area}").iterdir())

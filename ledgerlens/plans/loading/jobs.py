@@ -139,6 +139,7 @@ def compact_bitcoin_transactions(spark: SparkSession, data_dir: str, out_dir: st
 
 
 def export_transactions_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the Bitcoin transactions to ``bitcoin_transactions.json`` as JSON lines, without losing anything."""
+    """Export the Bitcoin transactions to ``exports/bitcoin_transactions`` as JSON lines, losing nothing."""
     folder = output_store(spark, out_dir, "export_transactions_json").folder
-    return publish(Store(spark, data_dir).read(tables.BITCOIN_TRANSACTIONS), folder.path("bitcoin_transactions.json"))
+    transactions = Store(spark, data_dir).read(tables.BITCOIN_TRANSACTIONS)
+    return publish(transactions, folder.path("exports/bitcoin_transactions"))

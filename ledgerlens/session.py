@@ -22,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column operation takes longer than running a small report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Collecting three chains takes more generated classes than Spark keeps by default, so each batch would compile anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -18,7 +20,11 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) ->
     return spark.read.schema(schema).options(mode="FAILFAST", timeZone="UTC").json(path)
 
 
-def publish(rows: DataFrame, path: str) -> DataFrame:
-    """Write the rows as JSON lines and return what a reader of those files gets."""
-    write_json_lines(rows, path)
-    return read_json_lines(rows.sparkSession, path, rows.schema)
+def publish(rows: DataFrame, folder: str) -> DataFrame:
+    """Write a new edition of the rows below ``folder``, and return what a reader of its files gets.
+
+    An edition is a folder named after the time. The current one is the last in sorted order that holds ``_SUCCESS``.
+    """
+    edition = f"{folder}/{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
+    write_json_lines(rows, edition)
+    return read_json_lines(rows.sparkSession, edition, rows.schema)

@@ -11,9 +11,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from ledgerlens.plans.catalog import sql_statement
-from ledgerlens.sources.tables import RESPONSE_TABLES, STORED_TABLES
-
-ALL_TABLES = STORED_TABLES + RESPONSE_TABLES
+from tests.rows import ALL_TABLES
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -51,9 +49,15 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(left) == len(right), f"got {len(left)} rows, expected {len(right)}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """The result has the columns and rows of the named SQL statement over the folder's tables."""
+def sql_result(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    """The columns and rows that DuckDB gives for a query over the folder's tables."""
     with duckdb_over(data_dir) as connection:
-        expected = connection.sql(sql_statement(statement))
-        assert result.columns == list(expected.columns)
-        assert_same_rows(result.collect(), expected.fetchall())
+        result = connection.sql(statement)
+        return list(result.columns), result.fetchall()
+
+
+def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
+    """The result has the columns and rows of the named SQL statement."""
+    columns, rows = sql_result(sql_statement(name), data_dir)
+    assert result.columns == columns
+    assert_same_rows(result.collect(), rows)
