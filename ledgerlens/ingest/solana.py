@@ -45,7 +45,7 @@ class Solana(RpcChain):
         return parsed.selectExpr("*", f"{_IS_BLOCK} AS is_block").selectExpr(
             "*",
             f"if(position IS NOT NULL AND error IS NULL AND is_block, {_BLOCK}, NULL) AS block",
-            "result.transactions AS listing",
+            "nvl(result.transactions, array()) AS listing",
             "string(NULL) AS fatal_flaw",
             """CASE
                 WHEN kind != 'block' THEN NULL

@@ -122,9 +122,16 @@ def merge_landed_solana_transactions(spark: SparkSession, data_dir: str, out_dir
     source, target = Store(spark, data_dir), output_store(spark, out_dir, "merge_landed_solana_transactions")
     stored = source.read(tables.SOLANA_TRANSACTIONS)
     landed = snapshot(gathered_by_day(SOLANA.normalize_transactions(source.read(SOLANA.responses)))).rows
-    unsigned = union_all([stored, landed]).where("signature = ''").withColumn("reason", F.lit("empty_signature"))
-    merged = maintenance.upsert_solana_transactions(stored, landed)
-    target.replace({MERGED_TRANSACTIONS: merged, UNSIGNED_TRANSACTIONS: unsigned.hint("rebalance")})
+    target.create([UNSIGNED_TRANSACTIONS])
+    set_aside = target.read(UNSIGNED_TRANSACTIONS)
+    unsigned = union_all([stored, landed]).where("signature = ''").withColumns({
+        "source": F.lit(SOLANA.name),
+        "reason": F.lit("empty_signature"),
+    })
+    target.replace({
+        MERGED_TRANSACTIONS: maintenance.upsert_solana_transactions(stored, landed),
+        UNSIGNED_TRANSACTIONS: set_aside.union(unsigned.select(set_aside.columns)).distinct(),
+    })
     return target.read(MERGED_TRANSACTIONS).select(
         "slot", "signature", "block_hash", "fee", "status", "timestamp", "collected_at", "action"
     )

@@ -43,7 +43,7 @@ def supervised_collection_run(spark: SparkSession, data_dir: str, out_dir: str |
     source, target = Store(spark, data_dir), output_store(spark, out_dir, "supervised_collection_run")
     options = CollectionOptions()
     target.append("history", {COLLECTION_STATE: source.read(COLLECTION_STATE)})
-    run = replay_responses(source, target, options)
+    run = replay_responses(source, target, options, least_batches=1)
     state = run_state.latest_state(target.read(COLLECTION_STATE).where(F.col("id") == options.collector_id)).first()
     work = union_all([
         target.read(COLLECTION_METRICS).selectExpr("source AS chain", "1 AS cycles", "error_count AS failed_cycles"),

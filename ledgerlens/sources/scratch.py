@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from ledgerlens.session import BROADCAST_BYTES
 from ledgerlens.sources.files import Folder
+from ledgerlens.sources.parquet import QUICK, write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -58,7 +59,7 @@ def snapshot(rows: DataFrame) -> Snapshot:
     path = work_folder(spark, "snapshot")
     measured = Observation()
     size = F.expr(f"nvl(sum({_row_bytes(rows.schema)}), 0) AS size")
-    rows.observe(measured, F.expr("count(*) AS count"), size).write.parquet(path)
+    write_parquet(rows.observe(measured, F.expr("count(*) AS count"), size), path, QUICK)
     return Snapshot(spark.read.schema(rows.schema).parquet(path), **measured.get)
 
 

@@ -26,20 +26,13 @@ from pyspark.sql import functions as F
 
 from ledgerlens.distributed.frames import last_per_key
 from ledgerlens.functions.times import as_utc, instant, month_number, whole_second
-from ledgerlens.session import TemporarySetting, in_parallel
+from ledgerlens.session import in_parallel
 from ledgerlens.sources.files import Folder
-from ledgerlens.sources.tables import STORED_TABLES, UNIQUE_TEXT_COLUMNS, Table
+from ledgerlens.sources.parquet import COMPACT, write_parquet
+from ledgerlens.sources.tables import STORED_TABLES, Table
 
 COMMITS = "commits"
 SMALL_BATCH_BYTES = 128 * 1024**2
-PARQUET_OPTIONS = {
-    "compression": "zstd",
-    "parquet.compression.codec.zstd.level": "3",
-    **{f"parquet.enable.dictionary#{column}": "false" for column in UNIQUE_TEXT_COLUMNS},
-}
-
-# Spark's default timestamp encoding has no minimum and maximum, so a time filter could not skip any part of a file.
-_TIMESTAMPS_WITH_STATISTICS = TemporarySetting("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
 def unique_batch(purpose: str) -> str:
@@ -159,7 +152,9 @@ class Store:
         return len(small)
 
     def size(self, table: Table, attempts: Collection[str] | None = None) -> int:
-        """Bytes on disk of the given attempts (default: all live ones)."""
+        """Bytes on disk of the given attempts (default: the whole table)."""
+        if not self.is_managed(table):
+            return self.folder.size(_home(table))
         attempts = self.live_attempts(table) if attempts is None else attempts
         return sum(self._folder_size(_batch_folder(table, attempt)) for attempt in attempts)
 
@@ -231,14 +226,12 @@ class Attempt:
         return self.store.size(table, [self.name])
 
     def _write(self, table: Table, rows: DataFrame) -> None:
-        rows = _conformed(table, rows)
+        rows, path = _conformed(table, rows), self.store.folder.path(_batch_folder(table, self.name))
         if table.time_column:
-            rows = rows.withColumn("month", month_number(table.time_column))
-            writer = rows.sortWithinPartitions("month", *table.sort_key).write.partitionBy("month")
+            by_month = rows.withColumn("month", month_number(table.time_column))
+            write_parquet(by_month.sortWithinPartitions("month", *table.sort_key), path, COMPACT, folders_by="month")
         else:
-            writer = rows.sortWithinPartitions(*table.sort_key).write
-        with _TIMESTAMPS_WITH_STATISTICS.applied(rows.sparkSession):
-            writer.options(**PARQUET_OPTIONS).parquet(self.store.folder.path(_batch_folder(table, self.name)))
+            write_parquet(rows.sortWithinPartitions(*table.sort_key), path, COMPACT)
 
 
 def _home(table: Table) -> str:

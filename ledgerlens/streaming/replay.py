@@ -1,7 +1,8 @@
 """Feeding existing tables through the streaming jobs, to build their output from history.
 
-History goes through in several batches, each committed by itself, so an interrupted replay resumes at the batch where it
-stopped. Whatever has to be copied for that lies in the target store, where the resumed replay finds it again.
+History goes through in batches that suit the cluster's size, each committed by itself, so an interrupted replay resumes
+at the batch where it stopped. Whatever has to be copied for that lies in the target store, where the resumed replay
+finds it again.
 """
 
 from __future__ import annotations
@@ -11,38 +12,34 @@ import uuid
 from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.distributed.sequences import position_band, with_earlier
 from ledgerlens.ingest import Chain
-from ledgerlens.session import in_parallel
+from ledgerlens.session import REPLAY_BYTES_PER_CORE, in_parallel
 from ledgerlens.sources.landing import stream_landed
-from ledgerlens.sources.store import PARQUET_OPTIONS, Store
+from ledgerlens.sources.parquet import QUICK, write_parquet
+from ledgerlens.sources.store import Store
 from ledgerlens.sources.tables import Table
 from ledgerlens.streaming.collection import CollectionOptions, CollectionRun
 from ledgerlens.streaming.follow import follow, follow_streams
 from ledgerlens.streaming.views import View
 
-REPLAY_BATCHES = 3
+LEAST_BATCHES = 3
 
 _POLL_SECONDS = 0.05
-# A copy is read once, so speed counts for more than size. Small row groups let many tasks share each of its files.
-_COPY_OPTIONS = {**PARQUET_OPTIONS, "compression": "snappy", "parquet.block.size": 8 * 1024**2}
 
 
-def replay_view(view: View, source: Store, target: Store, batches: int = REPLAY_BATCHES) -> None:
+def replay_view(view: View, source: Store, target: Store, least_batches: int = LEAST_BATCHES) -> None:
     """Stream everything that ``source`` holds through a view. A table with too few files is first cut into more."""
 
     def in_batches(table: Table) -> DataFrame:
-        home, rows = source, source.read(table)
+        home, rows, batches = source, source.read(table), _batches(source, table, least_batches)
         if len(rows.inputFiles()) < batches:
             home = Store(target.spark, target.folder.path(f"replay/{view.name}"))
-            _write_once(
-                home,
-                f"{table.name}.parquet",
-                lambda: rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)),
-            )
+            options = {**QUICK, "maxRecordsPerFile": math.ceil(rows.count() / batches)}
+            _write_once(home, f"{table.name}.parquet", lambda path: write_parquet(rows, path, options))
         max_files = math.ceil(len(home.read(table).inputFiles()) / batches)
         return stream_landed(source.spark, home.folder.root, table, max_files=max_files)
 
@@ -55,48 +52,62 @@ def replay_view(view: View, source: Store, target: Store, batches: int = REPLAY_
 
 
 def replay_responses(
-    source: Store, target: Store, options: CollectionOptions, batches: int = REPLAY_BATCHES
+    source: Store, target: Store, options: CollectionOptions, least_batches: int = LEAST_BATCHES
 ) -> CollectionRun:
-    """Land the source's responses in slices of whole cycles, oldest first, while a collection run loads them.
+    """Have a collection run load the source's responses, and return the run once it has ended.
 
-    Returns the run once it has ended. A chain's failure is raised only then, after the other chains are through.
+    Unless one batch per chain will do, they are landed in slices of whole cycles, oldest first. A chain's failure is
+    raised only at the end, after the other chains are through.
     """
+    slices = {chain: _batches(source, chain.responses, least_batches) for chain in options.chains}
+    in_place = all(count == 1 and not source.is_managed(chain.responses) for chain, count in slices.items())
 
     def stage(chain: Chain) -> None:
-        responses = source.read(chain.responses)
-        _write_once(target, f"staged/{chain.name}", lambda: _with_slice(responses, batches).write.partitionBy("slice"))
+        def write(path: str) -> None:
+            write_parquet(_with_slice(source.read(chain.responses), slices[chain]), path, QUICK, folders_by="slice")
+
+        _write_once(target, f"staged/{chain.name}", write)
         target.folder.make_folder(f"landing/{chain.responses.name}.parquet")
 
     def land(chain: Chain) -> None:
-        for number in range(batches):
+        for number in range(slices[chain]):
             staged = f"staged/{chain.name}/slice={number}"
             if run.is_running and target.folder.exists(staged):
                 target.folder.move(staged, f"landing/{chain.responses.name}.parquet/slice-{number}")
             run.drain(chain)
 
-    in_parallel(source.spark, stage, options.chains)
-    with CollectionRun(target, target.folder.path("landing"), replace(options, interval=_POLL_SECONDS)) as run:
+    if not in_place:
+        in_parallel(source.spark, stage, options.chains)
+    landing = source.folder.root if in_place else target.folder.path("landing")
+    with CollectionRun(target, landing, replace(options, interval=_POLL_SECONDS)) as run:
         in_parallel(source.spark, land, options.chains)
     for error in run.failures.values():
         raise error
     return run
 
 
+def _batches(source: Store, table: Table, at_least: int) -> int:
+    batch_bytes = REPLAY_BYTES_PER_CORE.get(source.spark) * source.spark.sparkContext.defaultParallelism
+    return max(at_least, math.ceil(source.size(table) / batch_bytes))
+
+
 def _with_slice(responses: DataFrame, slices: int) -> DataFrame:
     """Number consecutive ranges of ``response_id`` with about as many cycles in each.
 
     A cut is made only where no cycle is under way. So no cycle is split, and no response overtakes an earlier one.
     """
-    cycles = responses.groupBy("cycle_id").agg(F.expr("min(response_id) AS first"), F.expr("max(response_id) AS last"))
-    placed = with_earlier(cycles, [], "first", position_band("first"), busy_until=(F.max, F.col("last")))
-    shares = [step / slices for step in range(1, slices)]
-    cuts = placed.where("first > busy_until").select(F.percentile_approx("first", shares)).first()[0] if shares else []
-    return responses.withColumn("slice", F.expr(" + ".join(["0", *(f"int(response_id >= {cut})" for cut in cuts or [])])))
+    cuts = []
+    if slices > 1:
+        cycles = responses.groupBy("cycle_id").agg(F.expr("min(response_id) first"), F.expr("max(response_id) last"))
+        placed = with_earlier(cycles, [], "first", position_band("first"), busy_until=(F.max, F.col("last")))
+        shares = [step / slices for step in range(1, slices)]
+        cuts = placed.where("first > busy_until").agg(F.percentile_approx("first", shares)).first()[0] or []
+    return responses.withColumn("slice", F.expr(" + ".join(f"int(response_id >= {cut})" for cut in cuts) or "0"))
 
 
-def _write_once(store: Store, name: str, writer: Callable[[], DataFrameWriter]) -> None:
-    """Write a Parquet folder unless it is there. It gets its name only when it is complete."""
+def _write_once(store: Store, name: str, write: Callable[[str], None]) -> None:
+    """Write a folder unless it is there. It gets its name only when it is complete."""
     if not store.folder.exists(name):
         unfinished = f"{name}-{uuid.uuid4().hex}"
-        writer().options(**_COPY_OPTIONS).parquet(store.folder.path(unfinished))
+        write(store.folder.path(unfinished))
         store.folder.move(unfinished, name)

@@ -56,17 +56,16 @@ class Rollup(View):
     def update(self, store: Store, batch: str, rows: DataFrame) -> None:
         store.append(batch, {self.table: self.merged(store, rows)})
 
+    def combined(self) -> list[Column]:
+        return [combine(name).alias(name) for name, combine in self.measures.items()]
+
     def merged(self, store: Store, rows: DataFrame) -> DataFrame:
         """The next version of each key that the rows contribute to."""
-        combined = union_all([rows.withColumn("arrived", F.lit(True)), nearby(store, self.table, rows)])
+        old_and_new = union_all([rows, nearby(store, self.table, rows)])
         return (
-            combined.groupBy(*self.table.key)
-            .agg(
-                *(combine(name).alias(name) for name, combine in self.measures.items()),
-                F.expr("nvl(max(version), 0) + 1 AS version"),
-                F.bool_or("arrived").alias("arrived"),
-            )
-            .where("arrived")
+            old_and_new.groupBy(*self.table.key)
+            .agg(*self.combined(), F.expr("nvl(max(version), 0) + 1 version"), F.expr("any(version IS NULL) touched"))
+            .where("touched")
         )
 
 
@@ -150,11 +149,8 @@ class SourceHealth(Rollup):
     measures = {"last_collect": F.max, "records": F.sum, "errors": F.sum, "duration_ms": F.sum, "cycles": F.sum}
 
     def contributions(self, frames: Frames) -> DataFrame:
-        period = F.window("metric_time", f"{HEALTH_WINDOW_SECONDS} seconds", "1 minute")
-        in_periods = frames[tables.COLLECTION_METRICS].withColumn("period", period)
-        return in_periods.selectExpr(
+        return frames[tables.COLLECTION_METRICS].selectExpr(
             "source",
-            "period.end AS period_end",
             "metric_time AS last_collect",
             "records_collected AS records",
             "error_count AS errors",
@@ -162,6 +158,12 @@ class SourceHealth(Rollup):
             "1 AS cycles",
         )
 
+    def merged(self, store: Store, rows: DataFrame) -> DataFrame:
+        """Each minute is summed up once, and only then copied to the five periods that hold it."""
+        minutes = rows.groupBy("source", period_start("last_collect", MINUTE).alias("minute")).agg(*self.combined())
+        in_periods = minutes.withColumn("period", F.window("minute", f"{HEALTH_WINDOW_SECONDS} seconds", "1 minute"))
+        return super().merged(store, in_periods.selectExpr("source", "period.end AS period_end", *self.measures))
+
     def result(self, store: Store) -> DataFrame:
         return store.read(self.table).select(
             "source",
