@@ -69,7 +69,7 @@ def link_pieces(links: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _as_text(nodes: pa.StructArray) -> pa.Array:
-    position, name = nodes.flatten()
+    position, name = nodes.field("position"), nodes.field("hash")
     return pc.binary_join_element_wise(position.cast(name.type), name, pa.scalar(":", name.type))
 
 

@@ -7,6 +7,7 @@ quiet slot in which everything failed. Fitting is one aggregate; only its small
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import combinations_with_replacement
@@ -38,12 +39,22 @@ _LEAST_VARIANCE = 0.02
 
 @dataclass(frozen=True)
 class Profile:
-    """A chain's ordinary block: each measurement's mean and spread, and the inverse of their correlation matrix."""
+    """A chain's ordinary block: each measurement's mean and spread, and their correlations."""
 
     names: list[str]
     means: np.ndarray
     spreads: np.ndarray
-    precision: np.ndarray
+    correlations: np.ndarray
+
+    def precisions(self) -> np.ndarray:
+        """For each set of known measurements, numbered by its bits: the inverse of their correlations, 0 elsewhere."""
+        size = len(self.names)
+        inverses = np.zeros((2**size, size, size))
+        for bits, inverse in enumerate(inverses):
+            known = np.flatnonzero(bits >> np.arange(size) & 1)
+            variances, axes = np.linalg.eigh(self.correlations[np.ix_(known, known)])
+            inverse[np.ix_(known, known)] = (axes / np.maximum(variances, _LEAST_VARIANCE)) @ axes.T
+        return inverses
 
 
 def block_anomaly_scores(frames: ChainFrames, as_of: datetime) -> DataFrame:
@@ -85,29 +96,37 @@ def fit(blocks: DataFrame, names: list[str]) -> Profile:
         F.array(*(F.covar_pop(*pair) for pair in combinations_with_replacement(names, 2))),
     ).first()
     covariance = np.zeros((len(names), len(names)))
-    covariance[np.triu_indices(len(names))] = [moment or 0.0 for moment in moments]
+    upper = np.triu_indices(len(names))
+    covariance[upper] = covariance.T[upper] = [moment or 0.0 for moment in moments]
     spreads = np.sqrt(covariance.diagonal())
     spreads[spreads < 1e-6] = 1.0
-    variances, axes = np.linalg.eigh(covariance / np.outer(spreads, spreads), UPLO="U")
-    precision = (axes / np.maximum(variances, _LEAST_VARIANCE)) @ axes.T
-    return Profile(names, np.array([mean or 0.0 for mean in means]), spreads, precision)
+    return Profile(names, np.array([mean or 0.0 for mean in means]), spreads, covariance / np.outer(spreads, spreads))
 
 
 def score(blocks: DataFrame, profile: Profile) -> DataFrame:
-    """Add ``anomaly_score``, ``is_anomaly`` and ``main_factor``. An unknown measurement counts as an average one."""
-    standardised = {
-        f"z_{name}": F.expr(f"nvl((`{name}` - {mean}D) / {spread}D, 0)")
-        for name, mean, spread in zip(profile.names, profile.means, profile.spreads, strict=True)
-    }
-    shares = {
-        name: f"z_{name} * ({' + '.join(f'{weight}D * {z}' for weight, z in zip(row, standardised, strict=True))})"
-        for name, row in zip(profile.names, profile.precision, strict=True)
-    }
-    ranked = ", ".join(f"struct({share} AS share, '{name}' AS name)" for name, share in shares.items())
-    return (
-        blocks.withColumns(standardised)
-        .withColumn("anomaly_score", F.expr(f"sqrt(greatest({' + '.join(shares.values())}, 0))"))
-        .withColumn("is_anomaly", F.col("anomaly_score") > ANOMALY_DISTANCE)
-        .withColumn("main_factor", F.expr(f"greatest({ranked}).name"))
-        .drop(*standardised)
+    """Add ``anomaly_score``, ``is_anomaly`` and ``main_factor``. A block is judged by the measurements that it has."""
+    names, size = profile.names, len(profile.names)
+    known = " + ".join(f"if(`{name}` IS NULL, 0, {2**bit})" for bit, name in enumerate(names))
+    weights = json.dumps(profile.precisions().reshape(2**size, -1).tolist())
+    standardised = blocks.selectExpr(
+        "*",
+        f"from_json('{weights}', 'array<array<double>>')[{known}] AS _weights",
+        *(
+            f"nvl((`{name}` - {mean}D) / {spread}D, 0) AS _z{place}"
+            for place, (name, mean, spread) in enumerate(zip(names, profile.means, profile.spreads, strict=True))
+        ),
+    )
+
+    def share(row: int) -> str:
+        """The part of the squared distance that is due to one measurement."""
+        return f"_z{row} * ({' + '.join(f'_weights[{row * size + other}] * _z{other}' for other in range(size))})"
+
+    shares = standardised.selectExpr("*", *(f"{share(place)} AS _share{place}" for place in range(size)))
+    ranked = ", ".join(f"struct(_share{place} AS share, '{name}' AS name)" for place, name in enumerate(names))
+    distance = f"sqrt(greatest({' + '.join(f'_share{place}' for place in range(size))}, 0))"
+    return shares.select(
+        *blocks.columns,
+        F.expr(f"{distance} AS anomaly_score"),
+        F.expr(f"{distance} > {ANOMALY_DISTANCE} AS is_anomaly"),
+        F.expr(f"greatest({ranked}).name AS main_factor"),
     )

@@ -26,6 +26,11 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    """What `DataFrame.explain` would print."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
+
+
 def _comparable(value: object) -> object:
     if isinstance(value, datetime):
         return round(value.timestamp() * 10**6)

@@ -23,7 +23,9 @@ from tests.rows import at, local_frame, values
 
 
 def largest_task_share(rows) -> float:
-    sizes = values(rows.groupBy(F.spark_partition_id()).count(), "`count`")
+    """The checksum keeps all columns in the plan, since Spark splits a partition by its bytes."""
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.expr("count(*) AS size"), F.expr("sum(hash(*)) AS checksum"))
+    sizes = [task.size for task in tasks.collect()]
     return max(sizes) / sum(sizes)
 
 

@@ -49,14 +49,17 @@ def test_a_chunk_is_labelled_with_its_least_nodes(edges):
 @given(st.lists(st.integers(1, 4), min_size=1, max_size=30))
 def test_a_chunk_knows_each_node_s_head_depth_and_descendants(steps):
     parents = {node: node - step for node, step in enumerate(steps)}
-    links = [{"node": {"p": n, "h": "x"}, "parent": {"p": p, "h": "x"}, "hops": 2} for n, p in parents.items()]
+    links = [
+        {"node": {"position": node, "hash": "x"}, "parent": {"position": parent, "hash": "x"}, "hops": 2}
+        for node, parent in parents.items()
+    ]
     pieces = link_pieces(pa.RecordBatch.from_pylist(links)).to_pylist()
     for node, piece in enumerate(pieces):
         way = way_up(parents, node)
-        assert (piece["head"]["p"], piece["depth"]) == (way[-1], 2 * (len(way) - 1))
+        assert (piece["head"]["position"], piece["depth"]) == (way[-1], 2 * (len(way) - 1))
         same_piece = (other for other in pieces if other["head"] == piece["head"])
-        above = [other["node"]["p"] for other in same_piece if other["place"] <= piece["place"] <= other["last_place"]]
-        assert above == sorted(way)
+        above = (other["node"] for other in same_piece if other["place"] <= piece["place"] <= other["last_place"])
+        assert [ancestor["position"] for ancestor in above] == sorted(way)
 
 
 FORESTS = {

@@ -2,26 +2,35 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from typing import NamedTuple
 
 import pytest
 
 from ledgerlens.plans.catalog import all_jobs, sql_statements
-from tests.comparing import assert_same_rows, sql_result
+from tests.comparing import assert_same_rows, plan_of, sql_result
 from tests.conftest import STRAINED_SETTINGS, session_with
 
 STATEMENTS = sql_statements()
 SETTINGS = {"sample_dir": {}, "odd_dir": STRAINED_SETTINGS, "empty_dir": {}}
+UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+
+
+class Result(NamedTuple):
+    columns: list[str]
+    rows: list[tuple]
+    plan: str
 
 
 @pytest.fixture(scope="module")
 def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
-    """The columns and rows of each selected case. Such small jobs leave most cores idle, so several run at once."""
+    """The `Result` of each selected case. Such small jobs leave most cores idle, so several run at once."""
 
-    def run(name: str, data_dir: str, settings: dict[str, str]) -> tuple[list[str], list]:
+    def run(name: str, data_dir: str, settings: dict[str, str]) -> Result:
         result = all_jobs()[name](session_with(spark, settings), data_dir)
-        return result.columns, result.collect()
+        return Result(result.columns, result.collect(), plan_of(result))
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     cases = [(case["name"], case["tables"]) for case in selected]
@@ -37,14 +46,16 @@ def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_matches_its_statement(request, results, name, tables):
     expected_columns, expected_rows = sql_result(STATEMENTS[name], request.getfixturevalue(tables))
-    columns, rows = results[name, tables].result()
+    columns, rows, plan = results[name, tables].result()
     assert columns == expected_columns
     assert_same_rows(rows, expected_rows)
     assert rows or tables == "empty_dir"
+    assert not re.search(UNSCALABLE_STEPS, plan)
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in all_jobs() if name not in STATEMENTS])
 def test_job_without_a_statement_copes(results, name, tables):
-    _, rows = results[name, tables].result()
+    _, rows, plan = results[name, tables].result()
     assert rows or tables == "empty_dir"
+    assert not re.search(UNSCALABLE_STEPS, plan)
