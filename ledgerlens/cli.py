@@ -9,6 +9,7 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from ledgerlens.ingest import CHAINS, Chain
@@ -17,7 +18,7 @@ from ledgerlens.operators.run_state import MAIN_COLLECTOR, SAFETY_LIMITS, Limits
 from ledgerlens.plans import catalog
 from ledgerlens.session import build_session, in_parallel
 from ledgerlens.sources.json_lines import write_json_lines
-from ledgerlens.sources.landing import FILE_FORMATS, read_landed
+from ledgerlens.sources.landing import FILE_FORMATS, has_landed, read_landed
 from ledgerlens.sources.store import Store, unique_batch
 from ledgerlens.sources.tables import STORED_TABLES, Table
 from ledgerlens.streaming.collection import CollectionOptions, CollectionRun
@@ -36,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         arguments.action(arguments)
-    except (CommandError, AlreadyRunningError, NotRunningError) as error:
+    except (CommandError, AnalysisException, AlreadyRunningError, NotRunningError) as error:
         print(f"ledgerlens: {error}", file=sys.stderr)
         return 1
     return 0
@@ -49,13 +50,17 @@ def init(arguments: Namespace) -> None:
 
 def load(arguments: Namespace) -> None:
     """Load all landed responses once. Whatever is stored already is skipped."""
-    store = _store(arguments)
+    store, landing, file_format = _store(arguments), arguments.landing, arguments.format
+    chains = [chain for chain in _chains(arguments) if has_landed(store.spark, landing, chain.responses, file_format)]
+    if not chains:
+        raise CommandError(f"no {file_format} responses have landed in {landing}")
 
     def load_chain(chain: Chain) -> None:
-        responses = read_landed(store.spark, arguments.landing, chain.responses, arguments.format)
+        responses = read_landed(store.spark, landing, chain.responses, file_format)
         load_responses(chain, responses, store, unique_batch(chain.name), arguments.sample)
 
-    in_parallel(store.spark, load_chain, _chains(arguments))
+    in_parallel(store.spark, load_chain, chains)
+    print(f"loaded: {', '.join(chain.name for chain in chains)}")
 
 
 def start(arguments: Namespace) -> None:

@@ -50,7 +50,7 @@ def link_pieces(links: pa.RecordBatch) -> pa.RecordBatch:
     """Follow each ``node``'s ``parent`` for as long as the chunk holds it; the nodes so joined form a piece.
 
     Adds the piece's topmost node as ``head``, the ``hops`` summed on the way there as ``depth``, and a depth-first
-    numbering: within a piece, the descendants of a node are those whose ``place`` is from its own to its ``last_place``.
+    numbering: within a piece, a node's descendants are those whose ``place`` is from its own to its ``last_place``.
     """
     parent = pc.index_in(_as_text(links["parent"]), _as_text(links["node"])).fill_null(-1).to_numpy().astype(np.int64)
     is_head = parent < 0
@@ -69,7 +69,7 @@ def link_pieces(links: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _as_text(nodes: pa.StructArray) -> pa.Array:
-    position, name = nodes.field("position"), nodes.field("hash")
+    position, name = pc.struct_field(nodes, "position"), pc.struct_field(nodes, "hash")
     return pc.binary_join_element_wise(position.cast(name.type), name, pa.scalar(":", name.type))
 
 

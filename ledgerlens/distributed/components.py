@@ -22,7 +22,8 @@ from ledgerlens.sources.scratch import snapshot
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the undirected edges (``a``, ``b``), with the least node of its component as its ``label``.
 
-    Nodes are non-null text. An edge from a node to itself adds the node without linking it.
+    Nodes are non-null text. An edge from a node to itself adds the node without linking it. The edges have to come in
+    the same order whenever they are read, as they do from files.
     """
     return _contract(edges.select("a", "b"), 0)
 
@@ -47,5 +48,6 @@ def _contract(edges: DataFrame, level: int) -> DataFrame:
     a_first = F.xxhash64("a", F.lit(level)) < F.xxhash64("b", F.lit(level))
     order = [F.when(a_first, F.col("a")).otherwise(F.col("b")), "a", "b"]
     ranged = conflicts.distinct().repartitionByRange(math.ceil(remaining / chunk_rows), *order)
-    merged = _contract(ranged.sortWithinPartitions(order[0]), level + 1).where("node != label").toDF("label", "merged")
+    # The order is total, so a task that is run again cuts the same chunks.
+    merged = _contract(ranged.sortWithinPartitions(order), level + 1).where("node != label").toDF("label", "merged")
     return lookup_join(labels, merged, ["label"], "left").selectExpr("node", "coalesce(merged, label) AS label")

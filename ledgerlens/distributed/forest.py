@@ -42,7 +42,7 @@ class Forest:
         return self._rooted().select("node", "root", "depth")
 
     def paths_to(self, targets: DataFrame) -> DataFrame:
-        """`roots` with ``on_path``: whether the node is a target or an ancestor of one. A tree has at most one target."""
+        """`roots` with ``on_path``: whether the node is its tree's only target, or an ancestor of that."""
         return self._marked(self._rooted(), targets).select("node", "root", "depth", "on_path")
 
     def _rooted(self) -> DataFrame:
@@ -101,8 +101,10 @@ def _contract(links: DataFrame, level: int, most_links: int | None) -> Forest:
 
 def _bridges(pieces: DataFrame) -> DataFrame:
     """Link each head whose parent is in another piece to the head of that piece."""
-    heads = pieces.where("parent IS NOT NULL").select("node", "parent", "hops")
+    heads = snapshot(pieces.where("parent IS NOT NULL").select("node", "parent", "hops"))
     parents = pieces.selectExpr("node AS parent", "head", "depth", "place")
-    return salted_join(heads, parents, ["parent"]).selectExpr(
-        "node", "head AS parent", "hops + depth AS hops", "place AS parent_place"
-    )
+    if heads.fits_broadcast:
+        linked = parents.join(F.broadcast(heads.rows), "parent")
+    else:
+        linked = salted_join(heads.rows, parents, ["parent"])
+    return linked.selectExpr("node", "head AS parent", "hops + depth AS hops", "place AS parent_place")

@@ -45,7 +45,9 @@ def with_previous(rows: DataFrame, keys: Sequence[str], position: str, *carried:
     return with_earlier(rows, keys, position, position_band(position), previous=(F.max, F.struct(position, *carried)))
 
 
-def with_session_start(rows: DataFrame, keys: Sequence[str], first: str, last: str, gap: int, **folds: Fold) -> DataFrame:
+def with_session_start(
+    rows: DataFrame, keys: Sequence[str], first: str, last: str, gap: int, **folds: Fold
+) -> DataFrame:
     """Add ``started_at``, the start of each row's session, and any further ``folds`` as in `with_earlier`.
 
     Rows are disjoint stretches of time from ``first`` to ``last``. A pause of more than ``gap`` seconds ends a session.

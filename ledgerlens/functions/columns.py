@@ -16,10 +16,6 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions)
-
-
 def any_of(conditions: Iterable[Column]) -> Column:
     """True if a condition holds; false if there are none."""
     return reduce(operator.or_, conditions, F.lit(False))

@@ -50,7 +50,7 @@ def quarantine_summary(frames: ResponseFrames) -> DataFrame:
 
 
 def cycle_metrics(source: str, decoded: DataFrame, stored: Iterable[DataFrame]) -> DataFrame:
-    """One row per cycle, idle ones too: its start, the ``stored`` records that it gave, its duration and its failure."""
+    """One row per cycle, idle ones too: its start, duration and failure, and the ``stored`` records it gave."""
     message = F.when(F.col("fails_cycle"), F.concat_ws(": ", "kind", "reason", "error")).alias("message")
     responses = decoded.select("cycle_id", "response_id", "fetched_at", "duration_ms", message).distinct()
     records = (rows.selectExpr("cycle_id", "1 AS records") for rows in stored)

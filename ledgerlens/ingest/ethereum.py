@@ -104,4 +104,5 @@ class Ethereum(RpcChain):
         )
 
     def tips(self, responses: DataFrame) -> DataFrame:
-        return results(responses, "string").where(are_quantities(["result"])).selectExpr(f"{to_bigint('result')} AS tip")
+        quantities = results(responses, "string").where(are_quantities(["result"]))
+        return quantities.selectExpr(f"{to_bigint('result')} AS tip")

@@ -9,9 +9,9 @@ from ledgerlens.distributed.frames import gathered_by_day
 from ledgerlens.distributed.pruning import within_reach
 from ledgerlens.ingest.chain import Chain
 from ledgerlens.ingest.cycles import cycle_metrics, quarantined
-from ledgerlens.operators.validation import RULES, findings
+from ledgerlens.operators.validation import RULES, findings, grade
 from ledgerlens.session import cached
-from ledgerlens.sources.store import Store
+from ledgerlens.sources.store import Attempt, Store
 from ledgerlens.sources.tables import COLLECTION_METRICS, DATA_QUALITY, QUARANTINE, SAMPLE_SIZES, Table
 
 # Blocks that were stored without their transactions, and whether those have come since.
@@ -24,17 +24,18 @@ INCOMPLETE_BLOCKS = Table(
 )
 
 
-def with_cycle(table: Table) -> Table:
-    """The table as collection writes it: each row also names the cycle that it came from."""
-    return table.extended("cycle_id bigint")
+def as_collected(table: Table) -> Table:
+    """The table as collection writes it: a row also names its cycle and, where there are rules for it, its grade."""
+    with_cycle = table.extended("cycle_id bigint")
+    return with_cycle.extended("quality_level string, quality_score double") if table in RULES else with_cycle
 
 
-CYCLE_METRICS = with_cycle(COLLECTION_METRICS)
+CYCLE_METRICS = as_collected(COLLECTION_METRICS)
 
 
 def output_tables(chain: Chain) -> list[Table]:
     """The tables that loading this chain writes to."""
-    tables = [with_cycle(chain.blocks), with_cycle(chain.transactions), QUARANTINE, CYCLE_METRICS]
+    tables = [as_collected(chain.blocks), as_collected(chain.transactions), QUARANTINE, CYCLE_METRICS]
     if chain.blocks in RULES:
         tables.append(DATA_QUALITY)
     if chain.has_late_transactions:
@@ -54,29 +55,26 @@ def load_responses(chain: Chain, responses: DataFrame, store: Store, batch: str,
     store.create(output_tables(chain))
     limit = SAMPLE_SIZES.get(chain.name) if sample else None
     with cached(chain.decode(responses)) as decoded, store.attempt(batch) as attempt:
-        accepted = _still_needed(chain, decoded, store)
-        same_cycles = F.col("source") == chain.name
-        if store.live_attempts(CYCLE_METRICS):
-            same_cycles &= within_reach(decoded, "cycle_id")
-
-        frames = {
-            with_cycle(chain.blocks): gathered_by_day(chain.block_rows(accepted.where("is_new"))),
-            with_cycle(chain.transactions): gathered_by_day(chain.transaction_rows(accepted, decoded, limit)),
-            QUARANTINE: _unrecorded_rejects(quarantined(chain.name, decoded), store.read(QUARANTINE).where(same_cycles)),
-        }
-        if chain.has_late_transactions:
-            frames[INCOMPLETE_BLOCKS] = accepted.where("NOT (is_new AND has_listing)").selectExpr(
-                f"'{chain.name}' AS source", "position", "has_listing AS completed"
-            )
-        attempt.write(frames)
-
-        # Reading a few columns of the new files back costs less than holding all records in memory.
-        records = {table: attempt.read(with_cycle(table)) for table in (chain.blocks, chain.transactions)}
-        metrics = cycle_metrics(chain.name, decoded, records.values())
-        logs = {CYCLE_METRICS: _unrecorded_cycles(metrics, store.read(CYCLE_METRICS).where(same_cycles))}
-        if chain.blocks in RULES:
-            logs[DATA_QUALITY] = gathered_by_day(findings(records, F.col("collected_at")), "detected_at")
-        attempt.write(logs)
+        attempt.write(_records(chain, decoded, store, limit))
+        attempt.write(_logs(chain, decoded, attempt))
+
+
+def _records(chain: Chain, decoded: DataFrame, store: Store, limit: int | None) -> dict[Table, DataFrame]:
+    accepted = _still_needed(chain, decoded, store)
+
+    def ready(table: Table, rows: DataFrame) -> DataFrame:
+        gathered = gathered_by_day(rows)
+        return grade(gathered, RULES[table], F.col("collected_at")) if table in RULES else gathered
+
+    frames = {
+        as_collected(chain.blocks): ready(chain.blocks, chain.block_rows(accepted.where("is_new"))),
+        as_collected(chain.transactions): ready(chain.transactions, chain.transaction_rows(accepted, decoded, limit)),
+    }
+    if chain.has_late_transactions:
+        frames[INCOMPLETE_BLOCKS] = accepted.where("NOT (is_new AND has_listing)").selectExpr(
+            f"'{chain.name}' AS source", "position", "has_listing AS completed"
+        )
+    return frames
 
 
 def _still_needed(chain: Chain, decoded: DataFrame, store: Store) -> DataFrame:
@@ -94,12 +92,22 @@ def _still_needed(chain: Chain, decoded: DataFrame, store: Store) -> DataFrame:
     return marked.where("is_new OR (has_listing AND NOT completed)" if chain.has_late_transactions else "is_new")
 
 
-def _unrecorded_rejects(rejects: DataFrame, recorded: DataFrame) -> DataFrame:
-    return rejects.join(recorded, "response_id", "left_anti")
-
+def _logs(chain: Chain, decoded: DataFrame, attempt: Attempt) -> dict[Table, DataFrame]:
+    """The batch's metrics, rejects and findings. A replayed cycle gets no second row, unless it now brought records.
 
-def _unrecorded_cycles(metrics: DataFrame, recorded: DataFrame) -> DataFrame:
-    """A cycle that is replayed gets no second row, unless it brought records this time."""
-    replayed = F.expr("cycle_id = recorded AND records_collected = 0")
-    new = metrics.join(recorded.selectExpr("cycle_id AS recorded"), replayed, "left_anti")
-    return gathered_by_day(new, "metric_time")
+    The records are read back from their new files, which costs less than holding them in memory.
+    """
+    store = attempt.store
+    records = {table: attempt.read(as_collected(table)) for table in (chain.blocks, chain.transactions)}
+    metrics, rejects = cycle_metrics(chain.name, decoded, records.values()), quarantined(chain.name, decoded)
+    if store.live_attempts(CYCLE_METRICS):
+        same_cycles = (F.col("source") == chain.name) & within_reach(decoded, "cycle_id")
+        recorded = store.read(CYCLE_METRICS).where(same_cycles).selectExpr("cycle_id AS recorded")
+        metrics = metrics.join(recorded, F.expr("cycle_id = recorded AND records_collected = 0"), "left_anti")
+        rejects = rejects.join(store.read(QUARANTINE).where(same_cycles), "response_id", "left_anti")
+
+    frames = {CYCLE_METRICS: gathered_by_day(metrics, "metric_time"), QUARANTINE: rejects}
+    if chain.blocks in RULES:
+        flawed = {table: rows.where("quality_level != 'high'") for table, rows in records.items()}
+        frames[DATA_QUALITY] = gathered_by_day(findings(flawed, F.col("collected_at")), "detected_at")
+    return frames

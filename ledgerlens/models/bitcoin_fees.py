@@ -1,7 +1,7 @@
 """Predicts a Bitcoin transaction's fee from its shape and from how congested its block is.
 
-Fees are set per unit of weight and vary by factors, so the model is a regression on the logarithm of the fee rate. It is
-solved by the normal equations, which take one pass over the data and no shuffle.
+Fees are set per unit of weight and vary by factors, so the model is a regression on the logarithm of the fee rate.
+It is solved by the normal equations, which take one pass over the data and no shuffle.
 """
 
 from __future__ import annotations

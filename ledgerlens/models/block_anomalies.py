@@ -1,8 +1,8 @@
 """Scores how unusual a block's mix of size, timing, fees and failures is for its chain.
 
 The fixed rules judge one value at a time. This model learns the means and correlations of a chain's ordinary blocks and
-measures each block's Mahalanobis distance from them, so it also notices a nearly empty block that is full by weight, or a
-quiet slot in which everything failed. Fitting is one aggregate; only its small matrix leaves the cluster.
+measures each block's Mahalanobis distance from them, so it also notices a nearly empty block that is full by weight,
+or a quiet slot in which everything failed. Fitting is one aggregate; only its small matrix leaves the cluster.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from ledgerlens.session import in_parallel
 from ledgerlens.sources.scratch import snapshot
 from ledgerlens.sources.tables import BITCOIN_BLOCKS, BITCOIN_TRANSACTIONS, SOLANA_BLOCKS, SOLANA_TRANSACTIONS
 
-# Each is averaged over a position's rows. A logarithm is null outside its domain, so impossible values count as unknown.
+# Each is averaged over a position's rows. A logarithm is null outside its domain, so impossible values are unknown.
 MEASUREMENTS = {
     BITCOIN_BLOCKS: {"size": "ln(size)", "weight": "ln(weight)", "transactions": "log1p(transaction_count)"},
     BITCOIN_TRANSACTIONS: {"fees": "ln(try_divide(fee, weight))"},
@@ -64,7 +64,8 @@ def block_anomaly_scores(frames: ChainFrames, as_of: datetime) -> DataFrame:
     """
 
     def scored(source: str) -> DataFrame:
-        blocks = snapshot(measure({table: rows for table, rows in frames.items() if table.source == source}, as_of)).rows
+        own_frames = {table: rows for table, rows in frames.items() if table.source == source}
+        blocks = snapshot(measure(own_frames, as_of)).rows
         names = blocks.drop("chain", "position", "passes_rules").columns
         valid = blocks.where("passes_rules")
         ordinary = score(valid, fit(valid, names)).where("NOT is_anomaly")

@@ -1,7 +1,7 @@
 """Finds Bitcoin's main spending patterns, such as payments, sweeps and batches, by k-means.
 
-A transaction's point is the logarithms of 1 plus its input and output counts. Few distinct points occur, so the table is
-counted once and the clustering iterates on the points, each weighted by its number of transactions.
+A transaction's point is the logarithms of 1 plus its input and output counts. Few distinct points occur, so the
+table is counted once and the clustering iterates on the points, each weighted by its number of transactions.
 """
 
 from __future__ import annotations

@@ -58,7 +58,8 @@ def activity_by_period(transactions: ChainFrames) -> DataFrame:
 def moving_average(transactions: ChainFrames, hours: int = 24) -> DataFrame:
     """Hourly transactions with their trailing mean over clock hours; an hour without any counts as zero."""
     trailing = Window.partitionBy("chain").orderBy(F.unix_seconds("hour")).rangeBetween((1 - hours) * HOUR, 0)
-    return _counts_per_period(transactions, "hour").withColumn("moving_avg", F.sum("transactions").over(trailing) / hours)
+    hourly = _counts_per_period(transactions, "hour")
+    return hourly.withColumn("moving_avg", F.sum("transactions").over(trailing) / hours)
 
 
 def chain_throughput(blocks: ChainFrames) -> DataFrame:

@@ -67,7 +67,7 @@ def difficulty_trend(blocks: DataFrame) -> DataFrame:
 def skipped_slot_profile(blocks: DataFrame) -> DataFrame:
     """How many slots Solana skips before a block, and how many it has skipped since its first."""
     return blocks.selectExpr(
-        "avg(slot - parent_slot - 1) AS avg_skipped_slots",
+        "avg(double(slot) - parent_slot - 1) AS avg_skipped_slots",
         "max(slot - block_height) AS total_skipped_slots",
         "count(*) AS total_blocks",
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.distributed.frames import descending, top
@@ -39,6 +39,13 @@ def keyset_page(rows: DataFrame, key: str, below: object = None, size: int = PAG
     return top(rows if below is None else rows.where(F.col(key) < below), size, by=key)
 
 
+def among_newest(rows: DataFrame, time: str, count: int) -> Column:
+    """A filter that the ``count`` newest rows pass. Finding it reads only the times, and it lets a scan skip files."""
+    newest = rows.select(F.unix_micros(time).alias("micros")).orderBy(F.desc("micros")).limit(count)
+    dated, oldest = newest.selectExpr("count(micros)", "min(micros)").first()
+    return F.expr(f"{time} >= timestamp_micros({oldest}L)") if dated == count > 0 else F.lit(True)
+
+
 def numbered_pages(rows: DataFrame, time: str, pages: Sequence[int], size: int = PAGE_SIZE) -> DataFrame:
     """The given pages of the rows, newest first, with ``page`` and ``row_no``. The other columns break ties.
 

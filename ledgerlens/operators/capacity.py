@@ -58,7 +58,8 @@ def table_storage(footers: DataFrame, tables: Iterable[Table], usd_per_gib: Deci
     return (
         per_table.rollup("table_name")
         .agg(F.sum("row_count").alias("row_count"), *sizes)
-        .withColumns({"table_name": F.expr("nvl(table_name, 'total')"), "saved_bytes": F.expr("raw_bytes - stored_bytes")})
+        .withColumn("table_name", F.expr("nvl(table_name, 'total')"))
+        .withColumn("saved_bytes", F.expr("raw_bytes - stored_bytes"))
         .withColumns({
             "saved_percent": rounded_percent("saved_bytes", "raw_bytes"),
             "compression_ratio": rounded_ratio("raw_bytes", "stored_bytes"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.distributed.frames import ChainFrames, descending, union_all
 from ledgerlens.functions.display import count_text, data_size_text, rate_text, short_id
-from ledgerlens.operators.browsing import PAGE_SIZE
+from ledgerlens.operators.browsing import PAGE_SIZE, among_newest
 from ledgerlens.operators.run_state import MAIN_COLLECTOR, run_status
 from ledgerlens.sources.tables import ChainTable
 
@@ -47,8 +47,8 @@ def overview(frames: ChainFrames, state: DataFrame, as_of: datetime) -> DataFram
 def preview(table: ChainTable, rows: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
     """The table's newest rows with all their columns, numbered and paged, and with a ``short_id`` to display."""
     order = descending("timestamp", [table.position, table.hash_column, *rows.columns])
-    numbered = rows.orderBy(order).limit(count).withColumn("row_no", F.row_number().over(Window.orderBy(order)))
-    return numbered.withColumns({
+    newest = rows.where(among_newest(rows, "timestamp", count)).orderBy(order).limit(count)
+    return newest.withColumn("row_no", F.row_number().over(Window.orderBy(order))).withColumns({
         "page": F.expr(f"int((row_no - 1) DIV {PAGE_SIZE} + 1)"),
         "short_id": short_id(table.hash_column),
     })

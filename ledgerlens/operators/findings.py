@@ -43,7 +43,9 @@ def issues_by_rule(log: DataFrame) -> DataFrame:
         .groupBy("source", "rule")
         .agg(F.count("*").alias("occurrences"))
     )
-    return per_rule.withColumn("rule_rank", F.row_number().over(Window.orderBy(F.desc("occurrences"), "source", "rule")))
+    # Only one count per source and rule is ranked, and the rules are a short list however long the log is.
+    commonest_first = Window.orderBy(F.desc("occurrences"), "source", "rule")
+    return per_rule.withColumn("rule_rank", F.row_number().over(commonest_first))
 
 
 def recent_issues(log: DataFrame, count: int = 20) -> DataFrame:

@@ -12,7 +12,7 @@ from ledgerlens.distributed.joins import lookup_join
 from ledgerlens.distributed.repeats import split_repeats
 from ledgerlens.distributed.sequences import with_previous
 from ledgerlens.functions.numbers import total
-from ledgerlens.sources.tables import SAMPLE_SIZES, ChainTable
+from ledgerlens.sources.tables import SAMPLE_SIZES
 
 
 def duplicate_records(frames: ChainFrames) -> DataFrame:
@@ -104,12 +104,12 @@ def broken_chain_links(blocks: ChainFrames) -> DataFrame:
 
 
 def _unanswered(links: DataFrame, flag: str, **targets: str) -> DataFrame:
-    """The references that no block of their chain answers. ``targets`` maps each referring column to the block's own.
+    """The pointers that no block of their chain answers. ``targets`` maps each pointing column to the block's own.
 
-    References and blocks meet in an aggregate, mostly before the shuffle, since a block lies next to its parent.
+    Pointers and blocks meet in an aggregate, mostly before the shuffle, since a block lies next to its parent.
     """
-    references, blocks = ", ".join(targets), ", ".join(targets.values())
-    ends = links.selectExpr("chain", f"stack(2, {references}, true, {blocks}, false) AS ({references}, {flag})")
+    pointers, blocks = ", ".join(targets), ", ".join(targets.values())
+    ends = links.selectExpr("chain", f"stack(2, {pointers}, true, {blocks}, false) AS ({pointers}, {flag})")
     return ends.groupBy("chain", *targets).agg(F.bool_and(flag).alias(flag)).where(flag)
 
 
@@ -133,4 +133,4 @@ def backfill_ranges(blocks: ChainFrames) -> DataFrame:
     ranges = neighbours.where("previous IS NOT NULL").selectExpr(
         "chain", "previous.position + 1 AS from_position", "coalesce(parent, position - 1) AS to_position"
     )
-    return ranges.where("to_position >= from_position").withColumn("positions", F.expr("to_position - from_position + 1"))
+    return ranges.where("to_position >= from_position").selectExpr("*", "to_position - from_position + 1 AS positions")

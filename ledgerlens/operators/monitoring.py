@@ -34,7 +34,8 @@ def health_report(
 
     An enabled source without metrics is listed as unhealthy.
     """
-    collecting = latest_state(state.where(F.col("id") == MAIN_COLLECTOR)).selectExpr("bool_or(is_running) AS collecting")
+    main_state = latest_state(state.where(F.col("id") == MAIN_COLLECTOR))
+    collecting = main_state.selectExpr("bool_or(is_running) AS collecting")
     expected = collecting.select(F.explode(F.lit(list(enabled)).cast("array<string>")).alias("source"), "collecting")
     sources = (
         union_all([recent_metrics, expected])
@@ -107,7 +108,9 @@ def collection_incidents(metrics: DataFrame, gap: int = 60) -> DataFrame:
     Failures in the same ``gap`` seconds of the clock always share an incident, so only those ticks are put in order.
     """
     failed = metrics.where("error_count > 0").withColumn("tick", period_number("metric_time", gap))
-    ticks = failed.groupBy("source", "tick").agg(F.expr("min(metric_time) AS first"), F.expr("max(metric_time) AS last"))
+    ticks = failed.groupBy("source", "tick").agg(
+        F.min("metric_time").alias("first"), F.max("metric_time").alias("last")
+    )
     starts = with_session_start(ticks, ["source"], "first", "last", gap).select("source", "tick", "started_at")
     messages = (
         lookup_join(failed, starts, ["source", "tick"])

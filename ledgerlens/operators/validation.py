@@ -51,7 +51,8 @@ def _not_a_hash(column: str) -> str:
     return f"unhex({column}) IS NULL OR octet_length({column}) != 64"
 
 
-_SKIPPED_SLOTS = "slot - nvl(parent_slot, 0) - 1"
+# Null if it passes 64 bits, so that one absurd block cannot stop collection.
+_SKIPPED_SLOTS = "try_subtract(try_subtract(slot, nvl(parent_slot, 0)), 1)"
 
 # The protocols' limits and the plausible ranges. A null compares as the default shown, so it can break a second rule.
 RULES: Mapping[ChainTable, Rules] = {
@@ -98,7 +99,7 @@ RULES: Mapping[ChainTable, Rules] = {
             "negative_tx_count": "transaction_count < 0",
         },
         warnings={
-            "many_skipped_slots": f"{_SKIPPED_SLOTS} > 10",
+            "many_skipped_slots": f"nvl({_SKIPPED_SLOTS} > 10, parent_slot < slot)",
             "many_transactions": "transaction_count > 50000",
         },
         measures={"skipped_slots": _SKIPPED_SLOTS, "age_seconds": "age_seconds"},

@@ -10,7 +10,8 @@ SELECT chain, time::DATE AS day,
 FROM (
     SELECT chain, timestamp AS time, true AS is_block, transaction_count FROM {{all_blocks}}
     UNION ALL BY NAME
-    SELECT chain, timestamp AS time, collected_at > timestamp + INTERVAL 1 HOUR AS is_late, fee FROM {{all_transactions}}
+    SELECT chain, timestamp AS time, collected_at > timestamp + INTERVAL 1 HOUR AS is_late, fee
+    FROM {{all_transactions}}
     UNION ALL BY NAME
     SELECT source AS chain, metric_time AS time, error_count FROM collection_metrics
     UNION ALL BY NAME

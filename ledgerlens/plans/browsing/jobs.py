@@ -18,6 +18,7 @@ from ledgerlens.sources.tables import (
     BITCOIN_BLOCKS,
     BLOCK_TABLES,
     COLLECTION_STATE,
+    SOLANA_BLOCKS,
     ChainTable,
 )
 
@@ -27,6 +28,11 @@ def latest_blocks(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
     return browsing.latest_blocks(Store(spark, data_dir).read(BITCOIN_BLOCKS), as_of)
 
 
+def latest_solana_blocks(spark: SparkSession, data_dir: str, below_slot: int | None = None) -> DataFrame:
+    """Show the ten highest Solana blocks, or the ten that come next when paging down from a slot."""
+    return browsing.keyset_page(Store(spark, data_dir).read(SOLANA_BLOCKS), "slot", below_slot)
+
+
 def recent_blocks(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hours: int = 1) -> DataFrame:
     """List all chains' blocks since an hour before ``as_of``. Earlier month folders are not opened."""
     recent = Store(spark, data_dir).read_each(*BLOCK_TABLES, after=as_of - timedelta(hours=hours))

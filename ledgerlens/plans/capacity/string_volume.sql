@@ -1,9 +1,12 @@
 WITH volumes (table_name, row_count, bytes) AS (
     SELECT 'bitcoin_blocks', count(*), sum(strlen(concat(block_hash, merkle_root, previous_block_hash)))
     FROM bitcoin_blocks
-    UNION ALL SELECT 'solana_blocks', count(*), sum(strlen(concat(block_hash, previous_block_hash))) FROM solana_blocks
-    UNION ALL SELECT 'bitcoin_transactions', count(*), sum(strlen(concat(tx_hash, block_hash))) FROM bitcoin_transactions
-    UNION ALL SELECT 'solana_transactions', count(*), sum(strlen(concat(signature, block_hash))) FROM solana_transactions
+    UNION ALL SELECT 'solana_blocks', count(*), sum(strlen(concat(block_hash, previous_block_hash)))
+    FROM solana_blocks
+    UNION ALL SELECT 'bitcoin_transactions', count(*), sum(strlen(concat(tx_hash, block_hash)))
+    FROM bitcoin_transactions
+    UNION ALL SELECT 'solana_transactions', count(*), sum(strlen(concat(signature, block_hash)))
+    FROM solana_transactions
 )
 SELECT table_name, row_count, string_bytes,
     printf(

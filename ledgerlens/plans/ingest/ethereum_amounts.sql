@@ -12,7 +12,8 @@ powers (exponent, worth) AS (
     SELECT exponent + 1, worth + worth FROM powers WHERE exponent < (SELECT 4 * max(length(hex)) FROM amounts)
 ),
 bits AS (SELECT hex, unnest(range(4 * (length(hex) - 2))) AS exponent FROM amounts)
-SELECT hex, sum(if(('0x' || hex[-1 - exponent // 4])::INT >> (exponent % 4) & 1 = 1, worth, 0::BIGNUM))::VARCHAR AS digits
+SELECT hex,
+    sum(if(('0x' || hex[-1 - exponent // 4])::INT >> (exponent % 4) & 1 = 1, worth, 0::BIGNUM))::VARCHAR AS digits
 FROM bits
 JOIN powers USING (exponent)
 GROUP BY hex

@@ -14,7 +14,8 @@ SELECT response_id, cycle_id, collected_at, block, transactions,
             json_extract_string(tx, ['$.blockNumber', '$.gas', '$.nonce', '$.transactionIndex']),
             lambda field: regexp_full_match(field, '0x0*[0-7]?[0-9a-fA-F]{1,15}')))
         AND 2 = len(list_filter(
-            json_extract_string(tx, ['$.value', '$.gasPrice']), lambda field: regexp_full_match(field, '0x[0-9a-fA-F]+')))
+            json_extract_string(tx, ['$.value', '$.gasPrice']),
+            lambda field: regexp_full_match(field, '0x[0-9a-fA-F]+')))
     )) AS sound
 FROM answered
 WHERE 4 = list_count(json_extract_string(block, ['$.hash', '$.parentHash', '$.miner', '$.transactions']))

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from ledgerlens.distributed.frames import gathered_by_day, on_chain, union_all
 from ledgerlens.functions.times import instant
 from ledgerlens.ingest import BITCOIN, CHAINS, ETHEREUM, SOLANA, Chain
-from ledgerlens.ingest.loader import load_responses
+from ledgerlens.ingest.loader import as_collected, load_responses
 from ledgerlens.operators import maintenance
-from ledgerlens.operators.validation import RULES, grade
 from ledgerlens.plans.defaults import output_store
 from ledgerlens.session import cached, in_parallel
 from ledgerlens.sources import tables
@@ -47,11 +46,10 @@ def _records(table: ChainTable, rows: DataFrame, record_id: str, *details: Colum
 
 
 def _graded_records(store: Store, chain: Chain) -> DataFrame:
-    def graded(table: ChainTable) -> DataFrame:
-        rows = grade(store.scan(table), RULES[table], F.col("collected_at"))
-        return _records(table, rows, table.record_id, "quality_level", "quality_score")
-
-    return union_all([graded(chain.blocks), graded(chain.transactions)])
+    return union_all(
+        _records(table, store.scan(as_collected(table)), table.record_id, "quality_level", "quality_score")
+        for table in (chain.blocks, chain.transactions)
+    )
 
 
 def collect_bitcoin(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -81,8 +79,10 @@ def load_monthly_tables(
 
     What arrived before ``cutoff`` is committed first, so a failure in the recent part does not repeat the archive.
     """
-    target = output_store(spark, out_dir, "load_monthly_tables")
-    frames = Store(spark, data_dir).read_each(*tables.STORED_TABLES)
+    source, target = Store(spark, data_dir), output_store(spark, out_dir, "load_monthly_tables")
+    if target.folder.is_same(source.folder):
+        raise ValueError("a store cannot be loaded into itself")
+    frames = source.read_each(*tables.STORED_TABLES)
 
     def archived(table: Table) -> Column:
         return F.col("collected_at" if table.time_column else "updated_at") < instant(cutoff)
@@ -102,14 +102,19 @@ def load_monthly_tables(
 
 
 def merge_landed_blocks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Copy the block tables to a store and add the landed blocks that they lack; ``is_new`` marks the additions."""
+    """Add the landed blocks that the block tables lack; ``is_new`` marks the additions.
+
+    The tables are first copied to ``out_dir``, unless that is the store itself.
+    """
     source, target = Store(spark, data_dir), output_store(spark, out_dir, "merge_landed_blocks")
 
     def merged(chain: Chain) -> DataFrame:
         table = chain.blocks
-        target.append(f"stored-{chain.name}", {table: source.read(table)})
+        if not target.folder.is_same(source.folder):
+            target.append(f"stored-{chain.name}", {table: source.read(table)})
         with cached(chain.normalize_blocks(source.read(chain.responses))) as landed:
-            target.append(unique_batch("landed"), {table: maintenance.unknown_blocks(table, landed, target.read(table))})
+            unknown = maintenance.unknown_blocks(table, landed, target.read(table))
+            target.append(unique_batch("landed"), {table: unknown})
         is_new = F.col("batch").startswith("landed").alias("is_new")
         columns = ["block_hash", "timestamp", "transaction_count", "collected_at"]
         return on_chain(table, target.scan(table), *columns, is_new)
@@ -118,7 +123,7 @@ def merge_landed_blocks(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def merge_landed_solana_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert the landed Solana transactions into the stored ones. Rows without a signature go to a table of their own."""
+    """Upsert the landed Solana transactions into the stored ones, and quarantine rows without a signature."""
     source, target = Store(spark, data_dir), output_store(spark, out_dir, "merge_landed_solana_transactions")
     stored = source.read(tables.SOLANA_TRANSACTIONS)
     landed = snapshot(gathered_by_day(SOLANA.normalize_transactions(source.read(SOLANA.responses)))).rows

@@ -5,7 +5,8 @@ WITH records (table_name, record_id, content, collected_at) AS (
     SELECT 'solana_blocks', slot::VARCHAR, json_array(*COLUMNS(* EXCLUDE (collected_at, source))), collected_at
     FROM solana_blocks
     UNION ALL
-    SELECT 'ethereum_blocks', block_number::VARCHAR, json_array(*COLUMNS(* EXCLUDE (collected_at, source))), collected_at
+    SELECT 'ethereum_blocks', block_number::VARCHAR, json_array(*COLUMNS(* EXCLUDE (collected_at, source))),
+        collected_at
     FROM ethereum_blocks
     UNION ALL
     SELECT 'bitcoin_transactions', tx_hash, json_array(*COLUMNS(* EXCLUDE (collected_at, source))), collected_at

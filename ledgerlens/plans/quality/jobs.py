@@ -25,7 +25,8 @@ from ledgerlens.sources.tables import (
 
 def _grades(store: Store, table: ChainTable, as_of: datetime, *identity: str) -> DataFrame:
     rules = validation.RULES[table]
-    return validation.grade(store.read(table), rules, as_of).select(*identity, *validation.GRADE_COLUMNS, *rules.measures)
+    graded = validation.grade(store.read(table), rules, as_of)
+    return graded.select(*identity, *validation.GRADE_COLUMNS, *rules.measures)
 
 
 def validate_bitcoin_blocks(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH blocks AS (
-    SELECT chain, position, coalesce(block_hash, '') AS block_hash, max(transaction_count) AS declared, true AS has_block
+    SELECT chain, position, coalesce(block_hash, '') AS block_hash, max(transaction_count) AS declared,
+        true AS has_block
     FROM {{all_blocks}}
     GROUP BY 1, 2, 3
 ),

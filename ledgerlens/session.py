@@ -22,7 +22,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column operation takes longer than running a small report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Collecting three chains takes more generated classes than Spark keeps by default, so each batch would compile anew.
+    # Collection uses more generated classes than Spark keeps by default, so each batch would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
@@ -44,7 +44,7 @@ class Tunable:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-BROADCAST_BYTES = Tunable("spark.ledgerlens.broadcastBytes", 32 * 1024**2)
+BROADCAST_BYTES = Tunable("spark.ledgerlens.broadcastBytes", 64 * 1024**2)
 HOT_KEY_ROWS = Tunable("spark.ledgerlens.hotKeyRows", 100_000)
 GRAPH_CHUNK_ROWS = Tunable("spark.ledgerlens.graphChunkRows", 500_000)
 REPLAY_BYTES_PER_CORE = Tunable("spark.ledgerlens.replayBytesPerCore", 256 * 1024**2)

@@ -20,6 +20,9 @@ class Folder:
         self._system = self._new_path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.root = root.rstrip("/")
 
+    def is_same(self, other: Folder) -> bool:
+        return self._system.makeQualified(self._at("")).equals(other._system.makeQualified(other._at("")))
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 

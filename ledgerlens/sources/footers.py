@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -12,29 +12,27 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.distributed.frames import union_all
 from ledgerlens.sources.store import Store
 from ledgerlens.sources.tables import Table
 
+CHUNK_FIGURES = ("row_count", "null_count", "raw_bytes", "stored_bytes")
 FOOTER_SCHEMA = (
     "table_name string, path string, file_bytes bigint, row_count bigint, "
-    "chunks array<struct<column_name:string, row_count:bigint, null_count:bigint, raw_bytes:bigint, stored_bytes:bigint>>"
+    f"chunks array<struct<column_name:string, {', '.join(f'{name}:bigint' for name in CHUNK_FIGURES)}>>"
 )
 
 
-def read_footers(store: Store, tables: Iterable[Table]) -> DataFrame:
+def read_footers(store: Store, tables: Collection[Table]) -> DataFrame:
     """One row per data file of the tables.
 
     ``chunks`` has an entry per row group and column. Its ``null_count`` is null if the writer did not record one.
     """
     spark = store.spark
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = union_all(
-        listing.load(store.data_paths(table)).select(F.lit(table.name).alias("table_name"), "path", "length")
-        for table in tables
-    )
-    figures = ("row_count", "null_count", "raw_bytes", "stored_bytes")
-    chunk_type = pa.struct({"column_name": pa.string()} | dict.fromkeys(figures, pa.int64()))
+    paths = [path for table in tables for path in store.data_paths(table)]
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    table_name = F.regexp_extract("path", rf".*/({'|'.join(table.name for table in tables)})\.parquet(/|$)", 1)
+    files = listing.select(table_name.alias("table_name"), "path", "length")
+    chunk_type = pa.struct({"column_name": pa.string()} | dict.fromkeys(CHUNK_FIGURES, pa.int64()))
 
     def footer_of(path: str) -> pq.FileMetaData:
         # Hadoop's paths are not percent-encoded, and it has a scheme of its own for S3.

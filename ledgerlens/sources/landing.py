@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.sources.files import Folder
 from ledgerlens.sources.tables import Table
 
 FILE_FORMATS = ("parquet", "json")
@@ -17,6 +18,10 @@ _OPTIONS = {"recursiveFileLookup": "true", "mode": "FAILFAST", "timeZone": "UTC"
 _ANY_FILE_AGE = "36500d"
 
 
+def has_landed(spark: SparkSession, folder: str, table: Table, file_format: str = "parquet") -> bool:
+    return Folder(spark, folder).exists(f"{table.name}.{file_format}")
+
+
 def read_landed(spark: SparkSession, folder: str, table: Table, file_format: str = "parquet") -> DataFrame:
     reader = spark.read.format(file_format).schema(table.schema).options(**_OPTIONS)
     return reader.load(f"{folder}/{table.name}.{file_format}")

@@ -24,8 +24,8 @@ def start_stream(
 ) -> StreamingQuery:
     """Call ``load(batch, rows)`` every ``interval`` seconds or, without an interval, until the input is used up.
 
-    The checkpoint lies in the store, and ``load`` commits to it under the batch's name. A batch that is replayed after a
-    stop has the same name and is skipped, so every row takes effect exactly once.
+    The checkpoint lies in the store, and ``load`` commits to it under the batch's name. A batch that is replayed
+    after a stop has the same name and is skipped, so every row takes effect exactly once.
     """
 
     def load_once(rows: DataFrame, number: int) -> None:

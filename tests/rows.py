@@ -1,4 +1,4 @@
-"""Small tables for tests. A row is given by the columns in which it differs from a clean one. All values are made up."""
+"""Small tables made up for tests. A row is given by the columns in which it differs from a clean one."""
 
 from __future__ import annotations
 

@@ -63,7 +63,8 @@ def test_nulls_are_counted_from_the_data_where_a_writer_recorded_none(spark, tmp
 
 
 def test_savings_are_priced_per_gibibyte(spark):
-    chunk = f"struct('nonce' column_name, 9L row_count, 0L null_count, {2560 * 1024**3} raw_bytes, {350 * 1024**3} stored_bytes)"
+    sizes = f"{2560 * 1024**3} AS raw_bytes, {350 * 1024**3} AS stored_bytes"
+    chunk = f"struct('nonce' AS column_name, 9L AS row_count, 0L AS null_count, {sizes})"
     footers = spark.sql(f"SELECT 'bitcoin_blocks' AS table_name, array({chunk}) AS chunks")
     report = capacity.with_readable_sizes(capacity.table_storage(footers, [BITCOIN_BLOCKS], Decimal("0.023")))
     figures = values(report, "saved_percent", "compression_ratio", "usd_saved_per_month", "raw_size", "stored_size")
@@ -79,6 +80,7 @@ def test_month_folders_are_described_as_they_lie_on_disk(spark, odd_dir, tmp_pat
         rows[folder] += pq.read_metadata(path).num_rows
         files[folder] += 1
         size[folder] += path.stat().st_size
-    assert {row[:2]: row[2:] for row in written} == {folder: (rows[folder], files[folder], size[folder]) for folder in rows}
+    on_disk = {folder: (rows[folder], files[folder], size[folder]) for folder in rows}
+    assert {row[:2]: row[2:] for row in written} == on_disk
     assert rows.total() == sum(len(pq.read_table(f"{odd_dir}/{table.name}.parquet")) for table in CHAIN_TABLES)
     assert set(jobs.partition_storage(spark, str(tmp_path)).collect()) == set(written)

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from ledgerlens.ingest import ETHEREUM, SOLANA
 from ledgerlens.operators.run_state import Limits, latest_state
+from ledgerlens.plans.catalog import sql_statement
 from ledgerlens.plans.streams import jobs
 from ledgerlens.sources.store import Store
 from ledgerlens.sources.tables import COLLECTION_METRICS, COLLECTION_STATE
@@ -20,7 +21,6 @@ from tests import responses as api
 from tests.comparing import assert_same_rows, sql_result
 from tests.failing import OUTAGE, commits_fail
 from tests.rows import at, frame, land, values
-from ledgerlens.plans.catalog import sql_statement
 
 QUICK = CollectionOptions(chains=(SOLANA,), interval=0.1)
 PATIENCE_SECONDS = 180
@@ -64,7 +64,9 @@ def test_another_process_can_stop_a_run_but_not_the_one_after_it(store, tmp_path
     assert not following.stop_requested()
 
 
-@pytest.mark.parametrize(("limits", "reason"), [(Limits(duration=timedelta(seconds=1)), "time"), (Limits(size_bytes=1), "size")])
+@pytest.mark.parametrize(
+    ("limits", "reason"), [(Limits(duration=timedelta(seconds=1)), "time"), (Limits(size_bytes=1), "size")]
+)
 def test_a_run_stops_by_itself_at_a_limit_even_with_work_waiting(store, tmp_path, limits, reason):
     for slot in range(20, 40):
         land_slots(tmp_path, slot, slot)

@@ -61,7 +61,8 @@ def test_a_session_may_last_for_days_and_ends_only_after_more_than_the_gap(spark
 
 
 def test_the_first_row_of_a_key_puts_nulls_last_and_stays_whole(spark):
-    rows = local_frame(spark, "key string, a int, b int", [(None, None, 0), (None, 2, None), (None, 2, 9), ("k", None, 1)])
+    candidates = [(None, None, 0), (None, 2, None), (None, 2, 9), ("k", None, 1)]
+    rows = local_frame(spark, "key string, a int, b int", candidates)
     assert values(first_per_key(rows, ["key"], ["a", "b"], n=F.count("*")), "key", "a", "b", "n") == [
         (None, 2, 9, 3),
         ("k", None, 1, 1),
@@ -93,7 +94,8 @@ def test_a_day_that_holds_a_third_of_the_rows_is_gathered_in_several_tasks(spark
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     })
-    rows = session.range(0, 30_000, numPartitions=20).selectExpr("id", "timestamp(if(id % 3 = 0, 0, id * 900)) timestamp")
+    time = "timestamp(if(id % 3 = 0, 0, id * 900)) AS timestamp"
+    rows = session.range(0, 30_000, numPartitions=20).selectExpr("id", time)
     assert largest_task_share(gathered_by_day(rows)) < 0.1
 
 
@@ -123,7 +125,7 @@ def test_numbered_pages_are_slices_of_the_sorted_table(spark):
     random = Random(3)
     times = [random.choice([None, 0, 0, -random.randrange(20_000), -random.randrange(10**7)]) for _ in range(205)]
     ordered = sorted(enumerate(times), key=lambda row: (row[1] is None, -(row[1] or 0), row[0]))
-    rows = local_frame(spark, "id int, time timestamp", [(n, None if t is None else at(t)) for n, t in enumerate(times)])
+    rows = local_frame(spark, "id int, time timestamp", enumerate(None if t is None else at(t) for t in times))
     pages = [2, 9, 10, 15, 21, 22]
     assert values(numbered_pages(rows, "time", pages), "row_no", "page", "id") == [
         (place + 1, place // 10 + 1, row[0]) for place, row in enumerate(ordered) if place // 10 + 1 in pages

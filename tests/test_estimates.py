@@ -7,8 +7,8 @@ import pytest
 from ledgerlens.operators.capacity import cardinality_profile
 from ledgerlens.operators.fees import daily_fee_percentiles
 from ledgerlens.plans.analytics import jobs as analytics
-from ledgerlens.plans.ingest import jobs as ingest
 from ledgerlens.plans.catalog import sql_statement
+from ledgerlens.plans.ingest import jobs as ingest
 from ledgerlens.sources.tables import SOLANA_TRANSACTIONS
 from tests.comparing import sql_result
 from tests.rows import frame
@@ -55,19 +55,20 @@ def test_endpoint_latency(request, spark, tables):
         f"FROM ({sql_statement('readable_responses')}) GROUP BY 1, 2 ORDER BY 1, 2",
         data_dir,
     )
-    for row, (*counts, durations) in zip(sorted(ingest.endpoint_latency(spark, data_dir).collect()), groups, strict=True):
+    rows = sorted(ingest.endpoint_latency(spark, data_dir).collect())
+    for row, (*counts, durations) in zip(rows, groups, strict=True):
         assert list(row[:5]) == counts
         assert_estimates(row[5:], (0.5, 0.95, 0.99), durations)
 
 
 def test_cardinalities_count_empty_text_but_not_nulls(spark):
-    changes = [{"block_hash": "", "status": ""}, {"block_hash": None, "status": None}, {"slot": 0}, {"status": "Success"}]
+    changes = [{"block_hash": text, "status": text} for text in ("", None)] + [{"slot": 0}, {"status": "Success"}]
     assert cardinality_profile(frame(spark, SOLANA_TRANSACTIONS, *changes)).collect() == [(2, 2, 4, 3, 75.0)]
     assert cardinality_profile(frame(spark, SOLANA_TRANSACTIONS)).collect() == [(0, 0, 0, 0, None)]
 
 
 def test_large_cardinalities_are_within_three_percent(spark):
-    rows = spark.range(600_000).selectExpr("string(id DIV 2) AS block_hash", "id DIV 5 AS slot", "string(id % 3) AS status")
+    rows = spark.range(600_000).selectExpr("string(id DIV 2) block_hash", "id DIV 5 slot", "string(id % 3) status")
     profile = cardinality_profile(rows).first()
     assert profile[:2] == pytest.approx((300_000, 120_000), rel=0.03)
     assert profile[2:4] == (600_000, 3)

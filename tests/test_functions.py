@@ -66,7 +66,7 @@ def test_calendar_arithmetic_ignores_the_session_time_zone(strained):
         times.utc_date("x"), times.month_number("x"), times.period_start("x", times.WEEK), times.iso_text("x")
     )
     expected = {
-        datetime(2023, 12, 31, 23, 59, 59): (date(2023, 12, 31), 202312, datetime(2023, 12, 25), "2023-12-31T23:59:59Z"),
+        datetime(2023, 12, 31, 23, 59): (date(2023, 12, 31), 202312, datetime(2023, 12, 25), "2023-12-31T23:59:00Z"),
         datetime(2024, 1, 1): (date(2024, 1, 1), 202401, datetime(2024, 1, 1), "2024-01-01T00:00:00Z"),
         datetime(1969, 12, 31, 23, 0, 1): (date(1969, 12, 31), 196912, datetime(1969, 12, 29), "1969-12-31T23:00:01Z"),
         None: (None, None, None, None),
@@ -113,7 +113,8 @@ def test_a_body_is_valid_exactly_if_it_is_one_json_value(spark):
     # Made up, and cut off at every place.
     whole = '{"a": [1, -2.5e3, {"b": "x\\"}\\u00e9"}, null],\n"c": {"d": [true]}}'
     bodies = [whole[:length] for length in range(len(whole) + 1)]
-    bodies += [f"{whole}}}", f"{whole},", f"{whole} {whole}", f" {whole}\n", "null", "7", "1,2", "NaN", "{'a': 1}", "01"]
+    bodies += [f"{whole}}}", f"{whole},", f"{whole} {whole}", f" {whole}\n"]
+    bodies += ["null", "7", "1,2", "NaN", "{'a': 1}", "01"]
     rows = local_frame(spark, "body string", zip(bodies))
     skimmed = parse_body(rows, {}, "'any'", "valid")
     assert {row.body: row.valid for row in skimmed.collect()} == {body: is_json(body) for body in bodies}

@@ -12,7 +12,7 @@ from ledgerlens.sources.tables import BITCOIN_TRANSACTIONS, DATA_QUALITY, QUARAN
 from tests import responses as api
 from tests.comparing import assert_matches_sql
 from tests.failing import OUTAGE, commits_fail
-from tests.rows import NOW, at, frame, values
+from tests.rows import ALL_TABLES, NOW, at, frame, values
 
 
 def load(store, chain, *polls, first_cycle=1, **options):
@@ -56,7 +56,8 @@ def test_a_later_batch_adds_old_slots_but_no_known_ones(store):
 
 def test_records_are_graded_as_of_their_collection(store):
     load(store, SOLANA, [api.solana_block(20) | {"fetched_at": at(-61)}], [api.solana_block(21)])
-    assert values(store.read(DATA_QUALITY), "record_id", "issues", "detected_at") == [("20", "future_timestamp", at(-61))]
+    logged = values(store.read(DATA_QUALITY), "record_id", "issues", "detected_at")
+    assert logged == [("20", "future_timestamp", at(-61))]
 
 
 def test_sampled_loading_keeps_the_declared_count(store):
@@ -86,6 +87,18 @@ def test_a_job_that_died_halfway_can_be_run_again(spark, odd_dir, tmp_path, job,
     assert_matches_sql(job(spark, odd_dir, str(tmp_path)), job.__name__, odd_dir)
 
 
+def test_blocks_can_be_merged_in_place(spark, store):
+    landed = api.numbered([api.solana_block(100, blockhash="known")], [api.solana_block(101, blockhash="rival")])
+    stored = [{"block_hash": "known"}, {"slot": 101, "block_hash": None}]
+    store.create(ALL_TABLES)
+    store.append("first", {
+        SOLANA.responses: frame(spark, SOLANA.responses, *landed),
+        SOLANA.blocks: frame(spark, SOLANA.blocks, *stored),
+    })
+    merged = jobs.merge_landed_blocks(spark, store.folder.root, f"file://{store.folder.root}/")
+    assert values(merged, "block_hash", "is_new") == [(None, False), ("known", False), ("rival", True)]
+
+
 def test_an_upsert_in_place_can_be_repeated_and_keeps_what_it_set_aside(spark, store):
     landed = [api.solana_block(100, transactions=[api.solana_transaction("clean", fee=7), {"meta": {"fee": 1}}])]
     stored = [{}, {"slot": 5}, {"signature": "", "fee": 2}]

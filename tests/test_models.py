@@ -91,10 +91,8 @@ def test_spending_patterns_explain_most_of_the_variance(request, spark, tables):
 
 def test_fewer_shapes_than_clusters_are_their_own_centres(spark):
     rows = frame(spark, BITCOIN_TRANSACTIONS, {}, {}, {"input_count": 0}, {"input_count": -1}, {"output_count": None})
-    assert values(cluster_spending(rows), "input_count", "transactions", "cluster", "round(expm1(centre_inputs), 9)") == [
-        (0, 1, 0, 0.0),
-        (1, 2, 1, 1.0),
-    ]
+    shapes = values(cluster_spending(rows), "input_count", "transactions", "cluster", "round(expm1(centre_inputs), 9)")
+    assert shapes == [(0, 1, 0, 0.0), (1, 2, 1, 1.0)]
 
 
 def test_a_block_that_passes_every_rule_can_still_be_the_greatest_anomaly(spark):
@@ -104,7 +102,8 @@ def test_a_block_that_passes_every_rule_can_still_be_the_greatest_anomaly(spark)
         count = int(math.exp(random.uniform(1, 8)))
         size = int(count * random.uniform(250, 330))
         time = at(600 * (height - 300) + random.randrange(300))
-        blocks.append({"block_height": height, "timestamp": time, "size": size, "weight": 3 * size, "transaction_count": count})
+        figures = {"size": size, "weight": 3 * size, "transaction_count": count}
+        blocks.append({"block_height": height, "timestamp": time, **figures})
         transactions.append({"block_height": height, "fee": random.randrange(2000, 6000)})
     # Made up: each figure is ordinary, but so few transactions cannot fill so large a block.
     blocks[120] |= {"size": 900_000, "weight": 2_700_000, "transaction_count": 3}

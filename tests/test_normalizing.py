@@ -165,7 +165,7 @@ def test_each_response_is_judged_by_its_own_protocol(spark, chain):
 
 
 def test_the_quarantine_summary_counts_each_response_once(spark):
-    responses = landed(spark, SOLANA, [TIMEOUT], [TIMEOUT | {"fetched_at": at(9)}], [{"body": ""}], [api.solana_block(1)])
+    responses = landed(spark, SOLANA, [TIMEOUT, TIMEOUT | {"fetched_at": at(9)}, {"body": ""}, api.solana_block(1)])
     assert sorted(cycles.quarantine_summary({SOLANA: responses.union(responses)}).collect()) == [
         ("solana", "tip", "invalid_json", 1, NOW, NOW),
         ("solana", "tip", "transport_error", 2, NOW, at(9)),

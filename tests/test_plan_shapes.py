@@ -74,6 +74,7 @@ def test_decoding_is_small_enough_to_be_compiled(unadapted, sample_dir, chain):
 
 @pytest.mark.parametrize("chain", CHAINS, ids=lambda chain: chain.name)
 def test_a_transaction_s_row_does_not_carry_its_block_s_whole_list(plan, chain):
-    explosions = re.findall(r"Generate (?:posexplode|inline)\((?!array).*\), \[(.*?)\]", plan(f"normalize_{chain.transactions.name}"))
+    carried_columns = r"Generate (?:posexplode|inline)\((?!array).*\), \[(.*?)\]"
+    explosions = re.findall(carried_columns, plan(f"normalize_{chain.transactions.name}"))
     assert explosions
     assert not re.search("listing|transactions", "".join(explosions))

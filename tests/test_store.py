@@ -85,7 +85,8 @@ def test_tables_can_be_listed_described_and_queried_by_name(spark, tmp_path):
     store.append("first", blocks(session, 1, 2))
     store.register_views()
     assert values(session.sql("SHOW TABLES"), "tableName") == ["bitcoin_blocks"]
-    assert [row.col_name for row in session.sql("DESCRIBE bitcoin_blocks").collect()] == [*BITCOIN_BLOCKS.columns, "month"]
+    described = session.sql("DESCRIBE bitcoin_blocks").collect()
+    assert [row.col_name for row in described] == [*BITCOIN_BLOCKS.columns, "month"]
     assert session.sql("SELECT sum(block_height) FROM bitcoin_blocks WHERE month = 202401").first()[0] == 3
 
 
@@ -100,7 +101,8 @@ def test_a_table_can_be_replaced_by_rows_computed_from_it(spark, store):
 
 
 def test_compaction_merges_small_batches_and_spares_a_much_larger_one(spark, store):
-    store.append("large", {BITCOIN_BLOCKS: frame(spark, BITCOIN_BLOCKS, *({"timestamp": at(days=31 * n)} for n in range(9)))})
+    nine_months = ({"timestamp": at(days=31 * month)} for month in range(9))
+    store.append("large", {BITCOIN_BLOCKS: frame(spark, BITCOIN_BLOCKS, *nine_months)})
     for height in range(3):
         store.append(f"block-{height}", blocks(spark, height))
     assert store.compact(BITCOIN_BLOCKS, at_least=4) == 0
@@ -138,10 +140,9 @@ def test_a_folder_name_may_hold_spaces_and_commas(spark, tmp_path):
 
 def test_each_publication_is_a_new_edition_that_reads_back_unchanged(strained, tmp_path):
     rows = [(2**63 - 1, 'é𝄞 "a"\n', DECEMBER), (None, "", None), (0, None, datetime(1500, 1, 1, 0, 0, 0, 5))]
+    original = local_frame(strained, "n bigint, text string, time timestamp", rows)
     for _ in range(2):
-        assert publish(local_frame(strained, "n bigint, text string, time timestamp", rows), str(tmp_path)).exceptAll(
-            local_frame(strained, "n bigint, text string, time timestamp", rows)
-        ).isEmpty()
+        assert values(publish(original, str(tmp_path)), *original.columns) == values(original, *original.columns)
     editions = sorted(tmp_path.iterdir())
     lines = [json.loads(line) for file in editions[-1].glob("*.json") for line in file.read_bytes().splitlines()]
     assert (len(editions), len(lines)) == (2, 3)

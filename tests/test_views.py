@@ -42,7 +42,7 @@ def test_each_block_is_passed_on_once_across_a_crash(spark, odd_dir, tmp_path):
         f"FROM ({sql_statement('all_blocks')})",
         odd_dir,
     )
-    rows = values(passed, "chain", "position", "block_hash", "bigint(timestamp)", "transaction_count", "bigint(collected_at)")
+    rows = values(passed, *passed.columns[:3], "bigint(timestamp)", "transaction_count", "bigint(collected_at)")
     assert_same_rows((row[:3] for row in rows), {row[:3] for row in arrived})
     assert set(rows) <= set(arrived)
 
