@@ -117,9 +117,13 @@ class Bitcoin(Chain):
 
 
 def _first_answers(decoded: DataFrame, kind: str, content: str, *further_keys: str) -> DataFrame:
-    """The first usable content of a kind for each cycle and requested key, with its ``response_id``."""
+    """The first usable content of a kind for each cycle and requested key, with its ``response_id``.
+
+    Joins with it are merged: it is sorted already, and Spark would broadcast id lists whose size it cannot estimate.
+    """
     return (
         decoded.where(f"kind = '{kind}' AND {content} IS NOT NULL")
         .groupBy("cycle_id", "key", *further_keys)
         .agg(F.expr(f"min_by({content}, response_id) AS {content}"), F.expr("min(response_id) AS response_id"))
+        .hint("merge")
     )

@@ -15,5 +15,6 @@ SELECT
     json_extract_string(ids.doc, '$[*]') AS txids
 FROM {{complete_bitcoin_headers}} AS header
 JOIN {{readable_responses}} AS ids USING (chain, cycle_id, key)
-WHERE ids.kind = 'txids' AND ids.error IS NULL AND ids.http_status < 400 AND json_type(ids.doc) = 'ARRAY'
+WHERE header.position IS NOT NULL
+    AND ids.kind = 'txids' AND ids.error IS NULL AND ids.http_status < 400 AND json_type(ids.doc) = 'ARRAY'
 QUALIFY row_number() OVER (PARTITION BY header.position ORDER BY header.response_id, ids.response_id) = 1

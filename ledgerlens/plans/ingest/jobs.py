@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.distributed.frames import on_chain, union_all
 from ledgerlens.ingest import BITCOIN, CHAINS, ETHEREUM, SOLANA, Chain, cycles
+from ledgerlens.ingest.reading import read_responses
 from ledgerlens.session import cached, in_parallel
 from ledgerlens.sources.scratch import snapshot
 from ledgerlens.sources.store import Store
@@ -14,13 +15,19 @@ from ledgerlens.sources.tables import BLOCK_TABLES, SAMPLE_SIZES
 
 
 def _responses(spark: SparkSession, data_dir: str, chain: Chain) -> DataFrame:
-    return Store(spark, data_dir).read(chain.responses)
+    return read_responses(Store(spark, data_dir), chain)
 
 
 def _all_responses(spark: SparkSession, data_dir: str) -> dict[Chain, DataFrame]:
     return {chain: _responses(spark, data_dir, chain) for chain in CHAINS}
 
 
+def _envelopes(spark: SparkSession, data_dir: str) -> dict[Chain, DataFrame]:
+    """The responses as they lie, for jobs that parse no blocks."""
+    store = Store(spark, data_dir)
+    return {chain: store.read(chain.responses) for chain in CHAINS}
+
+
 def response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every response whether it succeeded, failed, or asked for something that is not there yet."""
     return cycles.response_outcomes(_all_responses(spark, data_dir))
@@ -86,12 +93,12 @@ def cycle_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def endpoint_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how slow each API endpoint is, and how often it throttles or fails."""
-    return cycles.endpoint_latency(_all_responses(spark, data_dir))
+    return cycles.endpoint_latency(_envelopes(spark, data_dir))
 
 
 def collection_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many blocks each chain's store is behind the highest tip that its node reported."""
-    return cycles.collection_lag(_all_responses(spark, data_dir), Store(spark, data_dir).read_each(*BLOCK_TABLES))
+    return cycles.collection_lag(_envelopes(spark, data_dir), Store(spark, data_dir).read_each(*BLOCK_TABLES))
 
 
 def pending_heights(spark: SparkSession, data_dir: str) -> DataFrame:

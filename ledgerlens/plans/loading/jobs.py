@@ -14,6 +14,7 @@ from ledgerlens.distributed.frames import gathered_by_day, on_chain, union_all
 from ledgerlens.functions.times import instant
 from ledgerlens.ingest import BITCOIN, CHAINS, ETHEREUM, SOLANA, Chain
 from ledgerlens.ingest.loader import as_collected, load_responses
+from ledgerlens.ingest.reading import read_responses
 from ledgerlens.operators import maintenance
 from ledgerlens.plans.defaults import output_store
 from ledgerlens.session import cached, in_parallel
@@ -36,7 +37,7 @@ UNSIGNED_TRANSACTIONS = Table(
 
 def _collect(spark: SparkSession, data_dir: str, out_dir: str | None, chain: Chain) -> Store:
     target = output_store(spark, out_dir, f"collect_{chain.name}")
-    load_responses(chain, Store(spark, data_dir).read(chain.responses), target, unique_batch(chain.name))
+    load_responses(chain, read_responses(Store(spark, data_dir), chain), target, unique_batch(chain.name))
     return target
 
 
@@ -112,7 +113,7 @@ def merge_landed_blocks(spark: SparkSession, data_dir: str, out_dir: str | None
         table = chain.blocks
         if not target.folder.is_same(source.folder):
             target.append(f"stored-{chain.name}", {table: source.read(table)})
-        with cached(chain.normalize_blocks(source.read(chain.responses))) as landed:
+        with cached(chain.normalize_blocks(read_responses(source, chain))) as landed:
             unknown = maintenance.unknown_blocks(table, landed, target.read(table))
             target.append(unique_batch("landed"), {table: unknown})
         is_new = F.col("batch").startswith("landed").alias("is_new")
@@ -126,7 +127,7 @@ def merge_landed_solana_transactions(spark: SparkSession, data_dir: str, out_dir
     """Upsert the landed Solana transactions into the stored ones, and quarantine rows without a signature."""
     source, target = Store(spark, data_dir), output_store(spark, out_dir, "merge_landed_solana_transactions")
     stored = source.read(tables.SOLANA_TRANSACTIONS)
-    landed = snapshot(gathered_by_day(SOLANA.normalize_transactions(source.read(SOLANA.responses)))).rows
+    landed = snapshot(gathered_by_day(SOLANA.normalize_transactions(read_responses(source, SOLANA)))).rows
     target.create([UNSIGNED_TRANSACTIONS])
     set_aside = target.read(UNSIGNED_TRANSACTIONS)
     unsigned = union_all([stored, landed]).where("signature = ''").withColumns({

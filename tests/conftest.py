@@ -9,30 +9,14 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ledgerlens import Store, build_session
-from ledgerlens.session import BROADCAST_BYTES, GRAPH_CHUNK_ROWS, HOT_KEY_ROWS
 from tests.odd_tables import odd_tables
 from tests.rows import ALL_TABLES, write_tables
+from tests.sessions import STRAINED_SETTINGS, session_with
 
 # Collected timestamps come back in the local time of this process.
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-# These make a few dozen rows take the paths meant for billions, in a time zone that is not even a whole hour off.
-STRAINED_SETTINGS = {
-    BROADCAST_BYTES.key: "0",
-    HOT_KEY_ROWS.key: "3",
-    GRAPH_CHUNK_ROWS.key: "32",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.session.timeZone": "Asia/Kathmandu",
-}
-
-
-def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
-    session = spark.newSession()
-    for key, value in settings.items():
-        session.conf.set(key, value)
-    return session
-
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:

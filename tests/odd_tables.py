@@ -28,6 +28,7 @@ _LOWEST = 824_970
 
 def odd_tables(seed: int = 7) -> dict[Table, list[dict]]:
     maker = _Maker(seed)
+    without_height = responses.numbered([row | {"position": None} for row in responses.bitcoin_cycle(1)], first_cycle=0)
     made = {
         tables.BITCOIN_BLOCKS: [maker.bitcoin_block() for _ in range(150)],
         tables.BITCOIN_TRANSACTIONS: [maker.bitcoin_transaction() for _ in range(300)],
@@ -38,7 +39,7 @@ def odd_tables(seed: int = 7) -> dict[Table, list[dict]]:
         tables.COLLECTION_METRICS: [maker.metric() for _ in range(300)],
         tables.COLLECTION_STATE: [maker.state(seq) for seq in range(120)],
         tables.DATA_QUALITY: [maker.finding() for _ in range(200)],
-        tables.BITCOIN_RESPONSES: maker.landed([maker.bitcoin_cycle() for _ in range(70)]),
+        tables.BITCOIN_RESPONSES: maker.landed([maker.bitcoin_cycle() for _ in range(70)]) + without_height,
         tables.SOLANA_RESPONSES: maker.landed([maker.solana_cycle() for _ in range(70)]),
         tables.ETHEREUM_RESPONSES: maker.landed([maker.ethereum_cycle() for _ in range(70)]),
     }

@@ -18,8 +18,8 @@ from ledgerlens.distributed.repeats import split_repeats
 from ledgerlens.distributed.sequences import position_band, with_earlier, with_previous, with_session_start
 from ledgerlens.operators.browsing import keyset_page, numbered_pages
 from ledgerlens.session import BROADCAST_BYTES, HOT_KEY_ROWS
-from tests.conftest import session_with
 from tests.rows import at, local_frame, values
+from tests.sessions import session_with
 
 
 def largest_task_share(rows) -> float:

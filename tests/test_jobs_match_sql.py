@@ -11,7 +11,7 @@ import pytest
 
 from ledgerlens.plans.catalog import all_jobs, sql_statements
 from tests.comparing import assert_same_rows, plan_of, sql_result
-from tests.conftest import STRAINED_SETTINGS, session_with
+from tests.sessions import STRAINED_SETTINGS, session_with
 
 STATEMENTS = sql_statements()
 SETTINGS = {"sample_dir": {}, "odd_dir": STRAINED_SETTINGS, "empty_dir": {}}

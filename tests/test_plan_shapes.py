@@ -7,10 +7,11 @@ import re
 import pytest
 
 from ledgerlens import Store
-from ledgerlens.ingest import CHAINS
+from ledgerlens.ingest import CHAINS, SOLANA, reading
 from ledgerlens.plans.catalog import all_jobs
 from tests.comparing import plan_of
-from tests.conftest import session_with
+from tests.rows import write_tables
+from tests.sessions import session_with
 
 # The JVM interprets a method with more bytecode than this instead of compiling it.
 LARGEST_COMPILED_METHOD = 8000
@@ -78,3 +79,11 @@ def test_a_transaction_s_row_does_not_carry_its_block_s_whole_list(plan, chain):
     explosions = re.findall(carried_columns, plan(f"normalize_{chain.transactions.name}"))
     assert explosions
     assert not re.search("listing|transactions", "".join(explosions))
+
+
+@pytest.mark.parametrize(("files", "shuffled"), [(1, True), (8, False)])
+def test_responses_are_shuffled_only_if_one_task_would_parse_them_all(spark, tmp_path, monkeypatch, files, shuffled):
+    monkeypatch.setattr(reading, "_SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    store = Store(spark, write_tables(tmp_path, {SOLANA.responses: [{}] * 8}, files))
+    assert ("Exchange" in plan_of(reading.read_responses(store, SOLANA))) == shuffled
