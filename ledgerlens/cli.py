@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import ast
 import inspect
+import signal
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
@@ -76,7 +77,11 @@ def start(arguments: Namespace) -> None:
         max_files=arguments.max_files,
     )
     with CollectionRun(_store(arguments), arguments.landing, options) as collection:
-        collection.wait()
+        usual_handler = signal.signal(signal.SIGTERM, lambda *_: collection.request_stop())
+        try:
+            collection.wait()
+        finally:
+            signal.signal(signal.SIGTERM, usual_handler)
     print(f"stopped: {collection.stop_reason}")
     if collection.failures:
         raise CommandError(f"collection failed for {', '.join(collection.failures)}")

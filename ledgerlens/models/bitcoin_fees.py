@@ -1,7 +1,8 @@
 """Predicts a Bitcoin transaction's fee from its shape and from how congested its block is.
 
-Fees are set per unit of weight and vary by factors, so the model is a regression on the logarithm of the fee rate.
-It is solved by the normal equations, which take one pass over the data and no shuffle.
+Fees are set per unit of weight and vary by factors, so the model is a regression on the logarithm of the fee rate. It
+is fitted to each block's means. That takes one pass over the transactions and no join with them, and it keeps a flooded
+block from outweighing all others.
 """
 
 from __future__ import annotations
@@ -13,12 +14,15 @@ from pyspark.sql import functions as F
 from ledgerlens.distributed.joins import lookup_join
 from ledgerlens.models.linear import LinearScore, fit_linear, is_held_out, with_features
 from ledgerlens.operators.fees import FULL_BLOCK_WEIGHT
+from ledgerlens.sources.scratch import snapshot
 
 _FULLNESS = f"least(nvl(block_weight, 0) / {FULL_BLOCK_WEIGHT}, 1)"
-FEATURES = {
+SHAPE_FEATURES = {
     "log_weight": "ln(weight)",
     "log_inputs": "log1p(greatest(input_count, 0))",
     "log_outputs": "log1p(greatest(output_count, 0))",
+}
+CONGESTION_FEATURES = {
     "fullness": _FULLNESS,
     "fullness_squared": f"{_FULLNESS} * {_FULLNESS}",
     "fullness_unknown": "block_weight IS NULL",
@@ -26,33 +30,45 @@ FEATURES = {
     "block_transactions_unknown": "block_transactions IS NULL",
 }
 
+# A block counts for as many transactions as it has, up to this number.
+_MOST_EVIDENCE = 25
 # No 64-bit fee and weight have a log rate beyond this, and it keeps every prediction positive and finite.
 _LARGEST_LOG_RATE = 44.0
 
 
-def examples(transactions: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The transactions that have a positive fee and weight, with `FEATURES`. Their block may be missing."""
-    congestion = blocks.groupBy("block_height").agg(
-        F.expr("max(if(weight > 0, weight, NULL)) AS block_weight"),
-        F.expr("max(if(transaction_count > 0, transaction_count, NULL)) AS block_transactions"),
+def train(transactions: DataFrame, blocks: DataFrame) -> LinearScore:
+    means = _paying(transactions).groupBy("block_height").agg(
+        *(F.avg(name).alias(name) for name in SHAPE_FEATURES),
+        F.expr("avg(ln(fee / weight)) AS label"),
+        F.expr(f"least(count(*), {_MOST_EVIDENCE}) AS evidence"),
     )
-    paying = transactions.where("fee > 0 AND weight > 0")
-    return with_features(lookup_join(paying, congestion, ["block_height"], "left"), FEATURES)
+    examples = with_features(means.join(_congestion(blocks), "block_height", "left"), CONGESTION_FEATURES)
+    regression = LinearRegression(solver="normal", weightCol="evidence", regParam=1e-4)
+    return fit_linear(regression, snapshot(examples), [*SHAPE_FEATURES, *CONGESTION_FEATURES])
 
 
-def train(rows: DataFrame) -> LinearScore:
-    regression = LinearRegression(solver="normal", regParam=1e-4)
-    return fit_linear(regression, rows.selectExpr(*FEATURES, "ln(fee / weight) AS label"), list(FEATURES))
-
-
-def predict(rows: DataFrame, model: LinearScore) -> DataFrame:
-    log_rate = F.greatest(F.least(model.column(), F.lit(_LARGEST_LOG_RATE)), F.lit(-_LARGEST_LOG_RATE))
-    return rows.withColumn("predicted_fee", F.col("weight") * F.exp(log_rate))
+def predict(transactions: DataFrame, blocks: DataFrame, model: LinearScore) -> DataFrame:
+    """Add ``predicted_fee`` to the transactions with a positive fee and weight. Their block may be missing."""
+    in_blocks = lookup_join(_paying(transactions), _congestion(blocks), ["block_height"], "left")
+    scored = with_features(in_blocks, CONGESTION_FEATURES).withColumn("log_rate", model.column())
+    rate = f"exp(greatest(least(log_rate, {_LARGEST_LOG_RATE}), -{_LARGEST_LOG_RATE}))"
+    return scored.selectExpr(*transactions.columns, f"weight * {rate} AS predicted_fee")
 
 
 def held_out_predictions(transactions: DataFrame, blocks: DataFrame) -> DataFrame:
     """Train on four blocks in five, and give the actual and the predicted fee of every transaction in the others."""
-    rows = examples(transactions, blocks)
     held_out = is_held_out("block_height")
-    scored = predict(rows.where(held_out), train(rows.where(~held_out)))
+    model = train(transactions.where(~held_out), blocks.where(~held_out))
+    scored = predict(transactions.where(held_out), blocks.where(held_out), model)
     return scored.select("tx_hash", "block_height", "fee", "predicted_fee")
+
+
+def _paying(transactions: DataFrame) -> DataFrame:
+    return with_features(transactions.where("fee > 0 AND weight > 0"), SHAPE_FEATURES)
+
+
+def _congestion(blocks: DataFrame) -> DataFrame:
+    return blocks.groupBy("block_height").agg(
+        F.expr("max(if(weight > 0, weight, NULL)) AS block_weight"),
+        F.expr("max(if(transaction_count > 0, transaction_count, NULL)) AS block_transactions"),
+    )

@@ -10,6 +10,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.sources.scratch import Snapshot
+
 HOLD_OUT_EVERY = 5
 
 
@@ -33,9 +35,9 @@ def with_features(rows: DataFrame, features: Mapping[str, str]) -> DataFrame:
     return rows.withColumns({name: F.expr(f"double({sql})") for name, sql in features.items()})
 
 
-def fit_linear(estimator: Estimator, examples: DataFrame, features: list[str]) -> LinearScore:
+def fit_linear(estimator: Estimator, examples: Snapshot, features: list[str]) -> LinearScore:
     """Fit to the feature columns and ``label``. Without examples, the score is 0 everywhere."""
-    if examples.isEmpty():
+    if examples.count == 0:
         return LinearScore()
-    model = estimator.fit(examples.withColumn("features", array_to_vector(F.array(*features))))
+    model = estimator.fit(examples.rows.withColumn("features", array_to_vector(F.array(*features))))
     return LinearScore(model.intercept, dict(zip(features, map(float, model.coefficients.toArray()), strict=True)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.distributed.joins import lookup_join
 from ledgerlens.models.linear import LinearScore, fit_linear, is_held_out, with_features
-from ledgerlens.session import cached
+from ledgerlens.sources.scratch import snapshot
 
 LAMPORTS_PER_SIGNATURE = 5000
 
@@ -36,8 +36,8 @@ def examples(transactions: DataFrame, blocks: DataFrame) -> DataFrame:
 
 def train(rows: DataFrame) -> LinearScore:
     regression = LogisticRegression(family="binomial", weightCol="count", regParam=1e-3, tol=1e-4)
-    with cached(rows.groupBy(*FEATURES, F.expr("double(failed) AS label")).count()) as cells:
-        return fit_linear(regression, cells, list(FEATURES))
+    cells = rows.groupBy(*FEATURES, F.expr("double(failed) AS label")).count()
+    return fit_linear(regression, snapshot(cells), list(FEATURES))
 
 
 def predict(rows: DataFrame, model: LinearScore) -> DataFrame:

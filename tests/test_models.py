@@ -31,6 +31,16 @@ def test_the_fee_model_beats_the_median_fee_rate(spark, large_sample_dir):
     assert error <= 0.85 * baseline
 
 
+def test_one_flooded_block_hardly_moves_the_fee_model(spark, large_sample_dir):
+    transactions, blocks = Store(spark, large_sample_dir).read_each(BITCOIN_TRANSACTIONS, BITCOIN_BLOCKS).values()
+    one = transactions.where("block_height % 5 != 0 AND fee > 0 AND weight > 0").orderBy("tx_hash").limit(1)
+    flood = one.selectExpr("* EXCEPT (fee)", "explode(array_repeat(20 * fee, 15000)) AS fee")
+    error = "avg(abs(ln(predicted_fee / fee)))"
+    [usual] = values(bitcoin_fees.held_out_predictions(transactions, blocks), error)
+    [flooded] = values(bitcoin_fees.held_out_predictions(transactions.unionByName(flood), blocks), error)
+    assert flooded <= 1.02 * usual
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "large_sample_dir"])
 def test_the_failure_model_ranks_failures_above_successes(request, spark, tables):
     scored = jobs.solana_failure_model(spark, request.getfixturevalue(tables)).toPandas()
