@@ -59,13 +59,14 @@ class Chain(ABC):
     def decode(self, responses: DataFrame) -> DataFrame:
         """The responses with their `contents`, a ``reason`` if they belong in quarantine, and ``fails_cycle``.
 
-        Only a body that goes to quarantine is kept. Failures and fatal flaws fail the cycle, unless the response is
-        about a single transaction, which is just skipped.
+        Only a body that goes to quarantine is kept; of the others, ``body_bytes`` remains. Failures and fatal flaws
+        fail the cycle, unless the response is about a single transaction, which is just skipped.
         """
         serious = "coalesce(failure, if(absent, NULL, fatal_flaw))"
         judged = self.extract(self.parse(responses)).selectExpr(
             *self.responses.columns,
             *self.contents,
+            "octet_length(body) AS body_bytes",
             f"coalesce({serious}, if(absent, NULL, minor_flaw)) AS reason",
             f"kind != 'tx' AND {serious} IS NOT NULL AS fails_cycle",
         )

@@ -55,7 +55,7 @@ def cycle_metrics(source: str, decoded: DataFrame, stored: Iterable[DataFrame])
     responses = decoded.select("cycle_id", "response_id", "fetched_at", "duration_ms", message).distinct()
     records = (rows.selectExpr("cycle_id", "1 AS records") for rows in stored)
     cycles = (
-        union_all([responses, *records])
+        union_all([responses.withColumn("records", F.lit(0)), *records])
         .groupBy("cycle_id")
         .agg(
             F.expr(f"{whole_second('min(fetched_at)')} AS metric_time"),

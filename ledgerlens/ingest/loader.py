@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.distributed.frames import gathered_by_day
+from ledgerlens.distributed.frames import ChainFrames, gathered_by_day
 from ledgerlens.distributed.pruning import within_reach
 from ledgerlens.ingest.chain import Chain
 from ledgerlens.ingest.cycles import cycle_metrics, quarantined
+from ledgerlens.ingest.reading import Decoded, decoded_once
 from ledgerlens.operators.validation import RULES, findings, grade
-from ledgerlens.session import cached
-from ledgerlens.sources.store import Attempt, Store
+from ledgerlens.sources.store import Store
 from ledgerlens.sources.tables import COLLECTION_METRICS, DATA_QUALITY, QUARANTINE, SAMPLE_SIZES, Table
 
 # Blocks that were stored without their transactions, and whether those have come since.
@@ -54,9 +54,13 @@ def load_responses(chain: Chain, responses: DataFrame, store: Store, batch: str,
         return
     store.create(output_tables(chain))
     limit = SAMPLE_SIZES.get(chain.name) if sample else None
-    with cached(chain.decode(responses)) as decoded, store.attempt(batch) as attempt:
-        attempt.write(_records(chain, decoded, store, limit))
-        attempt.write(_logs(chain, decoded, attempt))
+    with decoded_once(chain, responses) as decoded, store.attempt(batch) as attempt:
+        written = {}
+        if decoded.has_blocks:
+            attempt.write(_records(chain, decoded.rows, store, limit))
+            # Reading a few columns of the new files back costs less than holding all records in memory.
+            written = {table: attempt.read(as_collected(table)) for table in (chain.blocks, chain.transactions)}
+        attempt.write(_logs(chain, decoded, written, store))
 
 
 def _records(chain: Chain, decoded: DataFrame, store: Store, limit: int | None) -> dict[Table, DataFrame]:
@@ -92,22 +96,19 @@ def _still_needed(chain: Chain, decoded: DataFrame, store: Store) -> DataFrame:
     return marked.where("is_new OR (has_listing AND NOT completed)" if chain.has_late_transactions else "is_new")
 
 
-def _logs(chain: Chain, decoded: DataFrame, attempt: Attempt) -> dict[Table, DataFrame]:
-    """The batch's metrics, rejects and findings. A replayed cycle gets no second row, unless it now brought records.
-
-    The records are read back from their new files, which costs less than holding them in memory.
-    """
-    store = attempt.store
-    records = {table: attempt.read(as_collected(table)) for table in (chain.blocks, chain.transactions)}
-    metrics, rejects = cycle_metrics(chain.name, decoded, records.values()), quarantined(chain.name, decoded)
+def _logs(chain: Chain, decoded: Decoded, written: ChainFrames, store: Store) -> dict[Table, DataFrame]:
+    """The batch's metrics, rejects and findings. A replayed cycle gets no second row, unless it now brought records."""
+    metrics, rejects = cycle_metrics(chain.name, decoded.rows, written.values()), quarantined(chain.name, decoded.rows)
     if store.live_attempts(CYCLE_METRICS):
-        same_cycles = (F.col("source") == chain.name) & within_reach(decoded, "cycle_id")
+        same_cycles = (F.col("source") == chain.name) & within_reach(decoded.rows, "cycle_id")
         recorded = store.read(CYCLE_METRICS).where(same_cycles).selectExpr("cycle_id AS recorded")
         metrics = metrics.join(recorded, F.expr("cycle_id = recorded AND records_collected = 0"), "left_anti")
-        rejects = rejects.join(store.read(QUARANTINE).where(same_cycles), "response_id", "left_anti")
+        if decoded.has_rejects:
+            rejects = rejects.join(store.read(QUARANTINE).where(same_cycles), "response_id", "left_anti")
 
-    frames = {CYCLE_METRICS: gathered_by_day(metrics, "metric_time"), QUARANTINE: rejects}
-    if chain.blocks in RULES:
-        flawed = {table: rows.where("quality_level != 'high'") for table, rows in records.items()}
+    frames = {CYCLE_METRICS: gathered_by_day(metrics, "metric_time")}
+    if decoded.has_rejects:
+        frames[QUARANTINE] = rejects
+    if flawed := {table: rows.where("quality_level != 'high'") for table, rows in written.items() if table in RULES}:
         frames[DATA_QUALITY] = gathered_by_day(findings(flawed, F.col("collected_at")), "detected_at")
     return frames

@@ -1,15 +1,23 @@
-"""Reading a store's responses so that all cores can parse them."""
+"""Reading and decoding responses in as many tasks as their size calls for."""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.ingest.chain import Chain
+from ledgerlens.session import cached
 from ledgerlens.sources.store import Store
 
-# One core parses a table of this size in about a second.
+# What one core parses in about a second, on disk and as text.
 _SMALL_TABLE_BYTES = 4 * 1024**2
+_LEAST_TEXT_PER_TASK = 16 * 1024**2
+_ENVELOPE_BYTES = 200
 # Shuffling a body takes about a third as long as parsing it.
 _LEAST_GAIN = 3
 
@@ -22,3 +30,24 @@ def read_responses(store: Store, chain: Chain) -> DataFrame:
         return responses
     readers = responses.select(F.spark_partition_id()).distinct().count()
     return responses if readers * _LEAST_GAIN > cores else responses.repartition(cores, "response_id")
+
+
+@dataclass(frozen=True)
+class Decoded:
+    """The ``rows`` of `Chain.decode`, and whether any of them holds a block or belongs in quarantine."""
+
+    rows: DataFrame
+    has_blocks: bool
+    has_rejects: bool
+
+
+@contextmanager
+def decoded_once(chain: Chain, responses: DataFrame) -> Iterator[Decoded]:
+    """Decode the responses for several actions.
+
+    Nearly empty partitions are merged, which spares a live batch of a few cycles almost all its shuffles.
+    """
+    with cached(chain.decode(responses)) as rows:
+        figures = f"sum({_ENVELOPE_BYTES} + nvl(body_bytes, 0))", "count(block)", "count(reason)"
+        text_bytes, blocks, rejects = rows.selectExpr(*figures).first()
+        yield Decoded(rows.coalesce(math.ceil((text_bytes or 1) / _LEAST_TEXT_PER_TASK)), blocks > 0, rejects > 0)

@@ -108,6 +108,7 @@ def score(blocks: DataFrame, profile: Profile) -> DataFrame:
     """Add ``anomaly_score``, ``is_anomaly`` and ``main_factor``. A block is judged by the measurements that it has."""
     names, size = profile.names, len(profile.names)
     known = " + ".join(f"if(`{name}` IS NULL, 0, {2**bit})" for bit, name in enumerate(names))
+    # As one JSON literal, the table of weights becomes a single constant in the plan.
     weights = json.dumps(profile.precisions().reshape(2**size, -1).tolist())
     standardised = blocks.selectExpr(
         "*",

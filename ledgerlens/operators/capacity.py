@@ -92,11 +92,13 @@ def column_storage(footers: DataFrame, frames: Mapping[Table, DataFrame]) -> Dat
     return columns.withColumn("size_rank", F.row_number().over(largest_first))
 
 
-def partition_storage(footers: DataFrame) -> DataFrame:
-    """Rows, files and bytes on disk of each table's month folders."""
-    month = F.regexp_extract("path", r"/month=(-?\d+)/[^/]+$", 1).try_cast("int").alias("month")
-    return footers.groupBy("table_name", month).agg(
-        F.sum("row_count").alias("row_count"), F.count("*").alias("files"), F.sum("file_bytes").alias("stored_bytes")
+def partition_storage(files: DataFrame, frames: Mapping[Table, DataFrame]) -> DataFrame:
+    """Rows, files and bytes on disk of each table's month folders, given rows that tell their ``month``."""
+    rows = union_all(rows.select(_labelled(table), "month") for table, rows in frames.items())
+    month = F.regexp_extract("path", r"/month=(-?\d+)/[^/]+$", 1).try_cast("int")
+    both = union_all([rows.groupBy("table_name", "month").count(), files.withColumn("month", month)])
+    return both.groupBy("table_name", "month").agg(
+        F.sum("count").alias("row_count"), F.count("path").alias("files"), F.sum("file_bytes").alias("stored_bytes")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import capacity
 from ledgerlens.plans.defaults import output_store
-from ledgerlens.sources.footers import read_footers
+from ledgerlens.sources.footers import list_files, read_footers
 from ledgerlens.sources.store import Store
 from ledgerlens.sources.tables import BITCOIN_AND_SOLANA_TABLES, CHAIN_TABLES, SOLANA_TRANSACTIONS, STORED_TABLES
 
@@ -35,7 +35,8 @@ def partition_storage(spark: SparkSession, data_dir: str, out_dir: str | None =
         frames = store.read_each(*CHAIN_TABLES)
         store = output_store(spark, out_dir, "partition_storage")
         store.append("by-month", frames)
-    return capacity.partition_storage(read_footers(store, CHAIN_TABLES))
+    by_month = {table: store.scan(table) for table in CHAIN_TABLES}
+    return capacity.partition_storage(list_files(store, CHAIN_TABLES), by_month)
 
 
 def string_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,11 +92,10 @@ _COALESCED_CACHE = TemporarySetting("spark.sql.optimizer.canChangeCachedPlanOutp
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute rows once for several actions. The lineage stays, so lost partitions are computed again."""
+    """Keep rows from their first action on. The lineage stays, so lost partitions are computed again."""
     with _COALESCED_CACHE.applied(rows.sparkSession):
         rows.persist()
     try:
-        rows.write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

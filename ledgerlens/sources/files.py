@@ -47,8 +47,8 @@ class Folder:
         return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:])
 
     def size(self, name: str) -> int:
-        """Bytes in a file, or in all files below a folder."""
-        return self._system.getContentSummary(self._at(name)).getLength()
+        """Bytes in a file, or in all files below a folder; 0 if there is neither."""
+        return self._system.getContentSummary(self._at(name)).getLength() if self.exists(name) else 0
 
     def make_folder(self, name: str) -> None:
         self._system.mkdirs(self._at(name))

@@ -16,22 +16,22 @@ from ledgerlens.sources.store import Store
 from ledgerlens.sources.tables import Table
 
 CHUNK_FIGURES = ("row_count", "null_count", "raw_bytes", "stored_bytes")
-FOOTER_SCHEMA = (
-    "table_name string, path string, file_bytes bigint, row_count bigint, "
-    f"chunks array<struct<column_name:string, {', '.join(f'{name}:bigint' for name in CHUNK_FIGURES)}>>"
-)
+_CHUNK_TYPE = f"struct<column_name:string, {', '.join(f'{name}:bigint' for name in CHUNK_FIGURES)}>"
+
+
+def list_files(store: Store, tables: Collection[Table]) -> DataFrame:
+    """The ``table_name``, ``path`` and ``file_bytes`` of each data file of the tables. No file is opened."""
+    paths = [path for table in tables for path in store.data_paths(table)]
+    listing = store.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    table_name = F.regexp_extract("path", rf".*/({'|'.join(table.name for table in tables)})\.parquet(/|$)", 1)
+    return listing.select(table_name.alias("table_name"), "path", F.col("length").alias("file_bytes"))
 
 
 def read_footers(store: Store, tables: Collection[Table]) -> DataFrame:
-    """One row per data file of the tables.
+    """One row per data file of the tables, with its ``table_name`` and ``chunks``.
 
     ``chunks`` has an entry per row group and column. Its ``null_count`` is null if the writer did not record one.
     """
-    spark = store.spark
-    paths = [path for table in tables for path in store.data_paths(table)]
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    table_name = F.regexp_extract("path", rf".*/({'|'.join(table.name for table in tables)})\.parquet(/|$)", 1)
-    files = listing.select(table_name.alias("table_name"), "path", "length")
     chunk_type = pa.struct({"column_name": pa.string()} | dict.fromkeys(CHUNK_FIGURES, pa.int64()))
 
     def footer_of(path: str) -> pq.FileMetaData:
@@ -49,14 +49,9 @@ def read_footers(store: Store, tables: Collection[Table]) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            footers = [footer_of(path) for path in batch["path"].to_pylist()]
-            yield pa.record_batch({
-                "table_name": batch["table_name"],
-                "path": batch["path"],
-                "file_bytes": batch["length"],
-                "row_count": pa.array([footer.num_rows for footer in footers], pa.int64()),
-                "chunks": pa.array([list(chunks_of(footer)) for footer in footers], pa.list_(chunk_type)),
-            })
+            chunks = [list(chunks_of(footer_of(path))) for path in batch["path"].to_pylist()]
+            yield pa.record_batch({"table_name": batch["table_name"], "chunks": pa.array(chunks, pa.list_(chunk_type))})
 
     # Spark would plan one task per large file, although only its last few kilobytes are read.
-    return files.coalesce(spark.sparkContext.defaultParallelism).mapInArrow(describe, FOOTER_SCHEMA)
+    files = list_files(store, tables).coalesce(store.spark.sparkContext.defaultParallelism)
+    return files.mapInArrow(describe, f"table_name string, chunks array<{_CHUNK_TYPE}>")

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -69,3 +71,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert command("jobs") == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines() if line.startswith(" "))
     assert list(listed) == list(all_jobs())
+
+
+def test_every_job_is_documented():
+    manual = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
+    assert re.findall(r"^- \*\*(\w+)", manual, re.MULTILINE) == list(all_jobs())
