@@ -84,7 +84,7 @@ def _records(chain: Chain, decoded: DataFrame, store: Store, limit: int | None)
 def _still_needed(chain: Chain, decoded: DataFrame, store: Store) -> DataFrame:
     """The accepted rows whose position ``is_new``, and those that bring the transactions a stored block waits for."""
     accepted = chain.accept(decoded)
-    if not store.live_attempts(chain.blocks):
+    if not store.live_parts(chain.blocks):
         return accepted.withColumn("is_new", F.lit(True))
     position = chain.blocks.position
     stored = store.read(chain.blocks).selectExpr(f"{position} AS position", "true AS completed")
@@ -99,7 +99,7 @@ def _still_needed(chain: Chain, decoded: DataFrame, store: Store) -> DataFrame:
 def _logs(chain: Chain, decoded: Decoded, written: ChainFrames, store: Store) -> dict[Table, DataFrame]:
     """The batch's metrics, rejects and findings. A replayed cycle gets no second row, unless it now brought records."""
     metrics, rejects = cycle_metrics(chain.name, decoded.rows, written.values()), quarantined(chain.name, decoded.rows)
-    if store.live_attempts(CYCLE_METRICS):
+    if store.live_parts(CYCLE_METRICS):
         same_cycles = (F.col("source") == chain.name) & within_reach(decoded.rows, "cycle_id")
         recorded = store.read(CYCLE_METRICS).where(same_cycles).selectExpr("cycle_id AS recorded")
         metrics = metrics.join(recorded, F.expr("cycle_id = recorded AND records_collected = 0"), "left_anti")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from ledgerlens.distributed.frames import first_per_key, gathered_by_day, union_all
 from ledgerlens.distributed.pruning import within_reach
 from ledgerlens.distributed.repeats import split_repeats
-from ledgerlens.sources.tables import ChainTable
+from ledgerlens.functions.times import month_number
+from ledgerlens.sources.tables import SOLANA_TRANSACTIONS, ChainTable
 
 
 def unknown_blocks(table: ChainTable, landed: DataFrame, stored: DataFrame) -> DataFrame:
@@ -24,6 +25,13 @@ def unknown_blocks(table: ChainTable, landed: DataFrame, stored: DataFrame) -> D
     return gathered_by_day(landed.join(nearby, identity, "left_anti"))
 
 
+def touched_months(table: ChainTable, landed: DataFrame, stored: DataFrame) -> list[int]:
+    """The months of the landed rows, and of any stored rows that they might replace."""
+    nearby = stored.where(within_reach(landed, table.position))
+    months = union_all([landed, nearby]).select(month_number("timestamp")).distinct()
+    return sorted(month for (month,) in months.collect())
+
+
 def without_copies(transactions: DataFrame) -> DataFrame:
     """One row per Bitcoin transaction and block, with the number of ``copies`` that it stands for.
 
@@ -52,3 +60,9 @@ def upsert_solana_transactions(stored: DataFrame, landed: DataFrame) -> DataFram
     )
     untouched = alone.selectExpr("*", "if(tx_index IS NULL, 'kept', 'inserted') AS action")
     return union_all([untouched, gathered_by_day(merged)]).select(*stored.columns, "action")
+
+
+def unsigned_transactions(*frames: DataFrame) -> DataFrame:
+    """The distinct Solana transactions that an upsert leaves out, with the ``reason``."""
+    unsigned = union_all(frames).where("signature = ''").withColumn("source", F.lit(SOLANA_TRANSACTIONS.source))
+    return unsigned.selectExpr(*SOLANA_TRANSACTIONS.columns, "'empty_signature' AS reason").distinct()

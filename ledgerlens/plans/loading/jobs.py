@@ -5,6 +5,7 @@ The jobs that write to a store can be run again on the same ``out_dir``, after a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,8 +27,8 @@ from ledgerlens.sources.tables import ChainTable, Table
 
 ARCHIVE_CUTOFF = datetime(2024, 1, 1, tzinfo=UTC)
 
-COMPACTED_TRANSACTIONS = tables.BITCOIN_TRANSACTIONS.extended("copies bigint")
-MERGED_TRANSACTIONS = tables.SOLANA_TRANSACTIONS.extended("action string")
+COMPACTED_TRANSACTIONS = as_collected(tables.BITCOIN_TRANSACTIONS).extended("copies bigint")
+MERGED_TRANSACTIONS = as_collected(tables.SOLANA_TRANSACTIONS).extended("action string")
 UNSIGNED_TRANSACTIONS = Table(
     name="unsigned_solana_transactions",
     schema=f"{tables.SOLANA_TRANSACTIONS.schema}, reason string",
@@ -124,31 +125,38 @@ def merge_landed_blocks(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def merge_landed_solana_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert the landed Solana transactions into the stored ones, and quarantine rows without a signature."""
+    """Upsert the landed Solana transactions into the stored ones, and quarantine rows without a signature.
+
+    If ``out_dir`` is the store itself, only the months that the landed slots touch are rewritten and listed.
+    """
     source, target = Store(spark, data_dir), output_store(spark, out_dir, "merge_landed_solana_transactions")
-    stored = source.read(tables.SOLANA_TRANSACTIONS)
+    table = tables.SOLANA_TRANSACTIONS
     landed = snapshot(gathered_by_day(SOLANA.normalize_transactions(read_responses(source, SOLANA)))).rows
+    in_place = target.folder.is_same(source.folder)
+    months = maintenance.touched_months(table, landed, source.read(table)) if in_place else None
+    stored = source.read_months(as_collected(table), months)
+
     target.create([UNSIGNED_TRANSACTIONS])
-    set_aside = target.read(UNSIGNED_TRANSACTIONS)
-    unsigned = union_all([stored, landed]).where("signature = ''").withColumns({
-        "source": F.lit(SOLANA.name),
-        "reason": F.lit("empty_signature"),
-    })
-    target.replace({
-        MERGED_TRANSACTIONS: maintenance.upsert_solana_transactions(stored, landed),
-        UNSIGNED_TRANSACTIONS: set_aside.union(unsigned.select(set_aside.columns)).distinct(),
-    })
-    return target.read(MERGED_TRANSACTIONS).select(
+    unsigned = maintenance.unsigned_transactions(stored, landed, target.read(UNSIGNED_TRANSACTIONS))
+    merged = maintenance.upsert_solana_transactions(stored, landed)
+    target.replace({MERGED_TRANSACTIONS: merged, UNSIGNED_TRANSACTIONS: unsigned}, months)
+    return target.read_months(MERGED_TRANSACTIONS, months).select(
         "slot", "signature", "block_hash", "fee", "status", "timestamp", "collected_at", "action"
     )
 
 
-def compact_bitcoin_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rewrite the Bitcoin transactions without the copies left by retries. ``out_dir`` may be the store itself."""
-    stored = Store(spark, data_dir).read(tables.BITCOIN_TRANSACTIONS)
+def compact_bitcoin_transactions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, months: Sequence[int] | None = None
+) -> DataFrame:
+    """Rewrite the Bitcoin transactions without the copies left by retries.
+
+    ``out_dir`` may be the store itself. A large table is best done a few ``months`` at a time, as each one closes.
+    """
+    stored = Store(spark, data_dir).read_months(as_collected(tables.BITCOIN_TRANSACTIONS), months)
     target = output_store(spark, out_dir, "compact_bitcoin_transactions")
-    target.replace({COMPACTED_TRANSACTIONS: maintenance.without_copies(stored)})
-    return target.read(COMPACTED_TRANSACTIONS).drop("source")
+    target.replace({COMPACTED_TRANSACTIONS: maintenance.without_copies(stored)}, months)
+    compacted = target.read_months(COMPACTED_TRANSACTIONS, months)
+    return compacted.select(*tables.BITCOIN_TRANSACTIONS.columns, "copies").drop("source")
 
 
 def export_transactions_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

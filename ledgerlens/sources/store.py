@@ -8,7 +8,8 @@ it is made of the batches appended here::
 
 An attempt at a batch counts only once its marker in ``commits`` exists. One marker covers all tables of the batch, so
 a reader never sees blocks without their transactions, and an attempt that died is simply made again. No data is
-overwritten or deleted, so the layout is as safe on an object store as on HDFS.
+overwritten or deleted, so the layout is as safe on an object store as on HDFS. A rewrite is a batch that also lists
+the parts it replaces, each of them an attempt or one month folder of an attempt.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from ledgerlens.sources.parquet import COMPACT, write_parquet
 from ledgerlens.sources.tables import STORED_TABLES, Table
 
 COMMITS = "commits"
-SMALL_BATCH_BYTES = 128 * 1024**2
+SMALL_PART_BYTES = 128 * 1024**2
 
 
 def unique_batch(purpose: str) -> str:
@@ -77,25 +78,32 @@ class Store:
         rows = rows.drop("batch", "month")
         return last_per_key(rows, table.key, table.version) if table.key else rows
 
+    def read_months(self, table: Table, months: Collection[int] | None) -> DataFrame:
+        """The table's rows of the given months, such as 202401, or all its rows."""
+        if months is None:
+            return self.read(table)
+        month = F.col("month") if self.is_managed(table) else month_number(table.time_column)
+        return self.scan(table).where(month.isin(list(months))).select(table.columns)
+
     def read_each(self, *tables: Table, after: datetime | None = None) -> dict[Table, DataFrame]:
         return {table: self.read(table, after) for table in tables}
 
-    def scan(self, table: Table, attempts: Collection[str] | None = None) -> DataFrame:
-        """Rows as they lie in the files of the given attempts (default: all live ones).
+    def scan(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
+        """Rows as they lie in the files of the given parts (default: all live ones).
 
         A managed table's rows also tell their ``batch`` and ``month`` folders.
         """
         if not self.is_managed(table):
             return self.spark.read.schema(table.schema).parquet(self.path(table))
-        attempts = self.live_attempts(table) if attempts is None else attempts
+        parts = self.live_parts(table) if parts is None else parts
         folders = "batch string, month int" if table.time_column else "batch string"
         reader = self.spark.read.schema(f"{table.schema}, {folders}").option("basePath", self.path(table))
-        rows = reader.parquet(*self._paths(table, attempts))
-        return rows if attempts else rows.limit(0)
+        rows = reader.parquet(*self._paths(table, parts))
+        return rows if parts else rows.limit(0)
 
     def data_paths(self, table: Table) -> list[str]:
         """The files or folders that make up the table now."""
-        return self._paths(table, self.live_attempts(table)) if self.is_managed(table) else [self.path(table)]
+        return self._paths(table, self.live_parts(table)) if self.is_managed(table) else [self.path(table)]
 
     def register_views(self, tables: Iterable[Table] = STORED_TABLES) -> None:
         """Expose the existing tables to `spark.sql` by name. A filter on a view's ``month`` prunes folders."""
@@ -124,24 +132,32 @@ class Store:
         self.folder.write_text(f"{COMMITS}/_{name}", name)
         self.folder.move(f"{COMMITS}/_{name}", f"{COMMITS}/{name}")
 
-    def replace(self, frames: Mapping[Table, DataFrame]) -> None:
-        """Make these rows the tables' whole content, in one step. They may be computed from the tables themselves.
+    def replace(self, frames: Mapping[Table, DataFrame], months: Collection[int] | None = None) -> None:
+        """Put these rows in the place of the tables' content, in one step. They may be computed from that content.
 
-        No other job may write to these tables meanwhile; readers can go on.
+        Given ``months``, a table with month folders keeps its other months. No other job may write to these tables
+        meanwhile; readers can go on.
         """
-        self._rewrite(frames, {table: self.live_attempts(table) for table in frames})
+
+        def replaced(table: Table) -> list[str]:
+            if months is None or not table.time_column:
+                return self.live_parts(table)
+            endings = tuple(f"/month={month}" for month in months)
+            return [part for part in self._by_month(table, self.live_parts(table)) if part.endswith(endings)]
+
+        self._rewrite(frames, {table: replaced(table) for table in frames})
 
     def compact(self, table: Table, at_least: int = 2) -> int:
-        """Merge the table's small batches into one, if it has ``at_least`` so many, and return how many there were.
+        """Merge the table's small parts into one, if it has ``at_least`` so many, and return how many there were.
 
-        A batch that is far larger than the others together is left alone, so a row is rewritten only a few times.
+        A part that is far larger than the others together is left alone, so a row is rewritten only a few times.
         Readers and appends may go on meanwhile, but only one job at a time may compact a table without a key.
         """
-        attempts = self.live_attempts(table)
-        if len(attempts) < at_least:
+        parts = self.live_parts(table)
+        if len(parts) < at_least:
             return 0
-        sizes = {attempt: self.size(table, [attempt]) for attempt in attempts}
-        small = sorted((attempt for attempt in attempts if sizes[attempt] < SMALL_BATCH_BYTES), key=sizes.get)
+        sizes = {part: self.size(table, [part]) for part in parts}
+        small = sorted((part for part in parts if sizes[part] < SMALL_PART_BYTES), key=sizes.get)
         while small and sizes[small[-1]] > 2 * sum(map(sizes.get, small[:-1])):
             small.pop()
         if len(small) < at_least:
@@ -151,12 +167,12 @@ class Store:
         self._rewrite({table: last_per_key(rows, table.key, table.version) if table.key else gathered}, {table: small})
         return len(small)
 
-    def size(self, table: Table, attempts: Collection[str] | None = None) -> int:
-        """Bytes on disk of the given attempts (default: the whole table)."""
+    def size(self, table: Table, parts: Collection[str] | None = None) -> int:
+        """Bytes on disk of the given parts (default: the whole table)."""
         if not self.is_managed(table):
             return self.folder.size(_home(table))
-        attempts = self.live_attempts(table) if attempts is None else attempts
-        return sum(self._folder_size(_batch_folder(table, attempt)) for attempt in attempts)
+        parts = self.live_parts(table) if parts is None else parts
+        return sum(self._folder_size(_part_folder(table, part)) for part in parts)
 
     def attempt_of(self, batch: str) -> str | None:
         """The attempt by which a batch was committed, if it was."""
@@ -164,39 +180,52 @@ class Store:
 
     def appended_attempts(self, table: Table) -> list[str]:
         """Committed attempts that brought new rows to the table, even if they were rewritten since."""
-        return sorted(self._committed_attempts(table) - set(self._rewrites(table)))
+        return sorted((self._commits() & self._all_attempts(table)) - set(self._rewrites(table)))
 
-    def live_attempts(self, table: Table) -> list[str]:
-        """Committed attempts at the table that no rewrite has replaced."""
-        committed = self._committed_attempts(table)
-        rewrites = committed.intersection(self._rewrites(table))
-        replaced = (self._file_text(f"{_rewrite_log(table)}/{name}").split() for name in rewrites)
-        return sorted(committed.difference(*replaced))
+    def live_parts(self, table: Table) -> list[str]:
+        """What no rewrite has replaced of the committed attempts: each one whole, or its remaining month folders."""
+        commits = self._commits()
+        committed, replaced = commits & self._all_attempts(table), self._replaced_parts(table, commits)
+        broken_up = committed.intersection(part.partition("/")[0] for part in replaced if "/" in part)
+        return sorted((committed - broken_up).union(self._by_month(table, broken_up)) - replaced)
 
     def unused_paths(self, table: Table) -> list[str]:
-        """Folders of replaced and unfinished attempts, which a retention job may remove while nothing runs."""
-        return self._paths(table, sorted(self._all_attempts(table).difference(self.live_attempts(table))))
+        """Folders of unfinished attempts and replaced parts, which a retention job may remove while nothing runs."""
+        commits = self._commits()
+        unused = (self._all_attempts(table) - commits) | self._replaced_parts(table, commits)
+        return self._paths(table, sorted(part for part in unused if self.folder.exists(_part_folder(table, part))))
 
-    def _committed_attempts(self, table: Table) -> set[str]:
+    def _commits(self) -> set[str]:
+        """The attempt that counts for each batch, should two have been committed at the same time."""
         markers = self.folder.names(f"{COMMITS}/*")
-        one_per_batch = {attempt.rpartition(".")[0]: attempt for attempt in reversed(markers)}
-        return self._all_attempts(table).intersection(one_per_batch.values())
+        return set({attempt.rpartition(".")[0]: attempt for attempt in reversed(markers)}.values())
+
+    def _replaced_parts(self, table: Table, commits: set[str]) -> set[str]:
+        rewrites = commits.intersection(self._rewrites(table))
+        return {part for name in rewrites for part in self._file_text(f"{_rewrite_log(table)}/{name}").split()}
+
+    def _by_month(self, table: Table, parts: Iterable[str]) -> Iterator[str]:
+        for part in parts:
+            if "/" in part:
+                yield part
+            else:
+                yield from (f"{part}/{month}" for month in self.folder.names(f"{_part_folder(table, part)}/month=*"))
 
     def _all_attempts(self, table: Table) -> set[str]:
-        return {name.removeprefix("batch=") for name in self.folder.names(_batch_folder(table, "*"))}
+        return {name.removeprefix("batch=") for name in self.folder.names(_part_folder(table, "*"))}
 
     def _rewrites(self, table: Table) -> list[str]:
         return self.folder.names(f"{_rewrite_log(table)}/*")
 
-    def _paths(self, table: Table, attempts: Iterable[str]) -> list[str]:
-        return [self.folder.path(_batch_folder(table, attempt)) for attempt in attempts]
+    def _paths(self, table: Table, parts: Iterable[str]) -> list[str]:
+        return [self.folder.path(_part_folder(table, part)) for part in parts]
 
     def _rewrite(self, frames: Mapping[Table, DataFrame], replaced: Mapping[Table, list[str]]) -> None:
         with self.attempt(unique_batch("rewrite")) as attempt:
             attempt.write(frames)
-            for table, attempts in replaced.items():
-                if attempts:
-                    self.folder.write_text(f"{_rewrite_log(table)}/{attempt.name}", "\n".join(attempts))
+            for table, parts in replaced.items():
+                if parts:
+                    self.folder.write_text(f"{_rewrite_log(table)}/{attempt.name}", "\n".join(parts))
 
 
 @dataclass(frozen=True)
@@ -226,7 +255,7 @@ class Attempt:
         return self.store.size(table, [self.name])
 
     def _write(self, table: Table, rows: DataFrame) -> None:
-        rows, path = _conformed(table, rows), self.store.folder.path(_batch_folder(table, self.name))
+        rows, path = _conformed(table, rows), self.store.folder.path(_part_folder(table, self.name))
         if table.time_column:
             by_month = rows.withColumn("month", month_number(table.time_column))
             write_parquet(by_month.sortWithinPartitions("month", *table.sort_key), path, COMPACT, folders_by="month")
@@ -238,8 +267,8 @@ def _home(table: Table) -> str:
     return f"{table.name}.parquet"
 
 
-def _batch_folder(table: Table, attempt: str) -> str:
-    return f"{_home(table)}/batch={attempt}"
+def _part_folder(table: Table, part: str) -> str:
+    return f"{_home(table)}/batch={part}"
 
 
 def _rewrite_log(table: Table) -> str:

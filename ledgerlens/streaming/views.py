@@ -72,7 +72,7 @@ class Rollup(View):
 def nearby(store: Store, table: Table, rows: DataFrame) -> DataFrame:
     """The part of a stored table that the rows can match, judged by the table's first sort column."""
     stored = store.read(table)
-    return stored.where(within_reach(rows, table.sort_key[0])) if store.live_attempts(table) else stored
+    return stored.where(within_reach(rows, table.sort_key[0])) if store.live_parts(table) else stored
 
 
 def _rollup_table(name: str, key: str, figures: str) -> Table:

@@ -101,7 +101,8 @@ def test_blocks_can_be_merged_in_place(spark, store):
 
 def test_an_upsert_in_place_can_be_repeated_and_keeps_what_it_set_aside(spark, store):
     landed = [api.solana_block(100, transactions=[api.solana_transaction("clean", fee=7), {"meta": {"fee": 1}}])]
-    stored = [{}, {"slot": 5}, {"signature": "", "fee": 2}]
+    misdated, far_away = {"timestamp": at(days=-40)}, {"slot": 1, "timestamp": at(days=-90)}
+    stored = [{}, misdated, {"slot": 5}, {"signature": "", "fee": 2}, far_away]
     store.append("first", {
         SOLANA.responses: frame(spark, SOLANA.responses, *landed),
         SOLANA.transactions: frame(spark, SOLANA.transactions, *stored),
@@ -110,11 +111,14 @@ def test_an_upsert_in_place_can_be_repeated_and_keeps_what_it_set_aside(spark, s
         merged = jobs.merge_landed_solana_transactions(spark, store.folder.root, store.folder.root)
         assert values(merged, "slot", "fee", "action") == [(5, 5000, "kept"), (100, 7, "updated")]
         assert values(store.read(jobs.UNSIGNED_TRANSACTIONS), "fee") == [1, 2]
+    untouched = values(store.scan(SOLANA.transactions), "slot", "batch LIKE 'first%'")
+    assert untouched == [(1, True), (5, False), (100, False)]
 
 
 def test_compacting_a_compacted_table_removes_nothing(spark, store):
     rows = frame(spark, BITCOIN_TRANSACTIONS, {"fee": None}, {"fee": 3}, {"collected_at": at(1)}, {"block_hash": None})
     store.append("first", {BITCOIN_TRANSACTIONS: rows})
     root = store.folder.root
-    assert values(jobs.compact_bitcoin_transactions(spark, root, root), "fee", "copies") == [(3, 3), (5000, 1)]
+    january = jobs.compact_bitcoin_transactions(spark, root, root, months=[202401])
+    assert values(january, "fee", "copies") == [(3, 3), (5000, 1)]
     assert values(jobs.compact_bitcoin_transactions(spark, root, root), "fee", "copies") == [(3, 1), (5000, 1)]

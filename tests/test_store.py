@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+import shutil
 from datetime import datetime
 from unittest.mock import Mock
 
@@ -100,6 +101,30 @@ def test_a_table_can_be_replaced_by_rows_computed_from_it(spark, store):
     assert heights(store) == [1, 2]
 
 
+def test_replacing_a_month_leaves_the_files_of_the_others_alone(spark, store, tmp_path):
+    rows = frame(spark, BITCOIN_BLOCKS, {"timestamp": DECEMBER}, {"timestamp": None}, {"block_height": 1})
+    store.append("first", {BITCOIN_BLOCKS: rows})
+    store.append("second", blocks(spark, 2))
+    for height in (3, 4):
+        store.replace(blocks(spark, height), months=[202401])
+        assert heights(store) == [height, 90, 90]
+    assert values(store.read_months(BITCOIN_BLOCKS, [202312]), "timestamp") == [DECEMBER]
+    assert len(list(tmp_path.rglob("month=202312"))) == 1
+    assert len(store.unused_paths(BITCOIN_BLOCKS)) == 3
+    assert store.compact(BITCOIN_BLOCKS) == 3
+    assert heights(store) == [4, 90, 90]
+
+
+def test_unused_folders_can_be_removed_in_any_order(spark, store):
+    store.append("first", blocks(spark, 1))
+    for height in (2, 3):
+        store.replace(blocks(spark, height))
+    for path in reversed(store.unused_paths(BITCOIN_BLOCKS)):
+        shutil.rmtree(path)
+        assert heights(store) == [3]
+    assert store.unused_paths(BITCOIN_BLOCKS) == []
+
+
 def test_compaction_merges_small_batches_and_spares_a_much_larger_one(spark, store):
     nine_months = ({"timestamp": at(days=31 * month)} for month in range(9))
     store.append("large", {BITCOIN_BLOCKS: frame(spark, BITCOIN_BLOCKS, *nine_months)})
@@ -107,7 +132,7 @@ def test_compaction_merges_small_batches_and_spares_a_much_larger_one(spark, sto
         store.append(f"block-{height}", blocks(spark, height))
     assert store.compact(BITCOIN_BLOCKS, at_least=4) == 0
     assert store.compact(BITCOIN_BLOCKS) == 3
-    assert [attempt[:5] for attempt in store.live_attempts(BITCOIN_BLOCKS)] == ["large", "rewri"]
+    assert [attempt[:5] for attempt in store.live_parts(BITCOIN_BLOCKS)] == ["large", "rewri"]
     assert heights(store) == [0, 1, 2, *[90] * 9]
 
 

@@ -99,5 +99,5 @@ def test_a_view_merges_its_small_batches_as_it_goes(spark, store, tmp_path, monk
         land(tmp_path, COLLECTION_STATE, [{"seq": seq}])
     view = views.CurrentState()
     follow(view, Store(spark, str(tmp_path)), store, interval=None, max_files=1).awaitTermination()
-    assert len(store.live_attempts(view.table)) == 2
+    assert len(store.live_parts(view.table)) == 2
     assert values(view.result(store), "seq") == [4]
