@@ -2,7 +2,7 @@
 
 History goes through in batches that suit the cluster's size, each committed by itself, so an interrupted replay resumes
 at the batch where it stopped. Whatever has to be copied for that lies in the target store, where the resumed replay
-finds it again.
+finds it again. Slices of responses are landed by renaming their folders, which that file system must do atomically.
 """
 
 from __future__ import annotations

@@ -49,6 +49,33 @@ def test_the_failure_model_ranks_failures_above_successes(request, spark, tables
     assert pairs_won / (failures * successes) >= 0.75
 
 
+def test_a_planted_fee_rule_is_recovered_despite_odd_rows(spark):
+    random = Random(6)
+    blocks = [{"block_height": height, "weight": random.randrange(1, 4_000_000)} for height in range(100)]
+    transactions = [
+        block | {"weight": weight, "fee": int(weight * math.exp(block["weight"] / 10**6))}
+        for block in blocks
+        for weight in random.sample(range(400, 4000), 3)
+    ]
+    odd = [transactions[0] | {"input_count": None, "output_count": -3}, {"fee": None}, {"fee": 0}, {"weight": -1}]
+    predicted = bitcoin_fees.held_out_predictions(
+        frame(spark, BITCOIN_TRANSACTIONS, *transactions, *odd),
+        frame(spark, BITCOIN_BLOCKS, *blocks, *blocks, {"weight": None}),
+    )
+    assert values(predicted, "predicted_fee / fee") == pytest.approx([1] * 61, rel=0.02)
+
+
+def test_a_planted_cause_of_failure_is_recovered_despite_odd_rows(spark):
+    blocks = [{"slot": slot, "transaction_count": 3000 if slot % 2 else 5} for slot in range(60)]
+    transactions = [{"slot": slot, "status": "failed" if slot % 2 else "success"} for slot in range(60)]
+    odd = [{"fee": None}, {"fee": -1}, {"status": "Failed"}, {"status": None}]
+    predicted = solana_failures.held_out_predictions(
+        frame(spark, SOLANA_TRANSACTIONS, *transactions, *odd),
+        frame(spark, SOLANA_BLOCKS, *blocks, *blocks, {"slot": 5, "transaction_count": None}),
+    )
+    assert values(predicted, "failed", "round(failure_probability, 1)") == [(False, 0)] * 6 + [(True, 1)] * 6
+
+
 def test_every_held_out_fee_is_predicted_without_being_looked_at(spark, odd_dir):
     transactions, blocks = Store(spark, odd_dir).read_each(BITCOIN_TRANSACTIONS, BITCOIN_BLOCKS).values()
     predicted = bitcoin_fees.held_out_predictions(transactions, blocks)
