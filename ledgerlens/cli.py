@@ -153,6 +153,8 @@ def _known_tables() -> list[Table]:
 
 
 def _deliver(result: DataFrame, arguments: Namespace) -> None:
+    if arguments.order_by:
+        result = result.orderBy(arguments.order_by, ascending=not arguments.descending)
     if arguments.save:
         write_json_lines(result, arguments.save)
     else:
@@ -187,6 +189,8 @@ def _parser() -> ArgumentParser:
 
     result = ArgumentParser(add_help=False)
     result.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    result.add_argument("--order-by", nargs="+", metavar="COLUMN", help="sort the rows first")
+    result.add_argument("--descending", action="store_true", help="sort from the greatest")
     result.add_argument("--save", metavar="FOLDER", help="write all rows to this new folder as JSON lines instead")
 
     parser = ArgumentParser(prog="ledgerlens", description=__doc__)

@@ -17,7 +17,7 @@ CLOCK_ERROR_SECONDS = 2 * HOUR
 
 
 def daily_block_size(blocks: DataFrame) -> DataFrame:
-    """Bitcoin's mean and greatest block size, mean weight and mean transaction count per day."""
+    """Bitcoin's mean and greatest block size, mean weight and mean transaction count per day, oldest first."""
     return (
         blocks.where("timestamp IS NOT NULL")
         .groupBy(utc_date("timestamp").alias("day"))
@@ -27,6 +27,7 @@ def daily_block_size(blocks: DataFrame) -> DataFrame:
             F.max("size").alias("max_size_bytes"),
             F.avg("transaction_count").alias("avg_tx_count"),
         )
+        .orderBy("day")
     )
 
 
@@ -81,8 +82,22 @@ def largest_slot_gaps(blocks: DataFrame, count: int = 10, at_least: int = 5) ->
 
 def slot_intervals(blocks: DataFrame) -> DataFrame:
     """Every stored slot with the seconds since the stored slot before it."""
-    slots = blocks.groupBy("slot").agg(F.min("timestamp").alias("timestamp"))
-    return with_previous(slots, [], "slot", "timestamp").select(
+    return _since_previous(with_previous(_slot_times(blocks), [], "slot", "timestamp"))
+
+
+def latest_slot_intervals(blocks: DataFrame, count: int = 100) -> DataFrame:
+    """`slot_intervals` for the highest slots. Only those, and the one before them, are put in order."""
+    highest = top(_slot_times(blocks), count + 1, by="slot")
+    previous = F.lag(F.struct("slot", "timestamp")).over(Window.orderBy("slot"))
+    return top(_since_previous(highest.withColumn("previous", previous)), count, by="slot")
+
+
+def _slot_times(blocks: DataFrame) -> DataFrame:
+    return blocks.groupBy("slot").agg(F.min("timestamp").alias("timestamp"))
+
+
+def _since_previous(slots: DataFrame) -> DataFrame:
+    return slots.select(
         "slot",
         "timestamp",
         F.col("previous.slot").alias("previous_slot"),

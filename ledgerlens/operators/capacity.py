@@ -51,7 +51,7 @@ def _column_sizes(footers: DataFrame, tables: Iterable[Table]) -> DataFrame:
 
 
 def table_storage(footers: DataFrame, tables: Iterable[Table], usd_per_gib: Decimal = USD_PER_GIB_MONTH) -> DataFrame:
-    """Each table's size before and after compression and the monthly cost that this saves, and a 'total' row."""
+    """A 'total' row, then each table from the largest: size before and after compression, and monthly cost saved."""
     sizes = [F.sum(name).alias(name) for name in ("raw_bytes", "stored_bytes")]
     per_table = _column_sizes(footers, tables).groupBy("table_name").agg(F.max("row_count").alias("row_count"), *sizes)
     dollars, gibibytes = usd_per_gib.as_integer_ratio()
@@ -65,6 +65,7 @@ def table_storage(footers: DataFrame, tables: Iterable[Table], usd_per_gib: Deci
             "compression_ratio": rounded_ratio("raw_bytes", "stored_bytes"),
             "usd_saved_per_month": rounded_ratio("saved_bytes", F.lit(gibibytes * 1024**3), digits=4, times=dollars),
         })
+        .orderBy(F.desc("raw_bytes"), "table_name")
     )
 
 

@@ -56,11 +56,12 @@ def fee_statistics(transactions: DataFrame) -> DataFrame:
 
 
 def daily_fee_volume(transactions: DataFrame) -> DataFrame:
-    """Transactions, total fees and mean fee per day."""
+    """Transactions, total fees and mean fee per day, oldest first."""
     return (
         transactions.where("timestamp IS NOT NULL")
         .groupBy(utc_date("timestamp").alias("day"))
         .agg(F.count("*").alias("transaction_count"), total("fee").alias("total_fees"), F.avg("fee").alias("avg_fee"))
+        .orderBy("day")
     )
 
 

@@ -18,9 +18,9 @@ def _mean_score() -> Column:
 
 def overview(log: DataFrame) -> DataFrame:
     """Findings and their mean score per source, record type and quality level."""
-    return log.groupBy("source", "record_type", "quality_level").agg(
-        F.count("*").alias("occurrences"), _mean_score().alias("avg_quality_score")
-    )
+    group = ["source", "record_type", "quality_level"]
+    figures = F.count("*").alias("occurrences"), _mean_score().alias("avg_quality_score")
+    return log.groupBy(group).agg(*figures).orderBy(group)
 
 
 def trend(log: DataFrame, count: int = 30) -> DataFrame:

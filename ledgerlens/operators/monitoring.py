@@ -60,8 +60,8 @@ def health_report(
 
 
 def source_performance(metrics: DataFrame) -> DataFrame:
-    """Each source's period, cycles, records, duration and errors."""
-    return metrics.groupBy("source").agg(
+    """Each source's period, cycles, records, duration and errors, most records first."""
+    sources = metrics.groupBy("source").agg(
         F.min("metric_time").alias("first_collection"),
         F.max("metric_time").alias("last_collection"),
         F.count("*").alias("cycles"),
@@ -71,6 +71,7 @@ def source_performance(metrics: DataFrame) -> DataFrame:
         F.sum("error_count").alias("total_errors"),
         rounded_percent(F.sum("error_count"), F.count("*")).alias("error_rate_percent"),
     )
+    return sources.orderBy(F.desc("total_records"), "source")
 
 
 def source_throughput(metrics: DataFrame) -> DataFrame:

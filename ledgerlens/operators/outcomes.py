@@ -31,6 +31,7 @@ def status_share(transactions: DataFrame) -> DataFrame:
     )
 
     def overall(name: str) -> Column:
+        """A sum over the few rows that the statuses were reduced to."""
         return F.sum(name).over(Window.partitionBy())
 
     return statuses.select(
@@ -43,10 +44,9 @@ def status_share(transactions: DataFrame) -> DataFrame:
 
 
 def hourly_success_rate(transactions: DataFrame) -> DataFrame:
-    """Successes as a percentage of each hour's transactions. Unknown statuses count in the divisor only."""
-    return _by_hour(transactions).selectExpr(
-        "hour", "successful", "failed", "100 * successful / transactions AS success_rate_percent"
-    )
+    """Successes as a percentage of each hour's transactions, oldest first. Other statuses count in the divisor only."""
+    rate = "100 * successful / transactions AS success_rate_percent"
+    return _by_hour(transactions).selectExpr("hour", "successful", "failed", rate).orderBy("hour")
 
 
 def latest_success_rates(transactions: DataFrame, hours: int = 24) -> DataFrame:

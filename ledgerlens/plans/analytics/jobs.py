@@ -114,6 +114,11 @@ def slot_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return blocks.slot_intervals(Store(spark, data_dir).read(SOLANA_BLOCKS))
 
 
+def latest_slot_intervals(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
+    """Show how evenly the highest stored Solana slots followed each other."""
+    return blocks.latest_slot_intervals(Store(spark, data_dir).read(SOLANA_BLOCKS), count)
+
+
 def block_time_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which chain produces its blocks most evenly."""
     return blocks.block_time_consistency(Store(spark, data_dir).read_each(*BLOCK_TABLES))

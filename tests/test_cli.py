@@ -67,6 +67,14 @@ def test_a_job_takes_parameters_and_the_present_time(odd_dir, tmp_path, capsys):
     assert "it takes as_of, seconds" in capsys.readouterr().err
 
 
+def test_shown_rows_can_be_sorted_and_a_mistake_is_explained(odd_dir, capsys):
+    job = ("run", "record_counts", "--store", odd_dir, "--rows", 1, "--order-by")
+    assert command(*job, "records", "--descending") == 0
+    assert re.findall("Total|Bitcoin|Solana", capsys.readouterr().out) == ["Total"]
+    assert command(*job, "recods") == 1
+    assert "`recods` cannot be resolved" in capsys.readouterr().err
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert command("jobs") == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines() if line.startswith(" "))
