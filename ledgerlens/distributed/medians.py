@@ -33,7 +33,7 @@ def with_ranks(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFra
         )
     )
     so_far = (
-        Window.partitionBy(*keys, "_band")
+        Window.partitionBy("_band", *keys)
         .orderBy(F.asc_nulls_first(value))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

@@ -36,7 +36,7 @@ def with_earlier(rows: DataFrame, keys: Sequence[str], order: str, band: Column,
     summaries = banded.groupBy(*keys, "_band").agg(*(combine(name).alias(name) for name, (combine, _) in folds.items()))
     seeds = summaries.withColumns(over_earlier(Window.partitionBy(*keys).orderBy("_band")))
     seeded = banded.unionByName(seeds, allowMissingColumns=True)
-    folded = seeded.withColumns(over_earlier(Window.partitionBy(*keys, "_band").orderBy(F.asc_nulls_first(order))))
+    folded = seeded.withColumns(over_earlier(Window.partitionBy("_band", *keys).orderBy(F.asc_nulls_first(order))))
     return folded.where(F.isnotnull(order)).drop("_band")
 
 

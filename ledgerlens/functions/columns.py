@@ -6,7 +6,7 @@ import operator
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -27,3 +27,12 @@ def first_match(*cases: tuple[Column, object], otherwise: object = None) -> Colu
     for condition, value in cases[1:]:
         chosen = chosen.when(condition, value)
     return chosen.otherwise(otherwise)
+
+
+def computed_once(rows: DataFrame, **expressions: str) -> DataFrame:
+    """Add columns whose SQL Spark will not copy into each filter that uses them, since they come from a generator.
+
+    Such copies repeat the work, and can make the generated code too large for the JVM to compile.
+    """
+    fields = ", ".join(f"{sql} AS {name}" for name, sql in expressions.items())
+    return rows.selectExpr("*", f"inline(array(struct({fields})))")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.columns import computed_once
 from ledgerlens.functions.hexadecimal import are_quantities, to_bigint, to_decimal_text
 from ledgerlens.functions.json_bodies import has_fields
 from ledgerlens.functions.times import is_epoch_second, whole_second
@@ -67,8 +68,7 @@ class Ethereum(RpcChain):
 
         They may then come from a later response, so a listing carries its own copy of the block.
         """
-        # Behind a generator, the check is made once instead of being copied into every filter that uses it.
-        headers = parsed.selectExpr("*", f"explode(array({_HEADER_FLAW})) AS header_flaw").selectExpr(
+        headers = computed_once(parsed, header_flaw=_HEADER_FLAW).selectExpr(
             "*", f"if(failure IS NULL AND header_flaw IS NULL, {_BLOCK}, NULL) AS block", f"{_ALL_SOUND} AS all_sound"
         )
         return headers.selectExpr(

@@ -28,7 +28,7 @@ def read_responses(store: Store, chain: Chain) -> DataFrame:
     cores = store.spark.sparkContext.defaultParallelism
     if len(responses.inputFiles()) * _LEAST_GAIN > cores or store.size(chain.responses) < _SMALL_TABLE_BYTES:
         return responses
-    readers = responses.select(F.spark_partition_id()).distinct().count()
+    readers = len(responses.select(F.spark_partition_id()).distinct().take(cores))
     return responses if readers * _LEAST_GAIN > cores else responses.repartition(cores, "response_id")
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.distributed.frames import ChainFrames, on_chain, union_all
+from ledgerlens.functions.columns import computed_once
 from ledgerlens.operators.blocks import block_intervals
 from ledgerlens.operators.validation import RULES, grade
 from ledgerlens.session import in_parallel
@@ -109,26 +110,22 @@ def score(blocks: DataFrame, profile: Profile) -> DataFrame:
     names, size = profile.names, len(profile.names)
     known = " + ".join(f"if(`{name}` IS NULL, 0, {2**bit})" for bit, name in enumerate(names))
     # As one JSON literal, the table of weights becomes a single constant in the plan.
-    weights = json.dumps(profile.precisions().reshape(2**size, -1).tolist())
-    standardised = blocks.selectExpr(
-        "*",
-        f"from_json('{weights}', 'array<array<double>>')[{known}] AS _weights",
-        *(
-            f"nvl((`{name}` - {mean}D) / {spread}D, 0) AS _z{place}"
-            for place, (name, mean, spread) in enumerate(zip(names, profile.means, profile.spreads, strict=True))
-        ),
+    weights = f"from_json('{json.dumps(profile.precisions().reshape(2**size, -1).tolist())}', 'array<array<double>>')"
+    deviations = ", ".join(
+        f"nvl((`{name}` - {mean}D) / {spread}D, 0)"
+        for name, mean, spread in zip(names, profile.means, profile.spreads, strict=True)
     )
 
     def share(row: int) -> str:
         """The part of the squared distance that is due to one measurement."""
-        return f"_z{row} * ({' + '.join(f'_weights[{row * size + other}] * _z{other}' for other in range(size))})"
+        return f"z[{row}] * ({' + '.join(f'weights[{row * size + other}] * z[{other}]' for other in range(size))})"
 
-    shares = standardised.selectExpr("*", *(f"{share(place)} AS _share{place}" for place in range(size)))
-    ranked = ", ".join(f"struct(_share{place} AS share, '{name}' AS name)" for place, name in enumerate(names))
-    distance = f"sqrt(greatest({' + '.join(f'_share{place}' for place in range(size))}, 0))"
-    return shares.select(
+    standardised = computed_once(blocks, z=f"array({deviations})", weights=f"{weights}[{known}]")
+    shared = computed_once(standardised, shares=f"array({', '.join(map(share, range(size)))})")
+    distance = F.expr(f"sqrt(greatest({' + '.join(f'shares[{place}]' for place in range(size))}, 0))")
+    return shared.select(
         *blocks.columns,
-        F.expr(f"{distance} AS anomaly_score"),
-        F.expr(f"{distance} > {ANOMALY_DISTANCE} AS is_anomaly"),
-        F.expr(f"greatest({ranked}).name AS main_factor"),
+        distance.alias("anomaly_score"),
+        (distance > ANOMALY_DISTANCE).alias("is_anomaly"),
+        F.element_at(F.lit(names), F.expr("int(array_position(shares, array_max(shares)))")).alias("main_factor"),
     )

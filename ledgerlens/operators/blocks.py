@@ -109,7 +109,7 @@ def block_intervals(blocks: ChainFrames) -> DataFrame:
     """``seconds`` from the parent's time to each position's, where both are stored. A collection gap gives no row."""
     positions = stored_positions(blocks).where("timestamp IS NOT NULL")
     parents = positions.selectExpr("chain", "position AS parent", "timestamp AS parent_time")
-    linked = salted_join(positions.where("parent IS NOT NULL"), parents, ["chain", "parent"])
+    linked = salted_join(positions.where("parent IS NOT NULL"), parents, ["parent", "chain"])
     return linked.select("chain", "position", seconds_between("parent_time", "timestamp").alias("seconds"))
 
 

@@ -111,7 +111,7 @@ def utxo_profile(transactions: DataFrame) -> DataFrame:
 def congestion_report(blocks: DataFrame, transactions: DataFrame) -> DataFrame:
     """Bitcoin's median fee per byte for each day and block ``fullness``, in tenths of a full block from 0 to 9."""
     block_key, cell = ["block_height", "block_hash"], ["day", "fullness"]
-    filled = (
+    filled = snapshot(
         blocks.where("block_hash IS NOT NULL AND timestamp IS NOT NULL AND weight > 0")
         .groupBy(block_key)
         .agg(
@@ -122,7 +122,7 @@ def congestion_report(blocks: DataFrame, transactions: DataFrame) -> DataFrame:
     paying = transactions.where("fee > 0 AND size > 0").selectExpr(*block_key, "fee", "fee / size AS rate")
     histogram = lookup_join(paying, filled, block_key).groupBy(*cell, "rate", "fee").count()
     return (
-        union_all([with_ranks(histogram, cell, "rate"), filled.select(*cell, "block_height")])
+        union_all([with_ranks(histogram, cell, "rate"), filled.rows.select(*cell, "block_height")])
         .groupBy(cell)
         .agg(
             F.count("block_height").alias("blocks"),
