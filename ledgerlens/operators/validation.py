@@ -209,5 +209,4 @@ def daily_pass_rate(frames: ChainFrames, as_of: datetime) -> DataFrame:
         verdicts.groupBy(utc_date("timestamp").alias("day"), "source")
         .agg(F.expr("count_if(is_valid) AS passed"), F.expr("count_if(NOT is_valid) AS failed"))
         .withColumn("pass_rate_percent", F.expr("100 * passed / (passed + failed)"))
-        .orderBy("day", "source")
     )
