@@ -3,7 +3,8 @@
 About one stored row in fifty is a copy, yet grouping by a hash or signature would move every row across the cluster.
 Here only an 8-byte fingerprint per row is shuffled. The repeated fingerprints are marked in a bitmap of fixed size,
 which is broadcast and clears most rows where they are. A bit that is set by chance only sends a row the long way, so
-results stay exact; as the bitmap fills up, the cost approaches that of the plain grouping.
+results stay exact. By default the bitmap clears most rows of up to about five billion; for more at once, make it larger
+or switch it off, which leaves the plain grouping.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.session import BROADCAST_BYTES
+from ledgerlens.session import REPEAT_BITMAP_BYTES
 
 _BYTES_PER_WORD = 16
 
@@ -28,7 +29,9 @@ class Repeats(NamedTuple):
 
 def split_repeats(rows: DataFrame, key: Sequence[str]) -> Repeats:
     """Split rows that give the same result whenever they are read. Nulls in the key are equal to each other."""
-    words = max(BROADCAST_BYTES.get(rows.sparkSession) // _BYTES_PER_WORD, 1)
+    words = REPEAT_BITMAP_BYTES.get(rows.sparkSession) // _BYTES_PER_WORD
+    if words == 0:
+        return Repeats(rows.limit(0), rows)
     word, bit = f"pmod(_print, {words})", "shiftleft(1L, int(shiftrightunsigned(_print, 58)))"
     printed = rows.withColumn("_print", F.xxhash64(*key))
     repeated = printed.groupBy("_print").count().where("count > 1")

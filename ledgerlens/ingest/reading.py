@@ -17,7 +17,9 @@ from ledgerlens.sources.store import Store
 # What one core parses in about a second, on disk and as text.
 _SMALL_TABLE_BYTES = 4 * 1024**2
 _LEAST_TEXT_PER_TASK = 16 * 1024**2
+
 _ENVELOPE_BYTES = 200
+_LARGEST_ROW_GROUP_BYTES = 1024**3
 # Shuffling a body takes about a third as long as parsing it.
 _LEAST_GAIN = 3
 
@@ -26,7 +28,9 @@ def read_responses(store: Store, chain: Chain) -> DataFrame:
     """The chain's responses, shuffled only if they lie in so few row groups that most cores would get none."""
     responses = store.read(chain.responses)
     cores = store.spark.sparkContext.defaultParallelism
-    if len(responses.inputFiles()) * _LEAST_GAIN > cores or store.size(chain.responses) < _SMALL_TABLE_BYTES:
+    if not _SMALL_TABLE_BYTES <= store.size(chain.responses) <= cores * _LARGEST_ROW_GROUP_BYTES:
+        return responses
+    if len(responses.inputFiles()) * _LEAST_GAIN > cores:
         return responses
     readers = len(responses.select(F.spark_partition_id()).distinct().take(cores))
     return responses if readers * _LEAST_GAIN > cores else responses.repartition(cores, "response_id")

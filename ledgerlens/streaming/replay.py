@@ -36,12 +36,13 @@ def replay_view(view: View, source: Store, target: Store, least_batches: int = L
 
     def in_batches(table: Table) -> DataFrame:
         home, rows, batches = source, source.read(table), _batches(source, table, least_batches)
-        if len(rows.inputFiles()) < batches:
+        files = len(rows.inputFiles())
+        if files < batches:
             home = Store(target.spark, target.folder.path(f"replay/{view.name}"))
             options = {**QUICK, "maxRecordsPerFile": math.ceil(rows.count() / batches)}
             _write_once(home, f"{table.name}.parquet", lambda path: write_parquet(rows, path, options))
-        max_files = math.ceil(len(home.read(table).inputFiles()) / batches)
-        return stream_landed(source.spark, home.folder.root, table, max_files=max_files)
+            files = len(home.read(table).inputFiles())
+        return stream_landed(source.spark, home.folder.root, table, max_files=math.ceil(files / batches))
 
     if all(map(source.is_managed, view.sources)):
         query = follow(view, source, target, interval=None)

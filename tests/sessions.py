@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from ledgerlens.session import BROADCAST_BYTES, GRAPH_CHUNK_ROWS, HOT_KEY_ROWS
+from ledgerlens.session import BROADCAST_BYTES, GRAPH_CHUNK_ROWS, HOT_KEY_ROWS, REPEAT_BITMAP_BYTES
 
 # These make a few dozen rows take the paths meant for billions, in a time zone that is not even a whole hour off.
 STRAINED_SETTINGS = {
     BROADCAST_BYTES.key: "0",
+    REPEAT_BITMAP_BYTES.key: "16",
     HOT_KEY_ROWS.key: "3",
     GRAPH_CHUNK_ROWS.key: "32",
     "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -17,7 +17,7 @@ from ledgerlens.distributed.pruning import within_reach
 from ledgerlens.distributed.repeats import split_repeats
 from ledgerlens.distributed.sequences import position_band, with_earlier, with_previous, with_session_start
 from ledgerlens.operators.browsing import keyset_page, numbered_pages
-from ledgerlens.session import BROADCAST_BYTES, HOT_KEY_ROWS
+from ledgerlens.session import HOT_KEY_ROWS, REPEAT_BITMAP_BYTES
 from tests.rows import at, local_frame, values
 from tests.sessions import session_with
 
@@ -99,9 +99,9 @@ def test_a_day_that_holds_a_third_of_the_rows_is_gathered_in_several_tasks(spark
     assert largest_task_share(gathered_by_day(rows)) < 0.1
 
 
-@pytest.mark.parametrize(("bitmap_bytes", "most_suspects"), [(2**20, 410), (0, 3000)])
+@pytest.mark.parametrize(("bitmap_bytes", "most_suspects"), [(2**20, 410), (16, 3000), (0, 3000)])
 def test_rows_that_share_a_key_are_always_suspects(spark, bitmap_bytes, most_suspects):
-    session = session_with(spark, {BROADCAST_BYTES.key: str(bitmap_bytes)})
+    session = session_with(spark, {REPEAT_BITMAP_BYTES.key: str(bitmap_bytes)})
     rows = session.range(3000).selectExpr("id", "string(nullif(if(id < 400, id DIV 2, id), 0)) AS key")
     alone, suspects = (values(part, "id") for part in split_repeats(rows, ["key"]))
     assert sorted(alone + suspects) == list(range(3000))
