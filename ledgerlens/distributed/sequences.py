@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.times import DAY, elapsed_seconds, period_number
+from ledgerlens.session import HOT_KEY_ROWS
+from ledgerlens.sources.scratch import snapshot
 
 Fold = tuple[Callable[[str], Column], Column]
 
@@ -45,6 +47,16 @@ def with_previous(rows: DataFrame, keys: Sequence[str], position: str, *carried:
     return with_earlier(rows, keys, position, position_band(position), previous=(F.max, F.struct(position, *carried)))
 
 
+def with_row_number(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Number all rows from 1 in the given order. One task does that only if they turn out to be few."""
+    measured = snapshot(rows)
+    if measured.count <= HOT_KEY_ROWS.get(rows.sparkSession):
+        return measured.rows.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    placed = snapshot(measured.rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id())).rows
+    counted = with_earlier(placed, [], "_place", position_band("_place"), _earlier=(F.sum, F.lit(1)))
+    return counted.withColumn(name, F.expr("int(nvl(_earlier, 0) + 1)")).drop("_place", "_earlier")
+
+
 def with_session_start(
     rows: DataFrame, keys: Sequence[str], first: str, last: str, gap: int, **folds: Fold
 ) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.distributed.frames import top
+from ledgerlens.distributed.frames import descending, top
+from ledgerlens.distributed.sequences import with_row_number
 from ledgerlens.functions.numbers import rounded_ratio
 from ledgerlens.functions.times import MINUTE, period_start
 from ledgerlens.operators.validation import SEPARATOR
@@ -43,9 +44,7 @@ def issues_by_rule(log: DataFrame) -> DataFrame:
         .groupBy("source", "rule")
         .agg(F.count("*").alias("occurrences"))
     )
-    # Only one count per source and rule is ranked, and the rules are a short list however long the log is.
-    commonest_first = Window.orderBy(F.desc("occurrences"), "source", "rule")
-    return per_rule.withColumn("rule_rank", F.row_number().over(commonest_first))
+    return with_row_number(per_rule, descending("occurrences", ["source", "rule"]), "rule_rank")
 
 
 def recent_issues(log: DataFrame, count: int = 20) -> DataFrame:

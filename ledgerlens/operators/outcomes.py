@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.distributed.frames import top
@@ -29,17 +29,13 @@ def status_share(transactions: DataFrame) -> DataFrame:
     statuses = transactions.groupBy("status").agg(
         F.count("*").alias("transactions"), wide_sum("fee").alias("fees"), F.count("fee").alias("payers")
     )
-
-    def overall(name: str) -> Column:
-        """A sum over the few rows that the statuses were reduced to."""
-        return F.sum(name).over(Window.partitionBy())
-
-    return statuses.select(
+    overall = statuses.selectExpr("struct(sum(transactions) AS transactions, sum(fees) AS fees, sum(payers) AS payers)")
+    return statuses.withColumn("overall", overall.scalar()).select(
         "status",
         "transactions",
-        (100 * F.col("transactions") / overall("transactions")).alias("percentage"),
+        F.expr("100 * transactions / overall.transactions AS percentage"),
         rounded_ratio("fees", "payers").alias("avg_fee"),
-        rounded_ratio(overall("fees"), overall("payers")).alias("overall_avg_fee"),
+        rounded_ratio("overall.fees", "overall.payers").alias("overall_avg_fee"),
     )
 
 

@@ -15,7 +15,13 @@ from ledgerlens.distributed.joins import lookup_join, salted_join
 from ledgerlens.distributed.medians import medians
 from ledgerlens.distributed.pruning import within_reach
 from ledgerlens.distributed.repeats import split_repeats
-from ledgerlens.distributed.sequences import position_band, with_earlier, with_previous, with_session_start
+from ledgerlens.distributed.sequences import (
+    position_band,
+    with_earlier,
+    with_previous,
+    with_row_number,
+    with_session_start,
+)
 from ledgerlens.operators.browsing import keyset_page, numbered_pages
 from ledgerlens.session import HOT_KEY_ROWS, REPEAT_BITMAP_BYTES
 from tests.rows import at, local_frame, values
@@ -53,6 +59,13 @@ def test_earlier_rows_are_seen_across_full_and_empty_bands(spark):
     assert values(summed, "x", "earlier") == list(zip(positions, [None, *accumulate(positions)], strict=False))
 
 
+def test_many_rows_are_numbered_by_many_tasks(strained):
+    strained.conf.set("spark.sql.adaptive.enabled", "false")
+    numbered = with_row_number(strained.range(150_000), [F.desc("id")], "n")
+    assert values(numbered, "count(*)", "count_if(n = 150000 - id)") == [(150_000, 150_000)]
+    assert largest_task_share(numbered) < 0.5
+
+
 def test_a_session_may_last_for_days_and_ends_only_after_more_than_the_gap(spark):
     first = list(range(-200_040, 1, 60))
     rows = local_frame(spark, "time timestamp", [(at(second),) for second in [*first, 61, 121, 900_000]])
