@@ -1,7 +1,11 @@
 from __future__ import annotations
 
 import json
+import os
 import re
+import signal
+import threading
+import time
 from pathlib import Path
 
 import pytest
@@ -27,7 +31,7 @@ def land_json(folder, cycle, slot):
     home = folder / "solana_responses.json"
     home.mkdir(parents=True, exist_ok=True)
     [row] = arrow_table(SOLANA.responses, api.numbered([api.solana_block(slot, "ab")], first_cycle=cycle)).to_pylist()
-    (home / f"{cycle}.json").write_text(json.dumps(row, default=lambda time: time.isoformat()))
+    (home / f"{cycle}.json").write_text(json.dumps(row, default=lambda moment: moment.isoformat()))
 
 
 def test_from_landed_json_to_views_and_sql(tmp_path, capsys):
@@ -57,6 +61,20 @@ def test_collection_ends_at_the_given_limit_and_then_cannot_be_stopped(tmp_path,
     assert "collector 1 is not running" in printed.err
 
 
+def test_collection_stops_in_order_when_the_process_is_terminated(tmp_path, capsys):
+    usual_handler = signal.getsignal(signal.SIGTERM)
+
+    def terminate_once_running() -> None:
+        while signal.getsignal(signal.SIGTERM) is usual_handler:
+            time.sleep(0.1)
+        os.kill(os.getpid(), signal.SIGTERM)
+
+    threading.Thread(target=terminate_once_running, daemon=True).start()
+    folders = ("--store", tmp_path / "store", "--landing", tmp_path)
+    assert command("start", *folders, "--chains", "bitcoin", "--max-minutes", 1) == 0
+    assert "stopped: requested" in capsys.readouterr().out
+
+
 def test_a_job_takes_parameters_and_the_present_time(odd_dir, tmp_path, capsys):
     job = ("run", "transaction_velocity", "--store", odd_dir)
     assert command(*job, "--save", tmp_path / "now") == 0

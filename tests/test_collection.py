@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -20,7 +21,7 @@ from ledgerlens.streaming.run_log import AlreadyRunningError, NotRunningError, R
 from tests import responses as api
 from tests.comparing import assert_same_rows, sql_result
 from tests.failing import OUTAGE, commits_fail
-from tests.rows import at, frame, land, values
+from tests.rows import arrow_table, at, frame, land, values
 
 QUICK = CollectionOptions(chains=(SOLANA,), interval=0.1)
 PATIENCE_SECONDS = 180
@@ -85,10 +86,11 @@ def test_a_run_that_died_long_ago_does_not_block_a_new_one(spark, store):
     assert values(store.read(COLLECTION_STATE), "seq") == [7, 8]
 
 
-def test_one_chain_s_failure_leaves_the_others_running(store, tmp_path):
+def test_one_chain_s_failure_leaves_the_others_running_and_can_be_repaired(store, tmp_path):
     # A damaged file, made up for the test.
-    (tmp_path / "ethereum_responses.parquet").write_bytes(b"not parquet")
-    with CollectionRun(store, str(tmp_path), replace(QUICK, chains=(SOLANA, ETHEREUM))) as run:
+    damaged, options = tmp_path / "ethereum_responses.parquet", replace(QUICK, chains=(SOLANA, ETHEREUM))
+    damaged.write_bytes(b"not parquet")
+    with CollectionRun(store, str(tmp_path), options) as run:
         run.drain(ETHEREUM)
         land_slots(tmp_path, 1, 20)
         run.drain()
@@ -96,6 +98,19 @@ def test_one_chain_s_failure_leaves_the_others_running(store, tmp_path):
     assert list(run.failures) == ["ethereum"]
     assert values(store.read(SOLANA.blocks), "slot") == [20]
 
+    pq.write_table(arrow_table(ETHEREUM.responses, [api.ethereum_block(9)]), damaged)
+    with CollectionRun(store, str(tmp_path), options) as run:
+        run.drain()
+    assert values(store.read(ETHEREUM.blocks), "block_number") == [9]
+
+
+def test_a_run_ends_when_its_last_chain_fails(store, tmp_path):
+    land_slots(tmp_path, 1, 20)
+    with commits_fail("collect"), CollectionRun(store, str(tmp_path), QUICK) as run:
+        assert run.wait(PATIENCE_SECONDS)
+    assert (run.stop_reason, list(run.failures)) == ("failed", ["solana"])
+    assert values(latest_state(store.read(COLLECTION_STATE)), "is_running") == [False]
+
 
 def test_an_interrupted_replay_resumes_and_never_lets_a_later_response_win(spark, store, tmp_path):
     # The second cycle begins first, but the third has the earlier answer for slot 21.
