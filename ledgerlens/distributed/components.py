@@ -22,18 +22,19 @@ from ledgerlens.sources.scratch import snapshot
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the undirected edges (``a``, ``b``), with the least node of its component as its ``label``.
 
-    Nodes are non-null text. An edge from a node to itself adds the node without linking it. The edges have to come in
-    the same order whenever they are read, as they do from files.
+    Nodes are text or integers, never null. An edge from a node to itself adds the node without linking it. The edges
+    have to come in the same order whenever they are read, as they do from files.
     """
     return _contract(edges.select("a", "b"), 0)
 
 
 def _contract(edges: DataFrame, level: int) -> DataFrame:
     chunk_rows = GRAPH_CHUNK_ROWS.get(edges.sparkSession)
+    kind = edges.schema["a"].dataType.simpleString()
     # A node has at most one row per chunk here, however many edges it has.
     its_labels = Window.partitionBy("node").orderBy("label")
     labelled = snapshot(
-        edges.mapInArrow(partial(per_chunk, label_components, chunk_rows), "node string, label string")
+        edges.mapInArrow(partial(per_chunk, label_components, chunk_rows), f"node {kind}, label {kind}")
         .withColumns({"least": F.first("label").over(its_labels), "before": F.lag("label").over(its_labels)})
         .where("before IS DISTINCT FROM label")
         .drop("before")

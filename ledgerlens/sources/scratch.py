@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
 from ledgerlens.session import BROADCAST_BYTES
 from ledgerlens.sources.files import Folder
@@ -70,6 +70,8 @@ def _row_bytes(schema: StructType, prefix: str = "") -> str:
         name = f"{prefix}`{field.name}`"
         if isinstance(field.dataType, StructType):
             parts.append(_row_bytes(field.dataType, f"{name}."))
+        elif isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+            parts.append(f"8L * nvl(array_size({name}) + 2, 0)")
         elif isinstance(field.dataType, StringType | BinaryType | ArrayType | MapType):
             parts.append(f"nvl(octet_length(string({name})), 0)")
     return " + ".join(parts)
