@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-_BELOW_2_TO_63 = "0x0*[0-7]?[0-9a-fA-F]{1,15}"
-_ANY_WIDTH = "0x[0-9a-fA-F]+"
+_BELOW_2_TO_63 = "0x(?!;)0*+[0-7]?[0-9a-fA-F]{0,15}"
+_ANY_WIDTH = "0x[0-9a-fA-F]++"
 
 # Ships with Spark. Its createBigInteger reads 0x numbers of any width, which spares a trip to Python.
 _NUMBER_PARSER = "org.apache.commons.lang3.math.NumberUtils"
@@ -14,7 +14,8 @@ _NUMBER_PARSER = "org.apache.commons.lang3.math.NumberUtils"
 def are_quantities(numbers: Sequence[str], amounts: Sequence[str] = ()) -> str:
     """Whether all ``numbers`` are quantities below 2^63 and all ``amounts`` are quantities. Never null."""
     joined = ", ".join(f"{text}, ';'" for text in (*numbers, *amounts))
-    pattern = f"{_BELOW_2_TO_63};" * len(numbers) + f"{_ANY_WIDTH};" * len(amounts)
+    # Each field is an atomic group, so a bad one never makes the matcher try the fields before it again.
+    pattern = f"(?>{_BELOW_2_TO_63};)" * len(numbers) + f"(?>{_ANY_WIDTH};)" * len(amounts)
     return f"nvl(concat({joined}) RLIKE '^{pattern}$', false)"
 
 

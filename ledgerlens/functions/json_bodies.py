@@ -2,32 +2,67 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.columns import computed_once
+
 # Declared types for values whose contents do not matter. The parser skips an object's members without keeping them.
 ANY_VALUE = "string"
 ANY_OBJECT = "struct<>"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_corrupt"}
+# No sender can know this, so no body can imitate the values that surround it.
+_MARK = uuid.uuid4().hex
+
+
+class _Fence(NamedTuple):
+    """A payload's ``kind``, widened to hold the mark; a JSON ``value`` of that kind with it; and SQL to read it."""
+
+    kind: str
+    value: str
+    mark_in: str
+
+
+def _fence_for(kind: str) -> _Fence:
+    if kind.startswith("struct<"):
+        members = ", ".join(filter(None, ["_mark:string", kind[len("struct<") : -1]]))
+        return _Fence(f"struct<{members}>", f'{{"_mark":"{_MARK}"}}', "{}._mark")
+    return _Fence(kind, f'"{_MARK}"', "{}") if kind == ANY_VALUE else _Fence(kind, f'["{_MARK}"]', "get({}, 0)")
 
 
 def parse_body(rows: DataFrame, payloads: Mapping[str, str], choice: str, verdict: str) -> DataFrame:
     """Add a column for each of the ``payloads``, and parse ``body`` into the one that the SQL ``choice`` names.
 
-    The column ``verdict`` tells whether the body was one JSON value of that payload's type; if not, the payload may be
-    partly filled and must not be used. A name without a type accepts any JSON, and a null choice parses nothing.
+    A payload is a struct, an array of text or any value. The column ``verdict`` tells whether the body was one JSON
+    value of that type; if not, the payload must not be used. Without payloads, any JSON is accepted. A null choice
+    parses nothing.
 
     `from_json` alone ignores whatever follows the first value, and cannot tell ``null`` from a failure. The body is
-    therefore parsed as a member of a wrapper, whose end the parser has to reach.
+    therefore parsed as the middle element of an array, which must turn out to have a mark on either side of it.
     """
-    wrapped = F.expr(f"""concat('{{"', {choice}, '":', body, ',"_ended":true}}')""")
-    members = [*(f"{name} {kind}" for name, kind in payloads.items()), "_ended boolean", "_corrupt string"]
+    fences = {name: _fence_for(kind) for name, kind in (payloads or {"_any": ANY_VALUE}).items()}
+    chosen = choice if payloads else f"if({choice} IS NULL, NULL, '_any')"
+    cases = " ".join(
+        f"""WHEN '{name}' THEN concat('{{"{name}":[{fence.value},', body, ',{fence.value}]}}')"""
+        for name, fence in fences.items()
+    )
+    members = ", ".join([*(f"{name} array<{fence.kind}>" for name, fence in fences.items()), "_corrupt string"])
     # Filters are not pushed through a generator, so each body is parsed once however often it is tested.
-    parsed = rows.select("*", F.inline(F.array(F.from_json(wrapped, ", ".join(members), _STRICT))))
-    return parsed.withColumn(verdict, F.expr("_ended IS NOT NULL AND _corrupt IS NULL")).drop("_ended", "_corrupt")
+    parsed = rows.select("*", F.inline(F.array(F.from_json(F.expr(f"CASE {chosen} {cases} END"), members, _STRICT))))
+
+    def is_mark(name: str, index: int) -> str:
+        return fences[name].mark_in.format(f"get({name}, {index})") + f" <=> '{_MARK}'"
+
+    fenced = " OR ".join(f"(array_size({name}) <=> 3 AND {is_mark(name, 0)} AND {is_mark(name, 2)})" for name in fences)
+    judged = computed_once(parsed, **{verdict: f"_corrupt IS NULL AND ({fenced})"})
+    return judged.selectExpr(
+        f"* EXCEPT (_corrupt, {', '.join(fences)})", *(f"get({name}, 1) AS {name}" for name in payloads)
+    )
 
 
 def has_fields(struct: str, fields: Iterable[str]) -> str:

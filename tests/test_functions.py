@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+import time
 from datetime import UTC, date, datetime, timedelta, timezone
 from fractions import Fraction
 from random import Random
@@ -94,6 +95,13 @@ def test_quantities_are_recognised_strictly(spark):
     assert_maps(spark, "string", verdicts, expected)
 
 
+def test_a_bad_quantity_after_padded_ones_is_rejected_without_backtracking(spark):
+    padded = local_frame(spark, "x string", [("0x" + "0" * 63 + "1",)] * 200)
+    began = time.monotonic()
+    assert padded.where(hexadecimal.are_quantities(["x"] * 6 + ["'0xg'"])).count() == 0
+    assert time.monotonic() - began < 20
+
+
 def test_quantities_decode_as_python_reads_them(spark):
     numbers = [0, *(2**bits - 1 for bits in range(1, 300, 3)), *(2**bits for bits in (62, 63, 64, 255))]
     texts = {f"0x{padding}{number:X}": number for number in numbers for padding in ("", "0" * 20)}
@@ -115,6 +123,9 @@ def test_a_body_is_valid_exactly_if_it_is_one_json_value(spark):
     bodies = [whole[:length] for length in range(len(whole) + 1)]
     bodies += [f"{whole}}}", f"{whole},", f"{whole} {whole}", f" {whole}\n"]
     bodies += ["null", "7", "1,2", "NaN", "{'a': 1}", "01"]
+    # These try to extend or to close whatever the body is wrapped in.
+    bodies += [f'{whole},"a":1', f'{whole},"_ended":true}}<html>', f'{whole},null],"doc":[null,{whole}']
+    bodies += [f'{whole},{{"_mark":""}}]}}<html>', '1,2],"_any":[3,4']
     rows = local_frame(spark, "body string", zip(bodies))
     skimmed = parse_body(rows, {}, "'any'", "valid")
     assert {row.body: row.valid for row in skimmed.collect()} == {body: is_json(body) for body in bodies}
