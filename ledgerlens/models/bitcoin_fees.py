@@ -1,8 +1,8 @@
 """Predicts a Bitcoin transaction's fee from its shape and from how congested its block is.
 
 Fees are set per unit of weight and vary by factors, so the model is a regression on the logarithm of the fee rate. It
-is fitted to each block's means. That takes one pass over the transactions and no join with them, and it keeps a flooded
-block from outweighing all others.
+is fitted to each block's means. That takes one pass over the transactions and no join with them. The fees within a
+block are far from independent, so its weight grows only with the square root of their number.
 """
 
 from __future__ import annotations
@@ -30,8 +30,6 @@ CONGESTION_FEATURES = {
     "block_transactions_unknown": "block_transactions IS NULL",
 }
 
-# A block counts for as many transactions as it has, up to this number.
-_MOST_EVIDENCE = 25
 # No 64-bit fee and weight have a log rate beyond this, and it keeps every prediction positive and finite.
 _LARGEST_LOG_RATE = 44.0
 
@@ -40,7 +38,7 @@ def train(transactions: DataFrame, blocks: DataFrame) -> LinearScore:
     means = _paying(transactions).groupBy("block_height").agg(
         *(F.avg(name).alias(name) for name in SHAPE_FEATURES),
         F.expr("avg(ln(fee / weight)) AS label"),
-        F.expr(f"least(count(*), {_MOST_EVIDENCE}) AS evidence"),
+        F.expr("sqrt(count(*)) AS evidence"),
     )
     examples = with_features(means.join(_congestion(blocks), "block_height", "left"), CONGESTION_FEATURES)
     regression = LinearRegression(solver="normal", weightCol="evidence", regParam=1e-4)
