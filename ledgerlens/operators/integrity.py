@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ledgerlens.distributed.frames import ChainFrames, on_chain, union_all
 from ledgerlens.distributed.joins import lookup_join
-from ledgerlens.distributed.repeats import split_repeats
 from ledgerlens.distributed.sequences import with_previous
 from ledgerlens.functions.numbers import total
 from ledgerlens.sources.tables import SAMPLE_SIZES
@@ -23,7 +22,7 @@ def duplicate_records(frames: ChainFrames) -> DataFrame:
         for table, rows in frames.items()
     )
     content = [name for name in records.columns if name != "collected_at"]
-    versions = split_repeats(records, key).suspects.groupBy(content).agg(
+    versions = records.groupBy(content).agg(
         F.expr("count(*) AS copies"), F.expr("min(collected_at) AS first"), F.expr("max(collected_at) AS last")
     )
     per_id = versions.groupBy(key).agg(
@@ -52,8 +51,6 @@ def reconcile_transaction_counts(
         on_chain(table, rows, block_hash, F.col(table.hash_column).alias("transaction"))
         for table, rows in transactions.items()
     )
-    # Every row is counted, and the few copies are taken off again.
-    copies = split_repeats(stored, stored.columns).suspects.groupBy(stored.columns).agg(F.expr("1 - count(*) AS tally"))
     sizes = F.create_map(*(F.lit(part) for entry in sample_sizes.items() for part in entry)).cast("map<string,bigint>")
     status = """
         CASE WHEN NOT has_block THEN 'no_block'
@@ -62,7 +59,7 @@ def reconcile_transaction_counts(
              WHEN stored > expected THEN 'excess'
              ELSE 'complete' END AS status"""
     return (
-        union_all([*declared, stored.withColumn("tally", F.lit(1)), copies])
+        union_all([*declared, stored.distinct().withColumn("tally", F.lit(1))])
         .groupBy("chain", "position", "block_hash")
         .agg(
             F.expr("count(is_block) > 0 AS has_block"),

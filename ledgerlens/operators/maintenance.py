@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from ledgerlens.distributed.frames import first_per_key, gathered_by_day, union_all
 from ledgerlens.distributed.pruning import within_reach
-from ledgerlens.distributed.repeats import split_repeats
 from ledgerlens.functions.times import month_number
 from ledgerlens.sources.tables import SOLANA_TRANSACTIONS, ChainTable
 
@@ -39,9 +38,8 @@ def without_copies(transactions: DataFrame) -> DataFrame:
     """
     key = ["tx_hash", "block_height", "block_hash"]
     preference = ["collected_at", "_fee_descending", "size", "weight", "input_count", "output_count", "timestamp"]
-    alone, suspects = split_repeats(transactions, key)
-    kept = first_per_key(suspects.selectExpr("*", "~fee AS _fee_descending"), key, preference, copies=F.count("*"))
-    return union_all([alone.selectExpr("*", "1L AS copies"), gathered_by_day(kept.drop("_fee_descending"))])
+    kept = first_per_key(transactions.selectExpr("*", "~fee AS _fee_descending"), key, preference, copies=F.count("*"))
+    return gathered_by_day(kept.drop("_fee_descending"))
 
 
 def upsert_solana_transactions(stored: DataFrame, landed: DataFrame) -> DataFrame:
@@ -51,15 +49,14 @@ def upsert_solana_transactions(stored: DataFrame, landed: DataFrame) -> DataFram
     Rows without a signature cannot be told apart and are left out.
     """
     key = ["signature", "slot"]
-    alone, suspects = split_repeats(union_all([stored, landed]).where("signature != ''"), key)
+    signed = union_all([stored, landed]).where("signature != ''")
     merged = first_per_key(
-        suspects.selectExpr("*", "~unix_micros(collected_at) AS _newest_first"),
+        signed.selectExpr("*", "~unix_micros(collected_at) AS _newest_first"),
         key,
         ["tx_index", "_newest_first", "block_hash", "fee", "status", "timestamp"],
         action=F.expr("CASE count(tx_index) WHEN 0 THEN 'kept' WHEN count(*) THEN 'inserted' ELSE 'updated' END"),
     )
-    untouched = alone.selectExpr("*", "if(tx_index IS NULL, 'kept', 'inserted') AS action")
-    return union_all([untouched, gathered_by_day(merged)]).select(*stored.columns, "action")
+    return gathered_by_day(merged.select(*stored.columns, "action"))
 
 
 def unsigned_transactions(*frames: DataFrame) -> DataFrame:
