@@ -13,13 +13,17 @@ _MAX_BANDS = 20_000
 _MAX_RANGES = 16
 
 
-def within_reach(arrivals: DataFrame, column: str) -> Column:
+def within_reach(arrivals: DataFrame, column: str, least: int | None = None, greatest: int | None = None) -> Column:
     """A filter that every value of an integer or whole-second column of ``arrivals`` passes.
 
     It consists of a few ranges, which Parquet checks against each file's minimum and maximum. So the cost of matching a
     small batch does not grow with the table, and one late row does not pull in everything since. A batch that is spread
     too widely for that, or a column of another type, gets a filter that passes everything.
+
+    If the ``least`` and ``greatest`` integer are known and lie close together, the rows are not looked at.
     """
+    if least is not None and greatest - least < _MAX_RANGES << _BAND_BITS:
+        return F.expr(f"{column} >= {least} AND {column} <= {greatest}")
     kind = arrivals.schema[column].dataType
     if not isinstance(kind, IntegralType | TimestampType):
         return F.lit(True)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.columns import computed_once
 from ledgerlens.functions.json_bodies import has_fields, parse_body
 from ledgerlens.functions.times import is_epoch_second, whole_second
-from ledgerlens.ingest.chain import Chain, leading
+from ledgerlens.ingest.chain import ORIGIN, OWN_ORIGIN, Chain
 from ledgerlens.sources.tables import BITCOIN_BLOCKS, BITCOIN_RESPONSES, BITCOIN_TRANSACTIONS
 
 # The payload of each kind of response that answers in JSON. Inputs and outputs are only counted.
@@ -22,11 +25,10 @@ REQUIRED_IN_TRANSACTION = "txid size weight vin vout".split()
 
 _HOLDS_JSON = "error IS NULL AND http_status < 400 AND kind IN ('block', 'txids', 'tx')"
 _FAILURE = f"""CASE
-    WHEN error IS NOT NULL THEN 'transport_error'
+    WHEN error IS NOT NULL THEN 'transport'
     WHEN http_status = 404 THEN NULL
-    WHEN http_status IS NULL OR http_status >= 400 THEN 'http_error'
-    WHEN body IS NULL THEN 'missing_body'
-    WHEN {_HOLDS_JSON} AND NOT (fits OR is_other_json) THEN 'invalid_json'
+    WHEN http_status IS NULL OR http_status >= 400 THEN 'http_status'
+    WHEN body IS NULL OR ({_HOLDS_JSON} AND NOT (fits OR is_other_json)) THEN 'invalid_json'
 END"""
 
 _COMPLETE_BLOCK = f"(fits AND {has_fields('block', REQUIRED_IN_BLOCK)})"
@@ -43,10 +45,9 @@ _BLOCK = f"""struct(
     block.weight,
     block.tx_count AS transaction_count,
     {whole_second("fetched_at")} AS collected_at,
-    cycle_id
+    {OWN_ORIGIN}
 )"""
 
-_COMPLETE_LIST = "(fits AND txids IS NOT NULL)"
 _COMPLETE_TRANSACTION = f"(fits AND {has_fields('tx', REQUIRED_IN_TRANSACTION)})"
 _TRANSACTION = """struct(
     tx.txid AS tx_hash,
@@ -56,6 +57,25 @@ _TRANSACTION = """struct(
     bigint(size(tx.vin)) AS input_count,
     bigint(size(tx.vout)) AS output_count
 )"""
+_BLOCK_COLUMNS = (*(name for name in BITCOIN_BLOCKS.columns if name != "source"), *ORIGIN)
+_TRANSACTION_COLUMNS = ("tx_hash", "size", "weight", "fee", "input_count", "output_count")
+
+# Sorted together, an id's bodies come latest first and are followed by its places in the list. So the first body and
+# the first place are neighbours, and a block of any size is matched without comparing every id with every body.
+_BODIES_AND_PLACES = """sort_array(concat(
+    transform(bodies, body -> struct(body.key, false AS listed, ~body.response_id AS place, body.tx)),
+    transform(ids, (id, index) -> struct(id AS key, true AS listed, bigint(index) AS place, NULL AS tx))
+))"""
+_MATCHED = """array_compact(transform(entries, (entry, index) -> if(
+    NOT entry.listed AND get(entries, index + 1).listed AND get(entries, index + 1).key = entry.key,
+    struct(int(get(entries, index + 1).place) AS tx_index, ~entry.place AS body_id, entry.tx),
+    NULL
+)))"""
+
+
+def _struct_type(columns: Sequence[str]) -> str:
+    kinds = BITCOIN_BLOCKS.types | BITCOIN_TRANSACTIONS.types | dict.fromkeys(ORIGIN, "bigint")
+    return "struct<{}>".format(",".join(f"{name}:{kinds[name]}" for name in columns))
 
 
 class Bitcoin(Chain):
@@ -63,6 +83,14 @@ class Bitcoin(Chain):
     blocks = BITCOIN_BLOCKS
     transactions = BITCOIN_TRANSACTIONS
     contents = ("block", "listing", "tx")
+    remembered = (
+        "kind string",
+        "key string",
+        f"block {_struct_type(_BLOCK_COLUMNS)}",
+        "listing array<string>",
+        f"tx {_struct_type(_TRANSACTION_COLUMNS)}",
+    )
+    spans_responses = True
 
     def parse(self, responses: DataFrame, skim: bool = False) -> DataFrame:
         """Status 404 means not there yet. Any other status from 400, or a body that is not JSON, is a failure."""
@@ -79,51 +107,51 @@ class Bitcoin(Chain):
             f"if({_COMPLETE_TRANSACTION}, {_TRANSACTION}, NULL) AS tx",
             f"""CASE
                 WHEN kind != 'block' THEN NULL
-                WHEN NOT {_COMPLETE_BLOCK} THEN 'missing_fields'
+                WHEN NOT fits OR block IS NULL THEN 'bad_shape'
+                WHEN NOT {_COMPLETE_BLOCK} THEN 'missing_field'
                 WHEN NOT {_BLOCK_IN_RANGE} THEN 'bad_quantity'
             END AS fatal_flaw""",
             f"""CASE
-                WHEN kind = 'txids' AND NOT {_COMPLETE_LIST} THEN 'wrong_shape'
-                WHEN kind = 'tx' AND NOT {_COMPLETE_TRANSACTION} THEN 'missing_fields'
+                WHEN kind IN ('txids', 'tx') AND (NOT fits OR (txids IS NULL AND tx IS NULL)) THEN 'bad_shape'
+                WHEN kind = 'tx' AND NOT {_COMPLETE_TRANSACTION} THEN 'missing_field'
+                WHEN kind = 'block' AND position IS NULL THEN 'missing_field'
             END AS minor_flaw""",
         )
 
     def offers(self, decoded: DataFrame) -> DataFrame:
-        """A header is held back unless its id list landed in the same cycle."""
-        headers = _first_answers(decoded, "block", "block", "position")
-        return headers.join(_first_answers(decoded, "txids", "listing").drop("response_id"), ["cycle_id", "key"])
-
-    def transaction_rows(self, accepted: DataFrame, decoded: DataFrame, limit: int | None = None) -> DataFrame:
-        """Each listed id is matched with its body from the same cycle; an id without one is skipped alone."""
-        inherited = ["block_height", "block_hash", "timestamp", "collected_at", "cycle_id"]
-        listed = accepted.select("block.*", "listing").selectExpr(
-            *inherited, f"posexplode({leading('listing', limit)}) AS (tx_index, key)"
+        """A header is held back unless its id list landed in the same cycle. Each id is matched with its body from that
+        cycle, or skipped alone. A cycle fetches one block, so its responses are few enough to meet in one row."""
+
+        def gathered(content: str, name: str) -> Column:
+            return F.expr(f"collect_set(if({content} IS NULL, NULL, struct(response_id, key, {content}))) AS {name}")
+
+        cycles = (
+            decoded.where("kind IN ('block', 'txids', 'tx')")
+            .groupBy("cycle_id")
+            .agg(gathered("block", "headers"), gathered("listing", "lists"), gathered("tx", "bodies"))
         )
-        matched = listed.join(_first_answers(decoded, "tx", "tx"), ["cycle_id", "key"])
-        once_per_id = matched.groupBy("key", "tx", *inherited).agg(F.expr("min(tx_index) AS tx_index"))
-        return once_per_id.selectExpr(
-            "block_height",
+        headers = cycles.selectExpr("lists", "bodies", "inline(headers)")
+        listed = computed_once(headers, ids="array_min(filter(lists, list -> list.key = key)).listing")
+        return (
+            listed.where("ids IS NOT NULL")
+            .selectExpr("response_id", "block", f"{_BODIES_AND_PLACES} AS entries")
+            .selectExpr("block.block_height AS position", "response_id", "block", f"{_MATCHED} AS listing")
+        )
+
+    def transaction_rows(self, accepted: DataFrame, limit: int | None = None) -> DataFrame:
+        listed = accepted.selectExpr("block", "inline(listing)")
+        return (listed if limit is None else listed.where(F.col("tx_index") < limit)).selectExpr(
+            "block.block_height",
             "tx_index",
             "tx.tx_hash",
-            "block_hash",
+            "block.block_hash",
             "tx.* EXCEPT (tx_hash)",
-            "timestamp",
-            "collected_at",
-            "cycle_id",
+            "block.timestamp",
+            "block.collected_at",
+            "block.cycle_id",
+            "block.response_id",
+            "body_id",
         )
 
     def tips(self, responses: DataFrame) -> DataFrame:
         return responses.select(F.regexp_extract("body", r"\A\s*([0-9]+)\s*\z", 1).try_cast("bigint").alias("tip"))
-
-
-def _first_answers(decoded: DataFrame, kind: str, content: str, *further_keys: str) -> DataFrame:
-    """The first usable content of a kind for each cycle and requested key, with its ``response_id``.
-
-    Joins with it are merged: it is sorted already, and Spark would broadcast id lists whose size it cannot estimate.
-    """
-    return (
-        decoded.where(f"kind = '{kind}' AND {content} IS NOT NULL")
-        .groupBy("cycle_id", "key", *further_keys)
-        .agg(F.expr(f"min_by({content}, response_id) AS {content}"), F.expr("min(response_id) AS response_id"))
-        .hint("merge")
-    )

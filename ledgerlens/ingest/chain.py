@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from ledgerlens.sources.tables import ChainTable, Table
 
+# Where a record comes from: its cycle, the response with its block, and the response with its own body.
+ORIGIN = ("cycle_id", "response_id", "body_id")
+OWN_ORIGIN = "cycle_id, response_id, response_id AS body_id"
+
 
 class Chain(ABC):
     """A chain's protocol: how to read its responses and what rows they give.
@@ -22,7 +26,11 @@ class Chain(ABC):
     transactions: ChainTable
     # The columns of `extract` that the later steps need.
     contents: tuple[str, ...] = ("block", "listing")
-    # Whether a block can be stored now and get its transactions from a later response.
+    # The decoded columns, with their types, that a later batch may need and that loading therefore keeps.
+    remembered: tuple[str, ...] = ()
+    # Whether a block is put together from several responses of a cycle.
+    spans_responses = False
+    # Whether a block can come from one response and its transactions from another, which has a ``listed_position``.
     has_late_transactions = False
 
     @property
@@ -40,12 +48,12 @@ class Chain(ABC):
     def extract(self, parsed: DataFrame) -> DataFrame:
         """Add the `contents`, null where a response cannot supply them, and any ``fatal_flaw`` or ``minor_flaw``.
 
-        ``block`` is a struct of the block table's columns and the ``cycle_id``. ``listing`` leads to its transactions.
+        ``block`` is a struct of the block table's columns and its `ORIGIN`. ``listing`` leads to its transactions.
         """
 
     @abstractmethod
-    def transaction_rows(self, accepted: DataFrame, decoded: DataFrame, limit: int | None = None) -> DataFrame:
-        """The accepted blocks' transactions with their ``cycle_id``; with a limit, only each block's leading ones."""
+    def transaction_rows(self, accepted: DataFrame, limit: int | None = None) -> DataFrame:
+        """The accepted blocks' transactions with their `ORIGIN`; with a limit, only each block's leading ones."""
 
     @abstractmethod
     def tips(self, responses: DataFrame) -> DataFrame:
@@ -78,7 +86,7 @@ class Chain(ABC):
         return usable.selectExpr(f"block.{self.blocks.position} AS position", "response_id", "block", "listing")
 
     def accept(self, decoded: DataFrame) -> DataFrame:
-        """For each ``position``, the ``block`` and the ``listing`` that landed first, and whether it ``has_listing``.
+        """For each ``position``, the ``block`` and the ``listing`` that landed first, and its ``listing_id``.
 
         Each task keeps one offer per position before the shuffle, so a position that was fetched over and over is
         no slower than the rest.
@@ -89,22 +97,21 @@ class Chain(ABC):
             .agg(
                 F.expr("min_by(block, response_id) AS block"),
                 F.expr("min_by(listing, if(listing IS NULL, NULL, response_id)) AS listing"),
-                F.expr("bool_or(listing IS NOT NULL) AS has_listing"),
+                F.expr("min(if(listing IS NULL, NULL, response_id)) AS listing_id"),
             )
         )
 
     def block_rows(self, accepted: DataFrame) -> DataFrame:
-        """The accepted blocks with their ``cycle_id``."""
+        """The accepted blocks with their `ORIGIN`."""
         return accepted.select("block.*")
 
     def normalize_blocks(self, responses: DataFrame) -> DataFrame:
         """Typed block rows, each position once."""
-        return self.block_rows(self.accept(self.decode(responses))).drop("cycle_id")
+        return self.block_rows(self.accept(self.decode(responses.where("kind != 'tx'")))).drop(*ORIGIN)
 
     def normalize_transactions(self, responses: DataFrame, limit: int | None = None) -> DataFrame:
         """Typed transaction rows. A limit counts places in the block, so a skipped transaction is not replaced."""
-        decoded = self.decode(responses)
-        return self.transaction_rows(self.accept(decoded), decoded, limit).drop("cycle_id")
+        return self.transaction_rows(self.accept(self.decode(responses)), limit).drop(*ORIGIN)
 
 
 def leading(items: str, limit: int | None) -> str:

@@ -9,7 +9,7 @@ from ledgerlens.functions.columns import computed_once
 from ledgerlens.functions.hexadecimal import are_quantities, to_bigint, to_decimal_text
 from ledgerlens.functions.json_bodies import has_fields
 from ledgerlens.functions.times import is_epoch_second, whole_second
-from ledgerlens.ingest.chain import leading
+from ledgerlens.ingest.chain import ORIGIN, OWN_ORIGIN, leading
 from ledgerlens.ingest.rpc import RpcChain, results
 from ledgerlens.sources.tables import ETHEREUM_BLOCKS, ETHEREUM_RESPONSES, ETHEREUM_TRANSACTIONS
 
@@ -23,7 +23,8 @@ TRANSACTION_AMOUNTS = ("value", "gasPrice")
 _TOTAL_DIFFICULTY = "nvl(result.totalDifficulty, '0x0')"
 _EPOCH_SECOND = to_bigint("result.timestamp")
 _HEADER_FLAW = f"""CASE
-    WHEN NOT (fits AND {has_fields("result", BLOCK_FIELDS + BLOCK_NUMBERS)}) THEN 'missing_fields'
+    WHEN NOT is_block THEN 'bad_shape'
+    WHEN NOT {has_fields("result", BLOCK_FIELDS + BLOCK_NUMBERS)} THEN 'missing_field'
     WHEN NOT {are_quantities([f"result.{name}" for name in BLOCK_NUMBERS], [_TOTAL_DIFFICULTY])} THEN 'bad_quantity'
     WHEN NOT {is_epoch_second(_EPOCH_SECOND)} THEN 'bad_quantity'
 END"""
@@ -44,7 +45,7 @@ _BLOCK = f"""struct(
     {to_bigint("result.gasUsed")} AS gas_used,
     bigint(size(result.transactions)) AS transaction_count,
     {whole_second("fetched_at")} AS collected_at,
-    cycle_id
+    {OWN_ORIGIN}
 )"""
 
 
@@ -60,7 +61,10 @@ class Ethereum(RpcChain):
         "transactions:array<struct<hash:string, blockNumber:string, blockHash:string, `from`:string, `to`:string, "
         "value:string, gas:string, gasPrice:string, nonce:string, transactionIndex:string>>>"
     )
+    hash_member = "hash"
     error_member_fails = True
+    contents = ("block", "listing", "listed_position")
+    remembered = ("listed_position bigint",)
     has_late_transactions = True
 
     def extract(self, parsed: DataFrame) -> DataFrame:
@@ -68,20 +72,21 @@ class Ethereum(RpcChain):
 
         They may then come from a later response, so a listing carries its own copy of the block.
         """
-        headers = computed_once(parsed, header_flaw=_HEADER_FLAW).selectExpr(
+        headers = computed_once(self.with_shape(parsed), header_flaw=_HEADER_FLAW).selectExpr(
             "*", f"if(failure IS NULL AND header_flaw IS NULL, {_BLOCK}, NULL) AS block", f"{_ALL_SOUND} AS all_sound"
         )
         return headers.selectExpr(
             "*",
             "if(all_sound, struct(block, result.transactions), NULL) AS listing",
-            "if(kind = 'block', coalesce(header_flaw, if(all_sound, NULL, 'unsound_transaction')), NULL) AS fatal_flaw",
+            "if(kind = 'block' AND all_sound, block.block_number, NULL) AS listed_position",
+            "if(kind = 'block', coalesce(header_flaw, if(all_sound, NULL, 'bad_transaction')), NULL) AS fatal_flaw",
             "string(NULL) AS minor_flaw",
         )
 
     def block_rows(self, accepted: DataFrame) -> DataFrame:
         return super().block_rows(accepted).withColumn("total_difficulty", F.expr(to_decimal_text("total_difficulty")))
 
-    def transaction_rows(self, accepted: DataFrame, decoded: DataFrame, limit: int | None = None) -> DataFrame:
+    def transaction_rows(self, accepted: DataFrame, limit: int | None = None) -> DataFrame:
         """Amounts stay exact as decimal text. The recipient of a contract creation is ''."""
         # The listing is taken apart in a step of its own, or every transaction's row would carry a copy of all of it.
         listed = accepted.selectExpr("inline(array(listing))").selectExpr(
@@ -100,7 +105,7 @@ class Ethereum(RpcChain):
             f"{to_bigint('transactionIndex')} AS transaction_index",
             "block.timestamp",
             "block.collected_at",
-            "block.cycle_id",
+            *(f"block.{name}" for name in ORIGIN),
         )
 
     def tips(self, responses: DataFrame) -> DataFrame:

@@ -1,114 +1,236 @@
-"""Loading one batch of a chain's responses into a store. Batch and streaming collection both come here."""
+"""Loading a chain's responses into a store. Batch and streaming collection both come here.
+
+However the responses are cut into batches, and in whatever order those come, the store ends up with the rows that one
+batch of all of them would give. For that, each response leaves a receipt, and each record names its origin. A batch
+that only continues where the last one ended is simply appended. One that overlaps earlier batches is decoded together
+with the receipts of its cycles, and corrects the stored rows that it beats.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.distributed.frames import ChainFrames, gathered_by_day
+from ledgerlens.distributed.frames import ChainFrames, gathered_by_day, union_all
 from ledgerlens.distributed.pruning import within_reach
-from ledgerlens.ingest.chain import Chain
+from ledgerlens.ingest.chain import ORIGIN, Chain
 from ledgerlens.ingest.cycles import cycle_metrics, quarantined
 from ledgerlens.ingest.reading import Decoded, decoded_once
 from ledgerlens.operators.validation import RULES, findings, grade
-from ledgerlens.sources.store import Store
-from ledgerlens.sources.tables import COLLECTION_METRICS, DATA_QUALITY, QUARANTINE, SAMPLE_SIZES, Table
+from ledgerlens.session import in_parallel
+from ledgerlens.sources.commits import ConflictError
+from ledgerlens.sources.scratch import snapshot
+from ledgerlens.sources.store import Attempt, Store
+from ledgerlens.sources.tables import COLLECTION_METRICS, DATA_QUALITY, QUARANTINE, SAMPLE_SIZES, ChainTable, Table
 
-# Blocks that were stored without their transactions, and whether those have come since.
-INCOMPLETE_BLOCKS = Table(
-    name="incomplete_blocks",
-    schema="source string, position bigint, completed boolean",
-    sort_key=("position",),
-    key=("source", "position"),
-    version=("completed",),
-)
+_ORIGIN_FIELDS = ", ".join(f"{name} bigint" for name in ORIGIN)
+# ``records_added`` is what the batch that wrote the row changed about the cycle's records.
+CYCLE_METRICS = COLLECTION_METRICS.extended("cycle_id bigint, records_added bigint")
+FINDINGS = DATA_QUALITY.extended(_ORIGIN_FIELDS)
 
+_RECORD = ["record_type", *ORIGIN]
+# Stands for the response behind a block that some other job stored, so that none beats it.
+_BEFORE_ALL = f"{-(2**63)}L"
+_MOST_TRIES = 5
 
-def as_collected(table: Table) -> Table:
-    """The table as collection writes it: a row also names its cycle and, where there are rules for it, its grade."""
-    with_cycle = table.extended("cycle_id bigint")
-    return with_cycle.extended("quality_level string, quality_score double") if table in RULES else with_cycle
 
+def as_collected(table: ChainTable) -> ChainTable:
+    """The table as collection writes it: a row also names its origin and, where there are rules for it, its grade."""
+    traced = table.extended(_ORIGIN_FIELDS)
+    return traced.extended("quality_level string, quality_score double") if table in RULES else traced
 
-CYCLE_METRICS = as_collected(COLLECTION_METRICS)
+
+def receipts_of(chain: Chain) -> Table:
+    """A row for every response that was loaded, with whatever a later batch may need of it."""
+    schema = ", ".join(["cycle_id bigint", "response_id bigint", *chain.remembered])
+    return Table(name=f"{chain.name}_receipts", schema=schema, sort_key=("cycle_id", "response_id"))
 
 
 def output_tables(chain: Chain) -> list[Table]:
     """The tables that loading this chain writes to."""
-    tables = [as_collected(chain.blocks), as_collected(chain.transactions), QUARANTINE, CYCLE_METRICS]
-    if chain.blocks in RULES:
-        tables.append(DATA_QUALITY)
-    if chain.has_late_transactions:
-        tables.append(INCOMPLETE_BLOCKS)
-    return tables
+    records = [as_collected(chain.blocks), as_collected(chain.transactions)]
+    return [*records, QUARANTINE, CYCLE_METRICS, receipts_of(chain), *([FINDINGS] if chain.blocks in RULES else [])]
 
 
 def load_responses(chain: Chain, responses: DataFrame, store: Store, batch: str, sample: bool = False) -> None:
-    """Store the new blocks and transactions of whole cycles, with their findings, metrics and quarantined responses.
+    """Store the blocks and transactions of any responses, with their findings, metrics and quarantined responses.
 
-    All tables change in one commit. A position that is stored already is left alone, as are cycles and responses that
-    were recorded before, so the same input may be loaded any number of times. Each record is graded as of the time it
-    was collected, and is stored whatever its grade. With ``sample``, only each block's leading transactions are kept.
+    All tables change in one commit, and responses that were loaded before change nothing. Each record is graded as of
+    the time it was collected, and is stored whatever its grade. With ``sample``, only each block's leading
+    transactions are kept.
     """
-    if store.attempt_of(batch):
-        return
+    if not store.has_batch(batch):
+        with decoded_once(chain, responses) as decoded:
+            load_decoded(chain, decoded, store, batch, sample)
+
+
+def load_decoded(chain: Chain, decoded: Decoded, store: Store, batch: str, sample: bool = False) -> list[str]:
+    """As `load_responses`. Returns the parts of `CYCLE_METRICS` with the cycles that the batch began or changed."""
     store.create(output_tables(chain))
-    limit = SAMPLE_SIZES.get(chain.name) if sample else None
-    with decoded_once(chain, responses) as decoded, store.attempt(batch) as attempt:
-        written = {}
-        if decoded.has_blocks:
-            attempt.write(_records(chain, decoded.rows, store, limit))
-            # Reading a few columns of the new files back costs less than holding all records in memory.
-            written = {table: attempt.read(as_collected(table)) for table in (chain.blocks, chain.transactions)}
-        attempt.write(_logs(chain, decoded, written, store))
-
-
-def _records(chain: Chain, decoded: DataFrame, store: Store, limit: int | None) -> dict[Table, DataFrame]:
-    accepted = _still_needed(chain, decoded, store)
-
-    def ready(table: Table, rows: DataFrame) -> DataFrame:
-        gathered = gathered_by_day(rows)
-        return grade(gathered, RULES[table], F.col("collected_at")) if table in RULES else gathered
-
-    frames = {
-        as_collected(chain.blocks): ready(chain.blocks, chain.block_rows(accepted.where("is_new"))),
-        as_collected(chain.transactions): ready(chain.transactions, chain.transaction_rows(accepted, decoded, limit)),
-    }
-    if chain.has_late_transactions:
-        frames[INCOMPLETE_BLOCKS] = accepted.where("NOT (is_new AND has_listing)").selectExpr(
-            f"'{chain.name}' AS source", "position", "has_listing AS completed"
-        )
-    return frames
-
-
-def _still_needed(chain: Chain, decoded: DataFrame, store: Store) -> DataFrame:
-    """The accepted rows whose position ``is_new``, and those that bring the transactions a stored block waits for."""
-    accepted = chain.accept(decoded)
-    if not store.live_parts(chain.blocks):
-        return accepted.withColumn("is_new", F.lit(True))
-    position = chain.blocks.position
-    stored = store.read(chain.blocks).selectExpr(f"{position} AS position", "true AS completed")
-    if chain.has_late_transactions:
-        stored = stored.union(store.read(INCOMPLETE_BLOCKS).where(F.col("source") == chain.name).drop("source"))
-    nearby = stored.where(within_reach(decoded.selectExpr(f"block.{position} AS position"), "position"))
-    known = nearby.groupBy("position").agg(F.expr("bool_and(completed) AS completed"))
-    marked = accepted.join(known, "position", "left").withColumn("is_new", F.isnull("completed"))
-    return marked.where("is_new OR (has_listing AND NOT completed)" if chain.has_late_transactions else "is_new")
-
-
-def _logs(chain: Chain, decoded: Decoded, written: ChainFrames, store: Store) -> dict[Table, DataFrame]:
-    """The batch's metrics, rejects and findings. A replayed cycle gets no second row, unless it now brought records."""
-    metrics, rejects = cycle_metrics(chain.name, decoded.rows, written.values()), quarantined(chain.name, decoded.rows)
-    if store.live_parts(CYCLE_METRICS):
-        same_cycles = (F.col("source") == chain.name) & within_reach(decoded.rows, "cycle_id")
-        recorded = store.read(CYCLE_METRICS).where(same_cycles).selectExpr("cycle_id AS recorded")
-        metrics = metrics.join(recorded, F.expr("cycle_id = recorded AND records_collected = 0"), "left_anti")
+    tries_left = _MOST_TRIES
+    while True:
+        try:
+            with store.attempt(batch) as attempt:
+                return _Load(chain, decoded, attempt, SAMPLE_SIZES.get(chain.name) if sample else None).write()
+        except ConflictError:
+            if not (tries_left := tries_left - 1):
+                raise
+
+
+@dataclass
+class _Load:
+    """One attempt at a batch. ``beaten`` names the stored records that it removes."""
+
+    chain: Chain
+    decoded: Decoded
+    attempt: Attempt
+    limit: int | None
+    beaten: DataFrame | None = None
+
+    @property
+    def store(self) -> Store:
+        return self.attempt.store
+
+    def write(self) -> list[str]:
+        chain, decoded = self.chain, self.decoded
+        if decoded.first_response is None:
+            return []
+        fresh = known = decoded.rows
+        earlier = self._overlapping_receipts()
+        if overlaps := earlier is not None:
+            fresh = fresh.join(earlier, "response_id", "left_anti")
+            if fresh.isEmpty():
+                return []
+            known = union_all([fresh, earlier]) if chain.spans_responses else fresh
+
+        records = self._records(known, overlaps) if decoded.has_blocks or overlaps else {}
+        frames = {as_collected(table): _ready(table, rows) for table, rows in records.items()}
         if decoded.has_rejects:
-            rejects = rejects.join(store.read(QUARANTINE).where(same_cycles), "response_id", "left_anti")
-
-    frames = {CYCLE_METRICS: gathered_by_day(metrics, "metric_time")}
-    if decoded.has_rejects:
-        frames[QUARANTINE] = rejects
-    if flawed := {table: rows.where("quality_level != 'high'") for table, rows in written.items() if table in RULES}:
-        frames[DATA_QUALITY] = gathered_by_day(findings(flawed, F.col("collected_at")), "detected_at")
-    return frames
+            frames[QUARANTINE] = self._rejects(fresh)
+        self.attempt.write(frames | {receipts_of(chain): fresh})
+        # Reading a few columns of the new files back costs less than holding all records in memory.
+        return self._write_logs(fresh, {table: self.attempt.read(as_collected(table)) for table in records}, overlaps)
+
+    @cached_property
+    def _own_cycles(self) -> Column:
+        return within_reach(self.decoded.rows, "cycle_id", self.decoded.first_cycle, self.decoded.last_cycle)
+
+    def _rejects(self, fresh: DataFrame) -> DataFrame:
+        """A response may be in quarantine without having been loaded, if a job has only logged the rejects."""
+        rejects = quarantined(self.chain.name, fresh)
+        if not self.store.live_parts(QUARANTINE):
+            return rejects
+        return rejects.join(self.store.read(QUARANTINE).where(self._own_cycles), ["source", "response_id"], "left_anti")
+
+    def _overlapping_receipts(self) -> DataFrame | None:
+        """The receipts of the batch's cycles; None if the cycles are new and no later response has been loaded."""
+        table, decoded = receipts_of(self.chain), self.decoded
+        if not self.store.live_parts(table):
+            return None
+        receipts, nearby = self.store.read(table), self._own_cycles
+        earlier = receipts.where(nearby).join(decoded.rows.select("cycle_id").distinct(), "cycle_id", "left_semi")
+        is_later = F.col("response_id") >= decoded.first_response
+        suspects, later = receipts.where(nearby | is_later).agg(F.count("*"), F.count_if(is_later)).first()
+        return earlier if later or (suspects and earlier.count()) else None
+
+    def _records(self, known: DataFrame, overlaps: bool) -> dict[ChainTable, DataFrame]:
+        """The blocks and transactions that the store lacks. Those that they beat are deleted."""
+        chain = self.chain
+        contest = self._with_holders(chain.accept(known), known, overlaps).selectExpr(
+            "*",
+            "nvl(block.response_id < block_holder, true) AS takes_block",
+            "nvl(listing_id <= listing_holder, listing_id IS NOT NULL) AS takes_listing",
+        )
+        records = {
+            chain.blocks: chain.block_rows(contest.where("takes_block")),
+            chain.transactions: chain.transaction_rows(contest.where("takes_listing"), self.limit),
+        }
+        return self._displace(contest, records) if overlaps else records
+
+    def _with_holders(self, accepted: DataFrame, known: DataFrame, overlaps: bool) -> DataFrame:
+        """Add the responses that each position's stored block and stored transactions come from, if there are any."""
+        chain, position = self.chain, self.chain.blocks.position
+        if not self.store.live_parts(chain.blocks):
+            return accepted.selectExpr("*", "bigint(NULL) AS block_holder", "bigint(NULL) AS listing_holder")
+        own_listing = "NULL" if chain.has_late_transactions else "response_id"
+        held = self.store.read(as_collected(chain.blocks)).selectExpr(
+            f"{position} AS position",
+            f"nvl(response_id, {_BEFORE_ALL}) AS block_holder",
+            f"if(response_id IS NULL, {_BEFORE_ALL}, {own_listing}) AS listing_holder",
+        )
+        if chain.has_late_transactions:
+            held = held.union(self.store.read(receipts_of(chain)).selectExpr("listed_position", "NULL", "response_id"))
+        ends = () if overlaps else (self.decoded.first_position, self.decoded.last_position)
+        nearby = held.where(within_reach(known.selectExpr(f"block.{position} AS position"), "position", *ends))
+        holders = nearby.groupBy("position").agg(*(F.expr(f"min({name}) AS {name}") for name in held.columns[1:]))
+        return accepted.join(holders, "position", "left")
+
+    def _displace(self, contest: DataFrame, records: dict[ChainTable, DataFrame]) -> dict[ChainTable, DataFrame]:
+        """Where a position changes hands or its cycle goes on, keep what is stored rightly and delete the rest."""
+        holders = "'block', if(takes_block, block_holder, NULL), 'transaction', if(takes_listing, listing_holder, NULL)"
+        challenged = snapshot(contest.selectExpr(f"stack(2, {holders}) AS (record_type, response_id)").dropna())
+        if challenged.count == 0:
+            return records
+        nearby = within_reach(challenged.rows, "response_id")
+        stored = _identities({table: self.store.read(as_collected(table)).where(nearby) for table in records})
+        held = snapshot(stored.join(challenged.rows, challenged.rows.columns, "left_semi")).rows
+        beaten = snapshot(held.join(_identities(records), _RECORD, "left_anti"))
+        if beaten.count:
+            self.beaten = beaten.rows
+            keys = {as_collected(table): _of_type(table, beaten.rows) for table in records}
+            if self.chain.blocks in RULES:
+                keys[FINDINGS] = beaten.rows.withColumn("source", F.lit(self.chain.name))
+            in_parallel(self.store.spark, lambda table: self.attempt.delete(table, keys[table], nearby), keys)
+        return {table: rows.join(_of_type(table, held), list(ORIGIN), "left_anti") for table, rows in records.items()}
+
+    def _write_logs(self, fresh: DataFrame, written: ChainFrames, overlaps: bool) -> list[str]:
+        metrics = cycle_metrics(self.chain.name, fresh, written.values())
+        metrics, parts = metrics.withColumn("records_added", F.col("records_collected")), [self.attempt.name]
+        if overlaps:
+            metrics, corrections = self._correct_metrics(metrics)
+            parts += corrections
+        frames = {CYCLE_METRICS: gathered_by_day(metrics, "metric_time")}
+        if written and self.chain.blocks in RULES:
+            flawed = {table: rows.where("quality_level != 'high'") for table, rows in written.items()}
+            frames[FINDINGS] = findings(flawed, F.col("collected_at"), *ORIGIN)
+        self.attempt.write(frames)
+        return parts
+
+    def _correct_metrics(self, metrics: DataFrame) -> tuple[DataFrame, list[str]]:
+        """Add the batch's figures to the cycles that have a row. Returns the other cycles, and the corrected part."""
+        lost = [] if self.beaten is None else [self.beaten.selectExpr("cycle_id", "-1 AS records_added")]
+        changes = union_all([metrics, *lost]).withColumns({
+            "source": F.lit(self.chain.name),
+            "records_collected": F.col("records_added"),
+        })
+        changes, cycle = snapshot(changes).rows, ["source", "cycle_id"]
+        nearby = within_reach(changes, "cycle_id")
+        recorded = snapshot(self.store.read(CYCLE_METRICS).where(nearby).join(changes, cycle, "left_semi"))
+        if recorded.count == 0:
+            return changes, []
+        old_and_new = union_all([recorded.rows.drop("records_added"), changes.join(recorded.rows, cycle, "left_semi")])
+        corrected = old_and_new.groupBy(cycle).agg(
+            *(F.sum(name).alias(name) for name in ("records_collected", "records_added", "collection_duration_ms")),
+            F.expr("min(metric_time) AS metric_time"),
+            F.expr("max(error_count) AS error_count"),
+            F.expr("nvl(min(nullif(error_message, '')), '') AS error_message"),
+        )
+        self.attempt.delete(CYCLE_METRICS, recorded.rows.select(cycle), nearby)
+        part = self.attempt.rewrite({CYCLE_METRICS: gathered_by_day(corrected, "metric_time")}, {})
+        return changes.join(recorded.rows, cycle, "left_anti"), [part]
+
+
+def _ready(table: ChainTable, rows: DataFrame) -> DataFrame:
+    gathered = gathered_by_day(rows)
+    return grade(gathered, RULES[table], F.col("collected_at")) if table in RULES else gathered
+
+
+def _identities(records: ChainFrames) -> DataFrame:
+    return union_all(rows.selectExpr(f"'{table.record_type}' record_type", *ORIGIN) for table, rows in records.items())
+
+
+def _of_type(table: ChainTable, identities: DataFrame) -> DataFrame:
+    return identities.where(F.col("record_type") == table.record_type).select(*ORIGIN)

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.ingest.chain import Chain
-from ledgerlens.session import cached
+from ledgerlens.session import REPLAY_BYTES_PER_CORE, cached
 from ledgerlens.sources.store import Store
 
 # What one core parses in about a second, on disk and as text.
@@ -36,22 +36,52 @@ def read_responses(store: Store, chain: Chain) -> DataFrame:
     return responses if readers * _LEAST_GAIN > cores else responses.repartition(cores, "response_id")
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How much input on disk makes a batch that suits the cluster's size."""
+    return REPLAY_BYTES_PER_CORE.get(spark) * spark.sparkContext.defaultParallelism
+
+
 @dataclass(frozen=True)
 class Decoded:
-    """The ``rows`` of `Chain.decode`, and whether any of them holds a block or belongs in quarantine."""
+    """The ``rows`` of `Chain.decode`, and what one pass has found out about them. Without rows, the ids are None."""
 
     rows: DataFrame
+    text_bytes: int
     has_blocks: bool
     has_rejects: bool
+    first_response: int | None
+    first_cycle: int | None
+    last_cycle: int | None
+    first_position: int | None
+    last_position: int | None
 
 
 @contextmanager
 def decoded_once(chain: Chain, responses: DataFrame) -> Iterator[Decoded]:
-    """Decode the responses for several actions.
-
-    Nearly empty partitions are merged, which spares a live batch of a few cycles almost all its shuffles.
-    """
+    """Decode the responses for several actions."""
     with cached(chain.decode(responses)) as rows:
-        figures = f"sum({_ENVELOPE_BYTES} + nvl(body_bytes, 0))", "count(block)", "count(reason)"
-        text_bytes, blocks, rejects = rows.selectExpr(*figures).first()
-        yield Decoded(rows.coalesce(math.ceil((text_bytes or 1) / _LEAST_TEXT_PER_TASK)), blocks > 0, rejects > 0)
+        yield _measured(chain, rows)
+
+
+def in_portions(chain: Chain, decoded: Decoded, allowance: Callable[[], float]) -> Iterator[Decoded]:
+    """Whole cycles in order, each time about as many bytes of text as are allowed then, and at least one cycle."""
+    rest = decoded
+    while (allowed := allowance()) < rest.text_bytes and rest.first_cycle < rest.last_cycle:
+        cut = rest.rows.agg(F.percentile_approx("cycle_id", allowed / rest.text_bytes)).first()[0]
+        is_early = F.col("cycle_id") <= min(cut, rest.last_cycle - 1)
+        yield _measured(chain, rest.rows.where(is_early))
+        rest = _measured(chain, decoded.rows.where(~is_early))
+    yield rest
+
+
+def _measured(chain: Chain, rows: DataFrame) -> Decoded:
+    """Nearly empty partitions are merged, which spares a live batch of a few cycles almost all its shuffles."""
+    position = f"block.{chain.blocks.position}"
+    figures = rows.selectExpr(
+        f"nvl(sum({_ENVELOPE_BYTES} + nvl(body_bytes, 0)), 0) AS text_bytes",
+        "count(block) > 0",
+        "count(reason) > 0",
+        "min(response_id)",
+        *(f"{end}({column})" for column in ("cycle_id", position) for end in ("min", "max")),
+    ).first()
+    return Decoded(rows.coalesce(math.ceil((figures.text_bytes or 1) / _LEAST_TEXT_PER_TASK)), *figures)

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from ledgerlens.functions.columns import computed_once
 from ledgerlens.functions.json_bodies import ANY_OBJECT, ANY_VALUE, parse_body
 from ledgerlens.ingest.chain import Chain
 
 
 class RpcChain(Chain):
     block_type: str
+    hash_member: str
     # Whether a reply with an error member is a failure, as opposed to the node's way of saying that there is no block.
     error_member_fails: bool
 
     def parse(self, responses: DataFrame, skim: bool = False) -> DataFrame:
-        """Adds a block response's ``result``, which may be used only where it ``fits``. The HTTP status plays no part.
+        """Adds a block response's ``result``, which may be used only where it ``fits``.
 
+        The HTTP status never makes a failure, but it may explain one.
         A block's body is parsed a second time only if it did not fit the declared type.
         """
         block_reply = _reply_type(ANY_OBJECT if skim else self.block_type)
@@ -25,14 +28,23 @@ class RpcChain(Chain):
         def has(member: str) -> str:
             return f"if(fits, reply{member} IS NOT NULL, is_other_json AND other{member} IS NOT NULL)"
 
+        refused = f"({self.error_member_fails} AND {has('.error')}) OR (kind = 'tip' AND NOT {has('.result')})"
         failure = f"""CASE
-            WHEN error IS NOT NULL THEN 'transport_error'
-            WHEN NOT {has("")} THEN 'invalid_json'
-            WHEN {self.error_member_fails} AND {has(".error")} THEN 'rpc_error'
-            WHEN kind = 'tip' AND NOT {has(".result")} THEN 'missing_result'
+            WHEN error IS NOT NULL THEN 'transport'
+            WHEN {has("")} AND NOT ({refused}) THEN NULL
+            WHEN http_status IS NULL OR http_status >= 400 THEN 'http_status'
+            ELSE if({has("")}, 'rpc_error', 'invalid_json')
         END"""
         return parsed.selectExpr("*", "reply.result", f"{failure} AS failure", f"NOT {has('.result')} AS absent")
 
+    def with_shape(self, parsed: DataFrame) -> DataFrame:
+        """Add ``is_block``: whether the result is an object with any member, declared or not.
+
+        The body is looked at again only if the hash is missing.
+        """
+        has_members = f"result.{self.hash_member} IS NOT NULL OR get_json_object(body, '$.result') != '{{}}'"
+        return computed_once(parsed, is_block=f"fits AND result IS NOT NULL AND ({has_members})")
+
 
 def results(responses: DataFrame, result_type: str) -> DataFrame:
     """The ``result`` of each response that has one of the given type."""

@@ -5,15 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ledgerlens.functions.times import is_epoch_second, whole_second
-from ledgerlens.ingest.chain import leading
+from ledgerlens.ingest.chain import ORIGIN, OWN_ORIGIN, leading
 from ledgerlens.ingest.rpc import RpcChain, results
 from ledgerlens.sources.tables import SOLANA_BLOCKS, SOLANA_RESPONSES, SOLANA_TRANSACTIONS
 
-# Any member makes a result a block, declared or not. The body is looked at again only if the usual one is missing.
-_IS_BLOCK = """(
-    fits AND result IS NOT NULL
-    AND (result.blockhash IS NOT NULL OR get_json_object(body, '$.result') != '{}')
-)"""
 _HAS_TIME = f"result.blockTime != 0 AND {is_epoch_second('result.blockTime')}"
 _BLOCK = f"""struct(
     position AS slot,
@@ -24,7 +19,7 @@ _BLOCK = f"""struct(
     nvl(result.previousBlockhash, '') AS previous_block_hash,
     nvl(bigint(array_size(result.transactions)), 0) AS transaction_count,
     {whole_second("fetched_at")} AS collected_at,
-    cycle_id
+    {OWN_ORIGIN}
 )"""
 
 
@@ -38,23 +33,25 @@ class Solana(RpcChain):
         "struct<blockHeight:bigint, blockhash:string, blockTime:bigint, parentSlot:bigint, previousBlockhash:string, "
         "transactions:array<struct<meta:struct<fee:bigint, err:string>, transaction:struct<signatures:array<string>>>>>"
     )
+    hash_member = "blockhash"
     error_member_fails = False
 
     def extract(self, parsed: DataFrame) -> DataFrame:
         """Absent numbers become 0 and absent hashes ''. A block without a time is dated when it was fetched."""
-        return parsed.selectExpr("*", f"{_IS_BLOCK} AS is_block").selectExpr(
+        return self.with_shape(parsed).selectExpr(
             "*",
             f"if(position IS NOT NULL AND error IS NULL AND is_block, {_BLOCK}, NULL) AS block",
             "nvl(result.transactions, array()) AS listing",
             "string(NULL) AS fatal_flaw",
             """CASE
                 WHEN kind != 'block' THEN NULL
-                WHEN NOT is_block THEN 'wrong_shape'
-                WHEN exists(result.transactions, tx -> tx.meta IS NULL) THEN 'transaction_without_meta'
+                WHEN NOT is_block THEN 'bad_shape'
+                WHEN position IS NULL THEN 'missing_field'
+                WHEN exists(result.transactions, tx -> tx.meta IS NULL) THEN 'bad_transaction'
             END AS minor_flaw""",
         )
 
-    def transaction_rows(self, accepted: DataFrame, decoded: DataFrame, limit: int | None = None) -> DataFrame:
+    def transaction_rows(self, accepted: DataFrame, limit: int | None = None) -> DataFrame:
         """A transaction without ``meta`` has no known fee or outcome and is skipped."""
         listed = accepted.selectExpr("block", f"posexplode({leading('listing', limit)}) AS (tx_index, tx)")
         return listed.where("tx.meta IS NOT NULL").selectExpr(
@@ -66,7 +63,7 @@ class Solana(RpcChain):
             "if(tx.meta.err IS NULL, 'success', 'failed') AS status",
             "block.timestamp",
             "block.collected_at",
-            "block.cycle_id",
+            *(f"block.{name}" for name in ORIGIN),
         )
 
     def tips(self, responses: DataFrame) -> DataFrame:

@@ -38,11 +38,13 @@ class Rules:
 
     A null in any ``required`` column is the first issue, 'missing_fields'. ``measures`` are further columns that come
     with the grade. Conditions and measures may use ``age_seconds``, which is negative for a time in the future.
+    ``offenders`` gives, for the rules that have one, the SQL of the value that breaks it.
     """
 
     required: tuple[str, ...]
     issues: Mapping[str, str]
     warnings: Mapping[str, str]
+    offenders: Mapping[str, str]
     measures: Mapping[str, str] = field(default_factory=dict)
 
 
@@ -53,6 +55,7 @@ def _not_a_hash(column: str) -> str:
 
 # Null if it passes 64 bits, so that one absurd block cannot stop collection.
 _SKIPPED_SLOTS = "try_subtract(try_subtract(slot, nvl(parent_slot, 0)), 1)"
+_UTC_TEXT = "string(timestampadd(SECOND, unix_seconds(timestamp), TIMESTAMP_NTZ '1970-01-01 00:00:00'))"
 
 # The protocols' limits and the plausible ranges. A null compares as the default shown, so it can break a second rule.
 RULES: Mapping[ChainTable, Rules] = {
@@ -75,6 +78,15 @@ RULES: Mapping[ChainTable, Rules] = {
             "old_timestamp": "age_seconds > 8760 * 3600",
             "bad_merkle_root": _not_a_hash("merkle_root"),
         },
+        offenders={
+            "bad_height": "block_height",
+            **dict.fromkeys(["bad_size", "large_size"], "nvl(size, 0)"),
+            **dict.fromkeys(["bad_weight", "large_weight"], "nvl(weight, 0)"),
+            "bad_difficulty": "nvl(difficulty, 0)",
+            **dict.fromkeys(["no_transactions", "many_transactions"], "nvl(transaction_count, 0)"),
+            **dict.fromkeys(["future_timestamp", "old_timestamp"], _UTC_TEXT),
+            "bad_block_hash": "left(nvl(block_hash, ''), 20) || '...'",
+        },
         measures={"age_hours": "abs(age_seconds) / 3600"},
     ),
     BITCOIN_TRANSACTIONS: Rules(
@@ -89,6 +101,10 @@ RULES: Mapping[ChainTable, Rules] = {
             "zero_fee": "fee = 0",
             "no_inputs": "nvl(input_count, 0) = 0 AND output_count > 0",
         },
+        offenders={
+            "negative_fee": "nvl(fee, -1)",
+            "negative_counts": "nvl(input_count, 0) || '/' || nvl(output_count, 0)",
+        },
     ),
     SOLANA_BLOCKS: Rules(
         required=("slot", "block_height", "block_hash", "timestamp", "parent_slot", "transaction_count"),
@@ -102,6 +118,13 @@ RULES: Mapping[ChainTable, Rules] = {
             "many_skipped_slots": f"nvl({_SKIPPED_SLOTS} > 10, parent_slot < slot)",
             "many_transactions": "transaction_count > 50000",
         },
+        offenders={
+            "height_above_slot": "nvl(block_height, 0)",
+            "bad_parent_slot": "nvl(parent_slot, 0)",
+            "future_timestamp": _UTC_TEXT,
+            **dict.fromkeys(["negative_tx_count", "many_transactions"], "transaction_count"),
+            "many_skipped_slots": _SKIPPED_SLOTS,
+        },
         measures={"skipped_slots": _SKIPPED_SLOTS, "age_seconds": "age_seconds"},
     ),
     SOLANA_TRANSACTIONS: Rules(
@@ -114,6 +137,11 @@ RULES: Mapping[ChainTable, Rules] = {
             "low_fee": "fee > 0 AND fee < 5000",
             "odd_signature_length": "length(nvl(signature, '')) NOT BETWEEN 80 AND 90",
         },
+        offenders={
+            **dict.fromkeys(["negative_fee", "low_fee"], "nvl(fee, -1)"),
+            "bad_status": "nvl(status, '')",
+            "odd_signature_length": "length(nvl(signature, ''))",
+        },
         measures={"is_failed": "status <=> 'failed'"},
     ),
 }
@@ -163,8 +191,8 @@ def _origin(table: ChainTable) -> list[Column]:
     return [F.lit(table.source).alias("source"), F.lit(table.record_type).alias("record_type")]
 
 
-def findings(frames: ChainFrames, as_of: datetime | Column) -> DataFrame:
-    """A quality log row, dated ``as_of``, for every record with an issue or a warning."""
+def findings(frames: ChainFrames, as_of: datetime | Column, *carried: str) -> DataFrame:
+    """A quality log row, dated ``as_of``, for every record with an issue or a warning, and its ``carried`` columns."""
     return union_all(
         graded.where("issue_count + warning_count > 0").select(
             instant(as_of).alias("detected_at"),
@@ -176,11 +204,32 @@ def findings(frames: ChainFrames, as_of: datetime | Column) -> DataFrame:
             "warning_count",
             F.expr("issue_text AS issues"),
             F.expr("warning_text AS warnings"),
+            *carried,
         )
         for table, graded in _graded(frames, as_of).items()
     )
 
 
+def finding_details(frames: ChainFrames, as_of: datetime) -> DataFrame:
+    """A row for every rule that a record breaks, with the offending ``value`` or the ``missing`` columns."""
+
+    def details(table: ChainTable, graded: DataFrame) -> DataFrame:
+        rules = RULES[table]
+        nulls = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in table.columns if name in rules.required)
+        values = " ".join(f"WHEN '{code}' THEN string({value})" for code, value in rules.offenders.items())
+        broken = graded.where("issue_count + warning_count > 0").selectExpr("*", "explode(issues || warnings) AS rule")
+        return broken.select(
+            *_origin(table),
+            F.expr(f"string({table.record_id}) AS record_id"),
+            F.when(F.col("rule").isin(*rules.warnings), "warning").otherwise("issue").alias("severity"),
+            "rule",
+            F.expr(f"if(rule = 'missing_fields', array_compact(array({nulls})), array()) AS missing"),
+            F.expr(f"CASE rule {values} END AS value"),
+        )
+
+    return union_all(details(table, graded) for table, graded in _graded(frames, as_of).items())
+
+
 def summary(frames: ChainFrames, as_of: datetime) -> DataFrame:
     """For each table, even an empty one: records that are clean, that have only warnings, and that have issues."""
     counts = union_all(

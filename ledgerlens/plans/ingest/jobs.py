@@ -85,7 +85,7 @@ def cycle_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     def measured(chain: Chain) -> DataFrame:
         with decoded_once(chain, _responses(spark, data_dir, chain)) as decoded:
             accepted = chain.accept(decoded.rows)
-            stored = [chain.block_rows(accepted), chain.transaction_rows(accepted, decoded.rows)]
+            stored = [chain.block_rows(accepted), chain.transaction_rows(accepted)]
             return snapshot(cycles.cycle_metrics(chain.name, decoded.rows, stored)).rows
 
     return union_all(in_parallel(spark, measured, CHAINS))

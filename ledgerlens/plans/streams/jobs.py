@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,14 +36,20 @@ def stream_collect_chains(spark: SparkSession, data_dir: str, out_dir: str | Non
     return counted.selectExpr(*blocks.columns, "nvl(`count`, 0) AS stored_transactions")
 
 
-def supervised_collection_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def supervised_collection_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_seconds: float = run_state.SAFETY_LIMITS.duration.total_seconds(),
+    max_bytes: int = run_state.SAFETY_LIMITS.size_bytes,
+) -> DataFrame:
     """Continue the main collector's history with one run under the safety limits, and report how it went.
 
-    The run is refused if the history shows that collector alive. It ends when all responses are loaded, after 10
-    minutes or at 5 GiB. There is a row per chain, with the run's last saved state and the reason why it ended.
+    The run is refused if the history shows that collector alive. It ends after 10 minutes ('time'), at 5 GiB ('size'),
+    or when all responses are loaded ('exhausted'). There is a row per chain, with the last saved state and that reason.
     """
     source, target = Store(spark, data_dir), output_store(spark, out_dir, "supervised_collection_run")
-    options = CollectionOptions()
+    options = CollectionOptions(limits=run_state.Limits(timedelta(seconds=max_seconds), max_bytes))
     target.append("history", {COLLECTION_STATE: source.read(COLLECTION_STATE)})
     run = replay_responses(source, target, options, least_batches=1)
     state = run_state.latest_state(target.read(COLLECTION_STATE).where(F.col("id") == options.collector_id)).first()
@@ -54,7 +62,8 @@ def supervised_collection_run(spark: SparkSession, data_dir: str, out_dir: str |
         *(total(name).alias(name) for name in ("cycles", "failed_cycles", "blocks", "transactions")),
         F.lit(state.id).cast("bigint").alias("collector_id"),
         F.lit(state.is_running).alias("is_running"),
-        F.lit(state.total_records).cast("bigint").alias("run_records"),
+        F.lit(state.total_records).cast("bigint").alias("total_records"),
+        F.lit(state.total_size_bytes).cast("bigint").alias("total_size_bytes"),
         F.lit(run.stop_reason).alias("stop_reason"),
     )
 

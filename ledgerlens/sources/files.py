@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -72,6 +73,26 @@ class Folder:
         finally:
             stream.close()
 
+    def claim(self, name: str, text: str) -> bool:
+        """Make a small file appear whole, unless the name is taken. Of several who try at once, one succeeds."""
+        draft = f"{name.rpartition('/')[0]}/_{uuid.uuid4().hex}"
+        if self._system.getUri().getScheme() != "file":
+            self.write_text(draft, text)
+            claimed = not self.exists(name) and self._system.rename(self._at(draft), self._at(name))
+            self._system.delete(self._at(draft), False)
+            return claimed
+        # A local rename would replace the other file, but a link never does.
+        local_draft, local_file = (Path(self._system.pathToFile(self._at(each)).getPath()) for each in (draft, name))
+        local_draft.parent.mkdir(parents=True, exist_ok=True)
+        local_draft.write_text(text, "utf-8")
+        try:
+            local_file.hardlink_to(local_draft)
+        except FileExistsError:
+            return False
+        finally:
+            local_draft.unlink()
+        return True
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._at(name))
         try:

@@ -22,17 +22,28 @@ def has_landed(spark: SparkSession, folder: str, table: Table, file_format: str
     return Folder(spark, folder).exists(f"{table.name}.{file_format}")
 
 
+def landed_bytes(spark: SparkSession, folder: str, table: Table, file_format: str = "parquet") -> int:
+    return Folder(spark, folder).size(f"{table.name}.{file_format}")
+
+
 def read_landed(spark: SparkSession, folder: str, table: Table, file_format: str = "parquet") -> DataFrame:
     reader = spark.read.format(file_format).schema(table.schema).options(**_OPTIONS)
     return reader.load(f"{folder}/{table.name}.{file_format}")
 
 
 def stream_landed(
-    spark: SparkSession, folder: str, table: Table, file_format: str = "parquet", max_files: int | None = None
+    spark: SparkSession,
+    folder: str,
+    table: Table,
+    file_format: str = "parquet",
+    max_files: int | None = None,
+    max_bytes: int | None = None,
 ) -> DataFrame:
-    """The table's files as a stream, at most ``max_files`` per batch. Nothing needs to have landed yet."""
+    """The table's files as a stream, ``max_files`` or else ``max_bytes`` per batch. Nothing need have landed."""
     reader = spark.readStream.format(file_format).schema(table.schema).options(**_OPTIONS, maxFileAge=_ANY_FILE_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    elif max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     # As a glob pattern, the path may be a single file or not exist yet.
     return reader.load(f"{folder}/{{{table.name}.{file_format}}}")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from ledgerlens.session import TemporarySetting
@@ -17,7 +19,7 @@ _NO_DICTIONARIES = {f"parquet.enable.dictionary#{column}": False for column in U
 _TIMESTAMPS_WITH_STATISTICS = TemporarySetting("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
-def write_parquet(rows: DataFrame, path: str, options: dict[str, object], folders_by: str | None = None) -> None:
-    """Write the rows to a new folder, optionally with a subfolder for each value of a column."""
+def write_parquet(rows: DataFrame, path: str, options: dict[str, object], folders_by: Sequence[str] = ()) -> None:
+    """Write the rows to a new folder, with subfolders for the values of any ``folders_by`` columns."""
     with _TIMESTAMPS_WITH_STATISTICS.applied(rows.sparkSession):
-        rows.write.options(**_NO_DICTIONARIES, **options).parquet(path, partitionBy=folders_by)
+        rows.write.options(**_NO_DICTIONARIES, **options).parquet(path, partitionBy=list(folders_by) or None)

@@ -4,12 +4,12 @@ A table is ``<root>/<name>.parquet``. It is either plain Parquet from some other
 it is made of the batches appended here::
 
     <root>/bitcoin_blocks.parquet/batch=<batch>.<attempt>/month=202401/part-....zstd.parquet
-    <root>/commits/<batch>.<attempt>
+    <root>/commits/<number>.json
 
-An attempt at a batch counts only once its marker in ``commits`` exists. One marker covers all tables of the batch, so
-a reader never sees blocks without their transactions, and an attempt that died is simply made again. No data is
-overwritten or deleted, so the layout is as safe on an object store as on HDFS. A rewrite is a batch that also lists
-the parts it replaces, each of them an attempt or one month folder of an attempt.
+An attempt at a batch counts only once a commit names it. One commit covers all tables of the batch, so a reader never
+sees blocks without their transactions, and an attempt that died is simply made again. No data is overwritten or
+deleted. A rewrite is a batch that also lists the parts it replaces, each of them an attempt or one month folder of an
+attempt; of two rewrites of the same part, only the first is committed.
 """
 
 from __future__ import annotations
@@ -18,23 +18,24 @@ import re
 import uuid
 from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
 from datetime import datetime
 from functools import lru_cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.distributed.frames import last_per_key
+from ledgerlens.distributed.frames import gathered_by_day, last_per_key
 from ledgerlens.functions.times import as_utc, instant, month_number, whole_second
 from ledgerlens.session import in_parallel
+from ledgerlens.sources.commits import Commit, CommitLog, ConflictError
 from ledgerlens.sources.files import Folder
 from ledgerlens.sources.parquet import COMPACT, write_parquet
 from ledgerlens.sources.tables import STORED_TABLES, Table
 
-COMMITS = "commits"
 SMALL_PART_BYTES = 128 * 1024**2
 
+_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
+
 
 def unique_batch(purpose: str) -> str:
     """A batch name for a job that works out by itself what is missing, and so may run any number of times."""
@@ -47,7 +48,8 @@ class Store:
         self.folder = Folder(spark, str(root))
         # Nothing changes once it is written, so a long-running job need not look twice.
         self._folder_size = lru_cache(maxsize=100_000)(self.folder.size)
-        self._file_text = lru_cache(maxsize=100_000)(self.folder.read_text)
+        self._managed: set[str] = set()
+        self._log = CommitLog(self.folder)
 
     def path(self, table: Table) -> str:
         return self.folder.path(_home(table))
@@ -57,13 +59,15 @@ class Store:
 
     def is_managed(self, table: Table) -> bool:
         """Whether the table was created here, as opposed to being plain Parquet."""
-        return self.folder.exists(_rewrite_log(table))
+        if table.name not in self._managed and self.folder.exists(_managed_mark(table)):
+            self._managed.add(table.name)
+        return table.name in self._managed
 
     def create(self, tables: Iterable[Table]) -> None:
         """Create the tables that are missing, empty. Existing ones are kept as they are."""
         for table in tables:
             if not (self.is_managed(table) or self.folder.has_content(_home(table))):
-                self.folder.make_folder(_rewrite_log(table))
+                self.folder.make_folder(_managed_mark(table))
 
     def read(self, table: Table, after: datetime | None = None, until: datetime | None = None) -> DataFrame:
         """The table's rows, optionally only those with ``after < time <= until``, which opens only those months."""
@@ -116,42 +120,42 @@ class Store:
 
         On a table with a key this is an upsert.
         """
-        if self.attempt_of(batch):
+        if self.has_batch(batch):
             return False
         with self.attempt(batch) as attempt:
             attempt.write(frames)
-        return True
+        return attempt.is_committed
 
     @contextmanager
     def attempt(self, batch: str) -> Iterator[Attempt]:
         """Write a batch in several steps. It is committed if the block ends without an error."""
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", batch):
             raise ValueError(f"a batch is named with letters, digits, '-' and '_', not {batch!r}")
-        name = f"{batch}.{uuid.uuid4().hex[:12]}"
-        yield Attempt(self, name)
-        self.folder.write_text(f"{COMMITS}/_{name}", name)
-        self.folder.move(f"{COMMITS}/_{name}", f"{COMMITS}/{name}")
+        attempt = Attempt(self, batch)
+        yield attempt
+        attempt.is_committed = self._log.append(attempt.commit)
 
     def replace(self, frames: Mapping[Table, DataFrame], months: Collection[int] | None = None) -> None:
         """Put these rows in the place of the tables' content, in one step. They may be computed from that content.
 
-        Given ``months``, a table with month folders keeps its other months. No other job may write to these tables
-        meanwhile; readers can go on.
+        Given ``months``, a table with month folders keeps its other months. No other job may append to these
+        tables meanwhile, and one that rewrites them causes a `ConflictError`. Readers can go on.
         """
 
         def replaced(table: Table) -> list[str]:
             if months is None or not table.time_column:
                 return self.live_parts(table)
             endings = tuple(f"/month={month}" for month in months)
-            return [part for part in self._by_month(table, self.live_parts(table)) if part.endswith(endings)]
+            return [part for part in self.month_parts(table, self.live_parts(table)) if part.endswith(endings)]
 
-        self._rewrite(frames, {table: replaced(table) for table in frames})
+        with self.attempt(unique_batch("rewrite")) as attempt:
+            attempt.rewrite(frames, {table: replaced(table) for table in frames})
 
     def compact(self, table: Table, at_least: int = 2) -> int:
         """Merge the table's small parts into one, if it has ``at_least`` so many, and return how many there were.
 
         A part that is far larger than the others together is left alone, so a row is rewritten only a few times.
-        Readers and appends may go on meanwhile, but only one job at a time may compact a table without a key.
+        Readers and appends may go on meanwhile, and if another job rewrites the parts first, 0 is returned.
         """
         parts = self.live_parts(table)
         if len(parts) < at_least:
@@ -164,7 +168,12 @@ class Store:
             return 0
         rows = self.scan(table, small)
         gathered = rows.hint("rebalance", "month") if table.time_column else rows.hint("rebalance")
-        self._rewrite({table: last_per_key(rows, table.key, table.version) if table.key else gathered}, {table: small})
+        merged = last_per_key(rows, table.key, table.version) if table.key else gathered
+        try:
+            with self.attempt(unique_batch("rewrite")) as attempt:
+                attempt.rewrite({table: merged}, {table: small})
+        except ConflictError:
+            return 0
         return len(small)
 
     def size(self, table: Table, parts: Collection[str] | None = None) -> int:
@@ -174,93 +183,100 @@ class Store:
         parts = self.live_parts(table) if parts is None else parts
         return sum(self._folder_size(_part_folder(table, part)) for part in parts)
 
-    def attempt_of(self, batch: str) -> str | None:
-        """The attempt by which a batch was committed, if it was."""
-        return min(self.folder.names(f"{COMMITS}/{batch}.*"), default=None)
-
-    def appended_attempts(self, table: Table) -> list[str]:
-        """Committed attempts that brought new rows to the table, even if they were rewritten since."""
-        return sorted((self._commits() & self._all_attempts(table)) - set(self._rewrites(table)))
+    def has_batch(self, batch: str) -> bool:
+        """Whether a batch of this name was committed, even if its rows were rewritten since."""
+        return self._log.has_batch(batch)
 
     def live_parts(self, table: Table) -> list[str]:
         """What no rewrite has replaced of the committed attempts: each one whole, or its remaining month folders."""
-        commits = self._commits()
-        committed, replaced = commits & self._all_attempts(table), self._replaced_parts(table, commits)
-        broken_up = committed.intersection(part.partition("/")[0] for part in replaced if "/" in part)
-        return sorted((committed - broken_up).union(self._by_month(table, broken_up)) - replaced)
-
-    def unused_paths(self, table: Table) -> list[str]:
-        """Folders of unfinished attempts and replaced parts, which a retention job may remove while nothing runs."""
-        commits = self._commits()
-        unused = (self._all_attempts(table) - commits) | self._replaced_parts(table, commits)
-        return self._paths(table, sorted(part for part in unused if self.folder.exists(_part_folder(table, part))))
+        return self._log.live_parts(table.name)
 
-    def _commits(self) -> set[str]:
-        """The attempt that counts for each batch, should two have been committed at the same time."""
-        markers = self.folder.names(f"{COMMITS}/*")
-        return set({attempt.rpartition(".")[0]: attempt for attempt in reversed(markers)}.values())
-
-    def _replaced_parts(self, table: Table, commits: set[str]) -> set[str]:
-        rewrites = commits.intersection(self._rewrites(table))
-        return {part for name in rewrites for part in self._file_text(f"{_rewrite_log(table)}/{name}").split()}
-
-    def _by_month(self, table: Table, parts: Iterable[str]) -> Iterator[str]:
+    def month_parts(self, table: Table, parts: Iterable[str]) -> Iterator[str]:
+        """The same rows as one part per month folder."""
         for part in parts:
             if "/" in part:
                 yield part
             else:
                 yield from (f"{part}/{month}" for month in self.folder.names(f"{_part_folder(table, part)}/month=*"))
 
-    def _all_attempts(self, table: Table) -> set[str]:
-        return {name.removeprefix("batch=") for name in self.folder.names(_part_folder(table, "*"))}
-
-    def _rewrites(self, table: Table) -> list[str]:
-        return self.folder.names(f"{_rewrite_log(table)}/*")
+    def unused_paths(self, table: Table) -> list[str]:
+        """Folders of unfinished attempts and replaced parts, which a retention job may remove while nothing runs."""
+        live = set(self.live_parts(table))
+        broken_up = {_attempt_of(part) for part in live} - live
+        attempts = {name.removeprefix("batch=") for name in self.folder.names(_part_folder(table, "*"))}
+        return self._paths(table, sorted((attempts - broken_up).union(self.month_parts(table, broken_up)) - live))
 
     def _paths(self, table: Table, parts: Iterable[str]) -> list[str]:
         return [self.folder.path(_part_folder(table, part)) for part in parts]
 
-    def _rewrite(self, frames: Mapping[Table, DataFrame], replaced: Mapping[Table, list[str]]) -> None:
-        with self.attempt(unique_batch("rewrite")) as attempt:
-            attempt.write(frames)
-            for table, parts in replaced.items():
-                if parts:
-                    self.folder.write_text(f"{_rewrite_log(table)}/{attempt.name}", "\n".join(parts))
-
 
-@dataclass(frozen=True)
 class Attempt:
     """A batch that is being written. Readers of the store do not see it yet."""
 
-    store: Store
-    name: str
+    def __init__(self, store: Store, batch: str) -> None:
+        self.store = store
+        self.name = _new_part(batch)
+        self.commit = Commit(batch)
+        self.is_committed = False
 
     def write(self, frames: Mapping[Table, DataFrame]) -> None:
-        """Write each table's rows by month, sorted and compressed, without a shuffle.
+        """Write each table's new rows by month, sorted and compressed, without a shuffle.
 
         A task writes one file per month that it holds. That suits rows in order of arrival; rows that a shuffle has
         scattered should go through `gathered_by_day` first.
         """
-        self.store.create(frames)
-        for table in frames:
-            if not self.store.is_managed(table):
-                raise ValueError(f"{self.store.path(table)} was not created by a Store and can only be read")
-        in_parallel(self.store.spark, lambda table: self._write(table, frames[table]), frames)
+        self._write_part(self.name, frames)
+        self.commit.arrived |= {table.name: self.name for table in frames}
+
+    def rewrite(self, frames: Mapping[Table, DataFrame], replaced: Mapping[Table, Collection[str]]) -> str:
+        """Write rows that are not new, in the place of the ``replaced`` parts, and return their own part."""
+        for table, parts in replaced.items():
+            broken_up = {_attempt_of(part) for part in parts if "/" in part}.intersection(self.store.live_parts(table))
+            whole = (part for part in parts if _attempt_of(part) not in broken_up)
+            spared = set(self.store.month_parts(table, broken_up)).difference(parts)
+            self.commit.removed.setdefault(table.name, []).extend([*broken_up, *whole])
+            self.commit.added.setdefault(table.name, []).extend(spared)
+        part = _new_part(self.commit.batch)
+        self._write_part(part, frames)
+        return part
+
+    def delete(self, table: Table, keys: DataFrame, within: Column) -> None:
+        """Rewrite the month folders that hold rows with these keys, without them. Only rows ``within`` are searched."""
+        found = self.store.scan(table).where(within).join(keys, keys.columns, "left_semi")
+        folders = found.select("batch", "month").distinct().collect()
+        if parts := [f"{batch}/month={_NO_MONTH if month is None else month}" for batch, month in folders]:
+            others = self.store.scan(table, parts).join(keys, keys.columns, "left_anti")
+            self.rewrite({table: gathered_by_day(others, table.time_column)}, {table: parts})
 
     def read(self, table: Table) -> DataFrame:
-        """The rows that this attempt wrote to the table."""
+        """The new rows that this attempt wrote to the table."""
         return self.store.scan(table, [self.name])
 
     def size(self, table: Table) -> int:
         return self.store.size(table, [self.name])
 
-    def _write(self, table: Table, rows: DataFrame) -> None:
-        rows, path = _conformed(table, rows), self.store.folder.path(_part_folder(table, self.name))
-        if table.time_column:
-            by_month = rows.withColumn("month", month_number(table.time_column))
-            write_parquet(by_month.sortWithinPartitions("month", *table.sort_key), path, COMPACT, folders_by="month")
-        else:
-            write_parquet(rows.sortWithinPartitions(*table.sort_key), path, COMPACT)
+    def _write_part(self, part: str, frames: Mapping[Table, DataFrame]) -> None:
+        def write(table: Table) -> None:
+            rows, folders = _conformed(table, frames[table]), table.split_by
+            if table.time_column:
+                rows, folders = rows.withColumn("month", month_number(table.time_column)), ("month", *folders)
+            path = self.store.folder.path(_part_folder(table, part))
+            write_parquet(rows.sortWithinPartitions(*folders, *table.sort_key), path, COMPACT, folders)
+            self.commit.added.setdefault(table.name, []).append(part)
+
+        self.store.create(frames)
+        for table in frames:
+            if not self.store.is_managed(table):
+                raise ValueError(f"{self.store.path(table)} was not created by a Store and can only be read")
+        in_parallel(self.store.spark, write, frames)
+
+
+def _new_part(batch: str) -> str:
+    return f"{batch}.{uuid.uuid4().hex[:12]}"
+
+
+def _attempt_of(part: str) -> str:
+    return part.partition("/")[0]
 
 
 def _home(table: Table) -> str:
@@ -271,9 +287,8 @@ def _part_folder(table: Table, part: str) -> str:
     return f"{_home(table)}/batch={part}"
 
 
-def _rewrite_log(table: Table) -> str:
-    """The folder in which each rewrite lists the attempts that it replaces. Every managed table has one."""
-    return f"{_home(table)}/_rewrites"
+def _managed_mark(table: Table) -> str:
+    return f"{_home(table)}/_managed"
 
 
 def _conformed(table: Table, rows: DataFrame) -> DataFrame:

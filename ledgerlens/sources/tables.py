@@ -12,7 +12,8 @@ class Table:
 
     ``time_column`` chooses a row's month folder; without one the table has no month folders. Rows are sorted by
     ``sort_key`` within each file. A table with a ``key`` is an upsert table: of the rows that share a key, the one with
-    the greatest ``version`` replaces the others. ``source`` is the default of the column of that name.
+    the greatest ``version`` replaces the others. ``source`` is the default of the column of that name. ``split_by``
+    names columns whose values get subfolders of their own. In the ``schema``, nested types are written without spaces.
     """
 
     name: str
@@ -22,10 +23,11 @@ class Table:
     source: str | None = None
     key: tuple[str, ...] = ()
     version: tuple[str, ...] = ()
+    split_by: tuple[str, ...] = ()
 
     @property
     def types(self) -> dict[str, str]:
-        return dict(field.split() for field in self.schema.split(","))
+        return dict(field.split() for field in self.schema.split(", "))
 
     @property
     def columns(self) -> list[str]:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlens.sources.commits import COMMITS
 from ledgerlens.sources.landing import stream_landed
-from ledgerlens.sources.store import COMMITS, Store
+from ledgerlens.sources.store import Store
 from ledgerlens.streaming.views import Frames, View
 
 DEFAULT_INTERVAL_SECONDS = 5.0
@@ -30,7 +33,7 @@ def start_stream(
 
     def load_once(rows: DataFrame, number: int) -> None:
         batch = f"{name}-{number:08d}"
-        if not store.attempt_of(batch):
+        if not store.has_batch(batch):
             load(batch, rows)
 
     trigger = {"availableNow": True} if interval is None else {"processingTime": f"{int(interval * 1000)} milliseconds"}
@@ -52,8 +55,8 @@ def follow(
         return follow_streams(view, streams, target, interval)
 
     def load(batch: str, commits: DataFrame) -> None:
-        attempts = {row.value for row in commits.collect()}
-        arrived = {table: attempts.intersection(source.appended_attempts(table)) for table in view.sources}
+        news = [json.loads(text) for (text,) in commits.select(F.get_json_object("value", "$.arrived")).collect()]
+        arrived = {table: [parts[table.name] for parts in news if table.name in parts] for table in view.sources}
         if any(arrived.values()):
             frames = {table: source.scan(table, arrived[table]).select(table.columns) for table in view.sources}
             _update(view, target, batch, view.contributions(frames))

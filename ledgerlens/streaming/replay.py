@@ -15,9 +15,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.distributed.sequences import position_band, with_earlier
+from ledgerlens.distributed.joins import lookup_join
 from ledgerlens.ingest import Chain
-from ledgerlens.session import REPLAY_BYTES_PER_CORE, in_parallel
+from ledgerlens.ingest.reading import batch_bytes
+from ledgerlens.session import in_parallel
 from ledgerlens.sources.landing import stream_landed
 from ledgerlens.sources.parquet import QUICK, write_parquet
 from ledgerlens.sources.store import Store
@@ -57,15 +58,22 @@ def replay_responses(
 ) -> CollectionRun:
     """Have a collection run load the source's responses, and return the run once it has ended.
 
-    Unless one batch per chain will do, they are landed in slices of whole cycles, oldest first. A chain's failure is
-    raised only at the end, after the other chains are through.
+    Tables with a file for every batch are streamed where they lie. Others are landed in slices of whole cycles, oldest
+    first. A chain's failure is raised only at the end, after the other chains are through. A run that gets through all
+    responses within its limits ends as 'exhausted'.
     """
     slices = {chain: _batches(source, chain.responses, least_batches) for chain in options.chains}
-    in_place = all(count == 1 and not source.is_managed(chain.responses) for chain, count in slices.items())
+    files_per_batch = min(
+        0 if source.is_managed(chain.responses) else len(source.read(chain.responses).inputFiles()) // count
+        for chain, count in slices.items()
+    )
+    in_place = files_per_batch > 0
+    if in_place and least_batches > 1:
+        options = replace(options, max_files=options.max_files or files_per_batch)
 
     def stage(chain: Chain) -> None:
         def write(path: str) -> None:
-            write_parquet(_with_slice(source.read(chain.responses), slices[chain]), path, QUICK, folders_by="slice")
+            write_parquet(_with_slice(source.read(chain.responses), slices[chain]), path, QUICK, ["slice"])
 
         _write_once(target, f"staged/{chain.name}", write)
         target.folder.make_folder(f"landing/{chain.responses.name}.parquet")
@@ -82,28 +90,29 @@ def replay_responses(
     landing = source.folder.root if in_place else target.folder.path("landing")
     with CollectionRun(target, landing, replace(options, interval=_POLL_SECONDS)) as run:
         in_parallel(source.spark, land, options.chains)
+        run.request_stop("exhausted")
     for error in run.failures.values():
         raise error
     return run
 
 
 def _batches(source: Store, table: Table, at_least: int) -> int:
-    batch_bytes = REPLAY_BYTES_PER_CORE.get(source.spark) * source.spark.sparkContext.defaultParallelism
-    return max(at_least, math.ceil(source.size(table) / batch_bytes))
+    return max(at_least, math.ceil(source.size(table) / batch_bytes(source.spark)))
 
 
 def _with_slice(responses: DataFrame, slices: int) -> DataFrame:
-    """Number consecutive ranges of ``response_id`` with about as many cycles in each.
-
-    A cut is made only where no cycle is under way. So no cycle is split, and no response overtakes an earlier one.
-    """
-    cuts = []
-    if slices > 1:
-        cycles = responses.groupBy("cycle_id").agg(F.expr("min(response_id) first"), F.expr("max(response_id) last"))
-        placed = with_earlier(cycles, [], "first", position_band("first"), busy_until=(F.max, F.col("last")))
-        shares = [step / slices for step in range(1, slices)]
-        cuts = placed.where("first > busy_until").agg(F.percentile_approx("first", shares)).first()[0] or []
-    return responses.withColumn("slice", F.expr(" + ".join(f"int(response_id >= {cut})" for cut in cuts) or "0"))
+    """Deal whole cycles to slices of about as many each, in order of their lowest ``response_id``."""
+    cycles = responses.groupBy("cycle_id").agg(F.expr("min(response_id) first"), F.expr("max(response_id) last"))
+    shares = [step / slices for step in range(1, slices)]
+    cuts = (shares and cycles.agg(F.percentile_approx("first", shares)).first()[0]) or []
+
+    def slice_of(response_id: str) -> str:
+        return " + ".join(f"int({response_id} > {cut})" for cut in cuts) or "0"
+
+    # Only the cycles that are under way at a cut have to be looked up.
+    straddling = cycles.where(f"{slice_of('first')} != {slice_of('last')}").drop("last")
+    placed = lookup_join(responses, straddling, ["cycle_id"], "left")
+    return placed.selectExpr(*responses.columns, f"{slice_of('nvl(first, response_id)')} AS slice")
 
 
 def _write_once(store: Store, name: str, write: Callable[[str], None]) -> None:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import timedelta
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ledgerlens.ingest import ETHEREUM, SOLANA
+from ledgerlens.ingest import BITCOIN, ETHEREUM, SOLANA
+from ledgerlens.ingest.loader import CYCLE_METRICS, receipts_of
 from ledgerlens.operators.run_state import Limits, latest_state
 from ledgerlens.plans.catalog import sql_statement
 from ledgerlens.plans.streams import jobs
@@ -43,7 +45,8 @@ def test_a_run_saves_its_state_and_the_next_one_resumes(store, tmp_path):
         first.stop()
     idle, started, *progress, stopped = store.read(COLLECTION_STATE).orderBy("seq").collect()
     assert (idle.is_running, idle.started_at, started.is_running, started.total_records) == (False, None, True, 0)
-    assert progress and all(version.is_running for version in progress)
+    assert all(version.is_running for version in progress)
+    assert {3, 6} <= {version.total_records for version in progress}
     assert (stopped.is_running, stopped.started_at, stopped.total_records) == (False, started.started_at, 6)
     assert stopped.stopped_at >= stopped.started_at and stopped.total_size_bytes > 0
 
@@ -51,7 +54,7 @@ def test_a_run_saves_its_state_and_the_next_one_resumes(store, tmp_path):
     with CollectionRun(store, str(tmp_path), QUICK) as second:
         second.drain()
     assert values(store.read(SOLANA.blocks), "slot") == [20, 21, 22]
-    assert values(latest_state(store.read(COLLECTION_STATE)), "is_running", "total_records") == [(False, 3)]
+    assert values(latest_state(store.read(COLLECTION_STATE)), "is_running", "total_records") == [(False, 9)]
 
 
 def test_another_process_can_stop_a_run_but_not_the_one_after_it(store, tmp_path):
@@ -137,4 +140,44 @@ def test_a_supervised_run_reports_all_that_it_stored(spark, sample_dir):
     )
     assert_same_rows(values(report, "chain", "cycles", "failed_cycles", "blocks + transactions"), expected)
     all_records = sum(records for *_, records in expected)
-    assert set(values(report, "is_running", "run_records", "stop_reason")) == {(False, all_records, "requested")}
+    assert set(values(report, "is_running", "total_records", "stop_reason")) == {(False, all_records, "exhausted")}
+
+
+def test_a_supervised_run_stops_near_its_size_limit_with_a_state_row_per_cycle(spark, sample_dir, tmp_path):
+    report = jobs.supervised_collection_run(spark, sample_dir, str(tmp_path), max_bytes=1000)
+    assert set(values(report, "is_running", "stop_reason", "cycles <= 1")) == {(False, "size", True)}
+    report = jobs.supervised_collection_run(spark, sample_dir, str(tmp_path))
+    assert set(values(report, "stop_reason")) == {"exhausted"}
+    _, cycles = sql_result(sql_statement("cycle_figures"), sample_dir)
+    saved = Store(spark, str(tmp_path)).scan(COLLECTION_STATE).where("batch LIKE 'state%' AND is_running")
+    assert sum(values(report, "cycles")) == len(cycles) < saved.count()
+    assert set(values(report, "total_records")) == {sum(values(report, "blocks + transactions"))}
+
+
+def test_cycles_split_over_files_and_a_restart_lose_nothing(store, sample_dir, tmp_path):
+    rows = pq.read_table(f"{sample_dir}/bitcoin_responses.parquet").to_pylist()
+    bodies = [place for place, row in enumerate(rows) if row["kind"] == "tx"]
+    cuts = [0, *(bodies[len(bodies) * quarter // 4] for quarter in (1, 2, 3)), len(rows)]
+    for start, end in pairwise(cuts):
+        land(tmp_path, BITCOIN.responses, rows[start:end])
+    options = replace(QUICK, chains=(BITCOIN,), max_files=1)
+    with commits_fail("bitcoin-00000002"), CollectionRun(store, str(tmp_path), options) as run:
+        assert run.wait(PATIENCE_SECONDS)
+    with CollectionRun(store, str(tmp_path), options) as run:
+        run.drain()
+    statements = {table: f"normalize_{table.name}" for table in (BITCOIN.blocks, BITCOIN.transactions)}
+    for table, name in (statements | {CYCLE_METRICS: "cycle_figures"}).items():
+        stored_columns = f"SELECT COLUMNS(lambda name: name != 'tx_index') FROM ({sql_statement(name)})"
+        columns, expected = sql_result(stored_columns, sample_dir)
+        assert_same_rows(store.read(table).select(columns).collect(), expected)
+
+
+def test_a_cycle_that_stays_open_leaves_several_batches_and_can_be_beaten(spark, store, tmp_path):
+    polls = [[api.rpc("tip", result=20)], *([api.solana_block(slot, "a")] for slot in range(20, 25))]
+    straggler = api.solana_block(24, "bcd") | {"cycle_id": 1, "response_id": 99_000}
+    land(tmp_path, SOLANA.responses, [*api.numbered(*polls), straggler])
+    replay_responses(Store(spark, str(tmp_path)), store, QUICK)
+    assert len(store.live_parts(receipts_of(SOLANA))) == 3
+    assert values(store.read(SOLANA.transactions), "slot") == list(range(20, 25))
+    assert values(store.read(CYCLE_METRICS), "records_collected") == [0, 2, 2, 2, 2, 2]
+    assert values(latest_state(store.read(COLLECTION_STATE)), "total_records") == [10]

@@ -126,31 +126,37 @@ VERDICTS = {
     BITCOIN: [
         ({"kind": "tip", "body": "<html>"}, "ok", None, False),
         ({"kind": "hash", "http_status": 404}, "absent", None, False),
-        (TIMEOUT, "error", "transport_error", True),
-        ({"http_status": 429, "body": "slow down"}, "error", "http_error", True),
-        ({"body": None}, "error", "missing_body", True),
+        (TIMEOUT, "error", "transport", True),
+        ({"http_status": 429, "body": "slow down"}, "error", "http_status", True),
+        ({"body": None}, "error", "invalid_json", True),
         (api.bitcoin_header(1) | {"body": '{"id": '}, "error", "invalid_json", True),
-        (api.bitcoin_header(1, nonce=None), "ok", "missing_fields", True),
+        (api.bitcoin_header(1, nonce=None), "ok", "missing_field", True),
+        (api.bitcoin_header(1) | {"position": None}, "ok", "missing_field", False),
+        (api.bitcoin_header(1) | {"body": "null"}, "ok", "bad_shape", True),
+        (api.bitcoin_transaction("a") | {"body": "[]"}, "ok", "bad_shape", False),
         (api.bitcoin_header(1, difficulty=1e19), "ok", "bad_quantity", True),
-        (api.bitcoin_ids(1, "") | {"body": "{}"}, "ok", "wrong_shape", False),
-        (api.bitcoin_transaction("a", size=MISSING), "ok", "missing_fields", False),
-        (api.bitcoin_transaction("a") | TIMEOUT, "error", "transport_error", False),
+        (api.bitcoin_ids(1, "") | {"body": "{}"}, "ok", "bad_shape", False),
+        (api.bitcoin_transaction("a", size=MISSING), "ok", "missing_field", False),
+        (api.bitcoin_transaction("a") | TIMEOUT, "error", "transport", False),
     ],
     SOLANA: [
         (api.solana_block(20, "a") | {"http_status": 502}, "ok", None, False),
         (api.rpc("block", 20, error={"code": -32007}), "absent", None, False),
-        (api.rpc("tip", error={"code": 429}), "error", "missing_result", True),
+        (api.rpc("tip", error={"code": 429}), "error", "rpc_error", True),
         ({"body": "[]"}, "error", "invalid_json", True),
-        (api.rpc("block", 20, result="pruned"), "ok", "wrong_shape", False),
-        (api.solana_block(20, transactions=[{}]), "ok", "transaction_without_meta", False),
+        ({"body": "<html>", "http_status": 502}, "error", "http_status", True),
+        (api.solana_block(20) | {"position": None}, "ok", "missing_field", False),
+        (api.rpc("block", 20, result="pruned"), "ok", "bad_shape", False),
+        (api.solana_block(20, transactions=[{}]), "ok", "bad_transaction", False),
     ],
     ETHEREUM: [
         (api.ethereum_block(9, "a"), "ok", None, False),
         (api.rpc("block", 9, result=None, error=None), "absent", None, False),
         (api.rpc("block", 9, error={"code": -32000}), "error", "rpc_error", True),
-        (api.ethereum_block(9, miner=MISSING), "ok", "missing_fields", True),
+        (api.rpc("block", 9, result={}), "ok", "bad_shape", True),
+        (api.ethereum_block(9, miner=MISSING), "ok", "missing_field", True),
         (api.ethereum_block(9, totalDifficulty="0x"), "ok", "bad_quantity", True),
-        (api.ethereum_block(9, transactions=[None]), "ok", "unsound_transaction", True),
+        (api.ethereum_block(9, transactions=[None]), "ok", "bad_transaction", True),
     ],
 }
 
@@ -164,11 +170,20 @@ def test_each_response_is_judged_by_its_own_protocol(spark, chain):
     ]
 
 
+@pytest.mark.parametrize("chain", VERDICTS, ids=lambda chain: chain.name)
+def test_a_body_with_anything_after_its_value_is_an_error(spark, chain):
+    # Made up to look like the rest of an object around the body.
+    bodies = ['{"result":{"blockhash":"x"}},"a":1', '{"result":{"blockhash":"y"}},"_ended":true}<html>']
+    responses = landed(spark, chain, [{"kind": "block", "position": 1, "body": body} for body in bodies])
+    assert values(chain.outcomes(responses), "outcome") == ["error"] * 2
+    assert values(chain.decode(responses), "reason", "block") == [("invalid_json", None)] * 2
+
+
 def test_the_quarantine_summary_counts_each_response_once(spark):
     responses = landed(spark, SOLANA, [TIMEOUT, TIMEOUT | {"fetched_at": at(9)}, {"body": ""}, api.solana_block(1)])
     assert sorted(cycles.quarantine_summary({SOLANA: responses.union(responses)}).collect()) == [
         ("solana", "tip", "invalid_json", 1, NOW, NOW),
-        ("solana", "tip", "transport_error", 2, NOW, at(9)),
+        ("solana", "tip", "transport", 2, NOW, at(9)),
     ]
 
 

@@ -34,7 +34,7 @@ def plan(unadapted, sample_dir):
         ("keyset_page", "LessThan(block_height,825000)"),
         ("health_report", "GreaterThan(metric_time,"),
         ("transaction_velocity", "GreaterThan(timestamp,"),
-        ("normalize_bitcoin_transactions", "EqualTo(kind,tx)"),
+        ("normalize_bitcoin_transactions", "In(kind, [block,tx,txids])"),
         ("normalize_ethereum_blocks", "EqualTo(kind,block)"),
         ("pending_heights", "EqualTo(kind,tip)"),
     ],
@@ -55,6 +55,7 @@ def test_wide_columns_are_read_only_if_needed(plan, job, unread):
     [
         ("validate_solana_transactions", 0),
         ("latest_blocks", 0),
+        ("normalize_bitcoin_transactions", 2),
         ("normalize_solana_transactions", 1),
         ("normalize_ethereum_transactions", 1),
         ("slot_fee_outliers", 1),
@@ -65,6 +66,14 @@ def test_no_more_shuffles_than_needed(plan, job, shuffles):
     assert plan(job).count("Exchange") == shuffles
 
 
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [("duplicate_records", 6), ("reconcile_transaction_counts", 6), ("normalize_bitcoin_transactions", 1)],
+)
+def test_each_table_is_scanned_once(plan, job, tables):
+    assert plan(job).count("FileScan") == tables
+
+
 @pytest.mark.parametrize("chain", CHAINS, ids=lambda chain: chain.name)
 def test_decoding_is_small_enough_to_be_compiled(unadapted, sample_dir, chain):
     responses = Store(unadapted, sample_dir).read(chain.responses)

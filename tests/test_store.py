@@ -2,13 +2,17 @@ from __future__ import annotations
 
 import json
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
-from unittest.mock import Mock
+from threading import Barrier
+from unittest.mock import Mock, patch
 
 import pyarrow.parquet as pq
 import pytest
 
 from ledgerlens import Store
+from ledgerlens.sources.commits import MANIFEST_EVERY, Commit, CommitLog, ConflictError, commit_file
+from ledgerlens.sources.files import Folder
 from ledgerlens.sources.json_lines import publish, read_json_lines
 from ledgerlens.sources.scratch import shared_folder, snapshot
 from ledgerlens.sources.tables import BITCOIN_BLOCKS, BITCOIN_TRANSACTIONS, CURRENT_STATE, SOLANA_BLOCKS, STORED_TABLES
@@ -136,6 +140,57 @@ def test_compaction_merges_small_batches_and_spares_a_much_larger_one(spark, sto
     assert heights(store) == [0, 1, 2, *[90] * 9]
 
 
+def test_of_two_compactions_at_once_only_one_counts(spark, store):
+    for height in range(3):
+        store.append(f"block-{height}", blocks(spark, height))
+    both_written, append = Barrier(2, timeout=120), CommitLog.append
+
+    def append_together(log, commit):
+        both_written.wait()
+        return append(log, commit)
+
+    with patch.object(CommitLog, "append", append_together), ThreadPoolExecutor() as pool:
+        merged = pool.map(lambda _: Store(spark, store.folder.root).compact(BITCOIN_BLOCKS), range(2))
+        assert sorted(merged) == [0, 3]
+    assert heights(store) == [0, 1, 2]
+
+
+def test_a_rewrite_of_parts_that_are_gone_is_refused(spark, store):
+    store.append("first", blocks(spark, 1))
+    with pytest.raises(ConflictError), store.attempt("slow") as slow:
+        slow.rewrite(blocks(spark, 2), {BITCOIN_BLOCKS: store.live_parts(BITCOIN_BLOCKS)})
+        store.replace(blocks(spark, 3), months=[202401])
+    assert heights(store) == [3]
+
+
+def test_writers_that_race_for_a_number_all_commit_and_each_batch_once(store):
+    def commit_all(writer):
+        log = CommitLog(store.folder)
+        return sum(log.append(Commit(f"batch-{n}", added={"table": [f"{n}.{writer}"]})) for n in range(40))
+
+    with ThreadPoolExecutor(4) as pool:
+        assert sum(pool.map(commit_all, range(4))) == 40
+    assert len(CommitLog(store.folder).live_parts("table")) == 40
+
+
+def test_an_old_store_is_read_and_appended_to_without_listing_its_commits(spark, store, tmp_path):
+    store.append("first", blocks(spark, 1))
+    store.append("second", {})
+    manifest = {BITCOIN_BLOCKS.name: store.live_parts(BITCOIN_BLOCKS)}
+    for number in range(2, 100_000):
+        idle = Commit(f"idle-{number}", manifest=None if number % MANIFEST_EVERY else manifest)
+        (tmp_path / "store" / commit_file(number)).write_text(json.dumps(vars(idle)))
+
+    reopened = Store(spark, store.folder.root)
+    path = reopened.folder.path = Mock(wraps=reopened.folder.path)
+    with patch.object(Folder, "names") as listing:
+        assert not reopened.append("first", blocks(spark, 1))
+        assert reopened.append("latest", blocks(spark, 2))
+        assert heights(reopened) == [1, 2]
+    assert not listing.called
+    assert path.call_count < 100
+
+
 def test_on_a_table_with_a_key_the_greatest_version_wins(spark, store):
     store.append("new", {CURRENT_STATE: frame(spark, CURRENT_STATE, {"seq": 2, "total_records": 0})})
     store.append("late", {CURRENT_STATE: frame(spark, CURRENT_STATE, {"seq": 1, "total_records": 9})})
