@@ -113,7 +113,7 @@ def _matches(spaced: bytes, number: int, signature: Signature) -> Iterator[Match
 
 def resolve_overlaps(matches: Sequence[Match]) -> list[tuple[Match, bool]]:
     """The matches in order of their first words, longest first, each with whether it is suppressed."""
-    ordered = sorted(matches, key=lambda match: (match.first_word, -match.last_word, -match.confidence, match.signature))
+    ordered = sorted(matches, key=lambda one: (one.first_word, -one.last_word, -one.confidence, one.signature))
     standing: set[Match] = set()
     reaching: list[Match] = []
     for match in ordered:

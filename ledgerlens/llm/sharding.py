@@ -35,4 +35,4 @@ def assign_shards(
 def write_shards(assigned: DataFrame, path: str) -> None:
     """Write a folder ``shard=N`` for each shard. Its files, in order of their names, hold the rows in slot order."""
     ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    write_parquet(ordered, path, COMPACT, folders_by="shard")
+    write_parquet(ordered, path, COMPACT, folders_by=["shard"])
