@@ -51,3 +51,20 @@ def short_id(name: str) -> Column:
     """An identifier of over 20 characters as its first 12, '...' and its last 8. Null reads as ''."""
     shortened = F.concat(F.substring(name, 1, 12), F.lit("..."), F.substring(name, -8, 8))
     return F.when(F.length(name) > 20, shortened).otherwise(F.coalesce(name, F.lit("")))
+
+
+def plain_text(name: str) -> Column:
+    """The value as it is. Null reads as ''."""
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+
+
+def grouped_digits(name: str) -> Column:
+    """'-12,345'. Null reads as ''."""
+    return F.coalesce(F.format_number(name, 0), F.lit(""))
+
+
+def kilobytes_text(name: str) -> Column:
+    """'1562.50 KB', and '-0.00 KB' for a small negative size, so that its sign shows. Null reads as ''."""
+    sign = F.when(F.col(name) < 0, "-").otherwise("")
+    digits = F.abs(decimal_ratio(name, F.lit(1024), 2)).cast("string")
+    return F.coalesce(F.concat(sign, digits, F.lit(" KB")), F.lit(""))

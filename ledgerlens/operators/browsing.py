@@ -19,16 +19,17 @@ def busy_blocks(blocks: DataFrame, above_height: int, above_transactions: int) -
     return blocks.where((F.col("block_height") > above_height) & (F.col("transaction_count") > above_transactions))
 
 
-def latest_blocks(blocks: DataFrame, as_of: datetime, count: int = PAGE_SIZE) -> DataFrame:
-    """The highest Bitcoin blocks, with their age and whether their time is believable."""
+def latest_blocks(
+    blocks: DataFrame, position: str, as_of: datetime, below: int | None = None, count: int = PAGE_SIZE
+) -> DataFrame:
+    """A chain's highest blocks, or the highest ``below`` a position, with their age and whether it is believable."""
     now = instant(as_of)
     status = first_match(
         (F.col("timestamp") > now, "FUTURE - INVALID"),
         (boundaries_between("timestamp", now, HOUR) > 24, "VERY OLD"),
         (F.isnotnull("timestamp"), "OK"),
     )
-    shown = blocks.select("block_height", "block_hash", "timestamp", "transaction_count", "size", "weight")
-    return top(shown, count, by="block_height").withColumns({
+    return keyset_page(blocks, position, below, count).withColumns({
         "minutes_ago": boundaries_between("timestamp", now, MINUTE),
         "timestamp_status": status,
     })

@@ -8,12 +8,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.distributed.frames import ChainFrames, descending, union_all
-from ledgerlens.functions.display import count_text, data_size_text, rate_text, short_id
+from ledgerlens.functions import display
 from ledgerlens.operators.browsing import PAGE_SIZE, among_newest
 from ledgerlens.operators.run_state import MAIN_COLLECTOR, run_status
+from ledgerlens.sources import tables
 from ledgerlens.sources.tables import ChainTable
 
 PREVIEW_ROWS = 550
+# What each preview shows beside the time.
+PREVIEW_COLUMNS = {
+    tables.BITCOIN_BLOCKS: ("block_height", "block_hash", "transaction_count", "difficulty", "size"),
+    tables.BITCOIN_TRANSACTIONS: ("tx_hash", "block_height", "fee", "input_count", "output_count"),
+    tables.SOLANA_BLOCKS: ("slot", "block_height", "block_hash", "parent_slot", "transaction_count"),
+    tables.SOLANA_TRANSACTIONS: ("signature", "slot", "fee", "status"),
+}
+
+_CELL_FORMATS = {"difficulty": display.grouped_digits, "fee": display.grouped_digits, "size": display.kilobytes_text}
 
 
 def record_counts(frames: ChainFrames) -> DataFrame:
@@ -38,9 +48,9 @@ def overview(frames: ChainFrames, state: DataFrame, as_of: datetime) -> DataFram
     )
     figures = union_all([*counts, status]).selectExpr(*(f"max({name}) AS {name}" for name in [*names, *status.columns]))
     return figures.selectExpr(*names, f"{' + '.join(names)} AS total_records", *status.columns).withColumns({
-        "total_records_text": count_text("total_records"),
-        "data_size_text": data_size_text("data_size_bytes"),
-        "rate_text": rate_text("records_per_second"),
+        "total_records_text": display.count_text("total_records"),
+        "data_size_text": display.data_size_text("data_size_bytes"),
+        "rate_text": display.rate_text("records_per_second"),
     })
 
 
@@ -50,5 +60,13 @@ def preview(table: ChainTable, rows: DataFrame, count: int = PREVIEW_ROWS) -> Da
     newest = rows.where(among_newest(rows, "timestamp", count)).orderBy(order).limit(count)
     return newest.withColumn("row_no", F.row_number().over(Window.orderBy(order))).withColumns({
         "page": F.expr(f"int((row_no - 1) DIV {PAGE_SIZE} + 1)"),
-        "short_id": short_id(table.hash_column),
+        "short_id": display.short_id(table.hash_column),
     })
+
+
+def preview_cells(table: ChainTable, rows: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
+    """Each row of the `preview` with its time, and the display text of its `PREVIEW_COLUMNS` as ``cells``."""
+    shown, formats = PREVIEW_COLUMNS[table], _CELL_FORMATS | {table.hash_column: display.short_id}
+    cells = F.array(*(formats.get(name, display.plain_text)(name) for name in shown))
+    newest = preview(table, rows.select("timestamp", *shown), count)
+    return newest.select(F.lit(table.name).alias("table_name"), "row_no", "timestamp", cells.alias("cells"))

@@ -25,12 +25,16 @@ from ledgerlens.sources.tables import (
 
 def latest_blocks(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Show the ten highest Bitcoin blocks, flagging times that lie in the future or over a day back."""
-    return browsing.latest_blocks(Store(spark, data_dir).read(BITCOIN_BLOCKS), as_of)
+    blocks = Store(spark, data_dir).read(BITCOIN_BLOCKS)
+    shown = blocks.select("block_height", "block_hash", "timestamp", "transaction_count", "size", "weight")
+    return browsing.latest_blocks(shown, "block_height", as_of)
 
 
-def latest_solana_blocks(spark: SparkSession, data_dir: str, below_slot: int | None = None) -> DataFrame:
-    """Show the ten highest Solana blocks, or the ten that come next when paging down from a slot."""
-    return browsing.keyset_page(Store(spark, data_dir).read(SOLANA_BLOCKS), "slot", below_slot)
+def latest_solana_blocks(
+    spark: SparkSession, data_dir: str, below_slot: int | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Show the ten highest Solana blocks, or the next ten below a slot, flagging future and very old times."""
+    return browsing.latest_blocks(Store(spark, data_dir).read(SOLANA_BLOCKS), "slot", as_of, below_slot)
 
 
 def recent_blocks(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hours: int = 1) -> DataFrame:
@@ -89,3 +93,9 @@ def dashboard_previews(spark: SparkSession, data_dir: str, out_dir: str | None =
         )
 
     return union_all(in_parallel(spark, published, BITCOIN_AND_SOLANA_TABLES))
+
+
+def render_preview_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the preview rows into the text of their cells: short ids, thousands separators and sizes in KB."""
+    frames = Store(spark, data_dir).read_each(*dashboard.PREVIEW_COLUMNS)
+    return union_all(in_parallel(spark, lambda table: dashboard.preview_cells(table, frames[table]), frames))
