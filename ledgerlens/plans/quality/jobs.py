@@ -59,6 +59,11 @@ def daily_pass_rate(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return validation.daily_pass_rate(Store(spark, data_dir).read_each(*validation.RULES), as_of)
 
 
+def finding_details(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """List every rule that a stored record breaks, with the offending value or the names of the missing columns."""
+    return validation.finding_details(Store(spark, data_dir).read_each(*validation.RULES), as_of)
+
+
 def quality_log(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF) -> DataFrame:
     """Audit the stored records and append the findings to a quality log, once for each ``as_of``."""
     target = output_store(spark, out_dir, "quality_log")
