@@ -14,13 +14,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from ledgerlens.ingest import CHAINS, Chain
-from ledgerlens.ingest.loader import load_responses, output_tables
+from ledgerlens.ingest.backlog import load_backlog
+from ledgerlens.ingest.loader import output_tables
 from ledgerlens.operators.run_state import MAIN_COLLECTOR, SAFETY_LIMITS, Limits
 from ledgerlens.plans import catalog
+from ledgerlens.plans.loading.jobs import OWN_TABLES
 from ledgerlens.session import build_session, in_parallel
+from ledgerlens.sources.commits import ConflictError
 from ledgerlens.sources.json_lines import write_json_lines
-from ledgerlens.sources.landing import FILE_FORMATS, has_landed, read_landed
-from ledgerlens.sources.store import Store, unique_batch
+from ledgerlens.sources.landing import FILE_FORMATS, has_landed, landed_bytes, read_landed
+from ledgerlens.sources.store import Store
 from ledgerlens.sources.tables import STORED_TABLES, Table
 from ledgerlens.streaming.collection import CollectionOptions, CollectionRun
 from ledgerlens.streaming.follow import DEFAULT_INTERVAL_SECONDS, follow
@@ -38,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         arguments.action(arguments)
-    except (CommandError, AnalysisException, AlreadyRunningError, NotRunningError) as error:
+    except (CommandError, AnalysisException, ConflictError, AlreadyRunningError, NotRunningError) as error:
         print(f"ledgerlens: {error}", file=sys.stderr)
         return 1
     return 0
@@ -58,7 +61,8 @@ def load(arguments: Namespace) -> None:
 
     def load_chain(chain: Chain) -> None:
         responses = read_landed(store.spark, landing, chain.responses, file_format)
-        load_responses(chain, responses, store, unique_batch(chain.name), arguments.sample)
+        size_bytes = landed_bytes(store.spark, landing, chain.responses, file_format)
+        load_backlog(chain, responses, size_bytes, store, arguments.sample)
 
     in_parallel(store.spark, load_chain, chains)
     print(f"loaded: {', '.join(chain.name for chain in chains)}")
@@ -129,7 +133,7 @@ def sql(arguments: Namespace) -> None:
 
 
 def compact(arguments: Namespace) -> None:
-    """Merge each table's small batches while no collector runs, and list the folders that are no longer read."""
+    """Merge each table's small batches, and list the folders that are no longer read."""
     store = _store(arguments)
     for table in filter(store.is_managed, _known_tables()):
         store.compact(table)
@@ -146,10 +150,10 @@ def _chains(arguments: Namespace) -> tuple[Chain, ...]:
 
 
 def _known_tables() -> list[Table]:
-    """Every table that collection or a view writes, each with all the columns that its writer gives it."""
+    """Every table that collection, a job or a view writes, each with all the columns that its writer gives it."""
     kept_by_views = (table for kept in VIEWS.values() for table in (kept.table, *kept.helper_tables))
     collected = (table for chain in CHAINS for table in output_tables(chain))
-    return list({table.name: table for table in (*STORED_TABLES, *kept_by_views, *collected)}.values())
+    return list({table.name: table for table in (*STORED_TABLES, *OWN_TABLES, *kept_by_views, *collected)}.values())
 
 
 def _deliver(result: DataFrame, arguments: Namespace) -> None:

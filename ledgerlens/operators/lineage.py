@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.distributed.forest import block_node, build_forest
-from ledgerlens.distributed.frames import first_per_key
+from ledgerlens.distributed.frames import first_per_key, union_all
 from ledgerlens.distributed.joins import lookup_join
-from ledgerlens.sources.scratch import snapshot
+from ledgerlens.sources.scratch import Snapshot, snapshot
 from ledgerlens.sources.tables import BITCOIN_BLOCKS
 
+_BLOCK = ["block_height", "block_hash"]
+
+
+class Split(NamedTuple):
+    kept: DataFrame
+    orphaned: DataFrame
+
 
 def resolve_forks(blocks: DataFrame) -> DataFrame:
     """Tell Bitcoin's main-chain blocks from orphaned ones, and count their confirmations.
@@ -40,6 +49,30 @@ def resolve_forks(blocks: DataFrame) -> DataFrame:
     )
 
 
+def orphans_of(forks: DataFrame) -> Snapshot:
+    """The blocks that `resolve_forks` found off the main chain."""
+    return snapshot(forks.where("NOT is_canonical").select(*_BLOCK, "is_canonical"))
+
+
+def split_off_orphans(rows: DataFrame, orphans: Snapshot) -> Split:
+    """Block or transaction rows, unchanged. Those without a hash or without a stored block are kept."""
+    marked = lookup_join(rows, orphans, _BLOCK, "left")
+    return Split(*(marked.where(side).select(rows.columns) for side in ("is_canonical IS NULL", "NOT is_canonical")))
+
+
+def transaction_fates(transactions: Split, forks: DataFrame) -> DataFrame:
+    """All rows with their ``fate``: 'kept', or else 'reconfirmed' at a ``reconfirmed_height`` or 'dropped'."""
+    wanted = transactions.orphaned.where("tx_hash != ''").select("tx_hash").distinct()
+    elsewhere = lookup_join(transactions.kept.select("tx_hash", *_BLOCK), wanted, ["tx_hash"]).distinct()
+    confirmed = elsewhere.join(forks.where("is_canonical"), _BLOCK, "left_semi")
+    heights = confirmed.groupBy("tx_hash").agg(F.min("block_height").alias("reconfirmed_height"))
+    judged = lookup_join(transactions.orphaned, heights, ["tx_hash"], "left")
+    return union_all([
+        transactions.kept.selectExpr("*", "'kept' AS fate"),
+        judged.selectExpr("*", "if(reconfirmed_height IS NULL, 'dropped', 'reconfirmed') AS fate"),
+    ])
+
+
 def trace_ancestry(blocks: DataFrame) -> DataFrame:
     """Each Solana block's oldest ancestor through links whose slot and hash both match, and the way there.
 

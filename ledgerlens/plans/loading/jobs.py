@@ -6,6 +6,7 @@ The jobs that write to a store can be run again on the same ``out_dir``, after a
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,9 +15,11 @@ from pyspark.sql import functions as F
 from ledgerlens.distributed.frames import gathered_by_day, on_chain, union_all
 from ledgerlens.functions.times import instant
 from ledgerlens.ingest import BITCOIN, CHAINS, ETHEREUM, SOLANA, Chain
-from ledgerlens.ingest.loader import as_collected, load_responses
+from ledgerlens.ingest.backlog import load_backlog
+from ledgerlens.ingest.cycles import quarantined
+from ledgerlens.ingest.loader import as_collected
 from ledgerlens.ingest.reading import read_responses
-from ledgerlens.operators import maintenance
+from ledgerlens.operators import lineage, maintenance, unified
 from ledgerlens.plans.defaults import output_store
 from ledgerlens.session import cached, in_parallel
 from ledgerlens.sources import tables
@@ -34,11 +37,21 @@ UNSIGNED_TRANSACTIONS = Table(
     schema=f"{tables.SOLANA_TRANSACTIONS.schema}, reason string",
     sort_key=tables.SOLANA_TRANSACTIONS.sort_key,
 )
+ORPHANED_BLOCKS = replace(as_collected(tables.BITCOIN_BLOCKS), name="orphaned_bitcoin_blocks")
+ORPHANED_TRANSACTIONS = replace(as_collected(tables.BITCOIN_TRANSACTIONS), name="orphaned_bitcoin_transactions")
+# The tables that only these jobs write.
+OWN_TABLES = (
+    UNSIGNED_TRANSACTIONS,
+    ORPHANED_BLOCKS,
+    ORPHANED_TRANSACTIONS,
+    unified.UNIFIED_TRANSACTIONS,
+    unified.UNIDENTIFIED_TRANSACTIONS,
+)
 
 
 def _collect(spark: SparkSession, data_dir: str, out_dir: str | None, chain: Chain) -> Store:
-    target = output_store(spark, out_dir, f"collect_{chain.name}")
-    load_responses(chain, read_responses(Store(spark, data_dir), chain), target, unique_batch(chain.name))
+    source, target = Store(spark, data_dir), output_store(spark, out_dir, f"collect_{chain.name}")
+    load_backlog(chain, read_responses(source, chain), source.size(chain.responses), target)
     return target
 
 
@@ -74,6 +87,17 @@ def collect_ethereum(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
 
 
+def quarantine_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Put every failed or malformed response into the quarantine table, whole and with its reason, without loading."""
+    source, target = Store(spark, data_dir), output_store(spark, out_dir, "quarantine_log")
+    rejects = union_all(quarantined(chain.name, chain.decode(read_responses(source, chain))) for chain in CHAINS)
+    if target.live_parts(tables.QUARANTINE):
+        rejects = rejects.join(target.read(tables.QUARANTINE), ["source", "response_id"], "left_anti")
+    target.append(unique_batch("quarantine"), {tables.QUARANTINE: rejects})
+    shown = ["response_id", "kind", "cycle_id", "position", "reason", "body"]
+    return target.read(tables.QUARANTINE).selectExpr("source AS chain", *shown)
+
+
 def load_monthly_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime = ARCHIVE_CUTOFF
 ) -> DataFrame:
@@ -159,6 +183,41 @@ def compact_bitcoin_transactions(
     return compacted.select(*tables.BITCOIN_TRANSACTIONS.columns, "copies").drop("source")
 
 
+def rollback_bitcoin_orphans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Move orphaned Bitcoin blocks and their transactions to tables of their own, and tell each transaction's fate.
+
+    A moved transaction is 'reconfirmed' if a main-chain block holds it too, and else 'dropped'. ``out_dir`` may be the
+    store itself, whose orphan tables then keep what earlier runs moved.
+    """
+    source, target = Store(spark, data_dir), output_store(spark, out_dir, "rollback_bitcoin_orphans")
+    blocks, transactions = as_collected(tables.BITCOIN_BLOCKS), as_collected(tables.BITCOIN_TRANSACTIONS)
+    forks = snapshot(lineage.resolve_forks(source.read(blocks))).rows
+    orphans, frames = lineage.orphans_of(forks), {}
+    for table, aside in ((blocks, ORPHANED_BLOCKS), (transactions, ORPHANED_TRANSACTIONS)):
+        frames[table], frames[aside] = lineage.split_off_orphans(source.read(table), orphans)
+        if target.folder.is_same(source.folder) and target.is_managed(aside):
+            frames[aside] = union_all([frames[aside], target.read(aside)])
+    target.replace(frames)
+    fates = lineage.transaction_fates(lineage.Split(*map(target.read, (transactions, ORPHANED_TRANSACTIONS))), forks)
+    return fates.select("tx_hash", "block_height", "block_hash", "fee", "fate", "reconfirmed_height")
+
+
+def publish_unified_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all chains' transactions to ``unified_transactions``: each once, graded, and with its block's figures.
+
+    The table can then be queried by that name. Rows with an empty id go to ``unidentified_transactions``.
+    """
+    source, target = Store(spark, data_dir), output_store(spark, out_dir, "publish_unified_transactions")
+    table = unified.UNIFIED_TRANSACTIONS
+    transactions = unified.in_one_schema(source.read_each(*tables.TRANSACTION_TABLES))
+    target.replace({
+        table: unified.unify(transactions, source.read_each(*tables.BLOCK_TABLES)),
+        unified.UNIDENTIFIED_TRANSACTIONS: unified.unidentified(transactions),
+    })
+    target.register_views([table])
+    return target.read(table).select(table.columns)
+
+
 def export_transactions_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the Bitcoin transactions to ``exports/bitcoin_transactions`` as JSON lines, losing nothing."""
     folder = output_store(spark, out_dir, "export_transactions_json").folder

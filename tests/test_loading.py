@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import random
+from unittest.mock import patch
+
 import pytest
 
 from ledgerlens.ingest import BITCOIN, ETHEREUM, SOLANA
-from ledgerlens.ingest.loader import CYCLE_METRICS, load_responses, output_tables
+from ledgerlens.ingest.backlog import load_backlog
+from ledgerlens.ingest.loader import CYCLE_METRICS, load_responses, output_tables, receipts_of
+from ledgerlens.ingest.reading import batch_bytes
+from ledgerlens.operators.unified import UNIDENTIFIED_TRANSACTIONS
 from ledgerlens.plans.loading import jobs
-from ledgerlens.sources.store import unique_batch
+from ledgerlens.sources.store import Store, unique_batch
 from ledgerlens.sources.tables import BITCOIN_TRANSACTIONS, DATA_QUALITY, QUARANTINE
 from tests import responses as api
 from tests.comparing import assert_matches_sql
@@ -38,11 +44,11 @@ def test_one_load_fills_every_table_and_a_second_adds_nothing(store):
         assert values(store.read(BITCOIN.blocks), "block_height", "source") == [(5, "bitcoin"), (6, "bitcoin")]
         assert values(store.read(BITCOIN.transactions), "block_height", "collected_at") == [(5, NOW)] * 2
         assert values(store.read(DATA_QUALITY), "record_id", "issues") == [("6", "bad_size")]
-        assert values(store.read(QUARANTINE), "reason", "body") == [("http_error", "<html>bad gateway</html>")]
+        assert values(store.read(QUARANTINE), "reason", "body") == [("http_status", "<html>bad gateway</html>")]
         assert values(store.read(CYCLE_METRICS), "cycle_id", "records_collected", "error_message") == [
             (1, 3, ""),
             (2, 0, ""),
-            (3, 0, "tip: http_error"),
+            (3, 0, "tip: http_status"),
             (4, 1, ""),
             (5, 0, ""),
         ]
@@ -76,6 +82,98 @@ def test_an_ethereum_block_gets_its_transactions_from_the_first_sound_response_o
     assert values(store.read(CYCLE_METRICS), "cycle_id", "records_collected") == [(0, 2), (1, 1), (2, 0)]
 
 
+SPOILT = [api.ethereum_transaction(9, "a", value="0x")]
+# Cycles that compete for the same positions, with flaws, failures and responses that come twice.
+RIVAL_CYCLES = {
+    BITCOIN: [
+        [*api.bitcoin_cycle(5, "ab"), api.bitcoin_transaction("a", fee=0), api.bitcoin_ids(5, "b")],
+        [*api.bitcoin_cycle(5, "abc", size=0, timestamp=10**9), {"http_status": 502}],
+        [api.bitcoin_header(6, nonce=8), *api.bitcoin_cycle(6, "d")],
+    ],
+    SOLANA: [
+        [api.rpc("tip", result=20), api.solana_block(20, "ab")],
+        [{"body": "<html>"}, api.solana_block(20, "abc", parentSlot=99, blockTime=10**9)],
+        [api.solana_block(20), api.solana_block(21, "d")],
+    ],
+    ETHEREUM: [
+        [api.rpc("tip", result="0x9"), api.ethereum_block(9, transactions=SPOILT)],
+        [api.ethereum_block(9, "b"), api.ethereum_block(10)],
+        [api.ethereum_block(9, "cd"), api.ethereum_block(10, "e")],
+    ],
+}
+
+
+def contents(store, chain):
+    """Every table but the receipts, without the columns that tell when and in which batch a row was written."""
+    found = {}
+    for table in set(output_tables(chain)) - {receipts_of(chain)}:
+        rows = store.read(table) if table.source else store.read(table).drop("collected_at", "records_added")
+        found[table.name] = values(rows, *rows.columns)
+    return found
+
+
+@pytest.mark.parametrize("order", ["reversed", "shuffled"])
+@pytest.mark.parametrize("chain", RIVAL_CYCLES, ids=lambda chain: chain.name)
+def test_batches_cut_anywhere_and_in_any_order_give_the_tables_of_one_batch(spark, store, tmp_path, chain, order):
+    rows, at_once = api.numbered(*RIVAL_CYCLES[chain])[::-1], Store(spark, str(tmp_path / "at-once"))
+    load_responses(chain, frame(spark, chain.responses, *rows), at_once, "all")
+    if order == "shuffled":
+        rows += rows[::3]
+        random.Random(1).shuffle(rows)
+    for third in range(3):
+        part = rows[third * len(rows) // 3 : (third + 1) * len(rows) // 3]
+        load_responses(chain, frame(spark, chain.responses, *part), store, f"third-{third}")
+    assert contents(store, chain) == contents(at_once, chain)
+
+
+def test_a_backlog_resumes_after_its_last_committed_range_and_notices_new_responses(spark, store):
+    def load_in_three(rows):
+        with patch.object(SOLANA, "decode", wraps=SOLANA.decode) as decode:
+            load_backlog(SOLANA, frame(spark, SOLANA.responses, *rows), 3 * batch_bytes(spark), store)
+        return decode.call_count
+
+    rows = api.numbered(*([api.solana_block(slot, "a")] for slot in range(20, 26)))
+    with commits_fail("solana-3-to-4"), pytest.raises(OSError, match=OUTAGE):
+        load_in_three(rows)
+    assert values(store.read(SOLANA.blocks), "slot") == [20, 21]
+    assert load_in_three(rows) == 2
+    load_in_three([*rows, api.solana_block(26) | {"cycle_id": 1, "response_id": 9000}])
+    assert values(store.read(SOLANA.blocks), "slot") == list(range(20, 27))
+
+
+def test_quarantining_again_or_loading_afterwards_adds_nothing(spark, odd_dir, tmp_path):
+    jobs.quarantine_log(spark, odd_dir, str(tmp_path))
+    jobs.collect_solana(spark, odd_dir, str(tmp_path))
+    assert_matches_sql(jobs.quarantine_log(spark, odd_dir, str(tmp_path)), "quarantine_log", odd_dir)
+
+
+def test_a_rollback_in_place_moves_orphans_once(spark, store):
+    links = [(1, "root", None), (2, "stale", "root"), (2, "won", "root"), (3, "tip", "won")]
+    held = [("again", 2, "stale"), ("again", 3, "tip"), ("lost", 2, "stale"), ("lost", 9, "unknown"), ("open", 2, None)]
+    blocks = (dict(zip(["block_height", "block_hash", "previous_block_hash"], row, strict=True)) for row in links)
+    transactions = (dict(zip(["tx_hash", "block_height", "block_hash"], row, strict=True)) for row in held)
+    store.append("first", {
+        BITCOIN.blocks: frame(spark, BITCOIN.blocks, *blocks),
+        BITCOIN.transactions: frame(spark, BITCOIN.transactions, *transactions),
+    })
+    for _ in range(2):
+        fates = jobs.rollback_bitcoin_orphans(spark, store.folder.root, store.folder.root)
+        moved = values(fates.where("fate != 'kept'"), "tx_hash", "fate", "reconfirmed_height")
+        assert moved == [("again", "reconfirmed", 3), ("lost", "dropped", None)]
+        assert values(store.read(jobs.ORPHANED_BLOCKS), "block_hash") == ["stale"]
+        assert values(store.read(BITCOIN.transactions), "block_hash") == [None, "tip", "unknown"]
+
+
+def test_unified_transactions_lie_by_month_and_chain_and_can_be_queried_by_name(spark, odd_dir, tmp_path):
+    session = spark.newSession()
+    for _ in range(2):
+        published = jobs.publish_unified_transactions(session, odd_dir, str(tmp_path))
+    by_name = session.sql("SELECT * FROM unified_transactions").select(published.columns)
+    assert_matches_sql(by_name, "publish_unified_transactions", odd_dir)
+    assert list(tmp_path.glob("unified_transactions.parquet/*/month=202401/chain=solana/*.zstd.parquet"))
+    assert set(values(Store(session, str(tmp_path)).read(UNIDENTIFIED_TRANSACTIONS), "tx_id")) == {""}
+
+
 @pytest.mark.parametrize(
     ("job", "failing_batch"),
     [(jobs.load_monthly_tables, "recent"), (jobs.merge_landed_blocks, "stored-solana")],
