@@ -16,6 +16,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL, whatever characters it holds."""
+    return "`{}`".format(name.replace("`", "``"))
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """True if a condition holds; false if there are none."""
     return reduce(operator.or_, conditions, F.lit(False))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
+from ledgerlens.functions.columns import quoted
 from ledgerlens.session import BROADCAST_BYTES
 from ledgerlens.sources.files import Folder
 from ledgerlens.sources.parquet import QUICK, write_parquet
@@ -67,7 +68,7 @@ def _row_bytes(schema: StructType, prefix: str = "") -> str:
     """SQL for a row's size in memory: a word per field and one more, plus the values of variable length."""
     parts = [f"{8 * (1 + len(schema))}L"]
     for field in schema:
-        name = f"{prefix}`{field.name}`"
+        name = prefix + quoted(field.name)
         if isinstance(field.dataType, StructType):
             parts.append(_row_bytes(field.dataType, f"{name}."))
         elif isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
