@@ -7,6 +7,8 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.columns import quoted
+
 
 def packed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Each input row as the struct ``row``, beside working columns whose names cannot clash with the input's."""
@@ -27,5 +29,5 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 def row_hash(rows: DataFrame) -> Column:
     """A hash of all the columns that Spark can hash, to order rows that share an id."""
-    hashable = [number for number, (_, kind) in enumerate(rows.dtypes) if not re.search(r"\b(map<|variant\b)", kind)]
-    return F.xxhash64(*(rows[number] for number in hashable))
+    hashable = [name for name, kind in rows.dtypes if not re.search(r"\b(map<|variant\b)", kind)]
+    return F.xxhash64(*map(quoted, hashable))

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_BINS = 10_000
+_BINS = 100_000
 
 
 @dataclass(frozen=True)
@@ -35,7 +35,7 @@ def score_cuts(rows: DataFrame, score: Column, low: float, high: float) -> Score
     width = (high - low) / _BINS
     level = F.least(F.greatest(F.floor((score - low) / width), F.lit(0)), F.lit(_BINS))
     bins = rows.groupBy(level.alias("level")).agg(F.count("*"), F.count_if("good"), F.count_if(~F.col("good")))
-    levels, *counts = np.array(sorted(bins.collect()), np.int64).reshape(-1, 4).T
+    levels, *counts = (column.to_numpy() for column in bins.toArrow().sort_by("level").columns)
     below, good_below, bad_below = (np.append(0, np.cumsum(count)) for count in counts)
     gap_start, gap_end = np.append(-np.inf, levels + 1), np.append(levels, np.inf if levels.size else 0)
     return ScoreCuts(
