@@ -2,7 +2,7 @@
 
 Fees are set per unit of weight and vary by factors, so the model is a regression on the logarithm of the fee rate. It
 is fitted to each block's means. That takes one pass over the transactions and no join with them. The fees within a
-block are far from independent, so its weight grows only with the square root of their number.
+block are far from independent, so its weight grows only with the logarithm of their number.
 """
 
 from __future__ import annotations
@@ -38,10 +38,11 @@ def train(transactions: DataFrame, blocks: DataFrame) -> LinearScore:
     means = _paying(transactions).groupBy("block_height").agg(
         *(F.avg(name).alias(name) for name in SHAPE_FEATURES),
         F.expr("avg(ln(fee / weight)) AS label"),
-        F.expr("sqrt(count(*)) AS evidence"),
+        F.expr("log1p(count(*)) AS evidence"),
     )
     examples = with_features(means.join(_congestion(blocks), "block_height", "left"), CONGESTION_FEATURES)
-    regression = LinearRegression(solver="normal", weightCol="evidence", regParam=1e-4)
+    # Standardising would blow up the rounding noise in a feature that never varies, and give it a huge weight.
+    regression = LinearRegression(solver="normal", weightCol="evidence", regParam=1e-4, standardization=False)
     return fit_linear(regression, snapshot(examples), [*SHAPE_FEATURES, *CONGESTION_FEATURES])
 
 
