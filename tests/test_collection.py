@@ -10,13 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ledgerlens.ingest import BITCOIN, ETHEREUM, SOLANA
+from ledgerlens.ingest import CHAINS, ETHEREUM, SOLANA
 from ledgerlens.ingest.loader import CYCLE_METRICS, receipts_of
 from ledgerlens.operators.run_state import Limits, latest_state
 from ledgerlens.plans.catalog import sql_statement
 from ledgerlens.plans.streams import jobs
 from ledgerlens.sources.store import Store
-from ledgerlens.sources.tables import COLLECTION_METRICS, COLLECTION_STATE
+from ledgerlens.sources.tables import CHAIN_TABLES, COLLECTION_METRICS, COLLECTION_STATE
 from ledgerlens.streaming.collection import CollectionOptions, CollectionRun
 from ledgerlens.streaming.replay import replay_responses
 from ledgerlens.streaming.run_log import AlreadyRunningError, NotRunningError, RunLog
@@ -155,17 +155,18 @@ def test_a_supervised_run_stops_near_its_size_limit_with_a_state_row_per_cycle(s
 
 
 def test_cycles_split_over_files_and_a_restart_lose_nothing(store, sample_dir, tmp_path):
-    rows = pq.read_table(f"{sample_dir}/bitcoin_responses.parquet").to_pylist()
-    bodies = [place for place, row in enumerate(rows) if row["kind"] == "tx"]
-    cuts = [0, *(bodies[len(bodies) * quarter // 4] for quarter in (1, 2, 3)), len(rows)]
-    for start, end in pairwise(cuts):
-        land(tmp_path, BITCOIN.responses, rows[start:end])
-    options = replace(QUICK, chains=(BITCOIN,), max_files=1)
-    with commits_fail("bitcoin-00000002"), CollectionRun(store, str(tmp_path), options) as run:
+    for chain in CHAINS:
+        rows = pq.read_table(f"{sample_dir}/{chain.responses.name}.parquet").to_pylist()
+        within_cycles = [place for place, row in enumerate(rows) if row["kind"] in ("block", "tx")]
+        cuts = [0, *(within_cycles[len(within_cycles) * quarter // 4] for quarter in (1, 2, 3)), len(rows)]
+        for start, end in pairwise(cuts):
+            land(tmp_path, chain.responses, rows[start:end])
+    options = replace(QUICK, chains=CHAINS, max_files=1)
+    with commits_fail("00000002-"), CollectionRun(store, str(tmp_path), options) as run:
         assert run.wait(PATIENCE_SECONDS)
     with CollectionRun(store, str(tmp_path), options) as run:
         run.drain()
-    statements = {table: f"normalize_{table.name}" for table in (BITCOIN.blocks, BITCOIN.transactions)}
+    statements = {table: f"normalize_{table.name}" for table in CHAIN_TABLES}
     for table, name in (statements | {CYCLE_METRICS: "cycle_figures"}).items():
         stored_columns = f"SELECT COLUMNS(lambda name: name != 'tx_index') FROM ({sql_statement(name)})"
         columns, expected = sql_result(stored_columns, sample_dir)

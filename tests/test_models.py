@@ -153,3 +153,22 @@ def test_a_block_that_passes_every_rule_can_still_be_the_greatest_anomaly(spark)
     assert sorted(row.position for row in ranked) == list(range(300))
     assert [(row.position, row.passes_rules) for row in ranked if row.is_anomaly] == [(120, True), (200, True)]
     assert ranked[1].main_factor == "fees"
+
+
+def test_a_valid_solana_slot_stands_out_by_its_failures_or_its_fees(spark):
+    random = Random(6)
+    blocks, transactions = [], []
+    for slot in range(1000, 1300):
+        time = at(0.4 * (slot - 1300) // 1)
+        blocks.append({"slot": slot, "parent_slot": slot - 1, "timestamp": time})
+        blocks[-1]["transaction_count"] = random.randrange(500, 2000)
+        # Made up: nearly all transactions of one slot fail, and those of another pay a hundredfold.
+        failures = 38 if slot == 1100 else random.randrange(1, 8)
+        fee = random.randrange(5000, 9000) * (100 if slot == 1200 else 1)
+        statuses = ["failed"] * failures + ["success"] * (40 - failures)
+        transactions += [{"slot": slot, "fee": fee, "status": status} for status in statuses]
+
+    frames = {SOLANA_BLOCKS: blocks, SOLANA_TRANSACTIONS: transactions}
+    scores = block_anomaly_scores({table: frame(spark, table, *rows) for table, rows in frames.items()}, NOW)
+    found = values(scores.where("is_anomaly"), "position", "passes_rules", "main_factor")
+    assert found == [(1100, True, "failures"), (1200, True, "fees")]
