@@ -7,6 +7,8 @@ block are far from independent, so its weight grows only with the logarithm of t
 
 from __future__ import annotations
 
+from itertools import compress
+
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,9 +43,13 @@ def train(transactions: DataFrame, blocks: DataFrame) -> LinearScore:
         F.expr("log1p(count(*)) AS evidence"),
     )
     examples = with_features(means.join(_congestion(blocks), "block_height", "left"), CONGESTION_FEATURES)
-    # Standardising would blow up the rounding noise in a feature that never varies, and give it a huge weight.
-    regression = LinearRegression(solver="normal", weightCol="evidence", regParam=1e-4, standardization=False)
-    return fit_linear(regression, snapshot(examples), [*SHAPE_FEATURES, *CONGESTION_FEATURES])
+    stored, features = snapshot(examples), [*SHAPE_FEATURES, *CONGESTION_FEATURES]
+    # A feature that varies only by rounding would be standardised to pure noise, and get a huge weight.
+    spreads = stored.rows.selectExpr(*(f"max({name}) - min({name}) > 1e-9" for name in features)).first()
+    regression = LinearRegression(solver="normal", weightCol="evidence", regParam=1e-4)
+    if varying := list(compress(features, spreads)):
+        return fit_linear(regression, stored, varying)
+    return LinearScore(stored.rows.selectExpr("nvl(sum(label * evidence) / sum(evidence), 0)").first()[0])
 
 
 def predict(transactions: DataFrame, blocks: DataFrame, model: LinearScore) -> DataFrame:
