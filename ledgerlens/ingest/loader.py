@@ -9,7 +9,7 @@ with the receipts of its cycles, and corrects the stored rows that it beats.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,62 +99,86 @@ class _Load:
         if decoded.first_response is None:
             return []
         fresh = known = decoded.rows
-        earlier = self._overlapping_receipts()
-        if overlaps := earlier is not None:
+        if self._overlaps:
+            earlier = self.store.read(receipts_of(chain)).where(self._near_cycles).join(fresh, "cycle_id", "left_semi")
             fresh = fresh.join(earlier, "response_id", "left_anti")
             if fresh.isEmpty():
                 return []
             known = union_all([fresh, earlier]) if chain.spans_responses else fresh
 
-        records = self._records(known, overlaps) if decoded.has_blocks or overlaps else {}
-        frames = {as_collected(table): _ready(table, rows) for table, rows in records.items()}
+        records = self._records(known) if decoded.has_blocks or self._overlaps else {}
+        frames = {as_collected(table): _graded(table, self._gathered(table, rows)) for table, rows in records.items()}
         if decoded.has_rejects:
-            frames[QUARANTINE] = self._rejects(fresh)
+            frames[QUARANTINE] = quarantined(chain.name, fresh)
+        if "reject" in self._shared:
+            frames[QUARANTINE] = frames[QUARANTINE].join(self._quarantined(), "response_id", "left_anti")
         self.attempt.write(frames | {receipts_of(chain): fresh})
         # Reading a few columns of the new files back costs less than holding all records in memory.
-        return self._write_logs(fresh, {table: self.attempt.read(as_collected(table)) for table in records}, overlaps)
+        written = {table: self.attempt.read(as_collected(table)).coalesce(decoded.tasks) for table in records}
+        return self._write_logs(fresh, written)
 
     @cached_property
-    def _own_cycles(self) -> Column:
+    def _shared(self) -> set[str]:
+        """Whether the store has a 'cycle', 'position' or 'reject' of the batch, or a 'later' response than its first.
+
+        One pass over keys finds that out. Most batches share nothing, and are then written without any join.
+        """
+        chain, decoded, stored = self.chain, self.decoded, []
+        position = f"block.{chain.blocks.position}"
+        if self.store.live_parts(receipts_of(chain)):
+            is_later = f"response_id >= {decoded.first_response}"
+            receipts = self.store.read(receipts_of(chain)).where(self._near_cycles | F.expr(is_later))
+            stored.append(receipts.selectExpr(f"stack(2, 'cycle', cycle_id, 'later', if({is_later}, 0L, NULL))"))
+        if decoded.has_blocks and self.store.live_parts(chain.blocks):
+            positions = decoded.rows.selectExpr(position)
+            nearby = within_reach(positions, chain.blocks.position, decoded.first_position, decoded.last_position)
+            stored.append(self.store.read(chain.blocks).where(nearby).selectExpr("'position'", chain.blocks.position))
+        if decoded.has_rejects and self.store.live_parts(QUARANTINE):
+            stored.append(self._quarantined().selectExpr("'reject'", "response_id"))
+        if not stored:
+            return set()
+        own = f"'cycle', cycle_id, 'later', 0L, 'position', {position}, 'reject', if(reason IS NULL, NULL, response_id)"
+        arrived = decoded.rows.selectExpr(f"stack(4, {own}) AS (kind, key)", "true AS is_new")
+        keys = arrived.union(reduce(DataFrame.union, stored).selectExpr("*", "false")).where("key IS NOT NULL")
+        sides = keys.groupBy("kind", "key").agg(F.expr("min(is_new) != max(is_new) AS on_both"))
+        return set(sides.selectExpr("collect_set(if(on_both, kind, NULL))").first()[0])
+
+    @property
+    def _overlaps(self) -> bool:
+        return not self._shared.isdisjoint(["cycle", "later"])
+
+    @cached_property
+    def _near_cycles(self) -> Column:
         return within_reach(self.decoded.rows, "cycle_id", self.decoded.first_cycle, self.decoded.last_cycle)
 
-    def _rejects(self, fresh: DataFrame) -> DataFrame:
+    def _quarantined(self) -> DataFrame:
         """A response may be in quarantine without having been loaded, if a job has only logged the rejects."""
-        rejects = quarantined(self.chain.name, fresh)
-        if not self.store.live_parts(QUARANTINE):
-            return rejects
-        return rejects.join(self.store.read(QUARANTINE).where(self._own_cycles), ["source", "response_id"], "left_anti")
-
-    def _overlapping_receipts(self) -> DataFrame | None:
-        """The receipts of the batch's cycles; None if the cycles are new and no later response has been loaded."""
-        table, decoded = receipts_of(self.chain), self.decoded
-        if not self.store.live_parts(table):
-            return None
-        receipts, nearby = self.store.read(table), self._own_cycles
-        earlier = receipts.where(nearby).join(decoded.rows.select("cycle_id").distinct(), "cycle_id", "left_semi")
-        is_later = F.col("response_id") >= decoded.first_response
-        suspects, later = receipts.where(nearby | is_later).agg(F.count("*"), F.count_if(is_later)).first()
-        return earlier if later or (suspects and earlier.count()) else None
-
-    def _records(self, known: DataFrame, overlaps: bool) -> dict[ChainTable, DataFrame]:
+        return self.store.read(QUARANTINE).where(self._near_cycles).where(f"source = '{self.chain.name}'")
+
+    def _gathered(self, table: Table, rows: DataFrame) -> DataFrame:
+        return rows if self.decoded.tasks == 1 and not self._shared else gathered_by_day(rows, table.time_column)
+
+    def _records(self, known: DataFrame) -> dict[ChainTable, DataFrame]:
         """The blocks and transactions that the store lacks. Those that they beat are deleted."""
-        chain = self.chain
-        contest = self._with_holders(chain.accept(known), known, overlaps).selectExpr(
+        chain, accepted = self.chain, self.chain.accept(known)
+
+        def records(blocks: DataFrame, listings: DataFrame) -> dict[ChainTable, DataFrame]:
+            transactions = chain.transaction_rows(listings, self.limit)
+            return {chain.blocks: chain.block_rows(blocks), chain.transactions: transactions}
+
+        if not (self._overlaps or "position" in self._shared):
+            return records(accepted, accepted)
+        contest = accepted.join(self._holders(known), "position", "left").selectExpr(
             "*",
             "nvl(block.response_id < block_holder, true) AS takes_block",
             "nvl(listing_id <= listing_holder, listing_id IS NOT NULL) AS takes_listing",
         )
-        records = {
-            chain.blocks: chain.block_rows(contest.where("takes_block")),
-            chain.transactions: chain.transaction_rows(contest.where("takes_listing"), self.limit),
-        }
-        return self._displace(contest, records) if overlaps else records
-
-    def _with_holders(self, accepted: DataFrame, known: DataFrame, overlaps: bool) -> DataFrame:
-        """Add the responses that each position's stored block and stored transactions come from, if there are any."""
+        winners = records(contest.where("takes_block"), contest.where("takes_listing"))
+        return self._displace(contest, winners) if self._overlaps else winners
+
+    def _holders(self, known: DataFrame) -> DataFrame:
+        """The responses that the stored block and the stored transactions of each nearby ``position`` come from."""
         chain, position = self.chain, self.chain.blocks.position
-        if not self.store.live_parts(chain.blocks):
-            return accepted.selectExpr("*", "bigint(NULL) AS block_holder", "bigint(NULL) AS listing_holder")
         own_listing = "NULL" if chain.has_late_transactions else "response_id"
         held = self.store.read(as_collected(chain.blocks)).selectExpr(
             f"{position} AS position",
@@ -163,10 +187,8 @@ class _Load:
         )
         if chain.has_late_transactions:
             held = held.union(self.store.read(receipts_of(chain)).selectExpr("listed_position", "NULL", "response_id"))
-        ends = () if overlaps else (self.decoded.first_position, self.decoded.last_position)
-        nearby = held.where(within_reach(known.selectExpr(f"block.{position} AS position"), "position", *ends))
-        holders = nearby.groupBy("position").agg(*(F.expr(f"min({name}) AS {name}") for name in held.columns[1:]))
-        return accepted.join(holders, "position", "left")
+        nearby = held.where(within_reach(known.selectExpr(f"block.{position} AS position"), "position"))
+        return nearby.groupBy("position").agg(*(F.expr(f"min({name}) AS {name}") for name in held.columns[1:]))
 
     def _displace(self, contest: DataFrame, records: dict[ChainTable, DataFrame]) -> dict[ChainTable, DataFrame]:
         """Where a position changes hands or its cycle goes on, keep what is stored rightly and delete the rest."""
@@ -186,13 +208,13 @@ class _Load:
             in_parallel(self.store.spark, lambda table: self.attempt.delete(table, keys[table], nearby), keys)
         return {table: rows.join(_of_type(table, held), list(ORIGIN), "left_anti") for table, rows in records.items()}
 
-    def _write_logs(self, fresh: DataFrame, written: ChainFrames, overlaps: bool) -> list[str]:
+    def _write_logs(self, fresh: DataFrame, written: ChainFrames) -> list[str]:
         metrics = cycle_metrics(self.chain.name, fresh, written.values())
         metrics, parts = metrics.withColumn("records_added", F.col("records_collected")), [self.attempt.name]
-        if overlaps:
+        if self._overlaps:
             metrics, corrections = self._correct_metrics(metrics)
             parts += corrections
-        frames = {CYCLE_METRICS: gathered_by_day(metrics, "metric_time")}
+        frames = {CYCLE_METRICS: self._gathered(CYCLE_METRICS, metrics)}
         if written and self.chain.blocks in RULES:
             flawed = {table: rows.where("quality_level != 'high'") for table, rows in written.items()}
             frames[FINDINGS] = findings(flawed, F.col("collected_at"), *ORIGIN)
@@ -223,9 +245,8 @@ class _Load:
         return changes.join(recorded.rows, cycle, "left_anti"), [part]
 
 
-def _ready(table: ChainTable, rows: DataFrame) -> DataFrame:
-    gathered = gathered_by_day(rows)
-    return grade(gathered, RULES[table], F.col("collected_at")) if table in RULES else gathered
+def _graded(table: ChainTable, rows: DataFrame) -> DataFrame:
+    return grade(rows, RULES[table], F.col("collected_at")) if table in RULES else rows
 
 
 def _identities(records: ChainFrames) -> DataFrame:

@@ -46,6 +46,7 @@ class Decoded:
     """The ``rows`` of `Chain.decode`, and what one pass has found out about them. Without rows, the ids are None."""
 
     rows: DataFrame
+    tasks: int
     text_bytes: int
     has_blocks: bool
     has_rejects: bool
@@ -84,4 +85,5 @@ def _measured(chain: Chain, rows: DataFrame) -> Decoded:
         "min(response_id)",
         *(f"{end}({column})" for column in ("cycle_id", position) for end in ("min", "max")),
     ).first()
-    return Decoded(rows.coalesce(math.ceil((figures.text_bytes or 1) / _LEAST_TEXT_PER_TASK)), *figures)
+    tasks = math.ceil((figures.text_bytes or 1) / _LEAST_TEXT_PER_TASK)
+    return Decoded(rows.coalesce(tasks), tasks, *figures)

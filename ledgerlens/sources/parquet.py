@@ -15,6 +15,8 @@ COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": 3}
 QUICK = {"compression": "snappy", "parquet.block.size": 8 * 1024**2}
 
 _NO_DICTIONARIES = {f"parquet.enable.dictionary#{column}": False for column in UNIQUE_TEXT_COLUMNS}
+# The commit, or the end of the call, already tells that a write is complete.
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 # Spark's default timestamp encoding has no minimum and maximum, so a time filter could not skip any part of a file.
 _TIMESTAMPS_WITH_STATISTICS = TemporarySetting("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
@@ -22,4 +24,4 @@ _TIMESTAMPS_WITH_STATISTICS = TemporarySetting("spark.sql.parquet.outputTimestam
 def write_parquet(rows: DataFrame, path: str, options: dict[str, object], folders_by: Sequence[str] = ()) -> None:
     """Write the rows to a new folder, with subfolders for the values of any ``folders_by`` columns."""
     with _TIMESTAMPS_WITH_STATISTICS.applied(rows.sparkSession):
-        rows.write.options(**_NO_DICTIONARIES, **options).parquet(path, partitionBy=list(folders_by) or None)
+        rows.write.options(**_NO_DICTIONARIES, **_NO_SUCCESS_FILE, **options).parquet(path, partitionBy=list(folders_by) or None)

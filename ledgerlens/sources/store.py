@@ -34,6 +34,7 @@ from ledgerlens.sources.tables import STORED_TABLES, Table
 
 SMALL_PART_BYTES = 128 * 1024**2
 
+_BYTES_PER_TASK = 4 * 1024**2
 _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -183,6 +184,10 @@ class Store:
         parts = self.live_parts(table) if parts is None else parts
         return sum(self._folder_size(_part_folder(table, part)) for part in parts)
 
+    def tasks_for(self, table: Table, parts: Collection[str] | None = None) -> int:
+        """How many tasks the parts are worth. Rows that one task reads can be grouped there without a shuffle."""
+        return self.size(table, parts) // _BYTES_PER_TASK + 1
+
     def has_batch(self, batch: str) -> bool:
         """Whether a batch of this name was committed, even if its rows were rewritten since."""
         return self._log.has_batch(batch)

@@ -70,9 +70,15 @@ class Rollup(View):
 
 
 def nearby(store: Store, table: Table, rows: DataFrame) -> DataFrame:
-    """The part of a stored table that the rows can match, judged by the table's first sort column."""
-    stored = store.read(table)
-    return stored.where(within_reach(rows, table.sort_key[0])) if store.live_parts(table) else stored
+    """The part of a stored table that the rows can match, judged by the table's first sort column.
+
+    That takes a pass over the rows, which a table so small that one task reads it is not worth.
+    """
+    parts = store.live_parts(table)
+    stored = store.scan(table, parts).select(table.columns)
+    is_small = store.tasks_for(table, parts) == 1
+    stored = stored.coalesce(1) if is_small else stored.where(within_reach(rows, table.sort_key[0]))
+    return last_per_key(stored, table.key, table.version) if table.key else stored
 
 
 def _rollup_table(name: str, key: str, figures: str) -> Table:
