@@ -22,7 +22,7 @@ from ledgerlens.ingest.reading import Decoded, decoded_once
 from ledgerlens.operators.validation import RULES, findings, grade
 from ledgerlens.session import in_parallel
 from ledgerlens.sources.commits import ConflictError
-from ledgerlens.sources.scratch import snapshot
+from ledgerlens.sources.scratch import snapshot, temporary_snapshots
 from ledgerlens.sources.store import Attempt, Store
 from ledgerlens.sources.tables import COLLECTION_METRICS, DATA_QUALITY, QUARANTINE, SAMPLE_SIZES, ChainTable, Table
 
@@ -73,7 +73,7 @@ def load_decoded(chain: Chain, decoded: Decoded, store: Store, batch: str, sampl
     tries_left = _MOST_TRIES
     while True:
         try:
-            with store.attempt(batch) as attempt:
+            with temporary_snapshots(), store.attempt(batch) as attempt:
                 return _Load(chain, decoded, attempt, SAMPLE_SIZES.get(chain.name) if sample else None).write()
         except ConflictError:
             if not (tries_left := tries_left - 1):

@@ -54,13 +54,6 @@ class Folder:
     def make_folder(self, name: str) -> None:
         self._system.mkdirs(self._at(name))
 
-    def make_temporary_folder(self) -> str:
-        """Create a folder with a new name, which is removed when the application ends, and return its path."""
-        name = f"ledgerlens-{uuid.uuid4().hex}"
-        self.make_folder(name)
-        self._system.deleteOnExit(self._at(name))
-        return self.path(name)
-
     def move(self, name: str, new_name: str) -> None:
         if self.exists(new_name) or not self._system.rename(self._at(name), self._at(new_name)):
             raise OSError(f"could not move {self.path(name)} to {self.path(new_name)}")
@@ -99,3 +92,15 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+
+class TemporaryFolder(Folder):
+    """A folder with a new name, made here below ``parent`` and removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/ledgerlens-{uuid.uuid4().hex}")
+        self.make_folder("")
+        self._system.deleteOnExit(self._at(""))
+
+    def remove(self, name: str) -> None:
+        self._system.delete(self._at(name), True)

@@ -5,6 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -13,13 +16,14 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, Strin
 
 from ledgerlens.functions.columns import quoted
 from ledgerlens.session import BROADCAST_BYTES
-from ledgerlens.sources.files import Folder
+from ledgerlens.sources.files import TemporaryFolder
 from ledgerlens.sources.parquet import QUICK, write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_own_folders: dict[str, str] = {}
+_own_folders: dict[str, TemporaryFolder] = {}
 _own_folders_lock = threading.Lock()
+_temporary: ContextVar[list[Snapshot]] = ContextVar("temporary_snapshots")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,34 +38,58 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path below the shared folder. What is written there lasts until the application ends."""
+    return _own_folder(spark).path(f"{purpose}-{uuid.uuid4().hex}")
+
+
+def _own_folder(spark: SparkSession) -> TemporaryFolder:
     shared = shared_folder(spark)
     with _own_folders_lock:
         if shared not in _own_folders:
-            _own_folders[shared] = Folder(spark, shared).make_temporary_folder()
-    return f"{_own_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
+            _own_folders[shared] = TemporaryFolder(spark, shared)
+        return _own_folders[shared]
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Snapshot:
     """Rows read back from the shared folder, with their measured number and uncompressed bytes."""
 
     rows: DataFrame
     count: int
     size: int
+    name: str
 
     @property
     def fits_broadcast(self) -> bool:
         return self.size <= BROADCAST_BYTES.get(self.rows.sparkSession)
 
+    def discard(self) -> None:
+        """Remove the rows before the application ends. No plan that reads them may run afterwards."""
+        _own_folder(self.rows.sparkSession).remove(self.name)
+
 
 def snapshot(rows: DataFrame) -> Snapshot:
     """Write rows to the shared folder, which cuts their lineage and tells how large they are."""
-    spark = rows.sparkSession
-    path = work_folder(spark, "snapshot")
+    spark, name = rows.sparkSession, f"snapshot-{uuid.uuid4().hex}"
+    path = _own_folder(spark).path(name)
     measured = Observation()
     size = F.expr(f"nvl(sum({_row_bytes(rows.schema)}), 0) AS size")
     write_parquet(rows.observe(measured, F.expr("count(*) AS count"), size), path, QUICK)
-    return Snapshot(spark.read.schema(rows.schema).parquet(path), **measured.get)
+    taken = Snapshot(spark.read.schema(rows.schema).parquet(path), name=name, **measured.get)
+    _temporary.get([]).append(taken)
+    return taken
+
+
+@contextmanager
+def temporary_snapshots() -> Iterator[list[Snapshot]]:
+    """Lists the snapshots that this thread takes within the block, and at its end discards those still listed."""
+    taken: list[Snapshot] = []
+    outer = _temporary.set(taken)
+    try:
+        yield taken
+    finally:
+        _temporary.reset(outer)
+        for each in taken:
+            each.discard()
 
 
 def _row_bytes(schema: StructType, prefix: str = "") -> str:

@@ -4,6 +4,7 @@ import json
 import shutil
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from pathlib import Path
 from threading import Barrier
 from unittest.mock import Mock, patch
 
@@ -14,7 +15,7 @@ from ledgerlens import Store
 from ledgerlens.sources.commits import MANIFEST_EVERY, Commit, CommitLog, ConflictError, commit_file
 from ledgerlens.sources.files import Folder
 from ledgerlens.sources.json_lines import publish, read_json_lines
-from ledgerlens.sources.scratch import shared_folder, snapshot
+from ledgerlens.sources.scratch import shared_folder, snapshot, temporary_snapshots
 from ledgerlens.sources.tables import BITCOIN_BLOCKS, BITCOIN_TRANSACTIONS, CURRENT_STATE, SOLANA_BLOCKS, STORED_TABLES
 from tests.failing import OUTAGE, commits_fail
 from tests.rows import NOW, at, frame, local_frame, values, write_tables
@@ -241,6 +242,15 @@ def test_a_snapshot_lies_in_the_shared_folder_and_is_measured(spark):
     assert (taken.count, taken.size) == (2, 2 * 24 + 1000)
 
 
+def test_temporary_snapshots_are_removed_unless_they_are_taken_off_the_list(spark):
+    with temporary_snapshots() as taken:
+        kept, passing = snapshot(spark.range(1)), snapshot(spark.range(2))
+        taken.remove(kept)
+    later = snapshot(spark.range(3))
+    files = (Path(each.rows.inputFiles()[0].removeprefix("file://")) for each in (kept, passing, later))
+    assert [file.exists() for file in files] == [True, False, True]
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     cluster = Mock(**{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None})
     cluster.conf.get.return_value = None
