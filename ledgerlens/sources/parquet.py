@@ -23,5 +23,6 @@ _TIMESTAMPS_WITH_STATISTICS = TemporarySetting("spark.sql.parquet.outputTimestam
 
 def write_parquet(rows: DataFrame, path: str, options: dict[str, object], folders_by: Sequence[str] = ()) -> None:
     """Write the rows to a new folder, with subfolders for the values of any ``folders_by`` columns."""
+    writer = rows.write.options(**_NO_DICTIONARIES, **_NO_SUCCESS_FILE, **options)
     with _TIMESTAMPS_WITH_STATISTICS.applied(rows.sparkSession):
-        rows.write.options(**_NO_DICTIONARIES, **_NO_SUCCESS_FILE, **options).parquet(path, partitionBy=list(folders_by) or None)
+        writer.parquet(path, partitionBy=list(folders_by) or None)
