@@ -15,13 +15,13 @@ from ledgerlens import build_session
 from ledgerlens.llm.decontamination import find_leaks
 from ledgerlens.llm.frames import packed, unpacked
 from ledgerlens.llm.jobs import SHARDS
-from ledgerlens.llm.mixing import mix_sources, tempered_mixture
+from ledgerlens.llm.mixing import take_mixture, tempered_mixture
 from ledgerlens.llm.near_duplicates import drop_near_duplicates
 from ledgerlens.llm.quality_ranker import fit_quality_ranker
 from ledgerlens.llm.sharding import assign_shards, write_shards
 from ledgerlens.llm.tables import read_table, read_texts
 from ledgerlens.llm.text_statistics import stored_statistics, with_statistics
-from ledgerlens.sources.scratch import snapshot
+from ledgerlens.sources.scratch import snapshot, temporary_snapshots
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are scheduled before a source runs out. A null source is a source of its own."""
-    return unpacked(mix_sources(_beside(docs, "doc_id", "source"), tempered_mixture(docs)).where("in_mixture"))
+    return take_mixture(docs, tempered_mixture(docs))
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,10 +67,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read from there."""
-    docs = read_texts(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read from there.
+
+    A stage's input and working data are removed as soon as its result is written.
+    """
+    docs, stored = read_texts(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = snapshot(stage(spark, docs, sf_dir)).rows
+        with temporary_snapshots() as used_up:
+            used_up += [stored] if stored else []
+            stored = snapshot(stage(spark, docs, sf_dir))
+            used_up.remove(stored)
+        docs = stored.rows
     return docs
 
 

@@ -55,7 +55,8 @@ def rate_hosts(
         if all(sums[f"{walk}_moved"] < tolerance * mass[walk] for walk in _WALKS):
             break
         restart = {walk: 1 - damping + damping * sums[f"{walk}_stuck"] / mass[walk] for walk in _WALKS}
-        scores, sums = _measured(_step(ways, scores, damping, restart))
+        earlier, (scores, sums) = scores, _measured(_step(ways, scores, damping, restart))
+        earlier.discard()
 
     scaled = scores.rows.withColumns({walk: F.round(F.col(walk) * (scores.count / mass[walk]), 9) for walk in _WALKS})
     suspect = (F.col("distrust") >= min_distrust) & (F.col("distrust") > distrust_ratio * F.col("trust"))

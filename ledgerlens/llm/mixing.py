@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.distributed.joins import lookup_join
 from ledgerlens.llm.frames import packed, unpacked
-from ledgerlens.llm.shuffling import shuffled_within_sources
+from ledgerlens.llm.shuffling import seeded_fraction, shuffled_within_sources
 from ledgerlens.sources.scratch import snapshot
 
 MAX_PERIOD = 100_000
@@ -136,6 +137,21 @@ def mix_sources(
     return unpacked(timed, "block", *times, "target_weight", "in_mixture")
 
 
+def take_mixture(
+    rows: DataFrame, mixture: Mixture, seed: int = 0, source: str = "source", id_column: str = "doc_id"
+) -> DataFrame:
+    """The rows that `mix_sources` puts ``in_mixture``, as they are. Rows of a source that share an id stay together.
+
+    Only the ids are scheduled. That tells how far into its shuffled order each source gets, so no text has to move.
+    """
+    scheduled = mix_sources(rows.select(source, id_column).toDF("source", "doc_id"), mixture, seed=seed)
+    # Structs are equal even if the source is null.
+    taken = scheduled.where("in_mixture").groupBy(F.struct("source").alias("source"))
+    reached = taken.agg(F.max(seeded_fraction(seed, "doc_id")).alias("reached"))
+    drawn = packed(rows, source=F.struct(F.col(source).alias("source")), fraction=seeded_fraction(seed, id_column))
+    return unpacked(lookup_join(drawn, reached, ["source"]).where("fraction <= reached"))
+
+
 def _first_empty_slot(turns: Sequence[Turn], weights: Sequence[int], blocks: Mapping[int, int]) -> float:
     """The earliest slot that belongs to the block after a stream's last."""
     return min(

@@ -91,6 +91,9 @@ def _find_components(
     buckets = copies.where("nvl(leader, id) = id").select("id", "load", F.explode("bands").alias("band"))
     circles = snapshot(_with_leader(buckets, "band", "inner").select("leader", "id", "load").distinct()).rows
     crowds = snapshot(circles.groupBy("leader").agg(_tiles_for("load").alias("tiles")).where("tiles > 1"))
+    if crowds.count:
+        # The candidates may be needed twice, and should be picked out of the whole corpus only once.
+        texts = snapshot(lookup_join(texts, circles.select("id").distinct(), ["id"])).rows
     near_links = _verified_links(_dealt_to_tiles(circles, crowds), texts, similarity)
     components = _components(near_links.union(copies.where("leader != id").select("leader", "id")))
     if crowds.count == 0:
@@ -201,7 +204,7 @@ def _crossed_in_tiles(circles: DataFrame) -> DataFrame:
 
 
 def _verified_links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Send each text to its tiles, and compare the full sets there. Texts in no tile stay where they are."""
+    """Send each text to its tiles, and compare the full sets there."""
     placed = lookup_join(texts.select("id", "text"), tiles.distinct(), ["id"]).select("tile", "id", "text")
     ordered = placed.repartition("tile").sortWithinPartitions("tile", "id")
     return ordered.mapInArrow(partial(_link_tiles, similarity), "a bigint, b bigint")

@@ -63,21 +63,28 @@ def super_minhash(sets: Sequence[np.ndarray], size: int) -> np.ndarray:
     signatures = np.full((len(sets), size), _UNSET)
     owner = np.repeat(np.arange(len(sets)), [len(elements) for elements in sets])
     state = np.concatenate(sets)
-    # Each element's Fisher-Yates shuffle, which is carried on by one swap per rank.
-    shuffles = np.tile(np.arange(size, dtype=np.uint8), len(state))
-    shuffle_start = np.arange(len(state)) * size
+    shuffles = shuffle_start = None
     for rank in range(size):
         state = state + _GOLDEN
         random = _mixed(state).view(np.int64)
-        swapped = shuffle_start + rank + ((random >> _FRACTION_BITS & 0xFFFF) * (size - rank) >> 16)
-        place = shuffles[swapped]
-        shuffles[swapped] = shuffles[shuffle_start + rank]
+        # One more swap of each element's Fisher-Yates shuffle.
+        place = rank + ((random >> _FRACTION_BITS & 0xFFFF) * (size - rank) >> 16)
+        if rank:
+            swapped = shuffle_start + place
+            place = shuffles[swapped]
+            shuffles[swapped] = shuffles[shuffle_start + rank]
         offer = rank << _FRACTION_BITS | random & (1 << _FRACTION_BITS) - 1
         np.minimum.at(signatures.ravel(), owner * size + place, offer)
         unfinished = (signatures.max(axis=1) == _UNSET)[owner]
-        owner, state, shuffle_start = owner[unfinished], state[unfinished], shuffle_start[unfinished]
+        owner, state = owner[unfinished], state[unfinished]
         if not owner.size:
             break
+        if rank:
+            shuffle_start = shuffle_start[unfinished]
+        else:
+            # Only short sets get past the first rank, so the shuffles of a long one never take up memory.
+            shuffles, shuffle_start = np.tile(np.arange(size, dtype=np.uint8), len(state)), np.arange(len(state)) * size
+            shuffles[shuffle_start + place[unfinished]] = 0
     return signatures
 
 

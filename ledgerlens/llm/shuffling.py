@@ -6,6 +6,7 @@ source with a third of all rows is spread over as many tasks as all the rest.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,7 @@ from ledgerlens.functions.columns import ColumnOrName
 from ledgerlens.llm.frames import packed, row_hash
 
 _BANDS_PER_PARTITION = 8
+_FEW_BANDS = 256
 
 
 def seeded_fraction(seed: int, *values: ColumnOrName) -> Column:
@@ -28,16 +30,22 @@ def with_running_size(rows: DataFrame, keys: Sequence[str], tie: str, size: Colu
     Rows are in order of their ``fraction``, which is spread evenly from 0 to 1, and then of the column ``tie``.
     """
     bands = _BANDS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    banded = rows.withColumns({"band": F.floor(F.col("fraction") * bands), "size": size.cast("bigint")})
-    group = Window.partitionBy(*keys).orderBy("band")
-    openers = (
-        banded.groupBy(*keys, "band")
-        .agg(F.sum("size").alias("size"))
-        .withColumns({
-            "size": F.sum("size").over(group) - F.col("size"),
+    return _summed_in_bands(rows.withColumn("size", size.cast("bigint")), keys, tie, bands).drop("size")
+
+
+def _summed_in_bands(rows: DataFrame, keys: Sequence[str], tie: str, bands: int) -> DataFrame:
+    """Each band is opened by a row with the size of all earlier ones. Many bands are summed in bands themselves."""
+    banded = rows.withColumn("band", F.floor(F.col("fraction") * bands))
+    sizes = banded.groupBy(*keys, F.col("band").alias("number")).agg(F.sum("size").alias("size"))
+    if bands > _FEW_BANDS:
+        placed = _summed_in_bands(sizes.withColumn("fraction", sizes.number / bands), keys, "number", math.isqrt(bands))
+    else:
+        group = Window.partitionBy(*keys).orderBy("number")
+        placed = sizes.withColumns({
+            "before": F.sum("size").over(group) - F.col("size"),
             "total": F.sum("size").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
         })
-    )
+    openers = placed.selectExpr(*keys, "number AS band", "before AS size", "total")
     so_far = (
         Window.partitionBy("band", *keys)
         .orderBy(F.asc_nulls_first("fraction"), tie)
@@ -47,7 +55,7 @@ def with_running_size(rows: DataFrame, keys: Sequence[str], tie: str, size: Colu
         "before": F.sum("size").over(so_far) - F.col("size"),
         "total": F.max("total").over(so_far),
     })
-    return summed.where(F.isnotnull("fraction")).drop("band", "size")
+    return summed.where(F.isnotnull("fraction")).drop("band")
 
 
 def shuffled_within_sources(rows: DataFrame, source: Column, id_column: str, seed: int, size: Column) -> DataFrame:

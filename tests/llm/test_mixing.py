@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.mixing import Mixture, earliest_deadline_first, mix_sources, tempered_mixture
+from ledgerlens.llm.mixing import Mixture, earliest_deadline_first, mix_sources, take_mixture, tempered_mixture
 from tests.llm import corpora
 from tests.rows import values
 
@@ -46,6 +46,13 @@ def test_the_mixture_is_fair_and_gapless_until_a_source_runs_out(strained):
     assert {(row.time_slot, row.in_mixture) for row in mixed if row.source == "unwanted"} == {(None, False)}
 
 
+def test_taking_the_mixture_gives_the_scheduled_rows(strained):
+    rows = from_sources(strained, a=90, null=30, b=9, c=9, unwanted=5)
+    mixture = Mixture({"a": 3, None: 2, "unwanted": 0}, 1)
+    scheduled = mix_sources(rows, mixture, seed=4).where("in_mixture")
+    assert values(take_mixture(rows, mixture, seed=4), *rows.columns) == values(scheduled, *rows.columns)
+
+
 def test_the_order_depends_on_the_seed_but_not_on_the_layout(spark):
     def slots(rows, seed):
         return values(mix_sources(rows, Mixture({"a": 2}, other=1), seed=seed), "doc_id", "time_slot")

@@ -37,7 +37,7 @@ def test_the_order_is_that_of_sorting_by_fractional_rank_however_the_work_is_spl
     for _, offset, source, doc_id in sorted(drawn):
         fractions[doc_id] = (ranks[source] + offset) / sizes[source]
         ranks[source] += 1
-    resplit = session_with(spark, {"spark.sql.shuffle.partitions": "3"}).createDataFrame(rows.toArrow()).repartition(5)
+    resplit = session_with(spark, {"spark.sql.shuffle.partitions": "50"}).createDataFrame(rows.toArrow()).repartition(5)
     for layout in (rows, resplit):
         placed = values(assign_shards(layout, 24, seed=5), "shard", "slot", "doc_id")
         assert [doc_id for *_, doc_id in placed] == sorted(fractions, key=fractions.get)
