@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 import zlib
 from collections import Counter
 
@@ -9,6 +10,8 @@ import pytest
 from ledgerlens.llm import jobs
 from ledgerlens.llm.sharding import assign_shards, write_shards
 from ledgerlens.llm.shuffling import seeded_fraction
+from ledgerlens.llm.tables import read_table
+from tests.comparing import plan_of
 from tests.llm import corpora
 from tests.rows import values
 from tests.sessions import session_with
@@ -52,6 +55,20 @@ def test_odd_and_repeated_rows_get_a_slot_each_even_with_more_shards_than_rows(s
     corpora.assert_clashing_columns_kept(assigned)
 
 
+def test_rows_that_share_an_id_keep_their_own_values_and_places_in_any_layout(spark):
+    odd = [(doc_id, f"text {n % 7}", None, source) for doc_id in (1, None) for source in ("a", None) for n in range(10)]
+    layouts = [corpora.table(spark, "documents", odd), corpora.table(spark, "documents", odd[::-1]).repartition(3)]
+    first, second = (values(assign_shards(rows, 4), "shard", "slot", *rows.columns) for rows in layouts)
+    assert first == second
+    assert [row[:2] for row in first] == [(shard, slot) for shard in range(4) for slot in range(10)]
+    assert Counter(row[2:] for row in first) == Counter(odd)
+
+
+def test_texts_are_read_once(spark, sample_dir):
+    plan = plan_of(assign_shards(read_table(spark, sample_dir, "documents"), 24), "formatted")
+    assert len(re.findall("ReadSchema: .*text", plan)) == 1
+
+
 def test_shards_are_written_in_slot_order(rows, tmp_path):
     write_shards(assign_shards(rows, 7), str(tmp_path / "shards"))
     files = sorted(tmp_path.glob("shards/shard=3/*.parquet"))
