@@ -4,9 +4,9 @@
 2. Documents that share a band of their signatures share a bucket, led by its least id. All buckets with the same leader
    form a circle, so that a document's text is sent once per leader and not once per band.
 3. Each circle is cut into tiles of bounded size, within which full sets are compared. Most circles are a single tile.
-4. A larger circle that is not one group by then may hide links between its tiles. Prefix filtering (Xiao et al., 2008)
-   finds which of its documents can still be linked, which those that only share boilerplate cannot, and they are
-   compared tile by tile. No bucket is capped, and pairs that are known to be in one group are never listed.
+4. A larger circle that is not one group by then may hide links between its tiles. Prefix and position filtering (Xiao
+   et al., 2008) find which of its documents can still be linked, which those that only share boilerplate cannot, and
+   they are compared tile by tile. No bucket is capped, and pairs that are known to be in one group are never listed.
 5. Union-find over chunks of the links gives the groups.
 """
 
@@ -36,6 +36,7 @@ TILE_SHINGLES = Tunable("spark.ledgerlens.llm.tileShingles", 250_000)
 
 # However short or long its texts are, a tile holds about this many documents at least and at most.
 _TILE_DOCUMENTS = (8, 1000)
+_SMALL_TILE_DOCUMENTS = 100
 _FREQUENCY_COUNTERS = 1 << 16
 _PORTION_BYTES = 512 * 1024
 _SIGNED = "n_shingles bigint, fingerprint binary, bands array<bigint>"
@@ -90,7 +91,7 @@ def _find_components(
     copies = _with_leader(linkable, "fingerprint", "left")
     buckets = copies.where("nvl(leader, id) = id").select("id", "load", F.explode("bands").alias("band"))
     circles = snapshot(_with_leader(buckets, "band", "inner").select("leader", "id", "load").distinct()).rows
-    crowds = snapshot(circles.groupBy("leader").agg(_tiles_for("load").alias("tiles")).where("tiles > 1"))
+    crowds = snapshot(circles.groupBy("leader").agg(_tiles_for().alias("tiles")).where("tiles > 1"))
     if crowds.count:
         # The candidates may be needed twice, and should be picked out of the whole corpus only once.
         texts = snapshot(lookup_join(texts, circles.select("id").distinct(), ["id"])).rows
@@ -123,9 +124,14 @@ def _with_leader(rows: DataFrame, key: str, how: str) -> DataFrame:
     return lookup_join(rows, leaders, [key], how)
 
 
-def _tiles_for(load: str) -> Column:
-    """Aggregates the share of a tile that each document takes to a number of tiles."""
-    return F.expr(f"ceil(nvl(sum({load}), 0))")
+def _tiles_for(dealt: str = "true", repeated: str = "false") -> Column:
+    """Aggregates the documents that are ``dealt`` out, each with its ``load`` as a share of a tile, to so many tiles.
+
+    Small tiles even out the tasks. But the ``repeated`` documents go to every tile, so tiles shrink no further than to
+    their number, which at most doubles the texts that are sent.
+    """
+    small_tiles = f"count_if({dealt}) / greatest(count_if({repeated}), {_SMALL_TILE_DOCUMENTS})"
+    return F.expr(f"ceil(greatest(sum(if({dealt}, load, 0)), {small_tiles}))")
 
 
 def _is_divided() -> Column:
@@ -143,7 +149,9 @@ def _dealt_to_tiles(circles: DataFrame, crowds: Snapshot) -> DataFrame:
 def _prefix_circles(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Circles such that any link between two components joins an ``anchor`` of a circle with another member.
 
-    The rarest shingle that two linked sets share is among the rarest of both, and very early in the smaller set.
+    Two sets share nothing that is rarer than their rarest shared shingle. So from there on, each of two linked sets
+    still holds their whole overlap: the smaller one enough to link with a set of its own size, which makes it an
+    anchor of that shingle, and the larger one enough to link with the smallest of the anchors.
     """
     percent, words = similarity.percent, similarity.shingle_words
     by_task = documents.select("text").mapInArrow(partial(_count_shingles, words), "counter int, count bigint")
@@ -154,15 +162,19 @@ def _prefix_circles(documents: DataFrame, similarity: Similarity) -> DataFrame:
     def prefixes(texts: list[bytes]) -> Iterator[tuple]:
         for text in texts:
             shingles = shingle_set(text, words)
-            yield len(shingles) * (100 - percent) // (100 + percent), rarest_shingles(shingles, counters, percent)
+            yield len(shingles), rarest_shingles(shingles, counters, percent)
+
+    def can_link_with(other_size: str) -> str:
+        return f"{100 + percent} * (size - rank) >= {percent} * (size + {other_size})"
 
-    prefix = map_texts("text", prefixes, "last_anchor int, rarest array<bigint>")
+    prefix = map_texts("text", prefixes, "size bigint, rarest array<bigint>")
     stored = snapshot(documents.select("id", "component", "load", prefix.alias("prefix"))).rows
-    entries = stored.selectExpr("*", "posexplode(prefix.rarest) AS (rank, shingle)").selectExpr(
-        "id", "component", "load", "shingle", "rank <= prefix.last_anchor AS anchor"
+    ranked = stored.selectExpr("id", "component", "load", "prefix.size", "posexplode(prefix.rarest) AS (rank, shingle)")
+    entries = ranked.withColumn("anchor", F.expr(can_link_with("size")))
+    buckets = entries.groupBy("shingle").agg(
+        F.expr("min(if(anchor, id, NULL)) AS leader"), F.expr("min(if(anchor, size, NULL)) AS smallest"), _is_divided()
     )
-    buckets = entries.groupBy("shingle").agg(F.expr("min(if(anchor, id, NULL)) AS leader"), _is_divided())
-    members = lookup_join(entries, buckets.where("divided").dropna(), ["shingle"])
+    members = lookup_join(entries, buckets.where("divided").dropna(), ["shingle"]).where(can_link_with("smallest"))
     return snapshot(members.groupBy("leader", "id", "component", "load").agg(F.bool_or("anchor").alias("anchor"))).rows
 
 
@@ -193,7 +205,7 @@ def _crossed_in_tiles(circles: DataFrame) -> DataFrame:
         .where("takes_part")
     )
     grids = sides.groupBy("leader", "grid").agg(
-        _tiles_for("if(is_row, load, 0)").alias("height"), _tiles_for("if(is_row, 0, load)").alias("width")
+        _tiles_for("is_row", "NOT is_row").alias("height"), _tiles_for("NOT is_row", "is_row").alias("width")
     )
     crossed = lookup_join(sides, grids.where("height > 0 AND width > 0"), ["leader", "grid"]).selectExpr(
         "*",

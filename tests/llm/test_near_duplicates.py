@@ -52,6 +52,15 @@ def test_groups_are_those_of_comparing_all_pairs(spark, percent, settings):
     assert sorted(grouped.collect()) == groups_by_comparing_all_pairs(texts, percent)
 
 
+def test_links_between_texts_of_unlike_lengths_are_found_across_tiles(spark):
+    """Each text with a tail links at most with the bare passage, and the longest that does so is right at 80%."""
+    passage = corpora.prose(84, "passage")
+    texts = [*(f"{passage} {corpora.prose(15 + n % 8, n)}" for n in range(160)), passage]
+    grouped = group_near_duplicates(corpora.documents(session_with(spark, {TILE_SHINGLES.key: "500"}), texts))
+    assert sorted(grouped.collect()) == groups_by_comparing_all_pairs(texts, 80)
+    assert grouped.where("kept").count() == 1 + 160 * 2 // 8
+
+
 def test_odd_texts_and_the_exact_threshold(spark):
     exact, below, long = corpora.words(24, "exact"), corpora.words(23, "below"), corpora.prose(300_000, "long")
     texts = [*map(" ".join, [exact, exact[:21], below, below[:20]]), "A b", "a\tB\n", "b a", "É", "é"]
