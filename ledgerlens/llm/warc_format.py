@@ -10,6 +10,8 @@ LINE_END = b"\r\n"
 BLANK_LINE = LINE_END * 2
 
 _MAGIC = b"WARC/"
+# No Spark value holds more, so a greater length is not worth reading ahead for.
+_MAX_BLOCK_BYTES = 2**31 - 1
 _CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
 _FOLD = re.compile(r"\r\n[ \t]+")
 
@@ -77,10 +79,13 @@ def decode_records(pieces: Iterable[bytes]) -> Iterator[Record]:
         if length is None:
             yield Record(headers, take_until(_MAGIC), "no_length")
             continue
-        while len(buffer) < length + len(BLANK_LINE) and read_more():
+        while length <= _MAX_BLOCK_BYTES and len(buffer) < length + len(BLANK_LINE) and read_more():
             continue
-        block = take(length)
-        yield Record(headers, block, None if buffer.startswith(BLANK_LINE) else "wrong_length")
+        if buffer.startswith(BLANK_LINE, length):
+            yield Record(headers, take(length))
+        else:
+            # The stated length may reach over sound records, so it must not be skipped.
+            yield Record(headers, take_until(_MAGIC), "wrong_length")
 
 
 def encode_chunks(payload: bytes, chunk_bytes: int) -> bytes:

@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgerlens.llm.warc_format import BLANK_LINE, Record, decode_chunks, decode_head, decode_records, number_in
+from ledgerlens.llm.warc_format import (
+    BLANK_LINE,
+    LINE_END,
+    Record,
+    decode_chunks,
+    decode_head,
+    decode_records,
+    number_in,
+)
 
 _HEADERS = pa.map_(pa.string(), pa.string())
 _SEGMENTS = pa.schema({
@@ -46,8 +54,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     ``headers``, ``http_status``, ``http_headers``, ``payload`` and ``problem``. Header names are in lower case. The
     payload of an HTTP message is its body without chunked framing; that of another record is its block.
 
-    Whole records are decoded where they are read. Only segments are shuffled: they are grouped by their origin, from
-    whichever files, ordered by number, and checked against the total length. Copies of a record each give a row.
+    Files of any size are streamed. Of compressed ones, only segments are shuffled: they are grouped by their origin,
+    from whichever files, ordered by number, and checked against the total length. Copies of a record each give a row.
 
     Damage is reported, never dropped: such a row has no payload, and its ``problem`` is stray_bytes, no_length,
     wrong_length, no_origin, missing_segment, conflicting_segments, wrong_total_length or broken_chunks. A file whose
@@ -61,14 +69,20 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _pieces(spark: SparkSession, path: str) -> DataFrame:
-    """The bytes of each ``file``, in order and within one task. A compressed file of any size is streamed."""
-    streamed = spark.read.text(path, lineSep=BLANK_LINE.decode(), pathGlobFilter="*.warc.gz").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.concat(F.col("value").cast("binary"), F.lit(BLANK_LINE)).alias("piece"),
-    )
-    # The text reader would cut a plain file in the middle of a record, so those are read whole.
-    plain = spark.read.load(path, format="binaryFile", pathGlobFilter="*.warc")
-    return streamed.union(plain.select("path", "content"))
+    """The bytes of each ``file``, in order and within one task, which never has to hold all of them."""
+
+    def cut_after(mark: bytes, pattern: str) -> DataFrame:
+        return spark.read.text(path, lineSep=mark.decode(), pathGlobFilter=pattern).select(
+            F.col("_metadata.file_path").alias("file"),
+            F.concat(F.col("value").cast("binary"), F.lit(mark)).alias("piece"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("number"),
+        )
+
+    # Spark splits a plain file at any byte, and only the records before it tell where one begins. So its lines are
+    # brought together again, by a sort that spills to disk.
+    plain = cut_after(LINE_END, "*.warc").repartition("file").sortWithinPartitions("file", "split", "number")
+    return cut_after(BLANK_LINE, "*.warc.gz").select("file", "piece").union(plain.select("file", "piece"))
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

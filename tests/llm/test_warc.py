@@ -13,6 +13,7 @@ from ledgerlens.llm.warc_reader import read_warc
 from ledgerlens.llm.warc_writer import ArchiveLayout, write_warc
 from tests.llm import corpora
 from tests.rows import values
+from tests.sessions import session_with
 
 # Made up to look like the framing around a payload.
 IMPOSTOR = "\r\n\r\n\r\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n0\r\n\r\n\r\n"
@@ -38,6 +39,34 @@ def test_chunk_extensions_and_trailers_are_skipped_and_bad_framing_is_noticed():
     assert {decode_chunks(body) for body in (b"", b"2\r\nab\r\n", b"3\r\nab\r\n0\r\n", b"-1\r\n\r\n0\r\n")} == {None}
 
 
+@pytest.mark.parametrize("stated", [0, 2, 4, 100, 9000, 10**17])
+def test_a_wrong_length_costs_only_its_own_record(stated):
+    # A record damaged on purpose.
+    damaged = encode_record({}, b"abc").replace(b"Length: 3", b"Length: %d" % stated)
+    sound = [b"block %d" % number for number in range(5)]
+    first, *rest = decode_records([damaged, *(encode_record({}, block) for block in sound)])
+    assert first.problem == "wrong_length"
+    assert [(record.block, record.problem) for record in rest] == [(block, None) for block in sound]
+
+
+def test_an_impossible_length_does_not_pull_in_the_rest_of_the_archive():
+    pieces = iter([b"WARC/1.1\r\nContent-Length: %d\r\n\r\n" % 2**40, *[encode_record({}, b"x")] * 100])
+    assert next(decode_records(pieces)).problem == "wrong_length"
+    assert len(list(pieces)) == 99
+
+
+def test_plain_archives_come_back_wherever_spark_splits_them(spark, tmp_path):
+    blocks = [b"", IMPOSTOR.encode() * 9, bytes(range(256)) * 2, b"\r\n" * 200, b"\r", b"\n"]
+    for name in ("a", "b"):
+        records = (encode_record({"WARC-Record-ID": f"{name}{number}"}, block) for number, block in enumerate(blocks))
+        (tmp_path / f"{name}.warc").write_bytes(b"".join(records))
+    (tmp_path / "empty.warc").touch()
+    finely_split = session_with(spark, {"spark.sql.files.maxPartitionBytes": "101"})
+    assert values(read_warc(finely_split, str(tmp_path)), "record_id", "hex(payload)", "problem") == [
+        (f"{name}{number}", block.hex().upper(), None) for name in ("a", "b") for number, block in enumerate(blocks)
+    ]
+
+
 def test_pages_come_back_from_segments_in_different_files(strained, tmp_path):
     htmls = [*corpora.ODD_TEXTS, IMPOSTOR * 40, corpora.prose(300_000, "long")]
     pages = [(n, f"http://a.org/{n}", html) for n, html in enumerate(htmls)]
