@@ -22,12 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.distributed.joins import lookup_join
-from ledgerlens.llm.frames import packed, unpacked
-from ledgerlens.llm.shuffling import seeded_fraction, shuffled_within_sources
+from ledgerlens.llm.frames import unpacked
+from ledgerlens.llm.shuffling import drawn, in_drawn_order
 from ledgerlens.sources.scratch import snapshot
 
 MAX_PERIOD = 100_000
 _PARTS = 10_000
+_TIMES = ("release", "deadline", "time_slot")
 
 
 @dataclass(frozen=True)
@@ -104,8 +105,30 @@ def mix_sources(
     and of the ``other`` sources once they run out, stay empty.
 
     Rows of a source without weight have null times and are not in the mixture. A null or negative size counts as 0.
-    Texts play no part: null, empty and equal texts, null ids and repeated rows are all scheduled like any other.
+    Null, empty and equal texts, null ids and repeated rows are all scheduled like any others.
     """
+    units = F.lit(1) if size is None else F.greatest(size.cast("bigint"), F.lit(0))
+    keyed = drawn(rows, id_column, seed, source=F.col(source).cast("string"), units=units)
+    return unpacked(_scheduled(keyed, mixture, block_size), "block", *_TIMES, "target_weight", "in_mixture")
+
+
+def take_mixture(
+    rows: DataFrame, mixture: Mixture, seed: int = 0, source: str = "source", id_column: str = "doc_id"
+) -> DataFrame:
+    """The rows that `mix_sources` puts ``in_mixture``, as they are. Rows that share an id each count by themselves.
+
+    Only the ids are scheduled. That tells how far into its shuffled order each source gets, so no text has to move.
+    """
+    name = F.col(source).cast("string")
+    # Structs are equal even if the source is null.
+    keyed = drawn(rows, id_column, seed, source=name, origin=F.struct(name.alias("source")), units=F.lit(1))
+    taken = _scheduled(keyed.drop("row"), mixture, block_size=1).where("in_mixture")
+    reached = taken.groupBy("origin").agg(F.max("draw").alias("reached"))
+    return unpacked(lookup_join(keyed, reached, ["origin"]).where("draw <= reached"))
+
+
+def _scheduled(rows: DataFrame, mixture: Mixture, block_size: int) -> DataFrame:
+    """Add the columns of `mix_sources` to rows from `drawn` that have a ``source`` and a number of ``units``."""
     spark = rows.sparkSession
     weights = [*mixture.weights.values(), mixture.other]
     period, other = sum(weights), len(mixture.weights)
@@ -113,43 +136,20 @@ def mix_sources(
     names = pa.table({"name": pa.array(mixture.weights, pa.string()), "named": pa.array(range(other), pa.int64())})
     # `Mixture` bounds both of the tables that are broadcast.
     schedule = pa.Table.from_pylist([turn._asdict() | {"weight": weights[turn.stream]} for turn in turns])
-    units = F.lit(1) if size is None else F.greatest(size.cast("bigint"), F.lit(0))
-    streams = (
-        packed(rows, source=F.col(source).cast("string"), id=F.col(id_column), units=units)
-        .join(F.broadcast(spark.createDataFrame(names)), F.expr("source <=> name"), "left")
-        .selectExpr("row", "id", "units", f"nvl(named, {other}) AS stream")
-    )
+    named = rows.join(F.broadcast(spark.createDataFrame(names)), F.expr("source <=> name"), "left")
+    streams = named.selectExpr(*rows.columns, f"nvl(named, {other}) AS stream")
     totals = streams.where(F.col("stream") != other).groupBy("stream").agg(F.sum("units")).collect()
     end = _first_empty_slot(turns, weights, {stream: -(-total // block_size) for stream, total in totals})
 
-    blocks = shuffled_within_sources(streams, F.col("stream"), "id", seed, F.col("units")).selectExpr(
-        "row.row", "source AS stream", f"before DIV {block_size} AS block"
-    )
+    blocks = in_drawn_order(streams, "stream", F.col("units")).withColumn("block", F.expr(f"before DIV {block_size}"))
     own_weight = F.get(F.from_json(F.lit(str(weights)), "array<bigint>"), F.col("stream").cast("int"))
     placed = blocks.withColumn("turn", F.try_mod("block", own_weight)).join(
         F.broadcast(spark.createDataFrame(schedule)), ["stream", "turn"], "left"
     )
-    times = {name: F.expr(f"block DIV weight * {period} + {name}") for name in ("release", "deadline", "time_slot")}
-    timed = placed.withColumns(times).withColumns({
+    return placed.withColumns({name: F.expr(f"block DIV weight * {period} + {name}") for name in _TIMES}).withColumns({
         "target_weight": F.coalesce(F.col("weight") / period, F.lit(0.0)),
         "in_mixture": F.coalesce(F.col("time_slot") < end, F.lit(False)),
     })
-    return unpacked(timed, "block", *times, "target_weight", "in_mixture")
-
-
-def take_mixture(
-    rows: DataFrame, mixture: Mixture, seed: int = 0, source: str = "source", id_column: str = "doc_id"
-) -> DataFrame:
-    """The rows that `mix_sources` puts ``in_mixture``, as they are. Rows of a source that share an id stay together.
-
-    Only the ids are scheduled. That tells how far into its shuffled order each source gets, so no text has to move.
-    """
-    scheduled = mix_sources(rows.select(source, id_column).toDF("source", "doc_id"), mixture, seed=seed)
-    # Structs are equal even if the source is null.
-    taken = scheduled.where("in_mixture").groupBy(F.struct("source").alias("source"))
-    reached = taken.agg(F.max(seeded_fraction(seed, "doc_id")).alias("reached"))
-    drawn = packed(rows, source=F.struct(F.col(source).alias("source")), fraction=seeded_fraction(seed, id_column))
-    return unpacked(lookup_join(drawn, reached, ["source"]).where("fraction <= reached"))
 
 
 def _first_empty_slot(turns: Sequence[Turn], weights: Sequence[int], blocks: Mapping[int, int]) -> float:

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.frames import packed, row_hash, unpacked
-from ledgerlens.llm.shuffling import seeded_fraction, shuffled_within_sources, with_running_size
+from ledgerlens.llm.frames import unpacked
+from ledgerlens.llm.shuffling import drawn, in_drawn_order, seeded_fraction, with_running_size
 from ledgerlens.sources.parquet import COMPACT, write_parquet
 
-_KEY = ["id", "source"]
-
 
 def assign_shards(
     rows: DataFrame, shards: int, seed: int = 0, source: str = "source", id_column: str = "doc_id"
@@ -21,33 +19,25 @@ def assign_shards(
     interleaves the sources in proportion, and the sequence is cut into shards whose row counts are at most one apart.
     Only sources and ids are ranked and sorted; the whole rows are shuffled once, to meet their places.
 
-    A null source is a source of its own. Texts play no part: null, empty and equal texts, null ids and repeated rows
-    all get a slot each. With fewer rows than shards, some shards stay empty.
+    A null source is a source of its own. Null, empty and equal texts, null ids and repeated rows all get a slot each,
+    and are spread over the shards like any others. With fewer rows than shards, some shards stay empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    keyed = packed(rows, source=F.col(source), id=F.col(id_column), tie=row_hash(rows))
-    placed = _paired(keyed, _places(keyed.select(_KEY), shards, seed))
-    return unpacked(placed.select("row", "place.*"), "shard", "slot")
+    keyed = drawn(rows, id_column, seed, source=F.col(source))
+    # There is a place for every row, so the places must never be broadcast.
+    places = _places(keyed.drop("row"), shards, seed).hint("merge")
+    return unpacked(keyed.join(places, ["draw", "identity"]), "shard", "slot")
 
 
 def _places(keys: DataFrame, shards: int, seed: int) -> DataFrame:
-    """Each source and id with a ``place`` for every row that has them."""
-    ranked = shuffled_within_sources(keys, F.col("source"), "id", seed, F.lit(1))
+    """Each draw and identity with its ``shard`` and ``slot``."""
     # Each source starts at an offset of its own, or all sources with a single row would meet in the middle shard.
     fraction = (F.col("before") + seeded_fraction(seed, "source")) / F.col("total")
-    merged = with_running_size(ranked.select("row", "source", fraction.alias("fraction")), [], "source", F.lit(1))
+    ranked = in_drawn_order(keys, "source", F.lit(1)).select(*keys.columns, fraction.alias("fraction"))
+    merged = with_running_size(ranked, [], "identity", F.lit(1))
     cut = merged.withColumn("shard", F.expr(f"int(before * {shards} DIV total)"))
-    slot = F.expr(f"before - (shard * total + {shards - 1}) DIV {shards}")
-    return cut.select("row.*", F.struct("shard", slot.alias("slot")).alias("place"))
-
-
-def _paired(rows: DataFrame, places: DataFrame) -> DataFrame:
-    """Give the n-th row of a source and id their n-th place. A join would give each of them all the places."""
-    both = rows.unionByName(places, allowMissingColumns=True).withColumn("is_row", F.isnull("place"))
-    of_its_kind = Window.partitionBy(*_KEY, "is_row").orderBy("tie", "place")
-    numbered = both.repartition(*_KEY).withColumn("number", F.row_number().over(of_its_kind))
-    return numbered.withColumn("place", F.max("place").over(Window.partitionBy(*_KEY, "number"))).where("is_row")
+    return cut.selectExpr("draw", "identity", "shard", f"before - (shard * total + {shards - 1}) DIV {shards} AS slot")
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:

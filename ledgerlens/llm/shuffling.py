@@ -12,8 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.distributed.joins import lookup_join
 from ledgerlens.functions.columns import ColumnOrName
 from ledgerlens.llm.frames import packed, row_hash
+from ledgerlens.sources.scratch import snapshot
 
 _BANDS_PER_PARTITION = 8
 _FEW_BANDS = 256
@@ -58,14 +60,37 @@ def _summed_in_bands(rows: DataFrame, keys: Sequence[str], tie: str, bands: int)
     return summed.where(F.isnotnull("fraction")).drop("band")
 
 
-def shuffled_within_sources(rows: DataFrame, source: Column, id_column: str, seed: int, size: Column) -> DataFrame:
-    """Each packed ``row`` with its ``source``, and its ``before`` and ``total`` in the source's shuffled order.
+def drawn(rows: DataFrame, id_column: str, seed: int, **columns: Column) -> DataFrame:
+    """The rows `packed` beside the columns, each with an ``identity`` of its own and a ``draw`` from 0 up to 1.
 
-    The order depends on the seed and the ids, not on how the rows are laid out. Rows that share an id are ordered by
-    their other values, so that a task that is run again gives each the same place.
+    The draws depend on the seed and the ids, not on how the rows are laid out. Rows that share an id, or have none,
+    are told apart by their other values, and exact copies by a number. So even they are spread over the whole order.
     """
-    keyed = packed(rows, source=source, fraction=seeded_fraction(seed, id_column), tie=row_hash(rows), size=size)
-    return with_running_size(keyed, ["source"], "tie", F.col("size")).select("row", "source", "before", "total")
+    keyed = packed(rows, id=F.col(id_column), key=F.xxhash64(id_column), digest=row_hash(rows), **columns)
+    id_alone = dict.fromkeys(("digest", "copy"), F.lit(None).cast("bigint"))
+    repeated = snapshot(keyed.groupBy("key").count().where("count > 1"))
+    if repeated.count == 0:
+        told_apart = keyed.withColumns(id_alone)
+    else:
+        counted = lookup_join(keyed, repeated, ["key"], "left")
+        copies = _with_copy_number(counted.where("count > 1"))
+        told_apart = counted.where("count IS NULL").withColumns(id_alone).unionByName(copies)
+    identified = told_apart.select("row", *columns, F.struct("id", "digest", "copy").alias("identity"))
+    return identified.withColumn("draw", seeded_fraction(seed, "identity"))
+
+
+def _with_copy_number(rows: DataFrame) -> DataFrame:
+    """Number the rows of each ``digest``. As they are alike, any order will do, once it is written down."""
+    scattered = snapshot(rows.withColumn("fraction", F.rand(0)))
+    counted = with_running_size(scattered.rows, ["digest"], "key", F.lit(1))
+    numbered = snapshot(counted.select(*rows.columns, F.col("before").alias("copy")))
+    scattered.discard()
+    return numbered.rows
+
+
+def in_drawn_order(rows: DataFrame, group: str, size: Column) -> DataFrame:
+    """To rows from `drawn`, add their ``before`` and ``total`` when each group is in order of its draws."""
+    return with_running_size(rows.withColumn("fraction", F.col("draw")), [group], "identity", size).drop("fraction")
 
 
 def seeded_sample(rows: DataFrame, count: int, size: int, seed: int) -> DataFrame:

@@ -53,6 +53,13 @@ def test_taking_the_mixture_gives_the_scheduled_rows(strained):
     assert values(take_mixture(rows, mixture, seed=4), *rows.columns) == values(scheduled, *rows.columns)
 
 
+def test_the_taken_rows_meet_the_weights_even_if_they_share_their_ids(spark):
+    nameless, copies = [(None, f"text {n}", None, "a") for n in range(100)], [(-1, "same", None, "b")] * 100
+    rows = corpora.table(spark, "documents", [*nameless, *copies, *((n, "text", None, "c") for n in range(10))])
+    taken = Counter(values(take_mixture(rows, Mixture({"c": 1, "a": 1, "b": 1})), "source"))
+    assert taken == {"a": 10, "b": 10, "c": 10}
+
+
 def test_the_order_depends_on_the_seed_but_not_on_the_layout(spark):
     def slots(rows, seed):
         return values(mix_sources(rows, Mixture({"a": 2}, other=1), seed=seed), "doc_id", "time_slot")

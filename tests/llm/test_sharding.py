@@ -64,6 +64,14 @@ def test_rows_that_share_an_id_keep_their_own_values_and_places_in_any_layout(sp
     assert Counter(row[2:] for row in first) == Counter(odd)
 
 
+def test_rows_without_an_id_and_exact_copies_are_spread_over_all_shards(strained):
+    kinds = [(None, f"text {n}", "no id") for n in range(800)] + [(-1, "same", "copy")] * 800
+    rows = corpora.table(strained, "documents", [*kinds, *((n, "text", "usual") for n in range(800))])
+    assigned = values(assign_shards(rows, 4), "shard", "slot", "lang")
+    assert [row[:2] for row in assigned] == [(shard, slot) for shard in range(4) for slot in range(600)]
+    assert list(Counter((shard, kind) for shard, _, kind in assigned).values()) == pytest.approx([200] * 12, abs=40)
+
+
 def test_texts_are_read_once(spark, sample_dir):
     plan = plan_of(assign_shards(read_table(spark, sample_dir, "documents"), 24), "formatted")
     assert len(re.findall("ReadSchema: .*text", plan)) == 1
