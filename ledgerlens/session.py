@@ -57,18 +57,21 @@ class TemporarySetting:
         self._key = key
         self._value = value
         self._lock = threading.Lock()
-        self._originals: dict[SparkSession, list[str]] = {}
+        self._originals: dict[SparkSession, list[str | None]] = {}
 
     @contextmanager
     def applied(self, spark: SparkSession) -> Iterator[None]:
         with self._lock:
-            self._originals.setdefault(spark, []).append(spark.conf.get(self._key))
+            self._originals.setdefault(spark, []).append(spark.conf.get(self._key, None))
             spark.conf.set(self._key, self._value)
         try:
             yield
         finally:
             with self._lock:
-                spark.conf.set(self._key, self._originals[spark].pop())
+                if (original := self._originals[spark].pop()) is None:
+                    spark.conf.unset(self._key)
+                else:
+                    spark.conf.set(self._key, original)
                 if not self._originals[spark]:
                     del self._originals[spark]
 

@@ -21,6 +21,11 @@ class Folder:
         self._system = self._new_path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.root = root.rstrip("/")
 
+    @property
+    def is_local(self) -> bool:
+        """Whether this is a ``file:`` path, on a disk or a mounted share."""
+        return self._system.getUri().getScheme() == "file"
+
     def is_same(self, other: Folder) -> bool:
         return self._system.makeQualified(self._at("")).equals(other._system.makeQualified(other._at("")))
 
@@ -69,7 +74,7 @@ class Folder:
     def claim(self, name: str, text: str) -> bool:
         """Make a small file appear whole, unless the name is taken. Of several who try at once, one succeeds."""
         draft = f"{name.rpartition('/')[0]}/_{uuid.uuid4().hex}"
-        if self._system.getUri().getScheme() != "file":
+        if not self.is_local:
             self.write_text(draft, text)
             claimed = not self.exists(name) and self._system.rename(self._at(draft), self._at(name))
             self._system.delete(self._at(draft), False)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlens.session import TemporarySetting
 from ledgerlens.sources.commits import COMMITS
 from ledgerlens.sources.landing import stream_landed
 from ledgerlens.sources.store import Store
@@ -20,6 +22,11 @@ DEFAULT_INTERVAL_SECONDS = 5.0
 COMPACTION_BATCHES = 30
 
 _MOST_COMMITS_PER_BATCH = 1000
+# On a ``file:`` path, Spark's default way to write checkpoints starts dozens of shell processes for every batch.
+_LOCAL_CHECKPOINTS = TemporarySetting(
+    "spark.sql.streaming.checkpointFileManagerClass",
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager",
+)
 
 
 def start_stream(
@@ -38,7 +45,8 @@ def start_stream(
 
     trigger = {"availableNow": True} if interval is None else {"processingTime": f"{int(interval * 1000)} milliseconds"}
     writer = stream.writeStream.foreachBatch(load_once).trigger(**trigger)
-    return writer.option("checkpointLocation", store.folder.path(f"checkpoints/{name}")).start()
+    with _LOCAL_CHECKPOINTS.applied(stream.sparkSession) if store.folder.is_local else nullcontext():
+        return writer.option("checkpointLocation", store.folder.path(f"checkpoints/{name}")).start()
 
 
 def follow(

@@ -79,6 +79,14 @@ def test_transactions_may_arrive_before_their_block(spark, store, tmp_path):
     assert catch_up(view, source, store).collect() == [(100, True, 2, 2, True)]
 
 
+def test_a_view_leaves_the_settings_of_its_session_as_they_were(strained, tmp_path):
+    source, target = Store(strained, str(tmp_path)), Store(strained, str(tmp_path / "views"))
+    land(tmp_path, COLLECTION_STATE, [{}])
+    settings = strained.conf.getAll
+    assert catch_up(views.CurrentState(), source, target).count() == 1
+    assert strained.conf.getAll == settings
+
+
 def test_following_a_store_skips_failed_attempts_and_rewrites(spark, store, tmp_path):
     target, view = Store(spark, str(tmp_path / "views")), views.HourlyRollup()
     block = {SOLANA_BLOCKS: frame(spark, SOLANA_BLOCKS, {"transaction_count": 3})}
