@@ -1,33 +1,33 @@
 """Interleaving sources to target weights by proportionate-fair (Pfair) scheduling.
 
 Each source is shuffled and cut into blocks, and the mixture takes one block per time slot. With a share ``w``, block
-``k`` is released at slot ``floor(k / w)`` and is due before slot ``ceil((k + 1) / w)``. Always taking the released
-block with the earliest deadline meets every deadline, so after any number of slots each source is less than one block
-from its share (Baruah et al., "Proportionate progress", 1996).
+``k`` is released at slot ``floor(k / w)`` and is taken before slot ``ceil((k + 1) / w)``, so after any number of slots
+each source is less than one block from its share.
 
-Weights are whole numbers, so the schedule repeats after as many slots as they add up to. One period is worked out and
-joined to the rows, which places any number of blocks without going through them in sequence.
+The schedule is worked out from the weights alone and joined to the rows. Sources that a table gives the same weight
+take turns within one stream, which keeps each block between its own release and deadline. So only the distinct weights
+have to fit in memory, however many sources there are.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from ledgerlens.distributed.joins import lookup_join
 from ledgerlens.llm.frames import unpacked
-from ledgerlens.llm.shuffling import drawn, in_drawn_order
+from ledgerlens.llm.pfair import deadline_of, schedule
+from ledgerlens.llm.shuffling import drawn, in_drawn_order, seeded_fraction, with_running_size
 from ledgerlens.sources.scratch import snapshot
 
 MAX_PERIOD = 100_000
-_PARTS = 10_000
+_WEIGHT_PER_ROW = 2**20
 _TIMES = ("release", "deadline", "time_slot")
 
 
@@ -44,52 +44,21 @@ class Mixture:
             raise ValueError(f"weights must not be negative, and must add up to between 1 and {MAX_PERIOD}")
 
 
-class Turn(NamedTuple):
-    """When a stream's block number ``turn`` is taken within a period."""
-
-    stream: int
-    turn: int
-    release: int
-    deadline: int
-    time_slot: int
-
-
-def earliest_deadline_first(weights: Sequence[int]) -> Iterator[Turn]:
-    """One period of the schedule. Of equal deadlines, the earlier stream's goes first."""
-    period = sum(weights)
-    unreleased = [(0, stream, 0) for stream, weight in enumerate(weights) if weight]
-    ready: list[tuple[int, int, int, int]] = []
-    for now in range(period):
-        while unreleased and unreleased[0][0] <= now:
-            release, stream, turn = heapq.heappop(unreleased)
-            heapq.heappush(ready, (math.ceil((turn + 1) * period / weights[stream]), stream, turn, release))
-        deadline, stream, turn, release = heapq.heappop(ready)
-        heapq.heappush(unreleased, ((turn + 1) * period // weights[stream], stream, turn + 1))
-        yield Turn(stream, turn, release, deadline, now)
-
-
-def tempered_mixture(rows: DataFrame, exponent: float = 0.7, max_boost: float = 2, source: str = "source") -> Mixture:
-    """Weights that follow each source's row count raised to the exponent, which damps the largest sources.
+def tempered_mixture(rows: DataFrame, exponent: float = 0.7, max_boost: float = 2, source: str = "source") -> DataFrame:
+    """Each ``source`` with a ``weight`` that follows its row count raised to the exponent, which damps the largest.
 
     No source's rows are favoured more than ``max_boost`` times over the largest one's, so a tiny source cannot cut the
-    mixture short. Sources below a ten-thousandth of the weight go together as ``other``, which bounds the named ones.
+    mixture short. Every source has a weight of its own, true to a millionth of a row in a corpus of any size.
     """
     counts = snapshot(rows.groupBy(F.col(source).cast("string").alias("source")).count()).rows
-    largest = counts.agg(F.max("count")).first()[0]
-    if largest is None:
-        return Mixture({}, other=1)
+    largest = counts.agg(F.max("count")).first()[0] or 0
     mass = F.col("count") * F.least(F.pow(largest / F.col("count"), 1 - exponent), F.lit(max_boost))
-    # Summing decimals gives the same total in any order.
-    total = float(counts.agg(F.sum(mass.cast("decimal(28, 6)"))).first()[0])
-    parts = counts.select("source", (mass / total * _PARTS).alias("parts"))
-    named = sorted(parts.where("parts >= 1").collect(), key=lambda row: (row.source is None, row.source))
-    other = math.ceil(round(_PARTS - sum(row.parts for row in named), 2))
-    return Mixture({row.source: math.floor(round(row.parts, 2)) for row in named}, max(other, 0))
+    return counts.select("source", F.round(mass * _WEIGHT_PER_ROW).cast("bigint").alias("weight"))
 
 
 def mix_sources(
     rows: DataFrame,
-    mixture: Mixture,
+    mixture: Mixture | DataFrame,
     block_size: int = 1,
     size: Column | None = None,
     seed: int = 0,
@@ -99,6 +68,8 @@ def mix_sources(
     """Add each row's ``block`` within its source, that block's ``release``, ``deadline`` and ``time_slot``, the
     source's ``target_weight`` as a share, and ``in_mixture``.
 
+    The weights are a `Mixture`, or a table that names each ``source`` once, with a whole-number ``weight`` of any size.
+
     A block holds ``block_size`` rows or, given a ``size`` such as a token count, the rows that begin within so many
     units. Reading the rows by time slot gives the mixture. It ends at the first slot that a named source has no block
     left for; later rows keep their slots, but are not ``in_mixture``. The slots of a named source with no rows at all,
@@ -108,57 +79,90 @@ def mix_sources(
     Null, empty and equal texts, null ids and repeated rows are all scheduled like any others.
     """
     units = F.lit(1) if size is None else F.greatest(size.cast("bigint"), F.lit(0))
-    keyed = drawn(rows, id_column, seed, source=F.col(source).cast("string"), units=units)
+    keyed = drawn(rows, id_column, seed, origin=_origin(source), units=units)
     return unpacked(_scheduled(keyed, mixture, block_size), "block", *_TIMES, "target_weight", "in_mixture")
 
 
 def take_mixture(
-    rows: DataFrame, mixture: Mixture, seed: int = 0, source: str = "source", id_column: str = "doc_id"
+    rows: DataFrame, mixture: Mixture | DataFrame, seed: int = 0, source: str = "source", id_column: str = "doc_id"
 ) -> DataFrame:
     """The rows that `mix_sources` puts ``in_mixture``, as they are. Rows that share an id each count by themselves.
 
     Only the ids are scheduled. That tells how far into its shuffled order each source gets, so no text has to move.
     """
-    name = F.col(source).cast("string")
-    # Structs are equal even if the source is null.
-    keyed = drawn(rows, id_column, seed, source=name, origin=F.struct(name.alias("source")), units=F.lit(1))
+    keyed = drawn(rows, id_column, seed, origin=_origin(source), units=F.lit(1))
     taken = _scheduled(keyed.drop("row"), mixture, block_size=1).where("in_mixture")
     reached = taken.groupBy("origin").agg(F.max("draw").alias("reached"))
     return unpacked(lookup_join(keyed, reached, ["origin"]).where("draw <= reached"))
 
 
-def _scheduled(rows: DataFrame, mixture: Mixture, block_size: int) -> DataFrame:
-    """Add the columns of `mix_sources` to rows from `drawn` that have a ``source`` and a number of ``units``."""
-    spark = rows.sparkSession
-    weights = [*mixture.weights.values(), mixture.other]
-    period, other = sum(weights), len(mixture.weights)
-    turns = list(earliest_deadline_first(weights))
-    names = pa.table({"name": pa.array(mixture.weights, pa.string()), "named": pa.array(range(other), pa.int64())})
-    # `Mixture` bounds both of the tables that are broadcast.
-    schedule = pa.Table.from_pylist([turn._asdict() | {"weight": weights[turn.stream]} for turn in turns])
-    named = rows.join(F.broadcast(spark.createDataFrame(names)), F.expr("source <=> name"), "left")
-    streams = named.selectExpr(*rows.columns, f"nvl(named, {other}) AS stream")
-    totals = streams.where(F.col("stream") != other).groupBy("stream").agg(F.sum("units")).collect()
-    end = _first_empty_slot(turns, weights, {stream: -(-total // block_size) for stream, total in totals})
-
-    blocks = in_drawn_order(streams, "stream", F.col("units")).withColumn("block", F.expr(f"before DIV {block_size}"))
-    own_weight = F.get(F.from_json(F.lit(str(weights)), "array<bigint>"), F.col("stream").cast("int"))
-    placed = blocks.withColumn("turn", F.try_mod("block", own_weight)).join(
-        F.broadcast(spark.createDataFrame(schedule)), ["stream", "turn"], "left"
-    )
-    return placed.withColumns({name: F.expr(f"block DIV weight * {period} + {name}") for name in _TIMES}).withColumns({
-        "target_weight": F.coalesce(F.col("weight") / period, F.lit(0.0)),
-        "in_mixture": F.coalesce(F.col("time_slot") < end, F.lit(False)),
+def _origin(source: str) -> Column:
+    """Structs are equal even if the source is null."""
+    return F.struct(F.col(source).cast("string").alias("source")).alias("origin")
+
+
+def _scheduled(rows: DataFrame, mixture: Mixture | DataFrame, block_size: int) -> DataFrame:
+    """Add the columns of `mix_sources` to rows from `drawn` that have an ``origin`` and a number of ``units``."""
+    queued, streams = _in_streams(rows, mixture)
+    period = sum(streams.values())
+    # A source's blocks are every so-manyth turn of its stream.
+    number = "(block * members + member)"
+    queues = queued.where("weight > 0").groupBy("stream", "member", "members", "weight", "is_named")
+    after_last = snapshot(queues.agg(F.expr(f"(sum(units) + {block_size - 1}) DIV {block_size} AS block"))).rows
+    needed = after_last.groupBy("stream").agg(F.expr(f"max({number})")).collect()
+    slots = max((deadline_of(turn, streams[stream], period) for stream, turn in needed), default=0)
+    # The schedule repeats after as many slots as the weights add up to.
+    turns = snapshot(schedule(rows.sparkSession, streams, min(slots, period)))
+
+    def timed(blocks: DataFrame) -> DataFrame:
+        numbered, keys = blocks.withColumn("turn", F.expr(f"{number} % (weight * members)")), ["stream", "turn"]
+        if slots > period:
+            placed = lookup_join(numbered, turns, keys, "left")
+        else:
+            # There is a turn for every block, so the turns must not be broadcast.
+            placed = numbered.join(turns.rows.hint("merge"), keys, "left")
+        return placed.withColumns({
+            "release": F.expr(f"CAST(block AS decimal(19)) * {period} DIV weight"),
+            "deadline": F.expr(f"(CAST(block + 1 AS decimal(19)) * {period} - 1) DIV weight + 1"),
+            "time_slot": F.expr(f"block DIV weight * {period} + time_slot"),
+        })
+
+    end = timed(after_last.where("is_named")).agg(F.min("time_slot")).first()[0]
+    blocks = in_drawn_order(queued, "queue", F.col("units")).withColumn("block", F.expr(f"before DIV {block_size}"))
+    return timed(blocks).withColumns({
+        "target_weight": F.coalesce(F.try_divide("weight", F.lit(period)), F.lit(0.0)),
+        "in_mixture": F.coalesce(F.col("time_slot") < (math.inf if end is None else end), F.lit(False)),
     })
 
 
-def _first_empty_slot(turns: Sequence[Turn], weights: Sequence[int], blocks: Mapping[int, int]) -> float:
-    """The earliest slot that belongs to the block after a stream's last."""
-    return min(
-        (
-            blocks[turn.stream] // weights[turn.stream] * len(turns) + turn.time_slot
-            for turn in turns
-            if blocks.get(turn.stream) and turn.turn == blocks[turn.stream] % weights[turn.stream]
-        ),
-        default=math.inf,
-    )
+def _in_streams(rows: DataFrame, mixture: Mixture | DataFrame) -> tuple[DataFrame, dict[int, int]]:
+    """The rows with the ``queue`` that they are shuffled in, and the weight of each stream.
+
+    A queue is number ``member`` of the ``members`` of its ``stream``. It has a positive ``weight`` or none, and
+    ``is_named`` unless it holds the other sources.
+    """
+    if isinstance(mixture, Mixture):
+        other = len(mixture.weights)
+        names = pa.table({
+            "name": pa.array(mixture.weights, pa.string()),
+            "named": pa.array(range(other), pa.int64()),
+            "own": pa.array(mixture.weights.values(), pa.int64()),
+        })
+        lookup = F.broadcast(rows.sparkSession.createDataFrame(names))
+        queued = rows.join(lookup, F.expr("origin.source <=> name"), "left").selectExpr(
+            *rows.columns,
+            *(f"nvl(named, {other}) AS {name}" for name in ("queue", "stream")),
+            f"nullif(nvl(own, {mixture.other}), 0) AS weight",
+            "0L AS member",
+            "1L AS members",
+            "named IS NOT NULL AS is_named",
+        )
+        return queued, dict(enumerate([*mixture.weights.values(), mixture.other]))
+    if not isinstance(mixture.schema["weight"].dataType, IntegralType):
+        raise ValueError("weights must be whole numbers")
+    sources = mixture.select(_origin("source"), "weight", seeded_fraction(0, "source").alias("fraction"))
+    ranked = with_running_size(sources.where("weight > 0"), ["weight"], "origin", F.lit(1))
+    table = snapshot(ranked.selectExpr("origin", "weight", "weight AS stream", "before AS member", "total AS members"))
+    streams = table.rows.where("member = 0").selectExpr("stream", "weight * members").collect()
+    queued = lookup_join(rows, table, ["origin"], "left").selectExpr("*", "origin.source AS queue", "true AS is_named")
+    return queued, dict(sorted(streams))

@@ -8,7 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.mixing import Mixture, earliest_deadline_first, mix_sources, take_mixture, tempered_mixture
+from ledgerlens.llm.mixing import Mixture, mix_sources, take_mixture, tempered_mixture
+from ledgerlens.llm.pfair import backlog_lows, earliest_deadline_first
 from tests.llm import corpora
 from tests.rows import values
 
@@ -33,6 +34,15 @@ def test_every_block_runs_within_its_window_and_no_source_is_a_block_off(weights
     assert_fair([turn.stream for turn in turns] * 2, dict(enumerate(weights)))
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.integers(0, 30) | st.integers(0, 3000), min_size=1, max_size=30).filter(any), st.integers(1, 60))
+def test_stretches_worked_out_apart_give_the_same_schedule(weights, length):
+    stretches = [range(start, start + length) for start in range(0, 300, length)]
+    lows = [low for stretch in stretches for low in backlog_lows(weights, stretch)]
+    apart = [turn for stretch in stretches for turn in earliest_deadline_first(weights, stretch, lows)]
+    assert apart == list(earliest_deadline_first(weights, range(stretches[-1].stop)))
+
+
 def test_the_mixture_is_fair_and_gapless_until_a_source_runs_out(strained):
     weights = {"web": 5, "code": 3, None: 2}
     rows = from_sources(strained, web=300, code=31, null=100, unwanted=4)
@@ -79,11 +89,47 @@ def test_blocks_can_be_measured_in_characters(spark):
 def test_tempering_damps_a_large_source_and_a_tiny_one_does_not_end_the_mixture(spark):
     rows = from_sources(spark, large=30_000, small=1000, tiny=1)
     mixture = tempered_mixture(rows)
-    assert mixture == Mixture({"large": 9374, "small": 624}, other=1)
+    weights = dict(mixture.collect())
+    assert {name: own / weights["tiny"] for name, own in weights.items()} == {"large": 15_000, "small": 1000, "tiny": 1}
     kept = dict(mix_sources(rows, mixture).where("in_mixture").groupBy("source").count().collect())
     assert kept == {"large": pytest.approx(15_000, rel=0.01), "small": 1000, "tiny": 1}
 
 
+def test_a_source_with_under_two_ten_thousandths_of_the_weight_is_kept_whole(spark):
+    rows = from_sources(spark, large=95_000, medium=5000, small=10)
+    kept = dict(take_mixture(rows, tempered_mixture(rows)).groupBy("source").count().collect())
+    assert kept == {"large": pytest.approx(47_500, abs=10), "medium": 5000, "small": 10}
+
+
+def test_thousands_of_small_sources_each_stay_within_a_block_of_their_share(spark):
+    sizes = {"large": 30_000, "null": 9000} | {f"small-{n}": 1 + n % 20 for n in range(3000)}
+    masses = {name: size * min((30_000 / size) ** 0.3, 2) for name, size in sizes.items()}
+    total, rows, taken = sum(masses.values()), from_sources(spark, **sizes), Counter()
+    mixed = sorted(mix_sources(rows, tempered_mixture(rows)).collect(), key=lambda row: row.time_slot)
+    assert len({row.time_slot for row in mixed}) == sum(sizes.values())
+    assert all(row.release <= row.time_slot < row.deadline for row in mixed)
+    for slot, row in enumerate(row for row in mixed if row.in_mixture):
+        name = row.source or "null"
+        assert row.time_slot == slot
+        assert slot * masses[name] / total - 1 < taken[name] < (slot + 1) * masses[name] / total
+        taken[name] += 1
+    assert all(abs(taken[name] - taken.total() * mass / total) < 1 for name, mass in masses.items())
+    assert all(taken[name] == size for name, size in sizes.items() if name.startswith("small"))
+
+
+def test_a_table_of_weights_may_have_equal_ones_and_leave_sources_out(strained):
+    weights = {"a": 2, None: 2, "b": 3}
+    table = strained.createDataFrame([*weights.items(), ("unwanted", 0)], "source string, weight int")
+    rows = from_sources(strained, a=40, null=10, b=40, unwanted=2, unlisted=2)
+    mixed = mix_sources(rows, table).collect()
+    taken = sorted((row.time_slot, row.source) for row in mixed if row.in_mixture)
+    assert [slot for slot, _ in taken] == list(range(len(taken)))
+    assert_fair([*(source for _, source in taken), None], weights)
+    assert Counter(row.source for row in mixed if row.time_slot is None) == {"unwanted": 2, "unlisted": 2}
+    with pytest.raises(ValueError, match="weights must"):
+        mix_sources(rows, table.withColumn("weight", F.lit(0.5)))
+
+
 def test_odd_and_repeated_rows_get_a_slot_each(spark):
     odd = [(None, None, None, None)] * 2 + [(1, "", "en", "")] * 2 + [(1, "long " * 400_000, "en", "")]
     rows = corpora.with_clashing_columns(corpora.table(spark, "documents", odd))
