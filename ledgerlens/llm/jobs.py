@@ -13,7 +13,7 @@ from ledgerlens.llm.mixing import mix_sources, tempered_mixture
 from ledgerlens.llm.near_duplicates import group_near_duplicates
 from ledgerlens.llm.quality_ranker import fit_quality_ranker
 from ledgerlens.llm.quality_rules import fit_quality_rules
-from ledgerlens.llm.sharding import assign_shards
+from ledgerlens.llm.sharding import assign_shards, write_shards
 from ledgerlens.llm.shingles import Similarity
 from ledgerlens.llm.tables import in_fold, read_table, read_texts
 from ledgerlens.llm.text_statistics import stored_statistics
@@ -56,16 +56,22 @@ def mixture_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(documents, tempered_mixture(documents))
 
 
-def shard_assignment(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
-    """Put every document into a shard. The law is ``rows``: counts are at most one apart, so shards cannot grow."""
-    digests = read_table(spark, data_dir, "documents").select(
+def shard_assignment(spark: SparkSession, data_dir: str, shards: int = SHARDS, out_dir: str | None = None) -> DataFrame:
+    """Write the documents to shards, and describe each one as it is read back.
+
+    The law is ``rows``: counts are at most one apart, so shards cannot grow.
+    """
+    path = out_dir or work_folder(spark, "shards")
+    assigned = assign_shards(read_table(spark, data_dir, "documents"), shards)
+    write_shards(assigned, path)
+    return spark.read.schema(assigned.schema).parquet(path).select(
         "doc_id",
-        "source",
         (F.octet_length(utf8("text")).cast("bigint") + _ID_BYTES).alias("size"),
         F.crc32(utf8("text")).alias("text_crc32"),
-    )
-    return assign_shards(digests, shards).selectExpr(
-        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
 
 

@@ -89,3 +89,19 @@ def test_the_job_digests_each_text(spark, tmp_path):
     assert values(assigned, "doc_id", "size", "text_crc32", "law", "grown_shard") == [
         (doc_id, len(text) + 8, zlib.crc32(text), "rows", None) for doc_id, text in enumerate(encoded)
     ]
+
+
+def test_the_job_describes_the_texts_in_the_shards_that_it_wrote(spark, tmp_path):
+    assigned = jobs.shard_assignment(spark, corpora.write_corpus(tmp_path, documents=enumerate(corpora.ODD_TEXTS)), 3)
+    files = [file.removeprefix("file://") for file in assigned.inputFiles()]
+    assert files and all("/shard=" in file for file in files)
+    written = sorted(pq.read_table(files, partitioning="hive").to_pylist(), key=lambda row: row["doc_id"])
+    assert [row["text"] for row in written] == list(corpora.ODD_TEXTS)
+    assert values(assigned, "doc_id", "shard", "slot", "text_crc32") == [
+        (row["doc_id"], row["shard"], row["slot"], zlib.crc32((row["text"] or "").encode())) for row in written
+    ]
+
+
+def test_assigning_shards_needs_no_python_nor_any_cross_join(spark, sample_dir):
+    plan = plan_of(assign_shards(read_table(spark, sample_dir, "documents"), 24), "simple")
+    assert not any(step in plan for step in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
