@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.decontamination import find_leaks
+from ledgerlens.llm.exact_duplicates import group_exact_duplicates
 from ledgerlens.llm.language_id import fit_language_model, identify_languages
 from ledgerlens.llm.licenses import BASE, scan_licenses
 from ledgerlens.llm.link_graph import rate_hosts
@@ -18,10 +22,14 @@ from ledgerlens.llm.shingles import Similarity
 from ledgerlens.llm.tables import in_fold, read_table, read_texts
 from ledgerlens.llm.text_statistics import stored_statistics
 from ledgerlens.llm.texts import utf8
+from ledgerlens.llm.token_alignment import align_tokens, count_linked_pairs, score_links
 from ledgerlens.llm.url_filter import ALLOW, BLOCK, UrlRule, host_edges, judge_urls, seeds_by_name
+from ledgerlens.llm.vocabularies import TokenizerFile
 from ledgerlens.llm.warc_reader import read_warc
 from ledgerlens.llm.warc_writer import PAGE_ID, REFERS_TO_PAGE_ID, ArchiveLayout, write_warc
-from ledgerlens.sources.scratch import work_folder
+from ledgerlens.llm.whitening import exact_deviation, fit_whitening, quantised
+from ledgerlens.sources.parquet import QUICK, write_parquet
+from ledgerlens.sources.scratch import snapshot, work_folder
 
 URL_RULES = (
     UrlRule(ALLOW, "org", "/"),
@@ -34,6 +42,8 @@ TRUSTED_DOMAINS = ("edu", "gov", "org")
 BLOCKED_HOST_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam", "xxx")
 SHARDS = 24
 ARCHIVE_LAYOUT = ArchiveLayout(segment_bytes=8192)
+EMBEDDING_STEPS = 256
+TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 _ID_BYTES = 8
 
@@ -151,3 +161,51 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranker.score(statistics).select(
         "doc_id", held_out.alias("held_out"), "score", F.col("kept").cast("int").alias("predicted")
     )
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose texts differ in white space at most, and keep the first of each group."""
+    return group_exact_duplicates(read_texts(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 4) -> DataFrame:
+    """Whiten the embeddings in steps of 1/256, fitted to each distinct one once. There is a row per component.
+
+    ``n`` counts the fitted vectors, ``deviation`` is n² times a vector's squared distance from their mean, and
+    ``identity_error`` tells how far the covariance of the whitened ones is from the identity.
+    """
+    vectors = quantised(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"), EMBEDDING_STEPS)
+    fitted = snapshot(vectors.select("embedding").distinct()).rows
+    whitening = fit_whitening(fitted, components)
+    whitened = whitening.whiten(vectors.withColumn("deviation", exact_deviation(fitted)))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        F.expr("place + 1 AS component"),
+        F.lit(whitening.count).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(whitening.explained).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(whitening.identity_error(fitted)).alias("identity_error"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align every document's tokens under two tokenizers, and tell how usual its links are in the whole corpus.
+
+    The `TOKENIZER_FILES` lie in ``tokenizer_dir``, by default the folder that the variable ``TOKENIZER_DIR`` names.
+    """
+    files = (TokenizerFile.read(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)) for name in TOKENIZER_FILES)
+    summaries = align_tokens(read_texts(spark, data_dir, "documents").select("doc_id", "text"), *files).selectExpr(
+        "doc_id",
+        "bigint(array_size(a_ids)) AS n_a",
+        "bigint(array_size(b_ids)) AS n_b",
+        "bigint(array_size(a_ends)) AS n_groups",
+        "if(groups = '', '', sha2(groups, 256)) AS groups_sha256",
+        "links",
+    )
+    path = work_folder(spark, "alignment")
+    write_parquet(summaries, path, QUICK)
+    aligned = spark.read.schema(summaries.schema).parquet(path)
+    return score_links(aligned, count_linked_pairs(aligned)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )

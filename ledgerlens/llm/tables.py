@@ -4,6 +4,7 @@
 - ``labels``: doc_id, and quality, which is 1 for a good document and 0 for a bad one
 - ``pages``: page_id, url, html
 - ``benchmark``: item_id, text
+- ``embeddings``: vec_id, embedding
 """
 
 from __future__ import annotations
