@@ -31,6 +31,20 @@ def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute the rows, and tell how many all the shuffles of their plan wrote."""
+
+    def written(step) -> int:
+        kind = step.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return written(step.executedPlan() if kind == "AdaptiveSparkPlanExec" else step.plan())
+        own = step.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(written(step.children().apply(place)) for place in range(step.children().size()))
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
 def _comparable(value: object) -> object:
     if isinstance(value, datetime):
         return round(value.timestamp() * 10**6)
