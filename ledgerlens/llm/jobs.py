@@ -51,12 +51,7 @@ _ID_BYTES = 8
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the URL rules, or else by the trust and distrust that links give its host."""
     pages = read_table(spark, data_dir, "pages")
-    return verdicts_over_links(pages, host_edges(pages))
-
-
-def verdicts_over_links(pages: DataFrame, edges: DataFrame) -> DataFrame:
-    """As `url_verdicts`, with a host graph that may come from a wider crawl than the pages to be judged."""
-    hosts = rate_hosts(edges, seeds_by_name(pages, TRUSTED_DOMAINS, BLOCKED_HOST_WORDS))
+    hosts = rate_hosts(host_edges(pages), seeds_by_name(pages, TRUSTED_DOMAINS, BLOCKED_HOST_WORDS))
     return judge_urls(pages.select("page_id", "url"), URL_RULES, hosts).drop("url")
 
 

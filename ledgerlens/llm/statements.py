@@ -108,3 +108,30 @@ FROM reached
 JOIN sizes USING (doc_id)
 GROUP BY doc_id
 """
+
+EXACT_DUPLICATE_GROUPS = r"""
+SELECT doc_id, min(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size,
+    doc_id = min(doc_id) OVER equal AS kept, sha256(spaced) AS text_sha256
+FROM (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS spaced FROM documents)
+WINDOW equal AS (PARTITION BY spaced)
+"""
+
+EMBEDDING_DEVIATIONS = """
+WITH quantised AS (
+    SELECT vec_id, [floor(256 * entry::DOUBLE)::BIGINT FOR entry IN embedding] AS x
+    FROM embeddings
+    WHERE len([1 FOR entry IN embedding IF isfinite(entry)]) = len(embedding)
+),
+totals AS (
+    SELECT dimension, count(*) AS n, sum(entry) AS total
+    FROM (SELECT unnest(x) AS entry, unnest(range(len(x))) AS dimension FROM (SELECT DISTINCT x FROM quantised))
+    GROUP BY dimension
+),
+deviations AS (
+    SELECT vec_id, n, sum((n * entry - total) * (n * entry - total))::BIGINT AS deviation
+    FROM (SELECT vec_id, unnest(x) AS entry, unnest(range(len(x))) AS dimension FROM quantised)
+    JOIN totals USING (dimension)
+    GROUP BY vec_id, n
+)
+SELECT vec_id, unnest([1, 2, 3, 4]) AS component, n, deviation FROM deviations
+"""

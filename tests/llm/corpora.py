@@ -19,6 +19,7 @@ SCHEMAS = {
     "labels": pa.schema({"doc_id": pa.int64(), "quality": pa.int32()}),
     "pages": pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}),
     "benchmark": pa.schema({"item_id": pa.int64(), "text": pa.string()}),
+    "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())}),
 }
 ODD_TEXTS = (None, "", " \t\r\n\x0b\x0c", "12 345 ---", "one", "É\u00a0é 𝄞\x00 \x1c İß\u2028x", "a\n\na\n \n \na\r\na")
 # Names that the operators use for their own working columns, and some that are hard to quote.
@@ -39,7 +40,7 @@ def documents(spark: SparkSession, texts: Iterable[str | None] = ()) -> DataFram
 
 
 def write_corpus(folder: Path, **contents: Iterable[Sequence]) -> str:
-    """A folder with all four tables; those that are not given are empty."""
+    """A folder with all tables; those that are not given are empty."""
     for name in SCHEMAS:
         pq.write_table(arrow_rows(name, contents.get(name, ())), folder / f"{name}.parquet")
     return str(folder)

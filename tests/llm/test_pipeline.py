@@ -11,14 +11,17 @@ from tests.comparing import plan_of
 from tests.llm import corpora
 from tests.rows import values
 
-NATIVE_JOBS = [jobs.url_verdicts, jobs.mixture_schedule, jobs.shard_assignment, jobs.benchmark_leaks]
+NATIVE_JOBS = [jobs.url_verdicts, jobs.shard_assignment, jobs.benchmark_leaks, jobs.exact_duplicate_groups]
 OTHER_JOBS = [
+    jobs.mixture_schedule,
     jobs.archive_round_trip,
     jobs.rule_verdicts,
     jobs.document_languages,
     jobs.near_duplicate_groups,
     jobs.license_labels,
     jobs.quality_scores,
+    jobs.whitened_embeddings,
+    jobs.tokenizer_alignment,
     corpus_pipeline.run,
 ]
 
