@@ -1,5 +1,7 @@
 """From landed API responses to block and transaction tables."""
 
+from collections.abc import Collection
+
 from ledgerlens.ingest.bitcoin import Bitcoin
 from ledgerlens.ingest.chain import Chain
 from ledgerlens.ingest.ethereum import Ethereum
@@ -10,4 +12,10 @@ SOLANA = Solana()
 ETHEREUM = Ethereum()
 CHAINS = (BITCOIN, SOLANA, ETHEREUM)
 
-__all__ = ["BITCOIN", "CHAINS", "ETHEREUM", "SOLANA", "Chain"]
+__all__ = ["BITCOIN", "CHAINS", "ETHEREUM", "SOLANA", "Chain", "chains_named"]
+
+
+def chains_named(names: Collection[str]) -> tuple[Chain, ...]:
+    if unknown := set(names).difference(chain.name for chain in CHAINS):
+        raise ValueError(f"there is no chain called {min(unknown)!r}")
+    return tuple(chain for chain in CHAINS if chain.name in names)

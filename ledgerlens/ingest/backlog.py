@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.numbers import wide_sum
 from ledgerlens.ingest.chain import Chain
-from ledgerlens.ingest.loader import load_responses
+from ledgerlens.ingest.loader import Loader
 from ledgerlens.ingest.reading import batch_bytes
 from ledgerlens.sources.store import Store, unique_batch
 
@@ -26,8 +26,9 @@ def load_backlog(chain: Chain, responses: DataFrame, size_bytes: int, store: Sto
     """
     ranges = math.ceil(size_bytes / batch_bytes(store.spark))
     batches = _cycle_ranges(chain, responses, ranges) if ranges > 1 else [(unique_batch(chain.name), responses)]
+    loader = Loader(chain, store, sample)
     for batch, rows in batches:
-        load_responses(chain, rows, store, batch, sample)
+        loader.load(rows, batch)
 
 
 def _cycle_ranges(chain: Chain, responses: DataFrame, ranges: int) -> Iterator[tuple[str, DataFrame]]:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import computed_once
 from ledgerlens.functions.json_bodies import has_fields, parse_body
 from ledgerlens.functions.times import is_epoch_second, whole_second
-from ledgerlens.ingest.chain import ORIGIN, OWN_ORIGIN, Chain
+from ledgerlens.ingest.chain import OWN_ORIGIN, Chain, leading
+from ledgerlens.sources.retractions import ORIGIN
 from ledgerlens.sources.tables import BITCOIN_BLOCKS, BITCOIN_RESPONSES, BITCOIN_TRANSACTIONS
 
 # The payload of each kind of response that answers in JSON. Inputs and outputs are only counted.
@@ -59,18 +59,7 @@ _TRANSACTION = """struct(
 )"""
 _BLOCK_COLUMNS = (*(name for name in BITCOIN_BLOCKS.columns if name != "source"), *ORIGIN)
 _TRANSACTION_COLUMNS = ("tx_hash", "size", "weight", "fee", "input_count", "output_count")
-
-# Sorted together, an id's bodies come latest first and are followed by its places in the list. So the first body and
-# the first place are neighbours, and a block of any size is matched without comparing every id with every body.
-_BODIES_AND_PLACES = """sort_array(concat(
-    transform(bodies, body -> struct(body.key, false AS listed, ~body.response_id AS place, body.tx)),
-    transform(ids, (id, index) -> struct(id AS key, true AS listed, bigint(index) AS place, NULL AS tx))
-))"""
-_MATCHED = """array_compact(transform(entries, (entry, index) -> if(
-    NOT entry.listed AND get(entries, index + 1).listed AND get(entries, index + 1).key = entry.key,
-    struct(int(get(entries, index + 1).place) AS tx_index, ~entry.place AS body_id, entry.tx),
-    NULL
-)))"""
+_REQUEST_KEY = ["cycle_id", "request"]
 
 
 def _struct_type(columns: Sequence[str]) -> str:
@@ -78,10 +67,29 @@ def _struct_type(columns: Sequence[str]) -> str:
     return "struct<{}>".format(",".join(f"{name}:{kinds[name]}" for name in columns))
 
 
+def _request(kind: str, key: str, height: str = "NULL") -> str:
+    """SQL for what a response answers. Only a header is also told apart by its height."""
+    return f"struct({kind} AS kind, {key} AS key, bigint({height}) AS height) AS request"
+
+
+def _first_answers(decoded: DataFrame) -> DataFrame:
+    """The first usable ``answer`` to each ``request`` of each cycle. Every task keeps only one before the shuffle.
+
+    Headers, id lists and bodies are all taken from this one aggregate, so Spark shuffles and parses them once. The
+    answers grow with the input, and are never to be broadcast.
+    """
+    usable = decoded.where("kind IN ('block', 'txids', 'tx') AND cycle_id IS NOT NULL AND key IS NOT NULL").where(
+        "block IS NOT NULL OR listing IS NOT NULL OR tx IS NOT NULL"
+    )
+    by_request = usable.groupBy("cycle_id", F.expr(_request("kind", "key", "block.block_height")))
+    return by_request.agg(F.expr("min_by(struct(response_id, block, listing, tx), response_id) AS answer")).hint("merge")
+
+
 class Bitcoin(Chain):
     responses = BITCOIN_RESPONSES
     blocks = BITCOIN_BLOCKS
     transactions = BITCOIN_TRANSACTIONS
+    payloads = PAYLOADS
     contents = ("block", "listing", "tx")
     remembered = (
         "kind string",
@@ -94,7 +102,7 @@ class Bitcoin(Chain):
 
     def parse(self, responses: DataFrame, skim: bool = False) -> DataFrame:
         """Status 404 means not there yet. Any other status from 400, or a body that is not JSON, is a failure."""
-        typed = parse_body(responses, {} if skim else PAYLOADS, f"if({_HOLDS_JSON}, kind, NULL)", "fits")
+        typed = parse_body(responses, {} if skim else self.payloads, f"if({_HOLDS_JSON}, kind, NULL)", "fits")
         parsed = parse_body(typed, {}, f"if({_HOLDS_JSON} AND NOT fits, kind, NULL)", "is_other_json")
         return parsed.selectExpr("*", f"{_FAILURE} AS failure", "http_status <=> 404 AS absent")
 
@@ -119,39 +127,34 @@ class Bitcoin(Chain):
         )
 
     def offers(self, decoded: DataFrame) -> DataFrame:
-        """A header is held back unless its id list landed in the same cycle. Each id is matched with its body from that
-        cycle, or skipped alone. A cycle fetches one block, so its responses are few enough to meet in one row."""
-
-        def gathered(content: str, name: str) -> Column:
-            return F.expr(f"collect_set(if({content} IS NULL, NULL, struct(response_id, key, {content}))) AS {name}")
-
-        cycles = (
-            decoded.where("kind IN ('block', 'txids', 'tx')")
-            .groupBy("cycle_id")
-            .agg(gathered("block", "headers"), gathered("listing", "lists"), gathered("tx", "bodies"))
-        )
-        headers = cycles.selectExpr("lists", "bodies", "inline(headers)")
-        listed = computed_once(headers, ids="array_min(filter(lists, list -> list.key = key)).listing")
-        return (
-            listed.where("ids IS NOT NULL")
-            .selectExpr("response_id", "block", f"{_BODIES_AND_PLACES} AS entries")
-            .selectExpr("block.block_height AS position", "response_id", "block", f"{_MATCHED} AS listing")
-        )
-
-    def transaction_rows(self, accepted: DataFrame, limit: int | None = None) -> DataFrame:
-        listed = accepted.selectExpr("block", "inline(listing)")
-        return (listed if limit is None else listed.where(F.col("tx_index") < limit)).selectExpr(
-            "block.block_height",
+        """A header is held back unless its id list, which becomes its ``listing``, landed in the same cycle."""
+        answers = _first_answers(decoded)
+        own_list = _request("'txids'", "request.key")
+        headers = answers.where("answer.block IS NOT NULL").selectExpr("cycle_id", own_list, "answer.block")
+        lists = answers.where("answer.listing IS NOT NULL").selectExpr(*_REQUEST_KEY, "answer.listing")
+        listed = headers.join(lists, _REQUEST_KEY)
+        return listed.selectExpr("block.block_height AS position", "block.response_id", "block", "listing")
+
+    def transaction_rows(self, accepted: DataFrame, decoded: DataFrame, limit: int | None = None) -> DataFrame:
+        """Each id is joined to its body from the same cycle, or skipped alone. A repeated id has its first place."""
+        inherited = ["block_height", "block_hash", "timestamp", "collected_at", "response_id"]
+        blocks = accepted.selectExpr("block.*", "listing")
+        listed = blocks.selectExpr("cycle_id", *inherited, f"posexplode({leading('listing', limit)}) AS (tx_index, id)")
+        answers = _first_answers(decoded).where("answer.tx IS NOT NULL")
+        bodies = answers.selectExpr(*_REQUEST_KEY, "answer.response_id AS body_id", "answer.tx")
+        matched = listed.selectExpr("*", _request("'tx'", "id")).join(bodies, _REQUEST_KEY)
+        placed = matched.groupBy(*_REQUEST_KEY, *inherited, "body_id", "tx").agg(F.min("tx_index").alias("tx_index"))
+        return placed.selectExpr(
+            "block_height",
             "tx_index",
             "tx.tx_hash",
-            "block.block_hash",
+            "block_hash",
             "tx.* EXCEPT (tx_hash)",
-            "block.timestamp",
-            "block.collected_at",
-            "block.cycle_id",
-            "block.response_id",
-            "body_id",
+            "timestamp",
+            "collected_at",
+            *ORIGIN,
         )
 
     def tips(self, responses: DataFrame) -> DataFrame:
-        return responses.select(F.regexp_extract("body", r"\A\s*([0-9]+)\s*\z", 1).try_cast("bigint").alias("tip"))
+        digits = F.regexp_extract("body", r"\A\s*([0-9]+)\s*\z", 1)
+        return responses.select("cycle_id", digits.try_cast("bigint").alias("tip"))

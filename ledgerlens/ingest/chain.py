@@ -7,10 +7,9 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.sources.retractions import ORIGIN
 from ledgerlens.sources.tables import ChainTable, Table
 
-# Where a record comes from: its cycle, the response with its block, and the response with its own body.
-ORIGIN = ("cycle_id", "response_id", "body_id")
 OWN_ORIGIN = "cycle_id, response_id, response_id AS body_id"
 
 
@@ -52,12 +51,15 @@ class Chain(ABC):
         """
 
     @abstractmethod
-    def transaction_rows(self, accepted: DataFrame, limit: int | None = None) -> DataFrame:
-        """The accepted blocks' transactions with their `ORIGIN`; with a limit, only each block's leading ones."""
+    def transaction_rows(self, accepted: DataFrame, decoded: DataFrame, limit: int | None = None) -> DataFrame:
+        """The transactions of blocks that were accepted from ``decoded``, with their `ORIGIN`.
+
+        With a limit, only each block's leading ones.
+        """
 
     @abstractmethod
     def tips(self, responses: DataFrame) -> DataFrame:
-        """The ``tip`` that each of these responses reports, or null."""
+        """The ``cycle_id`` of each of these responses, and the ``tip`` that it reports, or null."""
 
     def outcomes(self, responses: DataFrame) -> DataFrame:
         """The responses with their ``outcome``: 'error', else 'absent' (not there yet), else 'ok'."""
@@ -111,7 +113,8 @@ class Chain(ABC):
 
     def normalize_transactions(self, responses: DataFrame, limit: int | None = None) -> DataFrame:
         """Typed transaction rows. A limit counts places in the block, so a skipped transaction is not replaced."""
-        return self.transaction_rows(self.accept(self.decode(responses)), limit).drop(*ORIGIN)
+        decoded = self.decode(responses)
+        return self.transaction_rows(self.accept(decoded), decoded, limit).drop(*ORIGIN)
 
 
 def leading(items: str, limit: int | None) -> str:

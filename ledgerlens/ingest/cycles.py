@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.distributed.frames import ChainFrames, across_chains, union_all
+from ledgerlens.distributed.sequences import with_earlier
 from ledgerlens.functions.numbers import estimated_percentiles, total
-from ledgerlens.functions.times import whole_second
+from ledgerlens.functions.times import HOUR, period_number, whole_second
 from ledgerlens.ingest.chain import Chain
+from ledgerlens.ingest.reading import decoded_once
+from ledgerlens.sources.scratch import snapshot
 from ledgerlens.sources.tables import QUARANTINE
 
 ResponseFrames = Mapping[Chain, DataFrame]
@@ -49,13 +52,20 @@ def quarantine_summary(frames: ResponseFrames) -> DataFrame:
     )
 
 
-def cycle_metrics(source: str, decoded: DataFrame, stored: Iterable[DataFrame]) -> DataFrame:
-    """One row per cycle, idle ones too: its start, duration and failure, and the ``stored`` records it gave."""
+def cycle_metrics(
+    source: str, decoded: DataFrame, stored: Iterable[DataFrame], retracted: Iterable[DataFrame] = ()
+) -> DataFrame:
+    """One row per cycle, idle ones too: its start, durations and failure, and its records ``stored`` less ``retracted``.
+
+    ``highest_position`` is the greatest ``position`` among those stored records that have such a column.
+    """
     message = F.when(F.col("fails_cycle"), F.concat_ws(": ", "kind", "reason", "error")).alias("message")
     responses = decoded.select("cycle_id", "response_id", "fetched_at", "duration_ms", message).distinct()
-    records = (rows.selectExpr("cycle_id", "1 AS records") for rows in stored)
+    signed = ((0, [responses.withColumn("position", F.lit(None).cast("bigint"))]), (1, stored), (-1, retracted))
+    counted = (rows.withColumn("records", F.lit(sign)) for sign, frames in signed for rows in frames)
+    needed = {*responses.columns, "position", "records"}
     cycles = (
-        union_all([responses.withColumn("records", F.lit(0)), *records])
+        union_all(rows.select(*sorted(needed.intersection(rows.columns))) for rows in counted)
         .groupBy("cycle_id")
         .agg(
             F.expr(f"{whole_second('min(fetched_at)')} AS metric_time"),
@@ -63,11 +73,48 @@ def cycle_metrics(source: str, decoded: DataFrame, stored: Iterable[DataFrame])
             F.sum("duration_ms").alias("collection_duration_ms"),
             F.expr("least(count(message), 1) AS error_count"),
             F.expr("coalesce(min(message), '') AS error_message"),
+            F.max("duration_ms").alias("slowest_response_ms"),
+            F.max("position").alias("highest_position"),
         )
     )
     return cycles.select(F.lit(source).alias("source"), "*")
 
 
+def measured_cycles(chain: Chain, responses: DataFrame) -> DataFrame:
+    """The `cycle_metrics` of all responses, computed now."""
+    with decoded_once(chain, responses) as decoded:
+        accepted = chain.accept(decoded.rows)
+        blocks = chain.block_rows(accepted).withColumnRenamed(chain.blocks.position, "position")
+        stored = [blocks, chain.transaction_rows(accepted, decoded.rows)]
+        return snapshot(cycle_metrics(chain.name, decoded.rows, stored)).rows
+
+
+def with_progress(cycles: DataFrame, frames: ResponseFrames) -> DataFrame:
+    """To `measured_cycles`, add the ``latest_position`` taken up to each, and the ``blocks_behind`` its own tip then.
+
+    A source's cycles are in order of their start, then their id. Either figure is null until what it needs is known.
+    """
+    tips = _tips(frames).groupBy(F.col("chain").alias("source"), "cycle_id").agg(F.max("tip").alias("tip"))
+    ordered = cycles.withColumn("turn", F.struct("metric_time", "cycle_id"))
+    band = period_number("metric_time", HOUR)
+    running = with_earlier(ordered, ["source"], "turn", band, reached=(F.max, F.col("highest_position")))
+    return running.join(tips, ["source", "cycle_id"], "left").selectExpr(
+        *cycles.columns,
+        "greatest(reached, highest_position) AS latest_position",
+        "if(tip < latest_position, 0, try_subtract(tip, latest_position)) AS blocks_behind",
+    )
+
+
+def merged_cycles(parts: DataFrame) -> DataFrame:
+    """One row per source and cycle, from the `cycle_metrics` of the batches that each brought a part of it."""
+    return parts.groupBy("source", "cycle_id").agg(
+        *(F.sum(name).alias(name) for name in ("records_collected", "records_added", "collection_duration_ms")),
+        F.expr("min(metric_time) AS metric_time"),
+        F.expr("max(error_count) AS error_count"),
+        F.expr("nvl(min(nullif(error_message, '')), '') AS error_message"),
+    )
+
+
 def endpoint_latency(frames: ResponseFrames) -> DataFrame:
     """Per chain and kind of request: responses, how many were rate limited or failed, and latency percentiles."""
     responses = union_all(
@@ -94,10 +141,8 @@ def collection_lag(frames: ResponseFrames, blocks: ChainFrames) -> DataFrame:
 
     A chain without stored blocks begins at its tip, so it is one block behind.
     """
-    answered = "kind = 'tip' AND error IS NULL AND http_status < 400"
-    tips = (chain.tips(rows.where(answered)).withColumn("chain", F.lit(chain.name)) for chain, rows in frames.items())
     return (
-        union_all([across_chains(blocks), *tips])
+        union_all([across_chains(blocks), _tips(frames)])
         .groupBy("chain")
         .agg(F.max("position").alias("last_stored"), F.max("tip").alias("tip"))
         .where("tip IS NOT NULL")
@@ -105,6 +150,12 @@ def collection_lag(frames: ResponseFrames, blocks: ChainFrames) -> DataFrame:
     )
 
 
+def _tips(frames: ResponseFrames) -> DataFrame:
+    answered = "kind = 'tip' AND error IS NULL AND http_status < 400"
+    tips = (chain.tips(rows.where(answered)).withColumn("chain", F.lit(chain.name)) for chain, rows in frames.items())
+    return union_all(tips)
+
+
 def pending_positions(lag: DataFrame) -> DataFrame:
     """One row per position that `collection_lag` found missing.
 

@@ -9,8 +9,9 @@ from ledgerlens.functions.columns import computed_once
 from ledgerlens.functions.hexadecimal import are_quantities, to_bigint, to_decimal_text
 from ledgerlens.functions.json_bodies import has_fields
 from ledgerlens.functions.times import is_epoch_second, whole_second
-from ledgerlens.ingest.chain import ORIGIN, OWN_ORIGIN, leading
+from ledgerlens.ingest.chain import OWN_ORIGIN, leading
 from ledgerlens.ingest.rpc import RpcChain, results
+from ledgerlens.sources.retractions import ORIGIN
 from ledgerlens.sources.tables import ETHEREUM_BLOCKS, ETHEREUM_RESPONSES, ETHEREUM_TRANSACTIONS
 
 # The required members: those taken as they are, numbers that must fit 64 bits, and amounts of any width.
@@ -86,7 +87,7 @@ class Ethereum(RpcChain):
     def block_rows(self, accepted: DataFrame) -> DataFrame:
         return super().block_rows(accepted).withColumn("total_difficulty", F.expr(to_decimal_text("total_difficulty")))
 
-    def transaction_rows(self, accepted: DataFrame, limit: int | None = None) -> DataFrame:
+    def transaction_rows(self, accepted: DataFrame, decoded: DataFrame, limit: int | None = None) -> DataFrame:
         """Amounts stay exact as decimal text. The recipient of a contract creation is ''."""
         # The listing is taken apart in a step of its own, or every transaction's row would carry a copy of all of it.
         listed = accepted.selectExpr("inline(array(listing))").selectExpr(
@@ -110,4 +111,4 @@ class Ethereum(RpcChain):
 
     def tips(self, responses: DataFrame) -> DataFrame:
         quantities = results(responses, "string").where(are_quantities(["result"]))
-        return quantities.selectExpr(f"{to_bigint('result')} AS tip")
+        return quantities.selectExpr("cycle_id", f"{to_bigint('result')} AS tip")

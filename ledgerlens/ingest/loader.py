@@ -3,43 +3,50 @@
 However the responses are cut into batches, and in whatever order those come, the store ends up with the rows that one
 batch of all of them would give. For that, each response leaves a receipt, and each record names its origin. A batch
 that only continues where the last one ended is simply appended. One that overlaps earlier batches is decoded together
-with the receipts of its cycles, and corrects the stored rows that it beats.
+with the receipts of its cycles, and retracts the stored rows that it beats. So a load only ever appends.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import cached_property, reduce
+import secrets
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerlens.distributed.frames import ChainFrames, gathered_by_day, union_all
 from ledgerlens.distributed.pruning import within_reach
-from ledgerlens.ingest.chain import ORIGIN, Chain
-from ledgerlens.ingest.cycles import cycle_metrics, quarantined
-from ledgerlens.ingest.reading import Decoded, decoded_once
+from ledgerlens.ingest.chain import Chain
+from ledgerlens.ingest.cycles import cycle_metrics, merged_cycles, quarantined
+from ledgerlens.ingest.reading import Decoded, decoded_once, tasks_for
 from ledgerlens.operators.validation import RULES, findings, grade
-from ledgerlens.session import in_parallel
-from ledgerlens.sources.commits import ConflictError
+from ledgerlens.session import TemporarySetting, measure, observed
+from ledgerlens.sources.retractions import IDENTITY, ORIGIN, retractable, retractions_of
 from ledgerlens.sources.scratch import snapshot, temporary_snapshots
 from ledgerlens.sources.store import Attempt, Store
-from ledgerlens.sources.tables import COLLECTION_METRICS, DATA_QUALITY, QUARANTINE, SAMPLE_SIZES, ChainTable, Table
+from ledgerlens.sources.tables import (
+    COLLECTION_METRICS,
+    DATA_QUALITY,
+    QUARANTINE,
+    SAMPLE_SIZES,
+    STORED_TABLES,
+    ChainTable,
+    Table,
+)
 
-_ORIGIN_FIELDS = ", ".join(f"{name} bigint" for name in ORIGIN)
 # ``records_added`` is what the batch that wrote the row changed about the cycle's records.
-CYCLE_METRICS = COLLECTION_METRICS.extended("cycle_id bigint, records_added bigint")
-FINDINGS = DATA_QUALITY.extended(_ORIGIN_FIELDS)
+CYCLE_METRICS = retractable(COLLECTION_METRICS.extended("cycle_id bigint, records_added bigint"))
+FINDINGS = retractable(DATA_QUALITY)
 
-_RECORD = ["record_type", *ORIGIN]
 # Stands for the response behind a block that some other job stored, so that none beats it.
 _BEFORE_ALL = f"{-(2**63)}L"
-_MOST_TRIES = 5
+# Rows are in one partition here only if they were measured to be few, whatever Spark estimates after a join.
+_NO_SPREADING = TemporarySetting("spark.sql.maxSinglePartitionBytes", str(2**63 - 1))
 
 
 def as_collected(table: ChainTable) -> ChainTable:
     """The table as collection writes it: a row also names its origin and, where there are rules for it, its grade."""
-    traced = table.extended(_ORIGIN_FIELDS)
+    traced = retractable(table)
     return traced.extended("quality_level string, quality_score double") if table in RULES else traced
 
 
@@ -50,208 +57,259 @@ def receipts_of(chain: Chain) -> Table:
 
 
 def output_tables(chain: Chain) -> list[Table]:
-    """The tables that loading this chain writes to."""
+    """The tables that loading this chain writes to, beside those of their retractions."""
     records = [as_collected(chain.blocks), as_collected(chain.transactions)]
     return [*records, QUARANTINE, CYCLE_METRICS, receipts_of(chain), *([FINDINGS] if chain.blocks in RULES else [])]
 
 
 def load_responses(chain: Chain, responses: DataFrame, store: Store, batch: str, sample: bool = False) -> None:
-    """Store the blocks and transactions of any responses, with their findings, metrics and quarantined responses.
+    """Load one batch with a `Loader` of its own."""
+    Loader(chain, store, sample).load(responses, batch)
+
+
+@dataclass(frozen=True)
+class Loaded:
+    """What was observed while a load wrote its ``part`` of `CYCLE_METRICS`.
+
+    It began or changed so many ``cycles``, and the store has so many ``records`` more. If the batch was small enough
+    for one task, ``by_cycle`` lists each ``cycle_id`` with its ``records_added``.
+    """
+
+    part: str
+    cycles: int = 0
+    records: int = 0
+    by_cycle: list[Row] | None = None
+
+
+class Loader:
+    """Stores the blocks and transactions of any responses, with their findings, metrics and quarantined responses.
 
     All tables change in one commit, and responses that were loaded before change nothing. Each record is graded as of
     the time it was collected, and is stored whatever its grade. With ``sample``, only each block's leading
-    transactions are kept.
+    transactions are kept. The tables of the other chains are created too, so that they read as empty.
     """
-    if not store.has_batch(batch):
-        with decoded_once(chain, responses) as decoded:
-            load_decoded(chain, decoded, store, batch, sample)
 
+    def __init__(self, chain: Chain, store: Store, sample: bool = False) -> None:
+        store.create([*STORED_TABLES, *output_tables(chain)])
+        self.chain = chain
+        self.store = store
+        self.limit = SAMPLE_SIZES.get(chain.name) if sample else None
+        self.last_cycle = _HighWaterMark(store, receipts_of(chain), "cycle_id")
+        self.last_position = _HighWaterMark(store, chain.blocks, chain.blocks.position)
+
+    def load(self, responses: DataFrame, batch: str) -> None:
+        if not self.store.has_batch(batch):
+            with decoded_once(self.chain, responses) as decoded:
+                self.load_decoded(decoded, batch)
 
-def load_decoded(chain: Chain, decoded: Decoded, store: Store, batch: str, sample: bool = False) -> list[str]:
-    """As `load_responses`. Returns the parts of `CYCLE_METRICS` with the cycles that the batch began or changed."""
-    store.create(output_tables(chain))
-    tries_left = _MOST_TRIES
-    while True:
-        try:
-            with temporary_snapshots(), store.attempt(batch) as attempt:
-                return _Load(chain, decoded, attempt, SAMPLE_SIZES.get(chain.name) if sample else None).write()
-        except ConflictError:
-            if not (tries_left := tries_left - 1):
-                raise
+    def load_decoded(self, decoded: Decoded, batch: str) -> Loaded:
+        with _NO_SPREADING.applied(decoded.rows.sparkSession), _NO_SPREADING.applied(self.store.spark):
+            with temporary_snapshots(), self.store.attempt(batch) as attempt:
+                return _Load(self, decoded, attempt).write()
 
 
 @dataclass
+class _HighWaterMark:
+    """A bound on a column's stored values, which tells without any job that a batch lies beyond them all.
+
+    The loader's own parts are noted with what it observed of them. Only parts that other jobs wrote are measured.
+    """
+
+    store: Store
+    table: Table
+    column: str
+    value: int | None = None
+    known: set[str] = field(default_factory=set)
+
+    def note(self, part: str, greatest: int | None) -> None:
+        self.known.add(part)
+        self._raise_to(greatest)
+
+    def reaches(self, least: int) -> bool:
+        parts = set(self.store.live_parts(self.table))
+        if unknown := parts - self.known:
+            rows = self.store.scan(self.table, unknown).select(self.column)
+            self._raise_to(measure(rows, greatest=f"max({self.column})")["greatest"])
+        self.known = parts
+        return self.value is not None and self.value >= least
+
+    def _raise_to(self, value: int | None) -> None:
+        self.value = max((each for each in (self.value, value) if each is not None), default=None)
+
+
 class _Load:
-    """One attempt at a batch. ``beaten`` names the stored records that it removes."""
+    """One attempt at a batch.
 
-    chain: Chain
-    decoded: Decoded
-    attempt: Attempt
-    limit: int | None
-    beaten: DataFrame | None = None
+    The stored rows that it meets are fetched once each. While those and the batch ``are_few``, everything else is done
+    within single tasks, so that each table takes one job to write.
+    """
 
-    @property
-    def store(self) -> Store:
-        return self.attempt.store
+    def __init__(self, loader: Loader, decoded: Decoded, attempt: Attempt) -> None:
+        self.loader, self.chain, self.store = loader, loader.chain, loader.store
+        self.decoded = decoded
+        self.attempt = attempt
+        self.load_id = secrets.randbits(63)
+        self.are_few = decoded.tasks == 1
 
-    def write(self) -> list[str]:
+    def write(self) -> Loaded:
         chain, decoded = self.chain, self.decoded
-        if decoded.first_response is None:
-            return []
+        if decoded.first_cycle is None:
+            return Loaded(self.attempt.name)
         fresh = known = decoded.rows
-        if self._overlaps:
-            earlier = self.store.read(receipts_of(chain)).where(self._near_cycles).join(fresh, "cycle_id", "left_semi")
-            fresh = fresh.join(earlier, "response_id", "left_anti")
-            if fresh.isEmpty():
-                return []
+        if earlier := self._earlier_receipts():
+            fresh = self._join(fresh, earlier, "response_id", "anti")
             known = union_all([fresh, earlier]) if chain.spans_responses else fresh
+        resumes_blocks = bool(earlier) and chain.spans_responses
+
+        added, beaten = self._records(self._together(known), resumes_blocks)
+        frames = {as_collected(table): self._own(table, rows) for table, rows in added.items()}
+        frames |= {retractions_of(as_collected(table)): self._gathered(table, rows) for table, rows in beaten.items()}
+        frames |= {receipts_of(chain): fresh} | self._rejects(fresh)
+        if self.are_few:
+            added = {table: frames[as_collected(table)] for table in added}
+        else:
+            # Reading a few columns of the new files back costs less than holding all records in memory.
+            self.attempt.write(frames)
+            frames, added = {}, {table: self.attempt.read(as_collected(table)) for table in added}
+
+        metrics, outdated = self._metrics(fresh, added, beaten, bool(earlier))
+        metrics = metrics.withColumns(dict.fromkeys(("response_id", "body_id"), F.lit(None)))
+        figures = {"cycles": "count(*)", "records": "nvl(sum(records_added), 0)"}
+        if self.are_few:
+            figures["by_cycle"] = "sort_array(collect_list(struct(cycle_id, records_added)))"
+        frames[CYCLE_METRICS], observation = observed(self._own(CYCLE_METRICS, metrics), **figures)
+        self.attempt.write(frames | outdated | self._findings(added, beaten))
+        self.loader.last_cycle.note(self.attempt.name, decoded.last_cycle)
+        # A header of an earlier batch may have become a block only now, so its position was not observed.
+        if not resumes_blocks:
+            self.loader.last_position.note(self.attempt.name, decoded.last_position)
+        return Loaded(self.attempt.name, **observation.get)
+
+    def _earlier_receipts(self) -> DataFrame | None:
+        if not self.loader.last_cycle.reaches(self.decoded.first_cycle):
+            return None
+        receipts = self.store.read(receipts_of(self.chain)).where(self._near_cycles())
+        return self._fetched(receipts.join(self.decoded.rows.select("cycle_id"), "cycle_id", "semi"))
 
-        records = self._records(known) if decoded.has_blocks or self._overlaps else {}
-        frames = {as_collected(table): _graded(table, self._gathered(table, rows)) for table, rows in records.items()}
-        if decoded.has_rejects:
-            frames[QUARANTINE] = quarantined(chain.name, fresh)
-        if "reject" in self._shared:
-            frames[QUARANTINE] = frames[QUARANTINE].join(self._quarantined(), "response_id", "left_anti")
-        self.attempt.write(frames | {receipts_of(chain): fresh})
-        # Reading a few columns of the new files back costs less than holding all records in memory.
-        written = {table: self.attempt.read(as_collected(table)).coalesce(decoded.tasks) for table in records}
-        return self._write_logs(fresh, written)
-
-    @cached_property
-    def _shared(self) -> set[str]:
-        """Whether the store has a 'cycle', 'position' or 'reject' of the batch, or a 'later' response than its first.
-
-        One pass over keys finds that out. Most batches share nothing, and are then written without any join.
-        """
-        chain, decoded, stored = self.chain, self.decoded, []
-        position = f"block.{chain.blocks.position}"
-        if self.store.live_parts(receipts_of(chain)):
-            is_later = f"response_id >= {decoded.first_response}"
-            receipts = self.store.read(receipts_of(chain)).where(self._near_cycles | F.expr(is_later))
-            stored.append(receipts.selectExpr(f"stack(2, 'cycle', cycle_id, 'later', if({is_later}, 0L, NULL))"))
-        if decoded.has_blocks and self.store.live_parts(chain.blocks):
-            positions = decoded.rows.selectExpr(position)
-            nearby = within_reach(positions, chain.blocks.position, decoded.first_position, decoded.last_position)
-            stored.append(self.store.read(chain.blocks).where(nearby).selectExpr("'position'", chain.blocks.position))
-        if decoded.has_rejects and self.store.live_parts(QUARANTINE):
-            stored.append(self._quarantined().selectExpr("'reject'", "response_id"))
-        if not stored:
-            return set()
-        own = f"'cycle', cycle_id, 'later', 0L, 'position', {position}, 'reject', if(reason IS NULL, NULL, response_id)"
-        arrived = decoded.rows.selectExpr(f"stack(4, {own}) AS (kind, key)", "true AS is_new")
-        keys = arrived.union(reduce(DataFrame.union, stored).selectExpr("*", "false")).where("key IS NOT NULL")
-        sides = keys.groupBy("kind", "key").agg(F.expr("min(is_new) != max(is_new) AS on_both"))
-        return set(sides.selectExpr("collect_set(if(on_both, kind, NULL))").first()[0])
-
-    @property
-    def _overlaps(self) -> bool:
-        return not self._shared.isdisjoint(["cycle", "later"])
-
-    @cached_property
     def _near_cycles(self) -> Column:
         return within_reach(self.decoded.rows, "cycle_id", self.decoded.first_cycle, self.decoded.last_cycle)
 
-    def _quarantined(self) -> DataFrame:
+    def _rejects(self, fresh: DataFrame) -> dict[Table, DataFrame]:
         """A response may be in quarantine without having been loaded, if a job has only logged the rejects."""
-        return self.store.read(QUARANTINE).where(self._near_cycles).where(f"source = '{self.chain.name}'")
-
-    def _gathered(self, table: Table, rows: DataFrame) -> DataFrame:
-        return rows if self.decoded.tasks == 1 and not self._shared else gathered_by_day(rows, table.time_column)
-
-    def _records(self, known: DataFrame) -> dict[ChainTable, DataFrame]:
-        """The blocks and transactions that the store lacks. Those that they beat are deleted."""
+        if not self.decoded.has_rejects:
+            return {}
+        rejects = quarantined(self.chain.name, fresh)
+        if self.store.live_parts(QUARANTINE):
+            rejects = rejects.join(self._of_chain(QUARANTINE).where(self._near_cycles()), "response_id", "anti")
+        return {QUARANTINE: rejects}
+
+    def _records(self, known: DataFrame, resumes_blocks: bool) -> tuple[ChainFrames, ChainFrames]:
+        """The blocks and transactions that the store lacks, and the stored ones that they beat."""
         chain, accepted = self.chain, self.chain.accept(known)
 
         def records(blocks: DataFrame, listings: DataFrame) -> dict[ChainTable, DataFrame]:
-            transactions = chain.transaction_rows(listings, self.limit)
+            transactions = chain.transaction_rows(listings, known, self.loader.limit)
             return {chain.blocks: chain.block_rows(blocks), chain.transactions: transactions}
 
-        if not (self._overlaps or "position" in self._shared):
-            return records(accepted, accepted)
-        contest = accepted.join(self._holders(known), "position", "left").selectExpr(
-            "*",
-            "nvl(block.response_id < block_holder, true) AS takes_block",
-            "nvl(listing_id <= listing_holder, listing_id IS NOT NULL) AS takes_listing",
-        )
-        winners = records(contest.where("takes_block"), contest.where("takes_listing"))
-        return self._displace(contest, winners) if self._overlaps else winners
-
-    def _holders(self, known: DataFrame) -> DataFrame:
-        """The responses that the stored block and the stored transactions of each nearby ``position`` come from."""
+        if not (self.decoded.has_blocks or resumes_blocks):
+            return {}, {}
+        if not (resumes_blocks or self.loader.last_position.reaches(self.decoded.first_position)):
+            return records(accepted, accepted), {}
+        losers = {f"{kind}_loser": f"array(min({kind}_loser), max({kind}_loser))" for kind in ("block", "transaction")}
+        watched, ranges = observed(self._contests(accepted, known, resumes_blocks), **losers)
+        if not (contests := self._fetched(watched)):
+            return records(accepted, accepted), {}
+
+        lost_blocks, lost_listings = contests.where("NOT takes_block"), contests.where("NOT takes_listing")
+        added = records(*(self._join(accepted, lost, "position", "anti") for lost in (lost_blocks, lost_listings)))
+        beaten = {}
+        for table, winners in added.items():
+            # Where a position changes hands or its cycle goes on, whatever is stored rightly stays as it is.
+            if held := self._held(table, contests, *ranges.get[f"{table.record_type}_loser"]):
+                added[table] = self._join(winners, held, list(ORIGIN), "anti")
+                if wrong := self._fetched(self._join(held, winners, list(ORIGIN), "anti")):
+                    beaten[table] = wrong
+        return added, beaten
+
+    def _contests(self, accepted: DataFrame, known: DataFrame, resumes_blocks: bool) -> DataFrame:
+        """For each accepted ``position`` that is stored already: whether the batch takes its block and its listing, and
+        if so, the responses that the stored block and the stored transactions came from."""
         chain, position = self.chain, self.chain.blocks.position
         own_listing = "NULL" if chain.has_late_transactions else "response_id"
-        held = self.store.read(as_collected(chain.blocks)).selectExpr(
+        holders = self.store.read(as_collected(chain.blocks)).selectExpr(
             f"{position} AS position",
             f"nvl(response_id, {_BEFORE_ALL}) AS block_holder",
             f"if(response_id IS NULL, {_BEFORE_ALL}, {own_listing}) AS listing_holder",
         )
         if chain.has_late_transactions:
-            held = held.union(self.store.read(receipts_of(chain)).selectExpr("listed_position", "NULL", "response_id"))
-        nearby = held.where(within_reach(known.selectExpr(f"block.{position} AS position"), "position"))
-        return nearby.groupBy("position").agg(*(F.expr(f"min({name}) AS {name}") for name in held.columns[1:]))
-
-    def _displace(self, contest: DataFrame, records: dict[ChainTable, DataFrame]) -> dict[ChainTable, DataFrame]:
-        """Where a position changes hands or its cycle goes on, keep what is stored rightly and delete the rest."""
-        holders = "'block', if(takes_block, block_holder, NULL), 'transaction', if(takes_listing, listing_holder, NULL)"
-        challenged = snapshot(contest.selectExpr(f"stack(2, {holders}) AS (record_type, response_id)").dropna())
-        if challenged.count == 0:
-            return records
-        nearby = within_reach(challenged.rows, "response_id")
-        stored = _identities({table: self.store.read(as_collected(table)).where(nearby) for table in records})
-        held = snapshot(stored.join(challenged.rows, challenged.rows.columns, "left_semi")).rows
-        beaten = snapshot(held.join(_identities(records), _RECORD, "left_anti"))
-        if beaten.count:
-            self.beaten = beaten.rows
-            keys = {as_collected(table): _of_type(table, beaten.rows) for table in records}
-            if self.chain.blocks in RULES:
-                keys[FINDINGS] = beaten.rows.withColumn("source", F.lit(self.chain.name))
-            in_parallel(self.store.spark, lambda table: self.attempt.delete(table, keys[table], nearby), keys)
-        return {table: rows.join(_of_type(table, held), list(ORIGIN), "left_anti") for table, rows in records.items()}
-
-    def _write_logs(self, fresh: DataFrame, written: ChainFrames) -> list[str]:
-        metrics = cycle_metrics(self.chain.name, fresh, written.values())
-        metrics, parts = metrics.withColumn("records_added", F.col("records_collected")), [self.attempt.name]
-        if self._overlaps:
-            metrics, corrections = self._correct_metrics(metrics)
-            parts += corrections
-        frames = {CYCLE_METRICS: self._gathered(CYCLE_METRICS, metrics)}
-        if written and self.chain.blocks in RULES:
-            flawed = {table: rows.where("quality_level != 'high'") for table, rows in written.items()}
-            frames[FINDINGS] = findings(flawed, F.col("collected_at"), *ORIGIN)
-        self.attempt.write(frames)
-        return parts
-
-    def _correct_metrics(self, metrics: DataFrame) -> tuple[DataFrame, list[str]]:
-        """Add the batch's figures to the cycles that have a row. Returns the other cycles, and the corrected part."""
-        lost = [] if self.beaten is None else [self.beaten.selectExpr("cycle_id", "-1 AS records_added")]
-        changes = union_all([metrics, *lost]).withColumns({
-            "source": F.lit(self.chain.name),
-            "records_collected": F.col("records_added"),
-        })
-        changes, cycle = snapshot(changes).rows, ["source", "cycle_id"]
-        nearby = within_reach(changes, "cycle_id")
-        recorded = snapshot(self.store.read(CYCLE_METRICS).where(nearby).join(changes, cycle, "left_semi"))
-        if recorded.count == 0:
-            return changes, []
-        old_and_new = union_all([recorded.rows.drop("records_added"), changes.join(recorded.rows, cycle, "left_semi")])
-        corrected = old_and_new.groupBy(cycle).agg(
-            *(F.sum(name).alias(name) for name in ("records_collected", "records_added", "collection_duration_ms")),
-            F.expr("min(metric_time) AS metric_time"),
-            F.expr("max(error_count) AS error_count"),
-            F.expr("nvl(min(nullif(error_message, '')), '') AS error_message"),
+            listings = self.store.read(receipts_of(chain)).selectExpr("listed_position", "NULL", "response_id")
+            holders = holders.union(listings)
+        ends = () if resumes_blocks else (self.decoded.first_position, self.decoded.last_position)
+        nearby = holders.where(within_reach(known.selectExpr(f"block.{position} AS position"), "position", *ends))
+        sides = union_all([accepted.selectExpr("position", "block.response_id AS block_id", "listing_id"), nearby])
+        firsts = sides.groupBy("position").agg(*(F.min(name).alias(name) for name in sides.columns[1:]))
+        return firsts.where("block_id IS NOT NULL AND block_holder IS NOT NULL").selectExpr(
+            "position",
+            "block_id < block_holder AS takes_block",
+            "nvl(listing_id <= listing_holder, listing_id IS NOT NULL) AS takes_listing",
+            "if(takes_block, block_holder, NULL) AS block_loser",
+            "if(takes_listing, listing_holder, NULL) AS transaction_loser",
         )
-        self.attempt.delete(CYCLE_METRICS, recorded.rows.select(cycle), nearby)
-        part = self.attempt.rewrite({CYCLE_METRICS: gathered_by_day(corrected, "metric_time")}, {})
-        return changes.join(recorded.rows, cycle, "left_anti"), [part]
-
-
-def _graded(table: ChainTable, rows: DataFrame) -> DataFrame:
-    return grade(rows, RULES[table], F.col("collected_at")) if table in RULES else rows
 
+    def _held(self, table: ChainTable, contests: DataFrame, least: int | None, most: int | None) -> DataFrame | None:
+        """The table's stored rows from the responses that lose a contest, whose ids run from ``least`` to ``most``."""
+        if least is None:
+            return None
+        losers = contests.selectExpr(f"{table.record_type}_loser AS response_id")
+        nearby = self.store.read(as_collected(table)).where(within_reach(losers, "response_id", least, most))
+        return self._fetched(nearby.join(losers, "response_id", "semi"))
+
+    def _metrics(
+        self, fresh: DataFrame, added: ChainFrames, beaten: ChainFrames, resumes_cycles: bool
+    ) -> tuple[DataFrame, dict[Table, DataFrame]]:
+        """The cycles that the batch begins or changes, and the retraction of any rows that those had before."""
+        metrics = cycle_metrics(self.chain.name, fresh, added.values(), beaten.values())
+        metrics = metrics.withColumn("records_added", F.col("records_collected"))
+        if not (resumes_cycles or beaten):
+            return metrics, {}
+        touched = self._together(union_all(rows.select("cycle_id") for rows in (fresh, *beaten.values())))
+        nearby = self._of_chain(CYCLE_METRICS).where(within_reach(touched, "cycle_id") if beaten else self._near_cycles())
+        if not (recorded := self._fetched(nearby.join(touched, "cycle_id", "semi"))):
+            return metrics, {}
+        merged = merged_cycles(self._together(union_all([metrics, recorded.drop("records_added")])))
+        return merged, {retractions_of(CYCLE_METRICS): self._gathered(CYCLE_METRICS, recorded)}
+
+    def _findings(self, added: ChainFrames, beaten: ChainFrames) -> dict[Table, DataFrame]:
+        frames = {}
+        if added and self.chain.blocks in RULES:
+            flawed = {table: rows.where("quality_level != 'high'") for table, rows in added.items()}
+            frames[FINDINGS] = findings(flawed, F.col("collected_at"), *IDENTITY).coalesce(self.decoded.tasks)
+        if beaten and self.chain.blocks in RULES:
+            origins = union_all(rows.select(*ORIGIN) for rows in beaten.values())
+            nearby = self._of_chain(FINDINGS).where(within_reach(self._together(origins), "response_id"))
+            frames[retractions_of(FINDINGS)] = nearby.join(origins, list(ORIGIN), "semi")
+        return frames
+
+    def _of_chain(self, table: Table) -> DataFrame:
+        return self.store.read(table).where(f"source = '{self.chain.name}'")
+
+    def _own(self, table: Table, rows: DataFrame) -> DataFrame:
+        """New rows as they are written: marked with this load, and graded if there are rules for them."""
+        marked = self._gathered(table, rows).withColumn("load_id", F.lit(self.load_id))
+        return grade(marked, RULES[table], F.col("collected_at")) if table in RULES else marked
+
+    def _fetched(self, rows: DataFrame) -> DataFrame | None:
+        """The rows, computed now, or None if there are none."""
+        found = snapshot(rows)
+        self.are_few &= tasks_for(found.size) == 1
+        return self._together(found.rows) if found.count else None
+
+    def _together(self, rows: DataFrame) -> DataFrame:
+        return rows.coalesce(1) if self.are_few else rows
+
+    def _join(self, rows: DataFrame, others: DataFrame, on: str | list[str], how: str) -> DataFrame:
+        """A broadcast would be a job of its own, whereas single partitions are merged where they are."""
+        return rows.join(others.hint("merge") if self.are_few else others, on, how)
 
-def _identities(records: ChainFrames) -> DataFrame:
-    return union_all(rows.selectExpr(f"'{table.record_type}' record_type", *ORIGIN) for table, rows in records.items())
-
-
-def _of_type(table: ChainTable, identities: DataFrame) -> DataFrame:
-    return identities.where(F.col("record_type") == table.record_type).select(*ORIGIN)
+    def _gathered(self, table: Table, rows: DataFrame) -> DataFrame:
+        return rows if self.are_few else gathered_by_day(rows, table.time_column)

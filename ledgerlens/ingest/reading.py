@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.ingest.chain import Chain
-from ledgerlens.session import REPLAY_BYTES_PER_CORE, cached
+from ledgerlens.session import REPLAY_BYTES_PER_CORE, cached, measure
 from ledgerlens.sources.store import Store
 
 # What one core parses in about a second, on disk and as text.
@@ -50,7 +50,6 @@ class Decoded:
     text_bytes: int
     has_blocks: bool
     has_rejects: bool
-    first_response: int | None
     first_cycle: int | None
     last_cycle: int | None
     first_position: int | None
@@ -77,13 +76,19 @@ def in_portions(chain: Chain, decoded: Decoded, allowance: Callable[[], float])
 
 def _measured(chain: Chain, rows: DataFrame) -> Decoded:
     """Nearly empty partitions are merged, which spares a live batch of a few cycles almost all its shuffles."""
-    position = f"block.{chain.blocks.position}"
-    figures = rows.selectExpr(
-        f"nvl(sum({_ENVELOPE_BYTES} + nvl(body_bytes, 0)), 0) AS text_bytes",
-        "count(block) > 0",
-        "count(reason) > 0",
-        "min(response_id)",
-        *(f"{end}({column})" for column in ("cycle_id", position) for end in ("min", "max")),
-    ).first()
-    tasks = math.ceil((figures.text_bytes or 1) / _LEAST_TEXT_PER_TASK)
-    return Decoded(rows.coalesce(tasks), tasks, *figures)
+    figures = measure(
+        rows.selectExpr("cycle_id", f"block.{chain.blocks.position} AS position", "body_bytes", "reason"),
+        text_bytes=f"nvl(sum({_ENVELOPE_BYTES} + nvl(body_bytes, 0)), 0)",
+        has_blocks="count(position) > 0",
+        has_rejects="count(reason) > 0",
+        first_cycle="min(cycle_id)",
+        last_cycle="max(cycle_id)",
+        first_position="min(position)",
+        last_position="max(position)",
+    )
+    tasks = tasks_for(figures["text_bytes"])
+    return Decoded(rows.coalesce(tasks), tasks, **figures)
+
+
+def tasks_for(text_bytes: int) -> int:
+    return math.ceil((text_bytes or 1) / _LEAST_TEXT_PER_TASK)

@@ -47,9 +47,9 @@ class RpcChain(Chain):
 
 
 def results(responses: DataFrame, result_type: str) -> DataFrame:
-    """The ``result`` of each response that has one of the given type."""
+    """The ``cycle_id`` and ``result`` of each response that has one of the given type."""
     parsed = parse_body(responses, {"reply": _reply_type(result_type)}, "'reply'", "fits")
-    return parsed.where("fits").select("reply.result")
+    return parsed.where("fits").select("cycle_id", "reply.result")
 
 
 def _reply_type(result_type: str) -> str:

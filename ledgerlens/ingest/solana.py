@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ledgerlens.functions.times import is_epoch_second, whole_second
-from ledgerlens.ingest.chain import ORIGIN, OWN_ORIGIN, leading
+from ledgerlens.ingest.chain import OWN_ORIGIN, leading
 from ledgerlens.ingest.rpc import RpcChain, results
+from ledgerlens.sources.retractions import ORIGIN
 from ledgerlens.sources.tables import SOLANA_BLOCKS, SOLANA_RESPONSES, SOLANA_TRANSACTIONS
 
 _HAS_TIME = f"result.blockTime != 0 AND {is_epoch_second('result.blockTime')}"
@@ -51,7 +52,7 @@ class Solana(RpcChain):
             END AS minor_flaw""",
         )
 
-    def transaction_rows(self, accepted: DataFrame, limit: int | None = None) -> DataFrame:
+    def transaction_rows(self, accepted: DataFrame, decoded: DataFrame, limit: int | None = None) -> DataFrame:
         """A transaction without ``meta`` has no known fee or outcome and is skipped."""
         listed = accepted.selectExpr("block", f"posexplode({leading('listing', limit)}) AS (tx_index, tx)")
         return listed.where("tx.meta IS NOT NULL").selectExpr(
@@ -67,4 +68,4 @@ class Solana(RpcChain):
         )
 
     def tips(self, responses: DataFrame) -> DataFrame:
-        return results(responses, "bigint").toDF("tip")
+        return results(responses, "bigint").toDF("cycle_id", "tip")

@@ -1,13 +1,4 @@
-WITH tips AS (
-    SELECT chain, max(try_cast(CASE chain
-        WHEN 'bitcoin' THEN regexp_extract(body, '^[[:space:]]*([0-9]+)[[:space:]]*$', 1)
-        WHEN 'solana' THEN regexp_extract(json_extract(doc, '$.result'), '^-?[0-9]+$')
-        ELSE regexp_extract(doc ->> '$.result', '^0x[0-9a-fA-F]+$')
-    END AS BIGINT)) AS tip
-    FROM {{readable_responses}}
-    WHERE kind = 'tip' AND error IS NULL AND http_status < 400
-    GROUP BY chain
-)
+WITH tips AS (SELECT chain, max(tip) AS tip FROM {{reported_tips}} GROUP BY chain)
 SELECT chain, last_stored, tip, greatest(coalesce(tip - last_stored, 1), 0) AS blocks_behind
 FROM tips
 LEFT JOIN (SELECT chain, max(position) AS last_stored FROM {{all_blocks}} GROUP BY chain) USING (chain)

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.distributed.frames import on_chain, union_all
 from ledgerlens.ingest import BITCOIN, CHAINS, ETHEREUM, SOLANA, Chain, cycles
-from ledgerlens.ingest.reading import decoded_once, read_responses
+from ledgerlens.ingest.reading import read_responses
 from ledgerlens.session import in_parallel
-from ledgerlens.sources.scratch import snapshot
 from ledgerlens.sources.store import Store
 from ledgerlens.sources.tables import BLOCK_TABLES, SAMPLE_SIZES
 
@@ -81,14 +80,8 @@ def sample_block_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cycle_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each poll of a chain its start, duration, failure and the number of records that it brought."""
-
-    def measured(chain: Chain) -> DataFrame:
-        with decoded_once(chain, _responses(spark, data_dir, chain)) as decoded:
-            accepted = chain.accept(decoded.rows)
-            stored = [chain.block_rows(accepted), chain.transaction_rows(accepted)]
-            return snapshot(cycles.cycle_metrics(chain.name, decoded.rows, stored)).rows
-
-    return union_all(in_parallel(spark, measured, CHAINS))
+    measured = in_parallel(spark, lambda chain: cycles.measured_cycles(chain, _responses(spark, data_dir, chain)), CHAINS)
+    return union_all(measured).drop("slowest_response_ms", "highest_position")
 
 
 def endpoint_latency(spark: SparkSession, data_dir: str) -> DataFrame:

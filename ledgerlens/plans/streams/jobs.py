@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,21 +10,41 @@ from pyspark.sql import functions as F
 
 from ledgerlens.distributed.frames import across_chains, union_all
 from ledgerlens.functions.numbers import total
+from ledgerlens.ingest import CHAINS, chains_named
 from ledgerlens.operators import run_state
 from ledgerlens.plans.defaults import output_store
-from ledgerlens.session import in_parallel
 from ledgerlens.sources.store import Store
-from ledgerlens.sources.tables import BLOCK_TABLES, COLLECTION_METRICS, COLLECTION_STATE, TRANSACTION_TABLES
+from ledgerlens.sources.tables import BLOCK_TABLES, COLLECTION_METRICS, COLLECTION_STATE, TRANSACTION_TABLES, Table
 from ledgerlens.streaming import views
 from ledgerlens.streaming.collection import CollectionOptions
 from ledgerlens.streaming.replay import replay_responses, replay_view
 
+LIVE_VIEWS = (views.CHAIN_TOTALS, views.HourlyRollup(), views.SourceHealth())
+VIEW_READINGS = Table(
+    name="view_readings",
+    schema="stage int, view_name string, chain string, period timestamp, blocks bigint, transactions bigint, "
+    "records bigint, errors bigint, avg_duration_ms double, healthy boolean",
+    sort_key=("stage", "view_name", "chain", "period"),
+)
 
-def _replayed(spark: SparkSession, data_dir: str, out_dir: str | None, *parts: views.View) -> DataFrame:
-    """The result of one or more views that keep the same table."""
-    source, target = Store(spark, data_dir), output_store(spark, out_dir, parts[0].table.name)
-    in_parallel(spark, lambda view: replay_view(view, source, target), parts)
-    return parts[0].result(target)
+
+def _replayed(spark: SparkSession, data_dir: str, out_dir: str | None, view: views.View) -> DataFrame:
+    target = output_store(spark, out_dir, view.name)
+    replay_view(view, Store(spark, data_dir), target)
+    return view.result(target)
+
+
+def _readings(store: Store) -> DataFrame:
+    """What the `LIVE_VIEWS` show now, in one shape. A chain without any rows has totals of 0."""
+    totals, hours, health = (view.result(store).withColumnRenamed("source", "chain") for view in LIVE_VIEWS)
+    every_chain = store.spark.range(0, 1, 1, 1).select(F.explode(F.lit([chain.name for chain in CHAINS])).alias("chain"))
+    counts = (total(name).alias(name.removeprefix("total_")) for name in ("blocks", "transactions", "total_records"))
+    named = {
+        "totals": union_all([totals, every_chain]).groupBy("chain").agg(*counts),
+        "hourly": hours.toDF("chain", "period", "blocks", "transactions"),
+        "health": health.withColumnRenamed("period_end", "period"),
+    }
+    return union_all(rows.withColumn("view_name", F.lit(name)) for name, rows in named.items())
 
 
 def stream_collect_chains(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -36,6 +57,26 @@ def stream_collect_chains(spark: SparkSession, data_dir: str, out_dir: str | Non
     return counted.selectExpr(*blocks.columns, "nvl(`count`, 0) AS stored_transactions")
 
 
+def collect_with_live_views(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    stages: Sequence[Sequence[str]] = (("bitcoin",), ("bitcoin", "solana", "ethereum")),
+) -> DataFrame:
+    """Collect with totals, hourly counts and health kept current, and show these views after each stage.
+
+    Each of the ``stages`` is a run of its own with the chains that it names. The responses land in disorder, so that
+    later batches complete cycles and replace blocks, and the views have to take back what they had counted.
+    """
+    source, target = Store(spark, data_dir), output_store(spark, out_dir, "collect_with_live_views")
+    for stage, names in enumerate(stages, 1):
+        if not target.has_batch(f"stage-{stage}"):
+            options = CollectionOptions(chains=chains_named(names), limits=None, views=LIVE_VIEWS)
+            replay_responses(source, target, options, orderly=False)
+            target.append(f"stage-{stage}", {VIEW_READINGS: _readings(target).withColumn("stage", F.lit(stage))})
+    return target.read(VIEW_READINGS)
+
+
 def supervised_collection_run(
     spark: SparkSession,
     data_dir: str,
@@ -80,7 +121,7 @@ def stream_deduplicate_blocks(spark: SparkSession, data_dir: str, out_dir: str |
 
 def stream_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store Bitcoin and Solana rows as they come, saving each chain's records and bytes after every batch."""
-    return _replayed(spark, data_dir, out_dir, *views.TOTALS_VIEWS)
+    return _replayed(spark, data_dir, out_dir, views.RUNNING_TOTALS)
 
 
 def stream_hourly_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -33,6 +34,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_like(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A second session with the first one's settings and these, which therefore affect nothing else."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in (spark.conf.getAll | dict(settings)).items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    return session
+
+
 @dataclass(frozen=True)
 class Tunable:
     """An integer session setting that changes how work is split, never its result."""
@@ -48,6 +59,7 @@ BROADCAST_BYTES = Tunable("spark.ledgerlens.broadcastBytes", 64 * 1024**2)
 HOT_KEY_ROWS = Tunable("spark.ledgerlens.hotKeyRows", 100_000)
 GRAPH_CHUNK_ROWS = Tunable("spark.ledgerlens.graphChunkRows", 500_000)
 REPLAY_BYTES_PER_CORE = Tunable("spark.ledgerlens.replayBytesPerCore", 256 * 1024**2)
+CORES_PER_STATE_PARTITION = Tunable("spark.ledgerlens.coresPerStatePartition", 4)
 
 
 class TemporarySetting:
@@ -102,3 +114,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def observed(rows: DataFrame, **figures: str) -> tuple[DataFrame, Observation]:
+    """The same rows, and SQL aggregates of them that their first action works out on the side, in no job of their own."""
+    observation = Observation()
+    return rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in figures.items())), observation
+
+
+def measure(rows: DataFrame, **figures: str) -> dict[str, object]:
+    """SQL aggregates of the rows, from a single job without a shuffle."""
+    watched, observation = observed(rows, **figures)
+    watched.write.format("noop").mode("append").save()
+    return observation.get

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -63,6 +64,13 @@ class Folder:
         if self.exists(new_name) or not self._system.rename(self._at(name), self._at(new_name)):
             raise OSError(f"could not move {self.path(name)} to {self.path(new_name)}")
 
+    def write_once(self, name: str, write: Callable[[str], None]) -> None:
+        """Have a folder written to the path that is passed, unless it is there. It is hidden until it is complete."""
+        if not self.exists(name):
+            draft = _draft_of(name)
+            write(self.path(draft))
+            self.move(draft, name)
+
     def write_text(self, name: str, text: str = "") -> None:
         """Create a small file. It is an error if it exists."""
         stream = self._system.create(self._at(name), False)
@@ -73,7 +81,7 @@ class Folder:
 
     def claim(self, name: str, text: str) -> bool:
         """Make a small file appear whole, unless the name is taken. Of several who try at once, one succeeds."""
-        draft = f"{name.rpartition('/')[0]}/_{uuid.uuid4().hex}"
+        draft = _draft_of(name)
         if not self.is_local:
             self.write_text(draft, text)
             claimed = not self.exists(name) and self._system.rename(self._at(draft), self._at(name))
@@ -109,3 +117,9 @@ class TemporaryFolder(Folder):
 
     def remove(self, name: str) -> None:
         self._system.delete(self._at(name), True)
+
+
+def _draft_of(name: str) -> str:
+    """A new name in the same folder, of the kind that Spark's readers skip."""
+    folder, slash, _ = name.rpartition("/")
+    return f"{folder}{slash}_{uuid.uuid4().hex}"

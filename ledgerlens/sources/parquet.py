@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.session import TemporarySetting
 from ledgerlens.sources.tables import UNIQUE_TEXT_COLUMNS
@@ -26,3 +26,9 @@ def write_parquet(rows: DataFrame, path: str, options: dict[str, object], folder
     writer = rows.write.options(**_NO_DICTIONARIES, **_NO_SUCCESS_FILE, **options)
     with _TIMESTAMPS_WITH_STATISTICS.applied(rows.sparkSession):
         writer.parquet(path, partitionBy=list(folders_by) or None)
+
+
+def written_fields(spark: SparkSession, paths: Sequence[str]) -> str:
+    """Every column that any file below the paths has, as in a table's schema. It takes reading all their footers."""
+    files = spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*paths)
+    return ", ".join(f"{name} {kind}" for name, kind in files.dtypes)

@@ -21,21 +21,21 @@ from contextlib import contextmanager
 from datetime import datetime
 from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.distributed.frames import gathered_by_day, last_per_key
+from ledgerlens.distributed.frames import last_per_key
 from ledgerlens.functions.times import as_utc, instant, month_number, whole_second
 from ledgerlens.session import in_parallel
 from ledgerlens.sources.commits import Commit, CommitLog, ConflictError
 from ledgerlens.sources.files import Folder
-from ledgerlens.sources.parquet import COMPACT, write_parquet
+from ledgerlens.sources.parquet import COMPACT, write_parquet, written_fields
+from ledgerlens.sources.retractions import retractable, retractions_of, without_retracted
 from ledgerlens.sources.tables import STORED_TABLES, Table
 
 SMALL_PART_BYTES = 128 * 1024**2
 
 _BYTES_PER_TASK = 4 * 1024**2
-_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 
 def unique_batch(purpose: str) -> str:
@@ -94,13 +94,18 @@ class Store:
         return {table: self.read(table, after) for table in tables}
 
     def scan(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
-        """Rows as they lie in the files of the given parts (default: all live ones).
+        """Rows as they lie in the files of the given parts, or else all live rows that were not retracted.
 
         A managed table's rows also tell their ``batch`` and ``month`` folders.
         """
         if not self.is_managed(table):
             return self.spark.read.schema(table.schema).parquet(self.path(table))
-        parts = self.live_parts(table) if parts is None else parts
+        if parts is None:
+            parts, retracted = self._log.live_parts_of(table.name, retractions_of(table).name)
+            if retracted:
+                traced = retractable(table)
+                rows = without_retracted(self.scan(traced, parts), self.scan(retractions_of(traced), retracted))
+                return rows.drop(*set(traced.columns).difference(table.columns))
         folders = "batch string, month int" if table.time_column else "batch string"
         reader = self.spark.read.schema(f"{table.schema}, {folders}").option("basePath", self.path(table))
         rows = reader.parquet(*self._paths(table, parts))
@@ -139,8 +144,9 @@ class Store:
     def replace(self, frames: Mapping[Table, DataFrame], months: Collection[int] | None = None) -> None:
         """Put these rows in the place of the tables' content, in one step. They may be computed from that content.
 
-        Given ``months``, a table with month folders keeps its other months. No other job may append to these
-        tables meanwhile, and one that rewrites them causes a `ConflictError`. Readers can go on.
+        Given ``months``, a table with month folders keeps its other months. Retractions go with the rows that they
+        took back. No other job may append to these tables meanwhile, and one that rewrites them causes a
+        `ConflictError`. Readers can go on.
         """
 
         def replaced(table: Table) -> list[str]:
@@ -150,7 +156,7 @@ class Store:
             return [part for part in self.month_parts(table, self.live_parts(table)) if part.endswith(endings)]
 
         with self.attempt(unique_batch("rewrite")) as attempt:
-            attempt.rewrite(frames, {table: replaced(table) for table in frames})
+            attempt.rewrite(frames, {table: replaced(table) for table in (*frames, *map(retractions_of, frames))})
 
     def compact(self, table: Table, at_least: int = 2) -> int:
         """Merge the table's small parts into one, if it has ``at_least`` so many, and return how many there were.
@@ -167,12 +173,15 @@ class Store:
             small.pop()
         if len(small) < at_least:
             return 0
+        if any(map(sizes.get, small)):
+            table = table.extended(written_fields(self.spark, self._paths(table, small)))
         rows = self.scan(table, small)
         gathered = rows.hint("rebalance", "month") if table.time_column else rows.hint("rebalance")
         merged = last_per_key(rows, table.key, table.version) if table.key else gathered
         try:
             with self.attempt(unique_batch("rewrite")) as attempt:
                 attempt.rewrite({table: merged}, {table: small})
+                attempt.commit.keeps_rows = True
         except ConflictError:
             return 0
         return len(small)
@@ -220,7 +229,7 @@ class Attempt:
 
     def __init__(self, store: Store, batch: str) -> None:
         self.store = store
-        self.name = _new_part(batch)
+        self.name = f"{batch}.{uuid.uuid4().hex[:12]}"
         self.commit = Commit(batch)
         self.is_committed = False
 
@@ -230,44 +239,14 @@ class Attempt:
         A task writes one file per month that it holds. That suits rows in order of arrival; rows that a shuffle has
         scattered should go through `gathered_by_day` first.
         """
-        self._write_part(self.name, frames)
-        self.commit.arrived |= {table.name: self.name for table in frames}
-
-    def rewrite(self, frames: Mapping[Table, DataFrame], replaced: Mapping[Table, Collection[str]]) -> str:
-        """Write rows that are not new, in the place of the ``replaced`` parts, and return their own part."""
-        for table, parts in replaced.items():
-            broken_up = {_attempt_of(part) for part in parts if "/" in part}.intersection(self.store.live_parts(table))
-            whole = (part for part in parts if _attempt_of(part) not in broken_up)
-            spared = set(self.store.month_parts(table, broken_up)).difference(parts)
-            self.commit.removed.setdefault(table.name, []).extend([*broken_up, *whole])
-            self.commit.added.setdefault(table.name, []).extend(spared)
-        part = _new_part(self.commit.batch)
-        self._write_part(part, frames)
-        return part
-
-    def delete(self, table: Table, keys: DataFrame, within: Column) -> None:
-        """Rewrite the month folders that hold rows with these keys, without them. Only rows ``within`` are searched."""
-        found = self.store.scan(table).where(within).join(keys, keys.columns, "left_semi")
-        folders = found.select("batch", "month").distinct().collect()
-        if parts := [f"{batch}/month={_NO_MONTH if month is None else month}" for batch, month in folders]:
-            others = self.store.scan(table, parts).join(keys, keys.columns, "left_anti")
-            self.rewrite({table: gathered_by_day(others, table.time_column)}, {table: parts})
-
-    def read(self, table: Table) -> DataFrame:
-        """The new rows that this attempt wrote to the table."""
-        return self.store.scan(table, [self.name])
-
-    def size(self, table: Table) -> int:
-        return self.store.size(table, [self.name])
 
-    def _write_part(self, part: str, frames: Mapping[Table, DataFrame]) -> None:
         def write(table: Table) -> None:
             rows, folders = _conformed(table, frames[table]), table.split_by
             if table.time_column:
                 rows, folders = rows.withColumn("month", month_number(table.time_column)), ("month", *folders)
-            path = self.store.folder.path(_part_folder(table, part))
+            path = self.store.folder.path(_part_folder(table, self.name))
             write_parquet(rows.sortWithinPartitions(*folders, *table.sort_key), path, COMPACT, folders)
-            self.commit.added.setdefault(table.name, []).append(part)
+            self.commit.added.setdefault(table.name, []).append(self.name)
 
         self.store.create(frames)
         for table in frames:
@@ -275,9 +254,19 @@ class Attempt:
                 raise ValueError(f"{self.store.path(table)} was not created by a Store and can only be read")
         in_parallel(self.store.spark, write, frames)
 
+    def rewrite(self, frames: Mapping[Table, DataFrame], replaced: Mapping[Table, Collection[str]]) -> None:
+        """Write rows in the place of the ``replaced`` parts."""
+        for table, parts in replaced.items():
+            broken_up = {_attempt_of(part) for part in parts if "/" in part}.intersection(self.store.live_parts(table))
+            whole = (part for part in parts if _attempt_of(part) not in broken_up)
+            spared = set(self.store.month_parts(table, broken_up)).difference(parts)
+            self.commit.removed.setdefault(table.name, []).extend([*broken_up, *whole])
+            self.commit.added.setdefault(table.name, []).extend(spared)
+        self.write(frames)
 
-def _new_part(batch: str) -> str:
-    return f"{batch}.{uuid.uuid4().hex[:12]}"
+    def read(self, table: Table) -> DataFrame:
+        """The rows that this attempt wrote to the table."""
+        return self.store.scan(table, [self.name])
 
 
 def _attempt_of(part: str) -> str:

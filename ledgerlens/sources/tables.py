@@ -34,8 +34,12 @@ class Table:
         return list(self.types)
 
     def extended(self, fields: str) -> Self:
-        """The same table with further columns. Readers of the narrower definition do not see them."""
-        return replace(self, schema=f"{self.schema}, {fields}")
+        """The same table with those of the fields that it lacks.
+
+        Readers of the narrower definition do not see them, and in rows that were written without them they are null.
+        """
+        types = self.types | dict(field.split() for field in fields.split(", ")) | self.types
+        return replace(self, schema=", ".join(f"{name} {kind}" for name, kind in types.items()))
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -1,27 +1,47 @@
-"""Running a view as a streaming query."""
+"""Running a view as streaming queries.
+
+Plain Parquet files only ever add rows, and are streamed straight into the view. A store also takes rows back. So there
+a first query turns each commit into the view's signed contributions and publishes them in ``feeds/<view>`` of the
+target, and the view streams those files. Each query has its own checkpoint, and takes effect exactly once.
+"""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable
-from contextlib import nullcontext
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, ExitStack, nullcontext
 from functools import partial
+from itertools import cycle
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlens.session import TemporarySetting
-from ledgerlens.sources.commits import COMMITS
+from ledgerlens.session import CORES_PER_STATE_PARTITION, TemporarySetting, in_parallel, measure, session_like
+from ledgerlens.sources.commits import Commit
 from ledgerlens.sources.landing import stream_landed
+from ledgerlens.sources.parquet import QUICK, write_parquet
 from ledgerlens.sources.store import Store
-from ledgerlens.streaming.views import Frames, View
+from ledgerlens.sources.tables import Table
+from ledgerlens.streaming.changes import signed_changes, stream_commits
+from ledgerlens.streaming.views import Batch, View
 
 DEFAULT_INTERVAL_SECONDS = 5.0
+# For a query that something else is waiting for.
+PROMPT_INTERVAL_SECONDS = 0.05
 # A table's small batches are merged once it has this many.
 COMPACTION_BATCHES = 30
 
-_MOST_COMMITS_PER_BATCH = 1000
+# Opens a plain table as a stream in the given session.
+StreamOpener = Callable[[SparkSession, Table], DataFrame]
+
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch then saves only what it changed of the state, and does not look up each key just to count the rows.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 # On a ``file:`` path, Spark's default way to write checkpoints starts dozens of shell processes for every batch.
 _LOCAL_CHECKPOINTS = TemporarySetting(
     "spark.sql.streaming.checkpointFileManagerClass",
@@ -29,62 +49,130 @@ _LOCAL_CHECKPOINTS = TemporarySetting(
 )
 
 
+class LiveView(AbstractContextManager):
+    """The running ``queries`` of a view, each after those that feed it. Leaving a ``with`` block stops them."""
+
+    def __init__(self) -> None:
+        self.queries: list[StreamingQuery] = []
+
+    def __exit__(self, *exception: object) -> None:
+        for query in self.queries:
+            query.stop()
+
+    def catch_up(self) -> None:
+        """Wait until the view shows everything that its source holds now."""
+        for query in self.queries:
+            query.processAllAvailable()
+
+    def wait(self) -> None:
+        """Wait until one of the queries ends, and raise its error if it failed."""
+        any(query.awaitTermination(1) for query in cycle(self.queries))
+
+
+def follow(
+    view: View,
+    source: Store,
+    target: Store,
+    interval: float = DEFAULT_INTERVAL_SECONDS,
+    max_files: int | None = None,
+    open_stream: StreamOpener | None = None,
+) -> LiveView:
+    """Keep a view in ``target`` current with the commits of a managed store, or with files landing in a plain one."""
+
+    def landed(spark: SparkSession, table: Table) -> DataFrame:
+        return stream_landed(spark, source.folder.root, table, max_files=max_files)
+
+    target.create([view.table, *view.helper_tables])
+    with ExitStack() as on_failure:
+        live = on_failure.enter_context(LiveView())
+        live.queries.extend(_start_queries(view, source, target, interval, max_files, open_stream or landed))
+        on_failure.pop_all()
+    return live
+
+
+def catch_up(
+    view: View, source: Store, target: Store, max_files: int | None = None, open_stream: StreamOpener | None = None
+) -> None:
+    """Bring a view up to date once, from wherever it was left."""
+    with follow(view, source, target, PROMPT_INTERVAL_SECONDS, max_files, open_stream) as live:
+        live.catch_up()
+
+
 def start_stream(
-    name: str, stream: DataFrame, store: Store, load: Callable[[str, DataFrame], None], interval: float | None
+    name: str, stream: DataFrame, store: Store, load: Callable[[str, int, DataFrame], None], interval: float
 ) -> StreamingQuery:
-    """Call ``load(batch, rows)`` every ``interval`` seconds or, without an interval, until the input is used up.
+    """Call ``load(batch, number, rows)`` for what has come, every ``interval`` seconds.
 
     The checkpoint lies in the store, and ``load`` commits to it under the batch's name. A batch that is replayed
-    after a stop has the same name and is skipped, so every row takes effect exactly once.
+    after a stop has the same name and is not loaded again, so every row takes effect exactly once.
     """
 
     def load_once(rows: DataFrame, number: int) -> None:
         batch = f"{name}-{number:08d}"
-        if not store.has_batch(batch):
-            load(batch, rows)
-
-    trigger = {"availableNow": True} if interval is None else {"processingTime": f"{int(interval * 1000)} milliseconds"}
-    writer = stream.writeStream.foreachBatch(load_once).trigger(**trigger)
+        if store.has_batch(batch):
+            # The rows are stored, but any state of the query still has to take them in.
+            measure(rows, rows_skipped="count(*)")
+        else:
+            load(batch, number, rows)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(load_once)
+    writer = writer.trigger(processingTime=f"{int(interval * 1000)} milliseconds")
     with _LOCAL_CHECKPOINTS.applied(stream.sparkSession) if store.folder.is_local else nullcontext():
         return writer.option("checkpointLocation", store.folder.path(f"checkpoints/{name}")).start()
 
 
-def follow(
-    view: View,
-    source: Store,
-    target: Store,
-    interval: float | None = DEFAULT_INTERVAL_SECONDS,
-    max_files: int | None = None,
-) -> StreamingQuery:
-    """Keep a view in ``target`` current with the commits of a managed store, or with files landing in a plain one."""
-    if not all(map(source.is_managed, view.sources)):
-        root = source.folder.root
-        streams = {table: stream_landed(source.spark, root, table, max_files=max_files) for table in view.sources}
-        return follow_streams(view, streams, target, interval)
+def _start_queries(
+    view: View, source: Store, target: Store, interval: float, max_files: int | None, open_stream: StreamOpener
+) -> Iterator[StreamingQuery]:
+    spark = _session_for(view, target.spark)
+    follows_store = all(map(source.is_managed, view.sources))
+    if view.needs_store and not follows_store:
+        target.create(view.sources)
+        streams = in_parallel(spark, partial(open_stream, target.spark), view.sources)
+        for table, stream in zip(view.sources, streams, strict=True):
+            yield start_stream(f"store_{table.name}", stream, target, partial(_store, table, target), interval)
+        source, follows_store, max_files = target, True, None
 
-    def load(batch: str, commits: DataFrame) -> None:
-        news = [json.loads(text) for (text,) in commits.select(F.get_json_object("value", "$.arrived")).collect()]
-        arrived = {table: [parts[table.name] for parts in news if table.name in parts] for table in view.sources}
-        if any(arrived.values()):
-            frames = {table: source.scan(table, arrived[table]).select(table.columns) for table in view.sources}
-            _update(view, target, batch, view.contributions(frames))
+    if follows_store:
+        feed = _feed_of(view, source)
+        publish = partial(_publish_changes, view, source, target)
+        yield start_stream(f"feed_{view.name}", stream_commits(source, max_files), target, publish, interval)
+        contributions = stream_landed(spark, target.folder.path("feeds"), feed)
+    else:
+        streams = in_parallel(spark, partial(open_stream, spark), view.sources)
+        arrivals = {table: rows.withColumn("sign", F.lit(1)) for table, rows in zip(view.sources, streams, strict=True)}
+        contributions = view.contributions(arrivals)
+    updates = view.updates(contributions, retracting=follows_store)
+    yield start_stream(view.name, updates, target, partial(_save, view, source, target), interval)
 
-    _create_tables(view, target)
-    reader = source.spark.readStream.option("maxFilesPerTrigger", max_files or _MOST_COMMITS_PER_BATCH)
-    return start_stream(view.name, reader.text(source.folder.path(f"{{{COMMITS}}}")), target, load, interval)
 
+def _session_for(view: View, spark: SparkSession) -> SparkSession:
+    """Spark fixes the partitions of a query's state at its first start, and every batch pays for each of them."""
+    if not view.state_partitions:
+        return spark
+    affordable = max(spark.sparkContext.defaultParallelism // CORES_PER_STATE_PARTITION.get(spark), 1)
+    partitions = {"spark.sql.shuffle.partitions": min(affordable, view.state_partitions)}
+    return session_like(spark, _STATE_SETTINGS | partitions)
 
-def follow_streams(view: View, streams: Frames, target: Store, interval: float | None) -> StreamingQuery:
-    """Keep a view current with streams of its source tables, wherever those come from."""
-    _create_tables(view, target)
-    return start_stream(view.name, view.contributions(streams), target, partial(_update, view, target), interval)
 
+def _feed_of(view: View, source: Store) -> Table:
+    table = view.sources[0]
+    nothing = view.condensed(view.contributions({table: source.scan(table, []).selectExpr(*table.columns, "1 sign")}))
+    return Table(name=view.name, schema=", ".join(map(" ".join, nothing.dtypes)), sort_key=())
 
-def _create_tables(view: View, target: Store) -> None:
-    target.create([view.table, *view.helper_tables])
+
+def _store(table: Table, target: Store, batch: str, number: int, rows: DataFrame) -> None:
+    target.append(batch, {table: rows})
+    target.compact(table, at_least=COMPACTION_BATCHES)
+
+
+def _publish_changes(view: View, source: Store, target: Store, batch: str, number: int, commits: DataFrame) -> None:
+    if changes := signed_changes(source, view.sources, [Commit(*commit) for commit in commits.collect()]):
+        rows = view.condensed(view.contributions(changes))
+        target.folder.write_once(f"feeds/{view.name}.parquet/{number:08d}", partial(write_parquet, rows, options=QUICK))
 
 
-def _update(view: View, target: Store, batch: str, rows: DataFrame) -> None:
-    view.update(target, batch, rows)
+def _save(view: View, source: Store, target: Store, batch: str, number: int, updates: DataFrame) -> None:
+    view.save(Batch(batch, number, source, target), updates)
     for table in (view.table, *view.helper_tables):
         target.compact(table, at_least=COMPACTION_BATCHES)

@@ -8,11 +8,9 @@ finds it again. Slices of responses are landed by renaming their folders, which
 from __future__ import annotations
 
 import math
-import uuid
-from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.distributed.joins import lookup_join
@@ -24,58 +22,57 @@ from ledgerlens.sources.parquet import QUICK, write_parquet
 from ledgerlens.sources.store import Store
 from ledgerlens.sources.tables import Table
 from ledgerlens.streaming.collection import CollectionOptions, CollectionRun
-from ledgerlens.streaming.follow import follow, follow_streams
+from ledgerlens.streaming.follow import PROMPT_INTERVAL_SECONDS, catch_up
 from ledgerlens.streaming.views import View
 
 LEAST_BATCHES = 3
 
-_POLL_SECONDS = 0.05
+# In a disorderly replay, one in so many responses comes a batch late.
+_LATE_ONE_IN = 4
 
 
 def replay_view(view: View, source: Store, target: Store, least_batches: int = LEAST_BATCHES) -> None:
     """Stream everything that ``source`` holds through a view. A table with too few files is first cut into more."""
 
-    def in_batches(table: Table) -> DataFrame:
+    def in_batches(spark: SparkSession, table: Table) -> DataFrame:
         home, rows, batches = source, source.read(table), _batches(source, table, least_batches)
         files = len(rows.inputFiles())
         if files < batches:
             home = Store(target.spark, target.folder.path(f"replay/{view.name}"))
             options = {**QUICK, "maxRecordsPerFile": math.ceil(rows.count() / batches)}
-            _write_once(home, f"{table.name}.parquet", lambda path: write_parquet(rows, path, options))
+            home.folder.write_once(f"{table.name}.parquet", lambda path: write_parquet(rows, path, options))
             files = len(home.read(table).inputFiles())
-        return stream_landed(source.spark, home.folder.root, table, max_files=math.ceil(files / batches))
+        return stream_landed(spark, home.folder.root, table, max_files=math.ceil(files / batches))
 
-    if all(map(source.is_managed, view.sources)):
-        query = follow(view, source, target, interval=None)
-    else:
-        streams = dict(zip(view.sources, in_parallel(source.spark, in_batches, view.sources), strict=True))
-        query = follow_streams(view, streams, target, interval=None)
-    query.awaitTermination()
+    catch_up(view, source, target, open_stream=in_batches)
 
 
 def replay_responses(
-    source: Store, target: Store, options: CollectionOptions, least_batches: int = LEAST_BATCHES
+    source: Store, target: Store, options: CollectionOptions, least_batches: int = LEAST_BATCHES, orderly: bool = True
 ) -> CollectionRun:
     """Have a collection run load the source's responses, and return the run once it has ended.
 
     Tables with a file for every batch are streamed where they lie. Others are landed in slices of whole cycles, oldest
     first. A chain's failure is raised only at the end, after the other chains are through. A run that gets through all
     responses within its limits ends as 'exhausted'.
+
+    A replay that is not ``orderly`` rehearses a bad day: its slices split cycles, and some responses come late.
     """
     slices = {chain: _batches(source, chain.responses, least_batches) for chain in options.chains}
     files_per_batch = min(
         0 if source.is_managed(chain.responses) else len(source.read(chain.responses).inputFiles()) // count
         for chain, count in slices.items()
     )
-    in_place = files_per_batch > 0
+    in_place = orderly and files_per_batch > 0
     if in_place and least_batches > 1:
         options = replace(options, max_files=options.max_files or files_per_batch)
 
     def stage(chain: Chain) -> None:
         def write(path: str) -> None:
-            write_parquet(_with_slice(source.read(chain.responses), slices[chain]), path, QUICK, ["slice"])
+            deal = _in_whole_cycles if orderly else _in_disorder
+            write_parquet(deal(source.read(chain.responses), slices[chain]), path, QUICK, ["slice"])
 
-        _write_once(target, f"staged/{chain.name}", write)
+        target.folder.write_once(f"staged/{chain.name}", write)
         target.folder.make_folder(f"landing/{chain.responses.name}.parquet")
 
     def land(chain: Chain) -> None:
@@ -88,7 +85,7 @@ def replay_responses(
     if not in_place:
         in_parallel(source.spark, stage, options.chains)
     landing = source.folder.root if in_place else target.folder.path("landing")
-    with CollectionRun(target, landing, replace(options, interval=_POLL_SECONDS)) as run:
+    with CollectionRun(target, landing, replace(options, interval=PROMPT_INTERVAL_SECONDS)) as run:
         in_parallel(source.spark, land, options.chains)
         run.request_stop("exhausted")
     for error in run.failures.values():
@@ -100,24 +97,28 @@ def _batches(source: Store, table: Table, at_least: int) -> int:
     return max(at_least, math.ceil(source.size(table) / batch_bytes(source.spark)))
 
 
-def _with_slice(responses: DataFrame, slices: int) -> DataFrame:
+def _in_whole_cycles(responses: DataFrame, slices: int) -> DataFrame:
     """Deal whole cycles to slices of about as many each, in order of their lowest ``response_id``."""
     cycles = responses.groupBy("cycle_id").agg(F.expr("min(response_id) first"), F.expr("max(response_id) last"))
-    shares = [step / slices for step in range(1, slices)]
-    cuts = (shares and cycles.agg(F.percentile_approx("first", shares)).first()[0]) or []
-
-    def slice_of(response_id: str) -> str:
-        return " + ".join(f"int({response_id} > {cut})" for cut in cuts) or "0"
-
+    cuts = _cuts(cycles, "first", slices)
     # Only the cycles that are under way at a cut have to be looked up.
-    straddling = cycles.where(f"{slice_of('first')} != {slice_of('last')}").drop("last")
+    straddling = cycles.where(f"{_range_of('first', cuts)} != {_range_of('last', cuts)}").drop("last")
     placed = lookup_join(responses, straddling, ["cycle_id"], "left")
-    return placed.selectExpr(*responses.columns, f"{slice_of('nvl(first, response_id)')} AS slice")
+    return placed.selectExpr(*responses.columns, f"{_range_of('nvl(first, response_id)', cuts)} AS slice")
+
+
+def _in_disorder(responses: DataFrame, slices: int) -> DataFrame:
+    """Deal the responses to slices by their ids, but some of them to the slice after their own."""
+    own = _range_of("response_id", _cuts(responses, "response_id", slices - 1))
+    is_late = f"pmod(xxhash64(response_id), {_LATE_ONE_IN}) = 0"
+    return responses.selectExpr("*", f"least({own} + int({is_late}), {slices - 1}) AS slice")
+
+
+def _cuts(rows: DataFrame, column: str, ranges: int) -> list[int]:
+    """The values that part the rows into ranges of about as many each."""
+    shares = [step / ranges for step in range(1, ranges)]
+    return (shares and rows.agg(F.percentile_approx(column, shares)).first()[0]) or []
 
 
-def _write_once(store: Store, name: str, write: Callable[[str], None]) -> None:
-    """Write a folder unless it is there. It gets its name only when it is complete."""
-    if not store.folder.exists(name):
-        unfinished = f"{name}-{uuid.uuid4().hex}"
-        write(store.folder.path(unfinished))
-        store.folder.move(unfinished, name)
+def _range_of(value: str, cuts: list[int]) -> str:
+    return " + ".join(f"int({value} > {cut})" for cut in cuts) or "0"

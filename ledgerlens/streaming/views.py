@@ -1,22 +1,25 @@
-"""Tables that are brought up to date with every batch of arriving rows.
+"""Tables that are brought up to date with every batch of changes.
 
-A row counts however late it comes, and some rows are dated days ahead, so no watermark could ever release Spark's own
-state. Each view therefore keeps its state in its written table, and a batch reads back only the keys that it can touch.
+A view is given rows with a ``sign``, 1 for a row that came and -1 for one that was taken back, and adds them up. Sums and
+known keys are kept in Spark's state store. A row counts however late it comes, and some are dated days ahead, so there
+is no watermark; the state lies in RocksDB, where its size does not weigh on memory or on a batch's time.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.distributed.frames import across_chains, last_per_key, union_all
+from ledgerlens.distributed.frames import across_chains, last_per_key, on_chain, union_all
 from ledgerlens.distributed.pruning import within_reach
 from ledgerlens.functions.numbers import rounded_ratio
-from ledgerlens.functions.times import HOUR, MINUTE, elapsed_seconds, period_start
+from ledgerlens.functions.times import DAY, HOUR, elapsed_seconds, period_start
 from ledgerlens.operators.monitoring import HEALTH_WINDOW_SECONDS, is_healthy
+from ledgerlens.session import measure
 from ledgerlens.sources import tables
 from ledgerlens.sources.store import Store
 from ledgerlens.sources.tables import ChainTable, Table
@@ -24,12 +27,26 @@ from ledgerlens.sources.tables import ChainTable, Table
 Frames = Mapping[Table, DataFrame]
 
 
+@dataclass(frozen=True)
+class Batch:
+    """A view's batch, to be committed to ``target`` under its ``name``. The changes in it are those of ``source``."""
+
+    name: str
+    number: int
+    source: Store
+    target: Store
+
+
 class View(ABC):
-    """Keeps ``table``, and any ``helper_tables``, current with the rows that arrive in ``sources``."""
+    """Keeps ``table``, and any ``helper_tables``, current with the changes of its ``sources``."""
 
     table: Table
     sources: tuple[Table, ...]
     helper_tables: tuple[Table, ...] = ()
+    # The most partitions that its state is worth; 0 if it keeps none in Spark.
+    state_partitions = 0
+    # Whether it describes stored files too, so that rows which land as plain Parquet have to be stored first.
+    needs_store = False
 
     @property
     def name(self) -> str:
@@ -37,51 +54,74 @@ class View(ABC):
         return self.table.name
 
     @abstractmethod
-    def contributions(self, frames: Frames) -> DataFrame:
-        """What the view needs of the arriving rows. The frames may be streams, so this must not aggregate."""
+    def contributions(self, changes: Frames) -> DataFrame:
+        """What the view needs of the changes of some or all sources. They may be streams, so this must not aggregate."""
 
-    @abstractmethod
-    def update(self, store: Store, batch: str, rows: DataFrame) -> None:
-        """Apply one batch of contributions and commit it under the name ``batch``."""
+    def condensed(self, contributions: DataFrame) -> DataFrame:
+        """Fewer rows with the same columns and the same effect."""
+        return contributions
+
+    def updates(self, contributions: DataFrame, retracting: bool) -> DataFrame:
+        """The stream of rows to `save`. Unless the contributions are ``retracting``, every sign is 1."""
+        return contributions
+
+    def save(self, batch: Batch, updates: DataFrame) -> None:
+        """Commit a batch of updates. Computing them moves the state on, so it has to be done exactly once."""
+        batch.target.append(batch.name, {self.table: updates.withColumn("version", F.lit(batch.number))})
 
     def result(self, store: Store) -> DataFrame:
         return store.read(self.table)
 
 
 class Rollup(View):
-    """A view of sums, minima and maxima per key. The table's first sort column narrows what a batch reads back."""
+    """A streaming aggregate in update mode: each batch writes the new version of just the keys that it changed.
 
-    measures: Mapping[str, Callable[[str], Column]]
+    The contributions' ``sums`` must be multiplied by their sign already. The signs add up to a key's ``row_count``, and
+    a key whose rows were all taken back is left out of the result.
+    """
 
-    def update(self, store: Store, batch: str, rows: DataFrame) -> None:
-        store.append(batch, {self.table: self.merged(store, rows)})
+    sums: tuple[str, ...]
+    greatest: tuple[str, ...] = ()
+    least: tuple[str, ...] = ()
+    # The keys are periods of time, so their number does not grow with the rows.
+    state_partitions = 16
 
-    def combined(self) -> list[Column]:
-        return [combine(name).alias(name) for name, combine in self.measures.items()]
+    @abstractmethod
+    def keys(self) -> list[Column | str]:
+        """What the contributions are grouped by."""
 
-    def merged(self, store: Store, rows: DataFrame) -> DataFrame:
-        """The next version of each key that the rows contribute to."""
-        old_and_new = union_all([rows, nearby(store, self.table, rows)])
-        return (
-            old_and_new.groupBy(*self.table.key)
-            .agg(*self.combined(), F.expr("nvl(max(version), 0) + 1 version"), F.expr("any(version IS NULL) touched"))
-            .where("touched")
-        )
+    def condensed(self, contributions: DataFrame) -> DataFrame:
+        added = (*self.sums, "sign")
+        groups = contributions.groupBy([name for name in contributions.columns if name not in added])
+        return groups.agg(*(F.sum(name).alias(name) for name in added))
+
+    def updates(self, contributions: DataFrame, retracting: bool) -> DataFrame:
+        greatest = (_surviving(name, rising=False) if retracting else F.max(name).alias(name) for name in self.greatest)
+        least = (_surviving(name, rising=True) if retracting else F.min(name).alias(name) for name in self.least)
+        sums = (F.sum(name).alias(name) for name in self.sums)
+        return contributions.groupBy(*self.keys()).agg(F.sum("sign").alias("row_count"), *sums, *greatest, *least)
+
+    def result(self, store: Store) -> DataFrame:
+        return store.read(self.table).where("row_count > 0")
 
 
-def nearby(store: Store, table: Table, rows: DataFrame) -> DataFrame:
-    """The part of a stored table that the rows can match, judged by the table's first sort column.
+def _surviving(name: str, rising: bool) -> Column:
+    """The least, or else the greatest, of the values that were added more often than taken back.
 
-    That takes a pass over the rows, which a table so small that one task reads it is not worth.
+    An extreme cannot be subtracted from, so the state lists each value that a batch brought, with its summed sign. In
+    order, and with retractions first, the signs' running total turns positive at the first value that is still there.
     """
-    parts = store.live_parts(table)
-    stored = store.scan(table, parts).select(table.columns)
-    is_small = store.tasks_for(table, parts) == 1
-    stored = stored.coalesce(1) if is_small else stored.where(within_reach(rows, table.sort_key[0]))
-    return last_per_key(stored, table.key, table.version) if table.key else stored
+    entries = f"collect_list(if({name} IS NULL, NULL, struct({name} AS value, (sign > 0) = {rising} AS turn, sign)))"
+    first_present = f"""aggregate(
+        sort_array({entries}, {rising}),
+        struct(0L AS total, nullif(max({name}), max({name})) AS value),
+        (found, entry) -> if(found.total > 0, found, struct(found.total + entry.sign AS total, entry.value AS value)),
+        found -> if(found.total > 0, found.value, NULL)
+    )"""
+    return F.expr(first_present).alias(name)
 
 
-def _rollup_table(name: str, key: str, figures: str) -> Table:
+def _versioned_table(name: str, key: str, figures: str) -> Table:
     columns = tuple(field.split()[0] for field in key.split(","))
     schema = f"{key}, {figures}, version bigint"
     return Table(name=name, schema=schema, sort_key=columns, key=columns, version=("version",))
@@ -93,15 +133,21 @@ class CurrentState(View):
     table = tables.CURRENT_STATE
     sources = (tables.COLLECTION_STATE,)
 
-    def contributions(self, frames: Frames) -> DataFrame:
-        return frames[tables.COLLECTION_STATE]
+    def contributions(self, changes: Frames) -> DataFrame:
+        return changes[tables.COLLECTION_STATE].where("sign > 0").drop("sign")
+
+    def condensed(self, contributions: DataFrame) -> DataFrame:
+        return last_per_key(contributions, self.table.key, self.table.version)
 
-    def update(self, store: Store, batch: str, rows: DataFrame) -> None:
-        store.append(batch, {self.table: last_per_key(rows, self.table.key, self.table.version)})
+    def save(self, batch: Batch, updates: DataFrame) -> None:
+        super().save(batch, self.condensed(updates))
 
 
 class DistinctBlocks(View):
-    """Each block once, however long after it a copy comes. Rival blocks at one position are different blocks."""
+    """Each block once, however long after it a copy comes. The written table is never read back for that.
+
+    Rival blocks at one position are different blocks, so one that was passed on stays even if the source replaces it.
+    """
 
     table = Table(
         name="distinct_blocks",
@@ -110,197 +156,224 @@ class DistinctBlocks(View):
         sort_key=("position", "chain"),
     )
     sources = tables.BLOCK_TABLES
+    state_partitions = 1024
 
-    def contributions(self, frames: Frames) -> DataFrame:
-        return across_chains(frames, "block_hash", "timestamp", "transaction_count", "collected_at")
+    def contributions(self, changes: Frames) -> DataFrame:
+        arrived = {table: rows.where("sign > 0") for table, rows in changes.items()}
+        return across_chains(arrived, "block_hash", "timestamp", "transaction_count", "collected_at")
 
-    def update(self, store: Store, batch: str, rows: DataFrame) -> None:
-        identity = ["chain", "position", "block_hash"]
-        arrived, known = rows.dropDuplicates(identity), nearby(store, self.table, rows)
-        new = arrived.join(known, [arrived[name].eqNullSafe(known[name]) for name in identity], "left_anti")
-        store.append(batch, {self.table: new})
+    def condensed(self, contributions: DataFrame) -> DataFrame:
+        return contributions.dropDuplicates(["chain", "position", "block_hash"])
+
+    def updates(self, contributions: DataFrame, retracting: bool) -> DataFrame:
+        return self.condensed(contributions)
 
 
 class HourlyRollup(Rollup):
     """Blocks and their declared transactions per chain and hour."""
 
-    table = _rollup_table(
-        "hourly_rollup", "hour timestamp, chain string", "block_count bigint, total_transactions bigint"
+    table = _versioned_table(
+        "hourly_rollup", "hour timestamp, chain string", "row_count bigint, total_transactions bigint"
     )
     sources = tables.BLOCK_TABLES
-    measures = {"block_count": F.sum, "total_transactions": F.sum}
-
-    def contributions(self, frames: Frames) -> DataFrame:
-        dated = across_chains(frames, "timestamp", "transaction_count").where("timestamp IS NOT NULL")
-        return dated.select(
-            "chain",
-            period_start("timestamp", HOUR).alias("hour"),
-            F.expr("1 AS block_count"),
-            F.expr("nvl(transaction_count, 0) AS total_transactions"),
-        )
+    sums = ("total_transactions",)
+
+    def contributions(self, changes: Frames) -> DataFrame:
+        dated = across_chains(changes, "timestamp", "transaction_count", "sign").where("timestamp IS NOT NULL")
+        transactions = F.expr("sign * nvl(transaction_count, 0) AS total_transactions")
+        return dated.select("chain", period_start("timestamp", HOUR).alias("hour"), transactions, "sign")
+
+    def keys(self) -> list[Column | str]:
+        return ["chain", F.window("hour", "1 hour")]
+
+    def updates(self, contributions: DataFrame, retracting: bool) -> DataFrame:
+        return super().updates(contributions, retracting).withColumn("hour", F.col("window.start"))
 
     def result(self, store: Store) -> DataFrame:
-        return store.read(self.table).select("chain", "hour", *self.measures)
+        return super().result(store).selectExpr("chain", "hour", "row_count AS block_count", "total_transactions")
 
 
 class SourceHealth(Rollup):
     """Each source's health over the five minutes before every whole minute."""
 
-    table = _rollup_table(
+    table = _versioned_table(
         "source_health",
         "period_end timestamp, source string",
-        "last_collect timestamp, records bigint, errors bigint, duration_ms bigint, cycles bigint",
+        "row_count bigint, last_collect timestamp, records bigint, errors bigint, duration_ms bigint",
     )
     sources = (tables.COLLECTION_METRICS,)
-    measures = {"last_collect": F.max, "records": F.sum, "errors": F.sum, "duration_ms": F.sum, "cycles": F.sum}
+    sums = ("records", "errors", "duration_ms")
+    greatest = ("last_collect",)
 
-    def contributions(self, frames: Frames) -> DataFrame:
-        return frames[tables.COLLECTION_METRICS].selectExpr(
+    def contributions(self, changes: Frames) -> DataFrame:
+        return changes[tables.COLLECTION_METRICS].selectExpr(
             "source",
             "metric_time AS last_collect",
-            "records_collected AS records",
-            "error_count AS errors",
-            "collection_duration_ms AS duration_ms",
-            "1 AS cycles",
+            "sign * records_collected AS records",
+            "sign * error_count AS errors",
+            "sign * collection_duration_ms AS duration_ms",
+            "sign",
         )
 
-    def merged(self, store: Store, rows: DataFrame) -> DataFrame:
-        """Each minute is summed up once, and only then copied to the five periods that hold it."""
-        minutes = rows.groupBy("source", period_start("last_collect", MINUTE).alias("minute")).agg(*self.combined())
-        in_periods = minutes.withColumn("period", F.window("minute", f"{HEALTH_WINDOW_SECONDS} seconds", "1 minute"))
-        return super().merged(store, in_periods.selectExpr("source", "period.end AS period_end", *self.measures))
+    def keys(self) -> list[Column | str]:
+        return ["source", F.window("last_collect", f"{HEALTH_WINDOW_SECONDS} seconds", "1 minute")]
+
+    def updates(self, contributions: DataFrame, retracting: bool) -> DataFrame:
+        return super().updates(contributions, retracting).withColumn("period_end", F.col("window.end"))
 
     def result(self, store: Store) -> DataFrame:
-        return store.read(self.table).select(
-            "source",
-            "period_end",
-            "last_collect",
-            "records",
-            "errors",
-            rounded_ratio("duration_ms", "cycles").alias("avg_duration_ms"),
-            is_healthy(elapsed_seconds("last_collect", "period_end"), "errors").alias("healthy"),
-        )
+        average = rounded_ratio("duration_ms", "row_count").alias("avg_duration_ms")
+        healthy = is_healthy(elapsed_seconds("last_collect", "period_end"), "errors").alias("healthy")
+        periods = super().result(store)
+        return periods.select("source", "period_end", "last_collect", "records", "errors", average, healthy)
 
 
 class QualityAlerts(Rollup):
     """An alert for every source and five minutes in which ``threshold`` or more records failed validation."""
 
-    table = _rollup_table(
+    table = _versioned_table(
         "quality_alerts",
         "period_start timestamp, source string",
-        "failed_records bigint, total_issues bigint, worst_score double, first_detected_at timestamp, raised boolean",
+        "row_count bigint, total_issues bigint, worst_score double, first_detected_at timestamp, raised boolean",
     )
     sources = (tables.DATA_QUALITY,)
-    measures = {"failed_records": F.sum, "total_issues": F.sum, "worst_score": F.min, "first_detected_at": F.min}
+    sums = ("total_issues",)
+    least = ("worst_score", "first_detected_at")
 
     def __init__(self, threshold: int = 5) -> None:
         self.threshold = threshold
 
-    def contributions(self, frames: Frames) -> DataFrame:
-        failed = frames[tables.DATA_QUALITY].where("issue_count > 0")
-        return failed.select(
+    def contributions(self, changes: Frames) -> DataFrame:
+        failed = changes[tables.DATA_QUALITY].where("issue_count > 0")
+        return failed.selectExpr(
             "source",
-            period_start("detected_at", 5 * MINUTE).alias("period_start"),
-            F.expr("1 AS failed_records"),
-            F.expr("issue_count AS total_issues"),
-            F.expr("quality_score AS worst_score"),
-            F.expr("detected_at AS first_detected_at"),
+            "detected_at AS first_detected_at",
+            "quality_score AS worst_score",
+            "sign * bigint(issue_count) AS total_issues",
+            "sign",
         )
 
-    def merged(self, store: Store, rows: DataFrame) -> DataFrame:
-        return super().merged(store, rows).withColumn("raised", F.col("failed_records") >= self.threshold)
+    def keys(self) -> list[Column | str]:
+        return ["source", F.window("first_detected_at", "5 minutes")]
 
-    def result(self, store: Store) -> DataFrame:
-        return store.read(self.table).where("raised").select("source", "period_start", *self.measures)
+    def updates(self, contributions: DataFrame, retracting: bool) -> DataFrame:
+        added = {"period_start": F.col("window.start"), "raised": F.col("row_count") >= self.threshold}
+        return super().updates(contributions, retracting).withColumns(added)
 
+    def result(self, store: Store) -> DataFrame:
+        raised = super().result(store).where("raised")
+        return raised.selectExpr("source", "period_start", "row_count AS failed_records", *self.sums, *self.least)
 
-class RunningTotals(Rollup):
-    """Stores the rows that arrive in one chain table, and keeps their count and their bytes on disk.
 
-    The views of several tables can run side by side. Each has its own row of totals, and `result` adds them up.
-    """
+class RunningTotals(View):
+    """For each chain: how many rows its ``counted`` tables hold, when the last was collected, and their bytes on disk."""
 
-    table = _rollup_table(
-        "running_totals",
-        "source string, record_type string",
-        "records bigint, last_collected_at timestamp, size_bytes bigint",
-    )
-    measures = {"records": F.sum, "last_collected_at": F.max, "size_bytes": F.sum}
+    state_partitions = 1
+    needs_store = True
 
-    def __init__(self, counted: ChainTable) -> None:
-        self.counted = counted
-        self.sources = self.helper_tables = (counted,)
+    def __init__(self, name: str, counted: tuple[ChainTable, ...]) -> None:
+        figures = "blocks bigint, transactions bigint, last_collected_at timestamp, total_size_bytes bigint"
+        self.table = _versioned_table(name, "source string", figures)
+        self.sources = counted
 
-    @property
-    def name(self) -> str:
-        return f"{self.counted.name}_totals"
-
-    def contributions(self, frames: Frames) -> DataFrame:
-        return frames[self.counted]
-
-    def update(self, store: Store, batch: str, rows: DataFrame) -> None:
-        with store.attempt(batch) as attempt:
-            attempt.write({self.counted: rows})
-            growth = attempt.read(self.counted).selectExpr(
-                f"'{self.counted.source}' AS source",
-                f"'{self.counted.record_type}' AS record_type",
-                "count(*) AS records",
-                "max(collected_at) AS last_collected_at",
-                f"{attempt.size(self.counted)}L AS size_bytes",
+    def contributions(self, changes: Frames) -> DataFrame:
+        return union_all(
+            on_chain(table, rows, "collected_at", "sign").selectExpr(
+                "chain",
+                f"sign * {int(table.record_type == 'block')}L AS blocks",
+                f"sign * {int(table.record_type != 'block')}L AS transactions",
+                "if(sign > 0, unix_micros(collected_at), NULL) AS last_added",
+                "if(sign < 0, unix_micros(collected_at), NULL) AS last_retracted",
             )
-            attempt.write({self.table: self.merged(store, growth.where("records > 0"))})
+            for table, rows in changes.items()
+        )
 
-    def result(self, store: Store) -> DataFrame:
-        return (
-            store.read(self.table)
-            .groupBy("source")
-            .agg(
-                F.expr("sum(if(record_type = 'block', records, 0)) AS blocks"),
-                F.expr("sum(if(record_type = 'transaction', records, 0)) AS transactions"),
-                F.expr("sum(records) AS total_records"),
-                F.expr("max(last_collected_at) AS last_collected_at"),
-                F.expr("sum(size_bytes) AS total_size_bytes"),
-            )
+    def condensed(self, contributions: DataFrame) -> DataFrame:
+        return contributions.groupBy("chain").agg(
+            *(F.sum(name).alias(name) for name in ("blocks", "transactions")),
+            *(F.max(name).alias(name) for name in ("last_added", "last_retracted")),
         )
 
+    def updates(self, contributions: DataFrame, retracting: bool) -> DataFrame:
+        return self.condensed(contributions)
+
+    def save(self, batch: Batch, updates: DataFrame) -> None:
+        """There is at most a row per chain. Only if its newest record was taken back is the store asked for the next."""
+        totals = []
+        for chain, blocks, transactions, last, last_retracted in updates.collect():
+            own = [table for table in self.sources if table.source == chain]
+            if last is not None and last == last_retracted:
+                last = _last_collected(across_chains(batch.source.read_each(*own), "collected_at"), last)
+            time = f"timestamp_micros({'NULL' if last is None else last})"
+            totals.append(f"('{chain}', {blocks}L, {transactions}L, {time}, {sum(map(batch.source.size, own))}L)")
+        if totals:
+            rows = batch.target.spark.sql(f"VALUES {', '.join(totals)}").toDF(*self.table.columns[:-1])
+            super().save(batch, rows.coalesce(1))
+
+    def result(self, store: Store) -> DataFrame:
+        totals = store.read(self.table).withColumn("total_records", F.expr("blocks + transactions"))
+        shown = "source", "blocks", "transactions", "total_records", "last_collected_at", "total_size_bytes"
+        return totals.where("total_records > 0").select(*shown)
+
 
-class SlotCompleteness(Rollup):
+def _last_collected(records: DataFrame, bound: int) -> int | None:
+    """The greatest ``collected_at`` in microseconds. It is sought near the bound first, which skips nearly all files."""
+    for rows in (records.where(f"collected_at >= timestamp_micros({bound - DAY * 10**6})"), records):
+        if (last := measure(rows, last="max(unix_micros(collected_at))")["last"]) is not None:
+            return last
+    return None
+
+
+class SlotCompleteness(View):
     """Which Solana slots have their block and as many distinct transactions as it declares, up to the sample size.
 
-    Blocks and transactions may come in any order and any time apart. What has arrived so far is kept in a second
-    table, which changes in the same commit; there a block is a row without a signature.
+    Blocks and transactions may come in any order and any time apart. There are too many signatures for a state store,
+    so what has come and gone is kept in a second table, of which a batch reads only the range of its own slots. There a
+    block is a row without a signature.
     """
 
-    table = _rollup_table("slot_completeness", "slot bigint", "has_block boolean, declared bigint, seen bigint")
-    arrivals = Table(name="slot_arrivals", schema="slot bigint, signature string, declared bigint", sort_key=("slot",))
+    table = _versioned_table("slot_completeness", "slot bigint", "has_block boolean, declared bigint, seen bigint")
+    arrivals = Table(
+        name="slot_arrivals", schema="slot bigint, signature string, declared bigint, sign bigint", sort_key=("slot",)
+    )
     sources = (tables.SOLANA_BLOCKS, tables.SOLANA_TRANSACTIONS)
     helper_tables = (arrivals,)
-    measures = {"has_block": F.bool_or, "declared": F.max, "seen": F.sum}
-
-    def contributions(self, frames: Frames) -> DataFrame:
-        return union_all([
-            frames[tables.SOLANA_TRANSACTIONS].select("slot", "signature"),
-            frames[tables.SOLANA_BLOCKS].selectExpr("slot", "transaction_count AS declared"),
-        ])
-
-    def update(self, store: Store, batch: str, rows: DataFrame) -> None:
-        identity = ["slot", "signature"]
-        arrived = rows.groupBy(identity).agg(F.max("declared").alias("declared"))
-        with store.attempt(batch) as attempt:
-            attempt.write({self.arrivals: arrived.join(nearby(store, self.arrivals, rows), identity, "left_anti")})
-            changes = attempt.read(self.arrivals).selectExpr(
-                "slot", "signature IS NULL AS has_block", "declared", "int(signature IS NOT NULL) AS seen"
+
+    def contributions(self, changes: Frames) -> DataFrame:
+        described = {
+            tables.SOLANA_BLOCKS: ("string(NULL) AS signature", "transaction_count AS declared"),
+            tables.SOLANA_TRANSACTIONS: ("signature", "bigint(NULL) AS declared"),
+        }
+        return union_all(rows.selectExpr("slot", *described[table], "sign") for table, rows in changes.items())
+
+    def save(self, batch: Batch, updates: DataFrame) -> None:
+        store, identity = batch.target, ["slot", "signature", "declared"]
+        with store.attempt(batch.name) as attempt:
+            attempt.write({self.arrivals: updates.groupBy(identity).agg(F.sum("sign").alias("sign"))})
+            parts = [*store.live_parts(self.arrivals), attempt.name]
+            known = store.scan(self.arrivals, parts).withColumn("touched", F.col("batch") == attempt.name)
+            # Narrowing takes a pass over the batch, which a table so small that one task reads it is not worth.
+            is_small = store.tasks_for(self.arrivals, parts) == 1
+            nearby = known.coalesce(1) if is_small else known.where(within_reach(attempt.read(self.arrivals), "slot"))
+            records = nearby.groupBy(identity).agg(F.expr("sum(sign) > 0 AS present"), F.expr("any(touched) touched"))
+            slots = records.groupBy("slot").agg(
+                F.expr("any(present AND signature IS NULL) AS has_block"),
+                F.expr("max(if(present, declared, NULL)) AS declared"),
+                F.expr("count_if(present AND signature IS NOT NULL) AS seen"),
+                F.expr("any(touched) AS touched"),
             )
-            attempt.write({self.table: self.merged(store, changes)})
+            attempt.write({self.table: slots.where("touched").withColumn("version", F.lit(batch.number))})
 
     def result(self, store: Store) -> DataFrame:
         expected = f"if(declared IS NULL, NULL, least(declared, {tables.SAMPLE_SIZES['solana']}))"
-        return store.read(self.table).selectExpr(
+        slots = store.read(self.table).where("has_block OR seen > 0")
+        return slots.selectExpr(
             "slot", "has_block", f"{expected} AS expected", "seen", f"(seen >= {expected}) <=> true AS complete"
         )
 
 
-TOTALS_VIEWS = tuple(map(RunningTotals, tables.BITCOIN_AND_SOLANA_TABLES))
+RUNNING_TOTALS = RunningTotals("running_totals", tables.BITCOIN_AND_SOLANA_TABLES)
+CHAIN_TOTALS = RunningTotals("chain_totals", tables.CHAIN_TABLES)
 VIEWS = {
     view.name: view
     for view in (
@@ -310,6 +383,7 @@ VIEWS = {
         SourceHealth(),
         QualityAlerts(),
         SlotCompleteness(),
-        *TOTALS_VIEWS,
+        RUNNING_TOTALS,
+        CHAIN_TOTALS,
     )
 }

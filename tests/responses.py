@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable
 
+from ledgerlens.ingest import BITCOIN, ETHEREUM, SOLANA
 from ledgerlens.plans.defaults import AS_OF
 from tests.rows import hex_hash, signature
 
@@ -107,3 +108,24 @@ def ethereum_block(position: int, names: Iterable[object] = "", **changes: objec
         "transactions": [ethereum_transaction(position, name) for name in names],
     }
     return rpc("block", position, result=changed(block, changes))
+
+
+_SPOILT = [ethereum_transaction(9, "a", value="0x")]
+# Cycles that compete for the same positions, with flaws, failures and responses that come twice.
+RIVAL_CYCLES = {
+    BITCOIN: [
+        [*bitcoin_cycle(5, "ab"), bitcoin_transaction("a", fee=0), bitcoin_ids(5, "b")],
+        [*bitcoin_cycle(5, "abc", size=0, timestamp=10**9), {"http_status": 502}],
+        [bitcoin_header(6, nonce=8), *bitcoin_cycle(6, "d")],
+    ],
+    SOLANA: [
+        [rpc("tip", result=20), solana_block(20, "ab")],
+        [{"body": "<html>"}, solana_block(20, "abc", parentSlot=99, blockTime=10**9)],
+        [solana_block(20), solana_block(21, "d")],
+    ],
+    ETHEREUM: [
+        [rpc("tip", result="0x9"), ethereum_block(9, transactions=_SPOILT)],
+        [ethereum_block(9, "b"), ethereum_block(10)],
+        [ethereum_block(9, "cd"), ethereum_block(10, "e")],
+    ],
+}

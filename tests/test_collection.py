@@ -5,12 +5,13 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import timedelta
 from itertools import pairwise
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ledgerlens.ingest import CHAINS, ETHEREUM, SOLANA
+from ledgerlens.ingest import CHAINS, ETHEREUM, SOLANA, reading
 from ledgerlens.ingest.loader import CYCLE_METRICS, receipts_of
 from ledgerlens.operators.run_state import Limits, latest_state
 from ledgerlens.plans.catalog import sql_statement
@@ -57,6 +58,29 @@ def test_a_run_saves_its_state_and_the_next_one_resumes(store, tmp_path):
     assert values(latest_state(store.read(COLLECTION_STATE)), "is_running", "total_records") == [(False, 9)]
 
 
+def test_a_live_batch_takes_one_job_per_table_and_is_not_read_back(spark, store, tmp_path):
+    jobs_so_far = spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs
+    with patch.object(store, "scan", side_effect=AssertionError("the store was read")):
+        with CollectionRun(store, str(tmp_path), replace(QUICK, max_files=1)) as run:
+            before = jobs_so_far()
+            for slot in range(20, 23):
+                land_slots(tmp_path, slot, slot)
+            run.drain()
+    saves_of_state = len(store.live_parts(COLLECTION_STATE)) - 1
+    # One job decodes; then blocks, transactions, receipts, metrics and findings are written.
+    assert (jobs_so_far() - before - saves_of_state, run.failures) == (3 * 6, {})
+    assert values(latest_state(store.read(COLLECTION_STATE)), "total_records") == [9]
+
+
+def test_a_batch_of_many_tasks_has_a_state_row_per_cycle_too(store, tmp_path, monkeypatch):
+    monkeypatch.setattr(reading, "_LEAST_TEXT_PER_TASK", 300)
+    land_slots(tmp_path, 1, 20, 21, 22)
+    with CollectionRun(store, str(tmp_path), QUICK) as run:
+        run.drain()
+    seqs, totals = zip(*values(store.read(COLLECTION_STATE), "seq", "total_records"), strict=True)
+    assert (list(seqs), list(totals), set(totals)) == (list(range(len(seqs))), sorted(totals), {0, 3, 6, 9})
+
+
 def test_another_process_can_stop_a_run_but_not_the_one_after_it(store, tmp_path):
     with pytest.raises(NotRunningError):
         RunLog(store, 1).request_stop()

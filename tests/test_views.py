@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerlens import Store
 from ledgerlens.plans.catalog import sql_statement
 from ledgerlens.plans.streams import jobs
+from ledgerlens.sources.commits import CommitLog
 from ledgerlens.sources.tables import BLOCK_TABLES, COLLECTION_STATE, DATA_QUALITY, SOLANA_BLOCKS, SOLANA_TRANSACTIONS
 from ledgerlens.streaming import follow as following
 from ledgerlens.streaming import views
-from ledgerlens.streaming.follow import follow
 from tests.comparing import assert_matches_sql, assert_same_rows, sql_result
 from tests.failing import OUTAGE, commits_fail
 from tests.rows import NOW, at, frame, land, values
@@ -26,7 +28,7 @@ def resumed_after_a_crash(job, spark, data_dir, out_dir):
 
 
 def catch_up(view, source, target):
-    follow(view, source, target, interval=None).awaitTermination()
+    following.catch_up(view, source, target)
     return view.result(target)
 
 
@@ -47,6 +49,35 @@ def test_each_block_is_passed_on_once_across_a_crash(spark, odd_dir, tmp_path):
     assert set(rows) <= set(arrived)
 
 
+def test_a_copy_is_held_back_days_later_by_the_state_alone(spark, store, tmp_path):
+    source, view = Store(spark, str(tmp_path)), views.DistinctBlocks()
+    land(tmp_path, SOLANA_BLOCKS, [{}, {"block_hash": None}, {"slot": 7, "timestamp": at(days=900)}])
+    following.catch_up(view, source, store)
+    late = {"collected_at": at(days=30)}
+    land(tmp_path, SOLANA_BLOCKS, [late, late | {"block_hash": None}, late | {"block_hash": "rival"}])
+    with patch.object(store, "scan", side_effect=AssertionError("the written table was read back")):
+        following.catch_up(view, source, store)
+    passed = values(view.result(store), "position", "collected_at")
+    assert passed == [(7, NOW), (100, NOW), (100, NOW), (100, at(days=30))]
+    assert list(tmp_path.glob("store/checkpoints/distinct_blocks/state/0/*/*.changelog"))
+
+
+@pytest.mark.parametrize("view", [views.DistinctBlocks(), views.HourlyRollup()], ids=lambda view: view.name)
+def test_a_crash_between_the_commit_and_the_checkpoint_counts_the_batch_once(spark, store, tmp_path, view):
+    source, append = Store(spark, str(tmp_path)), CommitLog.append
+
+    def append_and_die(log, commit):
+        append(log, commit)
+        raise OSError(OUTAGE)
+
+    land(tmp_path, SOLANA_BLOCKS, [{}])
+    with patch.object(CommitLog, "append", append_and_die), pytest.raises(StreamingQueryException, match=OUTAGE):
+        following.catch_up(view, source, store)
+    land(tmp_path, SOLANA_BLOCKS, [{}])
+    [row] = catch_up(view, source, store).collect()
+    assert row.asDict().get("block_count", 2) == 2
+
+
 def test_totals_count_each_row_once_and_measure_the_stored_files(spark, odd_dir, tmp_path):
     totals = resumed_after_a_crash(jobs.stream_totals, spark, odd_dir, tmp_path)
     _, expected = sql_result(
@@ -56,7 +87,7 @@ def test_totals_count_each_row_once_and_measure_the_stored_files(spark, odd_dir,
         odd_dir,
     )
     assert_same_rows(totals.drop("total_size_bytes").collect(), expected)
-    store, stored_tables = Store(spark, str(tmp_path)), [view.counted for view in views.TOTALS_VIEWS]
+    store, stored_tables = Store(spark, str(tmp_path)), views.RUNNING_TOTALS.sources
     assert values(totals, "sum(total_records)", "sum(total_size_bytes)") == [
         (sum(store.read(table).count() for table in stored_tables), sum(map(store.size, stored_tables)))
     ]
@@ -106,6 +137,6 @@ def test_a_view_merges_its_small_batches_as_it_goes(spark, store, tmp_path, monk
     for seq in (1, 4, 2, 3):
         land(tmp_path, COLLECTION_STATE, [{"seq": seq}])
     view = views.CurrentState()
-    follow(view, Store(spark, str(tmp_path)), store, interval=None, max_files=1).awaitTermination()
+    following.catch_up(view, Store(spark, str(tmp_path)), store, max_files=1)
     assert len(store.live_parts(view.table)) == 2
     assert values(view.result(store), "seq") == [4]
