@@ -13,7 +13,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from ledgerlens.ingest import CHAINS, Chain
+from ledgerlens.functions.named import register_functions
+from ledgerlens.ingest import CHAINS, Chain, chains_named
 from ledgerlens.ingest.backlog import load_backlog
 from ledgerlens.ingest.loader import output_tables
 from ledgerlens.operators.run_state import MAIN_COLLECTOR, SAFETY_LIMITS, Limits
@@ -23,10 +24,11 @@ from ledgerlens.session import build_session, in_parallel
 from ledgerlens.sources.commits import ConflictError
 from ledgerlens.sources.json_lines import write_json_lines
 from ledgerlens.sources.landing import FILE_FORMATS, has_landed, landed_bytes, read_landed
+from ledgerlens.sources.retractions import retractions_of
 from ledgerlens.sources.store import Store
 from ledgerlens.sources.tables import STORED_TABLES, Table
 from ledgerlens.streaming.collection import CollectionOptions, CollectionRun
-from ledgerlens.streaming.follow import DEFAULT_INTERVAL_SECONDS, follow
+from ledgerlens.streaming.follow import DEFAULT_INTERVAL_SECONDS, catch_up, follow
 from ledgerlens.streaming.run_log import AlreadyRunningError, NotRunningError, RunLog
 from ledgerlens.streaming.views import VIEWS
 
@@ -55,7 +57,8 @@ def init(arguments: Namespace) -> None:
 def load(arguments: Namespace) -> None:
     """Load all landed responses once. Whatever is stored already is skipped."""
     store, landing, file_format = _store(arguments), arguments.landing, arguments.format
-    chains = [chain for chain in _chains(arguments) if has_landed(store.spark, landing, chain.responses, file_format)]
+    chosen = chains_named(arguments.chains)
+    chains = [chain for chain in chosen if has_landed(store.spark, landing, chain.responses, file_format)]
     if not chains:
         raise CommandError(f"no {file_format} responses have landed in {landing}")
 
@@ -72,13 +75,14 @@ def start(arguments: Namespace) -> None:
     """Load responses as they land, until stopped or until a limit is reached."""
     limits = Limits(timedelta(minutes=arguments.max_minutes), int(arguments.max_gib * GIB))
     options = CollectionOptions(
-        chains=_chains(arguments),
+        chains=chains_named(arguments.chains),
         interval=arguments.interval,
         limits=None if arguments.no_limits else limits,
         collector_id=arguments.collector,
         sample=arguments.sample,
         file_format=arguments.format,
         max_files=arguments.max_files,
+        views=tuple(VIEWS[name] for name in dict.fromkeys(arguments.views)),
     )
     with CollectionRun(_store(arguments), arguments.landing, options) as collection:
         usual_handler = signal.signal(signal.SIGTERM, lambda *_: collection.request_stop())
@@ -97,10 +101,14 @@ def stop(arguments: Namespace) -> None:
 
 
 def view(arguments: Namespace) -> None:
-    """Keep a view current with what arrives in a store."""
-    source = _store(arguments)
+    """Keep a view current with the changes of a store."""
+    kept, source = VIEWS[arguments.name], _store(arguments)
     target = Store(source.spark, arguments.out)
-    follow(VIEWS[arguments.name], source, target, None if arguments.once else arguments.interval).awaitTermination()
+    if arguments.once:
+        catch_up(kept, source, target)
+    else:
+        with follow(kept, source, target, arguments.interval) as live:
+            live.wait()
 
 
 def jobs(arguments: Namespace) -> None:
@@ -126,16 +134,19 @@ def run(arguments: Namespace) -> None:
 
 
 def sql(arguments: Namespace) -> None:
-    """Run Spark SQL over a store's tables, including SHOW TABLES and DESCRIBE."""
+    """Run Spark SQL over a store's tables and views. SHOW TABLES and SHOW USER FUNCTIONS tell what there is."""
     store = _store(arguments)
     store.register_views(_known_tables())
+    for kept in (kept for kept in VIEWS.values() if store.exists(kept.table)):
+        kept.result(store).createOrReplaceTempView(kept.name)
+    register_functions(store.spark)
     _deliver(store.spark.sql(arguments.statement), arguments)
 
 
 def compact(arguments: Namespace) -> None:
     """Merge each table's small batches, and list the folders that are no longer read."""
     store = _store(arguments)
-    for table in filter(store.is_managed, _known_tables()):
+    for table in filter(store.is_managed, [*_known_tables(), *map(retractions_of, _known_tables())]):
         store.compact(table)
         for path in store.unused_paths(table):
             print(path)
@@ -145,15 +156,14 @@ def _store(arguments: Namespace) -> Store:
     return Store(build_session(arguments.master), arguments.store)
 
 
-def _chains(arguments: Namespace) -> tuple[Chain, ...]:
-    return tuple(chain for chain in CHAINS if chain.name in arguments.chains)
-
-
 def _known_tables() -> list[Table]:
-    """Every table that collection, a job or a view writes, each with all the columns that its writer gives it."""
+    """Every table that collection, a job or a view writes, each with all the columns that any of them gives it."""
     kept_by_views = (table for kept in VIEWS.values() for table in (kept.table, *kept.helper_tables))
     collected = (table for chain in CHAINS for table in output_tables(chain))
-    return list({table.name: table for table in (*STORED_TABLES, *OWN_TABLES, *kept_by_views, *collected)}.values())
+    widest: dict[str, Table] = {}
+    for table in (*STORED_TABLES, *OWN_TABLES, *kept_by_views, *collected):
+        widest[table.name] = widest.get(table.name, table).extended(table.schema)
+    return list(widest.values())
 
 
 def _deliver(result: DataFrame, arguments: Namespace) -> None:
@@ -212,6 +222,7 @@ def _parser() -> ArgumentParser:
     starting.add_argument("--max-minutes", type=float, default=SAFETY_LIMITS.duration / timedelta(minutes=1))
     starting.add_argument("--max-gib", type=float, default=SAFETY_LIMITS.size_bytes / GIB)
     starting.add_argument("--no-limits", action="store_true", help="go on until stopped")
+    starting.add_argument("--views", nargs="+", choices=VIEWS, default=[], help="to keep in step with every batch")
     command(stop, store, collector)
     viewing = command(view, store, polling)
     viewing.add_argument("name", choices=VIEWS)

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.distributed.frames import ChainFrames, top
-from ledgerlens.distributed.joins import salted_join
-from ledgerlens.distributed.sequences import with_previous
+from ledgerlens.distributed.frames import ChainFrames, top, union_all
+from ledgerlens.distributed.sequences import position_band, with_previous
 from ledgerlens.functions.numbers import total, wide_sum
 from ledgerlens.functions.times import HOUR, period_start, seconds_between, utc_date
 from ledgerlens.operators.integrity import stored_positions
@@ -15,6 +14,8 @@ from ledgerlens.operators.integrity import stored_positions
 DIFFICULTY_PERIOD_BLOCKS = 2016
 CLOCK_ERROR_SECONDS = 2 * HOUR
 
+_PARENT_FILTER_CELLS = 1 << 21
+
 
 def daily_block_size(blocks: DataFrame) -> DataFrame:
     """Bitcoin's mean and greatest block size, mean weight and mean transaction count per day, oldest first."""
@@ -106,11 +107,24 @@ def _since_previous(slots: DataFrame) -> DataFrame:
 
 
 def block_intervals(blocks: ChainFrames) -> DataFrame:
-    """``seconds`` from the parent's time to each position's, where both are stored. A collection gap gives no row."""
-    positions = stored_positions(blocks).where("timestamp IS NOT NULL")
-    parents = positions.selectExpr("chain", "position AS parent", "timestamp AS parent_time")
-    linked = salted_join(positions.where("parent IS NOT NULL"), parents, ["parent", "chain"])
-    return linked.select("chain", "position", seconds_between("parent_time", "timestamp").alias("seconds"))
+    """``seconds`` from the parent's time to each position's, where both are stored. A collection gap gives no row.
+
+    Nearly every parent is the position just before, which a window finds within a band of positions. Only the first
+    row of a band, and any that points further back, is joined, and only to rows that a filter of fixed size lets by.
+    """
+    dated = stored_positions(blocks).where("position IS NOT NULL AND timestamp IS NOT NULL")
+    # Nothing is pushed through a generator, so all uses of the positions share one scan and one shuffle.
+    positions = dated.selectExpr("inline(array(struct(*)))")
+    in_band = Window.partitionBy("chain", position_band("position")).orderBy("position")
+    linked = positions.withColumn("previous", F.lag(F.struct("position", "timestamp")).over(in_band))
+    near = linked.where("previous.position = parent").withColumn("parent_time", F.col("previous.timestamp"))
+
+    strays = linked.where("parent < nvl(previous.position, position)")
+    cell = F.pmod(F.xxhash64("chain", "parent"), F.lit(_PARENT_FILTER_CELLS)).alias("cell")
+    parents = positions.selectExpr("chain", "position AS parent", "timestamp AS parent_time").select("*", cell)
+    far = strays.join(parents.join(F.broadcast(strays.select(cell).distinct()), "cell", "semi"), ["chain", "parent"])
+    seconds = seconds_between("parent_time", "timestamp").alias("seconds")
+    return union_all(rows.select("chain", "position", seconds) for rows in (near, far))
 
 
 def block_time_consistency(blocks: ChainFrames) -> DataFrame:

@@ -71,6 +71,23 @@ def reconcile_transaction_counts(
     )
 
 
+def transaction_audit(blocks: ChainFrames, transactions: ChainFrames) -> DataFrame:
+    """For each chain and ``finding``, its ``cases`` and the ``transactions`` in them.
+
+    A finding is an id that is 'copied' or has 'conflicting' versions, or a status of `reconcile_transaction_counts`.
+    Each table is checked by itself, since a union of several would make Spark forget how their rows are laid out.
+    """
+    found = []
+    for table, rows in transactions.items():
+        own_blocks = {other: stored for other, stored in blocks.items() if other.source == table.source}
+        counts = reconcile_transaction_counts(own_blocks, {table: rows})
+        kind = "if(versions > 1, 'conflicting', 'copied') AS finding"
+        found.append(counts.selectExpr("chain", "status AS finding", "stored"))
+        found.append(duplicate_records({table: rows}).selectExpr(f"'{table.source}' AS chain", kind, "copies AS stored"))
+    totals = F.count("*").alias("cases"), F.sum("stored").alias("transactions")
+    return union_all(found).groupBy("chain", "finding").agg(*totals)
+
+
 def broken_chain_links(blocks: ChainFrames) -> DataFrame:
     """Blocks whose parent position is empty, or holds no block with the hash that they point to.
 

@@ -8,7 +8,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.distributed.frames import across_chains, union_all
-from ledgerlens.operators import browsing, dashboard
+from ledgerlens.functions.named import register_functions
+from ledgerlens.operators import browsing, dashboard, digests
 from ledgerlens.plans.defaults import AS_OF, output_store
 from ledgerlens.session import in_parallel
 from ledgerlens.sources.json_lines import publish
@@ -99,3 +100,13 @@ def render_preview_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the preview rows into the text of their cells: short ids, thousands separators and sizes in KB."""
     frames = Store(spark, data_dir).read_each(*dashboard.PREVIEW_COLUMNS)
     return union_all(in_parallel(spark, lambda table: dashboard.preview_cells(table, frames[table]), frames))
+
+
+def sql_block_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up each chain's blocks of each day for people to read, in SQL that calls the named functions.
+
+    The block tables and the functions stay available to the session's own SQL afterwards.
+    """
+    Store(spark, data_dir).register_views(BLOCK_TABLES)
+    register_functions(spark)
+    return spark.sql(digests.DAILY_BLOCK_DIGEST)

@@ -16,7 +16,8 @@ from ledgerlens.distributed.frames import gathered_by_day, on_chain, union_all
 from ledgerlens.functions.times import instant
 from ledgerlens.ingest import BITCOIN, CHAINS, ETHEREUM, SOLANA, Chain
 from ledgerlens.ingest.backlog import load_backlog
-from ledgerlens.ingest.cycles import quarantined
+from ledgerlens.ingest.coins import UTXO_LEDGER, coin_movements, utxo_ledger
+from ledgerlens.ingest.cycles import measured_cycles, quarantined, with_progress
 from ledgerlens.ingest.loader import as_collected
 from ledgerlens.ingest.reading import read_responses
 from ledgerlens.operators import lineage, maintenance, unified
@@ -39,8 +40,13 @@ UNSIGNED_TRANSACTIONS = Table(
 )
 ORPHANED_BLOCKS = replace(as_collected(tables.BITCOIN_BLOCKS), name="orphaned_bitcoin_blocks")
 ORPHANED_TRANSACTIONS = replace(as_collected(tables.BITCOIN_TRANSACTIONS), name="orphaned_bitcoin_transactions")
-# The tables that only these jobs write.
+EXTENDED_METRICS = tables.COLLECTION_METRICS.extended(
+    "cycle_id bigint, latest_position bigint, blocks_behind bigint, slowest_response_ms bigint"
+)
+# The tables, or the widest forms of them, that only these jobs write.
 OWN_TABLES = (
+    EXTENDED_METRICS,
+    UTXO_LEDGER,
     UNSIGNED_TRANSACTIONS,
     ORPHANED_BLOCKS,
     ORPHANED_TRANSACTIONS,
@@ -127,6 +133,23 @@ def load_monthly_tables(
     )
 
 
+def extend_collection_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give the metrics table each cycle's latest block, blocks behind and slowest response, and add the landed cycles.
+
+    The table is first copied to ``out_dir``, unless that is the store itself. Its old files are not rewritten for the
+    new columns, which are null in their rows. A cycle that the table has already is not added again.
+    """
+    source, target = Store(spark, data_dir), output_store(spark, out_dir, "extend_collection_metrics")
+    if not target.folder.is_same(source.folder):
+        target.append("metrics-history", source.read_each(tables.COLLECTION_METRICS))
+    cycles = union_all(in_parallel(spark, lambda chain: measured_cycles(chain, read_responses(source, chain)), CHAINS))
+    progress = with_progress(cycles, {chain: source.read(chain.responses) for chain in CHAINS})
+    unknown = progress.join(target.read(EXTENDED_METRICS), ["source", "cycle_id"], "left_anti")
+    target.append(unique_batch("cycles"), {EXTENDED_METRICS: gathered_by_day(unknown, "metric_time")})
+    target.register_views([EXTENDED_METRICS])
+    return target.read(EXTENDED_METRICS).drop("error_message", "collected_at")
+
+
 def merge_landed_blocks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the landed blocks that the block tables lack; ``is_new`` marks the additions.
 
@@ -218,6 +241,17 @@ def publish_unified_transactions(spark: SparkSession, data_dir: str, out_dir: st
     return target.read(table).select(table.columns)
 
 
+def bitcoin_utxo_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every output of the landed Bitcoin transactions to ``bitcoin_utxo_ledger``, with what spent it and how often.
+
+    The table can then be queried by that name. It is replaced in one step, so readers never see half a ledger.
+    """
+    source, target = Store(spark, data_dir), output_store(spark, out_dir, "bitcoin_utxo_ledger")
+    target.replace({UTXO_LEDGER: utxo_ledger(coin_movements(read_responses(source, BITCOIN)))})
+    target.register_views([UTXO_LEDGER])
+    return target.read(UTXO_LEDGER)
+
+
 def export_transactions_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the Bitcoin transactions to ``exports/bitcoin_transactions`` as JSON lines, losing nothing."""
     folder = output_store(spark, out_dir, "export_transactions_json").folder

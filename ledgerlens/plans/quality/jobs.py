@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.functions.times import as_utc
 from ledgerlens.operators import findings, integrity, validation
 from ledgerlens.plans.defaults import AS_OF, output_store
-from ledgerlens.sources.store import Store
+from ledgerlens.session import in_parallel
+from ledgerlens.sources.buckets import bucketed_by_id
+from ledgerlens.sources.store import Store, unique_batch
 from ledgerlens.sources.tables import (
     BITCOIN_BLOCKS,
     BITCOIN_TRANSACTIONS,
@@ -83,6 +85,20 @@ def reconcile_transaction_counts(spark: SparkSession, data_dir: str) -> DataFram
     return integrity.reconcile_transaction_counts(store.read_each(*BLOCK_TABLES), store.read_each(*TRANSACTION_TABLES))
 
 
+def transaction_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Put the transactions into buckets by id, and count their copies and their blocks of each reconciliation status.
+
+    Neither check then shuffles a transaction, and nor does any later query of ``<table>_by_id`` that groups by the id.
+    """
+    source, target = Store(spark, data_dir), output_store(spark, out_dir, "transaction_audit")
+
+    def bucketed(table: ChainTable) -> DataFrame:
+        return bucketed_by_id(source, table, target.folder.path(f"buckets/{unique_batch(table.name)}"))
+
+    transactions = dict(zip(TRANSACTION_TABLES, in_parallel(spark, bucketed, TRANSACTION_TABLES), strict=True))
+    return integrity.transaction_audit(source.read_each(*BLOCK_TABLES), transactions)
+
+
 def broken_chain_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find blocks that do not link up with a stored parent."""
     return integrity.broken_chain_links(Store(spark, data_dir).read_each(*BLOCK_TABLES))

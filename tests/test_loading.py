@@ -7,14 +7,14 @@ from unittest.mock import patch
 
 import pytest
 
-from ledgerlens.ingest import BITCOIN, ETHEREUM, SOLANA
+from ledgerlens.ingest import BITCOIN, ETHEREUM, SOLANA, reading
 from ledgerlens.ingest.backlog import load_backlog
 from ledgerlens.ingest.loader import CYCLE_METRICS, load_responses, output_tables, receipts_of
 from ledgerlens.ingest.reading import batch_bytes
 from ledgerlens.operators.unified import UNIDENTIFIED_TRANSACTIONS
 from ledgerlens.plans.loading import jobs
 from ledgerlens.sources.store import Store, unique_batch
-from ledgerlens.sources.tables import BITCOIN_TRANSACTIONS, DATA_QUALITY, QUARANTINE
+from ledgerlens.sources.tables import BITCOIN_TRANSACTIONS, COLLECTION_METRICS, DATA_QUALITY, QUARANTINE
 from tests import responses as api
 from tests.comparing import assert_matches_sql
 from tests.failing import OUTAGE, commits_fail
@@ -82,44 +82,27 @@ def test_an_ethereum_block_gets_its_transactions_from_the_first_sound_response_o
     assert values(store.read(CYCLE_METRICS), "cycle_id", "records_collected") == [(0, 2), (1, 1), (2, 0)]
 
 
-SPOILT = [api.ethereum_transaction(9, "a", value="0x")]
-# Cycles that compete for the same positions, with flaws, failures and responses that come twice.
-RIVAL_CYCLES = {
-    BITCOIN: [
-        [*api.bitcoin_cycle(5, "ab"), api.bitcoin_transaction("a", fee=0), api.bitcoin_ids(5, "b")],
-        [*api.bitcoin_cycle(5, "abc", size=0, timestamp=10**9), {"http_status": 502}],
-        [api.bitcoin_header(6, nonce=8), *api.bitcoin_cycle(6, "d")],
-    ],
-    SOLANA: [
-        [api.rpc("tip", result=20), api.solana_block(20, "ab")],
-        [{"body": "<html>"}, api.solana_block(20, "abc", parentSlot=99, blockTime=10**9)],
-        [api.solana_block(20), api.solana_block(21, "d")],
-    ],
-    ETHEREUM: [
-        [api.rpc("tip", result="0x9"), api.ethereum_block(9, transactions=SPOILT)],
-        [api.ethereum_block(9, "b"), api.ethereum_block(10)],
-        [api.ethereum_block(9, "cd"), api.ethereum_block(10, "e")],
-    ],
-}
-
-
 def contents(store, chain):
     """Every table but the receipts, without the columns that tell when and in which batch a row was written."""
     found = {}
     for table in set(output_tables(chain)) - {receipts_of(chain)}:
-        rows = store.read(table) if table.source else store.read(table).drop("collected_at", "records_added")
+        rows = store.read(table).drop("load_id", *(() if table.source else ("collected_at", "records_added")))
         found[table.name] = values(rows, *rows.columns)
     return found
 
 
-@pytest.mark.parametrize("order", ["reversed", "shuffled"])
-@pytest.mark.parametrize("chain", RIVAL_CYCLES, ids=lambda chain: chain.name)
-def test_batches_cut_anywhere_and_in_any_order_give_the_tables_of_one_batch(spark, store, tmp_path, chain, order):
-    rows, at_once = api.numbered(*RIVAL_CYCLES[chain])[::-1], Store(spark, str(tmp_path / "at-once"))
+@pytest.mark.parametrize("order", ["reversed", "shuffled", "reversed in many tasks"])
+@pytest.mark.parametrize("chain", api.RIVAL_CYCLES, ids=lambda chain: chain.name)
+def test_batches_cut_anywhere_and_in_any_order_give_the_tables_of_one_batch(
+    spark, store, tmp_path, monkeypatch, chain, order
+):
+    rows, at_once = api.numbered(*api.RIVAL_CYCLES[chain])[::-1], Store(spark, str(tmp_path / "at-once"))
     load_responses(chain, frame(spark, chain.responses, *rows), at_once, "all")
     if order == "shuffled":
         rows += rows[::3]
         random.Random(1).shuffle(rows)
+    if order.endswith("many tasks"):
+        monkeypatch.setattr(reading, "_LEAST_TEXT_PER_TASK", 300)
     for third in range(3):
         part = rows[third * len(rows) // 3 : (third + 1) * len(rows) // 3]
         load_responses(chain, frame(spark, chain.responses, *part), store, f"third-{third}")
@@ -185,6 +168,31 @@ def test_a_job_that_died_halfway_can_be_run_again(spark, odd_dir, tmp_path, job,
     assert_matches_sql(job(spark, odd_dir, str(tmp_path)), job.__name__, odd_dir)
 
 
+def test_metrics_get_new_columns_in_place_without_a_rewrite_or_a_row_twice(spark, tmp_path):
+    tips = [api.rpc("tip", result=tip) for tip in (30, 25, 19)]
+    polls = [[tips[0]], [*tips[:2], api.solana_block(22) | {"duration_ms": 900}], [api.solana_block(20)], [tips[2]]]
+    # The last cycle began before all the others.
+    polls.append([tips[1] | {"fetched_at": at(days=-40)}, api.solana_block(21), api.solana_block(22)])
+    session = spark.newSession()
+    store = Store(session, str(tmp_path))
+    store.create(ALL_TABLES)
+    store.append("first", {
+        COLLECTION_METRICS: frame(session, COLLECTION_METRICS, {}, {}),
+        SOLANA.responses: frame(session, SOLANA.responses, *api.numbered(*polls) * 2),
+    })
+    old_files = set(store.read(COLLECTION_METRICS).inputFiles())
+    for _ in range(2):
+        jobs.extend_collection_metrics(session, str(tmp_path), str(tmp_path))
+    assert old_files < set(store.read(COLLECTION_METRICS).inputFiles())
+
+    store.compact(COLLECTION_METRICS)
+    expected = [*[(None,) * 4] * 2, (1, 21, 9, 100), (2, 22, 8, 900), (3, 22, None, 100), (4, 22, 0, 100), (5, 21, 4, 100)]
+    for rows in (session.table("collection_metrics"), store.scan(jobs.EXTENDED_METRICS)):
+        assert values(rows, "cycle_id", "latest_position", "blocks_behind", "slowest_response_ms") == expected
+        assert values(rows.where("month = 202312"), "cycle_id") == [5]
+    assert store.read(COLLECTION_METRICS).count() == 7
+
+
 def test_blocks_can_be_merged_in_place(spark, store):
     landed = api.numbered([api.solana_block(100, blockhash="known")], [api.solana_block(101, blockhash="rival")])
     stored = [{"block_hash": "known"}, {"slot": 101, "block_hash": None}]

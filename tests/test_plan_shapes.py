@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerlens import Store
 from ledgerlens.ingest import CHAINS, SOLANA, reading
+from ledgerlens.operators.integrity import transaction_audit
 from ledgerlens.plans.catalog import all_jobs
+from ledgerlens.sources.buckets import bucketed_by_id
 from tests.comparing import plan_of
 from tests.rows import write_tables
 from tests.sessions import session_with
@@ -55,7 +58,7 @@ def test_wide_columns_are_read_only_if_needed(plan, job, unread):
     [
         ("validate_solana_transactions", 0),
         ("latest_blocks", 0),
-        ("normalize_bitcoin_transactions", 2),
+        ("normalize_bitcoin_transactions", 4),
         ("normalize_solana_transactions", 1),
         ("normalize_ethereum_transactions", 1),
         ("slot_fee_outliers", 1),
@@ -63,17 +66,40 @@ def test_wide_columns_are_read_only_if_needed(plan, job, unread):
     ],
 )
 def test_no_more_shuffles_than_needed(plan, job, shuffles):
-    assert plan(job).count("Exchange") == shuffles
+    assert plan(job).count("- Exchange") == shuffles
 
 
 @pytest.mark.parametrize(
     ("job", "tables"),
-    [("duplicate_records", 6), ("reconcile_transaction_counts", 6), ("normalize_bitcoin_transactions", 1)],
+    [
+        ("duplicate_records", 6),
+        ("reconcile_transaction_counts", 6),
+        ("normalize_bitcoin_transactions", 1),
+        ("block_time_consistency", 3),
+        ("sql_block_digest", 3),
+    ],
 )
 def test_each_table_is_scanned_once(plan, job, tables):
     assert plan(job).count("FileScan") == tables
 
 
+def test_no_row_gathers_the_responses_of_a_bitcoin_cycle(plan):
+    assert "collect_" not in plan("normalize_bitcoin_transactions")
+
+
+def test_transactions_in_buckets_are_audited_without_being_shuffled(unadapted, sample_dir, tmp_path):
+    store, table = Store(unadapted, sample_dir), SOLANA.transactions
+
+    def shuffles_by_id(transactions):
+        audit = transaction_audit(store.read_each(SOLANA.blocks), {table: transactions})
+        return len(re.findall(r"Exchange hashpartitioning\(.*(signature|record_id)", plan_of(audit, "simple")))
+
+    assert shuffles_by_id(store.read(table)) == 3
+    assert shuffles_by_id(bucketed_by_id(store, table, str(tmp_path / "buckets"), buckets=5)) == 0
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("buckets/*.parquet")]
+    assert len(sizes) == 5 and max(sizes) < 1.2 * min(sizes)
+
+
 @pytest.mark.parametrize("chain", CHAINS, ids=lambda chain: chain.name)
 def test_decoding_is_small_enough_to_be_compiled(unadapted, sample_dir, chain):
     responses = Store(unadapted, sample_dir).read(chain.responses)
