@@ -69,7 +69,7 @@ def _struct_type(columns: Sequence[str]) -> str:
 
 def _request(kind: str, key: str, height: str = "NULL") -> str:
     """SQL for what a response answers. Only a header is also told apart by its height."""
-    return f"struct({kind} AS kind, {key} AS key, bigint({height}) AS height) AS request"
+    return f"CAST(struct({kind}, {key}, {height}) AS struct<kind: string, key: string, height: bigint>) AS request"
 
 
 def _first_answers(decoded: DataFrame) -> DataFrame:

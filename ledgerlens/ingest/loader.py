@@ -157,7 +157,8 @@ class _Load:
             return Loaded(self.attempt.name)
         fresh = known = decoded.rows
         if earlier := self._earlier_receipts():
-            fresh = self._join(fresh, earlier, "response_id", "anti")
+            if not (fresh := self._fetched(self._join(fresh, earlier, "response_id", "anti"))):
+                return Loaded(self.attempt.name)
             known = union_all([fresh, earlier]) if chain.spans_responses else fresh
         resumes_blocks = bool(earlier) and chain.spans_responses
 
@@ -165,12 +166,12 @@ class _Load:
         frames = {as_collected(table): self._own(table, rows) for table, rows in added.items()}
         frames |= {retractions_of(as_collected(table)): self._gathered(table, rows) for table, rows in beaten.items()}
         frames |= {receipts_of(chain): fresh} | self._rejects(fresh)
-        if self.are_few:
+        if self.are_few and not chain.spans_responses:
             added = {table: frames[as_collected(table)] for table in added}
         else:
-            # Reading a few columns of the new files back costs less than holding all records in memory.
+            # Reading a few columns of the new files back costs less than holding or assembling the records again.
             self.attempt.write(frames)
-            frames, added = {}, {table: self.attempt.read(as_collected(table)) for table in added}
+            frames, added = {}, {table: self._together(self.attempt.read(as_collected(table))) for table in added}
 
         metrics, outdated = self._metrics(fresh, added, beaten, bool(earlier))
         metrics = metrics.withColumns(dict.fromkeys(("response_id", "body_id"), F.lit(None)))
@@ -205,16 +206,18 @@ class _Load:
 
     def _records(self, known: DataFrame, resumes_blocks: bool) -> tuple[ChainFrames, ChainFrames]:
         """The blocks and transactions that the store lacks, and the stored ones that they beat."""
-        chain, accepted = self.chain, self.chain.accept(known)
+        chain, accepted = self.chain, self._together(self.chain.accept(known))
 
         def records(blocks: DataFrame, listings: DataFrame) -> dict[ChainTable, DataFrame]:
-            transactions = chain.transaction_rows(listings, known, self.loader.limit)
+            transactions = self._together(chain.transaction_rows(listings, known, self.loader.limit))
             return {chain.blocks: chain.block_rows(blocks), chain.transactions: transactions}
 
         if not (self.decoded.has_blocks or resumes_blocks):
             return {}, {}
         if not (resumes_blocks or self.loader.last_position.reaches(self.decoded.first_position)):
             return records(accepted, accepted), {}
+        if chain.spans_responses and not (accepted := self._fetched(accepted)):
+            return {}, {}
         losers = {f"{kind}_loser": f"array(min({kind}_loser), max({kind}_loser))" for kind in ("block", "transaction")}
         watched, ranges = observed(self._contests(accepted, known, resumes_blocks), **losers)
         if not (contests := self._fetched(watched)):

@@ -92,7 +92,7 @@ def test_transactions_in_buckets_are_audited_without_being_shuffled(unadapted, s
 
     def shuffles_by_id(transactions):
         audit = transaction_audit(store.read_each(SOLANA.blocks), {table: transactions})
-        return len(re.findall(r"Exchange hashpartitioning\(.*(signature|record_id)", plan_of(audit, "simple")))
+        return len(re.findall(r"Exchange hash.*\b(signature|record_id|transaction)#", plan_of(audit, "simple")))
 
     assert shuffles_by_id(store.read(table)) == 3
     assert shuffles_by_id(bucketed_by_id(store, table, str(tmp_path / "buckets"), buckets=5)) == 0
