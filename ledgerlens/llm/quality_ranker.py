@@ -40,8 +40,7 @@ _SHARES = [
 FEATURES = (*_SHARES, *(f"sqrt({share})" for share in _SHARES), "log1p(n_words) / 10", "1 / sqrt(n_words + 1)")
 
 _DRAWS_PER_DOCUMENT = 8
-_MERIT_LIMIT = 50.0
-_MAX_NEWTON_STEPS = 100
+_SETTLED_STEP = 1e-9
 
 
 @dataclass(frozen=True)
@@ -76,8 +75,19 @@ def fit_quality_ranker(
     known = snapshot(quality_labels(labels).join(statistics.select("doc_id"), "doc_id", "left_semi")).rows
     weights = fit_weights(statistics, preference_pairs(known, max_pairs, seed), max_pairs, seed=seed)
     merits = statistics.select("doc_id", _merit(weights).alias("merit")).join(known, "doc_id", "left")
-    cuts = score_cuts(merits, F.col("merit"), -_MERIT_LIMIT, _MERIT_LIMIT)
-    return QualityRanker(weights, cuts.quantile(cuts.best_share() if reject_share is None else reject_share))
+    return QualityRanker(weights, merit_threshold(merits, reject_share))
+
+
+def merit_threshold(merits: DataFrame, reject_share: float | None = None) -> float:
+    """The threshold of `fit_quality_ranker`, from each row's ``merit`` and, if labelled, whether it is ``good``.
+
+    It moves with the merits, wherever they lie. If it rejects all rows or none, it is 1 beyond the last merit, so that
+    the scores still rank them. It is infinite only if all merits tie.
+    """
+    low, high = merits.agg(F.expr("nvl(min(merit), 0d)"), F.expr("nvl(max(merit), 0d)")).first()
+    cuts = score_cuts(merits, F.col("merit"), low, high if low < high else low + 1)
+    threshold = cuts.quantile(cuts.best_share() if reject_share is None else reject_share)
+    return min(max(threshold, low - 1), high + 1) if low < high else threshold
 
 
 def preference_pairs(labels: DataFrame, max_pairs: int = MAX_PAIRS, seed: int = 0) -> DataFrame:
@@ -116,17 +126,26 @@ def fit_weights(
 
 
 def _minimise_logistic_loss(differences: np.ndarray, penalty: float) -> np.ndarray:
-    """Newton's method on the mean of log(1 + exp(-difference . weights)), plus a ridge penalty."""
+    """Newton's method on the mean of log(1 + exp(-difference . weights)), plus a ridge penalty, until it has settled.
+
+    A step is halved until it lowers the loss, which has a single minimum, so that is always reached.
+    """
     pairs, size = differences.shape
+
+    def loss(weights: np.ndarray) -> float:
+        return np.logaddexp(0, -differences @ weights).mean() + penalty * (weights @ weights) / 2
+
     weights = np.zeros(size)
-    for _ in range(_MAX_NEWTON_STEPS if pairs else 0):
+    while pairs:
         upset = np.exp(-np.logaddexp(0, differences @ weights))
         gradient = penalty * weights - upset @ differences / pairs
         curvature = (differences.T * (upset * (1 - upset))) @ differences / pairs + penalty * np.eye(size)
         step = np.linalg.solve(curvature, gradient)
+        while not loss(weights - step) < loss(weights):
+            if not np.abs(step).max() > _SETTLED_STEP:
+                return weights
+            step /= 2
         weights -= step
-        if np.abs(step).max() < 1e-9:
-            break
     return weights
 
 

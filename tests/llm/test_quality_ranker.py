@@ -1,12 +1,22 @@
 from __future__ import annotations
 
 import random
+from itertools import pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerlens.llm import jobs
-from ledgerlens.llm.quality_ranker import QualityRanker, fit_quality_ranker, fit_weights, preference_pairs
+from ledgerlens.llm.quality_ranker import (
+    FEATURES,
+    QualityRanker,
+    fit_quality_ranker,
+    fit_weights,
+    merit_threshold,
+    preference_pairs,
+)
 from ledgerlens.llm.tables import in_fold, read_table
 from ledgerlens.llm.text_statistics import stored_statistics, with_statistics
 from tests.llm import corpora
@@ -33,6 +43,41 @@ def test_held_out_labels_and_other_columns_do_not_change_a_score(spark, tmp_path
     assert sorted(first) == sorted(second)
 
 
+def test_a_subtle_flaw_is_learned_although_all_merits_lie_far_from_zero(spark, tmp_path):
+    texts = [corpora.words(200, n) for n in range(600)]
+    for flawed in texts[::2]:
+        flawed[5::10] = flawed[::10]
+    labels = [(n, n % 2) for n in range(600) if n % 2 == 0 or n > 22]
+    data_dir = corpora.write_corpus(tmp_path, documents=enumerate(map(" ".join, texts)), labels=labels)
+    assert values(jobs.quality_scores(spark, data_dir), "doc_id", "predicted") == [(n, n % 2) for n in range(600)]
+    kept = corpus_pipeline.keep_good_documents(spark, read_table(spark, data_dir, "documents"), data_dir)
+    assert values(kept, "doc_id") == list(range(1, 600, 2))
+
+
+@pytest.mark.parametrize("offset", [0, 75, -(10**6)])
+def test_the_threshold_is_the_best_of_all_cuts_wherever_the_merits_lie(spark, offset):
+    draw = random.Random(1)
+    merits = sorted(draw.uniform(-5, 5) for _ in range(200))
+    rows = [(merit, draw.choice([None, merit + draw.gauss(0, 1) > 1])) for merit in merits]
+    cuts = (
+        (sum(good == (merit < above) for merit, good in rows), below - above, (below + above) / 2)
+        for below, above in pairwise(merits)
+    )
+    shifted = local_frame(spark, "merit double, good boolean", [(merit + offset, good) for merit, good in rows])
+    assert merit_threshold(shifted) - offset == pytest.approx(min(cuts)[2], abs=1e-4)
+    assert merit_threshold(shifted, reject_share=0) - offset == pytest.approx(merits[0] - 1)
+
+
+def test_the_weights_are_those_that_plain_gradient_descent_reaches(spark):
+    statistics, pairs = stored_statistics(corpora.documents(spark, TEXTS)), [(n + 1, n) for n in range(0, 99, 2)]
+    features = np.array(values(statistics, "doc_id", *FEATURES))[:, 1:]
+    leads, weights = np.array([features[winner] - features[loser] for winner, loser in pairs]), np.zeros(len(FEATURES))
+    for _ in range(20_000):
+        weights += (leads / (1 + np.exp(leads @ weights))[:, None]).mean(axis=0) - 0.001 * weights
+    fitted = fit_weights(statistics, local_frame(spark, "winner bigint, loser bigint", pairs), penalty=0.001)
+    assert fitted == pytest.approx(tuple(weights), abs=1e-5)
+
+
 def test_graded_preferences_give_a_ranking_without_any_labels(spark):
     plain = corpora.words(100, "graded")
     texts = [" ".join(word + "#" * (place < noise) for place, word in enumerate(plain)) for noise in range(0, 100, 5)]
