@@ -4,10 +4,14 @@ A seed is the hash of the words that a mask keeps, so it survives substitutions
 (Ma et al., "PatternHunter", 2002). Seeds of the documents are joined with those of the benchmark, and the words around
 each hit are compared. The masks are lossless: wherever the substitutions of a window fall, some mask fits between them
 (Kucherov et al., "Multiseed lossless filtration", 2005). So the result equals that of comparing every alignment.
+
+A seed in a phrase that many items share would pair each document that has it with all of those items. Such a seed is
+extended instead, in every way that makes a leak, so that a hit needs no comparing and meets a single row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -17,11 +21,19 @@ from pyspark.sql import functions as F
 from ledgerlens.distributed.joins import lookup_join
 from ledgerlens.functions.columns import computed_once
 from ledgerlens.llm.frames import packed, unpacked
-from ledgerlens.sources.scratch import snapshot
-
-_WORDS = r"regexp_extract_all(lower(text), r'[\p{L}\p{M}\p{N}]+', 0)"
+from ledgerlens.sources.scratch import Snapshot, snapshot
+
+# The scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, Kana and Han.
+_UNSPACED = (
+    r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u30FF\u3400-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{323AF}"
+)
+# ASCII comes first only because it is tested fastest.
+_WORD = rf"(?:[a-z0-9]++|[\P{{ASCII}}&&[\p{{L}}\p{{M}}\p{{N}}]&&[^{_UNSPACED}]])++|[\p{{L}}\p{{N}}]\p{{M}}*+"
+_WORDS = f"regexp_extract_all(lower(text), r'{_WORD}', 0)"
 _SPANS = "array<struct<first_word: int, last_word: int, item_id: bigint>>"
 _DOCUMENT = ["id_hash", "text_hash"]
+# A seed with more different surroundings than this in the benchmark is extended. That never changes the result.
+_MOST_COMPARISONS = 32
 
 # A Bloom filter of at most 2^22 64-bit cells, in which a seed sets two bits of one cell.
 _FILTER_CELL = f"seed & {(1 << 22) - 1}"
@@ -32,31 +44,47 @@ _FILTER_BITS = "(shiftleft(1L, int(seed >> 32 & 63)) | shiftleft(1L, int(seed >>
 class Overlap:
     """What counts as a leak: ``window`` aligned words, of which at most ``substitutions`` differ or are missing.
 
-    An item too short for that must appear whole, and one with fewer than ``min_words`` is no evidence at all. In the
-    ``masks``, ``#`` keeps a position and ``-`` ignores it.
+    A shorter item must appear whole, with as many substitutions as the masks are sure to find in so few words: by
+    default one from 10 words, and else none. Items of fewer than ``min_words`` are the `skipped_items`. In a mask,
+    ``#`` keeps a position and ``-`` ignores it.
     """
 
     window: int = 13
     substitutions: int = 2
-    min_words: int = 8
+    min_words: int = 1
     masks: tuple[str, ...] = ("##-####", "##--#-###")
 
     def __post_init__(self) -> None:
-        if not min(map(len, self.masks)) <= self.min_words <= self.window <= 32:
-            raise ValueError("the shortest mask, min_words and the window must be in rising order, and at most 32")
-        kept = [
-            {start + place for place, sign in enumerate(mask) if sign == "#"}
-            for mask in self.masks
-            for start in range(self.window - len(mask) + 1)
-        ]
-        for replaced in combinations(range(self.window), self.substitutions):
-            if not any(places.isdisjoint(replaced) for places in kept):
-                raise ValueError(f"the masks would miss a window with substitutions at {replaced}")
+        if not (1 <= self.min_words <= self.window <= 32):
+            raise ValueError("min_words and the window must be in rising order, from 1 to 32")
+        if not self._finds_all(self.window, self.substitutions):
+            raise ValueError(f"the masks would miss some windows with {self.substitutions} substitutions")
+
+    @property
+    def shortest_mask(self) -> int:
+        return min(map(len, self.masks))
 
     @property
     def lead(self) -> int:
         """How many words before a seed its window may begin."""
-        return self.window - min(map(len, self.masks))
+        return self.window - self.shortest_mask
+
+    def needed(self, words: int) -> int:
+        """How many words must agree with an item of so many."""
+        length = min(words, self.window)
+        return length - max((n for n in range(self.substitutions + 1) if self._finds_all(length, n)), default=0)
+
+    def extensions(self, mask: str, needed: int) -> set[int]:
+        """Each choice of ``needed`` places in one window that includes the mask's, as bits over the surroundings."""
+        kept = _kept_places(mask, self.lead)
+        windows = (set(range(start, start + self.window)) for start in range(self.lead + 1))
+        choices = (more for own in windows if kept <= own for more in combinations(own - kept, needed - len(kept)))
+        return {sum(1 << place for place in (*kept, *more)) for more in choices}
+
+    def _finds_all(self, length: int, substitutions: int) -> bool:
+        kept = [_kept_places(mask, start) for mask in self.masks for start in range(length - len(mask) + 1)]
+        cases = combinations(range(length), substitutions)
+        return bool(kept) and all(any(places.isdisjoint(replaced) for places in kept) for replaced in cases)
 
 
 def find_leaks(
@@ -68,32 +96,88 @@ def find_leaks(
 ) -> DataFrame:
     """Add ``contaminated``, and ``leaks``: the stretches that overlap the benchmark (``item_id``, ``text``).
 
-    Words are runs of letters and digits in lower case, counted from 0. A leak has its ``first_word`` and ``last_word``
-    and the least ``item_id`` that it overlaps; leaks that touch are merged. Texts of any length are searched whole.
+    Words are runs of letters and digits in lower case, counted from 0. In a script without spaces, each character is a
+    word. A leak has its ``first_word`` and ``last_word`` and the least ``item_id`` that it overlaps; leaks that touch
+    are merged. Texts of any length are searched whole.
 
     A null or empty text has no leaks, and a null or empty item causes none. Repeated items change nothing. Each row is
     judged by its own text, even if its id is null or repeated.
     """
     overlap = overlap or Overlap()
     keyed = packed(documents, id_hash=F.xxhash64(id_column), text_hash=F.xxhash64(text), text=F.col(text))
-    index = snapshot(_seed_index(benchmark, overlap))
-    seeds = _possible_hits(_seeds(keyed.drop("row"), overlap), index.rows)
-    probes = seeds.selectExpr(*_DOCUMENT, "seed", "place", f"{_surroundings(overlap)} AS found")
-    # A join that has to shuffle reads its input twice, which should not mean reading the corpus twice.
-    hits = lookup_join(probes if index.fits_broadcast else snapshot(probes).rows, index, ["seed"])
-    judged = lookup_join(keyed.drop("text"), _merged(_verified(hits, overlap)), _DOCUMENT, "left")
+    items = _worded(benchmark.selectExpr("bigint(item_id) AS item_id", "text"))
+    index = snapshot(_seed_index(items.where(F.array_size("words") >= overlap.min_words), overlap))
+    stretches = _leaked_stretches(_worded(keyed.drop("row")), index, overlap)
+    judged = lookup_join(keyed.drop("text"), _merged(stretches), _DOCUMENT, "left")
     verdict = {"contaminated": F.isnotnull("leaks"), "leaks": F.coalesce("leaks", F.array().cast(_SPANS))}
     return unpacked(judged.withColumns(verdict), *verdict)
 
 
-def _seeds(texts: DataFrame, overlap: Overlap) -> DataFrame:
-    """A ``seed`` for each mask at each ``place`` of the ``words``. Within one stage, the rows share that array."""
+def skipped_items(benchmark: DataFrame, overlap: Overlap | None = None) -> DataFrame:
+    """The items that `find_leaks` does not look for. By default those are only the ones without any word."""
+    return benchmark.where(f"nvl(array_size({_WORDS}), 0) < {(overlap or Overlap()).min_words}")
+
+
+def _leaked_stretches(documents: DataFrame, index: Snapshot, overlap: Overlap) -> DataFrame:
+    """For each hit that is a leak: its document, an ``item_id``, and its ``first_word`` and ``last_word``."""
+    seeds = index.rows.groupBy("seed", "mask").agg(F.count("*").alias("count"), F.collect_set("needed").alias("needed"))
+    kinds = seeds.selectExpr("mask", "explode(needed)", f"count > {_MOST_COMPARISONS}").distinct().collect()
+    used = sorted({0, *(mask for mask, _, _ in kinds)})
+    probes = _possible_hits(_seeds(documents, overlap, used), index.rows).selectExpr(
+        *_DOCUMENT, "seed", "place", f"{_surroundings(overlap)} AS found"
+    )
+    if not (frequent_kinds := [(mask, needed) for mask, needed, is_frequent in kinds if is_frequent]):
+        # A join that has to shuffle reads its input twice, which should not mean reading the corpus twice.
+        probes = probes if index.fits_broadcast else snapshot(probes).rows
+        return _verified(lookup_join(probes, index, ["seed"]), overlap)
+
+    probes, frequent = snapshot(probes).rows, snapshot(seeds.where(f"count > {_MOST_COMPARISONS}").drop("needed"))
+    entries = lookup_join(index.rows, frequent, ["seed", "mask"], "left")
+    compared = _verified(lookup_join(probes, entries.where("count IS NULL"), ["seed"]), overlap)
+    longer = _extended(entries.where("count IS NOT NULL"), "expected", overlap, frequent_kinds)
+    longer = snapshot(longer.where("bit_count(leaked) = needed").groupBy("seed").agg(F.min("item_id").alias("item_id")))
+    extended = _extended(lookup_join(probes, frequent, ["seed"]), "found", overlap, frequent_kinds)
+    return compared.union(_extents(lookup_join(_possible_hits(extended, longer.rows), longer, ["seed"]), overlap))
+
+
+def _kept_places(mask: str, start: int) -> set[int]:
+    return {place for place, sign in enumerate(mask, start) if sign == "#"}
+
+
+def _all_masks(overlap: Overlap) -> list[str]:
+    """The masks, and then a solid one for each length of item that is too short for any of them."""
+    return [*overlap.masks, *("#" * length for length in range(1, overlap.shortest_mask))]
+
+
+def _worded(texts: DataFrame) -> DataFrame:
     others = [name for name in texts.columns if name != "text"]
-    worded = computed_once(texts, words=_WORDS, others=f"struct({', '.join(others)})").select("others.*", "words")
-    kept = ([f"get(words, place + {step})" for step, sign in enumerate(mask) if sign == "#"] for mask in overlap.masks)
-    hashes = ", ".join(f"if({words[-1]} IS NULL, NULL, xxhash64({', '.join(words)}))" for words in kept)
+    return computed_once(texts, words=_WORDS, others=f"struct({', '.join(others)})").select("others.*", "words")
+
+
+def _seeds(worded: DataFrame, overlap: Overlap, masks: Sequence[int]) -> DataFrame:
+    """A ``seed`` for each ``mask`` at each ``place`` of the ``words``. Within one stage, the rows share that array."""
+
+    def seed(mask: int) -> str:
+        words = [f"get(words, place + {step})" for step in sorted(_kept_places(_all_masks(overlap)[mask], 0))]
+        return f"if({words[-1]} IS NULL, NULL, xxhash64({mask}, {', '.join(words)}))"
+
     placed = worded.selectExpr("*", "explode(sequence(0, greatest(array_size(words) - 1, 0))) AS place")
-    return placed.selectExpr("*", f"explode(array({hashes})) AS seed").where("seed IS NOT NULL")
+    seeded = placed.selectExpr("*", f"posexplode(array({', '.join(map(seed, masks))})) AS (mask, seed)")
+    return seeded.where("seed IS NOT NULL").withColumn("mask", F.lit(list(masks))[F.col("mask")])
+
+
+def _extended(seeds: DataFrame, words: str, overlap: Overlap, kinds: Collection[tuple[int, int]]) -> DataFrame:
+    """A longer ``seed`` for each way to extend a seed of these kinds, with the ``leaked`` places that it keeps."""
+    ways = {mask: set() for mask, _ in kinds}
+    for mask, needed in kinds:
+        ways[mask] |= overlap.extensions(_all_masks(overlap)[mask], needed)
+    cases = (f"WHEN {mask} THEN array({', '.join(f'{way}L' for way in sorted(own))})" for mask, own in ways.items())
+    places = range(overlap.lead + overlap.window)
+    missing = " + ".join(f"if({words}[{place}] IS NULL, {1 << place}L, 0L)" for place in places)
+    kept = ", ".join(f"if(leaked & {1 << place}L = 0, NULL, {words}[{place}])" for place in places)
+    each_way = f"explode(CASE mask {' '.join(cases)} END) AS leaked"
+    chosen = computed_once(seeds, missing=missing).selectExpr("*", each_way)
+    return computed_once(chosen.where("leaked & missing = 0").drop("seed"), seed=f"xxhash64(leaked, {kept})")
 
 
 def _surroundings(overlap: Overlap) -> str:
@@ -102,16 +186,16 @@ def _surroundings(overlap: Overlap) -> str:
     return "array({})".format(", ".join(f"if({word} IS NULL, NULL, xxhash64({word}))" for word in words))
 
 
-def _seed_index(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+def _seed_index(items: DataFrame, overlap: Overlap) -> DataFrame:
     """Each seed with its ``expected`` surroundings. A phrase that many items share is listed, and verified, once."""
-    seeds = _seeds(benchmark.selectExpr("bigint(item_id) AS item_id", "text"), overlap)
-    entries = seeds.where(F.array_size("words") >= overlap.min_words).selectExpr(
-        "seed",
-        "item_id",
-        f"{_surroundings(overlap)} AS expected",
-        f"least(array_size(words), {overlap.window - overlap.substitutions}) AS needed",
-    )
-    return entries.groupBy("seed", "expected", "needed").agg(F.min("item_id").alias("item_id"))
+    masks, lengths = _all_masks(overlap), range(overlap.window + 1)
+    is_whole_item = F.array_size("words") == F.lit([*map(len, masks)])[F.col("mask")]
+    seeds = _seeds(items, overlap, range(len(masks))).where((F.col("mask") < len(overlap.masks)) | is_whole_item)
+    entries = seeds.withColumns({
+        "expected": F.expr(_surroundings(overlap)),
+        "needed": F.lit([*map(overlap.needed, lengths)])[F.least(F.array_size("words"), F.lit(overlap.window))],
+    })
+    return entries.groupBy("seed", "mask", "expected", "needed").agg(F.min("item_id").alias("item_id"))
 
 
 def _possible_hits(seeds: DataFrame, index: DataFrame) -> DataFrame:
@@ -128,7 +212,11 @@ def _verified(hits: DataFrame, overlap: Overlap) -> DataFrame:
     windows = (f"agreeing & {(1 << overlap.window) - 1 << start}L" for start in range(overlap.lead + 1))
     leaked = " | ".join(f"if(bit_count({window}) >= needed, {window}, 0L)" for window in windows)
     compared = computed_once(computed_once(hits, agreeing=agreeing), leaked=leaked)
-    return compared.where("leaked != 0").selectExpr(
+    return _extents(compared.where("leaked != 0"), overlap)
+
+
+def _extents(leaks: DataFrame, overlap: Overlap) -> DataFrame:
+    return leaks.selectExpr(
         *_DOCUMENT,
         "item_id",
         f"place - {overlap.lead} + bit_count((leaked & -leaked) - 1) AS first_word",

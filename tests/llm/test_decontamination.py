@@ -4,8 +4,8 @@ import random
 
 import pytest
 
-from ledgerlens.llm import jobs
-from ledgerlens.llm.decontamination import Overlap, find_leaks
+from ledgerlens.llm import decontamination, jobs
+from ledgerlens.llm.decontamination import Overlap, find_leaks, skipped_items
 from ledgerlens.llm.tables import read_table
 from tests.llm import corpora
 from tests.rows import values
@@ -15,12 +15,12 @@ ITEM = corpora.words(30, "item")
 
 def leaked_by_every_alignment(text: list[str], items: list[list[str]]) -> set[int]:
     leaked = set()
-    for item in (item for item in items if len(item) >= 8):
+    for item in items:
         for shift in range(-len(item), len(text)):
             agreeing = [n for n, word in enumerate(item, shift) if 0 <= n < len(text) and text[n] == word]
             for first in agreeing:
                 in_window = [place for place in agreeing if first <= place < first + 13]
-                if len(in_window) >= min(11, len(item)):
+                if len(in_window) >= min(11, len(item) - (len(item) >= 10)):
                     leaked.update(range(first, in_window[-1] + 1))
     return leaked
 
@@ -30,20 +30,45 @@ def leaks_of(spark, texts, items):
     return [[tuple(leak) for leak in row.leaks] for row in sorted(found.select("doc_id", "leaks").collect())]
 
 
-@pytest.mark.parametrize("session", ["spark", "strained"])
-def test_the_seeds_find_what_comparing_every_alignment_finds(request, session):
-    draw = random.Random(3)
-    items = [draw.choices("abcdef", k=length) for length in (5, 7, 8, 10, 11, 12, 13, 14, 25, 40)]
+@pytest.mark.parametrize(
+    ("session", "letters", "space", "most_comparisons"),
+    [("spark", "abcdefx", " ", 32), ("strained", "abcdefx", " ", 1), ("spark", "天地玄黄宇宙洪", "", 0)],
+)
+def test_the_seeds_find_what_comparing_every_alignment_finds(
+    request, monkeypatch, session, letters, space, most_comparisons
+):
+    monkeypatch.setattr(decontamination, "_MOST_COMPARISONS", most_comparisons)
+    draw, (*usual, other) = random.Random(3), letters
+    items = [draw.choices(usual, k=length) for length in (4, 5, 7, 8, 9, 10, 11, 12, 13, 14, 25, 40)]
+    items += [items[-1][:length] + draw.choices(usual, k=rest) for length in (7, 9, 12) for rest in (0, 2, 8)]
     texts = []
     for _ in range(400):
-        copied = [word if draw.random() < 0.87 else "x" for word in draw.choice(items)[draw.randrange(2) :]]
-        texts.append(draw.choices("abcdef", k=draw.randrange(8)) + copied + draw.choices("abcdef", k=draw.randrange(8)))
-    found = leaks_of(request.getfixturevalue(session), map(" ".join, texts), map(" ".join, items))
+        copied = [word if draw.random() < 0.87 else other for word in draw.choice(items)[draw.randrange(2) :]]
+        texts.append(draw.choices(usual, k=draw.randrange(8)) + copied + draw.choices(usual, k=draw.randrange(8)))
+    found = leaks_of(request.getfixturevalue(session), map(space.join, texts), map(space.join, items))
     expected = [leaked_by_every_alignment(text, items) for text in texts]
     assert [{place for first, last, _ in leaks for place in range(first, last + 1)} for leaks in found] == expected
     assert 100 < sum(map(bool, expected)) < 300
 
 
+def test_a_template_that_all_items_share_is_no_leak_and_hides_none(spark):
+    template = corpora.prose(9, "template")
+    items = [f"{template} {corpora.prose(10, n)}" for n in range(500)]
+    barely = " ".join([*items[77].split()[:10], "other", "words", items[77].split()[12]])
+    clean = (f"{template} {corpora.prose(10, -n)}" for n in range(1, 500))
+    found = leaks_of(spark, [items[300], barely, *clean], items)
+    assert found == [[(0, 18, 300)], [(0, 12, 77)], *[[]] * 499]
+
+
+def test_items_below_a_chosen_length_are_skipped_and_reported(spark):
+    items = corpora.table(spark, "benchmark", enumerate(["Yes", "?!", None, "yes it is"]))
+    overlap = Overlap(min_words=2)
+    assert values(skipped_items(items), "item_id") == [1, 2]
+    assert values(skipped_items(items, overlap), "item_id") == [0, 1, 2]
+    judged = find_leaks(corpora.documents(spark, ["Oh yes.", "Oh yes, it is."]), items, overlap)
+    assert values(judged, "doc_id", "contaminated") == [(0, False), (1, True)]
+
+
 def test_case_punctuation_and_scattered_substitutions_do_not_hide_a_passage(spark):
     def replacing_every(step):
         return " ".join("other" if place % step == 3 else word for place, word in enumerate(ITEM))
