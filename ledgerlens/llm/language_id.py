@@ -54,18 +54,19 @@ def fit_language_model(
     lang: str = "lang",
     smoothing: float = 0.01,
     min_script_share: float = 0.01,
-    max_languages: int = 256,
+    max_languages: int | None = None,
 ) -> LanguageModel:
     """Count letters and scripts over all examples. Those without a language or without a letter teach nothing.
 
     Each language's frequencies are blended with a share ``smoothing`` of the average language's. A language writes in
     the scripts that hold ``min_script_share`` of its letters; a script that none writes in rules out none. The model
-    takes 1 MiB a language, so it is an error if there are more than ``max_languages``.
+    takes 1 MiB a language, so ``max_languages`` can be given to make an error of labels that are not languages.
     """
     known = examples.select(F.col(lang).cast("string").alias("lang"), utf8(text).alias("text")).dropna()
-    names = sorted(row.lang for row in known.select("lang").distinct().limit(max_languages + 1).collect())
-    if len(names) > max_languages:
+    labels = known.select("lang").distinct()
+    if max_languages is not None and labels.count() > max_languages:
         raise ValueError(f"the examples have more than {max_languages} languages")
+    names = sorted(row.lang for row in labels.collect())
     alphabet = Alphabet.of_unicode()
     by_task = known.mapInArrow(partial(_count_features, alphabet, names), "cell int, count bigint")
     cells = by_task.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()

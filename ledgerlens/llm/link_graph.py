@@ -7,6 +7,8 @@ mostly spam (Krishnan and Raj, "Web spam detection with Anti-Trust Rank", 2006).
 
 from __future__ import annotations
 
+from itertools import count, islice
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ def rate_hosts(
     seeds: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-3,
-    max_steps: int = 50,
+    max_steps: int | None = None,
     min_distrust: float = 0.1,
     distrust_ratio: float = 2.0,
 ) -> DataFrame:
@@ -33,11 +35,14 @@ def rate_hosts(
 
     Both scores are scaled so that the average host has 1, or are 0 throughout if there is no such seed. A seed keeps
     its own verdict. Another host is blocked if its distrust is at least ``min_distrust`` and more than
-    ``distrust_ratio`` times its trust. The walks end when a step moves less than ``tolerance`` of either one's mass.
+    ``distrust_ratio`` times its trust. The walks end when a step moves less than ``tolerance`` of either one's mass,
+    or after ``max_steps`` if that is given.
 
     Repeated edges count once. Edges within a host, and edges and seeds with a null, are ignored. A host that is seeded
     both ways is blocked.
     """
+    if max_steps is None and not (0 <= damping < 1 and tolerance > 0):
+        raise ValueError("the walks settle only if the damping is below 1 and the tolerance is positive")
     links = snapshot(edges.select("source", "target").where("source != target").distinct())
     ways = links.rows.selectExpr("stack(2, source, target, true, target, source, false) AS (host, next, forward)")
     degrees = ways.selectExpr("host", "int(forward) AS links_out", "int(NOT forward) AS links_in")
@@ -51,7 +56,7 @@ def rate_hosts(
     start = {walk: F.col(seed).cast("double") for walk, (seed, _) in _WALKS.items()}
     scores, sums = _measured(hosts.withColumns(start | {f"{walk}_before": F.lit(0.0) for walk in _WALKS}))
     mass = {walk: max(sums[f"{walk}_moved"], 1) for walk in _WALKS}
-    for _ in range(max_steps if links.count else 0):
+    for _ in islice(count(), max_steps if links.count else 0):
         if all(sums[f"{walk}_moved"] < tolerance * mass[walk] for walk in _WALKS):
             break
         restart = {walk: 1 - damping + damping * sums[f"{walk}_stuck"] / mass[walk] for walk in _WALKS}

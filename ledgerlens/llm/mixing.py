@@ -26,7 +26,6 @@ from ledgerlens.llm.pfair import deadline_of, schedule
 from ledgerlens.llm.shuffling import drawn, in_drawn_order, seeded_fraction, with_running_size
 from ledgerlens.sources.scratch import snapshot
 
-MAX_PERIOD = 100_000
 _WEIGHT_PER_ROW = 2**20
 _TIMES = ("release", "deadline", "time_slot")
 
@@ -40,8 +39,8 @@ class Mixture:
 
     def __post_init__(self) -> None:
         weights = [*self.weights.values(), self.other]
-        if min(weights) < 0 or not 0 < sum(weights) <= MAX_PERIOD:
-            raise ValueError(f"weights must not be negative, and must add up to between 1 and {MAX_PERIOD}")
+        if min(weights) < 0 or not any(weights):
+            raise ValueError("weights must not be negative, nor all 0")
 
 
 def tempered_mixture(rows: DataFrame, exponent: float = 0.7, max_boost: float = 2, source: str = "source") -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -42,6 +43,8 @@ SCRIPT_RANGES = {
 # Script numbers: 0 for what is no letter, then the ranges above, then other letters.
 SCRIPTS = len(SCRIPT_RANGES) + 2
 
+# Stands for the script of whatever a combining mark follows.
+_INHERITED = 255
 # Unicode has no letters from here on.
 _CODE_POINTS = 0x40000
 _MIXERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
@@ -59,7 +62,7 @@ class Words(NamedTuple):
 
 @dataclass(frozen=True)
 class Alphabet:
-    """By code point: its script, and its lower case if it is a letter, else 0."""
+    """By code point: its script, and its lower case if it is a letter or a mark, else 0."""
 
     script: np.ndarray
     folded: np.ndarray
@@ -74,7 +77,8 @@ class Alphabet:
         for number, ranges in enumerate(SCRIPT_RANGES.values(), 1):
             for first, last in ranges:
                 script[first : last + 1] = number
-        return cls(script * is_letter, folded * is_letter)
+        is_mark = np.array([unicodedata.category(chr(point))[0] == "M" for point in range(_CODE_POINTS)])
+        return cls(np.where(is_mark, np.uint8(_INHERITED), script * is_letter), folded * (is_letter | is_mark))
 
     def words(self, texts: Sequence[bytes]) -> Words:
         """A letter's features are hashes of itself, and of itself with its neighbours or the word's edges."""
@@ -82,6 +86,9 @@ class Alphabet:
         text_starts = np.cumsum([0, *(len(text) + 1 for text in decoded)])
         points = np.frombuffer(" ".join(["", *decoded, ""]).encode("utf-32-le"), np.uint32).astype(np.intp)
         script, folded = self.script.take(points, mode="clip"), self.folded.take(points, mode="clip")
+        marks = np.flatnonzero(script == _INHERITED)
+        script[marks] = script[np.maximum.accumulate(np.where(script[marks - 1] == _INHERITED, 0, marks - 1))]
+        folded[marks] *= script[marks] > 0
 
         changes = np.flatnonzero(script[1:] != script[:-1])
         is_word = script[changes[:-1] + 1] > 0

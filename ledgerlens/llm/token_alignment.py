@@ -86,7 +86,7 @@ def count_linked_pairs(aligned: DataFrame) -> DataFrame:
 def score_links(aligned: DataFrame, pairs: DataFrame) -> DataFrame:
     """Put in the place of each row's ``links`` how usual they are, by the ``pairs`` of `count_linked_pairs`.
 
-    Of the ``n_links`` links, ``n_best`` are of a best pair, and ``count_sum`` adds up the documents of each link's pair.
+    Of the ``n_links`` links, ``n_best`` are of a best pair, and ``count_sum`` adds up the documents of each one's pair.
     A pair that is not listed counts as 0. The most frequent pairs, as many as may be broadcast, are looked up in place.
     Only the links of any rarer ones are shuffled, so that shuffle has no hot key.
     """

@@ -102,7 +102,7 @@ def encode_texts(texts: pa.BinaryArray, *vocabularies: Vocabulary) -> list[pa.Li
 
 
 def _words(texts: pa.BinaryArray, cut: bool) -> pa.ListArray:
-    """Each text as a list of its stretches. With ``cut``, each space that follows a word begins one, unless it is last."""
+    """Each text as a list of stretches. With ``cut``, each space after a word begins one, unless it ends the text."""
     data, offsets = _contents(texts)
     begins = np.zeros(len(data) + 1, bool)
     if cut:

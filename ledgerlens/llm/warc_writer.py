@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -23,6 +24,8 @@ from ledgerlens.sources.files import Folder
 PAGE_ID, REFERS_TO_PAGE_ID = "Page-ID", "Refers-To-Page-ID"
 
 _MAX_RECORD_BYTES = 1 << 24
+# Two such URLs, percent-encoded throughout, still fit into a record beside the largest segment.
+_MAX_URL_BYTES = 1 << 20
 _GZIP_FRAMING = 16 + zlib.MAX_WBITS
 _BATCH_BYTES = 4 * 1024**2
 
@@ -52,7 +55,8 @@ def write_warc(
     which may lie in the next file. Each record is a gzip member of its own, and carries the id in a Page-ID header.
 
     Null HTML is an empty payload, a null or empty URL is written as about:blank, and what a URL may not hold is
-    percent-encoded. A page without an id has no such header and is never revisited. A repeated row is written again.
+    percent-encoded. A URL of over 1 MiB is written as urn:sha256 with its digest. A page without an id has no such
+    header and is never revisited. A repeated row is written again.
     """
     layout = layout or ArchiveLayout()
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -82,9 +86,7 @@ def write_warc(
 
 def _gzip_members(layout: ArchiveLayout, date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def compressed(record: bytes) -> bytes:
-        # A member's last byte is the highest of the record's length, which is zero below this size.
-        if len(record) >= _MAX_RECORD_BYTES:
-            raise ValueError("a URL is longer than 8 MiB")
+        # A member's last byte is the highest of the record's length, which is zero below `_MAX_RECORD_BYTES`.
         return zlib.compress(record, layout.gzip_level, _GZIP_FRAMING)[:-1]
 
     captures = (capture.as_py() for batch in batches for capture in batch.to_struct_array())
@@ -140,6 +142,8 @@ def _records(
 
 
 def _target(url: bytes) -> str:
+    if len(url) > _MAX_URL_BYTES:
+        return f"urn:sha256:{hashlib.sha256(url).hexdigest()}"
     return quote(url, safe=punctuation) or "about:blank"
 
 

@@ -34,7 +34,7 @@ def grouped_by_whole_texts(rows: list[tuple]) -> Counter:
 def skewed_rows() -> list[tuple]:
     """A third are copies of one text. The rest are short strings of letters and white space, so many are equal."""
     draw = random.Random(5)
-    texts = ["".join(draw.choices("ab \t\n\x0b\x0c\r \x1c", k=draw.randrange(6))) for _ in range(1000)]
+    texts = ["".join(draw.choices("ab \t\n\x0b\x0c\r\u00a0\x1c", k=draw.randrange(6))) for _ in range(1000)]
     texts += [draw.choice(["hot text", "hot\r\ntext", "hot  text"]) for _ in range(500)]
     return draw.sample(list(zip(draw.sample(range(-1000, 1000), len(texts)), texts, strict=True)), len(texts))
 
@@ -42,7 +42,8 @@ def skewed_rows() -> list[tuple]:
 @pytest.mark.parametrize("counters", [1, 3, 40, None])
 def test_groups_equal_those_of_comparing_whole_texts_however_the_work_is_split(spark, counters):
     rows = corpora.table(spark, "documents", skewed_rows()).repartition(5)
-    assert Counter(map(tuple, group_exact_duplicates(rows, counters).collect())) == grouped_by_whole_texts(skewed_rows())
+    groups = group_exact_duplicates(rows, counters)
+    assert Counter(map(tuple, groups.collect())) == grouped_by_whole_texts(skewed_rows())
 
 
 @pytest.mark.parametrize("counters", [1, 4, 25])
@@ -66,7 +67,8 @@ def test_odd_rows_each_get_a_verdict_and_one_of_each_group_stays(spark):
     long = corpora.prose(300_000, "long")
     odd = [*enumerate(corpora.ODD_TEXTS), (20, long), (21, long.replace(" ", "\n ")), (22, f"{long} ")]
     odd += [(30, "twice"), (30, "twice"), (None, "twice"), (None, "no id"), (None, "no\tid"), (4, "same id")]
-    rows = corpora.with_clashing_columns(corpora.table(spark, "documents", odd)).selectExpr("*", "1 digest", "2 keep_id")
+    rows = corpora.with_clashing_columns(corpora.table(spark, "documents", odd))
+    rows = rows.selectExpr("*", "1 AS digest", "2 AS keep_id")
     expected = grouped_by_whole_texts(odd)
     assert Counter(map(tuple, group_exact_duplicates(rows).collect())) == expected
 

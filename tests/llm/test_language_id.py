@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from ledgerlens.llm import jobs
 from ledgerlens.llm.language_id import fit_language_model, identify_languages
+from ledgerlens.llm.scripts import Alphabet
 from ledgerlens.llm.tables import in_fold, read_table
 from ledgerlens.llm.viterbi import best_runs
 from tests.llm import corpora
@@ -87,6 +88,19 @@ def test_nothing_is_learned_from_held_out_documents(spark, tmp_path):
     assert held_out and values(predicted, "lang_pred") == ["und"] * 12
 
 
-def test_the_number_of_languages_is_bounded(spark):
+def test_a_combining_mark_stays_with_its_letter_and_is_none_by_itself():
+    texts = ["हिन्दी भारत की एक प्रमुख भाषा", "\u0301 1\u0301 cafe\u0301\u0323s"]
+    words = Alphabet.of_unicode().words([text.encode() for text in texts])
+    found = [texts[text][start : start + length] for text, start, length in zip(*words[:3], strict=True)]
+    assert found == [*texts[0].split(), texts[1].split()[2]]
+
+
+def test_hundreds_of_languages_can_be_told_apart(spark):
+    rows = [(n, chr(0x4E00 + n) * 9, f"lang-{n}") for n in range(300)]
+    examples = corpora.table(spark, "documents", rows).coalesce(1)
+    assert identify_languages(examples, fit_language_model(examples)).where("lang_pred = lang").count() == 300
+
+
+def test_the_number_of_languages_can_be_bounded(spark):
     with pytest.raises(ValueError, match="more than 2 languages"):
         fit_language_model(corpora.table(spark, "documents", [(1, "x", lang) for lang in LETTERS]), max_languages=2)

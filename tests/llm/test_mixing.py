@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 from collections import Counter
 from fractions import Fraction
 
@@ -138,7 +139,20 @@ def test_odd_and_repeated_rows_get_a_slot_each(spark):
     corpora.assert_clashing_columns_kept(mixed)
 
 
-@pytest.mark.parametrize("weights", [{}, {"a": 0}, {"a": 2, "b": -1}, {"a": 10**6}])
+def test_weights_of_any_size_give_the_slots_of_a_plain_earliest_deadline_loop(spark):
+    weights = {"a": 6 * 10**12 + 1, "b": 3 * 10**12, "c": 10**12 - 7}
+    shares, slots = {name: Fraction(own, sum(weights.values())) for name, own in weights.items()}, {}
+    taken = Counter()
+    for now in range(120):
+        released = [name for name, share in shares.items() if math.floor(taken[name] / share) <= now]
+        chosen = min(released, key=lambda name: math.ceil((taken[name] + 1) / shares[name]))
+        slots[chosen, taken[chosen]] = now
+        taken[chosen] += 1
+    mixed = mix_sources(from_sources(spark, a=50, b=30, c=10), Mixture(weights)).collect()
+    assert [row.time_slot for row in mixed] == [slots[row.source, row.block] for row in mixed]
+
+
+@pytest.mark.parametrize("weights", [{}, {"a": 0}, {"a": 2, "b": -1}])
 def test_weights_are_checked(weights):
     with pytest.raises(ValueError, match="weights must"):
         Mixture(weights)

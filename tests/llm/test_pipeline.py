@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from ledgerlens.llm import jobs
+from ledgerlens.llm.mixing import Mixture
 from ledgerlens.sources.scratch import snapshot
 from tests.comparing import plan_of
 from tests.llm import corpora
@@ -45,6 +46,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
         before, docs = docs, snapshot(stages[name](spark, docs, data_dir)).rows
         assert Counter(values(before, "doc_id")) - Counter(values(docs, "doc_id")) == Counter(row[0] for row in own)
         assert docs.columns == columns
+    evenly = stages["source_mixing"](spark, docs, data_dir, Mixture({None: 1, "hot": 1}))
+    assert Counter(values(evenly, "source")) == {None: 20, "hot": 20}
     docs = snapshot(stages["source_mixing"](spark, docs, data_dir)).rows
     assert Counter(values(docs, "source")) == {None: 20, "hot": pytest.approx(100, abs=6)}
     sharded = stages["sharding"](spark, docs, data_dir)

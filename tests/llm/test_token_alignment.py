@@ -26,9 +26,9 @@ from tests.sessions import session_with
 PATHS = [Path(os.environ["TOKENIZER_DIR"], name) for name in jobs.TOKENIZER_FILES]
 FILES = [TokenizerFile.read(path) for path in PATHS]
 FRAGMENTS = [
-    *(" ", " ", "  ", "     ", "\n", "\t", "\r\n", " ", "\u0085", " ", "　", " ", " ", "\x1c"),
-    *("the", "tokenization", "'s", "'", "12345", "...", "é", "«", "—", "数据", "हिन्दी", "𝄞", "\x00", "\x7f", "�"),
-    *("<|endoftext|>", "<s>", "<unk>", "<0x41>", "﻿", "​"),
+    *(" ", " ", "  ", "     ", "\n", "\t", "\r\n", "\u00a0", "\u0085", "\u2003", "\u3000", "\u2028", "\u1680", "\x1c"),
+    *("the", "tokenization", "'s", "'", "12345", "...", "é", "«", "—", "数据", "हिन्दी", "𝄞", "\x00", "\x7f", "\ufffd"),
+    *("<|endoftext|>", "<s>", "<unk>", "<0x41>", "\ufeff", "\u200b"),
 ]
 
 
@@ -48,7 +48,7 @@ def whole_text_tokens(text: str | None) -> list[list[tuple[int, bytes]]]:
     if not text:
         return [[], []]
     encoded = a.encode(f" {text}", add_special_tokens=False)
-    a_tokens = [(token, bytes(map(byte_of.get, entry))) for token, entry in zip(encoded.ids, encoded.tokens, strict=True)]
+    a_tokens = list(zip(encoded.ids, (bytes(map(byte_of.get, entry)) for entry in encoded.tokens), strict=True))
     b_tokens = []
     for token in b.encode(text):
         byte = re.fullmatch("<0x(..)>", b.id_to_piece(token))
@@ -65,7 +65,7 @@ def aligned_byte_by_byte(texts: list[str | None]) -> list[tuple]:
         ends = [list(accumulate(len(piece) for _, piece in side)) for side in sides]
         cuts, groups = set(ends[0]) & set(ends[1]), []
         for side, own in zip(sides, ends, strict=True):
-            written = "".join(f"{token}{';' if end in cuts else ','}" for (token, _), end in zip(side, own, strict=True))
+            written = "".join(f"{token}{',;'[end in cuts]}" for (token, _), end in zip(side, own, strict=True))
             groups.append(written.split(";")[:-1])
         text = ";".join(map("|".join, zip(*groups, strict=True)))
         shapes.append((*map(len, sides), len(cuts), text and hashlib.sha256(text.encode()).hexdigest()))

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import gzip
+import hashlib
 import zlib
 
 import pytest
@@ -144,3 +145,11 @@ def test_the_job_matches_its_statement(spark, sample_dir):
 def test_segments_have_a_greatest_size():
     with pytest.raises(ValueError, match="8 MiB"):
         ArchiveLayout(segment_bytes=1 << 24)
+
+
+def test_an_oversized_url_is_written_as_its_digest(spark, tmp_path):
+    url, path = "é" * 5_000_000, str(tmp_path / "archives")
+    write_warc(corpora.table(spark, "pages", [(1, url, "x" * 100), (2, "http://a.org", "x" * 100)]), path)
+    named = values(read_warc(spark, path), "headers['warc-target-uri']", "headers['warc-refers-to-target-uri']")
+    digest = f"urn:sha256:{hashlib.sha256(url.encode()).hexdigest()}"
+    assert named == [("http://a.org", digest), (digest, None)]

@@ -93,7 +93,8 @@ def test_a_deviation_is_exact_up_to_64_bits_and_null_beyond(spark, tmp_path):
 
 @pytest.mark.parametrize("vectors", [[[0.3, 0.1]] * 5, [[], []], [None]], ids=["copies", "empty", "null"])
 def test_vectors_without_any_variance_have_no_component(spark, tmp_path, vectors):
-    assert jobs.whitened_embeddings(spark, corpora.write_corpus(tmp_path, embeddings=enumerate(vectors))).collect() == []
+    data_dir = corpora.write_corpus(tmp_path, embeddings=enumerate(vectors))
+    assert jobs.whitened_embeddings(spark, data_dir).collect() == []
 
 
 def test_the_job_matches_its_statement_and_a_dense_solver(spark, sample_dir):
