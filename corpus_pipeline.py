@@ -1,12 +1,14 @@
 """From raw documents to training shards: filter by quality, deduplicate, decontaminate, mix and shard.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder of corpus tables.
-All but the last return the columns that they were given. Run it as ``python corpus_pipeline.py TABLES OUTPUT``.
+All but the last return the columns that they were given, whatever their names, and no documents give no documents.
+Run it as ``python corpus_pipeline.py TABLES OUTPUT``.
 """
 
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,40 +17,57 @@ from ledgerlens import build_session
 from ledgerlens.llm.decontamination import find_leaks
 from ledgerlens.llm.frames import packed, unpacked
 from ledgerlens.llm.jobs import SHARDS
-from ledgerlens.llm.mixing import take_mixture, tempered_mixture
+from ledgerlens.llm.mixing import Mixture, take_mixture, tempered_mixture
 from ledgerlens.llm.near_duplicates import drop_near_duplicates
 from ledgerlens.llm.quality_ranker import fit_quality_ranker
 from ledgerlens.llm.sharding import assign_shards, write_shards
 from ledgerlens.llm.tables import read_table, read_texts
-from ledgerlens.llm.text_statistics import stored_statistics, with_statistics
+from ledgerlens.llm.text_statistics import with_statistics
 from ledgerlens.sources.scratch import snapshot, temporary_snapshots
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a ranker learned from ``labels`` rejects. A null text fares as an empty one; no labels drop nothing."""
-    ranker = fit_quality_ranker(stored_statistics(docs), read_table(spark, sf_dir, "labels"))
-    # Measuring the texts again costs less than shuffling them to meet their scores.
-    return unpacked(ranker.score(with_statistics(_beside(docs, "text"))).where("kept"))
+    """Drop what a ranker learned from ``labels`` rejects. Each text is measured once and whole, however long it is.
+
+    A null text fares as an empty one, equal texts and repeated rows fare alike, and no labels drop nothing.
+    """
+    measured = snapshot(with_statistics(_beside(docs, "doc_id", "text")).drop("text")).rows
+    ranker = fit_quality_ranker(measured, read_table(spark, sf_dir, "labels"))
+    return unpacked(ranker.score(measured).where("kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of documents whose five-word shingles are 80% alike. Texts without words all stay."""
+    """Keep the least id of documents whose five-word shingles are 80% alike, over whole texts of any length.
+
+    Of repeated rows one stays. Null texts and others without words all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of ``benchmark``. Null and empty texts stay."""
+    """Drop the documents that hold a passage of ``benchmark`` anywhere, however long they are.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     judged = find_leaks(_beside(docs, "doc_id", "text"), read_table(spark, sf_dir, "benchmark"))
     return unpacked(judged.where("NOT contaminated"))
 
 
-def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are scheduled before a source runs out. A null source is a source of its own."""
-    return take_mixture(docs, tempered_mixture(docs))
+def mix_to_target_weights(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, mixture: Mixture | DataFrame | None = None
+) -> DataFrame:
+    """Keep the documents that are scheduled before a source runs out. By default the weights damp the largest sources.
+
+    A null source is a source of its own. Every row is one block, be it repeated or its text null, empty or very long.
+    """
+    return take_mixture(docs, tempered_mixture(docs) if mixture is None else mixture)
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add every row's ``shard`` and ``slot``, in place of any columns of those names."""
+    """Add every row's ``shard`` and ``slot``, in place of any columns of those names.
+
+    Repeated rows, and those with nulls or with an empty or very long text, each get a slot like any other.
+    """
     return assign_shards(docs, SHARDS)
 
 
@@ -66,13 +85,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, mixture: Mixture | DataFrame | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read from there.
 
-    A stage's input and working data are removed as soon as its result is written.
+    A stage's input and working data are removed as soon as its result is written. ``mixture`` sets the target weights.
     """
     docs, stored = read_texts(spark, sf_dir, "documents"), None
-    for _, stage in STAGES:
+    for stage in (dict(STAGES) | {"source_mixing": partial(mix_to_target_weights, mixture=mixture)}).values():
         with temporary_snapshots() as used_up:
             used_up += [stored] if stored else []
             stored = snapshot(stage(spark, docs, sf_dir))
@@ -85,8 +104,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the shards")
-    arguments = parser.parse_args()
-    write_shards(run(build_session(), arguments.tables), arguments.output)
+    parser.add_argument("--weights", help="Parquet table with a whole-number weight for each source")
+    arguments, spark = parser.parse_args(), build_session()
+    mixture = spark.read.parquet(arguments.weights) if arguments.weights else None
+    write_shards(run(spark, arguments.tables, mixture), arguments.output)
 
 
 if __name__ == "__main__":
