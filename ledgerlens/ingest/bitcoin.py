@@ -82,7 +82,8 @@ def _first_answers(decoded: DataFrame) -> DataFrame:
         "block IS NOT NULL OR listing IS NOT NULL OR tx IS NOT NULL"
     )
     by_request = usable.groupBy("cycle_id", F.expr(_request("kind", "key", "block.block_height")))
-    return by_request.agg(F.expr("min_by(struct(response_id, block, listing, tx), response_id) AS answer")).hint("merge")
+    first = F.expr("min_by(struct(response_id, block, listing, tx), response_id) AS answer")
+    return by_request.agg(first).hint("merge")
 
 
 class Bitcoin(Chain):

@@ -43,7 +43,7 @@ class _BitcoinWithCoins(Bitcoin):
 
 
 def coin_movements(responses: DataFrame) -> DataFrame:
-    """Each landed transaction with its ``inputs`` and ``outputs``. One that several blocks hold counts in the lowest."""
+    """Each landed transaction with its ``inputs`` and ``outputs``. If several blocks hold it, the lowest counts."""
     transactions = _BitcoinWithCoins().normalize_transactions(responses)
     place = ["block_height", "tx_index"]
     return first_per_key(transactions.select("tx_hash", *place, "inputs", "outputs"), ["tx_hash"], place)

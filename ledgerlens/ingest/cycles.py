@@ -55,7 +55,7 @@ def quarantine_summary(frames: ResponseFrames) -> DataFrame:
 def cycle_metrics(
     source: str, decoded: DataFrame, stored: Iterable[DataFrame], retracted: Iterable[DataFrame] = ()
 ) -> DataFrame:
-    """One row per cycle, idle ones too: its start, durations and failure, and its records ``stored`` less ``retracted``.
+    """One row per cycle, idle ones too: its start, durations and failure, and records ``stored`` less ``retracted``.
 
     ``highest_position`` is the greatest ``position`` among those stored records that have such a column.
     """

@@ -276,7 +276,8 @@ class _Load:
         if not (resumes_cycles or beaten):
             return metrics, {}
         touched = self._together(union_all(rows.select("cycle_id") for rows in (fresh, *beaten.values())))
-        nearby = self._of_chain(CYCLE_METRICS).where(within_reach(touched, "cycle_id") if beaten else self._near_cycles())
+        reach = within_reach(touched, "cycle_id") if beaten else self._near_cycles()
+        nearby = self._of_chain(CYCLE_METRICS).where(reach)
         if not (recorded := self._fetched(nearby.join(touched, "cycle_id", "semi"))):
             return metrics, {}
         merged = merged_cycles(self._together(union_all([metrics, recorded.drop("records_added")])))

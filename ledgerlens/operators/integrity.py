@@ -83,7 +83,7 @@ def transaction_audit(blocks: ChainFrames, transactions: ChainFrames) -> DataFra
         counts = reconcile_transaction_counts(own_blocks, {table: rows})
         kind = "if(versions > 1, 'conflicting', 'copied') AS finding"
         found.append(counts.selectExpr("chain", "status AS finding", "stored"))
-        found.append(duplicate_records({table: rows}).selectExpr(f"'{table.source}' AS chain", kind, "copies AS stored"))
+        found.append(duplicate_records({table: rows}).selectExpr(f"'{table.source}' chain", kind, "copies AS stored"))
     totals = F.count("*").alias("cases"), F.sum("stored").alias("transactions")
     return union_all(found).groupBy("chain", "finding").agg(*totals)
 

@@ -80,7 +80,7 @@ def sample_block_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cycle_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each poll of a chain its start, duration, failure and the number of records that it brought."""
-    measured = in_parallel(spark, lambda chain: cycles.measured_cycles(chain, _responses(spark, data_dir, chain)), CHAINS)
+    measured = in_parallel(spark, lambda entry: cycles.measured_cycles(*entry), _all_responses(spark, data_dir).items())
     return union_all(measured).drop("slowest_response_ms", "highest_position")
 
 

@@ -242,7 +242,7 @@ def publish_unified_transactions(spark: SparkSession, data_dir: str, out_dir: st
 
 
 def bitcoin_utxo_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write every output of the landed Bitcoin transactions to ``bitcoin_utxo_ledger``, with what spent it and how often.
+    """Write every output of the landed Bitcoin transactions to ``bitcoin_utxo_ledger``, with what has spent it.
 
     The table can then be queried by that name. It is replaced in one step, so readers never see half a ledger.
     """

@@ -37,7 +37,7 @@ def _replayed(spark: SparkSession, data_dir: str, out_dir: str | None, view: vie
 def _readings(store: Store) -> DataFrame:
     """What the `LIVE_VIEWS` show now, in one shape. A chain without any rows has totals of 0."""
     totals, hours, health = (view.result(store).withColumnRenamed("source", "chain") for view in LIVE_VIEWS)
-    every_chain = store.spark.range(0, 1, 1, 1).select(F.explode(F.lit([chain.name for chain in CHAINS])).alias("chain"))
+    every_chain = store.spark.range(1).select(F.explode(F.lit([chain.name for chain in CHAINS])).alias("chain"))
     counts = (total(name).alias(name.removeprefix("total_")) for name in ("blocks", "transactions", "total_records"))
     named = {
         "totals": union_all([totals, every_chain]).groupBy("chain").agg(*counts),

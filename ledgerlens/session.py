@@ -117,7 +117,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def observed(rows: DataFrame, **figures: str) -> tuple[DataFrame, Observation]:
-    """The same rows, and SQL aggregates of them that their first action works out on the side, in no job of their own."""
+    """The same rows, and SQL aggregates of them that their first action works out on the side."""
     observation = Observation()
     return rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in figures.items())), observation
 

@@ -1,6 +1,6 @@
 """Tables that are brought up to date with every batch of changes.
 
-A view is given rows with a ``sign``, 1 for a row that came and -1 for one that was taken back, and adds them up. Sums and
+A view is given rows with a ``sign``, 1 for one that came and -1 for one that was taken back, and adds them up. Sums and
 known keys are kept in Spark's state store. A row counts however late it comes, and some are dated days ahead, so there
 is no watermark; the state lies in RocksDB, where its size does not weigh on memory or on a batch's time.
 """
@@ -55,7 +55,7 @@ class View(ABC):
 
     @abstractmethod
     def contributions(self, changes: Frames) -> DataFrame:
-        """What the view needs of the changes of some or all sources. They may be streams, so this must not aggregate."""
+        """What the view needs of the changes of any of its sources. They may be streams, so this must not aggregate."""
 
     def condensed(self, contributions: DataFrame) -> DataFrame:
         """Fewer rows with the same columns and the same effect."""
@@ -266,7 +266,7 @@ class QualityAlerts(Rollup):
 
 
 class RunningTotals(View):
-    """For each chain: how many rows its ``counted`` tables hold, when the last was collected, and their bytes on disk."""
+    """For each chain: how many rows its ``counted`` tables hold, when the last was collected, and their bytes."""
 
     state_partitions = 1
     needs_store = True
@@ -298,7 +298,7 @@ class RunningTotals(View):
         return self.condensed(contributions)
 
     def save(self, batch: Batch, updates: DataFrame) -> None:
-        """There is at most a row per chain. Only if its newest record was taken back is the store asked for the next."""
+        """There is at most a row per chain. The store is read only if a chain's newest record was taken back."""
         totals = []
         for chain, blocks, transactions, last, last_retracted in updates.collect():
             own = [table for table in self.sources if table.source == chain]
@@ -317,7 +317,7 @@ class RunningTotals(View):
 
 
 def _last_collected(records: DataFrame, bound: int) -> int | None:
-    """The greatest ``collected_at`` in microseconds. It is sought near the bound first, which skips nearly all files."""
+    """The greatest ``collected_at`` in microseconds. It is sought near the bound first, which skips most files."""
     for rows in (records.where(f"collected_at >= timestamp_micros({bound - DAY * 10**6})"), records):
         if (last := measure(rows, last="max(unix_micros(collected_at))")["last"]) is not None:
             return last

@@ -45,7 +45,8 @@ def test_outputs_are_unspent_spent_or_in_conflict_whatever_the_order_of_heights(
 
 def test_only_json_integers_are_values_or_name_an_output(spark, tmp_path):
     outputs = [{"value": 2**63 - 1}, {"value": -1}, {"value": "5"}, {"value": 5.0}, {"value": [5]}, {}, None]
-    inputs = [*spending("a", "0", 1.0, True, None, 2**32), {"txid": hex_hash("a").upper(), "vout": 0}, {"txid": 1}, None]
+    inputs = spending("a", "0", 1.0, True, None, 2**32)
+    inputs += [{"txid": hex_hash("a").upper(), "vout": 0}, {"txid": 1}, None]
     ledger = ledger_of(spark, tmp_path, block(5, a={"vout": outputs}, b={"vin": inputs, "vout": []}))
     assert [row[3:5] for row in ledger] == [(2**63 - 1, 0), (-1, 0), *[(None, 0)] * 5]
 

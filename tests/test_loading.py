@@ -186,7 +186,8 @@ def test_metrics_get_new_columns_in_place_without_a_rewrite_or_a_row_twice(spark
     assert old_files < set(store.read(COLLECTION_METRICS).inputFiles())
 
     store.compact(COLLECTION_METRICS)
-    expected = [*[(None,) * 4] * 2, (1, 21, 9, 100), (2, 22, 8, 900), (3, 22, None, 100), (4, 22, 0, 100), (5, 21, 4, 100)]
+    expected = [(None,) * 4] * 2
+    expected += [(1, 21, 9, 100), (2, 22, 8, 900), (3, 22, None, 100), (4, 22, 0, 100), (5, 21, 4, 100)]
     for rows in (session.table("collection_metrics"), store.scan(jobs.EXTENDED_METRICS)):
         assert values(rows, "cycle_id", "latest_position", "blocks_behind", "slowest_response_ms") == expected
         assert values(rows.where("month = 202312"), "cycle_id") == [5]
