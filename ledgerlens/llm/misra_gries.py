@@ -7,30 +7,29 @@ the bound on the error (Agarwal et al., "Mergeable summaries", 2012).
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.columns import computed_once
+
 
 def frequent_values(rows: DataFrame, value: Column, counters: int) -> DataFrame:
     """At most ``counters`` rows, each with a ``value`` and a ``count`` that it has at least.
 
     Of n rows, a count is short by n / (counters + 1) at most, so every value that is more frequent is listed. Null is
-    a value like any other. Each input partition is summarised by itself, and the summaries are merged in a tree.
+    a value like any other. Each input partition is summarised by itself, and the summaries are merged value by value.
     """
     if counters < 1:
         raise ValueError("there must be at least one counter")
     counts = rows.select(F.spark_partition_id().alias("summary"), value.alias("value")).groupBy("summary", "value")
-    summaries = _lowered(counts.count(), counters)
-    for remaining in (math.isqrt(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))), 1):
-        gathered = summaries.withColumn("summary", F.col("summary") % remaining).repartition("summary")
-        summaries = _lowered(gathered.groupBy("summary", "value").agg(F.sum("count").alias("count")), counters)
-    return summaries.drop("summary")
+    merged = _lowered(counts.count(), counters).groupBy("value").agg(F.sum("count").alias("count"))
+    return _lowered(computed_once(merged, summary="0"), counters).drop("summary")
 
 
 def _lowered(summaries: DataFrame, counters: int) -> DataFrame:
-    falling = Window.partitionBy("summary").orderBy(F.desc("count"))
-    whole = falling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    excess = F.coalesce(F.nth_value("count", counters + 1).over(whole), F.lit(0))
-    return summaries.withColumn("count", F.col("count") - excess).where("count > 0")
+    """The counters stay where they are. Only a histogram of them is gathered, and one number per summary returns."""
+    levels = summaries.groupBy("summary", "count").agg(F.count("*").alias("values"))
+    reached = levels.withColumn("reached", F.sum("values").over(Window.partitionBy("summary").orderBy(F.desc("count"))))
+    excess = reached.where(F.col("reached") > counters).groupBy("summary").agg(F.max("count").alias("excess"))
+    lowered = summaries.join(F.broadcast(excess), "summary", "left").where("count > nvl(excess, 0)")
+    return lowered.selectExpr("summary", "value", "count - nvl(excess, 0) AS count")
