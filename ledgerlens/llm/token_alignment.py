@@ -31,9 +31,9 @@ _ALIGNMENT = f"a_ids array<int>, b_ids array<int>, a_ends array<int>, b_ends arr
 _SCORES = f"struct<n_links: bigint, n_best: bigint, count_sum: bigint, rare_links: {_LINKS}>"
 
 # Long portions share more of their words, and short ones keep the hash tables within the processor's cache.
-_ENCODED_BYTES = 8 * 1024**2
+_ENCODED_BYTES = 4 * 1024**2
 _ALIGNED_TOKENS = 48 * 1024
-_COUNTED_LINKS = 1_000_000
+_COUNTED_LINKS = 500_000
 _PAIR_BYTES = 32
 
 
@@ -55,6 +55,7 @@ def align_tokens(documents: DataFrame, a: TokenizerFile, b: TokenizerFile, text:
         portions = (batch[part] for batch in batches for part in _slices(pc.binary_length(batch[1]), _ENCODED_BYTES))
         for portion in portions:
             sides = list(zip(encode_texts(portion["text"].cast(pa.binary()), *vocabularies), vocabularies, strict=True))
+            pa.default_memory_pool().release_unused()
             for part in _slices(sides[0][0].value_lengths(), _ALIGNED_TOKENS):
                 found = Alignment.of(*(Tokens.flattened(ids[part], own.lengths) for ids, own in sides))
                 groups = *found.group_ends(), found.group_texts(numerals)
@@ -142,7 +143,10 @@ def _scorer(frequent: pa.Table) -> Callable[[pa.Array], pa.Array]:
         rare = pa.ListArray.from_arrays(running(places < 0).astype(np.int32), links.filter(places < 0))
         return pa.StructArray.from_arrays([*sums, rare], ["n_links", "n_best", "count_sum", "rare_links"])
 
-    return score
+    def score_in_portions(lists: pa.Array) -> pa.Array:
+        return pa.concat_arrays([score(lists[part]) for part in _slices(lists.value_lengths(), _COUNTED_LINKS)])
+
+    return score_in_portions
 
 
 def _with_rare_links_added(scored: DataFrame, rare: DataFrame) -> DataFrame:
