@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.distributed.frames import ChainFrames, across_chains, union_all
-from ledgerlens.distributed.sequences import with_earlier
 from ledgerlens.functions.numbers import estimated_percentiles, total
-from ledgerlens.functions.times import HOUR, period_number, whole_second
+from ledgerlens.functions.times import whole_second
 from ledgerlens.ingest.chain import Chain
 from ledgerlens.ingest.reading import decoded_once
 from ledgerlens.sources.scratch import snapshot
@@ -89,22 +88,6 @@ def measured_cycles(chain: Chain, responses: DataFrame) -> DataFrame:
         return snapshot(cycle_metrics(chain.name, decoded.rows, stored)).rows
 
 
-def with_progress(cycles: DataFrame, frames: ResponseFrames) -> DataFrame:
-    """To `measured_cycles`, add the ``latest_position`` taken up to each, and the ``blocks_behind`` its own tip then.
-
-    A source's cycles are in order of their start, then their id. Either figure is null until what it needs is known.
-    """
-    tips = _tips(frames).groupBy(F.col("chain").alias("source"), "cycle_id").agg(F.max("tip").alias("tip"))
-    ordered = cycles.withColumn("turn", F.struct("metric_time", "cycle_id"))
-    band = period_number("metric_time", HOUR)
-    running = with_earlier(ordered, ["source"], "turn", band, reached=(F.max, F.col("highest_position")))
-    return running.join(tips, ["source", "cycle_id"], "left").selectExpr(
-        *cycles.columns,
-        "greatest(reached, highest_position) AS latest_position",
-        "if(tip < latest_position, 0, try_subtract(tip, latest_position)) AS blocks_behind",
-    )
-
-
 def merged_cycles(parts: DataFrame) -> DataFrame:
     """One row per source and cycle, from the `cycle_metrics` of the batches that each brought a part of it."""
     return parts.groupBy("source", "cycle_id").agg(
@@ -142,7 +125,7 @@ def collection_lag(frames: ResponseFrames, blocks: ChainFrames) -> DataFrame:
     A chain without stored blocks begins at its tip, so it is one block behind.
     """
     return (
-        union_all([across_chains(blocks), _tips(frames)])
+        union_all([across_chains(blocks), reported_tips(frames)])
         .groupBy("chain")
         .agg(F.max("position").alias("last_stored"), F.max("tip").alias("tip"))
         .where("tip IS NOT NULL")
@@ -150,7 +133,8 @@ def collection_lag(frames: ResponseFrames, blocks: ChainFrames) -> DataFrame:
     )
 
 
-def _tips(frames: ResponseFrames) -> DataFrame:
+def reported_tips(frames: ResponseFrames) -> DataFrame:
+    """Each answer to a request for the tip, with its ``chain``, ``cycle_id`` and ``tip``, which may be null."""
     answered = "kind = 'tip' AND error IS NULL AND http_status < 400"
     tips = (chain.tips(rows.where(answered)).withColumn("chain", F.lit(chain.name)) for chain, rows in frames.items())
     return union_all(tips)

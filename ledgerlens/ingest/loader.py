@@ -8,7 +8,6 @@ with the receipts of its cycles, and retracts the stored rows that it beats. So
 
 from __future__ import annotations
 
-import secrets
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Row
@@ -21,7 +20,7 @@ from ledgerlens.ingest.cycles import cycle_metrics, merged_cycles, quarantined
 from ledgerlens.ingest.reading import Decoded, decoded_once, tasks_for
 from ledgerlens.operators.validation import RULES, findings, grade
 from ledgerlens.session import TemporarySetting, measure, observed
-from ledgerlens.sources.retractions import IDENTITY, ORIGIN, retractable, retractions_of
+from ledgerlens.sources.retractions import IDENTITY, ORIGIN, new_load_id, retractable, retractions_of
 from ledgerlens.sources.scratch import snapshot, temporary_snapshots
 from ledgerlens.sources.store import Attempt, Store
 from ledgerlens.sources.tables import (
@@ -148,7 +147,7 @@ class _Load:
         self.loader, self.chain, self.store = loader, loader.chain, loader.store
         self.decoded = decoded
         self.attempt = attempt
-        self.load_id = secrets.randbits(63)
+        self.load_id = new_load_id()
         self.are_few = decoded.tasks == 1
 
     def write(self) -> Loaded:

@@ -139,7 +139,7 @@ def block_time_consistency(blocks: ChainFrames) -> DataFrame:
     )
     steadiest_first = Window.orderBy(F.asc_nulls_last("variation"), "chain")
     varied = per_chain.withColumn("variation", F.expr("if(mean_seconds > 0, stddev_seconds / mean_seconds, NULL)"))
-    return varied.withColumn("consistency_rank", F.row_number().over(steadiest_first))
+    return varied.coalesce(1).withColumn("consistency_rank", F.row_number().over(steadiest_first))
 
 
 def gas_utilization(blocks: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.distributed.forest import block_node, build_forest
-from ledgerlens.distributed.frames import first_per_key, union_all
+from ledgerlens.distributed.frames import ChainFrames, first_per_key, union_all
 from ledgerlens.distributed.joins import lookup_join
+from ledgerlens.functions.times import month_number
 from ledgerlens.sources.scratch import Snapshot, snapshot
 from ledgerlens.sources.tables import BITCOIN_BLOCKS
 
@@ -60,6 +61,13 @@ def split_off_orphans(rows: DataFrame, orphans: Snapshot) -> Split:
     return Split(*(marked.where(side).select(rows.columns) for side in ("is_canonical IS NULL", "NOT is_canonical")))
 
 
+def months_with_orphans(frames: ChainFrames, orphans: Snapshot) -> list[int] | None:
+    """The months in which the tables have orphaned rows. If any of those has no time, None stands for all."""
+    rows = union_all(own.select(*_BLOCK, month_number("timestamp").alias("month")) for own in frames.values())
+    months = [month for (month,) in split_off_orphans(rows, orphans).orphaned.select("month").distinct().collect()]
+    return None if None in months else months
+
+
 def transaction_fates(transactions: Split, forks: DataFrame) -> DataFrame:
     """All rows with their ``fate``: 'kept', or else 'reconfirmed' at a ``reconfirmed_height`` or 'dropped'."""
     wanted = transactions.orphaned.where("tx_hash != ''").select("tx_hash").distinct()

@@ -16,6 +16,7 @@ from ledgerlens.functions.columns import ColumnOrName, as_column
 from ledgerlens.functions.numbers import rounded_mean, rounded_percent, rounded_ratio, total, wide_sum
 from ledgerlens.functions.times import MINUTE, elapsed_seconds, instant, period_number, seconds_between, utc_date
 from ledgerlens.operators.run_state import MAIN_COLLECTOR, latest_state
+from ledgerlens.sources.scratch import snapshot
 
 ENABLED_SOURCES = ("bitcoin", "solana")
 HEALTH_WINDOW_SECONDS = 5 * MINUTE
@@ -137,7 +138,7 @@ def cycle_duration_anomalies(metrics: DataFrame, deviations: int = 5) -> DataFra
     """
     peers = ["source", "day", "busy"]
     cycles = metrics.withColumns({"day": utc_date("metric_time"), "busy": F.expr("records_collected > 0")})
-    durations = cycles.groupBy(*peers, "collection_duration_ms").count()
+    durations = snapshot(cycles.groupBy(*peers, "collection_duration_ms").count()).rows
     centred = lookup_join(durations, medians(durations, peers, "collection_duration_ms", "median_ms"), peers)
     distances = centred.withColumn("distance", F.expr("abs(collection_duration_ms - median_ms)"))
     usual = medians(distances, [*peers, "median_ms"], "distance", "deviation_ms").where("deviation_ms > 0")

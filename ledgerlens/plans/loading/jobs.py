@@ -17,8 +17,9 @@ from ledgerlens.functions.times import instant
 from ledgerlens.ingest import BITCOIN, CHAINS, ETHEREUM, SOLANA, Chain
 from ledgerlens.ingest.backlog import load_backlog
 from ledgerlens.ingest.coins import UTXO_LEDGER, coin_movements, utxo_ledger
-from ledgerlens.ingest.cycles import measured_cycles, quarantined, with_progress
+from ledgerlens.ingest.cycles import measured_cycles, quarantined
 from ledgerlens.ingest.loader import as_collected
+from ledgerlens.ingest.progress import EXTENDED_METRICS, record_progress, with_progress
 from ledgerlens.ingest.reading import read_responses
 from ledgerlens.operators import lineage, maintenance, unified
 from ledgerlens.plans.defaults import output_store
@@ -40,9 +41,6 @@ UNSIGNED_TRANSACTIONS = Table(
 )
 ORPHANED_BLOCKS = replace(as_collected(tables.BITCOIN_BLOCKS), name="orphaned_bitcoin_blocks")
 ORPHANED_TRANSACTIONS = replace(as_collected(tables.BITCOIN_TRANSACTIONS), name="orphaned_bitcoin_transactions")
-EXTENDED_METRICS = tables.COLLECTION_METRICS.extended(
-    "cycle_id bigint, latest_position bigint, blocks_behind bigint, slowest_response_ms bigint"
-)
 # The tables, or the widest forms of them, that only these jobs write.
 OWN_TABLES = (
     EXTENDED_METRICS,
@@ -137,15 +135,13 @@ def extend_collection_metrics(spark: SparkSession, data_dir: str, out_dir: str |
     """Give the metrics table each cycle's latest block, blocks behind and slowest response, and add the landed cycles.
 
     The table is first copied to ``out_dir``, unless that is the store itself. Its old files are not rewritten for the
-    new columns, which are null in their rows. A cycle that the table has already is not added again.
+    new columns, which are null in their rows. A cycle that the table has already only gets the new figures.
     """
     source, target = Store(spark, data_dir), output_store(spark, out_dir, "extend_collection_metrics")
     if not target.folder.is_same(source.folder):
         target.append("metrics-history", source.read_each(tables.COLLECTION_METRICS))
     cycles = union_all(in_parallel(spark, lambda chain: measured_cycles(chain, read_responses(source, chain)), CHAINS))
-    progress = with_progress(cycles, {chain: source.read(chain.responses) for chain in CHAINS})
-    unknown = progress.join(target.read(EXTENDED_METRICS), ["source", "cycle_id"], "left_anti")
-    target.append(unique_batch("cycles"), {EXTENDED_METRICS: gathered_by_day(unknown, "metric_time")})
+    record_progress(target, with_progress(cycles, {chain: source.read(chain.responses) for chain in CHAINS}))
     target.register_views([EXTENDED_METRICS])
     return target.read(EXTENDED_METRICS).drop("error_message", "collected_at")
 
@@ -210,17 +206,18 @@ def rollback_bitcoin_orphans(spark: SparkSession, data_dir: str, out_dir: str |
     """Move orphaned Bitcoin blocks and their transactions to tables of their own, and tell each transaction's fate.
 
     A moved transaction is 'reconfirmed' if a main-chain block holds it too, and else 'dropped'. ``out_dir`` may be the
-    store itself, whose orphan tables then keep what earlier runs moved.
+    store itself. Then only the months with orphans are rewritten, and the orphan tables keep what earlier runs moved.
     """
     source, target = Store(spark, data_dir), output_store(spark, out_dir, "rollback_bitcoin_orphans")
     blocks, transactions = as_collected(tables.BITCOIN_BLOCKS), as_collected(tables.BITCOIN_TRANSACTIONS)
     forks = snapshot(lineage.resolve_forks(source.read(blocks))).rows
-    orphans, frames = lineage.orphans_of(forks), {}
+    orphans, frames, in_place = lineage.orphans_of(forks), {}, target.folder.is_same(source.folder)
+    months = lineage.months_with_orphans(source.read_each(blocks, transactions), orphans) if in_place else None
     for table, aside in ((blocks, ORPHANED_BLOCKS), (transactions, ORPHANED_TRANSACTIONS)):
-        frames[table], frames[aside] = lineage.split_off_orphans(source.read(table), orphans)
-        if target.folder.is_same(source.folder) and target.is_managed(aside):
-            frames[aside] = union_all([frames[aside], target.read(aside)])
-    target.replace(frames)
+        frames[table], frames[aside] = lineage.split_off_orphans(source.read_months(table, months), orphans)
+        if in_place and target.is_managed(aside):
+            frames[aside] = union_all([frames[aside], target.read_months(aside, months)])
+    target.replace(frames, months)
     fates = lineage.transaction_fates(lineage.Split(*map(target.read, (transactions, ORPHANED_TRANSACTIONS))), forks)
     return fates.select("tx_hash", "block_height", "block_hash", "fee", "fate", "reconfirmed_height")
 

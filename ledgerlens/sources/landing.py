@@ -38,9 +38,15 @@ def stream_landed(
     file_format: str = "parquet",
     max_files: int | None = None,
     max_bytes: int | None = None,
+    archive: str | None = None,
 ) -> DataFrame:
-    """The table's files as a stream, ``max_files`` or else ``max_bytes`` per batch. Nothing need have landed."""
+    """The table's files as a stream, ``max_files`` or else ``max_bytes`` per batch. Nothing need have landed.
+
+    Given an ``archive`` folder, Spark moves the files there once they are dealt with, and never lists them again.
+    """
     reader = spark.readStream.format(file_format).schema(table.schema).options(**_OPTIONS, maxFileAge=_ANY_FILE_AGE)
+    if archive:
+        reader = reader.options(cleanSource="archive", sourceArchiveDir=archive)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     elif max_bytes:

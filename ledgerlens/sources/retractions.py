@@ -6,6 +6,7 @@ join, and views subtract them. Only rows that collection wrote can be retracted,
 
 from __future__ import annotations
 
+import secrets
 from dataclasses import replace
 from typing import TypeVar
 
@@ -26,6 +27,10 @@ def retractable(table: AnyTable) -> AnyTable:
     return table.extended(", ".join(f"{name} bigint" for name in IDENTITY))
 
 
+def new_load_id() -> int:
+    return secrets.randbits(63)
+
+
 def retractions_of(table: AnyTable) -> AnyTable:
     return replace(table, name=f"{table.name}_retracted")
 

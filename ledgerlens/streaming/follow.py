@@ -1,7 +1,7 @@
 """Running a view as streaming queries.
 
 Plain Parquet files only ever add rows, and are streamed straight into the view. A store also takes rows back. So there
-a first query turns each commit into the view's signed contributions and publishes them in ``feeds/<view>`` of the
+a first query turns each commit into the view's signed contributions and publishes them below ``feeds`` in the
 target, and the view streams those files. Each query has its own checkpoint, and takes effect exactly once.
 """
 
@@ -134,10 +134,10 @@ def _start_queries(
         source, follows_store, max_files = target, True, None
 
     if follows_store:
-        feed = _feed_of(view, source)
         publish = partial(_publish_changes, view, source, target)
         yield start_stream(f"feed_{view.name}", stream_commits(source, max_files), target, publish, interval)
-        contributions = stream_landed(spark, target.folder.path("feeds"), feed)
+        waiting, read = map(target.folder.path, ("feeds", "feeds_read"))
+        contributions = stream_landed(spark, waiting, _feed_of(view, source), archive=read)
     else:
         streams = in_parallel(spark, partial(open_stream, spark), view.sources)
         arrivals = {table: rows.withColumn("sign", F.lit(1)) for table, rows in zip(view.sources, streams, strict=True)}
@@ -167,9 +167,13 @@ def _store(table: Table, target: Store, batch: str, number: int, rows: DataFrame
 
 
 def _publish_changes(view: View, source: Store, target: Store, batch: str, number: int, commits: DataFrame) -> None:
+    """A batch is written once, and then its files are moved on. So if it is tried again, only the rest are moved."""
     if changes := signed_changes(source, view.sources, [Commit(*commit) for commit in commits.collect()]):
-        rows = view.condensed(view.contributions(changes))
-        target.folder.write_once(f"feeds/{view.name}.parquet/{number:08d}", partial(write_parquet, rows, options=QUICK))
+        folder, written, feed = target.folder, f"feeds/{view.name}/{number:08d}", f"feeds/{view.name}.parquet"
+        folder.write_once(written, partial(write_parquet, view.condensed(view.contributions(changes)), options=QUICK))
+        folder.make_folder(feed)
+        for file in folder.names(f"{written}/part-*"):
+            folder.move(f"{written}/{file}", f"{feed}/{file}")
 
 
 def _save(view: View, source: Store, target: Store, batch: str, number: int, updates: DataFrame) -> None:

@@ -45,11 +45,11 @@ def test_from_landed_json_to_views_and_sql(tmp_path, capsys):
     assert command("view", "hourly_rollup", *store, "--out", tmp_path / "store", "--once") == 0
 
     statement = """
-        SELECT block_count, (SELECT count(*) FROM solana_transactions) AS stored,
+        SELECT block_count, readable_size(1536) AS size, (SELECT count(*) FROM solana_transactions) AS stored,
             (SELECT count(cycle_id) FROM collection_metrics) AS cycles
         FROM hourly_rollup"""
     assert command("sql", statement, *store, "--save", tmp_path / "result") == 0
-    assert saved(tmp_path / "result") == [{"block_count": 2, "stored": 4, "cycles": 2}]
+    assert saved(tmp_path / "result") == [{"block_count": 2, "size": "1.50 KiB", "stored": 4, "cycles": 2}]
 
 
 def test_collection_ends_at_the_given_limit_and_then_cannot_be_stopped(tmp_path, capsys):
@@ -71,7 +71,7 @@ def test_collection_stops_in_order_when_the_process_is_terminated(tmp_path, caps
 
     threading.Thread(target=terminate_once_running, daemon=True).start()
     folders = ("--store", tmp_path / "store", "--landing", tmp_path)
-    assert command("start", *folders, "--chains", "bitcoin", "--max-minutes", 1) == 0
+    assert command("start", *folders, "--chains", "bitcoin", "--max-minutes", 1, "--views", "chain_totals") == 0
     assert "stopped: requested" in capsys.readouterr().out
 
 

@@ -13,6 +13,7 @@ from ledgerlens.ingest.loader import CYCLE_METRICS, load_responses, output_table
 from ledgerlens.ingest.reading import batch_bytes
 from ledgerlens.operators.unified import UNIDENTIFIED_TRANSACTIONS
 from ledgerlens.plans.loading import jobs
+from ledgerlens.sources.retractions import retractions_of
 from ledgerlens.sources.store import Store, unique_batch
 from ledgerlens.sources.tables import BITCOIN_TRANSACTIONS, COLLECTION_METRICS, DATA_QUALITY, QUARANTINE
 from tests import responses as api
@@ -139,12 +140,15 @@ def test_a_rollback_in_place_moves_orphans_once(spark, store):
         BITCOIN.blocks: frame(spark, BITCOIN.blocks, *blocks),
         BITCOIN.transactions: frame(spark, BITCOIN.transactions, *transactions),
     })
+    december = {"block_hash": "old", "timestamp": at(days=-40)}
+    store.append("december", {BITCOIN.transactions: frame(spark, BITCOIN.transactions, december)})
     for _ in range(2):
         fates = jobs.rollback_bitcoin_orphans(spark, store.folder.root, store.folder.root)
         moved = values(fates.where("fate != 'kept'"), "tx_hash", "fate", "reconfirmed_height")
         assert moved == [("again", "reconfirmed", 3), ("lost", "dropped", None)]
         assert values(store.read(jobs.ORPHANED_BLOCKS), "block_hash") == ["stale"]
-        assert values(store.read(BITCOIN.transactions), "block_hash") == [None, "tip", "unknown"]
+        assert values(store.read(BITCOIN.transactions), "block_hash") == [None, "old", "tip", "unknown"]
+    assert values(store.scan(BITCOIN.transactions).where("batch LIKE 'december%'"), "block_hash") == ["old"]
 
 
 def test_unified_transactions_lie_by_month_and_chain_and_can_be_queried_by_name(spark, odd_dir, tmp_path):
@@ -194,6 +198,19 @@ def test_metrics_get_new_columns_in_place_without_a_rewrite_or_a_row_twice(spark
     assert store.read(COLLECTION_METRICS).count() == 7
 
 
+def test_collected_cycles_get_the_new_metrics_once_and_can_still_be_corrected(spark, store):
+    tip, block, late = api.numbered([api.rpc("tip", result=30), api.solana_block(22, "a"), {"duration_ms": 7}])
+    store.create(ALL_TABLES)
+    store.append("landed", {SOLANA.responses: frame(spark, SOLANA.responses, tip, block)})
+    load_responses(SOLANA, store.read(SOLANA.responses), store, "first")
+    for _ in range(2):
+        extended = jobs.extend_collection_metrics(spark.newSession(), store.folder.root, store.folder.root)
+        assert values(extended, "records_collected", "latest_position", "blocks_behind") == [(2, 22, 8)]
+    assert store.read(retractions_of(CYCLE_METRICS)).count() == 1
+    load_responses(SOLANA, frame(spark, SOLANA.responses, late), store, "second")
+    assert values(store.read(COLLECTION_METRICS), "records_collected", "collection_duration_ms") == [(2, 207)]
+
+
 def test_blocks_can_be_merged_in_place(spark, store):
     landed = api.numbered([api.solana_block(100, blockhash="known")], [api.solana_block(101, blockhash="rival")])
     stored = [{"block_hash": "known"}, {"slot": 101, "block_hash": None}]

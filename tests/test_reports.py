@@ -247,3 +247,10 @@ def test_repeated_blocks_never_multiply_a_transaction_and_missing_ones_never_dro
     published = values(unified.unify(transactions, stored), *shown)
     # These ids are no hashes, which costs 0.2; a fee of 0 costs another 0.05.
     assert published == [("a", 0, 0.75, True, 9, 8), ("b", 3, 0.8, False, None, None)]
+
+
+def test_block_intervals_reach_across_bands_and_past_rival_branches(strained):
+    parents = {5: None, 6: 5, 9: 5, 16_383: 12, 16_384: 16_383, 99_999: 6, 100_000: 7}
+    rows = ({"slot": slot, "parent_slot": parent, "timestamp": at(slot)} for slot, parent in parents.items())
+    intervals = blocks.block_intervals({SOLANA_BLOCKS: frame(strained, SOLANA_BLOCKS, *rows)})
+    assert values(intervals, "position", "seconds") == [(6, 1), (9, 4), (16_384, 1), (99_999, 99_993)]
