@@ -7,6 +7,7 @@ unlike the block, spreads a flooded block over all buckets.
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame
 
@@ -19,18 +20,22 @@ _BUCKET_BYTES = 256 * 1024**2
 _MOST_BUCKETS = 100_000
 
 
-def bucketed_by_id(source: Store, table: ChainTable, path: str, buckets: int | None = None) -> DataFrame:
-    """Write the table to a new folder, one sorted file per bucket, and name it ``<name>_by_id`` in Spark's catalog.
+def bucketed_by_id(
+    source: Store, table: ChainTable, path: str, buckets: int | None = None, catalog_name: str | None = None
+) -> DataFrame:
+    """Write the table to a new folder, one sorted file per bucket, and offer it to this session as ``<name>_by_id``.
 
-    That name is taken over from any earlier copy, whose files stay. By default a bucket takes about 256 MiB.
+    Given a ``catalog_name`` that is still free, it also stays in Spark's catalog, for other sessions and applications.
+    By default a bucket takes about 256 MiB.
     """
-    spark, name = source.spark, f"{table.name}_by_id"
+    spark, name = source.spark, catalog_name or f"buckets_{uuid.uuid4().hex}"
     needed = max(math.ceil(source.size(table) / _BUCKET_BYTES), spark.sparkContext.defaultParallelism // 2, 1)
     buckets = buckets or min(needed, _MOST_BUCKETS)
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is already the name of a table that was not made here")
-        spark.sql(f"DROP TABLE {name}")
     writer = source.read(table).repartition(buckets, table.hash_column).write.options(path=path, **COMPACT)
     writer.bucketBy(buckets, table.hash_column).sortBy(table.hash_column).saveAsTable(name, "parquet")
-    return spark.table(name)
+    rows = spark.table(name)
+    if catalog_name is None:
+        # Spark writes buckets only through its catalog. The table is external, so its files stay.
+        spark.sql(f"DROP TABLE {name}")
+    rows.createOrReplaceTempView(f"{table.name}_by_id")
+    return rows

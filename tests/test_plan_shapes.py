@@ -96,6 +96,7 @@ def test_transactions_in_buckets_are_audited_without_being_shuffled(unadapted, s
 
     assert shuffles_by_id(store.read(table)) == 3
     assert shuffles_by_id(bucketed_by_id(store, table, str(tmp_path / "buckets"), buckets=5)) == 0
+    assert shuffles_by_id(unadapted.table("solana_transactions_by_id")) == 0
     sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("buckets/*.parquet")]
     assert len(sizes) == 5 and max(sizes) < 1.2 * min(sizes)
 
