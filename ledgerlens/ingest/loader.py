@@ -224,14 +224,13 @@ class _Load:
 
         lost_blocks, lost_listings = contests.where("NOT takes_block"), contests.where("NOT takes_listing")
         added = records(*(self._join(accepted, lost, "position", "anti") for lost in (lost_blocks, lost_listings)))
-        beaten = {}
-        for table, winners in added.items():
-            # Where a position changes hands or its cycle goes on, whatever is stored rightly stays as it is.
-            if held := self._held(table, contests, *ranges.get[f"{table.record_type}_loser"]):
-                added[table] = self._join(winners, held, list(ORIGIN), "anti")
-                if wrong := self._fetched(self._join(held, winners, list(ORIGIN), "anti")):
-                    beaten[table] = wrong
-        return added, beaten
+        held = {table: self._held(table, contests, *ranges.get[f"{table.record_type}_loser"]) for table in added}
+        if chain.spans_responses and (stored := held[chain.transactions]):
+            # Where a block's cycle goes on, the transactions that are stored rightly stay as they are.
+            winners = added[chain.transactions]
+            added[chain.transactions] = self._join(winners, stored, list(ORIGIN), "anti")
+            held[chain.transactions] = self._fetched(self._join(stored, winners, list(ORIGIN), "anti"))
+        return added, {table: rows for table, rows in held.items() if rows}
 
     def _contests(self, accepted: DataFrame, known: DataFrame, resumes_blocks: bool) -> DataFrame:
         """For each accepted ``position`` that is stored already: whether the batch takes its block and its listing, and
