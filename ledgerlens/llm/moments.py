@@ -12,7 +12,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 _SCHEMA = "count bigint, mean array<double>, scatter array<double>"
 # The tasks' matrices are merged on the executors into at most so many, and so many bytes, before they are collected.
