@@ -7,6 +7,7 @@ target, and the view streams those files. Each query has its own checkpoint, and
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, ExitStack, nullcontext
 from functools import partial
@@ -47,6 +48,8 @@ _LOCAL_CHECKPOINTS = TemporarySetting(
     "spark.sql.streaming.checkpointFileManagerClass",
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager",
 )
+# A stop just as the first batch begins can leave a draft of its offsets, over which Spark would refuse to start.
+_DRAFTS_TOLERATED = TemporarySetting("spark.sql.streaming.verifyCheckpointDirectoryEmptyOnStart", "false")
 
 
 class LiveView(AbstractContextManager):
@@ -117,8 +120,17 @@ def start_stream(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(load_once)
     writer = writer.trigger(processingTime=f"{int(interval * 1000)} milliseconds")
+    writer = writer.option("checkpointLocation", store.folder.path(f"checkpoints/{name}"))
+    filled = [log for log in ("offsets", "commits", "state") if store.folder.has_content(f"checkpoints/{name}/{log}")]
     with _LOCAL_CHECKPOINTS.applied(stream.sparkSession) if store.folder.is_local else nullcontext():
-        return writer.option("checkpointLocation", store.folder.path(f"checkpoints/{name}")).start()
+        if filled != ["offsets"]:
+            return writer.start()
+        with _DRAFTS_TOLERATED.applied(stream.sparkSession):
+            query = writer.start()
+            # The query's own thread reads the setting.
+            while query.isActive and query.status["message"].startswith("Initializing"):
+                time.sleep(PROMPT_INTERVAL_SECONDS)
+            return query
 
 
 def _start_queries(

@@ -78,6 +78,12 @@ def test_a_crash_between_the_commit_and_the_checkpoint_counts_the_batch_once(spa
     assert row.asDict().get("block_count", 2) == 2
 
 
+def test_a_view_that_was_stopped_as_its_first_batch_began_starts_again(spark, store, tmp_path):
+    land(tmp_path, SOLANA_BLOCKS, [{}])
+    store.folder.write_text("checkpoints/hourly_rollup/offsets/.0.unfinished.tmp")
+    assert catch_up(views.HourlyRollup(), Store(spark, str(tmp_path)), store).collect() == [("solana", NOW, 1, 1)]
+
+
 def test_totals_count_each_row_once_and_measure_the_stored_files(spark, odd_dir, tmp_path):
     totals = resumed_after_a_crash(jobs.stream_totals, spark, odd_dir, tmp_path)
     _, expected = sql_result(
