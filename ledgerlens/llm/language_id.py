@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.frames import with_fields
 from ledgerlens.llm.scripts import FEATURE_BITS, SCRIPTS, Alphabet, Words
 from ledgerlens.llm.texts import in_portions, map_texts, utf8
-from ledgerlens.llm.viterbi import best_runs
+from ledgerlens.llm.viterbi import best_runs, best_runs_in_pieces
 
 UNDETERMINED = "und"
 
 _FEATURES = 1 << FEATURE_BITS
+_NO_LANGUAGE = (UNDETERMINED, 0.0, [])
 _RULED_OUT = -1e9
 _PORTION_BYTES = 256 * 1024
 # Bounds the table of word scores that is decoded at once: text bytes times languages.
@@ -93,9 +94,10 @@ def identify_languages(
 
     Only the text is looked at, whole, so equal texts fare alike. Ties go to the language that sorts first. A text that
     is null or has no letter is ``und`` with a score of 0 and no spans, as is every text if the model knows no language.
+    A very long text is decoded in pieces of whole words, which gives the same spans.
     """
     portion_bytes = _DECODED_CELLS // max(len(model.languages), 4)
-    labels = map_texts(text, partial(_label_texts, model, switch_penalty), _RESULT, portion_bytes)
+    labels = map_texts(text, partial(label_texts, model, switch_penalty, portion_bytes // 4), _RESULT, portion_bytes)
     return with_fields(documents, labels)
 
 
@@ -118,10 +120,55 @@ def _count_features(
     yield pa.record_batch({"cell": cells.astype(np.int32), "count": counts.flat[cells]})
 
 
-def _label_texts(model: LanguageModel, switch_penalty: float, texts: list[bytes]) -> list[tuple]:
-    results = [(UNDETERMINED, 0.0, [])] * len(texts)
+def label_texts(model: LanguageModel, switch_penalty: float, piece_bytes: int, texts: list[bytes]) -> list[tuple]:
+    """Each text's language, score and spans. Those of up to ``piece_bytes`` are decoded together, the others in pieces."""
     if not model.languages:
-        return results
+        return [_NO_LANGUAGE] * len(texts)
+    short = _label_together(model, switch_penalty, [b"" if len(text) > piece_bytes else text for text in texts])
+    return [
+        _label_in_pieces(model, switch_penalty, text, piece_bytes) if len(text) > piece_bytes else labelled
+        for text, labelled in zip(texts, short, strict=True)
+    ]
+
+
+def _label_in_pieces(model: LanguageModel, switch_penalty: float, encoded: bytes, piece_length: int) -> tuple:
+    """The words are scored twice rather than kept: to find the runs, and then to weigh the evidence for each."""
+    text = encoded.decode(errors="replace")
+
+    def scored() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for piece in model.alphabet.pieces(text, piece_length):
+            if (words := model.alphabet.words([text[piece].encode()])).start.size:
+                yield words.start + piece.start, words.length, model.word_scores(words)
+
+    runs = best_runs_in_pieces((scores for *_, scores in scored()), switch_penalty)
+    (begin, end, run_letters), certainty = np.zeros((3, len(runs.label)), np.int64), np.zeros(len(runs.label))
+    words_before, carried = 0, 0.0
+    for start, length, scores in scored():
+        own = np.arange(np.searchsorted(runs.last, words_before), np.searchsorted(runs.first, words_before + len(start)))
+        first, last = runs.first[own] - words_before, np.minimum(runs.last[own] - words_before, len(start) - 1)
+        opens, first = first >= 0, np.maximum(first, 0)
+        evidence = np.add.reduceat(scores, first, axis=1, dtype=np.float64)
+        evidence[:, 0] += 0.0 if opens[0] else carried
+        begin[own[opens]], end[own] = start[first[opens]], start[last] + length[last]
+        run_letters[own] += np.add.reduceat(length, first)
+        certainty[own] = _certainty(evidence, runs.label[own])
+        words_before, carried = words_before + len(start), evidence[:, -1]
+    if not words_before:
+        return _NO_LANGUAGE
+    label = np.bincount(runs.label, run_letters).argmax()
+    score = (run_letters * certainty)[runs.label == label].sum() / run_letters.sum()
+    spans = zip(begin.tolist(), end.tolist(), (model.languages[own] for own in runs.label), strict=True)
+    return model.languages[label], score, list(spans)
+
+
+def _certainty(evidence: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """The chance of each run's label, given its summed scores by language."""
+    odds = np.exp(evidence - evidence.max(axis=0))
+    return odds[label, np.arange(len(label))] / odds.sum(axis=0)
+
+
+def _label_together(model: LanguageModel, switch_penalty: float, texts: list[bytes]) -> list[tuple]:
+    results = [_NO_LANGUAGE] * len(texts)
     places, scores, texts_before = [], [], 0
     for portion in in_portions(texts, _PORTION_BYTES):
         words = model.alphabet.words(portion)
@@ -134,9 +181,7 @@ def _label_texts(model: LanguageModel, switch_penalty: float, texts: list[bytes]
 
     word_counts = np.bincount(text)
     runs = best_runs(scores, word_counts[word_counts > 0], switch_penalty)
-    evidence = np.add.reduceat(scores, runs.first, axis=1)
-    odds = np.exp(evidence - evidence.max(axis=0))
-    certainty = odds[runs.label, np.arange(len(runs.label))] / odds.sum(axis=0)
+    certainty = _certainty(np.add.reduceat(scores, runs.first, axis=1), runs.label)
     run_letters = np.add.reduceat(length, runs.first)
     letters, certain_letters = np.zeros((2, len(texts), len(model.languages)))
     np.add.at(letters, (text[runs.first], runs.label), run_letters)

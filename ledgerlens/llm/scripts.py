@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -80,6 +80,15 @@ class Alphabet:
         is_mark = np.array([unicodedata.category(chr(point))[0] == "M" for point in range(_CODE_POINTS)])
         return cls(np.where(is_mark, np.uint8(_INHERITED), script * is_letter), folded * (is_letter | is_mark))
 
+    def pieces(self, text: str, length: int) -> Iterator[slice]:
+        """Cut a text about every ``length`` characters, at one that is no letter or mark, so no word or feature changes."""
+        start = 0
+        for window in range(length, len(text), length):
+            points = np.frombuffer(text[window : window + length].encode("utf-32-le"), np.uint32)
+            if (gaps := np.flatnonzero(self.script.take(points, mode="clip") == 0)).size:
+                yield slice(start, start := window + int(gaps[0]))
+        yield slice(start, len(text))
+
     def words(self, texts: Sequence[bytes]) -> Words:
         """A letter's features are hashes of itself, and of itself with its neighbours or the word's edges."""
         decoded = [text.decode(errors="replace") for text in texts]

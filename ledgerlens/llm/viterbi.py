@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +25,7 @@ def best_runs(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> Runs:
     ends = np.cumsum(lengths)
     opens_sequence = np.zeros(scores.shape[1], bool)
     opens_sequence[ends - lengths] = True
-    behind = _behind_the_best(scores, lengths, penalty)
+    behind = _behind_the_best(scores, lengths, penalty, np.zeros((len(scores), len(lengths)), scores.dtype))
     # The best path to a label comes from the leading label exactly if its own has fallen more than the penalty behind.
     entered = np.roll(behind < -penalty, 1, axis=1) | opens_sequence
     run_start = np.maximum.accumulate(entered * np.arange(scores.shape[1], dtype=np.int32), axis=1)
@@ -39,11 +40,35 @@ def best_runs(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> Runs:
     return Runs(*found[:, np.argsort(found[0])])
 
 
-def _behind_the_best(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarray:
+def best_runs_in_pieces(pieces: Iterable[np.ndarray], penalty: float) -> Runs:
+    """The `best_runs` of one sequence whose scores come a piece at a time. No piece is empty.
+
+    Each piece begins with the paths that the last one ended with. All that is kept of a word is the leading label and
+    where its run began, so memory does not grow with labels times words.
+    """
+    leaders, words, behind, run_start = [np.empty((2, 0), np.int32)], 0, None, np.zeros((1, 1), np.int32)
+    for scores in pieces:
+        carried = np.zeros_like(scores[:, :1]) if behind is None else behind[:, -1:]
+        own = np.arange(scores.shape[1], dtype=np.int32)
+        behind = _behind_the_best(scores, np.array([len(own)]), penalty, carried)
+        entered = np.concatenate([carried, behind[:, :-1]], axis=1) < -penalty
+        run_start = np.maximum(np.maximum.accumulate(entered * (words + own), axis=1), run_start[:, -1:])
+        label = behind.argmax(axis=0).astype(np.int32)
+        leaders.append(np.stack([label, run_start[label, own]]))
+        words += len(own)
+
+    label, first = np.concatenate(leaders, axis=1)
+    ends_run, last = np.zeros(words, bool), words - 1
+    while last >= 0:
+        ends_run[last], last = True, first[last] - 1
+    return Runs(first[ends_run], np.flatnonzero(ends_run), label[ends_run])
+
+
+def _behind_the_best(scores: np.ndarray, lengths: np.ndarray, penalty: float, previous: np.ndarray) -> np.ndarray:
     """For each label and word, the best path that ends there less the best that ends at that word with any label.
 
     The words are rearranged so that all first words lie together, then all second words and so on, longest sequence
-    first. One array operation then advances every sequence by a word.
+    first. One array operation then advances every sequence by a word, beginning with its ``previous`` paths.
     """
     still_going = np.cumsum(np.bincount(lengths)[:0:-1])[::-1]
     step_starts = np.cumsum(still_going) - still_going
@@ -52,7 +77,6 @@ def _behind_the_best(scores: np.ndarray, lengths: np.ndarray, penalty: float) ->
     paths = np.empty_like(scores)
     paths[:, place] = scores
 
-    previous = np.zeros((len(scores), len(lengths)), scores.dtype)
     for start, count in zip(step_starts.tolist(), still_going.tolist(), strict=True):
         current = paths[:, start : start + count]
         current += np.maximum(previous[:, :count], -penalty)

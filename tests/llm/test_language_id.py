@@ -1,6 +1,8 @@
 from __future__ import annotations
 
-from itertools import product
+import re
+import tracemalloc
+from itertools import groupby, product
 
 import numpy as np
 import pytest
@@ -8,10 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerlens.llm import jobs
-from ledgerlens.llm.language_id import fit_language_model, identify_languages
+from ledgerlens.llm.language_id import fit_language_model, identify_languages, label_texts
 from ledgerlens.llm.scripts import Alphabet
 from ledgerlens.llm.tables import in_fold, read_table
-from ledgerlens.llm.viterbi import best_runs
+from ledgerlens.llm.viterbi import best_runs, best_runs_in_pieces
 from tests.llm import corpora
 from tests.rows import values
 
@@ -45,6 +47,48 @@ def test_viterbi_scores_as_high_as_trying_every_labelling(lengths, penalty, seed
         assert worth(labels[words], words) == max(worth(path, words) for path in product(range(3), repeat=len(words)))
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 9), min_size=1, max_size=6), st.integers(0, 6), st.integers(0, 10**6))
+def test_a_sequence_has_the_same_runs_however_it_is_cut(lengths, penalty, seed):
+    scores = np.random.default_rng(seed).integers(-6, 1, (3, sum(lengths))).astype(np.float32)
+    in_pieces = best_runs_in_pieces(np.split(scores, np.cumsum(lengths)[:-1], axis=1), penalty)
+    assert np.array_equal(in_pieces, best_runs(scores, np.array([sum(lengths)]), penalty))
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 7, 100, 10**6])
+def test_spans_and_scores_are_those_of_extending_whole_paths_word_by_word(model, piece_bytes):
+    penalty, labels = 9.0, range(len(model.languages))
+    text = " ... ".join(speak(lang, 1 + n * n % 11, n) for n, lang in enumerate([*LETTERS, "bb", "aa"] * 3))
+    words = list(re.finditer(r"\w+", text))
+    scores = [model.word_scores(model.alphabet.words([word[0].encode()]))[:, 0].astype(float) for word in words]
+    paths = [(scores[0][label], [label]) for label in labels]
+    for own in scores[1:]:
+        paths = [
+            max((worth + own[label] - penalty * (path[-1] != label), [*path, label]) for worth, path in paths)
+            for label in labels
+        ]
+    spans, letters, certain = [], np.zeros(len(labels)), np.zeros(len(labels))
+    for label, numbers in groupby(range(len(words)), max(paths)[1].__getitem__):
+        run = list(numbers)
+        evidence, length = sum(scores[n] for n in run), sum(len(words[n][0]) for n in run)
+        spans.append((words[run[0]].start(), words[run[-1]].end(), model.languages[label]))
+        letters[label] += length
+        certain[label] += length * np.exp(evidence[label] - np.logaddexp.reduce(evidence))
+    score = pytest.approx(certain[letters.argmax()] / letters.sum())
+    found = label_texts(model, penalty, piece_bytes, [b"1 2 3 " * 9, text.encode(), b""])
+    assert found == [("und", 0, []), (model.languages[letters.argmax()], score, spans), ("und", 0, [])]
+
+
+def test_a_long_text_takes_only_a_few_times_its_own_size(model):
+    text = f"{speak('aa', 10_000)} {speak('bb', 30_000)}".encode()
+    tracemalloc.start()
+    [(lang, _, spans)] = label_texts(model, 30.0, 2048, [text])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (lang, spans[0][0], spans[-1][1]) == ("bb", 0, len(text))
+    assert peak < 6 * len(text)
+
+
 def test_the_spans_of_a_mixed_text_are_labelled(spark, model):
     parts = [("aa", speak("aa", 20)), ("bb", speak("bb", 50).upper()), ("ru", speak("ru", 1)), ("aa", speak("aa", 9))]
     text = "𝄞 " + ". ".join(part for _, part in parts)
