@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import re
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -81,3 +83,18 @@ def test_base_phrases_match_their_statement_on_odd_texts(spark, tmp_path):
 
 def test_the_job_matches_its_statement(spark, sample_dir):
     corpora.assert_columns_match(jobs.license_labels(spark, sample_dir), statements.BASE_LICENSE_PHRASES, sample_dir)
+
+
+def test_the_keyword_gate_loses_nothing_that_trying_every_signature_at_every_word_finds(spark):
+    texts = [*NOTICES, " and ".join(NOTICES), *corpora.ODD_TEXTS]
+    patterns = [re.compile(f"(?:{signature.pattern})(?= |$)") for signature in SIGNATURES]
+    for row in scan_licenses(corpora.documents(spark, texts)).collect():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (row.text or "").encode().lower().decode())
+        expected = []
+        for signature, pattern in zip(SIGNATURES, patterns, strict=True):
+            last = -1
+            for first in range(len(words)):
+                if first > last and (found := pattern.match(" ".join(words[first:]))):
+                    last = first + found[0].count(" ")
+                    expected.append((first, last, signature.label, signature.kind))
+        assert sorted(detection[:4] for detection in row.detections) == sorted(expected)

@@ -2,7 +2,11 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import http.client
+import io
 import zlib
+from collections import defaultdict
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import given, settings
@@ -153,3 +157,26 @@ def test_an_oversized_url_is_written_as_its_digest(spark, tmp_path):
     named = values(read_warc(spark, path), "headers['warc-target-uri']", "headers['warc-refers-to-target-uri']")
     digest = f"urn:sha256:{hashlib.sha256(url.encode()).hexdigest()}"
     assert named == [("http://a.org", digest), (digest, None)]
+
+
+def test_the_http_client_of_the_standard_library_reads_the_same_payloads(spark, tmp_path):
+    htmls = [*corpora.ODD_TEXTS, IMPOSTOR * 9, corpora.prose(900, 1)]
+    pages = corpora.table(spark, "pages", ((n, f"http://example.org/{n}", html) for n, html in enumerate(htmls)))
+    write_warc(pages, str(tmp_path / "archives"), ArchiveLayout(segment_bytes=150, chunk_bytes=33, records_per_file=20))
+    archive = io.BytesIO(b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("archives/*.warc.gz")))
+    segments = defaultdict(dict)
+    while version := archive.readline():
+        headers = http.client.parse_headers(archive)
+        origin = headers["WARC-Segment-Origin-ID"] or headers["WARC-Record-ID"]
+        segments[origin][int(headers["WARC-Segment-Number"] or 1)] = headers, archive.read(int(headers["Content-Length"]))
+        assert (version, archive.read(4)) == (b"WARC/1.1\r\n", b"\r\n\r\n")
+    payloads = {}
+    for own in segments.values():
+        block = b"".join(own[number + 1][1] for number in range(len(own)))
+        assert len(own) == 1 or int(own[len(own)][0]["WARC-Segment-Total-Length"]) == len(block)
+        response = http.client.HTTPResponse(SimpleNamespace(makefile=lambda mode, block=block: io.BytesIO(block)))
+        response.begin()
+        payloads[int(own[1][0]["Page-ID"])] = response.read()
+    assert payloads == {n: (html or "").encode() for n, html in enumerate(htmls)}
+    records = read_warc(spark, str(tmp_path / "archives")).collect()
+    assert {int(record.headers["page-id"]): bytes(record.payload) for record in records} == payloads
