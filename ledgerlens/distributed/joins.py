@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.distributed.frames import first_per_key
 from ledgerlens.session import HOT_KEY_ROWS
 from ledgerlens.sources.scratch import Snapshot, snapshot
 
@@ -50,3 +51,28 @@ def lookup_join(rows: DataFrame, lookup: DataFrame | Snapshot, keys: Sequence[st
     if measured.fits_broadcast:
         return rows.join(F.broadcast(measured.rows), list(keys), how)
     return salted_join(rows, measured.rows, keys, how)
+
+
+def deduplicating_join(rows: DataFrame, lookup: DataFrame, key: str, item: str, order: Sequence[str]) -> DataFrame:
+    """The first row in ``order`` of each ``key`` and ``item``, left joined to a lookup that has one row per key.
+
+    The rows are shuffled once, however large the lookup is: unless it is broadcast, repeats are removed in the
+    partitions of the join. The rows of hot keys never go there. They are reduced in place, spread by their items, and
+    meet a broadcast of at most `MAX_HOT_KEYS` lookup rows.
+    """
+
+    def with_broadcast(many: DataFrame, few: DataFrame) -> DataFrame:
+        return first_per_key(many, [item, key], order).join(F.broadcast(few), key, "left")
+
+    measured = snapshot(lookup)
+    if measured.fits_broadcast:
+        return with_broadcast(rows, measured.rows)
+    hot = snapshot(hot_keys(rows, key).select(F.col(key).alias("_hot")))
+
+    def by_heat(side: DataFrame, how: str) -> DataFrame:
+        return side.join(F.broadcast(hot.rows), F.col(key).eqNullSafe(F.col("_hot")), how)
+
+    usual = first_per_key(by_heat(rows, "anti").join(measured.rows.hint("merge"), key, "left"), [key, item], order)
+    if not hot.count:
+        return usual
+    return usual.unionByName(with_broadcast(by_heat(rows, "semi"), by_heat(measured.rows, "semi")))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.distributed.frames import ChainFrames, first_per_key, gathered_by_day, on_chain, union_all
-from ledgerlens.distributed.joins import lookup_join
+from ledgerlens.distributed.frames import ChainFrames, gathered_by_day, on_chain, union_all
+from ledgerlens.distributed.joins import deduplicating_join
 from ledgerlens.operators.validation import RULES, grade
 from ledgerlens.sources.tables import ChainTable, Table
 
@@ -56,6 +56,6 @@ def unify(transactions: DataFrame, blocks: ChainFrames) -> DataFrame:
     figures = stored.groupBy(block).agg(
         F.expr("true AS has_block"), F.expr("max(transaction_count) block_transactions"), F.expr("max(size) block_size")
     )
-    once = first_per_key(transactions.where("tx_id != ''"), ["tx_id", "chain", "position", "block_hash"], _PREFERENCE)
-    joined = lookup_join(once.select("*", block), figures, ["block"], "left")
+    identified = transactions.where("tx_id != ''").select(block, "tx_id", *_PREFERENCE)
+    joined = deduplicating_join(identified, figures, "block", "tx_id", _PREFERENCE).select("block.*", "*")
     return gathered_by_day(joined.fillna({"has_block": False}).select(UNIFIED_TRANSACTIONS.columns))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.distributed.frames import first_per_key, gathered_by_day
-from ledgerlens.distributed.joins import lookup_join, salted_join
+from ledgerlens.distributed.joins import deduplicating_join, lookup_join, salted_join
 from ledgerlens.distributed.medians import medians
 from ledgerlens.distributed.pruning import within_reach
 from ledgerlens.distributed.sequences import (
@@ -23,6 +23,7 @@ from ledgerlens.distributed.sequences import (
 )
 from ledgerlens.operators.browsing import keyset_page, numbered_pages
 from ledgerlens.session import HOT_KEY_ROWS
+from tests.comparing import shuffled_rows
 from tests.rows import at, local_frame, values
 from tests.sessions import session_with
 
@@ -101,6 +102,29 @@ def test_a_salted_join_spreads_a_key_that_holds_a_third_of_the_rows(strained):
     assert largest_task_share(joined) < 0.12
 
 
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_a_deduplicating_join_equals_deduplicating_and_then_joining(request, session):
+    spark = request.getfixturevalue(session)
+    key = "CASE WHEN id < 30 THEN 1 WHEN id >= 40 THEN id DIV 3 END AS key"
+    rows = spark.range(0, 90, numPartitions=6).selectExpr(key, "nullif(id % 2, 1) AS item", "nullif(id % 5, 0) AS rank")
+    lookup = local_frame(spark, "key bigint, name string", [(1, "hot"), (20, "cold"), (None, "never")])
+    expected = first_per_key(rows, ["key", "item"], ["rank"]).join(lookup, "key", "left")
+    joined = deduplicating_join(rows, lookup, "key", "item", ["rank"])
+    assert Counter(joined.select(expected.columns).collect()) == Counter(expected.collect())
+
+
+def test_a_deduplicating_join_shuffles_each_row_once_and_spreads_a_hot_key(strained):
+    strained.conf.set(HOT_KEY_ROWS.key, "200")
+    strained.conf.set("spark.sql.shuffle.partitions", "32")
+    strained.conf.set("spark.sql.adaptive.enabled", "false")
+    columns = "if(id % 3 = 0, 0, id % 500) AS key", "xxhash64(id) AS item", "1 AS rank"
+    rows = strained.range(0, 12_000, numPartitions=8).selectExpr(*columns)
+    lookup = strained.range(500).selectExpr("id AS key", "id AS found")
+    joined = deduplicating_join(rows, lookup, "key", "item", ["rank"])
+    assert shuffled_rows(joined) == 12_000 + 500
+    assert largest_task_share(joined) < 0.12
+
+
 def test_a_day_that_holds_a_third_of_the_rows_is_gathered_in_several_tasks(spark):
     session = session_with(spark, {
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
