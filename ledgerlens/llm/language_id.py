@@ -121,7 +121,7 @@ def _count_features(
 
 
 def label_texts(model: LanguageModel, switch_penalty: float, piece_bytes: int, texts: list[bytes]) -> list[tuple]:
-    """Each text's language, score and spans. Those of up to ``piece_bytes`` are decoded together, the others in pieces."""
+    """Each text's language, score and spans. Only those of up to ``piece_bytes`` are decoded together."""
     if not model.languages:
         return [_NO_LANGUAGE] * len(texts)
     short = _label_together(model, switch_penalty, [b"" if len(text) > piece_bytes else text for text in texts])
@@ -144,7 +144,7 @@ def _label_in_pieces(model: LanguageModel, switch_penalty: float, encoded: bytes
     (begin, end, run_letters), certainty = np.zeros((3, len(runs.label)), np.int64), np.zeros(len(runs.label))
     words_before, carried = 0, 0.0
     for start, length, scores in scored():
-        own = np.arange(np.searchsorted(runs.last, words_before), np.searchsorted(runs.first, words_before + len(start)))
+        own = np.arange(runs.last.searchsorted(words_before), runs.first.searchsorted(words_before + len(start)))
         first, last = runs.first[own] - words_before, np.minimum(runs.last[own] - words_before, len(start) - 1)
         opens, first = first >= 0, np.maximum(first, 0)
         evidence = np.add.reduceat(scores, first, axis=1, dtype=np.float64)

@@ -81,7 +81,7 @@ class Alphabet:
         return cls(np.where(is_mark, np.uint8(_INHERITED), script * is_letter), folded * (is_letter | is_mark))
 
     def pieces(self, text: str, length: int) -> Iterator[slice]:
-        """Cut a text about every ``length`` characters, at one that is no letter or mark, so no word or feature changes."""
+        """Cut a text about every ``length`` characters, at one that is no letter or mark, so that no word changes."""
         start = 0
         for window in range(length, len(text), length):
             points = np.frombuffer(text[window : window + length].encode("utf-32-le"), np.uint32)

@@ -168,7 +168,8 @@ def test_the_http_client_of_the_standard_library_reads_the_same_payloads(spark,
     while version := archive.readline():
         headers = http.client.parse_headers(archive)
         origin = headers["WARC-Segment-Origin-ID"] or headers["WARC-Record-ID"]
-        segments[origin][int(headers["WARC-Segment-Number"] or 1)] = headers, archive.read(int(headers["Content-Length"]))
+        number = int(headers["WARC-Segment-Number"] or 1)
+        segments[origin][number] = headers, archive.read(int(headers["Content-Length"]))
         assert (version, archive.read(4)) == (b"WARC/1.1\r\n", b"\r\n\r\n")
     payloads = {}
     for own in segments.values():
