@@ -17,7 +17,7 @@ from ledgerlens.llm.mixing import mix_sources, tempered_mixture
 from ledgerlens.llm.near_duplicates import group_near_duplicates
 from ledgerlens.llm.quality_ranker import fit_quality_ranker
 from ledgerlens.llm.quality_rules import fit_quality_rules
-from ledgerlens.llm.sharding import assign_shards, write_shards
+from ledgerlens.llm.sharding import shard_into
 from ledgerlens.llm.shingles import Similarity
 from ledgerlens.llm.tables import in_fold, read_table, read_texts
 from ledgerlens.llm.text_statistics import stored_statistics
@@ -67,9 +67,7 @@ def shard_assignment(spark: SparkSession, data_dir: str, shards: int = SHARDS, o
     The law is ``rows``: counts are at most one apart, so shards cannot grow.
     """
     path = out_dir or work_folder(spark, "shards")
-    assigned = assign_shards(read_table(spark, data_dir, "documents"), shards)
-    write_shards(assigned, path)
-    return spark.read.schema(assigned.schema).parquet(path).select(
+    return shard_into(read_table(spark, data_dir, "documents"), path, shards).select(
         "doc_id",
         (F.octet_length(utf8("text")).cast("bigint") + _ID_BYTES).alias("size"),
         F.crc32(utf8("text")).alias("text_crc32"),

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.distributed.joins import lookup_join
 from ledgerlens.llm.frames import unpacked
 from ledgerlens.llm.shuffling import drawn, in_drawn_order, seeded_fraction, with_running_size
 from ledgerlens.sources.parquet import COMPACT, write_parquet
+from ledgerlens.sources.scratch import snapshot, temporary_snapshots
 
 
 def assign_shards(
@@ -22,22 +24,57 @@ def assign_shards(
     A null source is a source of its own. Null, empty and equal texts, null ids and repeated rows all get a slot each,
     and are spread over the shards like any others. With fewer rows than shards, some shards stay empty.
     """
-    if shards < 1:
-        raise ValueError("there must be at least one shard")
     keyed = drawn(rows, id_column, seed, source=F.col(source))
     # There is a place for every row, so the places must never be broadcast.
-    places = _places(keyed.drop("row"), shards, seed).hint("merge")
+    places = _places(keyed.drop("row"), shards, seed).select("draw", "identity", "shard", "slot").hint("merge")
     return unpacked(keyed.join(places, ["draw", "identity"]), "shard", "slot")
 
 
+def shard_into(
+    rows: DataFrame, path: str, shards: int, seed: int = 0, source: str = "source", id_column: str = "doc_id"
+) -> DataFrame:
+    """Write what `assign_shards` and then `write_shards` would, shuffling the whole rows only once, and read it back.
+
+    Each task writes one part of the interleaved sequence. A row's source and draw tell its part, so it goes straight to
+    that task and meets its place there. Only if the sources are too many for a broadcast does that take a shuffle too.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    with temporary_snapshots():
+        keyed = drawn(rows, id_column, seed, source=F.col(source))
+        parted = _places(keyed.drop("row"), shards, seed).withColumn("part", F.expr(f"int(before * {parts} DIV total)"))
+        places = snapshot(parted.drop("before", "total")).rows
+        both = _with_part(keyed, places, parts).unionByName(places, allowMissingColumns=True).drop("source")
+        pair = Window.partitionBy("part", "draw", "identity")
+        met = both.repartitionById(parts, "part").withColumns({by: F.max(by).over(pair) for by in ("shard", "slot")})
+        assigned = unpacked(met.where("row IS NOT NULL"), "shard", "slot")
+        write_parquet(assigned.sortWithinPartitions("shard", "slot"), path, COMPACT, folders_by=["shard"])
+    return rows.sparkSession.read.schema(assigned.schema).parquet(path)
+
+
 def _places(keys: DataFrame, shards: int, seed: int) -> DataFrame:
-    """Each draw and identity with its ``shard`` and ``slot``."""
+    """Add each row's ``shard`` and ``slot``, and how many of the ``total`` rows lie ``before`` it in the sequence."""
+    if shards < 1:
+        raise ValueError("there must be at least one shard")
     # Each source starts at an offset of its own, or all sources with a single row would meet in the middle shard.
     fraction = (F.col("before") + seeded_fraction(seed, "source")) / F.col("total")
     ranked = in_drawn_order(keys, "source", F.lit(1)).select(*keys.columns, fraction.alias("fraction"))
-    merged = with_running_size(ranked, [], "identity", F.lit(1))
+    merged = with_running_size(ranked, [], "identity", F.lit(1)).drop("fraction")
     cut = merged.withColumn("shard", F.expr(f"int(before * {shards} DIV total)"))
-    return cut.selectExpr("draw", "identity", "shard", f"before - (shard * total + {shards - 1}) DIV {shards} AS slot")
+    return cut.withColumn("slot", F.expr(f"before - (shard * total + {shards - 1}) DIV {shards}"))
+
+
+def _with_part(rows: DataFrame, places: DataFrame, parts: int) -> DataFrame:
+    """Add the ``part`` of each row's place, from a table whose size follows the sources and parts, not the rows.
+
+    A source's parts follow each other in the order of its draws, so it is enough to know where each begins. There are
+    as many bands of draws as parts, so a band lists about two beginnings.
+    """
+    band = F.struct("source", F.floor(F.col("draw") * parts).alias("number")).alias("band")
+    beginnings = places.groupBy(band, "part").agg(F.expr("min(struct(draw, identity)) AS first"))
+    by_band = beginnings.groupBy("band").agg(F.expr("collect_list(struct(first, part)) AS beginnings"))
+    begun = "filter(beginnings, beginning -> beginning.first <= struct(draw, identity))"
+    located = lookup_join(rows.select("*", band), by_band, ["band"])
+    return located.selectExpr(*rows.columns, f"array_max({begun}).part AS part")
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:

@@ -7,8 +7,8 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerlens.llm import jobs
-from ledgerlens.llm.sharding import assign_shards, write_shards
+from ledgerlens.llm import jobs, sharding
+from ledgerlens.llm.sharding import assign_shards, shard_into, write_shards
 from ledgerlens.llm.shuffling import seeded_fraction
 from ledgerlens.llm.tables import read_table
 from tests.comparing import plan_of
@@ -83,6 +83,30 @@ def test_shards_are_written_in_slot_order(rows, tmp_path):
     assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(229))
 
 
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_sharding_into_a_folder_gives_the_assigned_places_in_slot_order(request, session, tmp_path):
+    odd = [(None, None, None, None)] * 3 + [(1, "", "en", "")] * 2
+    listed = [*odd, *((n, f"text {n}", None, source) for n, source in enumerate(SOURCES))]
+    rows = corpora.table(request.getfixturevalue(session), "documents", listed).withColumnRenamed("lang", "part")
+    written, columns = shard_into(rows, str(tmp_path / "shards"), 3, seed=2), ("shard", "slot", *rows.columns)
+    assert values(written, *columns) == values(assign_shards(rows, 3, seed=2), *columns)
+    files = sorted(tmp_path.glob("shards/shard=1/*.parquet"))
+    assert len(files) > 1
+    assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(536))
+
+
+def test_sharding_into_a_folder_shuffles_the_texts_once_and_needs_no_python(spark, sample_dir, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(sharding, "write_parquet", lambda rows, *_, **__: plans.append(plan_of(rows, "simple")))
+    shard_into(read_table(spark, sample_dir, "documents"), str(tmp_path), 24)
+    assert len(re.findall(r"\bExchange ", plans[0])) == 1
+    assert not any(step in plans[0] for step in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
+
+
+def test_no_rows_give_no_shards(spark, tmp_path):
+    assert shard_into(corpora.table(spark, "documents", []), str(tmp_path / "shards"), 3).collect() == []
+
+
 def test_the_job_digests_each_text(spark, tmp_path):
     assigned = jobs.shard_assignment(spark, corpora.write_corpus(tmp_path, documents=enumerate(corpora.ODD_TEXTS)))
     encoded = [(text or "").encode() for text in corpora.ODD_TEXTS]
