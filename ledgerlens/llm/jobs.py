@@ -40,6 +40,7 @@ URL_RULES = (
 )
 TRUSTED_DOMAINS = ("edu", "gov", "org")
 BLOCKED_HOST_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam", "xxx")
+BLOCK_TOKENS = 2048
 SHARDS = 24
 ARCHIVE_LAYOUT = ArchiveLayout(segment_bytes=8192)
 EMBEDDING_STEPS = 256
@@ -56,9 +57,14 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixture_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document its time slot in a mixture that damps the largest sources."""
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "source")
-    return mix_sources(documents, tempered_mixture(documents))
+    """Give every document the time slot of its block of tokens, in a mixture that damps the largest sources.
+
+    A document's ``n_tokens`` are its words and one more that ends it, so a null or empty text has one.
+    """
+    tokens = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("bigint") + 1
+    measured = read_texts(spark, data_dir, "documents").select("doc_id", "source", tokens.alias("n_tokens"))
+    documents, blocks = snapshot(measured).rows, {"block_size": BLOCK_TOKENS, "size": F.col("n_tokens")}
+    return mix_sources(documents, tempered_mixture(documents, **blocks), **blocks)
 
 
 def shard_assignment(spark: SparkSession, data_dir: str, shards: int = SHARDS, out_dir: str | None = None) -> DataFrame:

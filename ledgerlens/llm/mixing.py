@@ -4,9 +4,9 @@ Each source is shuffled and cut into blocks, and the mixture takes one block per
 ``k`` is released at slot ``floor(k / w)`` and is taken before slot ``ceil((k + 1) / w)``, so after any number of slots
 each source is less than one block from its share.
 
-The schedule is worked out from the weights alone and joined to the rows. Sources that a table gives the same weight
-take turns within one stream, which keeps each block between its own release and deadline. So only the distinct weights
-have to fit in memory, however many sources there are.
+The schedule is worked out from the sources' weights and numbers of blocks, and joined to the rows. Sources of a table
+that are alike in both take turns within one stream, which keeps each block between its own release and deadline. So
+only the distinct pairs have to fit in memory, however many sources there are.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,11 +23,11 @@ from pyspark.sql.types import IntegralType
 
 from ledgerlens.distributed.joins import lookup_join
 from ledgerlens.llm.frames import unpacked
-from ledgerlens.llm.pfair import deadline_of, schedule
+from ledgerlens.llm.pfair import Streams, schedule
 from ledgerlens.llm.shuffling import drawn, in_drawn_order, seeded_fraction, with_running_size
 from ledgerlens.sources.scratch import snapshot
 
-_WEIGHT_PER_ROW = 2**20
+_WEIGHT_PER_BLOCK = 2**20
 _TIMES = ("release", "deadline", "time_slot")
 
 
@@ -43,16 +44,25 @@ class Mixture:
             raise ValueError("weights must not be negative, nor all 0")
 
 
-def tempered_mixture(rows: DataFrame, exponent: float = 0.7, max_boost: float = 2, source: str = "source") -> DataFrame:
-    """Each ``source`` with a ``weight`` that follows its row count raised to the exponent, which damps the largest.
+def tempered_mixture(
+    rows: DataFrame,
+    exponent: float = 0.7,
+    max_boost: float = 2,
+    source: str = "source",
+    block_size: int = 1,
+    size: Column | None = None,
+) -> DataFrame:
+    """Each ``source`` with a ``weight`` that follows its blocks raised to the exponent, which damps the largest.
 
-    No source's rows are favoured more than ``max_boost`` times over the largest one's, so a tiny source cannot cut the
-    mixture short. Every source has a weight of its own, true to a millionth of a row in a corpus of any size.
+    Blocks are measured as in `mix_sources`, and a source has at least one. No source's blocks are favoured more than
+    ``max_boost`` times over the largest one's, so a tiny source cannot cut the mixture short. Every source has a weight
+    of its own, true to a millionth of a block in a corpus of any size.
     """
-    counts = snapshot(rows.groupBy(F.col(source).cast("string").alias("source")).count()).rows
+    sources = rows.select(F.col(source).cast("string").alias("source"), _units(size).alias("units")).groupBy("source")
+    counts = snapshot(sources.agg(F.greatest(_blocks(block_size), F.lit(1)).alias("count"))).rows
     largest = counts.agg(F.max("count")).first()[0] or 0
     mass = F.col("count") * F.least(F.pow(largest / F.col("count"), 1 - exponent), F.lit(max_boost))
-    return counts.select("source", F.round(mass * _WEIGHT_PER_ROW).cast("bigint").alias("weight"))
+    return counts.select("source", F.round(mass * _WEIGHT_PER_BLOCK).cast("bigint").alias("weight"))
 
 
 def mix_sources(
@@ -71,14 +81,13 @@ def mix_sources(
 
     A block holds ``block_size`` rows or, given a ``size`` such as a token count, the rows that begin within so many
     units. Reading the rows by time slot gives the mixture. It ends at the first slot that a named source has no block
-    left for; later rows keep their slots, but are not ``in_mixture``. The slots of a named source with no rows at all,
-    and of the ``other`` sources once they run out, stay empty.
+    left for; later rows have slots too, but are not ``in_mixture``. A source that has missed a turn gets no more, so
+    its share of the slots stays empty, like that of a named source with no rows at all. Empty slots cost nothing.
 
     Rows of a source without weight have null times and are not in the mixture. A null or negative size counts as 0.
     Null, empty and equal texts, null ids and repeated rows are all scheduled like any others.
     """
-    units = F.lit(1) if size is None else F.greatest(size.cast("bigint"), F.lit(0))
-    keyed = drawn(rows, id_column, seed, origin=_origin(source), units=units)
+    keyed = drawn(rows, id_column, seed, origin=_origin(source), units=_units(size))
     return unpacked(_scheduled(keyed, mixture, block_size), "block", *_TIMES, "target_weight", "in_mixture")
 
 
@@ -100,68 +109,86 @@ def _origin(source: str) -> Column:
     return F.struct(F.col(source).cast("string").alias("source")).alias("origin")
 
 
+def _units(size: Column | None) -> Column:
+    return F.lit(1) if size is None else F.greatest(size.cast("bigint"), F.lit(0))
+
+
+def _blocks(block_size: int) -> Column:
+    """How many blocks a group's ``units`` take."""
+    return F.expr(f"(sum(units) + {block_size - 1}) DIV {block_size}")
+
+
 def _scheduled(rows: DataFrame, mixture: Mixture | DataFrame, block_size: int) -> DataFrame:
     """Add the columns of `mix_sources` to rows from `drawn` that have an ``origin`` and a number of ``units``."""
-    queued, streams = _in_streams(rows, mixture)
-    period = sum(streams.values())
-    # A source's blocks are every so-manyth turn of its stream.
-    number = "(block * members + member)"
-    queues = queued.where("weight > 0").groupBy("stream", "member", "members", "weight", "is_named")
-    after_last = snapshot(queues.agg(F.expr(f"(sum(units) + {block_size - 1}) DIV {block_size} AS block"))).rows
-    needed = after_last.groupBy("stream").agg(F.expr(f"max({number})")).collect()
-    slots = max((deadline_of(turn, streams[stream], period) for stream, turn in needed), default=0)
-    # The schedule repeats after as many slots as the weights add up to.
-    turns = snapshot(schedule(rows.sparkSession, streams, min(slots, period)))
+    in_streams = _in_named_streams if isinstance(mixture, Mixture) else _in_shared_streams
+    queued, queues, streams = in_streams(rows, mixture, block_size)
+    # There is a turn for every block, so the turns must not be broadcast.
+    turns = snapshot(schedule(rows.sparkSession, streams)).rows.hint("merge")
 
     def timed(blocks: DataFrame) -> DataFrame:
-        numbered, keys = blocks.withColumn("turn", F.expr(f"{number} % (weight * members)")), ["stream", "turn"]
-        if slots > period:
-            placed = lookup_join(numbered, turns, keys, "left")
-        else:
-            # There is a turn for every block, so the turns must not be broadcast.
-            placed = numbered.join(turns.rows.hint("merge"), keys, "left")
-        return placed.withColumns({
-            "release": F.expr(f"CAST(block AS decimal(19)) * {period} DIV weight"),
-            "deadline": F.expr(f"(CAST(block + 1 AS decimal(19)) * {period} - 1) DIV weight + 1"),
-            "time_slot": F.expr(f"block DIV weight * {period} + time_slot"),
-        })
-
-    end = timed(after_last.where("is_named")).agg(F.min("time_slot")).first()[0]
+        """A source's blocks are every so-manyth turn of its stream."""
+        return blocks.withColumn("turn", F.expr("block * members + member")).join(turns, ["stream", "turn"], "left")
+
+    end = timed(queues.withColumnRenamed("blocks", "block")).agg(F.min("time_slot")).first()[0]
     blocks = in_drawn_order(queued, "queue", F.col("units")).withColumn("block", F.expr(f"before DIV {block_size}"))
-    return timed(blocks).withColumns({
-        "target_weight": F.coalesce(F.try_divide("weight", F.lit(period)), F.lit(0.0)),
+    # Blocks without a stream are numbered too, or the join would send them all to one task.
+    return timed(blocks.fillna({"member": 0, "members": 1})).withColumns({
+        "release": F.expr(f"CAST(block AS decimal(19)) * {streams.period} DIV weight"),
+        "deadline": F.expr(f"(CAST(block + 1 AS decimal(19)) * {streams.period} - 1) DIV weight + 1"),
+        "target_weight": F.coalesce(F.try_divide("weight", F.lit(float(streams.period))), F.lit(0.0)),
         "in_mixture": F.coalesce(F.col("time_slot") < (math.inf if end is None else end), F.lit(False)),
     })
 
 
-def _in_streams(rows: DataFrame, mixture: Mixture | DataFrame) -> tuple[DataFrame, dict[int, int]]:
-    """The rows with the ``queue`` that they are shuffled in, and the weight of each stream.
+class _Queued(NamedTuple):
+    """``rows`` with the ``queue`` that they are shuffled in, and the ``named`` queues with their number of ``blocks``.
 
-    A queue is number ``member`` of the ``members`` of its ``stream``. It has a positive ``weight`` or none, and
-    ``is_named`` unless it holds the other sources.
+    A queue has a positive ``weight`` or none, and is number ``member`` of the ``members`` of its ``stream``. It gets
+    one turn more than it has blocks: the one that it misses.
     """
-    if isinstance(mixture, Mixture):
-        other = len(mixture.weights)
-        names = pa.table({
-            "name": pa.array(mixture.weights, pa.string()),
-            "named": pa.array(range(other), pa.int64()),
-            "own": pa.array(mixture.weights.values(), pa.int64()),
-        })
-        lookup = F.broadcast(rows.sparkSession.createDataFrame(names))
-        queued = rows.join(lookup, F.expr("origin.source <=> name"), "left").selectExpr(
-            *rows.columns,
-            *(f"nvl(named, {other}) AS {name}" for name in ("queue", "stream")),
-            f"nullif(nvl(own, {mixture.other}), 0) AS weight",
-            "0L AS member",
-            "1L AS members",
-            "named IS NOT NULL AS is_named",
-        )
-        return queued, dict(enumerate([*mixture.weights.values(), mixture.other]))
+
+    rows: DataFrame
+    named: DataFrame
+    streams: Streams
+
+
+def _in_named_streams(rows: DataFrame, mixture: Mixture, block_size: int) -> _Queued:
+    """A stream for each name, and one for all other sources."""
+    spark, other, weights = rows.sparkSession, len(mixture.weights), [*mixture.weights.values(), mixture.other]
+    names = pa.table({
+        "name": pa.array(mixture.weights, pa.string()),
+        "named": pa.array(range(other), pa.int64()),
+        "own": pa.array(mixture.weights.values(), pa.int64()),
+    })
+    queued = rows.join(F.broadcast(spark.createDataFrame(names)), F.expr("origin.source <=> name"), "left").selectExpr(
+        *rows.columns,
+        *(f"nvl(named, {other}) AS {name}" for name in ("queue", "stream")),
+        f"nullif(nvl(own, {mixture.other}), 0) AS weight",
+        "0L AS member",
+        "1L AS members",
+    )
+    weighted = queued.where("weight > 0").groupBy("stream", "member", "members")
+    queues = snapshot(weighted.agg(_blocks(block_size).alias("blocks"))).rows
+    turns = dict(queues.selectExpr("stream", "blocks + 1").collect())
+    streams = Streams(weights, [turns.get(stream, 0) for stream in range(len(weights))], sum(weights))
+    return _Queued(queued, queues.where(f"stream < {other}"), streams)
+
+
+def _in_shared_streams(rows: DataFrame, mixture: DataFrame, block_size: int) -> _Queued:
+    """A stream for all sources of one weight and one number of blocks."""
     if not isinstance(mixture.schema["weight"].dataType, IntegralType):
         raise ValueError("weights must be whole numbers")
-    sources = mixture.select(_origin("source"), "weight", seeded_fraction(0, "source").alias("fraction"))
-    ranked = with_running_size(sources.where("weight > 0"), ["weight"], "origin", F.lit(1))
-    table = snapshot(ranked.selectExpr("origin", "weight", "weight AS stream", "before AS member", "total AS members"))
-    streams = table.rows.where("member = 0").selectExpr("stream", "weight * members").collect()
-    queued = lookup_join(rows, table, ["origin"], "left").selectExpr("*", "origin.source AS queue", "true AS is_named")
-    return queued, dict(sorted(streams))
+    alike = ["weight", "blocks"]
+    weighted = mixture.where("weight > 0").select(_origin("source"), "weight")
+    period = int(weighted.agg(F.expr("sum(CAST(weight AS decimal(19)))")).first()[0] or 0)
+    sources = rows.groupBy("origin").agg(_blocks(block_size).alias("blocks")).join(weighted, "origin")
+    ranked = with_running_size(sources.withColumn("fraction", seeded_fraction(0, "origin")), alike, "origin", F.lit(1))
+    members = snapshot(ranked.selectExpr("origin", *alike, "before AS member", "total AS members")).rows
+    kinds = members.where("member = 0").select(*alike, "members").toArrow().sort_by([(by, "ascending") for by in alike])
+    numbers = kinds.select(alike).append_column("stream", pa.array(range(len(kinds)), pa.int64()))
+    queues = snapshot(members.join(rows.sparkSession.createDataFrame(numbers), alike))
+    listed = kinds.to_pylist()
+    weights = [kind["weight"] * kind["members"] for kind in listed]
+    streams = Streams(weights, [(kind["blocks"] + 1) * kind["members"] for kind in listed], period)
+    queued = lookup_join(rows, queues, ["origin"], "left").selectExpr("*", "origin.source AS queue")
+    return _Queued(queued, queues.rows, streams)

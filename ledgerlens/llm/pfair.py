@@ -1,18 +1,20 @@
 """The proportionate-fair (Pfair) schedule of streams with whole-number weights, in stretches that stand alone.
 
 With a share ``w``, a stream's turn ``k`` is released at slot ``floor(k / w)`` and is due before slot
-``ceil((k + 1) / w)``. Always taking the released turn with the earliest deadline meets every deadline, so after any
-number of slots each stream is less than one turn from its share (Baruah et al., "Proportionate progress", 1996).
+``ceil((k + 1) / w)``. Always taking the released turn with the earliest deadline meets every deadline, so until it runs
+out each stream is less than one turn from its share (Baruah et al., "Proportionate progress", 1996). Slots in which no
+turn is waiting are skipped, so the work follows the number of turns, whatever the weights.
 
-How many released turns are waiting before a slot, its backlog, follows from the weights alone. The low points of the
-earlier backlog tell which turns those are, so a task can begin at any slot and still give that very schedule.
+The turns released less the slots gone by, the balance, follows from the streams alone. The low points of the earlier
+balance tell which turns are still waiting, so a task can begin at any slot and still give that very schedule.
 """
 
 from __future__ import annotations
 
 import heapq
-from bisect import bisect_right
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import islice
 from typing import NamedTuple
 
@@ -21,13 +23,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.session import Tunable
 
-LEAST_STRETCH_SLOTS = Tunable("spark.ledgerlens.llm.leastStretchSlots", 50_000)
+LEAST_STRETCH_TURNS = Tunable("spark.ledgerlens.llm.leastStretchTurns", 50_000)
 
 _BATCH_ROWS = 20_000
 
+# A slot, and the balance that it leaves.
+Low = tuple[int, int]
+
 
 class Turn(NamedTuple):
-    """When a stream's block number ``turn`` is taken within a period."""
+    """When a stream's block number ``turn`` is taken."""
 
     stream: int
     turn: int
@@ -36,96 +41,121 @@ class Turn(NamedTuple):
     time_slot: int
 
 
-def earliest_deadline_first(
-    weights: Sequence[int], slots: range | None = None, lows: Iterable[tuple[int, int]] = ()
-) -> Iterator[Turn]:
-    """The turns of these slots (default: one period). Of equal deadlines, the earlier stream's goes first.
-
-    Slots that do not begin at 0 need the `backlog_lows` of all earlier stretches, in order.
-    """
-    period = sum(weights)
-    slots = range(period) if slots is None else slots
-    taken = enumerate(_taken_before(weights, slots.start, lows))
-    unreleased = sorted((turn * period // weights[stream], stream, turn) for stream, turn in taken if weights[stream])
-    ready: list[tuple[int, int, int, int]] = []
-    for now in slots:
-        while unreleased and unreleased[0][0] <= now:
-            release, stream, turn = heapq.heappop(unreleased)
-            heapq.heappush(ready, (deadline_of(turn, weights[stream], period), stream, turn, release))
-        deadline, stream, turn, release = heapq.heappop(ready)
-        heapq.heappush(unreleased, ((turn + 1) * period // weights[stream], stream, turn + 1))
-        yield Turn(stream, turn, release, deadline, now)
-
-
-def deadline_of(turn: int, weight: int, period: int) -> int:
-    return -(-(turn + 1) * period // weight)
-
-
-def backlog_lows(weights: Sequence[int], slots: range) -> list[tuple[int, int]]:
-    """The slots that leave a smaller backlog than any later one of the stretch, each with that backlog."""
-    period = sum(weights)
-
-    def backlogs() -> Iterator[tuple[int, int]]:
-        released = [(-(-slots.start * weight // period), weight) for weight in weights if weight]
-        backlog = sum(turn for turn, _ in released) - slots.start
-        unreleased = sorted((turn * period // weight, turn, weight) for turn, weight in released)
-        for now in slots:
-            while unreleased[0][0] <= now:
-                _, turn, weight = unreleased[0]
-                heapq.heapreplace(unreleased, ((turn + 1) * period // weight, turn + 1, weight))
-                backlog += 1
-            backlog -= 1
-            yield now, backlog
-
-    return _lows(backlogs())
-
-
-def _lows(backlogs: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
-    lows: list[tuple[int, int]] = []
-    for slot, backlog in backlogs:
-        while lows and lows[-1][1] >= backlog:
+@dataclass(frozen=True)
+class Streams:
+    """Each stream has so many ``turns``, and its weight over the ``period`` as its share of the slots."""
+
+    weights: Sequence[int]
+    turns: Sequence[int]
+    period: int
+
+    def release(self, stream: int, turn: int) -> int:
+        return turn * self.period // self.weights[stream]
+
+    def deadline(self, stream: int, turn: int) -> int:
+        return -(-(turn + 1) * self.period // self.weights[stream])
+
+    def released_before(self, slot: int) -> list[int]:
+        return [min(-(-slot * weight // self.period), turns) for weight, turns in zip(self.weights, self.turns)]
+
+    def stretch(self, first: int, count: int) -> range:
+        """The slots in which about ``count`` turns are released, from number ``first`` of all streams' turns on."""
+        end = max((self.deadline(stream, turns - 1) for stream, turns in enumerate(self.turns) if turns), default=0)
+        ends = (first, first + count if first + count < sum(self.turns) else sum(self.turns) + 1)
+        return range(*(bisect_left(range(end), n, key=lambda slot: sum(self.released_before(slot))) for n in ends))
+
+    def earliest_deadline_first(self, slots: range, lows: Iterable[Low] = ()) -> Iterator[Turn]:
+        """The turns of these slots. Of equal deadlines, the earlier stream's goes first.
+
+        Slots that do not begin at 0 need the `balance_lows` of all earlier stretches, in order.
+        """
+        unreleased, now = self._next_releases(self._taken_before(slots.start, lows)), slots.start
+        ready: list[tuple[int, int, int, int]] = []
+        while ready or unreleased:
+            now = now if ready else max(now, unreleased[0][0])
+            if now >= slots.stop:
+                return
+            while unreleased and unreleased[0][0] <= now:
+                release, stream, turn = heapq.heappop(unreleased)
+                heapq.heappush(ready, (self.deadline(stream, turn), stream, turn, release))
+            deadline, stream, turn, release = heapq.heappop(ready)
+            self._add_release(unreleased, stream, turn + 1)
+            yield Turn(stream, turn, release, deadline, now)
+            now += 1
+
+    def balance_lows(self, slots: range) -> list[Low]:
+        """The slots that leave a smaller balance than any later one of the stretch, each with that balance."""
+
+        def before_each_release() -> Iterator[Low]:
+            earlier = self.released_before(slots.start)
+            unreleased, released, last = self._next_releases(earlier), sum(earlier), slots.start
+            while unreleased and unreleased[0][0] < slots.stop:
+                release, stream, turn = heapq.heappop(unreleased)
+                if release > last:
+                    yield release - 1, released - release
+                self._add_release(unreleased, stream, turn + 1)
+                released, last = released + 1, release
+            yield slots.stop - 1, released - slots.stop
+
+        return _lows(before_each_release()) if slots else []
+
+    def _next_releases(self, turns: Iterable[int]) -> list[tuple[int, int, int]]:
+        heap: list[tuple[int, int, int]] = []
+        for stream, turn in enumerate(turns):
+            self._add_release(heap, stream, turn)
+        return heap
+
+    def _add_release(self, heap: list[tuple[int, int, int]], stream: int, turn: int) -> None:
+        if turn < self.turns[stream]:
+            heapq.heappush(heap, (self.release(stream, turn), stream, turn))
+
+    def _taken_before(self, start: int, lows: Iterable[Low]) -> list[int]:
+        """How many turns each stream has had before a slot: those that were due, and perhaps the next one.
+
+        The backlog is the balance plus the slots that stayed empty. Of the turns released up to some slot, no more can
+        still be waiting than the lowest backlog since. The others were taken: those with the earliest deadlines.
+        """
+        lows = _lows(low for low in lows if low[0] < start)
+        empty_slots = max(-lows[0][1], 0) if lows else 0
+        taken = [min(start * weight // self.period, turns) for weight, turns in zip(self.weights, self.turns)]
+        undecided = [stream for stream, released in enumerate(self.released_before(start)) if released > taken[stream]]
+        waiting: list[tuple[int, int]] = []
+        for release, stream in sorted((self.release(stream, taken[stream]), stream) for stream in undecided):
+            heapq.heappush(waiting, (self.deadline(stream, taken[stream]), stream))
+            if len(waiting) > lows[bisect_right(lows, (release,))][1] + empty_slots:
+                taken[heapq.heappop(waiting)[1]] += 1
+        return taken
+
+
+def _lows(balances: Iterable[Low]) -> list[Low]:
+    lows: list[Low] = []
+    for slot, balance in balances:
+        while lows and lows[-1][1] >= balance:
             lows.pop()
-        lows.append((slot, backlog))
+        lows.append((slot, balance))
     return lows
 
 
-def _taken_before(weights: Sequence[int], start: int, lows: Iterable[tuple[int, int]]) -> list[int]:
-    """How many turns each stream has had before a slot: those that were due, and perhaps the next one.
-
-    Of the turns released up to some slot, no more can still be waiting than the lowest backlog since. The others were
-    taken, and they are the ones with the earliest deadlines.
-    """
-    period, lows = sum(weights), _lows(low for low in lows if low[0] < start)
-    taken = [start * weight // period for weight in weights]
-    undecided = [stream for stream, weight in enumerate(weights) if start * weight % period]
-    waiting: list[tuple[int, int]] = []
-    for release, stream in sorted((taken[stream] * period // weights[stream], stream) for stream in undecided):
-        heapq.heappush(waiting, (deadline_of(taken[stream], weights[stream], period), stream))
-        if len(waiting) > lows[bisect_right(lows, (release,))][1]:
-            taken[heapq.heappop(waiting)[1]] += 1
-    return taken
-
-
-def schedule(spark: SparkSession, streams: Mapping[int, int], slots: int) -> DataFrame:
-    """The ``stream`` and ``turn`` of each ``time_slot`` below ``slots``, given the weight of each stream."""
-    names, weights = list(streams), list(streams.values())
-    length = max(LEAST_STRETCH_SLOTS.get(spark), slots // int(spark.conf.get("spark.sql.shuffle.partitions")) + 1)
+def schedule(spark: SparkSession, streams: Streams) -> DataFrame:
+    """The ``time_slot`` of each ``turn`` of each ``stream``, which are numbered from 0."""
+    total = sum(streams.turns)
+    length = max(LEAST_STRETCH_TURNS.get(spark), total // int(spark.conf.get("spark.sql.shuffle.partitions")) + 1)
 
     def by_stretch(rows_of: Callable[[range], Iterable[tuple[int, ...]]], *columns: str) -> DataFrame:
         def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            starts = (start for batch in batches for start in batch["id"].to_pylist())
-            rows = (row for start in starts for row in rows_of(range(start, min(start + length, slots))))
+            firsts = (first for batch in batches for first in batch["id"].to_pylist())
+            rows = (row for first in firsts for row in rows_of(streams.stretch(first, length)))
             while batch := list(islice(rows, _BATCH_ROWS)):
                 yield pa.record_batch([pa.array(values, pa.int64()) for values in zip(*batch)], names=columns)
 
-        stretches = spark.range(0, slots, length, max(-(-slots // length), 1))
+        stretches = spark.range(0, total, length, max(-(-total // length), 1))
         return stretches.mapInArrow(work, ", ".join(f"{name} bigint" for name in columns))
 
     def turns(stretch: range) -> Iterator[tuple[int, int, int]]:
-        for turn in earliest_deadline_first(weights, stretch, lows):
-            yield names[turn.stream], turn.turn, turn.time_slot
+        for turn in streams.earliest_deadline_first(stretch, lows):
+            yield turn.stream, turn.turn, turn.time_slot
 
-    # A stretch has no more low points than there are streams.
-    found = by_stretch(lambda stretch: backlog_lows(weights, stretch), "slot", "backlog")
-    lows = sorted(map(tuple, found.collect())) if slots > length else []
+    # A stretch has at most one low point more than there are streams.
+    found = by_stretch(streams.balance_lows, "slot", "balance")
+    lows = sorted(map(tuple, found.collect())) if total > length else []
     return by_stretch(turns, "stream", "turn", "time_slot")

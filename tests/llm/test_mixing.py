@@ -9,10 +9,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from ledgerlens.llm import jobs
 from ledgerlens.llm.mixing import Mixture, mix_sources, take_mixture, tempered_mixture
-from ledgerlens.llm.pfair import backlog_lows, earliest_deadline_first
+from ledgerlens.llm.pfair import LEAST_STRETCH_TURNS, Streams, schedule
 from tests.llm import corpora
 from tests.rows import values
+from tests.sessions import session_with
 
 
 def from_sources(spark, **sizes):
@@ -27,10 +29,22 @@ def assert_fair(order, weights):
         assert all(abs(taken[each] - Fraction(slots * own, sum(weights.values()))) < 1 for each, own in weights.items())
 
 
+def slot_by_slot(weights, turns, period):
+    """The slot of each stream and turn, found by looking at every stream in every slot."""
+    shares, slots, taken, now = [Fraction(weight, period) for weight in weights], {}, Counter(), 0
+    while left := [stream for stream, own in enumerate(turns) if taken[stream] < own]:
+        if released := [stream for stream in left if math.floor(taken[stream] / shares[stream]) <= now]:
+            chosen = min(released, key=lambda stream: math.ceil((taken[stream] + 1) / shares[stream]))
+            slots[chosen, taken[chosen]] = now
+            taken[chosen] += 1
+        now += 1
+    return slots
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 30), min_size=1, max_size=8).filter(any))
 def test_every_block_runs_within_its_window_and_no_source_is_a_block_off(weights):
-    turns = list(earliest_deadline_first(weights))
+    turns = list(Streams(weights, weights, sum(weights)).earliest_deadline_first(range(sum(weights))))
     assert all(turn.release <= turn.time_slot < turn.deadline for turn in turns)
     assert_fair([turn.stream for turn in turns] * 2, dict(enumerate(weights)))
 
@@ -39,9 +53,49 @@ def test_every_block_runs_within_its_window_and_no_source_is_a_block_off(weights
 @given(st.lists(st.integers(0, 30) | st.integers(0, 3000), min_size=1, max_size=30).filter(any), st.integers(1, 60))
 def test_stretches_worked_out_apart_give_the_same_schedule(weights, length):
     stretches = [range(start, start + length) for start in range(0, 300, length)]
-    lows = [low for stretch in stretches for low in backlog_lows(weights, stretch)]
-    apart = [turn for stretch in stretches for turn in earliest_deadline_first(weights, stretch, lows)]
-    assert apart == list(earliest_deadline_first(weights, range(stretches[-1].stop)))
+    streams = Streams(weights, [400 * weight for weight in weights], sum(weights))
+    lows = [low for stretch in stretches for low in streams.balance_lows(stretch)]
+    apart = [turn for stretch in stretches for turn in streams.earliest_deadline_first(stretch, lows)]
+    assert apart == list(streams.earliest_deadline_first(range(stretches[-1].stop)))
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.tuples(st.integers(1, 12), st.integers(0, 9)), max_size=9), st.integers(0, 4), st.integers(1, 12))
+def test_streams_that_run_out_get_the_slots_of_a_plain_loop_in_any_stretches(kinds, unused, length):
+    weights, turns = [weight for weight, _ in kinds], [own for _, own in kinds]
+    streams = Streams(weights, turns, sum(weights) + unused)
+    stretches = [streams.stretch(first, length) for first in range(0, sum(turns), length)]
+    lows = [low for stretch in stretches for low in streams.balance_lows(stretch)]
+    apart = [turn for stretch in stretches for turn in streams.earliest_deadline_first(stretch, lows)]
+    assert [(turn[:2], turn.time_slot) for turn in apart] == list(slot_by_slot(weights, turns, streams.period).items())
+    assert all(turn.release <= turn.time_slot < turn.deadline for turn in apart)
+
+
+def test_tasks_work_out_just_the_turns_that_there_are(spark):
+    in_short_stretches = session_with(spark, {LEAST_STRETCH_TURNS.key: "1"})
+    found = schedule(in_short_stretches, Streams([50, 7, 1], [20, 30, 9], 60)).collect()
+    assert len(found) == 59
+    assert {(stream, turn): slot for stream, turn, slot in found} == slot_by_slot([50, 7, 1], [20, 30, 9], 60)
+
+
+def test_a_few_rows_are_scheduled_at_once_however_unequal_their_weights(spark):
+    weights, rows = {"a": 10**15, "b": 1}, from_sources(spark, a=5, b=5)
+    for mixture in (Mixture(weights), spark.createDataFrame(weights.items(), "source string, weight bigint")):
+        slots = values(mix_sources(rows, mixture), "time_slot")
+        assert slots == [0, 1, 2, 3, 4, 6, *(turn * (10**15 + 1) for turn in range(1, 5))]
+
+
+def test_the_job_cuts_each_source_into_blocks_of_tokens(spark, tmp_path):
+    texts = [*(" word\n" * (n % 400) for n in range(600)), None, ""]
+    rows = [(n, text, None, "large" if n % 4 else None) for n, text in enumerate(texts)]
+    mixed = jobs.mixture_schedule(spark, corpora.write_corpus(tmp_path, documents=rows)).collect()
+    assert {row.doc_id: row.n_tokens for row in mixed} == {n: len((t or "").split()) + 1 for n, t in enumerate(texts)}
+    for source in ("large", None):
+        own = [row for row in mixed if row.source == source]
+        for block in range(1, max(row.block for row in own) + 1):
+            assert 0 <= sum(row.n_tokens for row in own if row.block < block) - block * jobs.BLOCK_TOKENS < 400
+    assert len({row.time_slot for row in mixed}) == len({(row.source, row.block) for row in mixed})
+    assert all(row.release <= row.time_slot < row.deadline for row in mixed)
 
 
 def test_the_mixture_is_fair_and_gapless_until_a_source_runs_out(strained):
@@ -141,15 +195,12 @@ def test_odd_and_repeated_rows_get_a_slot_each(spark):
 
 def test_weights_of_any_size_give_the_slots_of_a_plain_earliest_deadline_loop(spark):
     weights = {"a": 6 * 10**12 + 1, "b": 3 * 10**12, "c": 10**12 - 7}
-    shares, slots = {name: Fraction(own, sum(weights.values())) for name, own in weights.items()}, {}
-    taken = Counter()
-    for now in range(120):
-        released = [name for name, share in shares.items() if math.floor(taken[name] / share) <= now]
-        chosen = min(released, key=lambda name: math.ceil((taken[name] + 1) / shares[name]))
-        slots[chosen, taken[chosen]] = now
-        taken[chosen] += 1
+    # Each source also has the turn that it misses.
+    slots = slot_by_slot(weights.values(), [51, 31, 11], sum(weights.values()))
     mixed = mix_sources(from_sources(spark, a=50, b=30, c=10), Mixture(weights)).collect()
-    assert [row.time_slot for row in mixed] == [slots[row.source, row.block] for row in mixed]
+    assert [row.time_slot for row in mixed] == [slots["abc".index(row.source), row.block] for row in mixed]
+    endless = slot_by_slot(weights.values(), [120, 120, 120], sum(weights.values()))
+    assert all(row.time_slot == endless["abc".index(row.source), row.block] for row in mixed if row.in_mixture)
 
 
 @pytest.mark.parametrize("weights", [{}, {"a": 0}, {"a": 2, "b": -1}])
