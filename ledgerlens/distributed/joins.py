@@ -21,20 +21,33 @@ def hot_keys(rows: DataFrame, key: str) -> DataFrame:
     At most `MAX_HOT_KEYS` are listed, largest first, so the list is safe to broadcast or collect. A value left off
     holds under a ten-thousandth of the rows and needs no special treatment.
     """
-    counts = rows.groupBy(key).count().where(F.col("count") > HOT_KEY_ROWS.get(rows.sparkSession))
-    return counts.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS)
+    return _hottest(rows.groupBy(key).count(), key)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def _hottest(counts: DataFrame, key: str) -> DataFrame:
+    hot = counts.where(F.col("count") > HOT_KEY_ROWS.get(counts.sparkSession))
+    return hot.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", counted_in: str | None = None
+) -> DataFrame:
     """An inner or left shuffle join in which the rows of a hot key are spread over many tasks.
 
     Adaptive execution does not split a skewed join whose other side is an aggregate on the same keys, which a lookup
     usually is. Here only the lookup rows of hot keys are repeated, once per salt. The salt is the number of the input
     partition, which a retried task gets again.
+
+    Finding the hot keys takes a pass over the rows of its own. That is spared if the lookup has every key that
+    repeats among them, with their number in its column ``counted_in``.
     """
     rows, lookup = (side.withColumn("_key", F.xxhash64(*keys)) for side in (rows, lookup))
     needed = F.least(F.ceil(F.col("count") / HOT_KEY_ROWS.get(rows.sparkSession)), F.lit(MAX_SALTS))
-    hot = F.broadcast(hot_keys(rows, "_key").select("_key", needed.cast("int").alias("_salts")))
+    if counted_in:
+        counts = lookup.groupBy("_key").agg(F.max(counted_in).alias("count"))
+    else:
+        counts = rows.groupBy("_key").count()
+    hot = F.broadcast(_hottest(counts, "_key").select("_key", needed.cast("int").alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
     spread = rows.join(hot, "_key", "left").withColumn("_salt", F.spark_partition_id() % salts)
     repeated = lookup.join(hot, "_key", "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -42,15 +55,21 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return joined.drop("_salt")
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame | Snapshot, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame | Snapshot,
+    keys: Sequence[str],
+    how: str = "inner",
+    counted_in: str | None = None,
+) -> DataFrame:
     """An inner or left join that leaves ``rows`` where they are if it can.
 
-    The lookup is computed and measured first. It is broadcast if it is small enough; otherwise the join is salted.
+    The lookup is computed and measured first. It is broadcast if it is small enough; otherwise see `salted_join`.
     """
     measured = lookup if isinstance(lookup, Snapshot) else snapshot(lookup)
     if measured.fits_broadcast:
         return rows.join(F.broadcast(measured.rows), list(keys), how)
-    return salted_join(rows, measured.rows, keys, how)
+    return salted_join(rows, measured.rows, keys, how, counted_in)
 
 
 def deduplicating_join(rows: DataFrame, lookup: DataFrame, key: str, item: str, order: Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.columns import ColumnOrName
 from ledgerlens.functions.times import DAY, elapsed_seconds, period_number
 from ledgerlens.session import HOT_KEY_ROWS
 from ledgerlens.sources.scratch import snapshot
@@ -58,14 +59,42 @@ def with_row_number(rows: DataFrame, order: Sequence[Column], name: str) -> Data
 
 
 def with_session_start(
-    rows: DataFrame, keys: Sequence[str], first: str, last: str, gap: int, **folds: Fold
+    rows: DataFrame, keys: Sequence[str], first: str, last: str, gap: int, **totals: Column
 ) -> DataFrame:
-    """Add ``started_at``, the start of each row's session, and any further ``folds`` as in `with_earlier`.
+    """Add ``started_at``, the start of each row's session, whether it ``ends_session``, and any running ``totals``.
 
     Rows are disjoint stretches of time from ``first`` to ``last``. A pause of more than ``gap`` seconds ends a session.
+    A total adds up a non-null value through the row, over all sessions. Each day is worked out by itself, and is then
+    joined to one row that tells what lies across its two midnights.
     """
-    day = period_number(first, DAY)
-    paused = with_earlier(rows, keys, first, day, _before=(F.max, F.col(last)), **folds)
-    own_start = F.when(F.isnull("_before") | (elapsed_seconds("_before", first) > gap), F.col(first))
-    marked = with_earlier(paused, keys, first, day, started_at=(F.max, own_start))
-    return marked.withColumn("started_at", F.coalesce(own_start, "started_at")).drop("_before")
+
+    def is_pause(end: ColumnOrName, start: ColumnOrName) -> Column:
+        return elapsed_seconds(end, start) > gap
+
+    in_day = Window.partitionBy("_day").orderBy(first)
+    so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    dated = rows.withColumn("_day", F.struct(*keys, period_number(first, DAY).alias("_number")))
+    neighbours = {"_before": F.lag(last).over(in_day), "_after": F.lead(first).over(in_day)}
+    within = dated.withColumns(neighbours | {name: F.sum(value).over(so_far) for name, value in totals.items()})
+    within = within.withColumn("started_at", F.max(F.when(is_pause("_before", first), F.col(first))).over(so_far))
+
+    days = within.groupBy("_day").agg(
+        F.min(first).alias("_first"),
+        F.max(last).alias("_last"),
+        *(F.max_by(name, first).alias(name) for name in ("started_at", *totals)),
+    )
+    by_day = Window.partitionBy(*(F.col("_day")[key] for key in keys)).orderBy("_first")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    opening = F.when(F.coalesce(is_pause(F.lag("_last").over(by_day), "_first"), F.lit(True)), F.col("_first"))
+    borders = days.withColumn("_opening", opening).select(
+        "_day",
+        F.coalesce("_opening", F.max(F.coalesce("started_at", "_opening")).over(earlier)).alias("_under_way"),
+        F.lead("_first").over(by_day).alias("_next_day"),
+        *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_earlier_{name}") for name in totals),
+    )
+    completed = {
+        "started_at": F.coalesce("started_at", "_under_way"),
+        "ends_session": F.coalesce(is_pause(last, F.coalesce("_after", "_next_day")), F.lit(True)),
+        **{name: F.col(name) + F.col(f"_earlier_{name}") for name in totals},
+    }
+    return within.join(borders, "_day", "left").withColumns(completed).drop(*neighbours, *borders.columns)

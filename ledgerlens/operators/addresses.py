@@ -49,4 +49,5 @@ def address_groups(transactions: DataFrame) -> DataFrame:
     edges = ends.selectExpr("coalesce(a, b) AS a", "coalesce(b, a) AS b").where("a IS NOT NULL")
     members = connected_components(edges).toDF("address", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return lookup_join(members, sizes, ["group_id"]).select("address", "group_id", "group_size")
+    sized = lookup_join(members, sizes, ["group_id"], counted_in="group_size")
+    return sized.select("address", "group_id", "group_size")

@@ -92,20 +92,12 @@ def run_history(metrics: DataFrame, gap: int = 60) -> DataFrame:
     cycle with the records collected so far in all runs, and a 'stop'.
     """
     cycles = metrics.groupBy(F.col("metric_time").alias("updated_at")).agg(F.sum("records_collected").alias("records"))
-    in_runs = with_session_start(cycles, [], "updated_at", "updated_at", gap, earlier=(F.sum, F.col("records")))
-    totalled = in_runs.withColumn("total_records", F.expr("records + nvl(earlier, 0)"))
-    runs = totalled.groupBy("started_at").agg(
-        F.max("updated_at").alias("stopped_at"),
-        F.max_by("total_records", "updated_at").alias("total_records"),
-        F.expr("bool_or(earlier IS NULL) AS is_first"),
-    )
-    milestones = runs.selectExpr("""
-        stack(3,
-            if(is_first, 'initial', NULL), started_at, false, NULL,       NULL,       0L,
-            'start',                       started_at, true,  started_at, NULL,       0L,
-            'stop',                        stopped_at, false, started_at, stopped_at, total_records
+    totals = {"total_records": F.col("records"), "cycle_number": F.lit(1)}
+    events = with_session_start(cycles, [], "updated_at", "updated_at", gap, **totals).selectExpr("""
+        stack(4,
+            if(cycle_number = 1, 'initial', NULL),      updated_at, false, NULL,       NULL,       0L,
+            if(updated_at = started_at, 'start', NULL), updated_at, true,  started_at, NULL,       0L,
+            'progress',                                 updated_at, true,  started_at, NULL,       total_records,
+            if(ends_session, 'stop', NULL),             updated_at, false, started_at, updated_at, total_records
         ) AS (event, updated_at, is_running, started_at, stopped_at, total_records)""")
-    progress = totalled.selectExpr(
-        "'progress' AS event", "updated_at", "true AS is_running", "started_at", "total_records"
-    )
-    return union_all([milestones.where("event IS NOT NULL"), progress])
+    return events.where("event IS NOT NULL")

@@ -23,7 +23,7 @@ from ledgerlens.distributed.sequences import (
 )
 from ledgerlens.operators.browsing import keyset_page, numbered_pages
 from ledgerlens.session import HOT_KEY_ROWS
-from tests.comparing import shuffled_rows
+from tests.comparing import plan_of, shuffled_rows
 from tests.rows import at, local_frame, values
 from tests.sessions import session_with
 
@@ -73,6 +73,22 @@ def test_a_session_may_last_for_days_and_ends_only_after_more_than_the_gap(spark
     assert starts == {at(first[0]): len(first), at(61): 2, at(900_000): 1}
 
 
+def test_sessions_and_totals_equal_a_plain_loop_around_midnights(spark):
+    random, cycles, expected = Random(3), [], []
+    for source in (None, "a", "b"):
+        near = [day * 86_400 + random.randrange(-150, 150, 30) for day in random.choices(range(-9, 9), k=70)]
+        seconds, total = sorted(set(near)), 0
+        for before, second, after in zip([None, *seconds], seconds, [*seconds[1:], None], strict=False):
+            if before is None or second - before > 60:
+                start = second
+            total += (records := random.randint(-2, 9))
+            cycles.append((source, at(second), records))
+            expected.append((source, at(second), at(start), after is None or after - second > 60, total))
+    rows = local_frame(spark, "source string, time timestamp, records bigint", cycles)
+    found = with_session_start(rows, ["source"], "time", "time", 60, total=F.col("records"))
+    assert Counter(values(found, "source", "time", "started_at", "ends_session", "total")) == Counter(expected)
+
+
 def test_the_first_row_of_a_key_puts_nulls_last_and_stays_whole(spark):
     candidates = [(None, None, 0), (None, 2, None), (None, 2, 9), ("k", None, 1)]
     rows = local_frame(spark, "key string, a int, b int", candidates)
@@ -102,6 +118,18 @@ def test_a_salted_join_spreads_a_key_that_holds_a_third_of_the_rows(strained):
     assert largest_task_share(joined) < 0.12
 
 
+def test_a_lookup_with_counts_spreads_a_hot_key_in_a_single_pass_over_the_rows(strained):
+    strained.conf.set(HOT_KEY_ROWS.key, "200")
+    strained.conf.set("spark.sql.shuffle.partitions", "32")
+    strained.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = strained.range(0, 12_000, numPartitions=20).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    repeated = rows.groupBy("key").agg(F.expr("count(*) AS copies")).where("copies > 1")
+    joined = lookup_join(rows, repeated, ["key"], "left", counted_in="copies")
+    assert plan_of(joined, "simple").count("Range (") == 1
+    assert values(joined, "count(*)", "count_if(copies = 4000)") == [(12_000, 4000)]
+    assert largest_task_share(joined) < 0.12
+
+
 @pytest.mark.parametrize("session", ["spark", "strained"])
 def test_a_deduplicating_join_equals_deduplicating_and_then_joining(request, session):
     spark = request.getfixturevalue(session)

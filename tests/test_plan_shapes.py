@@ -10,8 +10,10 @@ import pytest
 from ledgerlens import Store
 from ledgerlens.ingest import CHAINS, SOLANA, reading
 from ledgerlens.operators.integrity import transaction_audit
+from ledgerlens.operators.run_state import run_history
 from ledgerlens.plans.catalog import all_jobs
 from ledgerlens.sources.buckets import bucketed_by_id
+from ledgerlens.sources.tables import COLLECTION_METRICS
 from tests.comparing import plan_of
 from tests.rows import write_tables
 from tests.sessions import session_with
@@ -83,6 +85,13 @@ def test_each_table_is_scanned_once(plan, job, tables):
     assert plan(job).count("FileScan") == tables
 
 
+def test_the_run_history_takes_one_scan_and_puts_only_days_in_one_task(unadapted, sample_dir):
+    steps = plan_of(run_history(Store(unadapted, sample_dir).read(COLLECTION_METRICS)), "simple")
+    assert steps.count("FileScan") == 1
+    assert re.findall(r"Exchange SinglePartition.*\n.*Aggregate\(keys?=\[(\w+)", steps) == ["_day"]
+    assert steps.count("Exchange SinglePartition") == 1
+
+
 def test_no_row_gathers_the_responses_of_a_bitcoin_cycle(plan):
     assert "collect_" not in plan("normalize_bitcoin_transactions")
 
