@@ -62,15 +62,13 @@ def write_warc(
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     captures = pages.select(F.col("page_id").cast("bigint"), utf8("url").alias("url"), utf8("html").alias("payload"))
     captures = captures.withColumns({"digest": F.unhex(F.sha2("payload", 256)), "length": F.octet_length("payload")})
-    first = F.min(F.when(F.isnotnull("page_id"), F.struct("page_id", "url")))
-    repeated = (
-        captures.where(F.col("length") >= layout.min_revisit_bytes)
-        .groupBy("digest")
-        .agg(F.when(F.count("*") > 1, first).alias("original"))
-        .where("original IS NOT NULL")
-    )
+    can_be_revisited = F.isnotnull("page_id") & (F.col("length") >= layout.min_revisit_bytes)
+    first = F.min(F.when(can_be_revisited, F.struct("page_id", "url")))
+    # Short payloads are counted too, as the empty one may well be the commonest.
+    repeated = captures.groupBy("digest").agg(first.alias("original"), F.expr("count(*) AS copies")).where("copies > 1")
+    matched = lookup_join(captures, repeated, ["digest"], "left", counted_in="copies").drop("copies")
     is_revisit = "original IS NOT NULL AND page_id IS DISTINCT FROM original.page_id"
-    planned = lookup_join(captures, repeated, ["digest"], "left").withColumns({
+    planned = matched.withColumns({
         "original": F.expr(f"if({is_revisit}, original, NULL)"),
         "payload": F.expr(f"if({is_revisit}, NULL, payload)"),
     })
