@@ -56,6 +56,7 @@ class Tunable:
 
 
 BROADCAST_BYTES = Tunable("spark.ledgerlens.broadcastBytes", 64 * 1024**2)
+BUCKET_BYTES = Tunable("spark.ledgerlens.bucketBytes", 64 * 1024**2)
 HOT_KEY_ROWS = Tunable("spark.ledgerlens.hotKeyRows", 100_000)
 GRAPH_CHUNK_ROWS = Tunable("spark.ledgerlens.graphChunkRows", 500_000)
 REPLAY_BYTES_PER_CORE = Tunable("spark.ledgerlens.replayBytesPerCore", 256 * 1024**2)

@@ -11,11 +11,12 @@ import uuid
 
 from pyspark.sql import DataFrame
 
+from ledgerlens.session import BUCKET_BYTES
 from ledgerlens.sources.parquet import COMPACT
+from ledgerlens.sources.scratch import bytes_in_memory
 from ledgerlens.sources.store import Store
 from ledgerlens.sources.tables import ChainTable
 
-_BUCKET_BYTES = 256 * 1024**2
 # Spark's own limit.
 _MOST_BUCKETS = 100_000
 
@@ -26,12 +27,12 @@ def bucketed_by_id(
     """Write the table to a new folder, one sorted file per bucket, and offer it to this session as ``<name>_by_id``.
 
     Given a ``catalog_name`` that is still free, it also stays in Spark's catalog, for other sessions and applications.
-    By default a bucket takes about 256 MiB.
+    By default the buckets are as many as keep the rows of each to about ``spark.ledgerlens.bucketBytes`` in memory.
     """
     spark, name = source.spark, catalog_name or f"buckets_{uuid.uuid4().hex}"
-    needed = max(math.ceil(source.size(table) / _BUCKET_BYTES), spark.sparkContext.defaultParallelism // 2, 1)
-    buckets = buckets or min(needed, _MOST_BUCKETS)
-    writer = source.read(table).repartition(buckets, table.hash_column).write.options(path=path, **COMPACT)
+    stored = source.read(table)
+    buckets = buckets or _buckets_for(stored)
+    writer = stored.repartition(buckets, table.hash_column).write.options(path=path, **COMPACT)
     writer.bucketBy(buckets, table.hash_column).sortBy(table.hash_column).saveAsTable(name, "parquet")
     rows = spark.table(name)
     if catalog_name is None:
@@ -39,3 +40,13 @@ def bucketed_by_id(
         spark.sql(f"DROP TABLE {name}")
     rows.createOrReplaceTempView(f"{table.name}_by_id")
     return rows
+
+
+def _buckets_for(rows: DataFrame) -> int:
+    """Spark never splits a bucket: one task sorts all of it, and one task later groups all of it.
+
+    The size of the files would not tell what that takes, since a block's hash and times pack to almost nothing there.
+    """
+    spark = rows.sparkSession
+    needed = math.ceil(bytes_in_memory(rows) / BUCKET_BYTES.get(spark))
+    return min(max(needed, spark.sparkContext.defaultParallelism // 2, 1), _MOST_BUCKETS)

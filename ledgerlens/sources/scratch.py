@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
 from ledgerlens.functions.columns import quoted
-from ledgerlens.session import BROADCAST_BYTES
+from ledgerlens.session import BROADCAST_BYTES, measure
 from ledgerlens.sources.files import TemporaryFolder
 from ledgerlens.sources.parquet import QUICK, write_parquet
 
@@ -92,6 +92,11 @@ def temporary_snapshots() -> Iterator[list[Snapshot]]:
             each.discard()
 
 
+def bytes_in_memory(rows: DataFrame) -> int:
+    """The rows' uncompressed size, from one pass over them."""
+    return measure(rows, size=f"nvl(sum({_row_bytes(rows.schema)}), 0)")["size"]
+
+
 def _row_bytes(schema: StructType, prefix: str = "") -> str:
     """SQL for a row's size in memory: a word per field and one more, plus the values of variable length."""
     parts = [f"{8 * (1 + len(schema))}L"]
